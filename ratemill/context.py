@@ -6,13 +6,11 @@ import calendar
 import getpass
 import uuid
 from dataclasses import dataclass, field, replace
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ratemill.functions.dates import moment
-
 # The first day for which rates are requested and kept.
 FIRST_RATE_DATE = date(1999, 4, 1)
 
@@ -31,21 +29,19 @@ class Period:
 
     def has_day(self, column: str) -> Column:
         """Whether a date column lies in the period."""
-        inside = F.lit(True)
-        if self.start:
-            inside &= F.col(column) >= self.start
-        if self.end:
-            inside &= F.col(column) <= self.end
-        return inside
+        return self._between(column, ">= date'{}'", "<= date'{}'")
 
     def has_moment(self, column: str) -> Column:
         """Whether a timestamp column lies in the period, whatever its time of day."""
-        inside = F.lit(True)
-        if self.start:
-            inside &= F.col(column) >= moment(self.start)
-        if self.end and self.end < date.max:
-            inside &= F.col(column) < moment(self.end + timedelta(days=1))
-        return inside
+        return self._between(column, ">= timestamp_ntz'{}'", "<= timestamp_ntz'{} 23:59:59.999999'")
+
+    def has_year(self, column: str) -> Column:
+        """Whether the period touches the year in an integer column."""
+        return self._between(column, ">= {.year}", "<= {.year}")
+
+    def _between(self, column: str, from_start: str, up_to_end: str) -> Column:
+        limits = [(from_start, self.start), (up_to_end, self.end)]
+        return F.expr(" and ".join(f"{column} {test.format(day)}" for test, day in limits if day) or "true")
 
 
 ALL_DATES = Period()

@@ -17,6 +17,8 @@ _IS_CSV = rf'\A(?>[^"]*)(?:(?<![^,]){_QUOTED}(?![^,])[^"]*)*+\z'
 # Spark's parser fails outright on more fields than this, and takes a blank line for a record of nulls.
 _PARSER_FIELD_LIMIT = 20480
 _MISFIT = "_misfit"
+# The parser always has a second escape character, NUL by default. No line holds a line feed.
+_PARSER_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": "\n", "columnNameOfCorruptRecord": _MISFIT}
 
 
 def csv_record(line: str, names: Sequence[str]) -> Column:
@@ -26,7 +28,7 @@ def csv_record(line: str, names: Sequence[str]) -> Column:
     parser_can_count = F.octet_length(text).between(1, _PARSER_FIELD_LIMIT - 1)
     can_parse = F.when(parser_can_count, text.rlike(_IS_CSV)).otherwise(has_layout)
     schema = ", ".join(f"{name} string" for name in [*names, _MISFIT])
-    return F.when(can_parse, F.from_csv(text, schema, {"escape": '"', "columnNameOfCorruptRecord": _MISFIT}))
+    return F.when(can_parse, F.from_csv(text, schema, _PARSER_OPTIONS))
 
 
 def is_malformed(record: str) -> Column:

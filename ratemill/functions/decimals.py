@@ -22,11 +22,11 @@ def fits_business_rate(rate: str) -> str:
 
 
 def inverse_rate(rate: str, scale: int, result_type: str = BUSINESS_RATE) -> Column:
-    """`1 / rate` rounded half away from zero to 12 decimals; null for zero or if `result_type` can't hold it.
+    """`1 / rate` rounded half away from zero to 12 decimals; null if `result_type` can't hold it.
 
-    `scale` is the number of decimals of `rate`.
+    `scale` is the number of decimals of `rate`. Zero, like any rate below a millionth, has no inverse.
     """
     units = f"cast(abs({rate}) * {10**scale} as bigint)"
     rounded = f"({2 * 10 ** (scale + BUSINESS_SCALE)} + {units}) div (2 * {units})"
     inverse = f"if({rate} < 0, -1, 1) * ({rounded}) * 1E-{BUSINESS_SCALE}BD"
-    return F.expr(f"if({rate} <> 0, try_cast({inverse} as {result_type}), null)")
+    return F.expr(f"if(abs({rate}) >= 0.000001, try_cast({inverse} as {result_type}), null)")

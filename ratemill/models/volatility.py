@@ -12,18 +12,19 @@ from pyspark.sql import functions as F
 from ratemill.functions.validity import RateRule
 from ratemill.operators.blocks import Blocks
 from ratemill.operators.relational import union_all
+from ratemill.operators.source_rates import source_points
 from ratemill.sources.scratch import materialize
 
-# The most returns of one currency that a task clips in memory: under a megabyte.
-IN_TASK_RETURNS = 100_000
+# The most returns of one currency that a task clips in memory: some forty years of working days.
+IN_TASK_RETURNS = 10_000
 
 
 def log_returns(observations: DataFrame) -> DataFrame:
     """The logarithm of each positive rate over the currency's one before, whatever the gap."""
-    rates = observations.where(RateRule.POSITIVE.holds).selectExpr("currency", "time_period", "double(obs_value) as rate")
+    rates = source_points(observations, RateRule.POSITIVE).selectExpr("currency", "at", "double(rate) as rate")
     return (
-        Blocks.by_calendar(rates, ["currency"], "time_period")
-        .with_max_before("previous", F.struct("time_period", "rate"))
+        Blocks.by_calendar(rates, ["currency"], "at")
+        .with_max_before("previous", F.struct("at", "rate"))
         .where("previous is not null")
         .selectExpr("currency", "ln(rate / previous.rate) as change")
     )
@@ -38,15 +39,24 @@ def clipped_volatility(
     never gathered: each of their passes is a distributed aggregate.
     """
     returns = materialize(log_returns(observations))
-    raw = returns.groupBy("currency").agg(F.count("*").alias("n_returns"), F.stddev("change").alias("raw_volatility"))
-    raw = raw.where(F.col("n_returns") >= min_returns)
-    fits_task = F.col("n_returns") <= in_task_returns
+    raw = materialize(_moments(returns, "currency").where(F.col("n_kept") >= min_returns))
+    fits_task = F.col("n_kept") <= in_task_returns
     clipped = [
         _clip_in_tasks(returns.join(raw.where(fits_task), "currency", "left_semi"), deviations),
         *_clip_by_aggregates(returns, raw.where(~fits_task), deviations),
     ]
-    return raw.join(union_all(clipped), "currency").selectExpr(
-        "currency", "n_returns", "n_returns - n_kept as n_dropped", "passes as rounds", "raw_volatility", "volatility"
+    return (
+        raw.selectExpr("currency", "n_kept as n_returns", "volatility as raw_volatility")
+        .join(union_all(clipped), "currency")
+        .selectExpr(
+            "currency", "n_returns", "n_returns - n_kept as n_dropped", "passes as rounds", "raw_volatility", "volatility"
+        )
+    )
+
+
+def _moments(returns: DataFrame, *keys: str) -> DataFrame:
+    return returns.groupBy(*keys).agg(
+        F.count("*").alias("n_kept"), F.avg("change").alias("mean"), F.stddev("change").alias("volatility")
     )
 
 
@@ -68,20 +78,26 @@ def _clip_in_tasks(returns: DataFrame, deviations: float) -> DataFrame:
     return gathered.withColumn("clipped", clip_each("changes")).select("currency", "clipped.*")
 
 
-def _clip_by_aggregates(returns: DataFrame, unsettled: DataFrame, deviations: float) -> list[DataFrame]:
-    """The results of the `unsettled` currencies, one frame for those that settle in each pass."""
-    aberrant = f"volatility > 0 and abs(change - mean) > {deviations}D * volatility"
+def _clip_by_aggregates(returns: DataFrame, moments: DataFrame, deviations: float) -> list[DataFrame]:
+    """The results of the currencies in `moments`, one frame for those that settle in each pass.
+
+    What is kept is always the returns between two limits, so a pass writes only one row per currency.
+    """
+    if moments.isEmpty():
+        return []
+    returns = materialize(returns.join(moments, "currency", "left_semi"))
+    reach = f"{deviations}D * nullif(volatility, 0)"
+    unsettled = moments.withColumns({"lowest": F.lit(-np.inf), "highest": F.lit(np.inf)})
     settled = []
     while not unsettled.isEmpty():
-        kept = materialize(returns.join(unsettled, "currency", "left_semi"))
-        moments = kept.groupBy("currency").agg(F.avg("change").alias("mean"), F.stddev("change").alias("volatility"))
-        judged = kept.join(materialize(moments), "currency")
-        verdicts = materialize(
-            judged.groupBy("currency", "volatility").agg(
-                F.count("*").alias("n_kept"), F.expr(f"count_if({aberrant}) = 0 as is_settled")
-            )
+        limits = unsettled.selectExpr(
+            "currency",
+            "n_kept as n_before",
+            f"greatest(lowest, mean - {reach}) as lowest",
+            f"least(highest, mean + {reach}) as highest",
         )
-        settled.append(verdicts.where("is_settled").withColumn("passes", F.lit(len(settled))))
-        unsettled = verdicts.where("not is_settled")
-        returns = judged.where(f"not ({aberrant})").select(*kept.columns)
+        kept = returns.join(limits, "currency").where("change between lowest and highest")
+        moments = materialize(_moments(kept, *limits.columns))
+        settled.append(moments.where("n_kept = n_before").withColumn("passes", F.lit(len(settled))))
+        unsettled = moments.where("n_kept < n_before")
     return settled

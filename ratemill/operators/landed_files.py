@@ -72,7 +72,7 @@ def file_observations(landing: Landing, last_id: int) -> DataFrame:
     """
     chunk = ["file_id", "chunk"]
     lines = landing.lines.withColumn("chunk", F.expr(f"line_no div {_CHUNK_LINES}"))
-    chunks = lines.select(*chunk).distinct().join(landing.files.select("file_id"), "file_id")
+    chunks = lines.select(*chunk).distinct().join(landing.files, "file_id", "left_semi")
     return (
         good_lines(lines.join(assign_ids(chunks, "slot", chunk, after=0), chunk))
         .withColumn("rate_daily_id", F.expr(f"{max(last_id, 0)} + slot * {_CHUNK_LINES} + line_no % {_CHUNK_LINES}"))
@@ -111,7 +111,7 @@ def rate_revisions(landing: Landing) -> DataFrame:
         good_lines(landing.lines).groupBy(*day, "file_id").agg(F.max_by("obs_value", "line_no").alias("new_value"))
     )
     varies = "min(new_value) <> max(new_value) or count(new_value) not in (0, count(*))"
-    revised = deliveries.groupBy(*day).agg(F.expr(varies).alias("varies")).where("varies").select(*day)
+    revised = materialize(deliveries.groupBy(*day).agg(F.expr(varies).alias("varies")).where("varies").select(*day))
     trails = deliveries.join(revised, day).join(landing.files.select(*FILE_ORDER), "file_id")
     steps = (
         Blocks.by_size(trails, day, FILE_ORDER)

@@ -43,11 +43,9 @@ def starter_currency_requests(spark: SparkSession) -> DataFrame:
 
 def judge_series_requests(requests: DataFrame, series: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each distinct request with the `reason` why it adds no series, null if it does."""
-    informed = (
-        requests.distinct()
-        .join(catalog.selectExpr("currency", "true as in_catalog"), "currency", "left")
-        .join(series.selectExpr("currency", "series_key as configured_key"), "currency", "left")
-    )
+    offered = catalog.selectExpr("currency", "true as in_catalog")
+    offered = offered.join(series.selectExpr("currency", "series_key as configured_key"), "currency", "left")
+    informed = requests.distinct().join(offered, "currency", "left")
     reason = F.coalesce(
         first_broken_rule([required("series_key"), at_most("series_key", RATE_SERIES.widths["series_key"])]),
         F.expr(

@@ -1,11 +1,15 @@
 """Downloading into the landing folder."""
 
 import logging
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratemill.functions.dates import moment
 from ratemill.plans.journal import Outcome, report
+from ratemill.schemas import LANDING_RECEIPTS
+from ratemill.sources.datasets import dataset_path
 from ratemill.sources.download import TIMEOUT_SECONDS, fetch
 from ratemill.sources.transfer import open_location
 from ratemill.sources.warehouse import Warehouse
@@ -18,12 +22,18 @@ class DownloadFailed(RuntimeError):
 
 
 def download(warehouse: Warehouse, requests: DataFrame, folder: str, timeout: float = TIMEOUT_SECONDS) -> Outcome:
-    """Fetch every request and log it with its result. `may_load` is true only if all of them succeeded."""
+    """Fetch every request and log it with its result. `may_load` is true only if all of them succeeded.
+
+    A file's name doesn't say which period was asked for, so a receipt for each is left in the folder.
+    """
     system, path = open_location(folder)
     system.create_dir(path)
-    staged = warehouse.stage(DOWNLOAD_LOG, fetch(requests, folder, timeout))
-    staged.overwrite()
-    requested, failed = staged.rows.agg(F.count("*"), F.count("error")).first()
+    results = warehouse.stage(DOWNLOAD_LOG, fetch(requests, folder, timeout))
+    results.overwrite()
+    receipts = results.rows.where("error is null").withColumn("fetched_at", moment(datetime.now(UTC)))
+    receipts.write.mode("append").parquet(dataset_path(folder, LANDING_RECEIPTS))
+
+    requested, failed = results.rows.agg(F.count("*"), F.count("error")).first()
     outcome, level = ("FAILED", logging.ERROR) if failed else ("FETCHED", logging.INFO)
     return report("download", outcome, level, requested=requested, failed=failed, may_load=not failed)
 

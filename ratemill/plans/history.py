@@ -1,6 +1,6 @@
 """Keeping the business history in line with the source."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 from functools import partial
 
@@ -63,12 +63,33 @@ def merge_history(warehouse: Warehouse, run: Run, period: Period = ALL_DATES) ->
 
     Nothing is deleted. Rates that the business type can't hold are recorded and left out.
     """
+    return _merge(warehouse, run, period, _last_history_id(warehouse))
+
+
+def sync_history(warehouse: Warehouse, run: Run, period: Period) -> Outcome:
+    """Load an empty history in full. Otherwise audit the period, and merge it only if anything is amiss."""
+    return _sync(warehouse, run, period, partial(count_anomalies, warehouse, period))
+
+
+def catch_up(warehouse: Warehouse, run: Run, run_dates: Iterable[date]) -> list[Outcome]:
+    """Make up for missed daily syncs, one date at a time, each from the watermark that the last one left.
+
+    Started again with the same run, it goes on from the first unfinished date.
+    """
+    return [_sync_missed_date(warehouse, run.part(run_date), run_date) for run_date in sorted(run_dates)]
+
+
+def _last_history_id(warehouse: Warehouse) -> int | None:
+    """None if the history is empty."""
+    return warehouse.read(RATE_HISTORY).selectExpr("max(history_id)").first()[0]
+
+
+def _merge(warehouse: Warehouse, run: Run, period: Period, last_id: int | None) -> Outcome:
     rates = known_rates(warehouse.read(OBSERVATIONS, period), warehouse.read(CURRENCIES), period)
 
     def merge() -> dict[str, int]:
         history = warehouse.read(RATE_HISTORY, period).where(period.has_moment("valid_from"))
-        last_id = highest_id(warehouse.read(RATE_HISTORY), "history_id")
-        return commit_history_changes(warehouse, history_changes(history, as_history_rows(rates), run, last_id))
+        return commit_history_changes(warehouse, history_changes(history, as_history_rows(rates), run, last_id or 0))
 
     def reject() -> int:
         return quarantine(warehouse, OVERFLOWING_RATES, overflowing_rates(rates), "currency", "time_period")
@@ -77,32 +98,20 @@ def merge_history(warehouse: Warehouse, run: Run, period: Period = ALL_DATES) ->
     return report("merge_history", "MERGED", **counts, rows_rejected=rejected)
 
 
-def sync_history(warehouse: Warehouse, run: Run, period: Period, anomaly_count: int | None = None) -> Outcome:
-    """Load an empty history in full. Otherwise audit the period, and merge it only if anything is amiss.
-
-    A caller that has just audited the period passes its `anomaly_count`.
-    """
-    if warehouse.table(RATE_HISTORY).is_empty():
-        return merge_history(warehouse, run)
-    if anomaly_count is None:
-        anomaly_count = count_anomalies(warehouse, period)
-    if anomaly_count:
-        return merge_history(warehouse, run, period) | {"anomaly_count": anomaly_count}
+def _sync(warehouse: Warehouse, run: Run, period: Period, audit: Callable[[], int]) -> Outcome:
+    last_id = _last_history_id(warehouse)
+    if last_id is None:
+        return _merge(warehouse, run, ALL_DATES, last_id)
+    if anomaly_count := audit():
+        return _merge(warehouse, run, period, last_id) | {"anomaly_count": anomaly_count}
     return report("sync_history", "IN_SYNC", rows_inserted=0, rows_updated=0, anomaly_count=0)
 
 
-def catch_up(warehouse: Warehouse, run: Run, run_dates: Iterable[date]) -> list[Outcome]:
-    """Make up for missed daily syncs, one date at a time, each from the watermark that the last one left.
-
-    Started again with the same run, it goes on from the first unfinished date.
-    """
-    return [_sync_missed_date(warehouse, run.part(run_date), run_date) for run_date in sorted(run_dates)]
-
-
 def _sync_missed_date(warehouse: Warehouse, run: Run, run_date: date) -> Outcome:
     journal = Journal(warehouse, run.run_id)
     period = period_to_sync(warehouse, journal, run_date)
     audit = partial(count_anomalies, warehouse, period)
+    anomalies_before = journal.once("audit", audit)
 
     def count_rows() -> dict[str, int]:
         # Counted in the table, so that rows merged just before a stop aren't missed.
@@ -110,10 +119,8 @@ def _sync_missed_date(warehouse: Warehouse, run: Run, run_date: date) -> Outcome
         return history.selectExpr(*ACTION_COUNTS, "count(*) as history_rows").first().asDict()
 
     def sync() -> dict[str, int]:
-        sync_history(warehouse, run, period, anomalies_before)
+        _sync(warehouse, run, period, lambda: anomalies_before)
         anomalies_after, counts = concurrently(warehouse.spark, audit, count_rows)
-        return {"anomalies_after": anomalies_after, **counts}
+        return {"anomalies_before": anomalies_before, "anomalies_after": anomalies_after, **counts}
 
-    anomalies_before = journal.once("audit", audit)
-    figures = journal.once("sync", sync)
-    return report("catch_up", "SYNCED", run_date=run_date, watermark=period.start, anomalies_before=anomalies_before, **figures)
+    return report("catch_up", "SYNCED", run_date=run_date, watermark=period.start, **journal.once("sync", sync))

@@ -19,7 +19,10 @@ PUBLISHED = "PUBLISHED"
 
 
 def refresh_current_rates(warehouse: Warehouse, run: Run, held_back: DataFrame | None = None) -> Outcome:
-    """Set each tracked currency's current rates from its history, except for the ids `held_back`."""
+    """Set each tracked currency's current rates from its history, except for the ids `held_back`.
+
+    `rows_updated` counts the rows that this run has changed, in this attempt or an earlier one.
+    """
     currencies = warehouse.read(CURRENCIES)
     eligible = currencies if held_back is None else currencies.join(held_back, "currency_id", "left_anti")
     tariffs = currency_tariff_rates(eligible, warehouse.read(RATE_HISTORY))

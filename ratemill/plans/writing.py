@@ -44,8 +44,11 @@ def append_checked(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> in
 def quarantine(warehouse: Warehouse, name: str, rejects: DataFrame, *key: str) -> int:
     """Record rejected input and return how much. Rejecting the same input again replaces its record."""
     staged = warehouse.stage(name, rejects)
-    staged.upsert(*key)
-    return staged.rows.count()
+    if count := staged.rows.count():
+        staged.upsert(*key)
+    else:
+        staged.table.create_if_missing()
+    return count
 
 
 def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -32,7 +32,7 @@ def infer_column_types(files: CsvFiles) -> DataFrame:
     tallies = files.cells.where("cell is not null").groupBy(*COLUMN).agg(F.count("*").alias("n_values"), *misfits)
     first_fit = " ".join(f"when zeroifnull(not_{name}) = 0 then '{name}'" for name in _TYPE_TESTS)
     return files.columns.join(tallies, COLUMN, "left").selectExpr(
-        *COLUMN, "column_name", "zeroifnull(n_values) as n_values", f"case {first_fit} else 'text' end as column_type"
+        *files.columns.columns, "zeroifnull(n_values) as n_values", f"case {first_fit} else 'text' end as column_type"
     )
 
 
@@ -43,7 +43,7 @@ def detect_datetimes(
 
     `converted` is null for a column that isn't such a candidate. Its first `sample_size` values decide.
     """
-    time_named = files.columns.where(F.col("column_name").rlike(f"(?i){TIME_WORDS}")).select(*COLUMN)
+    time_named = files.columns.where(F.col("column_name").rlike(f"(?i){TIME_WORDS}"))
     success = (
         top_per_group(files.cells_of(time_named).where("cell is not null"), COLUMN, ["line_no"], sample_size)
         .groupBy(*COLUMN)

@@ -28,7 +28,7 @@ def column_profile(files: CsvFiles, types: DataFrame) -> DataFrame:
         .otherwise(cell)
     )
     counts = (
-        files.cells_of(types.select(*COLUMN, "column_type"))
+        files.cells_of(types)
         .withColumn("value", value)
         .groupBy(*COLUMN, "value")
         .agg(F.count("*").alias("copies"))
@@ -74,13 +74,13 @@ def describe_moments(moments: DataFrame, keys: list[str]) -> DataFrame:
 def numeric_profile(files: CsvFiles, types: DataFrame) -> DataFrame:
     """Statistics of every number column that isn't an identifier."""
     is_id = F.col("column_name").rlike(rf"(?i)\A(?:{'|'.join(ID_COLUMNS)})\z")
-    columns = types.where((F.col("column_type") == "number") & ~is_id).select(*COLUMN, "column_name")
+    columns = types.where((F.col("column_type") == "number") & ~is_id)
     numbers = files.cells_of(columns).withColumn("value", F.col("cell").try_cast("double"))
-    return describe_numbers(numbers, columns.columns)
+    return describe_numbers(numbers, [*COLUMN, "column_name"])
 
 
 def date_profile(files: CsvFiles, types: DataFrame) -> DataFrame:
     """Statistics of every date or timestamp column. Cells that don't parse are passed over."""
-    columns = types.where("column_type in ('date', 'timestamp')").select(*COLUMN, "column_name")
+    columns = types.where("column_type in ('date', 'timestamp')")
     moments = files.cells_of(columns).withColumn("value", parse_any_style(F.col("cell")))
-    return describe_moments(moments, columns.columns)
+    return describe_moments(moments, [*COLUMN, "column_name"])

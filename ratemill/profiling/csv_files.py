@@ -20,30 +20,38 @@ MISSING_MARK = "NA"
 # What identifies a column: names may repeat within a file.
 COLUMN = ["file_name", "position"]
 
+# Lines meet the facts about their file chunk by chunk, so that a huge file never comes together in one task.
+CHUNK = ["file_name", "chunk"]
+CHUNK_LINES = 1 << 16
+
 
 @dataclass(frozen=True)
 class CsvFiles:
     """The files that end in `.csv` and start with a CSV header.
 
-    `headers` has each file's column `names`. `lines` has every line, with its `cells` if it is a *record*: a
-    later line that is CSV and has as many fields as the header. A missing cell is null.
+    `headers` has each file's column `names` and its `chunks`. `lines` has every line, with its `cells` if it is
+    a *record*: a later line that is CSV and has as many fields as the header. A missing cell is null.
     """
 
     headers: DataFrame
     lines: DataFrame
 
     @classmethod
-    def from_lines(cls, lines: DataFrame) -> CsvFiles:
+    def from_lines(cls, lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> CsvFiles:
         lines = lines.where(F.col("file_name").endswith(CSV_ENDING))
-        headers = computed_once(lines.where("line_no = 1"), names=csv_fields("line"))
-        headers = headers.where("names is not null").select("file_name", "names")
+        lines = lines.withColumn("chunk", F.expr(f"line_no div {chunk_lines}"))
+        per_file = lines.groupBy("file_name").agg(
+            F.expr("max(if(line_no = 1, line, null)) as header"), F.collect_set("chunk").alias("chunks")
+        )
+        headers = materialize(computed_once(per_file, names=csv_fields("header")).where("names is not null"))
+
         cells = f"transform(fields, field -> if(trim(field) in ('', '{MISSING_MARK}'), null, trim(field)))"
-        split = lines.join(headers.selectExpr("file_name", "size(names) as n_cols"), "file_name")
+        split = lines.join(_per_chunk(headers.selectExpr("file_name", "chunks", "size(names) as n_cols")), CHUNK)
         split = computed_once(
             split.withColumn("fields", csv_fields("line")),
             cells=F.expr(f"if(line_no > 1 and size(fields) = n_cols, {cells}, null)"),
         )
-        return cls(headers, split.select("file_name", "line_no", "line", "n_cols", "cells"))
+        return cls(headers, split.drop("fields"))
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> CsvFiles:
@@ -54,7 +62,7 @@ class CsvFiles:
 
     def materialized(self) -> CsvFiles:
         """The same files, split once for many passes."""
-        return CsvFiles(materialize(self.headers), materialize(self.lines))
+        return CsvFiles(self.headers, materialize(self.lines))
 
     @property
     def records(self) -> DataFrame:
@@ -62,9 +70,9 @@ class CsvFiles:
 
     @property
     def columns(self) -> DataFrame:
-        """`position` (from 1) and `column_name` of every file's columns."""
-        named = self.headers.select("file_name", F.posexplode_outer("names"))
-        return named.selectExpr("file_name", "pos + 1 as position", "col as column_name")
+        """`position` (from 1) and `column_name` of every file's columns, with the file's `chunks`."""
+        named = self.headers.select("file_name", "chunks", F.posexplode_outer("names"))
+        return named.selectExpr("file_name", "pos + 1 as position", "col as column_name", "chunks")
 
     @property
     def cells(self) -> DataFrame:
@@ -73,7 +81,10 @@ class CsvFiles:
         return spread.selectExpr("file_name", "pos + 1 as position", "line_no", "col as cell")
 
     def cells_of(self, columns: DataFrame) -> DataFrame:
-        """The rows of `columns`, each with `line_no` and `cell` of every record of its file."""
-        return self.records.join(columns, "file_name").select(
-            *columns.columns, "line_no", F.expr("cells[position - 1] as cell")
-        )
+        """Some of the `columns`, each repeated with `line_no` and `cell` of every record of its file."""
+        paired = self.records.select(*CHUNK, "line_no", "cells").join(_per_chunk(columns), CHUNK)
+        return paired.withColumn("cell", F.expr("cells[position - 1]")).drop("chunk", "cells")
+
+
+def _per_chunk(file_facts: DataFrame) -> DataFrame:
+    return file_facts.withColumn("chunk", F.explode("chunks")).drop("chunks")

@@ -13,6 +13,7 @@ from ratemill.queries.defaults import trial_warehouse
 from ratemill.schemas import OBSERVATIONS, RATE_HISTORY
 from ratemill.sources.datasets import read_dataset
 from ratemill.sources.landing import read_landing
+from ratemill.sources.scratch import materialize
 
 
 def profile_folder_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,13 +25,13 @@ def profile_folder_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:
     """The type of every column of every CSV file."""
-    return column_types.infer_column_types(CsvFiles.read(spark, folder))
+    return column_types.infer_column_types(CsvFiles.read(spark, folder)).drop("chunks")
 
 
 def parse_datetime_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of time-named text columns, as timestamps where the column mostly holds dates."""
     files = CsvFiles.read(spark, folder)
-    return column_types.parsed_datetimes(files, column_types.detect_datetimes(files))
+    return column_types.parsed_datetimes(files, materialize(column_types.detect_datetimes(files)))
 
 
 def duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,13 +52,13 @@ def preview_records(spark: SparkSession, folder: str) -> DataFrame:
 def profile_numeric_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Completeness, mean, spread and exact quartiles of the CSV files' number columns."""
     files = CsvFiles.read(spark, folder)
-    return columns.numeric_profile(files, column_types.infer_column_types(files))
+    return columns.numeric_profile(files, materialize(column_types.infer_column_types(files)))
 
 
 def profile_date_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Earliest, latest, mean and median moment of the CSV files' date and time columns."""
     files = CsvFiles.read(spark, folder)
-    return columns.date_profile(files, column_types.detect_datetimes(files))
+    return columns.date_profile(files, materialize(column_types.detect_datetimes(files)))
 
 
 def _of_large_tables(spark: SparkSession, folder: str, profile: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -87,7 +87,7 @@ class TableSpec:
 
     `parents` pairs a column with the table whose column of the same name it must be found in. `lineage`
     holds the extra columns that say which file or run wrote a stored row. A table with `dated_by` is
-    stored in one folder per year of that column.
+    stored in order of that column's year, so that a read can skip years.
     """
 
     name: str
@@ -119,6 +119,10 @@ LANDING_FILES = TableSpec(
     "file_id bigint, series_key string, file_name string, landed_at timestamp_ntz, "
     "start_period date, end_period date",
 )
+LANDING_RECEIPTS = TableSpec(
+    "landing_receipts",
+    "file_name string, fetched_at timestamp_ntz, series_key string, start_period date, end_period date",
+)
 LANDING_LINES = TableSpec("landing_lines", "file_id bigint, line_no bigint, series_key string, line string")
 CATALOG_LINES = TableSpec("catalog_lines", "catalog_id bigint, line_no bigint, line string")
 CODELIST_DOCS = TableSpec("codelist_docs", "codelist_id bigint, body string")

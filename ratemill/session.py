@@ -9,6 +9,8 @@ SETTINGS = {
     # One series or file can hold a third of a table, so splitting it is worth an extra shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job runs the same plans again and again; the default cache is too small to keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Capturing Python call sites triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -9,15 +9,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.functions.dates import day_of, parse_iso_date
 from ratemill.functions.series_keys import DAILY_SPOT_KEY
 from ratemill.operators.ids import number_rows
-from ratemill.schemas import CATALOG_LINES, CODELIST_DOCS, LANDING_FILES, LANDING_LINES
+from ratemill.operators.relational import last_per_group, literal_rows
+from ratemill.schemas import CATALOG_LINES, CODELIST_DOCS, LANDING_FILES, LANDING_LINES, LANDING_RECEIPTS
 from ratemill.sources import text
 from ratemill.sources.datasets import dataset_path, has_dataset, read_dataset, read_line_dataset
+from ratemill.sources.scratch import materialize
 
 CATALOG_FOLDER = "catalog"
 CODELIST_FOLDER = "codelist"
@@ -47,34 +49,38 @@ def with_file_date(files: DataFrame) -> DataFrame:
     return files.withColumn("file_date", F.coalesce(named, day_of("landed_at")))
 
 
-def read_landing(spark: SparkSession, folder: str, expected: DataFrame | None = None) -> Landing:
+def read_landing(spark: SparkSession, folder: str, series: DataFrame | None = None) -> Landing:
     """The folder's rate files.
 
-    A loose file's name gives only its currency. `expected` supplies the `series_key` of each `currency`;
-    any other file is taken for the daily spot series of its currency.
+    A loose file's series and period come from its download receipt. A file that was put there by hand is
+    taken for the configured `series` of the currency in its name, or else for that currency's daily spot rate.
     """
     if has_dataset(spark, folder, LANDING_LINES):
         files = read_dataset(spark, folder, LANDING_FILES)
         return Landing(with_file_date(files), read_line_dataset(spark, folder, LANDING_LINES))
 
-    listed = number_rows(text.list_files(spark, folder, ".csv"), "file_id", ["modified_at", "file_name"])
-    listed = listed.withColumn("currency", F.regexp_extract("file_name", r"\Adata_(.*)_to_eur_", 1))
-    series_key: Column = F.format_string(DAILY_SPOT_KEY, "currency")
-    if expected is not None:
-        listed = listed.join(expected.select("currency", "series_key"), "currency", "left")
-        series_key = F.coalesce("series_key", series_key)
-    files = listed.withColumn("series_key", series_key).selectExpr(
-        "file_id",
-        "series_key",
-        "file_name",
-        "modified_at as landed_at",
-        "cast(null as date) as start_period",
-        "cast(null as date) as end_period",
+    files = number_rows(text.list_files(spark, folder, ".csv"), "file_id", ["modified_at", "file_name"])
+    files = files.withColumn("currency", F.regexp_extract("file_name", r"\Adata_(.*)_to_eur_", 1))
+    presumed_key = F.format_string(DAILY_SPOT_KEY, "currency")
+    if series is not None:
+        files = files.join(series.selectExpr("currency", "series_key as configured_key"), "currency", "left")
+        presumed_key = F.coalesce("configured_key", presumed_key)
+    files = materialize(
+        files.join(_latest_receipts(spark, folder), "file_name", "left")
+        .withColumn("series_key", F.coalesce("series_key", presumed_key))
+        .withColumnRenamed("modified_at", "landed_at")
+        .select(*LANDING_FILES.names)
     )
     lines = text.read_lines(spark, folder, ".csv").join(files, "file_name")
     return Landing(with_file_date(files), lines.select(*LANDING_LINES.names))
 
 
+def _latest_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    if not has_dataset(spark, folder, LANDING_RECEIPTS):
+        return literal_rows(spark, [], LANDING_RECEIPTS.columns)
+    return last_per_group(read_dataset(spark, folder, LANDING_RECEIPTS), ["file_name"], ["fetched_at"])
+
+
 def read_catalog_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the folder's catalog files. Loose files are numbered by name."""
     if has_dataset(spark, folder, CATALOG_LINES):

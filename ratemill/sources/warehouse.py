@@ -24,44 +24,46 @@ from ratemill.schemas import STORED_TABLES, TableSpec
 from ratemill.sources import files
 from ratemill.sources.datasets import dataset_path
 
-# A table is rewritten as one folder once it has more than this many, which keeps read plans small.
-MAX_PARTS = 16
-
-_YEAR = "stored_year"
+# A table is rewritten as one folder once it has more than this many.
+MAX_CHANGES = 24
 
 Listener = Callable[[str, str], None]
 
 
 @dataclass(frozen=True)
-class Part:
-    """One folder of rows. `retired_path` holds the `retired_by` values of the older rows it replaces."""
+class Change:
+    """A folder of rows. `retired_folder` holds the `retired_by` values of the older rows that they replace."""
 
-    path: str
-    by_year: bool = False
-    retired_path: str | None = None
+    folder: str
+    retired_folder: str | None = None
     retired_by: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class Version:
-    """A committed state of a table. `label` lets a writer recognise a change it has already made."""
+    """A committed state: an `adopted` dataset, if any, and the changes since, oldest first.
+
+    `label` lets a writer recognise a commit that it has already made.
+    """
 
     number: int = 0
     columns: str | None = None
-    parts: list[Part] = field(default_factory=list)
+    adopted: str | None = None
+    changes: Sequence[Change] = ()
     label: str | None = None
 
 
 class Table:
-    """A stored table. Without a spec it takes its columns from the rows written to it."""
+    """A stored table. One that is given by name alone takes its columns from the rows written to it."""
 
-    def __init__(self, warehouse: Warehouse, name: str, spec: TableSpec | None):
-        self.spark = warehouse.spark
-        self.name = name
-        self.spec = spec
-        self.location = warehouse.locations.get(name, f"{warehouse.root}/{name}")
+    def __init__(self, warehouse: Warehouse, spec: TableSpec | str):
+        spec = TableSpec(spec, columns="") if isinstance(spec, str) else spec
+        self.name = spec.name
+        self.location = warehouse.locations.get(spec.name, f"{warehouse.root}/{spec.name}")
+        self._spark = warehouse.spark
         self._notify = warehouse.listener
-        self._columns = spec.stored_columns if spec else None
+        self._columns = spec.stored_columns
+        self._dated_by = spec.dated_by
 
     def version(self, number: int | None = None) -> Version:
         """The latest version, or the one with that number. Version 0 is the table before any write."""
@@ -69,33 +71,31 @@ class Table:
             number = self._latest_number()
         if number == 0:
             return Version()
-        stored = files.read_json(self.spark, self._version_path(number))
-        return Version(**{**stored, "parts": [Part(**part) for part in stored["parts"]]})
+        stored = files.read_json(self._spark, self._version_path(number))
+        return Version(**stored | {"changes": [Change(**change) for change in stored["changes"]]})
 
     def read(self, years_of: Period = ALL_DATES, version: int | None = None) -> DataFrame:
         """The committed rows. `years_of` lets the scan skip other years; it is not a row filter."""
         state = self.version(version)
         columns = self._columns or state.columns
-        if columns is None:
+        if not columns:
             raise FileNotFoundError(f"Nothing has been written to {self.location}")
-        if not state.parts:
-            return _conform(self.spark.range(1).where("false"), columns)
-
-        scans = [self._scan(part, columns, years_of) for part in state.parts]
-        retirements = defaultdict(list)
-        for age, part in enumerate(state.parts):
-            if age and part.retired_path:
-                keys = self.spark.read.schema(columns).parquet(part.retired_path)
-                retirements[tuple(part.retired_by)].append(
-                    keys.selectExpr(*(f"{c} as _retired_{c}" for c in part.retired_by), f"{age} as _before")
-                )
-        if not retirements:
-            return reduce(DataFrame.union, scans)
-
-        rows = reduce(DataFrame.union, (scan.withColumn("_age", F.lit(age)) for age, scan in enumerate(scans)))
-        for key, retired in retirements.items():
-            is_retired = " and ".join([*(f"{c} = _retired_{c}" for c in key), "_age < _before"])
-            rows = rows.join(reduce(DataFrame.union, retired), F.expr(is_retired), "left_anti")
+        changes = dict(enumerate(state.changes, start=1))
+        scans = []
+        if state.adopted:
+            scans.append(self._spark.read.schema(columns).parquet(state.adopted).withColumn("_age", F.lit(0)))
+        if changes:
+            scans.append(self._scan({age: change.folder for age, change in changes.items()}, columns, years_of))
+        rows = reduce(DataFrame.union, scans) if scans else _conform(self._spark.range(1).where("false"), columns)
+
+        retirements = defaultdict(dict)
+        for age, change in changes.items():
+            if change.retired_folder and (age > 1 or state.adopted):
+                retirements[tuple(change.retired_by)][age] = change.retired_folder
+        for key, folders in retirements.items():
+            retired = self._scan(folders, columns).select(F.struct(*key, "_age").alias("_retired"))
+            is_retired = " and ".join([*(f"{name} = _retired.{name}" for name in key), "_age < _retired._age"])
+            rows = rows.join(retired, F.expr(is_retired), "left").where("_retired is null").drop("_retired")
         return rows.drop("_age")
 
     def is_empty(self) -> bool:
@@ -104,54 +104,58 @@ class Table:
     def stage(self, rows: DataFrame) -> Staged:
         """Write rows where no reader looks, so that they can be checked or counted before a commit."""
         self._columns = self._columns or rows.schema.toNullable().toDDL()
-        part = Part(self._new_folder(), by_year=bool(self.spec and self.spec.dated_by))
+        folder = uuid.uuid4().hex
         rows = _conform(rows, self._columns)
-        if part.by_year:
-            rows.withColumn(_YEAR, F.year(self.spec.dated_by)).write.partitionBy(_YEAR).parquet(part.path)
-        else:
-            rows.write.parquet(part.path)
+        if self._dated_by:
+            # Parquet statistics then skip whole years, without the many small files of a folder per year.
+            rows = rows.withColumn("year", F.year(self._dated_by)).sortWithinPartitions("year")
+        rows.write.parquet(self.path_of(folder))
         self._notify("staged", self.name)
-        return Staged(self, part)
+        return Staged(self, folder, self._scan({0: folder}, self._columns).drop("_age"))
+
+    def commit(self, change: Change, replaces_all: bool = False, label: str | None = None) -> None:
+        latest = self.version()
+        kept = Version(latest.number) if replaces_all else latest
+        self._follow(replace(kept, changes=[*kept.changes, change], label=label))
+        if len(kept.changes) >= MAX_CHANGES:
+            self.stage(self.read()).overwrite(label)
 
     def adopt(self, path: str) -> None:
         """Make an existing Parquet dataset the table's content, without copying or ever changing it."""
-        self._commit([Part(path)])
+        self._follow(Version(self._latest_number(), adopted=path))
 
     def create_if_missing(self) -> None:
-        if not self.version().number:
-            self._commit([])
+        if self._latest_number() == 0:
+            self._follow(Version())
 
-    def _commit(self, parts: list[Part], keep_older: bool = False, label: str | None = None) -> None:
-        latest = self.version()
-        version = Version(latest.number + 1, self._columns, (latest.parts if keep_older else []) + parts, label)
-        files.create_json(self.spark, self._version_path(version.number), asdict(version))
+    def path_of(self, folder: str) -> str:
+        return f"{self.location}/data/folder={folder}"
+
+    def _follow(self, state: Version) -> None:
+        """Commit a state as the version after the one whose number it bears."""
+        version = replace(state, number=state.number + 1, columns=self._columns)
+        files.create_json(self._spark, self._version_path(version.number), asdict(version))
         self._notify("committed", self.name)
-        if len(version.parts) > MAX_PARTS:
-            self.stage(self.read()).overwrite(label)
 
     def _latest_number(self) -> int:
         """Versions have no gaps, so a binary search finds the last one without listing years of them."""
 
         def is_absent(number: int) -> bool:
-            return not files.exists(self.spark, self._version_path(number))
+            return not files.exists(self._spark, self._version_path(number))
 
         bound = 1
         while not is_absent(bound):
             bound *= 2
         return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_absent) - 1
 
-    def _scan(self, part: Part, columns: str, years_of: Period = ALL_DATES) -> DataFrame:
-        if not part.by_year:
-            return self.spark.read.schema(columns).parquet(part.path)
-        rows = self.spark.read.schema(f"{columns}, {_YEAR} int").parquet(part.path)
-        if years_of.start:
-            rows = rows.where(f"{_YEAR} >= {years_of.start.year}")
-        if years_of.end:
-            rows = rows.where(f"{_YEAR} <= {years_of.end.year}")
-        return rows.drop(_YEAR)
-
-    def _new_folder(self) -> str:
-        return f"{self.location}/data/{uuid.uuid4().hex}"
+    def _scan(self, folders: Mapping[int, str], columns: str, years_of: Period = ALL_DATES) -> DataFrame:
+        """One scan over several folders, with each row's `_age`: the key of its folder."""
+        reader = self._spark.read.schema(f"{columns}, folder string" + (", year int" if self._dated_by else ""))
+        rows = reader.option("basePath", f"{self.location}/data").parquet(*map(self.path_of, folders.values()))
+        if self._dated_by:
+            rows = rows.where(years_of.has_year("year")).drop("year")
+        ages = ", ".join(f"'{folder}', {age}" for age, folder in folders.items())
+        return rows.withColumn("_age", F.expr(f"map({ages})[folder]")).drop("folder")
 
     def _version_path(self, number: int) -> str:
         return f"{self.location}/versions/{number:010d}.json"
@@ -162,30 +166,26 @@ class Staged:
     """Rows that are written but not yet visible. Each method commits them in its own way."""
 
     table: Table
-    part: Part
-
-    @property
-    def rows(self) -> DataFrame:
-        return self.table._scan(self.part, self.table._columns)
+    folder: str
+    rows: DataFrame
 
     def overwrite(self, label: str | None = None) -> None:
         """Replace the whole table."""
-        self.table._commit([self.part], label=label)
+        self.table.commit(Change(self.folder), replaces_all=True, label=label)
 
     def append(self) -> None:
         """Add to the table."""
-        self.table._commit([self.part], keep_older=True)
+        self.table.commit(Change(self.folder))
 
     def upsert(self, *key: str, label: str | None = None) -> None:
         """Add to the table, retiring the stored rows that have the key of a staged one."""
-        part = replace(self.part, retired_path=self.part.path, retired_by=key)
-        self.table._commit([part], keep_older=True, label=label)
+        self.table.commit(Change(self.folder, self.folder, key), label=label)
 
     def replace(self, keys: DataFrame) -> None:
         """Add to the table, retiring the stored rows that match `keys` even if no staged row does."""
-        part = replace(self.part, retired_path=self.table._new_folder(), retired_by=keys.columns)
-        keys.write.parquet(part.retired_path)
-        self.table._commit([part], keep_older=True)
+        keys_folder = uuid.uuid4().hex
+        keys.write.parquet(self.table.path_of(keys_folder))
+        self.table.commit(Change(self.folder, keys_folder, keys.columns))
 
 
 @dataclass(frozen=True)
@@ -201,7 +201,7 @@ class Warehouse:
     listener: Listener = lambda event, table_name: None
 
     def table(self, spec: TableSpec | str) -> Table:
-        return Table(self, spec, None) if isinstance(spec, str) else Table(self, spec.name, spec)
+        return Table(self, spec)
 
     def read(self, spec: TableSpec | str, years_of: Period = ALL_DATES) -> DataFrame:
         return self.table(spec).read(years_of)
@@ -215,6 +215,11 @@ class Warehouse:
             self.table(spec).adopt(dataset_path(folder, spec))
         return self
 
+    def table_names(self) -> list[str]:
+        """The tables that have been committed at least once."""
+        names = {*files.names_in(self.spark, self.root), *self.locations}
+        return sorted(name for name in names if self.table(name).version().number)
+
     def create_missing_tables(self) -> None:
         for spec in STORED_TABLES:
             self.table(spec).create_if_missing()
