@@ -40,6 +40,7 @@ _ARGUMENTS = {
     "--end": {**_DATE, "help": "the last day of the period; open by default"},
     "--dry-run": {"action": "store_true", "help": "show the rows and write nothing"},
     "--per-currency": {"action": "store_true", "help": "hold back only the currencies that have anomalies"},
+    "--versions-kept": {"type": int, "default": 7, "help": "how many versions of each table stay readable"},
     "--lookback-years": {"type": int, "default": reports.LOOKBACK_YEARS, "help": "how far back to audit"},
 }
 _COMMANDS: list[tuple[Command, Sequence[str]]] = []
@@ -165,6 +166,12 @@ def profile(warehouse: Warehouse, run: Run, args: Arguments) -> object:
     return reports.profile_folder(warehouse, args.folder)
 
 
+@_command("--versions-kept")
+def unused(warehouse: Warehouse, run: Run, args: Arguments) -> object:
+    """List the data folders that only old table versions need."""
+    return {name: warehouse.table(name).unused_folders(max(args.versions_kept, 1)) for name in warehouse.table_names()}
+
+
 @_command("statement")
 def sql(warehouse: Warehouse, run: Run, args: Arguments) -> object:
     """Query the stored tables, reports and rate views by name."""

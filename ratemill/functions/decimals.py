@@ -17,8 +17,11 @@ def truncated_mean(total: str, count: str, scale: int) -> Column:
 
 
 def fits_business_rate(rate: str) -> str:
-    """The SQL condition that a rate and its inverse both fit the six integer digits of a business rate."""
-    return f"(abs({rate}) < 1000000 and ({rate} = 0 or abs({rate}) > 0.000001))"
+    """The SQL condition that a rate and its inverse both fit the six integer digits of a business rate.
+
+    It does without `abs`, so that Parquet statistics can answer it.
+    """
+    return f"({rate} > -1000000 and {rate} < 1000000 and ({rate} = 0 or {rate} not between -0.000001 and 0.000001))"
 
 
 def inverse_rate(rate: str, scale: int, result_type: str = BUSINESS_RATE) -> Column:

@@ -33,7 +33,8 @@ PRIOR_EXAMPLES = 50
 
 def forecast_examples(observations: DataFrame) -> DataFrame:
     """Every positive rate that has enough earlier ones, with features made of those earlier rates alone."""
-    rates = observations.where(RateRule.POSITIVE.holds).selectExpr("currency", "time_period", "obs_value as actual_rate")
+    positive = observations.where(RateRule.POSITIVE.holds)
+    rates = positive.selectExpr("currency", "time_period", "obs_value as actual_rate")
     history = Blocks.by_calendar(rates, ["currency"], "time_period").with_values_before(
         "recent", F.expr("struct(actual_rate as rate, ln(actual_rate) as level)"), RECENT_RATES
     )
@@ -65,7 +66,8 @@ class RateForecaster:
         spikes themselves can't be foreseen and aren't learned from.
         """
         training = examples.where(F.col("time_period") <= up_to).where(f"abs(change - rebound) <= {SPIKE}")
-        products = [f"zeroifnull(sum({a} * {b} / pow(usual_move, 2)))" for a, b in product(FEATURES, (*FEATURES, "change"))]
+        pairs = product(FEATURES, (*FEATURES, "change"))
+        products = [f"zeroifnull(sum({a} * {b} / pow(usual_move, 2)))" for a, b in pairs]
         sums = np.array(training.selectExpr(*products).first()).reshape(len(FEATURES), -1)
         weights = np.linalg.solve(sums[:, :-1] + PRIOR_EXAMPLES * np.eye(len(FEATURES)), sums[:, -1])
         return cls(dict(zip(FEATURES, weights.tolist())))

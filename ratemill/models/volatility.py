@@ -48,9 +48,8 @@ def clipped_volatility(
     return (
         raw.selectExpr("currency", "n_kept as n_returns", "volatility as raw_volatility")
         .join(union_all(clipped), "currency")
-        .selectExpr(
-            "currency", "n_returns", "n_returns - n_kept as n_dropped", "passes as rounds", "raw_volatility", "volatility"
-        )
+        .withColumn("n_dropped", F.expr("n_returns - n_kept"))
+        .selectExpr("currency", "n_returns", "n_dropped", "passes as rounds", "raw_volatility", "volatility")
     )
 
 

@@ -11,7 +11,7 @@ from ratemill.functions.dates import end_of_day, midnight
 from ratemill.functions.decimals import fits_business_rate, inverse_rate
 from ratemill.functions.validity import is_tracked
 from ratemill.operators.history import HISTORY_KEY, as_history_rows, known_rates
-from ratemill.operators.relational import last_per_group, union_all
+from ratemill.operators.relational import last_per_group, never_broadcast, union_all
 from ratemill.operators.selection import tracked_currencies
 from ratemill.schemas import SOURCE_SCALE
 
@@ -48,21 +48,26 @@ def audit_history(observations: DataFrame, currencies: DataFrame, history: DataF
 
     The history of a known but untracked currency is always extra, and that of an unknown id is ignored.
     """
-    return (
-        audit_source(observations, currencies, period)
-        .join(audit_target(history, period), ["currency_id", "rate_date"], "full")
-        .join(currencies.select("currency_id", "currency"), "currency_id")
-        .withColumn("status", F.expr(AUDIT_STATUS))
-        .select(*AUDIT_COLUMNS, "currency_id")
-    )
+    named = _labelled_pairs(observations, currencies, history, period).join(currencies, "currency_id")
+    return named.select(*AUDIT_COLUMNS, "currency_id")
 
 
-def anomalies(audit: DataFrame) -> DataFrame:
-    return audit.where("status <> 'OK'")
+def anomalies_per_currency(
+    observations: DataFrame, currencies: DataFrame, history: DataFrame, period: Period
+) -> DataFrame:
+    """The `anomaly_count` of each `currency_id` whose audit isn't all OK."""
+    found = anomalies(_labelled_pairs(observations, currencies, history, period))
+    counts = found.groupBy("currency_id").agg(F.count("*").alias("anomaly_count"))
+    return counts.join(currencies.select("currency_id"), "currency_id")
 
 
-def anomalies_per_currency(audit: DataFrame) -> DataFrame:
-    return anomalies(audit).groupBy("currency_id").agg(F.count("*").alias("anomaly_count"))
+def _labelled_pairs(observations: DataFrame, currencies: DataFrame, history: DataFrame, period: Period) -> DataFrame:
+    source, target = audit_source(observations, currencies, period), audit_target(history, period)
+    return source.join(target, ["currency_id", "rate_date"], "full").withColumn("status", F.expr(AUDIT_STATUS))
+
+
+def anomalies(audit: DataFrame) -> DataFrame:
+    return audit.where("status <> 'OK'")
 
 
 def anomaly_summary(audit: DataFrame) -> DataFrame:
@@ -93,7 +98,7 @@ def strict_audit(observations: DataFrame, currencies: DataFrame, history: DataFr
     expected = expected.withColumn("valid_from", midnight("time_period"))
     true_inverse = inverse_rate("obs_value", SOURCE_SCALE, result_type="decimal(19,12)")
     return (
-        expected.join(history, HISTORY_KEY)
+        expected.join(never_broadcast(history), HISTORY_KEY)
         .select(
             "history_id",
             "currency",
@@ -130,7 +135,8 @@ def changes_behind_watermark(
 def publish_blockers(observations: DataFrame, currencies: DataFrame, history: DataFrame, period: Period) -> DataFrame:
     """Per currency and `cause`, the anomalies that would remain if the period were merged."""
     incoming = as_history_rows(known_rates(observations, currencies, period)).select(*HISTORY_KEY, "rate")
-    merged = union_all([history.join(incoming, HISTORY_KEY, "left_anti"), incoming.withColumn("history_id", F.lit(0))])
+    untouched = history.join(never_broadcast(incoming), HISTORY_KEY, "left_anti")
+    merged = union_all([untouched, incoming.withColumn("history_id", F.lit(0))])
     cause = (
         F.when(F.expr(f"not {fits_business_rate('source_value')}"), "OVERFLOW")
         .when(~is_tracked(), "UNTRACKED_CURRENCY")

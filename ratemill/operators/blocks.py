@@ -57,7 +57,7 @@ class Blocks:
         carried["_carried"] = F.sum("_carried").over(_before(self._across_blocks))
         within = F.sum(value).over(_before(self._within_block))
         return (
-            self.rows.join(sums.withColumns(carried), [*self.keys, BLOCK])
+            self._with_block_facts(sums.withColumns(carried))
             .withColumn(name, F.zeroifnull("_carried") + F.zeroifnull(within))
             .drop("_carried")
         )
@@ -70,11 +70,32 @@ class Blocks:
         peaks = self.rows.groupBy(*self.keys, BLOCK).agg(F.max(value).alias("_peak"))
         carried = peaks.withColumn("_carried", F.max("_peak").over(_before(self._across_blocks)))
         return (
-            self.rows.join(carried, [*self.keys, BLOCK])
+            self._with_block_facts(carried)
             .withColumn(name, F.greatest("_carried", F.max(value).over(_before(self._within_block))))
             .drop("_peak", "_carried")
         )
 
+    def with_next(self, name: str, value: str) -> DataFrame:
+        """Add the `value`, which must not be null, of the group's next row."""
+        firsts = self.rows.groupBy(*self.keys, BLOCK).agg(F.min_by(value, self._position).alias("_first"))
+        carried = firsts.withColumn("_first", F.lead("_first").over(self._across_blocks))
+        return (
+            self._with_block_facts(carried)
+            .withColumn(name, F.coalesce(F.lead(value).over(self._within_block), "_first"))
+            .drop("_first")
+        )
+
+    def filled_forward(self, names: Sequence[str]) -> DataFrame:
+        """Replace the nulls in the named columns by the group's latest earlier value."""
+        lasts = self.rows.groupBy(*self.keys, BLOCK).agg(
+            *(F.max_by(name, F.when(F.isnotnull(name), self._position)).alias(f"_{name}") for name in names)
+        )
+        carried = {f"_{name}": F.last(f"_{name}", True).over(_before(self._across_blocks)) for name in names}
+        filled = {
+            name: F.coalesce(name, F.last(name, True).over(_before(self._within_block)), f"_{name}") for name in names
+        }
+        return self._with_block_facts(lasts.withColumns(carried)).withColumns(filled).drop(*carried)
+
     def with_values_before(self, name: str, value: Column, depth: int) -> DataFrame:
         """Add the array of the group's last `depth` earlier non-null values, latest first, however far back.
 
@@ -100,6 +121,14 @@ class Blocks:
             .drop("_value", "_seen", "_lent", BLOCK)
         )
 
+    def _with_block_facts(self, facts: DataFrame) -> DataFrame:
+        # Every row finds its block. The outer join only keeps Spark from broadcasting the rows to the facts.
+        return self.rows.join(facts, [*self.keys, BLOCK], "left")
+
+    @property
+    def _position(self) -> Column:
+        return F.col(*self.order) if len(self.order) == 1 else F.struct(*self.order)
+
     @property
     def _within_block(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, BLOCK).orderBy(*self.order)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.operators.constraints import (
+    DomainRule,
     at_most,
     broken_rules,
     business_range,
@@ -22,7 +23,9 @@ def _labelled(label: str, findings: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in findings.items())
 
 
-def repeated_key_report(feed: DataFrame, catalog_lines: DataFrame, requests: DataFrame, history: DataFrame) -> DataFrame:
+def repeated_key_report(
+    feed: DataFrame, catalog_lines: DataFrame, requests: DataFrame, history: DataFrame
+) -> DataFrame:
     """Per `rule`, the keys that occur more than once. `scope_id` is the file's or the currency's id."""
     keys = {
         "feed": feed.selectExpr("file_id as scope_id", "currency", "time_period as rate_date"),
@@ -56,7 +59,7 @@ def orphan_report(
 def domain_report(requests: DataFrame, series: DataFrame, currencies: DataFrame, observations: DataFrame) -> DataFrame:
     """Per table, row and column, the rules that a value breaks. A request delivered twice counts once."""
 
-    def check(rows: DataFrame, *own_rules) -> DataFrame:
+    def check(rows: DataFrame, *own_rules: DomainRule) -> DataFrame:
         widths = (at_most(name, COLUMN_WIDTHS[name]) for name in rows.columns if name in COLUMN_WIDTHS)
         return broken_rules(rows, rows.columns[0], [*own_rules, currency_code("currency"), *widths])
 

@@ -1,12 +1,13 @@
 """Keys, foreign keys and column rules, each answered with a table of what breaks it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.functions.decimals import fits_business_rate
+from ratemill.operators.relational import union_all
 from ratemill.schemas import CURRENCY_CODE, TableSpec
 
 
@@ -73,3 +74,19 @@ def orphans(children: DataFrame, parents: DataFrame, column: str) -> DataFrame:
     # An anti join would be moved below the aggregate, and so shuffle every child row.
     found = parents.select(column, F.lit(True).alias("_found"))
     return values.join(found, column, "left").where("_found is null").drop("_found")
+
+
+def constraint_problems(
+    spec: TableSpec, new: DataFrame, stored: DataFrame, parents: Mapping[str, DataFrame]
+) -> DataFrame:
+    """The `count` of each kind of `problem` that adding `new` rows to a table would cause.
+
+    `parents` holds the parent table of each foreign-key column.
+    """
+    found = {f"ORPHAN {column}": orphans(new, parent, column) for column, parent in parents.items()}
+    for key in map(list, spec.keys):
+        rivals = stored.join(new, key, "left_semi").select(*key)
+        found[f"REPEATED {', '.join(key)}"] = repeated_keys(rivals.union(new.select(*key)), key)
+    broken = broken_rules(new, spec.names[0], domain_rules(spec)).selectExpr("rule || ' ' || column_name as problem")
+    labelled = (rows.select(F.lit(problem).alias("problem")) for problem, rows in found.items())
+    return union_all([broken, *labelled]).groupBy("problem").count()

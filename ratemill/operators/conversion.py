@@ -2,13 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.context import FIRST_RATE_DATE, Period
 from ratemill.functions.dates import day_of
 from ratemill.functions.validity import RateRule
-from ratemill.operators.relational import union_all, values_as_of
+from ratemill.operators.as_of import values_as_of
+from ratemill.operators.blocks import Blocks
+from ratemill.operators.relational import union_all
 from ratemill.operators.selection import tracked_currencies, with_currency_ids
 
 
@@ -45,15 +47,12 @@ def _daily_closes(history: DataFrame) -> DataFrame:
 
 
 def rates_in_force(currencies: DataFrame, history: DataFrame, last: date, first: date = FIRST_RATE_DATE) -> DataFrame:
-    """A rate for each tracked currency and calendar day, carrying the last known one over gaps.
-
-    The history is first reduced to one row per day, which bounds each currency's window by the calendar.
-    """
+    """A rate for each tracked currency and calendar day, carrying the last known one over gaps."""
     closes = _daily_closes(history.where(Period(end=last).has_moment("valid_from")))
-    next_day = F.lead("day").over(Window.partitionBy("currency_id").orderBy("day"))
     return (
-        closes.join(tracked_currencies(currencies), "currency_id")
-        .withColumns({"since": F.greatest("day", F.lit(first)), "until": F.coalesce(next_day - 1, F.lit(last))})
+        Blocks.by_calendar(closes.join(tracked_currencies(currencies), "currency_id"), ["currency_id"], "day")
+        .with_next("next_day", "day")
+        .selectExpr("*", f"greatest(day, date'{first}') as since", f"coalesce(next_day - 1, date'{last}') as until")
         .where("since <= until")
         .withColumn("rate_date", F.explode(F.sequence("since", "until")))
         .selectExpr("currency_id", "rate_date", "rate", "history_id", "datediff(rate_date, day) as age_days")

@@ -9,6 +9,7 @@ from ratemill.functions.decimals import fits_business_rate, inverse_rate
 from ratemill.functions.validity import RateRule
 from ratemill.operators.blocks import Blocks
 from ratemill.operators.ids import assign_ids, highest_id, number_rows
+from ratemill.operators.relational import never_broadcast
 from ratemill.operators.selection import with_currency_ids
 from ratemill.schemas import BUSINESS_RATE, SOURCE_SCALE
 
@@ -68,7 +69,7 @@ def history_changes(
     """
     stored = history.withColumnsRenamed({c: f"stored_{c}" for c in history.columns if c not in HISTORY_KEY})
     is_new = F.col("stored_history_id").isNull()
-    changed = incoming.join(stored, HISTORY_KEY, "left").where(is_new | F.expr(update_if))
+    changed = incoming.join(never_broadcast(stored), HISTORY_KEY, "left").where(is_new | F.expr(update_if))
     return assign_ids(changed, "new_id", HISTORY_KEY, last_id).select(
         *incoming.columns,
         F.coalesce("stored_history_id", "new_id").alias("history_id"),
@@ -88,7 +89,7 @@ def with_run_action(history: DataFrame, run: Run) -> DataFrame:
 def consecutive_new_ids(observations: DataFrame, currencies: DataFrame, history: DataFrame) -> DataFrame:
     """Gap-free ids, in key order, for the rows that the history lacks."""
     wanted = known_rates(observations, currencies).select("currency_id", midnight("time_period").alias("valid_from"))
-    lacking = wanted.join(history, HISTORY_KEY, "left_anti")
+    lacking = wanted.join(never_broadcast(history), HISTORY_KEY, "left_anti")
     return number_rows(lacking, "history_id", HISTORY_KEY, after=highest_id(history, "history_id"))
 
 

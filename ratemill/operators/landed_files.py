@@ -4,12 +4,14 @@ A file is *sound* if loading it would break no constraint: every data line is go
 configured series, and has a date that is neither twice in the file nor stored under another series.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.operators.blocks import Blocks
 from ratemill.operators.ids import assign_ids
-from ratemill.operators.relational import last_per_group
+from ratemill.operators.relational import last_per_group, never_broadcast
 from ratemill.operators.selection import active_series
 from ratemill.sources.feed import good_lines, inspect_lines
 from ratemill.sources.landing import Landing
@@ -44,7 +46,7 @@ def judge_files(landing: Landing, series: DataFrame, observations: DataFrame) ->
         .groupingSets([by_series, by_day], *by_series, "time_period")
         .agg(F.count("*").alias("lines"), (F.grouping("line_key") == 0).alias("by_series"))
         .where("by_series or time_period is not null")
-        .join(stored, ["currency", "time_period"], "left")
+        .join(never_broadcast(stored), ["currency", "time_period"], "left")
         .groupBy(*by_series, "by_series", "stored_key")
         .agg(F.sum("lines").alias("lines"), F.count("*").alias("days"))
     )
@@ -64,18 +66,20 @@ def judge_files(landing: Landing, series: DataFrame, observations: DataFrame) ->
     )
 
 
-def file_observations(landing: Landing, last_id: int) -> DataFrame:
+def file_observations(landing: Landing, last_id: int, carry: Sequence[str] = ()) -> DataFrame:
     """The data lines of sound files as observations, with ids above `last_id` and their `source_file_id`.
 
-    Ids are handed out to chunks of a file and not to single lines, so the lines need no shuffle of their
-    own, and joining by chunk spreads a huge file over many tasks.
+    `carry` names further columns of the files to pass on. Ids are handed out to chunks of a file and not to
+    single lines, so the lines need no shuffle of their own, and a huge file is joined in many tasks.
     """
     chunk = ["file_id", "chunk"]
     lines = landing.lines.withColumn("chunk", F.expr(f"line_no div {_CHUNK_LINES}"))
-    chunks = lines.select(*chunk).distinct().join(landing.files, "file_id", "left_semi")
+    chunks = lines.select(*chunk).distinct().join(landing.files.select("file_id", *carry), "file_id")
+    slots = materialize(assign_ids(chunks, "slot", chunk, after=0))
+    new_id = F.expr(f"{max(last_id, 0)} + slot * {_CHUNK_LINES} + line_no % {_CHUNK_LINES}")
     return (
-        good_lines(lines.join(assign_ids(chunks, "slot", chunk, after=0), chunk))
-        .withColumn("rate_daily_id", F.expr(f"{max(last_id, 0)} + slot * {_CHUNK_LINES} + line_no % {_CHUNK_LINES}"))
+        good_lines(lines.join(slots, chunk))
+        .withColumn("rate_daily_id", new_id)
         .withColumnRenamed("file_id", "source_file_id")
         .drop("chunk", "slot", "line_no")
     )

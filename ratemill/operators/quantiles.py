@@ -26,11 +26,10 @@ def describe_values(rows: DataFrame, keys: Sequence[str], value: str, quantiles:
         return f"double(max(if({place} >= _first and {place} < _first + _copies, {value}, null)))"
 
     mean = "try_divide(double(total), n_values)"
-    figures = [
-        "sum(_missing) as n_missing",
-        f"{mean} as mean_value",
-        f"if(count({value}) = 1, 0, 1) * sqrt(try_divide(sum(_copies * pow({value} - {mean}, 2)), n_values - 1)) as sd_value",
-    ]
+    # The mean of equal values can be off by a rounding error, which must not show as spread.
+    squares = f"if(count({value}) = 1, 0, sum(_copies * pow({value} - {mean}, 2)))"
+    deviation = f"sqrt(try_divide({squares}, n_values - 1))"
+    figures = ["sum(_missing) as n_missing", f"{mean} as mean_value", f"{deviation} as sd_value"]
     for name, fraction in quantiles.items():
         place = f"((n_values - 1) * {fraction}D)"
         below, above = value_at(f"floor({place})"), value_at(f"ceil({place})")

@@ -57,44 +57,22 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def join_within(
-    spans: DataFrame,
-    points: DataFrame,
-    keys: Sequence[str],
-    after: Column,
-    up_to: Column,
-    at: str,
-    bucket_days: int,
-    how: str = "inner",
-) -> DataFrame:
-    """Pair each span with the points of its key that have `after < at <= up_to`.
-
-    Both sides are matched on a calendar bucket as well, so a long key spreads over tasks and a span only
-    meets nearby points. A left join keeps a span once for each of its buckets that has no such point.
-    """
-    buckets = F.sequence(day_bucket(after, bucket_days), day_bucket(up_to, bucket_days))
-    renamed = {key: f"_point_{key}" for key in keys}
-    points = points.withColumnsRenamed(renamed).withColumn("_point_bucket", day_bucket(at, bucket_days))
-    same_bucket = " and ".join([*(f"{key} = {renamed[key]}" for key in keys), "_bucket = _point_bucket"])
-    return (
-        spans.withColumn("_bucket", F.explode(buckets))
-        .join(points, F.expr(same_bucket) & (F.col(at) > after) & (F.col(at) <= up_to), how)
-        .drop("_bucket", "_point_bucket", *renamed.values())
-    )
+def never_broadcast(facts: DataFrame) -> DataFrame:
+    """Mark the large side of a join. A few columns of well-compressed Parquet look far smaller than they are."""
+    return facts.hint("merge")
 
 
-def values_as_of(asked: DataFrame, quotes: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
-    """For each distinct key and day in `asked`, the latest non-null value of every other column of `quotes`.
+def with_spans(
+    points: DataFrame, spans: DataFrame, keys: Sequence[str], at: str, after: Column, up_to: Column, bucket_days: int
+) -> DataFrame:
+    """Left join each point to the spans of its key that have `after < at <= up_to`.
 
-    A column has at most one quote per key and day. Both sides are first reduced to one row per key and day,
-    so however often a key is asked for, its window holds no more rows than the calendar has days.
+    Both sides are matched on a calendar bucket as well, so a long key spreads over tasks and a span only meets
+    nearby points. Being the outer side, the points can be split when skewed and are never broadcast.
     """
-    values = [name for name in quotes.columns if name not in (*keys, day)]
-    timeline = (
-        union_all([asked.select(*keys, day, F.lit(True).alias("_asked")), quotes])
-        .groupBy(*keys, day)
-        .agg(*(F.max(name).alias(name) for name in ["_asked", *values]))
-    )
-    so_far = Window.partitionBy(*keys).orderBy(day).rowsBetween(Window.unboundedPreceding, 0)
-    known = {name: F.last(name, ignorenulls=True).over(so_far) for name in values}
-    return timeline.withColumns(known).where("_asked").drop("_asked")
+    buckets = F.sequence(day_bucket(after, bucket_days), day_bucket(up_to, bucket_days))
+    renamed = {key: f"_span_{key}" for key in keys}
+    spans = spans.withColumnsRenamed(renamed).withColumn("_bucket", F.explode(buckets))
+    same_key = F.expr(" and ".join(f"{key} = {renamed[key]}" for key in keys))
+    inside = (day_bucket(at, bucket_days) == F.col("_bucket")) & (F.col(at) > after) & (F.col(at) <= up_to)
+    return points.join(spans, same_key & inside, "left").drop("_bucket", *renamed.values())

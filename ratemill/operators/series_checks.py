@@ -8,36 +8,34 @@ from pyspark.sql import functions as F
 from ratemill.functions.dates import weekdays_between
 from ratemill.functions.validity import HOLIDAY_STATUS, RateRule
 from ratemill.operators.blocks import Blocks
-from ratemill.operators.relational import join_within
+from ratemill.operators.relational import computed_once, union_all, with_spans
+from ratemill.sources.scratch import materialize
 
 _HOLIDAY_BUCKET_DAYS = 32
 
 
 def series_gaps(observations: DataFrame) -> DataFrame:
     """The holes in daily series that weekends don't explain, with the holidays announced inside them."""
-    valued_days = observations.where(RateRule.PRESENT.holds & (F.col("freq") == "D")).selectExpr(
-        "currency", "time_period as first_after"
-    )
-    gaps = (
-        Blocks.by_calendar(valued_days, ["currency"], "first_after")
+    daily = observations.where(RateRule.PRESENT.holds & (F.col("freq") == "D"))
+    gap = ["currency", "last_before", "first_after", "missing_weekdays"]
+    gaps = materialize(
+        Blocks.by_calendar(daily.selectExpr("currency", "time_period as first_after"), ["currency"], "first_after")
         .with_max_before("last_before", F.col("first_after"))
         .withColumn("missing_weekdays", weekdays_between("last_before", "first_after"))
         .where("missing_weekdays > 0")
+        .select(*gap)
     )
-    holidays = observations.where(F.col("obs_status") == HOLIDAY_STATUS).select("currency", "time_period")
-    inside = join_within(
+    holidays = with_spans(
+        observations.where(F.col("obs_status") == HOLIDAY_STATUS).select("currency", "time_period"),
         gaps,
-        holidays,
         ["currency"],
+        at="time_period",
         after=F.col("last_before"),
         up_to=F.date_sub("first_after", 1),
-        at="time_period",
         bucket_days=_HOLIDAY_BUCKET_DAYS,
-        how="left",
-    )
-    return inside.groupBy("currency", "last_before", "first_after", "missing_weekdays").agg(
-        F.count("time_period").alias("holiday_rows")
     )
+    gaps_and_holidays = union_all([gaps, holidays.where("last_before is not null")])
+    return gaps_and_holidays.groupBy(*gap).agg(F.count("time_period").alias("holiday_rows"))
 
 
 def rate_outliers(observations: DataFrame, recent: int = 21, tolerance: Decimal = Decimal("0.2")) -> DataFrame:
@@ -48,13 +46,12 @@ def rate_outliers(observations: DataFrame, recent: int = 21, tolerance: Decimal
     if recent % 2 == 0:
         raise ValueError("The number of recent rates must be odd")
     rates = observations.where(RateRule.PRESENT.holds).select("currency", "time_period", "obs_value")
+    with_recent = Blocks.by_calendar(rates, ["currency"], "time_period").with_values_before(
+        "recent", F.when(RateRule.POSITIVE.holds, F.col("obs_value")), recent
+    )
+    median = F.expr(f"if(size(recent) = {recent}, sort_array(recent)[{recent // 2}], null)")
     return (
-        Blocks.by_calendar(rates, ["currency"], "time_period")
-        .with_values_before("recent", F.when(RateRule.POSITIVE.holds, F.col("obs_value")), recent)
-        .selectExpr(
-            *rates.columns,
-            f"if(size(recent) = {recent}, sort_array(recent)[{recent // 2}], null) as recent_median",
-            "if(obs_value > 0, 'SPIKE', 'NON_POSITIVE') as reason",
-        )
+        computed_once(with_recent, recent_median=median)
         .where(f"obs_value <= 0 or abs(obs_value - recent_median) > {tolerance:f} * recent_median")
+        .selectExpr(*rates.columns, "recent_median", "if(obs_value > 0, 'SPIKE', 'NON_POSITIVE') as reason")
     )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from ratemill.context import FIRST_RATE_DATE
 from ratemill.functions.dates import month_ends
-from ratemill.operators.relational import values_as_of
+from ratemill.operators.as_of import values_as_of
+from ratemill.operators.relational import never_broadcast
 from ratemill.operators.source_rates import source_points
 from ratemill.operators.tariffs import STANDARD_POLICY, TariffPolicy, latest_points, tariffs_at
 
@@ -108,7 +109,7 @@ def tariff_backtest(observations: DataFrame, policy: TariffPolicy = STANDARD_POL
     points = source_points(observations)
     prices = _monthly_closes(points, policy).selectExpr("currency", "next_month as month_start", *methods.values())
     per_currency = (
-        points.where("rate > 0")
+        never_broadcast(points.where("rate > 0"))
         .withColumn("month_start", F.trunc("at", "month"))
         .join(prices, ["currency", "month_start"])
         .groupBy("currency", "month_start")

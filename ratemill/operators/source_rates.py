@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.decimals import truncated_mean
 from ratemill.functions.validity import RateRule
-from ratemill.operators.relational import union_all
+from ratemill.operators.relational import never_broadcast, union_all
 from ratemill.operators.selection import active_series
 from ratemill.operators.tariffs import (
     STANDARD_POLICY,
@@ -94,7 +94,8 @@ def series_stable_rates(observations: DataFrame, policy: TariffPolicy = STANDARD
 def series_window_points(observations: DataFrame, policy: TariffPolicy = STANDARD_POLICY) -> DataFrame:
     """The rates that each series' stable rates are made of, with their age at the anchor."""
     points = source_points(observations)
-    return trailing_points(latest_points(points, SERIES), points, ["currency"], policy.longest).selectExpr(
+    paired = trailing_points(latest_points(points, SERIES), never_broadcast(points), ["currency"], policy.longest)
+    return paired.where("asof_date is not null").selectExpr(
         *SERIES,
         "asof_date",
         "last_known_rate",

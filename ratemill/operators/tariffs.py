@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ratemill.functions.dates import day_number
 from ratemill.functions.decimals import truncated_mean
 from ratemill.operators.blocks import BLOCK_DAYS
-from ratemill.operators.relational import join_within
+from ratemill.operators.relational import with_spans
 
 
 @dataclass(frozen=True)
@@ -60,29 +60,33 @@ def latest_points(points: DataFrame, keys: Sequence[str | Column], carry: Sequen
 
 
 def trailing_points(anchors: DataFrame, points: DataFrame, on: Sequence[str], days: int) -> DataFrame:
-    """Pair each anchor with its series' points of the `days` days that end at it."""
+    """Each point with every anchor of its series that it precedes by less than `days` days, or with nulls."""
     start = F.expr(f"asof_date - interval {days} days")
     points = points.drop(*(name for name in anchors.columns if name not in on))
-    return join_within(anchors, points, on, start, F.col("asof_date"), "at", days)
+    return with_spans(points, anchors, on, "at", start, F.col("asof_date"), days)
 
 
 def tariffs_at(
-    anchors: DataFrame,
-    points: DataFrame,
-    on: Sequence[str],
-    policy: TariffPolicy = STANDARD_POLICY,
-    also: Sequence[Column] = (),
+    anchors: DataFrame, points: DataFrame, on: Sequence[str], policy: TariffPolicy = STANDARD_POLICY
 ) -> DataFrame:
-    """Add stable rates and the tariff to each anchor, from the points that share its `on` columns.
+    """Add stable rates and the tariff to each anchor, from the points that share its `on` columns."""
+    return price_windows(trailing_points(anchors, points, on, policy.longest), anchors.columns, policy)
 
-    `also` names further aggregates over the points of the longest window.
+
+def price_windows(
+    anchored: DataFrame, anchor: Sequence[str], policy: TariffPolicy = STANDARD_POLICY, also: Sequence[Column] = ()
+) -> DataFrame:
+    """Reduce points that bear the columns of their `anchor` to its stable rates, tariff and aggregates `also`.
+
+    Adding decimals is the costly step, so each rate is added only to the shortest window that holds it.
     """
-    totals = []
+    shortest = " ".join(f"when at > asof_date - interval {days} days then {days}" for days in policy.windows)
+    figures, sums = [], []
     for days in policy.windows:
-        inside = f"at > asof_date - interval {days} days"
-        totals += [f"sum(if({inside}, rate, null)) as total_{days}d", f"count_if({inside}) as nb_points_{days}d"]
-    paired = trailing_points(anchors, points, on, policy.longest)
-    return _price(paired.groupBy(*anchors.columns).agg(*map(F.expr, totals), *also), policy)
+        sums.append(f"zeroifnull(sum(rate) filter (where _window = {days}))")
+        figures += [f"{' + '.join(sums)} as total_{days}d", f"count_if(_window <= {days}) as nb_points_{days}d"]
+    totals = anchored.withColumn("_window", F.expr(f"case {shortest} end")).groupBy(*anchor)
+    return _price(totals.agg(*map(F.expr, figures), *also).where(f"nb_points_{policy.longest}d > 0"), policy)
 
 
 def rolling_tariffs(

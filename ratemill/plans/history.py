@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from ratemill.context import ALL_DATES, Period, Run
-from ratemill.operators.audit import anomalies, audit_history
+from ratemill.operators.audit import anomalies_per_currency
 from ratemill.operators.business_rates import sync_watermark
 from ratemill.operators.history import (
     ACTION_COUNTS,
@@ -17,7 +17,6 @@ from ratemill.operators.history import (
     overflowing_rates,
     with_run_action,
 )
-from ratemill.operators.ids import highest_id
 from ratemill.plans.journal import Journal, Outcome, report
 from ratemill.plans.writing import concurrently, quarantine
 from ratemill.schemas import CURRENCIES, OBSERVATIONS, RATE_HISTORY
@@ -26,14 +25,18 @@ from ratemill.sources.warehouse import Warehouse
 OVERFLOWING_RATES = "overflowing_rates"
 
 
-def stored_audit(warehouse: Warehouse, period: Period) -> DataFrame:
-    """The audit of the committed tables over a period."""
-    observations, history = (warehouse.read(spec, period) for spec in (OBSERVATIONS, RATE_HISTORY))
-    return audit_history(observations, warehouse.read(CURRENCIES), history, period)
+def audited_tables(warehouse: Warehouse, period: Period) -> list[DataFrame]:
+    """The committed observations, currencies and history, as far as an audit of the period needs them."""
+    return [warehouse.read(spec, period) for spec in (OBSERVATIONS, CURRENCIES, RATE_HISTORY)]
+
+
+def stored_anomalies(warehouse: Warehouse, period: Period) -> DataFrame:
+    """The `anomaly_count` per `currency_id` in the committed tables."""
+    return anomalies_per_currency(*audited_tables(warehouse, period), period)
 
 
 def count_anomalies(warehouse: Warehouse, period: Period) -> int:
-    return anomalies(stored_audit(warehouse, period)).count()
+    return stored_anomalies(warehouse, period).selectExpr("sum(anomaly_count)").first()[0] or 0
 
 
 def stored_watermark(warehouse: Warehouse) -> date:

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from ratemill.context import Period, Run
 from ratemill.functions.validity import is_tracked
-from ratemill.operators.audit import anomalies_per_currency
 from ratemill.operators.business_rates import CURRENT_RATES, currency_tariff_rates, refreshed_currencies
-from ratemill.plans.history import count_anomalies, stored_audit
+from ratemill.plans.history import count_anomalies, stored_anomalies
 from ratemill.plans.journal import Outcome, report
 from ratemill.schemas import CURRENCIES, RATE_HISTORY
 from ratemill.sources.scratch import materialize
@@ -43,11 +42,10 @@ def publish_if_clean(warehouse: Warehouse, run: Run, period: Period) -> Outcome:
 
 def publish_clean_currencies(warehouse: Warehouse, run: Run, period: Period) -> DataFrame:
     """Refresh the currencies whose own audit is clean, and return the `outcome` of each tracked one."""
-    blocked = materialize(anomalies_per_currency(stored_audit(warehouse, period)))
+    blocked = materialize(stored_anomalies(warehouse, period))
     refresh_current_rates(warehouse, run, held_back=blocked)
-    outcome = (
-        F.when(F.col("anomaly_count") > 0, "BLOCKED").when(F.col("run_id") == run.run_id, "UPDATED").otherwise("UNCHANGED")
-    )
+    is_blocked, is_updated = F.col("anomaly_count") > 0, F.col("run_id") == run.run_id
+    outcome = F.when(is_blocked, "BLOCKED").when(is_updated, "UPDATED").otherwise("UNCHANGED")
     return (
         warehouse.read(CURRENCIES)
         .where(is_tracked())

@@ -3,12 +3,14 @@
 Each job judges its files before it changes anything, records the unsound ones, and commits once.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.operators.ids import highest_id
 from ratemill.operators.landed_files import FAULT_COUNTS, file_observations, judge_files, newest_files, of_active_series
-from ratemill.operators.relational import union_all
+from ratemill.operators.relational import never_broadcast, union_all
 from ratemill.operators.source_rates import last_rate_dates
 from ratemill.plans.journal import Outcome, report
 from ratemill.plans.writing import concurrently, quarantine
@@ -21,38 +23,38 @@ from ratemill.sources.warehouse import Warehouse
 REJECTED_FILES = "rejected_files"
 REJECTED_FEED_LINES = "rejected_feed_lines"
 
-_IN_FILE_PERIOD = "time_period >= coalesce(start_period, time_period) and time_period <= coalesce(end_period, time_period)"
+_FILE_PERIOD = ["start_period", "end_period"]
+_IN_FILE_PERIOD = "time_period between coalesce(start_period, time_period) and coalesce(end_period, time_period)"
 
 
-class Load:
-    """Some landed files, judged against the stored tables.
+@dataclass(frozen=True)
+class Vetted:
+    """The `sound` ones of some files, and the highest observation id in use when they were judged."""
+
+    sound: DataFrame
+    last_id: int
+    files_sound: int
+    files_rejected: int
+
+    def report(self, step: str, loaded: bool, **figures: int) -> Outcome:
+        outcome = "LOADED" if loaded else "NOTHING_TO_LOAD"
+        return report(step, outcome, files_sound=self.files_sound, files_rejected=self.files_rejected, **figures)
 
-    `sound` holds the files that can be loaded. `claimed` is the state of the observations that their dates
-    must not clash with, by default the present one.
-    """
 
-    def __init__(self, warehouse: Warehouse, landing: Landing, files: DataFrame, claimed: DataFrame | None = None):
-        self.stored = warehouse.read(OBSERVATIONS)
-        self._lines = landing.lines
-        judged = judge_files(landing.only(files), warehouse.read(RATE_SERIES), claimed or self.stored)
-        verdicts, self._last_id = concurrently(
-            warehouse.spark, lambda: materialize(judged), lambda: highest_id(self.stored, "rate_daily_id")
-        )
-        self.sound = verdicts.where("is_sound").select(*files.columns)
-        reasons = ", ".join(f"if({count} > 0, '{count.upper()}', null)" for count in FAULT_COUNTS)
-        unsound = verdicts.where("not is_sound").withColumn("reason", F.expr(f"concat_ws(' ', {reasons})"))
-        sound, rejected = concurrently(
-            warehouse.spark, self.sound.count, lambda: quarantine(warehouse, REJECTED_FILES, unsound, "file_id")
-        )
-        self.figures = {"files_sound": sound, "files_rejected": rejected}
-
-    @property
-    def is_empty(self) -> bool:
-        return not self.figures["files_sound"]
-
-    def rows(self, files: DataFrame | None = None) -> DataFrame:
-        """The observations in the sound files, or in some of them, with new ids."""
-        return file_observations(Landing(files or self.sound, self._lines), self._last_id)
+def vet_files(warehouse: Warehouse, landing: Landing, taken_days: DataFrame | None = None) -> Vetted:
+    """Judge files and record the unsound ones. Their dates must not clash with the stored or the `taken_days`."""
+    stored = warehouse.read(OBSERVATIONS)
+    judged = judge_files(landing, warehouse.read(RATE_SERIES), stored if taken_days is None else taken_days)
+    verdicts, last_id = concurrently(
+        warehouse.spark, lambda: materialize(judged), lambda: highest_id(stored, "rate_daily_id")
+    )
+    sound = verdicts.where("is_sound").select(*landing.files.columns)
+    faults = ", ".join(f"if({count} > 0, '{count.upper()}', null)" for count in FAULT_COUNTS)
+    unsound = verdicts.where("not is_sound").withColumn("reason", F.expr(f"concat_ws(' ', {faults})"))
+    counts = concurrently(
+        warehouse.spark, sound.count, lambda: quarantine(warehouse, REJECTED_FILES, unsound, "file_id")
+    )
+    return Vetted(sound, last_id, *counts)
 
 
 def reload_active_series(warehouse: Warehouse, landing: Landing, series: DataFrame | None = None) -> Outcome:
@@ -61,55 +63,53 @@ def reload_active_series(warehouse: Warehouse, landing: Landing, series: DataFra
     `series` narrows the job to some of the configured series. As nearly every row is replaced, the table is
     written anew.
     """
-    candidates = newest_files(of_active_series(landing.files, series or warehouse.read(RATE_SERIES)))
-    load = Load(warehouse, landing, candidates)
-    if load.is_empty:
-        return report("reload", "NOTHING_TO_LOAD", **load.figures)
-    kept = load.stored.join(load.sound, "series_key", "left_anti")
-    warehouse.stage(OBSERVATIONS, union_all([kept, load.rows()])).overwrite()
-    return report("reload", "LOADED", **load.figures)
+    if series is None:
+        series = warehouse.read(RATE_SERIES)
+    files = vet_files(warehouse, landing.only(newest_files(of_active_series(landing.files, series))))
+    if files.files_sound:
+        kept = warehouse.read(OBSERVATIONS).join(files.sound, "series_key", "left_anti")
+        loaded = file_observations(Landing(files.sound, landing.lines), files.last_id)
+        warehouse.stage(OBSERVATIONS, union_all([kept, loaded])).overwrite()
+    return files.report("reload", files.files_sound > 0)
 
 
 def reload_series(warehouse: Warehouse, landing: Landing, series_key: str, file_id: int) -> Outcome:
     """Replace one series, active or not, by one of its files. Only that series' rows are written."""
-    is_chosen = F.col("file_id") == file_id
-    file = Landing(landing.files.where(is_chosen & (F.col("series_key") == series_key)), landing.lines.where(is_chosen))
-    load = Load(warehouse, file, file.files)
-    if load.is_empty:
-        return report("reload_series", "NOTHING_TO_LOAD", **load.figures)
-    warehouse.stage(OBSERVATIONS, load.rows()).replace(load.sound.select("series_key"))
-    return report("reload_series", "LOADED", **load.figures)
+    lines = landing.lines.where(F.col("file_id") == file_id)
+    file = landing.files.where((F.col("file_id") == file_id) & (F.col("series_key") == series_key))
+    files = vet_files(warehouse, Landing(file, lines))
+    if files.files_sound:
+        loaded = file_observations(Landing(files.sound, lines), files.last_id)
+        warehouse.stage(OBSERVATIONS, loaded).replace(files.sound.select("series_key"))
+    return files.report("reload_series", files.files_sound > 0)
 
 
 def replay_periods(warehouse: Warehouse, landing: Landing) -> Outcome:
     """From each active series' newest file that was asked for a period, replace that period alone."""
-    narrowed = landing.files.where("start_period is not null or end_period is not null")
-    load = Load(warehouse, landing, newest_files(of_active_series(narrowed, warehouse.read(RATE_SERIES))))
-    if load.is_empty:
-        return report("replay_periods", "NOTHING_TO_LOAD", **load.figures)
-
-    def in_period(rows: DataFrame) -> DataFrame:
-        return rows.join(load.sound, "series_key").where(_IN_FILE_PERIOD)
-
-    warehouse.stage(OBSERVATIONS, in_period(load.rows())).replace(in_period(load.stored).select("rate_daily_id"))
-    return report("replay_periods", "LOADED", **load.figures)
+    narrowed = of_active_series(landing.files.dropna("all", subset=_FILE_PERIOD), warehouse.read(RATE_SERIES))
+    files = vet_files(warehouse, landing.only(newest_files(narrowed)))
+    if files.files_sound:
+        loaded = file_observations(Landing(files.sound, landing.lines), files.last_id, carry=_FILE_PERIOD)
+        replaced = warehouse.read(OBSERVATIONS).join(files.sound, "series_key").where(_IN_FILE_PERIOD)
+        warehouse.stage(OBSERVATIONS, loaded.where(_IN_FILE_PERIOD)).replace(replaced.select("rate_daily_id"))
+    return files.report("replay_periods", files.files_sound > 0)
 
 
 def append_new_observations(warehouse: Warehouse, landing: Landing) -> Outcome:
     """From each active series' newest file, add the days after its last published rate. Revisions are ignored."""
-    load = Load(warehouse, landing, newest_files(of_active_series(landing.files, warehouse.read(RATE_SERIES))))
+    stored = warehouse.read(OBSERVATIONS)
+    newest = newest_files(of_active_series(landing.files, warehouse.read(RATE_SERIES)))
+    files = vet_files(warehouse, landing.only(newest))
+    dated = Landing(files.sound.join(last_rate_dates(stored), "series_key", "left"), landing.lines)
     staged = warehouse.stage(
         OBSERVATIONS,
-        load.rows()
-        .join(last_rate_dates(load.stored), "series_key", "left")
+        file_observations(dated, files.last_id, carry=["last_rate_date"])
         .where("last_rate_date is null or time_period > last_rate_date")
-        .join(load.stored.selectExpr("currency", "time_period", "true as is_stored"), ["currency", "time_period"], "left")
-        .where("is_stored is null"),
+        .join(never_broadcast(stored), ["currency", "time_period"], "left_anti"),
     )
-    appended = staged.rows.count()
-    if appended:
+    if appended := staged.rows.count():
         staged.append()
-    return report("append", "LOADED" if appended else "NOTHING_TO_LOAD", rows_inserted=appended, **load.figures)
+    return files.report("append", appended > 0, rows_inserted=appended)
 
 
 def quarantine_feed_lines(warehouse: Warehouse, lines: DataFrame) -> Outcome:

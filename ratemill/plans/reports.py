@@ -10,7 +10,8 @@ from ratemill.context import Period
 from ratemill.models.forecast import RateForecaster, forecast_errors, forecast_examples
 from ratemill.operators import audit, business_rates, source_rates
 from ratemill.operators.relational import union_all
-from ratemill.plans.history import stored_audit
+from ratemill.operators.tariffs import stable_rates_only
+from ratemill.plans.history import audited_tables
 from ratemill.plans.journal import Outcome, report
 from ratemill.plans.writing import write_reports
 from ratemill.profiling import columns, records
@@ -28,12 +29,11 @@ FORECASTS = "forecasts"
 
 
 def quality_report(warehouse: Warehouse, today: date, lookback_years: int = LOOKBACK_YEARS) -> Outcome:
-    """Write the post-load checks as `quality_*` tables. Anomalies give a warning and never an error.
-
-    The tariff reports include the stable rates behind each tariff.
-    """
-    series, observations, currencies, history = map(warehouse.read, (RATE_SERIES, OBSERVATIONS, CURRENCIES, RATE_HISTORY))
+    """Write the post-load checks as `quality_*` tables. Anomalies give a warning and never an error."""
+    series, observations = warehouse.read(RATE_SERIES), warehouse.read(OBSERVATIONS)
+    currencies, history = warehouse.read(CURRENCIES), warehouse.read(RATE_HISTORY)
     period = Period.years_up_to(today, lookback_years)
+    audited = audit.audit_history(*audited_tables(warehouse, period), period)
     write_reports(
         warehouse,
         {
@@ -42,15 +42,19 @@ def quality_report(warehouse: Warehouse, today: date, lookback_years: int = LOOK
             "quality_source_tariffs": lambda: source_rates.series_tariff_rates(observations),
             "quality_business_last_rates": lambda: business_rates.currency_last_rate(currencies, history),
             "quality_business_tariffs": lambda: business_rates.currency_tariff_rates(currencies, history),
-            "quality_anomalies": lambda: audit.anomalies(stored_audit(warehouse, period)),
+            "quality_anomalies": lambda: audit.anomalies(audited),
         },
     )
     anomalies = warehouse.read("quality_anomalies")
-    layers = ("quality_source_last_rates", "quality_source_tariffs", "quality_business_tariffs")
+    source_last = warehouse.read("quality_source_last_rates")
+    source_tariffs = warehouse.read("quality_source_tariffs")
+    business_tariffs = warehouse.read("quality_business_tariffs")
     write_reports(
         warehouse,
         {
-            "quality_layer_comparison": lambda: audit.compare_layers(*map(warehouse.read, layers)),
+            "quality_source_stable_rates": lambda: stable_rates_only(source_tariffs),
+            "quality_business_stable_rates": lambda: stable_rates_only(business_tariffs),
+            "quality_layer_comparison": lambda: audit.compare_layers(source_last, source_tariffs, business_tariffs),
             "quality_anomaly_summary": lambda: audit.anomaly_summary(anomalies),
             "quality_recent_anomalies": lambda: audit.recent_anomalies(anomalies),
         },

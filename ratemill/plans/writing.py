@@ -2,13 +2,12 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ratemill.operators.constraints import broken_rules, domain_rules, orphans, repeated_keys
-from ratemill.operators.relational import union_all
+from ratemill.operators.constraints import constraint_problems
 from ratemill.schemas import TableSpec
 from ratemill.sources.warehouse import Warehouse
 
@@ -21,21 +20,12 @@ def append_checked(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> in
     """Append all the rows and return their number, or append none if any breaks a declared constraint."""
     table = warehouse.table(spec)
     staged = table.stage(rows)
-    new, stored = staged.rows, table.read()
-
-    def problem(found: DataFrame, description: str) -> DataFrame:
-        return found.select(F.lit(description).alias("problem"))
-
-    findings = [
-        new.selectExpr("string(null) as problem"),
-        broken_rules(new, spec.names[0], domain_rules(spec)).selectExpr("rule || ' ' || column_name as problem"),
-        *(problem(repeated_keys(stored.union(new), key), f"REPEATED {', '.join(key)}") for key in spec.keys),
-        *(problem(orphans(new, warehouse.read(parent), c), f"NOT_IN {parent.name}") for c, parent in spec.parents),
-    ]
-    counts = dict(union_all(findings).groupBy("problem").count().collect())
-    appended = counts.pop(None, 0)
-    if counts:
-        raise ConstraintViolation(f"Nothing was appended to {spec.name}: {counts}")
+    parents = {column: warehouse.read(parent) for column, parent in spec.parents}
+    appended, problems = concurrently(
+        warehouse.spark, staged.rows.count, constraint_problems(spec, staged.rows, table.read(), parents).collect
+    )
+    if problems:
+        raise ConstraintViolation(f"Nothing was appended to {spec.name}: {dict(problems)}")
     if appended:
         staged.append()
     return appended
@@ -54,7 +44,7 @@ def quarantine(warehouse: Warehouse, name: str, rejects: DataFrame, *key: str) -
 def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark jobs together, so that one's small stages don't leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 

@@ -56,20 +56,23 @@ def profile_columns(table: DataFrame) -> DataFrame:
 
 def estimate_distinct(table: DataFrame) -> DataFrame:
     """Each column's exact number of nulls and estimated number of distinct values. Only sketches are shuffled."""
-    hashes = ", ".join(f"if({name} is null, null, xxhash64({name}))" for name in map(_quoted, table.columns))
-    counts = (
-        table.selectExpr(f"posexplode(array({hashes})) as (pos, hash)")
-        .groupBy("pos")
-        .agg(F.expr("count_if(hash is null) as n_missing"), F.hll_sketch_agg("hash", _SKETCH_BITS).alias("sketch"))
-        # A merged sketch is estimated from its registers alone, and so whatever the order of the rows.
-        .withColumn("n_values", F.hll_sketch_estimate(F.hll_union("sketch", "sketch")))
-    )
-    return (
-        _column_names(table)
-        .join(counts, "pos", "left")
-        .fillna(0)
-        .selectExpr("column_name", "n_missing", "n_values + int(n_missing > 0) as approx_distinct")
+    tallies = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.expr(f"count(*) - count({column}) as n_missing"),
+            F.expr(f"hll_sketch_agg(if({column} is null, null, xxhash64({column})), {_SKETCH_BITS}) as sketch"),
+        )
+        for name, column in zip(table.columns, map(_quoted, table.columns))
     )
+    # A merged sketch is estimated from its registers alone, and so whatever the order of the rows.
+    estimate = "hll_sketch_estimate(hll_union(sketch, sketch)) + int(n_missing > 0) as approx_distinct"
+    per_column = table.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
+    return per_column.selectExpr("column_name", "n_missing", estimate)
+
+
+def duplicate_rows(table: DataFrame) -> DataFrame:
+    """Each row that occurs more than once, with its number of `repeats` after the first."""
+    return table.groupBy(*map(_quoted, table.columns)).agg(F.expr("count(*) - 1 as repeats")).where("repeats > 0")
 
 
 def table_overview(table: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ratemill.context import Period
 from ratemill.operators import history as history_rows
-from ratemill.operators.audit import anomalies_per_currency
 from ratemill.operators.business_rates import CURRENT_RATES
 from ratemill.operators.relational import literal_rows, union_all
 from ratemill.plans import daily, history, publishing, setup
@@ -118,7 +117,7 @@ def business_sync_job(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("currency_id")
         .agg(*map(F.expr, history_rows.ACTION_COUNTS))
     )
-    left = anomalies_per_currency(history.stored_audit(warehouse, Period(watermark, run.today)))
+    left = history.stored_anomalies(warehouse, Period(watermark, run.today))
     return (
         warehouse.read(CURRENCIES)
         .select("currency_id", "currency", *CURRENT_RATES)

@@ -1,5 +1,6 @@
 with moments as (
-    select 'observations' as table_name, 'time_period' as column_name, time_period::timestamp as moment from observations
+    select 'observations' as table_name, 'time_period' as column_name, time_period::timestamp as moment
+    from observations
     union all
     select 'rate_history', unnest(['valid_from', 'valid_to', 'created_at', 'updated_at']),
            date_trunc('second', unnest([valid_from, valid_to, created_at, updated_at]))

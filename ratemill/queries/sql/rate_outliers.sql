@@ -1,5 +1,6 @@
 with levels as (
-    select currency, time_period, if(count(*) over recent = 21, quantile_disc(obs_value, 0.5) over recent, null) as middle
+    select currency, time_period,
+           if(count(*) over recent = 21, quantile_disc(obs_value, 0.5) over recent, null) as middle
     from observations where obs_value > 0
     window recent as (partition by currency order by time_period rows 20 preceding)
 )

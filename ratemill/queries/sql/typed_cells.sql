@@ -9,4 +9,5 @@ select file_name, position, column_name, line_no, cell, moment,
        if(t.column_type = 'text' and regexp_matches(lower(column_name), 'date|time|hour|minute'), mostly_dates, null)
            as converted,
        if(converted, 'timestamp', t.column_type) as column_type
-from {{infer_column_types}} t left join samples using (file_name, position) left join all_cells using (file_name, position)
+from {{infer_column_types}} t
+left join samples using (file_name, position) left join all_cells using (file_name, position)

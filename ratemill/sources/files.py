@@ -55,10 +55,15 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise FileExistsError(new_path)
 
 
-def make_session_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new, uniquely named folder in `parent` that is removed when the application ends."""
-    folder = f"{parent.rstrip('/')}/ratemill-{uuid.uuid4().hex}"
-    system, target = _resolve(spark, folder)
-    system.mkdirs(target)
-    system.deleteOnExit(target)
-    return folder
+class TemporaryFolder:
+    """A new, uniquely named folder in `parent`. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/ratemill-{uuid.uuid4().hex}"
+        self._system, self._folder = _resolve(spark, self.path)
+        self._system.mkdirs(self._folder)
+        self._system.deleteOnExit(self._folder)
+
+    def remove(self) -> None:
+        self._system.cancelDeleteOnExit(self._folder)
+        self._system.delete(self._folder, True)

@@ -128,6 +128,14 @@ class Table:
         if self._latest_number() == 0:
             self._follow(Version())
 
+    def unused_folders(self, versions_kept: int = 1) -> list[str]:
+        """The folders that the latest versions don't need. They are safe to clear away while no job is running."""
+        latest = self._latest_number()
+        changes = [c for number in range(latest, 0, -1)[:versions_kept] for c in self.version(number).changes]
+        needed = {folder for change in changes for folder in (change.folder, change.retired_folder)}
+        present = (name.removeprefix("folder=") for name in files.names_in(self._spark, f"{self.location}/data"))
+        return [self.path_of(folder) for folder in present if folder not in needed]
+
     def path_of(self, folder: str) -> str:
         return f"{self.location}/data/folder={folder}"
 

@@ -8,80 +8,90 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratemill.context import Run
-from ratemill.operators.landed_files import newest_files, of_active_series
+from ratemill.operators.landed_files import file_observations, newest_files, of_active_series
 from ratemill.operators.relational import literal_rows
 from ratemill.plans.daily import sync_business
-from ratemill.plans.journal import Journal, Outcome, report
-from ratemill.plans.reloads import Load
+from ratemill.plans.journal import Journal, Outcome
+from ratemill.plans.reloads import vet_files
 from ratemill.schemas import LANDING_LINES, OBSERVATIONS, RATE_SERIES, TableSpec
 from ratemill.sources.datasets import read_line_dataset
 from ratemill.sources.landing import Landing, with_file_date
 from ratemill.sources.warehouse import Warehouse
-from ratemill.streaming.runner import start_stream
+from ratemill.streaming.runner import Batch, start_stream
 
 LOADED_FILES = TableSpec("loaded_files", "series_key string, file_date date, file_id bigint")
+FORMER_SERIES_DAYS = TableSpec("former_series_days", "series_key string, currency string, time_period date")
 PUBLISH_LOG = TableSpec(
     "publish_log", "batch_id bigint, watermark date, outcome string, anomaly_count bigint, rows_updated bigint"
 )
 
 
-def ingest_batch(warehouse: Warehouse, landing_folder: str, announced: DataFrame) -> Outcome:
-    """Let each sound file replace its active series, unless a newer file of that series is loaded.
+def stream_ingest(
+    warehouse: Warehouse, announcements: DataFrame, landing_folder: str, every: str | None = None
+) -> StreamingQuery:
+    """Load rate files as they land. Their lines are in the landing folder's packed dataset."""
+
+    def apply(batch: Batch) -> None:
+        ingest_files(warehouse, landing_folder, batch.rows)
 
-    Files are judged against the observations as they were before the first batch, so that no verdict
-    depends on the order of arrival.
+    return start_stream(warehouse, "ingest", announcements, apply, every)
+
+
+def stream_publish_rates(
+    warehouse: Warehouse,
+    announcements: DataFrame,
+    landing_folder: str,
+    clock: Callable[[], Run] = Run,
+    every: str | None = None,
+) -> StreamingQuery:
+    """After loading each batch of files, run the business job and add its result to the publish log.
+
+    `clock` gives each batch its date, time and user.
     """
-    table = warehouse.table(OBSERVATIONS)
-    baseline = Journal(warehouse, "stream_ingest").once("baseline_version", lambda: table.version().number)
+
+    def apply(batch: Batch) -> None:
+        Journal(warehouse, batch.name).once("ingest", lambda: ingest_files(warehouse, landing_folder, batch.rows))
+        results = sync_business(warehouse, replace(clock(), run_id=batch.name))
+        entry = {"batch_id": batch.number, "watermark": results["watermark"], **results["publish"]}
+        warehouse.stage(PUBLISH_LOG, literal_rows(warehouse.spark, [entry], PUBLISH_LOG.columns)).upsert("batch_id")
+
+    return start_stream(warehouse, "publish_rates", announcements, apply, every)
+
+
+def ingest_files(warehouse: Warehouse, landing_folder: str, announced: DataFrame) -> Outcome:
+    """Let each sound file replace its active series, unless the stream has loaded a newer one of that series."""
     files = with_file_date(announced).distinct()
     first_id, last_id = files.agg(F.min("file_id"), F.max("file_id")).first()
     lines = read_line_dataset(warehouse.spark, landing_folder, LANDING_LINES)
-    landing = Landing(files, lines.where(F.col("file_id").between(first_id, last_id)))
-    load = Load(warehouse, landing, files, claimed=table.read(version=baseline))
+    # Ids grow with arrival, so this lets the scan skip the lines of earlier batches.
+    lines = lines.where(F.col("file_id").between(first_id, last_id))
+    vetted = vet_files(warehouse, Landing(files, lines).only(files), _days_of_former_series(warehouse))
 
     loaded = warehouse.read(LOADED_FILES).selectExpr("series_key", "struct(file_date, file_id) as loaded")
     winners = warehouse.stage(
         LOADED_FILES,
-        newest_files(of_active_series(load.sound, warehouse.read(RATE_SERIES)))
+        newest_files(of_active_series(vetted.sound, warehouse.read(RATE_SERIES)))
         .join(loaded, "series_key", "left")
         .where("loaded is null or struct(file_date, file_id) > loaded"),
     )
-    series_replaced = winners.rows.count()
-    if series_replaced:
+    if series_replaced := winners.rows.count():
+        rows = file_observations(Landing(winners.rows, lines), vetted.last_id)
         # In this order, a batch that is replayed after a stop in between only loads the same files again.
-        table.stage(load.rows(winners.rows)).replace(winners.rows.select("series_key"))
+        warehouse.stage(OBSERVATIONS, rows).replace(winners.rows.select("series_key"))
         winners.upsert("series_key")
-    return report("stream_ingest", "APPLIED", series_replaced=series_replaced, **load.figures)
+    return vetted.report("stream_ingest", series_replaced > 0, series_replaced=series_replaced)
 
 
-def publish_batch(warehouse: Warehouse, landing_folder: str, announced: DataFrame, batch_id: int, run: Run) -> None:
-    """Load a batch of files, run the business job, and add its result to the publish log."""
-    run = replace(run, run_id=f"stream_publish-{batch_id}")
-    Journal(warehouse, run.run_id).once("ingest", lambda: ingest_batch(warehouse, landing_folder, announced))
-    results = sync_business(warehouse, run)
-    entry = {"batch_id": batch_id, "watermark": results["watermark"], **results["publish"]}
-    warehouse.stage(PUBLISH_LOG, literal_rows(warehouse.spark, [entry], PUBLISH_LOG.columns)).upsert("batch_id")
+def _days_of_former_series(warehouse: Warehouse) -> DataFrame:
+    """The only stored days that an otherwise sound file can clash with: those under a key that isn't configured.
 
-
-def stream_ingest(
-    warehouse: Warehouse, announcements: DataFrame, landing_folder: str, every: str | None = None
-) -> StreamingQuery:
-    """Load rate files as they land. Their lines are in the landing folder's packed dataset."""
-    return start_stream(
-        warehouse, "ingest", announcements, lambda batch, _: ingest_batch(warehouse, landing_folder, batch), every
-    )
-
-
-def stream_publish_rates(
-    warehouse: Warehouse,
-    announcements: DataFrame,
-    landing_folder: str,
-    clock: Callable[[], Run] = Run,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Take rate files all the way to published rates as they land. `clock` gives each batch its date and user."""
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(warehouse, landing_folder, batch, batch_id, clock())
-
-    return start_stream(warehouse, "publish_rates", announcements, apply_batch, every)
+    The ones that the first batch found still count once they are gone, so that no verdict depends on the order
+    in which files arrive.
+    """
+    stored = warehouse.read(OBSERVATIONS).select(*FORMER_SERIES_DAYS.names)
+    present = stored.join(warehouse.read(RATE_SERIES), ["series_key", "currency"], "left_anti")
+    at_first = warehouse.table(FORMER_SERIES_DAYS)
+    if at_first.version().number:
+        return at_first.read().union(present).distinct()
+    at_first.stage(present).overwrite()
+    return at_first.read()

@@ -23,7 +23,7 @@ from ratemill.sources.feed import good_lines, inspect_lines, rejected_lines
 from ratemill.sources.landing import with_file_date
 from ratemill.sources.scratch import materialize
 from ratemill.sources.warehouse import Warehouse
-from ratemill.streaming.runner import start_stream
+from ratemill.streaming.runner import Batch, start_stream
 
 # Which of two lines is the newer delivery.
 DELIVERY_ORDER = ["source_file_date", "source_file_id", "source_line_no"]
@@ -65,16 +65,16 @@ def update_last_rates(warehouse: Warehouse, files: DataFrame, lines: DataFrame)
     warehouse.stage(LAST_RATES, advanced).upsert("series_key")
 
 
-def update_feed_health(warehouse: Warehouse, files: DataFrame, lines: DataFrame, batch_id: int) -> None:
+def update_feed_health(warehouse: Warehouse, files: DataFrame, batch: Batch) -> None:
     """Add a batch to the counts of the hours in which its files landed.
 
     Adding can't be repeated safely, so the commit is labelled with the batch, and a replay is passed over.
     """
-    table, label = warehouse.table(FEED_HEALTH), f"batch {batch_id}"
-    if table.version().label == label:
+    table = warehouse.table(FEED_HEALTH)
+    if table.version().label == batch.name:
         return
     per_file = (
-        inspect_lines(lines)
+        inspect_lines(batch.rows)
         .groupBy("file_id")
         .agg(
             F.count("*").alias("data_lines"),
@@ -100,7 +100,7 @@ def update_feed_health(warehouse: Warehouse, files: DataFrame, lines: DataFrame,
         )
         .where("new_files > 0")
     )
-    table.stage(touched_hours).upsert("hour_start", label=label)
+    table.stage(touched_hours).upsert("hour_start", label=batch.name)
 
 
 def upsert_history(warehouse: Warehouse, files: DataFrame, lines: DataFrame, run: Run) -> Outcome:
@@ -109,19 +109,17 @@ def upsert_history(warehouse: Warehouse, files: DataFrame, lines: DataFrame, run
     A row remembers the line that set it, so a late line of an older file can't undo it.
     """
     overflows = f"not {fits_business_rate('obs_value')}"
+    rate = ["file_id", "line_no", "currency", "time_period", "obs_value"]
     inspected = materialize(
-        inspect_lines(lines)
-        .withColumns(
-            {
-                "reason": F.expr(f"if({overflows}, 'OVERFLOW', reason)"),
-                "field_name": F.expr(f"if({overflows}, 'OBS_VALUE', field_name)"),
-            }
+        inspect_lines(lines).selectExpr(
+            *rate,
+            "requested_key",
+            f"if({overflows} or reason is not null, line, null) as line",
+            f"if({overflows}, 'OVERFLOW', reason) as reason",
+            f"if({overflows}, 'OBS_VALUE', field_name) as field_name",
         )
-        .withColumn("line", F.expr("if(reason is null, null, line)"))
-        .select("file_id", "line_no", "requested_key", "line", "reason", "field_name", "currency", "time_period", "obs_value")
     )
-    rates = inspected.where("reason is null and obs_value is not null")
-    rates = rates.select("currency", "time_period", "obs_value", "file_id", "line_no")
+    rates = inspected.where("reason is null and obs_value is not null").select(*rate)
 
     def merge() -> dict[str, int]:
         period = Period(*rates.agg(F.min("time_period"), F.max("time_period")).first())
@@ -148,10 +146,10 @@ def stream_last_rate(
 ) -> StreamingQuery:
     """Keep the `last_rates` table current."""
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        update_last_rates(warehouse, _landed_files(warehouse, landing_folder), batch)
+    def apply(batch: Batch) -> None:
+        update_last_rates(warehouse, _landed_files(warehouse, landing_folder), batch.rows)
 
-    return start_stream(warehouse, LAST_RATES.name, lines, apply_batch, every)
+    return start_stream(warehouse, LAST_RATES.name, lines, apply, every)
 
 
 def stream_feed_health(
@@ -159,10 +157,10 @@ def stream_feed_health(
 ) -> StreamingQuery:
     """Keep the hourly `feed_health` table current."""
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        update_feed_health(warehouse, _landed_files(warehouse, landing_folder), batch, batch_id)
+    def apply(batch: Batch) -> None:
+        update_feed_health(warehouse, _landed_files(warehouse, landing_folder), batch)
 
-    return start_stream(warehouse, FEED_HEALTH.name, lines, apply_batch, every)
+    return start_stream(warehouse, FEED_HEALTH.name, lines, apply, every)
 
 
 def stream_history_upsert(
@@ -174,7 +172,7 @@ def stream_history_upsert(
 ) -> StreamingQuery:
     """Keep the business history current. `clock` gives each batch its time and user."""
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        upsert_history(warehouse, _landed_files(warehouse, landing_folder), batch, clock())
+    def apply(batch: Batch) -> None:
+        upsert_history(warehouse, _landed_files(warehouse, landing_folder), batch.rows, clock())
 
-    return start_stream(warehouse, "history_upsert", lines, apply_batch, every)
+    return start_stream(warehouse, "history_upsert", lines, apply, every)

@@ -1,14 +1,26 @@
 """Starting a stream whose batches update a warehouse."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ratemill.schemas import TableSpec
+from ratemill.sources import files
+from ratemill.sources.scratch import scratch_scope
 from ratemill.sources.warehouse import Warehouse
 
 
+@dataclass(frozen=True)
+class Batch:
+    """Some arrivals. `name` is the same when the batch is replayed, and no other stream's batch has it."""
+
+    rows: DataFrame
+    number: int
+    name: str
+
+
 def read_arrivals(spark: SparkSession, inbox: str, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files that appear anywhere under a folder."""
     reader = spark.readStream.schema(spec.columns).option("recursiveFileLookup", True)
@@ -16,20 +28,18 @@ def read_arrivals(spark: SparkSession, inbox: str, spec: TableSpec, files_per_ba
 
 
 def start_stream(
-    warehouse: Warehouse,
-    name: str,
-    arrivals: DataFrame,
-    apply_batch: Callable[[DataFrame, int], object],
-    every: str | None = None,
+    warehouse: Warehouse, name: str, arrivals: DataFrame, apply: Callable[[Batch], object], every: str | None = None
 ) -> StreamingQuery:
     """Apply each batch of arrivals, going on from the progress saved in the warehouse under `name`.
 
     The stream stops once it has caught up, unless `every` gives an interval such as "5 minutes".
     """
+    progress = f"{warehouse.root}/_streams/{name}"
+
+    def apply_batch(rows: DataFrame, number: int) -> None:
+        stream_id = files.read_json(warehouse.spark, f"{progress}/metadata")["id"]
+        with scratch_scope():
+            apply(Batch(rows, number, f"{stream_id}-{number}"))
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        arrivals.writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    return arrivals.writeStream.foreachBatch(apply_batch).trigger(**trigger).start(checkpointLocation=progress)

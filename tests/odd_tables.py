@@ -1,7 +1,7 @@
 """A small, deliberately corrupted set of all tables, made up for the tests. Only the tables' keys hold."""
 
 import random
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 from ratemill import schemas
@@ -10,10 +10,12 @@ from tests.builders import ago, at_midnight, decimal, feed_line, key_of
 
 CODES = ["QEL", "AAA", "BBBB", "CCCCC", "DDD", "EEE", "FFF", "GGG", "HHH", "III", "JJJ", "KKK", "low", "EUR"]
 ODD_RATES = [None, None, 0, -2.5, "0.000001", "-0.000001", "0.000002", 1000000, "999999.999999", "987654321098.765432"]
+ODD_FILE_NAMES = ["x_31022026.csv", "x_01012026 (copy).csv", "9901022026.csv"]
+ODD_DATES = ["2026-02-30", "2026-2-3", "26-02-01", '"2026-02-02"', "2026-02-02 ", "0000-01-01", "1500-03-01"]
 ODD_FIELDS = {
-    "KEY": ["", '""', "x" * 23, key_of("AAA"), '"' + key_of("QEL") + '"', "﻿" + key_of("QEL"), "#note"],
+    "KEY": ["", '""', "x" * 23, key_of("AAA"), '"' + key_of("QEL") + '"', "\ufeff" + key_of("QEL"), "#note"],
     "CURRENCY": ["", "aaa", "TOOLONG", " QEL", '"Q,L"'],
-    "TIME_PERIOD": ["", "2026-02-30", "2026-2-3", "26-02-01", '"2026-02-02"', "2026-02-02 ", "0000-01-01", "1500-03-01"],
+    "TIME_PERIOD": ["", *ODD_DATES],
     "OBS_VALUE": ["1.", ".5", "+1", "1e3", " 1", "1.1234567", "1234567890123", '"1,5"', '""', '"2.50"', "-0", "١"],
     "OBS_STATUS": ["", "a", "AB", "H", '""""', " ", "😀"],
     "OBS_COM": ['a"b', '"a""b"', '"open', '"a"b', ' "a"', "é" * 50, "é" * 51, '"' + '""' * 50 + '"', "back\\", '"\\"'],
@@ -33,7 +35,8 @@ ODD_CELLS = [
 def write_odd_tables(folder: Path, seed: int = 7) -> str:
     pick = random.Random(seed)
     series = [build.series(code, is_active=code != "DDD") for code in CODES[:-3]]
-    series += [build.series("TWIN", series_key=key_of("AAA")), build.series("NONE", series_key="a b", comment="c" * 201)]
+    series.append(build.series("TWIN", series_key=key_of("AAA")))
+    series.append(build.series("NONE", series_key="a b", comment="c" * 201))
     currencies = [build.currency(10 + i, code, spot_rate=decimal(1)) for i, code in enumerate(CODES) if code != "EEE"]
     currencies[1] |= {"name": "n" * 21}
     currencies[5] |= {"is_active": None}
@@ -109,14 +112,16 @@ def _files(pick: random.Random) -> list[dict]:
     for file_id in pick.sample(range(1, 60), 59):
         code = pick.choice(["QEL", "QEL", *CODES])
         days = [ago(age) for age in pick.sample(range(-2, 30), pick.choice([0, 5, 25]))]
-        lines = [feed_line(code, day, pick.choice([1.5, "1.50", _rate(pick)]), OBS_STATUS=pick.choice("AAP")) for day in days]
+        rates = (pick.choice([1.5, "1.50", _rate(pick)]) for _ in days)
+        lines = [feed_line(code, day, rate, OBS_STATUS=pick.choice("AAP")) for day, rate in zip(days, rates)]
         if code == "AAA":
             lines.append(feed_line("TWIN", ago(0), 4, KEY=key_of("AAA")))
         if pick.random() < 0.2:
-            lines.append(pick.choice([feed_line(code, day, 9) for day in days] + ["", feed_line("QEL", ago(50), 1)] * 9))
+            repeats = [feed_line(code, day, 9) for day in days]
+            lines.append(pick.choice(repeats + ["", feed_line("QEL", ago(50), 1)] * 9))
         file = build.landed_file(file_id, code, ago(pick.randrange(-1, 5)), lines)
         file["landed_at"] += timedelta(hours=pick.choice([0, 0, 1, 30]))
-        file["file_name"] = pick.choice([file["file_name"]] * 6 + ["x_31022026.csv", "x_01012026 (copy).csv", "9901022026.csv"])
+        file["file_name"] = pick.choice([file["file_name"]] * 6 + ODD_FILE_NAMES)
         file |= {"start_period": pick.choice([None, None, ago(20)]), "end_period": pick.choice([None, None, ago(5)])}
         files.append(file)
     corrupted = [feed_line("QEL", ago(0), 1, **{name: text}) for name, texts in ODD_FIELDS.items() for text in texts]

@@ -62,7 +62,8 @@ def test_the_business_job_publishes_once_the_history_has_caught_up(behind, run):
 
 def test_merged_rows_of_an_untracked_currency_block_all_but_a_publish_by_currency(behind, run):
     store(behind, CURRENCIES, [currency(1, "AAA", spot_rate=Decimal(9)), currency(2, "OFF", is_active=False)])
-    store(behind, OBSERVATIONS, [*(observation("AAA", ago(age), "1.1215") for age in (2, 3)), observation("OFF", ago(0), 2)])
+    one_day_ahead = [observation("AAA", ago(age), "1.1215") for age in (2, 3)]
+    store(behind, OBSERVATIONS, [*one_day_ahead, observation("OFF", ago(0), 2)])
     assert daily.sync_business(behind, run)["publish"] == {"outcome": "SKIPPED", "rows_updated": 0, "anomaly_count": 1}
     assert values(behind.read(CURRENCIES), "spot_rate") == [None, 9]
     by_currency = publishing.publish_clean_currencies(behind, run, Period())

@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ratemill.operators.as_of import values_as_of
 from ratemill.operators.blocks import BLOCK, Blocks
 from ratemill.operators.ids import assign_ids, number_rows
 from ratemill.operators.quantiles import describe_values
-from ratemill.operators.relational import values_as_of
 from tests.builders import frame, values
 
 COLUMNS = "key string, day date, value int"
@@ -20,8 +20,12 @@ COLUMNS = "key string, day date, value int"
 def rows():
     """One key holds most rows. Days have long gaps, and one stretch of them has only nulls."""
     pick = random.Random(3)
+
+    def value_on(day: int) -> int | None:
+        return None if 300 < day < 500 or pick.random() < 0.2 else pick.randint(-9, 40)
+
     return sorted(
-        (key, date(2020, 1, 1) + timedelta(day), None if 300 < day < 500 or pick.random() < 0.2 else pick.randint(-9, 40))
+        (key, date(2020, 1, 1) + timedelta(day), value_on(day))
         for key, count in {"hot": 400, "small": 30, "single": 1}.items()
         for day in pick.sample(range(1500), count)
     )
@@ -55,6 +59,18 @@ def test_running_maxima_carry_across_blocks(blocks, rows):
     ]
 
 
+def test_gaps_are_filled_across_blocks(blocks, rows):
+    assert values(blocks.filled_forward(["value"]), "key", "day", "value") == [
+        (key, day, [None, *earlier_values(rows, key, day + timedelta(1))][-1]) for key, day, _ in rows
+    ]
+
+
+def test_the_next_row_is_found_in_a_later_block(blocks, rows):
+    assert values(blocks.with_next("next_day", "day"), "key", "day", "next_day") == [
+        (key, day, min((d for k, d, _ in rows if k == key and d > day), default=None)) for key, day, _ in rows
+    ]
+
+
 def test_recent_values_reach_back_over_many_blocks(blocks, rows):
     assert values(blocks.with_values_before("recent", F.col("value"), 9), "key", "day", "recent") == [
         (key, day, earlier_values(rows, key, day)[::-1][:9]) for key, day, _ in rows

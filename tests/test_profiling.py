@@ -13,8 +13,17 @@ from ratemill.schemas import EXPORT_LINES
 from tests.builders import frame, values
 
 # A price sheet with a ragged line and a repeated one, made up for the test.
-SHEET = 'id,"rate, %",day,Update Time,ok,ok\n1,1.50,2026-01-02,1/2/2026 1:30 PM,true,\n2, 1.5 ,NA,13.01.2026,TRUE,x\nragged\n'
-SHEET += "3,4.5,2026-01-04,2026-01-05,false,y\n" * 2
+SHEET = """id,"rate, %",day,Update Time,ok,ok
+1,1.50,2026-01-02,1/2/2026 1:30 PM,true,
+2, 1.5 ,NA,13.01.2026,TRUE,x
+ragged
+3,4.5,2026-01-04,2026-01-05,false,y
+3,4.5,2026-01-04,2026-01-05,false,y
+"""
+
+
+def one_file(lines: list[str], **options) -> CsvFiles:
+    return CsvFiles.from_lines(frame(EXPORT_LINES, [("a.csv", *line) for line in enumerate(lines, start=1)]), **options)
 
 
 @pytest.fixture
@@ -57,13 +66,13 @@ def test_a_file_can_be_read_with_its_inferred_types(spark, folder):
 def test_a_time_named_column_is_converted_from_eight_dates_in_ten(spark):
     lines = ["eight_date,seven_date,TIME_FORMAT,note"]
     lines += [f"{'1/2/2026' if n < 8 else 'soon'},{'1/2/2026' if n < 7 else 'soon'},P1D,1/2/2026" for n in range(10)]
-    files = CsvFiles.from_lines(frame(EXPORT_LINES, [("a.csv", n, line) for n, line in enumerate(lines, start=1)]))
+    files = one_file(lines)
     assert values(detect_datetimes(files), "position", "converted") == [(1, True), (2, False), (3, False), (4, None)]
 
 
 def test_copies_of_a_record_are_numbered_across_the_chunks_of_a_file(spark):
     lines = ["n", *(str(line_no % 3 or line_no) for line_no in range(2, 40))]
-    files = CsvFiles.from_lines(frame(EXPORT_LINES, [("a.csv", n, line) for n, line in enumerate(lines, 1)]), chunk_lines=4)
+    files = one_file(lines, chunk_lines=4)
     occurrences = [(n, lines.index(line) + 1, lines[:n].count(line)) for n, line in enumerate(lines, start=1)]
     assert values(duplicate_records(files).drop("file_name")) == [row for row in occurrences if row[2] > 1]
 
@@ -73,13 +82,16 @@ def test_any_table_can_be_profiled(spark):
     table = frame(columns, [(1, "", ["a, b"]), (1, "x", ["a", "b"]), (1, "x", ["a", "b"]), (None, "X", None)])
     exact = values(tables.profile_columns(table), "column_name", "n_missing", "n_distinct")
     assert exact == values(tables.estimate_distinct(table)) == [("a b.c", 1, 2), ("pos", 0, 3), ("tags", 1, 3)]
+    assert values(tables.duplicate_rows(table)) == [(1, "x", ["a", "b"], 1)]
     assert values(tables.table_overview(table)) == [(3, 4, 1, True)]
     assert values(tables.profile_numbers(table), "column_name", "complete_rate", "sd_value") == [("a b.c", 0.75, 0)]
     assert tables.profile_dates(table).isEmpty()
-    assert values(tables.profile_columns(frame(columns, [])), "n_rows", "pct_missing", "n_distinct") == [(0, None, 0)] * 3
+    without_rows = tables.profile_columns(frame(columns, []))
+    assert values(without_rows, "n_rows", "pct_missing", "n_distinct") == [(0, None, 0)] * 3
 
 
 def test_repeating_values_does_not_change_a_distinct_estimate(spark):
     once = spark.range(60_000, numPartitions=1)
-    estimates = [values(tables.estimate_distinct(rows), "approx_distinct") for rows in (once, once.union(once).repartition(5))]
+    twice = once.union(once).repartition(5)
+    estimates = [values(tables.estimate_distinct(rows), "approx_distinct") for rows in (once, twice)]
     assert estimates[0] == estimates[1] == [pytest.approx(60_000, rel=0.03)]

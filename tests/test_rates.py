@@ -36,7 +36,8 @@ def test_the_tariff_takes_the_longest_window_with_enough_points():
 def test_windows_and_thresholds_can_be_chosen():
     rows = frame(OBSERVATIONS, rising_into_the_past("AAA", 10))
     tariffs = source_rates.series_tariff_rates(rows, TariffPolicy({7: 5, 200: 11}))
-    assert values(tariffs, "tariff_rate_source", "tariff_rate", "nb_points_200d") == [("STABLE_7D", Decimal("1.003"), 10)]
+    chosen = values(tariffs, "tariff_rate_source", "tariff_rate", "nb_points_200d")
+    assert chosen == [("STABLE_7D", Decimal("1.003"), 10)]
     with pytest.raises(ValueError, match="at least one day"):
         TariffPolicy({})
 
@@ -47,7 +48,8 @@ def test_rolling_tariffs_do_not_depend_on_where_blocks_are_cut():
     anchors = points.selectExpr("currency", "at as asof_date", "rate as last_known_rate")
     one_by_one = tariffs_at(anchors, points, ["currency"])
     for block_days in (17, 128):
-        assert values(rolling_tariffs(points, ["currency"], block_days=block_days), *one_by_one.columns) == values(one_by_one)
+        rolling = rolling_tariffs(points, ["currency"], block_days=block_days)
+        assert values(rolling, *one_by_one.columns) == values(one_by_one)
 
 
 def test_a_provisional_rate_anchors_the_tariff_but_is_not_the_last_rate():
@@ -86,8 +88,10 @@ def test_a_snapshot_is_due_at_first_and_then_at_month_ends_without_one():
 
 def test_sales_take_the_rates_known_on_their_day():
     history = [history_row(1, ago(5), 2), history_row(1, datetime(2026, 2, 22, 12), 3), history_row(1, ago(1), 0)]
-    snapshots = [{"currency": "AAA", "asof_date": ago(3), "tariff_rate": Decimal(4)}, {"currency": "AAA", "asof_date": ago(1)}]
-    sales = [(1, 1, ago(6), 10.0), (2, 1, ago(5), 10.0), (3, 1, ago(0), 10.0), (4, 1, ago(0), None), (5, 9, ago(0), 1.0)]
+    snapshots = [{"currency": "AAA", "asof_date": ago(3), "tariff_rate": Decimal(4)}]
+    snapshots.append({"currency": "AAA", "asof_date": ago(1), "tariff_rate": None})
+    sales = [(1, 1, ago(6), 10.0), (2, 1, ago(5), 10.0), (3, 1, ago(0), 10.0)]
+    sales += [(4, 1, ago(0), None), (5, 9, ago(0), 1.0)]
     converted = convert_sales(
         frame("sale_id int, currency_id bigint, sale_date date, price double", sales),
         "price",

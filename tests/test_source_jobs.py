@@ -39,7 +39,8 @@ def test_a_reload_takes_only_sound_newest_files_of_active_series(loaded):
         landed_file(6, "OFF", ago(0), [feed_line("OFF", ago(1), 6)]),
     )
     for _ in range(2):
-        assert reloads.reload_active_series(loaded, landing) == {"outcome": "LOADED", "files_sound": 2, "files_rejected": 1}
+        result = reloads.reload_active_series(loaded, landing)
+        assert result == {"outcome": "LOADED", "files_sound": 2, "files_rejected": 1}
         assert stored_rates(loaded) == [("AAA", ago(1), 2), ("BBB", ago(9), 1), ("OFF", ago(9), 1)]
         assert values(loaded.read(reloads.REJECTED_FILES), "file_id", "reason") == [(4, "FOREIGN_LINES REPEATED_LINES")]
 

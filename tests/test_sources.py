@@ -38,7 +38,8 @@ def test_loose_rate_files_read_like_their_packed_form(spark, tmp_path):
     landing = read_landing(spark, str(loose), frame(RATE_SERIES, [series("BBB", series_key="EXR.W.BBB.EUR.SP00.A")]))
     landing.pack(str(packed))
     for form in (landing, read_landing(spark, str(packed))):
-        assert values(form.files, "series_key", "file_date") == [(key_of("AAA"), ago(0)), ("EXR.W.BBB.EUR.SP00.A", ago(1))]
+        files = values(form.files, "series_key", "file_date")
+        assert files == [(key_of("AAA"), ago(0)), ("EXR.W.BBB.EUR.SP00.A", ago(1))]
         assert values(good_lines(form.lines), "line_no", "obs_value", "obs_com") == [
             (2, Decimal("1.5"), ' say "é", '),
             (3, None, None),
@@ -66,7 +67,8 @@ def test_downloads_land_byte_for_byte_and_any_failure_holds_back_loading(spark,
     requests = series_requests(configured, FRIDAY, Period(date(2026, 1, 1)), f"{mirror.as_uri()}/")
 
     assert download(warehouse, requests, str(folder))["may_load"] is False
-    assert values(warehouse.read(DOWNLOAD_LOG).selectExpr("currency", "line_count", "byte_count", "left(error, 12)")) == [
+    logged = warehouse.read(DOWNLOAD_LOG).selectExpr("currency", "line_count", "byte_count", "left(error, 12)")
+    assert values(logged) == [
         ("AAA", 3, len(served), None),
         ("GONE", None, None, "FileNotFound"),
     ]
@@ -102,7 +104,8 @@ def test_the_codelist_takes_each_codes_first_name_once(warehouse, tmp_path):
         (tmp_path / "codelist" / f"{number}.xml").write_text(document, encoding="utf-8")
 
     setup.load_currency_codelist(warehouse, str(tmp_path))
-    assert values(warehouse.read(CURRENCY_CODES)) == [("AAA", " é & A "), ("LONGE", "n" * 200), ("ROOT", "<raw>"), ("bare", None)]
+    codes = values(warehouse.read(CURRENCY_CODES))
+    assert codes == [("AAA", " é & A "), ("LONGE", "n" * 200), ("ROOT", "<raw>"), ("bare", None)]
     assert values(warehouse.read(setup.REJECTED_CODES), "codelist_id", "reason") == [
         (1, "ILL_FORMED"),
         (2, "REPEATED_CODE"),
@@ -116,9 +119,9 @@ def test_the_codelist_takes_each_codes_first_name_once(warehouse, tmp_path):
 def test_every_catalog_line_is_loaded_or_rejected(warehouse, tmp_path):
     line = build.catalog_line
     # The faulty lines are made up for the test.
-    lines = [build.CATALOG_HEADER, line("AAA", TITLE=""), line("AAA"), line("AAA", KEY="later"), line("bbb"), "cut,short"]
+    lines = [line("AAA", TITLE=""), line("AAA"), line("AAA", KEY="later"), line("bbb"), "cut,short"]
     (tmp_path / "catalog").mkdir()
-    (tmp_path / "catalog" / "series.csv").write_text("\r\n".join(lines))
+    (tmp_path / "catalog" / "series.csv").write_text("\r\n".join([build.CATALOG_HEADER, *lines]))
 
     setup.load_series_catalog(warehouse, str(tmp_path))
     assert values(warehouse.read(SERIES_CATALOG)) == [("AAA", key_of("AAA"), "AAA per euro", "a, b")]

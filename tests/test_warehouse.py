@@ -5,10 +5,11 @@ from datetime import date
 import pytest
 
 from ratemill import Period, Warehouse
-from ratemill.plans.writing import ConstraintViolation, append_checked
+from ratemill.plans.writing import ConstraintViolation, append_checked, concurrently
 from ratemill.schemas import RATE_SERIES, SERIES_CATALOG, TableSpec
+from ratemill.sources import files
 from ratemill.sources import warehouse as warehouse_module
-from ratemill.sources.scratch import materialize, shared_root
+from ratemill.sources.scratch import materialize, scratch_folder, scratch_scope, shared_root
 from tests.builders import frame, series, store, values
 
 NOTES = TableSpec("notes", "topic string, day date, text string", dated_by="day")
@@ -51,6 +52,16 @@ def test_many_changes_are_folded_into_one(warehouse, monkeypatch):
     assert values(warehouse.read(NOTES), "text") == ["2", "3", "4"]
 
 
+def test_folders_that_no_recent_version_needs_are_listed(warehouse):
+    table = warehouse.table(NOTES)
+    replaced, abandoned, current = (table.stage(notes(("a", text))) for text in "xyz")
+    replaced.append()
+    current.overwrite()
+    table.stage(notes()).replace(frame("topic string", [("b",)]))
+    assert table.unused_folders(versions_kept=3) == [table.path_of(abandoned.folder)]
+    assert table.unused_folders(versions_kept=2) == sorted(table.path_of(s.folder) for s in (replaced, abandoned))
+
+
 def test_a_read_can_skip_years(warehouse):
     warehouse.stage(NOTES, frame(NOTES, [("a", date(year, 6, 1), str(year)) for year in range(2020, 2026)])).append()
     assert values(warehouse.read(NOTES, Period(date(2022, 12, 31), date(2023, 1, 1))), "text") == ["2022", "2023"]
@@ -70,7 +81,7 @@ def test_a_table_can_live_elsewhere(spark, tmp_path):
         (series("AAA", rate_series_id=3), "REPEATED currency"),
         (series("BBB", rate_series_id=3), "REPEATED currency"),
         (series("CCC", rate_series_id=1), "REPEATED rate_series_id"),
-        (series("ZZZ", rate_series_id=3), "NOT_IN series_catalog"),
+        (series("ZZZ", rate_series_id=3), "ORPHAN currency"),
         (series("CCC", rate_series_id=3, is_active=None), "REQUIRED is_active"),
         (series("CCC", rate_series_id=3, series_key="k" * 31), "WIDTH series_key"),
     ],
@@ -87,6 +98,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_root(spark) in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_frees_only_the_scratch_folders_made_in_it(spark):
+    earlier = scratch_folder(spark)
+    with scratch_scope():
+        inside = [scratch_folder(spark), *concurrently(spark, lambda: scratch_folder(spark))]
+    assert [files.exists(spark, folder) for folder in (earlier, *inside)] == [True, False, False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda conf, key, default=None: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
