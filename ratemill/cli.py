@@ -18,7 +18,7 @@ from ratemill.schemas import CURRENCIES, OBSERVATIONS, RATE_HISTORY, RATE_SERIES
 from ratemill.session import build_session
 from ratemill.sources.datasets import has_dataset
 from ratemill.sources.download import series_requests
-from ratemill.sources.landing import Landing, read_landing
+from ratemill.sources.landing import Landing, pack_new_files, read_landing
 from ratemill.sources.warehouse import Warehouse
 
 Arguments = argparse.Namespace
@@ -100,6 +100,12 @@ def download(warehouse: Warehouse, run: Run, args: Arguments) -> object:
     return download_or_fail(warehouse, requests, args.landing)
 
 
+@_command("landing")
+def pack(warehouse: Warehouse, run: Run, args: Arguments) -> object:
+    """Append new loose rate files to the landing folder's Parquet datasets."""
+    return {"files_packed": pack_new_files(warehouse.spark, args.landing, warehouse.read(RATE_SERIES))}
+
+
 @_command("landing")
 def append(warehouse: Warehouse, run: Run, args: Arguments) -> object:
     """Load only the days after each series' last published rate."""
@@ -207,13 +213,17 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     run = Run(**{name: value for name in ("today", "user", "run_id") if (value := getattr(args, name))})
     log.info("run id: %s", run.run_id)
 
-    result = args.command(Warehouse(build_session(), args.warehouse), run, args)
+    warehouse = Warehouse(build_session(), args.warehouse)
+    if args.command not in (init, profile, query) and not warehouse.table_names():
+        parser.error(f"{args.warehouse} has no tables; check the path or run init")
+    result = args.command(warehouse, run, args)
     if not isinstance(result, DataFrame):
         print(json.dumps(result, indent=2, default=str))
     elif args.output:

@@ -27,6 +27,10 @@ class Period:
         year = end.year - years
         return cls(date(year, end.month, min(end.day, calendar.monthrange(year, end.month)[1])), end)
 
+    @classmethod
+    def since_days_before(cls, day: date, days: int) -> Period:
+        return cls(date.fromordinal(max(day.toordinal() - days, 1)))
+
     def has_day(self, column: str) -> Column:
         """Whether a date column lies in the period."""
         return self._between(column, ">= date'{}'", "<= date'{}'")

@@ -65,7 +65,8 @@ def weekdays_between(earlier: str, later: str) -> Column:
     def weekdays_before(number: Column) -> Column:
         return F.floor(number / 7) * 5 + F.least(number % 7, F.lit(5))
 
-    return (weekdays_before(day_number(later)) - weekdays_before(day_number(earlier) + 1)).cast("int")
+    count = weekdays_before(day_number(later)) - weekdays_before(day_number(earlier) + 1)
+    return F.greatest(count, F.lit(0)).cast("int")
 
 
 def parse_iso_date(text: Column) -> Column:

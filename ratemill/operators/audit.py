@@ -1,6 +1,6 @@
 """Reconciling the business layer with the source layer."""
 
-from datetime import date, timedelta
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -118,9 +118,9 @@ def changes_behind_watermark(
     observations: DataFrame, currencies: DataFrame, history: DataFrame, watermark: date
 ) -> DataFrame:
     """Per currency, the missing and mismatched rates that are too old for the daily sync to see."""
-    audit = audit_history(observations, currencies, history, Period(end=watermark - timedelta(days=1)))
+    audit = audit_history(observations, currencies, history, Period(end=watermark))
     return (
-        anomalies(audit.where("source_value is not null"))
+        anomalies(audit.where(f"source_value is not null and rate_date < date'{watermark}'"))
         .groupBy("currency")
         .agg(
             F.lit(watermark).alias("watermark"),

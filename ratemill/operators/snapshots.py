@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 from ratemill.context import FIRST_RATE_DATE
 from ratemill.functions.dates import month_ends
 from ratemill.operators.as_of import values_as_of
-from ratemill.operators.relational import never_broadcast
+from ratemill.operators.relational import last_per_group, never_broadcast
 from ratemill.operators.source_rates import source_points
-from ratemill.operators.tariffs import STANDARD_POLICY, TariffPolicy, latest_points, tariffs_at
+from ratemill.operators.tariffs import STANDARD_POLICY, TariffPolicy, latest_points, latest_tariffs, tariffs_at
 
 SNAPSHOT_COLUMNS = ["asof_date", "currency", "series_key", "anchor_date", "tariff_rate", "tariff_rate_window_days"]
 
 
 def current_snapshot(observations: DataFrame, asof: date, policy: TariffPolicy = STANDARD_POLICY) -> DataFrame:
     """Each currency's present tariff under the label `asof`. Rates after that date count too."""
-    points = source_points(observations)
-    priced = tariffs_at(latest_points(points, ["currency"], carry=["series_key"]), points, ["currency"], policy)
+    latest_key = F.max_by("series_key", "at").alias("series_key")
+    priced = latest_tariffs(source_points(observations), ["currency"], policy, also=[latest_key])
     labelled = priced.withColumnRenamed("asof_date", "anchor_date").withColumn("asof_date", F.lit(asof))
     return labelled.select(*SNAPSHOT_COLUMNS)
 
@@ -36,8 +36,8 @@ def snapshots_due(snapshots: DataFrame, run_dates: Sequence[date]) -> DataFrame:
 
 def _monthly_closes(points: DataFrame, policy: TariffPolicy) -> DataFrame:
     """The tariff at each currency's last point of every `month`, and the `next_month` that has a point."""
-    in_months = points.withColumn("month", F.trunc("at", "month"))
-    anchors = latest_points(in_months, ["currency", "month"], carry=["series_key"])
+    per_series = latest_points(points.withColumn("month", F.trunc("at", "month")), ["currency", "series_key", "month"])
+    anchors = last_per_group(per_series, ["currency", "month"], ["asof_date"])
     next_month = F.lead("month").over(Window.partitionBy("currency").orderBy("month"))
     return tariffs_at(anchors, points, ["currency"], policy).withColumn("next_month", next_month)
 

@@ -15,6 +15,7 @@ from ratemill.operators.tariffs import (
     TARIFF_COLUMNS,
     TariffPolicy,
     latest_points,
+    latest_tariffs,
     rolling_tariffs,
     stable_rates_only,
     tariffs_at,
@@ -121,7 +122,7 @@ def tariff_rule_variants(
     variant = ["currency", "variant_name"]
     points = union_all(source_points(observations, r).withColumn("variant_name", F.lit(r.value)) for r in rules)
     baseline = F.expr(f"max(if(variant_name = '{rules[0]}', tariff_rate, null))").over(Window.partitionBy("currency"))
-    return tariffs_at(latest_points(points, variant), points, variant, policy).select(
+    return latest_tariffs(points, variant, policy).select(
         *variant,
         "asof_date",
         "tariff_rate",

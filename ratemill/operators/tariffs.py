@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ratemill.functions.dates import day_number
 from ratemill.functions.decimals import truncated_mean
 from ratemill.operators.blocks import BLOCK_DAYS
-from ratemill.operators.relational import with_spans
+from ratemill.operators.relational import top_per_group, with_spans
 
 
 @dataclass(frozen=True)
@@ -46,17 +46,9 @@ STANDARD_POLICY = TariffPolicy({30: 20, 60: 39, 90: 60})
 TARIFF_COLUMNS = ["tariff_rate", "tariff_rate_window_days", "tariff_rate_source", "is_tariff_rate_available"]
 
 
-def latest_points(points: DataFrame, keys: Sequence[str | Column], carry: Sequence[str] = ()) -> DataFrame:
-    """Each group's latest point as an anchor: `asof_date`, `last_known_rate` and any `carry` columns."""
-
-    def latest(rows: DataFrame, by: Sequence[str | Column], values: Sequence[str]) -> DataFrame:
-        picked = (F.max_by(name, "asof_date").alias(name) for name in values)
-        return rows.groupBy(*by).agg(F.max("asof_date").alias("asof_date"), *picked)
-
-    # Picking text needs a sort, so carried columns first serve as keys of a hash aggregate that shrinks the rows.
-    renamed = points.withColumnsRenamed({"at": "asof_date", "rate": "last_known_rate"})
-    anchors = latest(renamed, [*keys, *carry], ["last_known_rate"])
-    return latest(anchors, anchors.columns[: len(keys)], ["last_known_rate", *carry]) if carry else anchors
+def latest_points(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's latest point as an anchor: its `asof_date` and `last_known_rate`."""
+    return points.groupBy(*keys).agg(F.max("at").alias("asof_date"), F.max_by("rate", "at").alias("last_known_rate"))
 
 
 def trailing_points(anchors: DataFrame, points: DataFrame, on: Sequence[str], days: int) -> DataFrame:
@@ -70,23 +62,21 @@ def tariffs_at(
     anchors: DataFrame, points: DataFrame, on: Sequence[str], policy: TariffPolicy = STANDARD_POLICY
 ) -> DataFrame:
     """Add stable rates and the tariff to each anchor, from the points that share its `on` columns."""
-    return price_windows(trailing_points(anchors, points, on, policy.longest), anchors.columns, policy)
+    return _price_windows(trailing_points(anchors, points, on, policy.longest), anchors.columns, policy)
 
 
-def price_windows(
-    anchored: DataFrame, anchor: Sequence[str], policy: TariffPolicy = STANDARD_POLICY, also: Sequence[Column] = ()
+def latest_tariffs(
+    points: DataFrame, keys: Sequence[str], policy: TariffPolicy = STANDARD_POLICY, also: Sequence[Column] = ()
 ) -> DataFrame:
-    """Reduce points that bear the columns of their `anchor` to its stable rates, tariff and aggregates `also`.
+    """Stable rates and the tariff at each group's latest daily point, in one scan.
 
-    Adding decimals is the costly step, so each rate is added only to the shortest window that holds it.
+    A window of n days holds at most n points, so each task drops all but a group's latest n before the shuffle.
+    `also` names further aggregates over the points of the longest window.
     """
-    shortest = " ".join(f"when at > asof_date - interval {days} days then {days}" for days in policy.windows)
-    figures, sums = [], []
-    for days in policy.windows:
-        sums.append(f"zeroifnull(sum(rate) filter (where _window = {days}))")
-        figures += [f"{' + '.join(sums)} as total_{days}d", f"count_if(_window <= {days}) as nb_points_{days}d"]
-    totals = anchored.withColumn("_window", F.expr(f"case {shortest} end")).groupBy(*anchor)
-    return _price(totals.agg(*map(F.expr, figures), *also).where(f"nb_points_{policy.longest}d > 0"), policy)
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, 0)
+    anchor = {"asof_date": F.first("at").over(newest_first), "last_known_rate": F.first("rate").over(newest_first)}
+    recent = top_per_group(points, keys, [F.desc("at")], policy.longest).withColumns(anchor)
+    return _price_windows(recent.where(F.datediff("asof_date", "at") < policy.longest), [*keys, *anchor], policy, also)
 
 
 def rolling_tariffs(
@@ -121,6 +111,22 @@ def stable_rates_only(tariffs: DataFrame) -> DataFrame:
     return tariffs.drop(*TARIFF_COLUMNS, "last_known_rate")
 
 
+def _price_windows(
+    anchored: DataFrame, anchor: Sequence[str], policy: TariffPolicy, also: Sequence[Column] = ()
+) -> DataFrame:
+    """Reduce points that bear the columns of their `anchor` to its stable rates, tariff and aggregates `also`.
+
+    Adding decimals is the costly step, so each rate is added only to the shortest window that holds it.
+    """
+    shortest = " ".join(f"when at > asof_date - interval {days} days then {days}" for days in policy.windows)
+    figures, sums = [], []
+    for days in policy.windows:
+        sums.append(f"zeroifnull(sum(rate) filter (where _window = {days}))")
+        figures += [f"{' + '.join(sums)} as total_{days}d", f"count_if(_window <= {days}) as nb_points_{days}d"]
+    totals = anchored.withColumn("_window", F.expr(f"case {shortest} end")).groupBy(*anchor)
+    return _price(totals.agg(*map(F.expr, figures), *also).where(f"nb_points_{policy.longest}d > 0"), policy)
+
+
 def _price(totals: DataFrame, policy: TariffPolicy) -> DataFrame:
     """Turn each window's total and count into its mean, and choose the tariff."""
     scale = totals.schema["last_known_rate"].dataType.scale

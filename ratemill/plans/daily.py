@@ -1,6 +1,7 @@
 """The jobs that are scheduled every day. Each journals its steps and can be resumed under its run id."""
 
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +17,7 @@ from ratemill.plans.snapshots import take_snapshot_if_due
 from ratemill.plans.writing import concurrently
 from ratemill.schemas import CURRENCIES, CURRENCY_CODES, RATE_SERIES, SERIES_CATALOG
 from ratemill.sources import download
-from ratemill.sources.landing import CATALOG_FOLDER, CODELIST_FOLDER, read_landing
+from ratemill.sources.landing import CATALOG_FOLDER, CODELIST_FOLDER, pack_new_files, read_landing
 from ratemill.sources.warehouse import Warehouse
 
 
@@ -34,11 +35,11 @@ def ingest_daily(
     landing_folder: str,
     series_requests: DataFrame | None = None,
     service: Service | None = None,
-) -> dict[str, Outcome]:
+) -> dict[str, Any]:
     """The source job: fill empty lookups, reload every active series and take the snapshot if one is due.
 
     Series are seeded only after the first catalog load, so removing one later is final. With a `service` the
-    files are downloaded first, and a failed request stops the job before it loads any of them.
+    files are first downloaded and packed, and a failed request stops the job before it loads any of them.
     """
     spark, journal = warehouse.spark, Journal(warehouse, run.run_id)
     if service and warehouse.table(CURRENCY_CODES).is_empty():
@@ -58,12 +59,14 @@ def ingest_daily(
         journal.once("seed_series", lambda: setup.seed_series(warehouse, run, series_requests))
 
     if service:
-        requests = download.series_requests(warehouse.read(RATE_SERIES), run.today, data_url=service.data_url)
+        series = warehouse.read(RATE_SERIES)
+        requests = download.series_requests(series, run.today, data_url=service.data_url)
         journal.once("download", lambda: download_or_fail(warehouse, requests, landing_folder))
+        journal.once("files_packed", lambda: pack_new_files(spark, landing_folder, series))
     return load_rates(warehouse, run, landing_folder)
 
 
-def load_rates(warehouse: Warehouse, run: Run, landing_folder: str, force_snapshot: bool = False) -> dict[str, Outcome]:
+def load_rates(warehouse: Warehouse, run: Run, landing_folder: str, force_snapshot: bool = False) -> dict[str, Any]:
     """The source job of an installation that is set up: reload the active series, then snapshot if due."""
     journal = Journal(warehouse, run.run_id)
     journal.once("reload", lambda: _reload(warehouse, landing_folder, warehouse.read(RATE_SERIES)))
@@ -71,7 +74,7 @@ def load_rates(warehouse: Warehouse, run: Run, landing_folder: str, force_snapsh
     return journal.results()
 
 
-def sync_business(warehouse: Warehouse, run: Run) -> dict[str, Outcome]:
+def sync_business(warehouse: Warehouse, run: Run) -> dict[str, Any]:
     """The business job: sync the history from the watermark, then publish if that same period audits clean."""
     journal = Journal(warehouse, run.run_id)
     period = period_to_sync(warehouse, journal, run.today)
@@ -80,7 +83,7 @@ def sync_business(warehouse: Warehouse, run: Run) -> dict[str, Outcome]:
     return journal.results()
 
 
-def cold_start(warehouse: Warehouse, run: Run, landing_folder: str) -> dict[str, Outcome]:
+def cold_start(warehouse: Warehouse, run: Run, landing_folder: str) -> dict[str, Any]:
     """Take a new installation from landed files to published rates.
 
     Only the series of tracked currencies are loaded, as the history of any other would block publishing.

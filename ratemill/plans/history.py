@@ -25,6 +25,11 @@ from ratemill.sources.warehouse import Warehouse
 OVERFLOWING_RATES = "overflowing_rates"
 
 
+def stored_history(warehouse: Warehouse, period: Period) -> DataFrame:
+    """The committed history rows that start in a period."""
+    return warehouse.read(RATE_HISTORY, period).where(period.has_moment("valid_from"))
+
+
 def audited_tables(warehouse: Warehouse, period: Period) -> list[DataFrame]:
     """The committed observations, currencies and history, as far as an audit of the period needs them."""
     return [warehouse.read(spec, period) for spec in (OBSERVATIONS, CURRENCIES, RATE_HISTORY)]
@@ -91,8 +96,8 @@ def _merge(warehouse: Warehouse, run: Run, period: Period, last_id: int | None)
     rates = known_rates(warehouse.read(OBSERVATIONS, period), warehouse.read(CURRENCIES), period)
 
     def merge() -> dict[str, int]:
-        history = warehouse.read(RATE_HISTORY, period).where(period.has_moment("valid_from"))
-        return commit_history_changes(warehouse, history_changes(history, as_history_rows(rates), run, last_id or 0))
+        changes = history_changes(stored_history(warehouse, period), as_history_rows(rates), run, last_id or 0)
+        return commit_history_changes(warehouse, changes)
 
     def reject() -> int:
         return quarantine(warehouse, OVERFLOWING_RATES, overflowing_rates(rates), "currency", "time_period")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from ratemill.context import Period, Run
 from ratemill.functions.validity import is_tracked
 from ratemill.operators.business_rates import CURRENT_RATES, currency_tariff_rates, refreshed_currencies
-from ratemill.plans.history import count_anomalies, stored_anomalies
+from ratemill.operators.tariffs import STANDARD_POLICY
+from ratemill.plans.history import count_anomalies, stored_anomalies, stored_history, stored_watermark
 from ratemill.plans.journal import Outcome, report
-from ratemill.schemas import CURRENCIES, RATE_HISTORY
+from ratemill.schemas import CURRENCIES
 from ratemill.sources.scratch import materialize
 from ratemill.sources.warehouse import Warehouse
 
@@ -24,7 +25,9 @@ def refresh_current_rates(warehouse: Warehouse, run: Run, held_back: DataFrame |
     """
     currencies = warehouse.read(CURRENCIES)
     eligible = currencies if held_back is None else currencies.join(held_back, "currency_id", "left_anti")
-    tariffs = currency_tariff_rates(eligible, warehouse.read(RATE_HISTORY))
+    # No currency's last rate is older than the watermark, so no window reaches further back than this.
+    recent = Period.since_days_before(stored_watermark(warehouse), STANDARD_POLICY.longest)
+    tariffs = currency_tariff_rates(eligible, stored_history(warehouse, recent))
     staged = warehouse.stage(CURRENCIES, refreshed_currencies(currencies, tariffs, run))
     rows_updated = staged.rows.where(F.col("run_id") == run.run_id).count()
     if rows_updated:

@@ -18,6 +18,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def any_match(spark: SparkSession, glob: str) -> bool:
+    system, pattern = _resolve(spark, glob)
+    return bool(system.globStatus(pattern))
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's visible entries; none if the folder is absent."""
     system, target = _resolve(spark, folder)

@@ -1,8 +1,8 @@
 """The landing folder: downloaded rate files, the series catalog and the currency codelist.
 
-Each of the three is read from a packed Parquet dataset if the folder has one, and else from loose files:
-rate files lie in the folder itself, and the lookups in `catalog/` and `codelist/`. Packing pays off once
-there are too many small files to list on every run.
+Rate files land loose in the folder itself. Packing appends them to two Parquet datasets there, one of files and
+one of lines, after which their text is never read again and they may be archived. The lookups lie loose in
+`catalog/` and `codelist/`, unless the folder has them as datasets too.
 """
 
 from __future__ import annotations
@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.dates import day_of, parse_iso_date
 from ratemill.functions.series_keys import DAILY_SPOT_KEY
-from ratemill.operators.ids import number_rows
-from ratemill.operators.relational import last_per_group, literal_rows
+from ratemill.operators.ids import highest_id, number_rows
+from ratemill.operators.relational import last_per_group, literal_rows, union_all
 from ratemill.schemas import CATALOG_LINES, CODELIST_DOCS, LANDING_FILES, LANDING_LINES, LANDING_RECEIPTS
 from ratemill.sources import text
 from ratemill.sources.datasets import dataset_path, has_dataset, read_dataset, read_line_dataset
+from ratemill.sources.files import any_match
 from ratemill.sources.scratch import materialize
 
+RATE_FILE_ENDING = ".csv"
 CATALOG_FOLDER = "catalog"
 CODELIST_FOLDER = "codelist"
 
@@ -36,11 +38,6 @@ class Landing:
         """Narrow down to some files, so that the lines of the others are never parsed."""
         return Landing(files, self.lines.join(files, "file_id", "left_semi"))
 
-    def pack(self, folder: str) -> None:
-        """Store the files as packed datasets in a folder that has none yet."""
-        self.files.select(*LANDING_FILES.names).write.parquet(dataset_path(folder, LANDING_FILES))
-        self.lines.select(*LANDING_LINES.names).write.parquet(dataset_path(folder, LANDING_LINES))
-
 
 def with_file_date(files: DataFrame) -> DataFrame:
     """Add the date that orders a series' files: the ddMMyyyy that ends the name, else the day of landing."""
@@ -50,29 +47,52 @@ def with_file_date(files: DataFrame) -> DataFrame:
 
 
 def read_landing(spark: SparkSession, folder: str, series: DataFrame | None = None) -> Landing:
-    """The folder's rate files.
+    """The folder's rate files, packed or not.
 
     A loose file's series and period come from its download receipt. A file that was put there by hand is
     taken for the configured `series` of the currency in its name, or else for that currency's daily spot rate.
     """
-    if has_dataset(spark, folder, LANDING_LINES):
-        files = read_dataset(spark, folder, LANDING_FILES)
-        return Landing(with_file_date(files), read_line_dataset(spark, folder, LANDING_LINES))
+    parts = []
+    if has_dataset(spark, folder, LANDING_FILES):
+        parts.append((read_dataset(spark, folder, LANDING_FILES), read_line_dataset(spark, folder, LANDING_LINES)))
+    if not parts or any_match(spark, f"{folder}/*{RATE_FILE_ENDING}"):
+        parts.append(_unpacked(spark, folder, series))
+    files, lines = map(union_all, zip(*parts))
+    return Landing(with_file_date(files), lines)
+
+
+def pack_new_files(spark: SparkSession, folder: str, series: DataFrame | None = None) -> int:
+    """Append the rate files that are new or replaced to the folder's datasets, and return their number.
+
+    Lines are written before their file's row, so the dataset of files is also a stream of complete arrivals.
+    """
+    files, lines = _unpacked(spark, folder, series)
+    lines.write.mode("append").parquet(dataset_path(folder, LANDING_LINES))
+    files.write.mode("append").parquet(dataset_path(folder, LANDING_FILES))
+    return files.count()
+
+
+def _unpacked(spark: SparkSession, folder: str, series: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The loose files that aren't packed yet, and their lines."""
+    files = text.list_files(spark, folder, RATE_FILE_ENDING).withColumnRenamed("modified_at", "landed_at")
+    packed = [spec for spec in (LANDING_FILES, LANDING_LINES) if has_dataset(spark, folder, spec)]
+    if LANDING_FILES in packed:
+        files = files.join(read_dataset(spark, folder, LANDING_FILES), ["file_name", "landed_at"], "left_anti")
+    # The lines count too: a packing that was stopped may have left some without a file.
+    last_id = max((highest_id(read_dataset(spark, folder, spec), "file_id") for spec in packed), default=0)
+    files = number_rows(files, "file_id", ["landed_at", "file_name"], last_id)
 
-    files = number_rows(text.list_files(spark, folder, ".csv"), "file_id", ["modified_at", "file_name"])
     files = files.withColumn("currency", F.regexp_extract("file_name", r"\Adata_(.*)_to_eur_", 1))
     presumed_key = F.format_string(DAILY_SPOT_KEY, "currency")
     if series is not None:
         files = files.join(series.selectExpr("currency", "series_key as configured_key"), "currency", "left")
         presumed_key = F.coalesce("configured_key", presumed_key)
-    files = materialize(
-        files.join(_latest_receipts(spark, folder), "file_name", "left")
-        .withColumn("series_key", F.coalesce("series_key", presumed_key))
-        .withColumnRenamed("modified_at", "landed_at")
-        .select(*LANDING_FILES.names)
-    )
-    lines = text.read_lines(spark, folder, ".csv").join(files, "file_name")
-    return Landing(with_file_date(files), lines.select(*LANDING_LINES.names))
+    files = files.join(_latest_receipts(spark, folder), "file_name", "left")
+    files = files.withColumn("series_key", F.coalesce("series_key", presumed_key))
+    files = materialize(files.select(*LANDING_FILES.names))
+
+    lines = text.read_lines(spark, folder, RATE_FILE_ENDING, modified_since=files.agg(F.min("landed_at")).first()[0])
+    return files, lines.join(files, "file_name").select(*LANDING_LINES.names)
 
 
 def _latest_receipts(spark: SparkSession, folder: str) -> DataFrame:

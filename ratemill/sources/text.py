@@ -1,5 +1,7 @@
 """Loose text files as tables of numbered lines."""
 
+from datetime import datetime
+
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,14 +32,18 @@ def read_documents(spark: SparkSession, folder: str, ending: str) -> DataFrame:
     return documents.selectExpr(_FILE_NAME, "value as body")
 
 
-def read_lines(spark: SparkSession, folder: str, ending: str) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, ending: str, modified_since: datetime | None = None) -> DataFrame:
     """`file_name`, `line_no` (from 1) and `line` of a folder's UTF-8 files, with any kind of line end.
 
     A large file is read in splits by many tasks. Each numbers its own lines, and the sizes of the earlier
     splits are added afterwards. The scan is written down first so that both steps see the same splits.
+    Files last changed before the second of `modified_since` (UTC) aren't opened.
     """
+    texts = spark.read.text(folder, pathGlobFilter=f"*{ending}")
+    if modified_since:
+        texts = texts.where(f"_metadata.file_modification_time >= timestamp'{modified_since:%Y-%m-%d %H:%M:%S}Z'")
     scanned = materialize(
-        spark.read.text(folder, pathGlobFilter=f"*{ending}").selectExpr(
+        texts.selectExpr(
             _FILE_NAME,
             "_metadata.file_block_start as split_start",
             "monotonically_increasing_id() as read_order",

@@ -13,7 +13,7 @@ from ratemill.operators.history import as_history_rows, history_changes
 from ratemill.operators.ids import highest_id
 from ratemill.operators.relational import last_per_group, union_all
 from ratemill.operators.selection import with_currency_ids
-from ratemill.plans.history import commit_history_changes
+from ratemill.plans.history import commit_history_changes, stored_history
 from ratemill.plans.journal import Outcome, report
 from ratemill.plans.reloads import REJECTED_FEED_LINES
 from ratemill.plans.writing import concurrently, quarantine
@@ -126,7 +126,7 @@ def upsert_history(warehouse: Warehouse, files: DataFrame, lines: DataFrame, run
         winners = last_per_group(_with_delivery_order(rates, files), ["currency", "time_period"], DELIVERY_ORDER)
         new, stored = (", ".join(prefix + name for name in DELIVERY_ORDER) for prefix in ("", "stored_"))
         changes = history_changes(
-            warehouse.read(RATE_HISTORY, period).where(period.has_moment("valid_from")),
+            stored_history(warehouse, period),
             as_history_rows(with_currency_ids(winners, warehouse.read(CURRENCIES))),
             run,
             highest_id(warehouse.read(RATE_HISTORY), "history_id"),

@@ -1,12 +1,11 @@
 """Tariffs that stay current while observations arrive late and out of order."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratemill.functions.validity import RateRule
-from ratemill.operators.relational import top_per_group
-from ratemill.operators.tariffs import STANDARD_POLICY, price_windows
+from ratemill.operators.tariffs import STANDARD_POLICY, latest_tariffs
 from ratemill.schemas import SOURCE_RATE, TableSpec
 from ratemill.sources.warehouse import Warehouse
 from ratemill.streaming.runner import start_stream
@@ -34,16 +33,8 @@ def update_live_tariffs(warehouse: Warehouse, observations: DataFrame) -> None:
         .groupBy("currency", "at")
         .agg(F.max_by("rate", "rate_daily_id").alias("rate"), F.max("rate_daily_id").alias("rate_daily_id"))
     )
-    newest_first = Window.partitionBy("currency").orderBy(F.desc("at"))
-    anchor = {"asof_date": F.first("at").over(newest_first), "last_known_rate": F.first("rate").over(newest_first)}
-    in_window = (
-        top_per_group(points, ["currency"], [F.desc("at")], STANDARD_POLICY.longest)
-        .withColumns(anchor)
-        .where(F.datediff("asof_date", "at") < STANDARD_POLICY.longest)
-    )
     remember = F.collect_list(F.struct("at", "rate", "rate_daily_id")).alias("points")
-    priced = price_windows(in_window, ["currency", *anchor], also=[remember])
-    warehouse.stage(LIVE_TARIFFS, priced).upsert("currency")
+    warehouse.stage(LIVE_TARIFFS, latest_tariffs(points, ["currency"], also=[remember])).upsert("currency")
 
 
 def stream_tariff_rates(warehouse: Warehouse, observations: DataFrame, every: str | None = None) -> StreamingQuery:

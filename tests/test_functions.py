@@ -84,7 +84,7 @@ def test_dates_are_read_year_first_then_month_first_then_day_first(spark):
 
 def test_weekdays_and_month_ends_between_two_dates(spark):
     days = [date(2024, 1, 25) + timedelta(n) for n in range(40)]
-    rows = frame("a date, b date", [(a, b) for a in days for b in days if a < b])
+    rows = frame("a date, b date", [(a, b) for a in days for b in days])
     for a, b, weekdays, ends in rows.select("*", weekdays_between("a", "b"), month_ends(rows.a, rows.b)).collect():
         assert weekdays == sum(a < day < b and day.weekday() < 5 for day in days)
         assert (ends or []) == [day for day in days if a <= day <= b and (day + timedelta(1)).day == 1]

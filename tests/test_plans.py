@@ -52,8 +52,9 @@ def test_the_audits_period_reaches_both_scans(plan_of):
     assert "GreaterThanOrEqual(valid_from,2021-02-28" in plan
 
 
-def test_rolling_tariffs_scan_and_shuffle_once(plan_of):
-    plan = plan_of("rolling_tariff_rates")
+@pytest.mark.parametrize("name", ["rolling_tariff_rates", "preview_snapshot"])
+def test_one_scan_and_one_shuffle_suffice(plan_of, name):
+    plan = plan_of(name)
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
 
 

@@ -14,7 +14,7 @@ from ratemill.schemas import CURRENCY_CODES, RATE_SERIES, SERIES_CATALOG
 from ratemill.sources import text, transfer
 from ratemill.sources.download import series_requests
 from ratemill.sources.feed import good_lines
-from ratemill.sources.landing import read_landing
+from ratemill.sources.landing import pack_new_files, read_landing
 from tests import builders as build
 from tests.builders import FEED_HEADER, FRIDAY, ago, codelist, feed_line, frame, key_of, series, values
 
@@ -29,21 +29,29 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, settings, t
     assert values(text.read_lines(spark, str(tmp_path), ".csv")) == sorted(expected)
 
 
-def test_loose_rate_files_read_like_their_packed_form(spark, tmp_path):
-    loose, packed = tmp_path / "loose", tmp_path / "packed"
-    loose.mkdir()
+def test_rate_files_read_the_same_loose_and_packed(spark, tmp_path):
     lines = [FEED_HEADER, feed_line("AAA", ago(1), "1.5", OBS_COM='" say ""é"", "'), feed_line("AAA", ago(0), None)]
-    (loose / "data_AAA_to_eur_daily_27022026.csv").write_bytes("\r\n".join([*lines, ""]).encode("utf-8-sig"))
-    (loose / "data_BBB_to_eur_daily_26022026.csv").touch()
-    landing = read_landing(spark, str(loose), frame(RATE_SERIES, [series("BBB", series_key="EXR.W.BBB.EUR.SP00.A")]))
-    landing.pack(str(packed))
-    for form in (landing, read_landing(spark, str(packed))):
-        files = values(form.files, "series_key", "file_date")
+    (tmp_path / "data_AAA_to_eur_daily_27022026.csv").write_bytes("\r\n".join([*lines, ""]).encode("utf-8-sig"))
+    (tmp_path / "data_BBB_to_eur_daily_26022026.csv").touch()
+    configured = frame(RATE_SERIES, [series("BBB", series_key="EXR.W.BBB.EUR.SP00.A")])
+    for unpacked in (2, 0):
+        landing = read_landing(spark, str(tmp_path), configured)
+        files = values(landing.files, "series_key", "file_date")
         assert files == [(key_of("AAA"), ago(0)), ("EXR.W.BBB.EUR.SP00.A", ago(1))]
-        assert values(good_lines(form.lines), "line_no", "obs_value", "obs_com") == [
+        assert values(good_lines(landing.lines), "line_no", "obs_value", "obs_com") == [
             (2, Decimal("1.5"), ' say "é", '),
             (3, None, None),
         ]
+        assert pack_new_files(spark, str(tmp_path), configured) == unpacked
+
+
+def test_a_file_that_lands_again_after_packing_is_a_newer_file(spark, tmp_path):
+    assert read_landing(spark, str(tmp_path)).lines.isEmpty()
+    file = tmp_path / "data_AAA_to_eur_daily_27022026.csv"
+    file.write_text("first")
+    pack_new_files(spark, str(tmp_path))
+    file.write_text("second")
+    assert values(read_landing(spark, str(tmp_path)).lines, "file_id", "line") == [(1, "first"), (2, "second")]
 
 
 def test_strict_reading_fails_on_a_bad_line_even_when_only_counting(spark):
