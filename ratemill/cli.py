@@ -31,10 +31,11 @@ _ARGUMENTS = {
     "requests": {"help": "a Parquet dataset of setup requests"},
     "file_name": {"help": "a rate file in the landing folder"},
     "statement": {"help": "a SQL query over the stored tables and the rate views"},
-    "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of the queries below"},
     "data_url": {"help": "the address that series keys are appended to"},
     "first_missed": {**_DATE, "help": "the first date whose sync was missed"},
     "--service": {"nargs": 2, "metavar": ("DATA_URL", "CODELIST_URL"), "help": "download from here first"},
+    "--connections": {"type": int, "help": "how many downloads run at once; one per core by default"},
     "--adopt": {"metavar": "FOLDER", "help": "start from the <table>.parquet datasets in this folder"},
     "--start": {**_DATE, "help": "the first day of the period; open by default"},
     "--end": {**_DATE, "help": "the last day of the period; open by default"},
@@ -81,10 +82,11 @@ def seed(warehouse: Warehouse, run: Run, args: Arguments) -> object:
     return [setup.seed_series(warehouse, run, requests), setup.seed_currencies(warehouse, run, requests)]
 
 
-@_command("landing", "--service")
+@_command("landing", "--service", "--connections")
 def ingest(warehouse: Warehouse, run: Run, args: Arguments) -> object:
     """Run the daily source job."""
-    return daily.ingest_daily(warehouse, run, args.landing, service=args.service and daily.Service(*args.service))
+    service = daily.Service(*args.service, args.connections) if args.service else None
+    return daily.ingest_daily(warehouse, run, args.landing, service=service)
 
 
 @_command()
@@ -93,11 +95,11 @@ def sync(warehouse: Warehouse, run: Run, args: Arguments) -> object:
     return daily.sync_business(warehouse, run)
 
 
-@_command("landing", "data_url", "--start", "--end")
+@_command("landing", "data_url", "--start", "--end", "--connections")
 def download(warehouse: Warehouse, run: Run, args: Arguments) -> object:
     """Fetch a file for every active series, optionally for one period only."""
     requests = series_requests(warehouse.read(RATE_SERIES), run.today, _period(args), args.data_url)
-    return download_or_fail(warehouse, requests, args.landing)
+    return download_or_fail(warehouse, requests, args.landing, args.connections)
 
 
 @_command("landing")
@@ -207,6 +209,9 @@ def _parser() -> argparse.ArgumentParser:
         name, summary = command.__name__.replace("_", "-"), command.__doc__
         subcommand = subcommands.add_parser(name, parents=[common], help=summary, description=summary)
         subcommand.set_defaults(command=command)
+        if command is query:
+            subcommand.formatter_class = argparse.RawDescriptionHelpFormatter
+            subcommand.epilog = "\n".join(f"{name:30}{function.__doc__}" for name, function in QUERIES.items())
         for argument in arguments:
             subcommand.add_argument(argument, **_ARGUMENTS[argument])
     return parser

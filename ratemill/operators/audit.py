@@ -86,6 +86,7 @@ def anomaly_summary(audit: DataFrame) -> DataFrame:
 
 def recent_anomalies(audit: DataFrame, count: int = 50) -> DataFrame:
     """The `count` newest anomalies with their `place`."""
+    # The few rows left are numbered as one array. A negated timestamp sorts the newest first.
     order = F.expr("struct(timestamp_ntz'1970-01-01' - rate_date, currency, target_id)")
     newest = anomalies(audit).orderBy(F.desc("rate_date"), "currency", "target_id").limit(count)
     ranked = F.sort_array(F.collect_list(F.struct(order, F.struct(*AUDIT_COLUMNS).alias("row"))))

@@ -23,10 +23,11 @@ from ratemill.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Service:
-    """The addresses of the web service, or mirror folder, that offers the rates and the currency codelist."""
+    """The web service, or mirror folder, that offers rates and codelist, and how many requests it takes at once."""
 
     data_url: str
     codelist_url: str
+    connections: int | None = None
 
 
 def ingest_daily(
@@ -61,7 +62,7 @@ def ingest_daily(
     if service:
         series = warehouse.read(RATE_SERIES)
         requests = download.series_requests(series, run.today, data_url=service.data_url)
-        journal.once("download", lambda: download_or_fail(warehouse, requests, landing_folder))
+        journal.once("download", lambda: download_or_fail(warehouse, requests, landing_folder, service.connections))
         journal.once("files_packed", lambda: pack_new_files(spark, landing_folder, series))
     return load_rates(warehouse, run, landing_folder)
 

@@ -10,8 +10,7 @@ from ratemill.functions.dates import moment
 from ratemill.plans.journal import Outcome, report
 from ratemill.schemas import LANDING_RECEIPTS
 from ratemill.sources.datasets import dataset_path
-from ratemill.sources.download import TIMEOUT_SECONDS, fetch
-from ratemill.sources.transfer import open_location
+from ratemill.sources.download import fetch
 from ratemill.sources.warehouse import Warehouse
 
 DOWNLOAD_LOG = "download_log"
@@ -21,14 +20,12 @@ class DownloadFailed(RuntimeError):
     """Some request failed, so nothing may be loaded. The download log has each request's error."""
 
 
-def download(warehouse: Warehouse, requests: DataFrame, folder: str, timeout: float = TIMEOUT_SECONDS) -> Outcome:
+def download(warehouse: Warehouse, requests: DataFrame, folder: str, connections: int | None = None) -> Outcome:
     """Fetch every request and log it with its result. `may_load` is true only if all of them succeeded.
 
     A file's name doesn't say which period was asked for, so a receipt for each is left in the folder.
     """
-    system, path = open_location(folder)
-    system.create_dir(path)
-    results = warehouse.stage(DOWNLOAD_LOG, fetch(requests, folder, timeout))
+    results = warehouse.stage(DOWNLOAD_LOG, fetch(requests, folder, connections))
     results.overwrite()
     receipts = results.rows.where("error is null").withColumn("fetched_at", moment(datetime.now(UTC)))
     receipts.write.mode("append").parquet(dataset_path(folder, LANDING_RECEIPTS))
@@ -38,9 +35,9 @@ def download(warehouse: Warehouse, requests: DataFrame, folder: str, timeout: fl
     return report("download", outcome, level, requested=requested, failed=failed, may_load=not failed)
 
 
-def download_or_fail(warehouse: Warehouse, requests: DataFrame, folder: str) -> Outcome:
+def download_or_fail(warehouse: Warehouse, requests: DataFrame, folder: str, connections: int | None = None) -> Outcome:
     """Like `download`, but stop the job if any request failed."""
-    result = download(warehouse, requests, folder)
+    result = download(warehouse, requests, folder, connections)
     if not result["may_load"]:
         raise DownloadFailed(f"{result['failed']} of {result['requested']} requests failed; see {DOWNLOAD_LOG}")
     return result

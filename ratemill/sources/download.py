@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from ratemill.context import ALL_DATES, FIRST_RATE_DATE, Period
 from ratemill.functions.series_keys import DAILY_SPOT_PATTERN, DATAFLOW
 from ratemill.operators.selection import active_series
-from ratemill.sources.transfer import copy_to_folder
+from ratemill.sources.files import as_uri
+from ratemill.sources.transfer import copy_to_folder, open_location
 
 DEFAULT_DATA_URL = "https://rates.example/data/EXR/"
 TIMEOUT_SECONDS = 60
@@ -51,12 +52,18 @@ def _single_request(spark: SparkSession, url: str, file_name: str) -> DataFrame:
     return spark.range(1).select(F.lit(url).alias("url"), F.lit(file_name).alias("file_name"))
 
 
-def fetch(requests: DataFrame, folder: str, timeout: float = TIMEOUT_SECONDS, tasks: int | None = None) -> DataFrame:
+def fetch(
+    requests: DataFrame, folder: str, connections: int | None = None, timeout: float = TIMEOUT_SECONDS
+) -> DataFrame:
     """Copy each request's `url` to `folder/file_name`, adding `line_count`, `byte_count` and `error`.
 
-    A failure is reported in its row and doesn't stop the others. `tasks` limits how many requests are open
-    at once. The copies are made whenever the result is computed, so write it down once.
+    A failure is reported in its row and doesn't stop the others. `connections` is how many requests are open
+    at once, by default one per core. The copies are made whenever the result is computed, so write it down once.
     """
+    spark = requests.sparkSession
+    folder = as_uri(spark, folder)
+    system, path = open_location(folder)
+    system.create_dir(path)
     result_schema = pa.schema({"line_count": pa.int64(), "byte_count": pa.int64(), "error": pa.string()})
 
     def attempt(request: dict) -> dict:
@@ -72,5 +79,5 @@ def fetch(requests: DataFrame, folder: str, timeout: float = TIMEOUT_SECONDS, ta
             yield pa.record_batch(batch.columns + results.columns, batch.schema.names + result_schema.names)
 
     columns = f"{requests.schema.toNullable().toDDL()}, line_count bigint, byte_count bigint, error string"
-    tasks = tasks or requests.sparkSession.sparkContext.defaultParallelism
+    tasks = connections or spark.sparkContext.defaultParallelism
     return requests.repartition(tasks, "file_name").mapInArrow(fetch_batches, columns)

@@ -13,6 +13,12 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The full URI that Spark takes a path for. Other libraries would take a bare path for the local disk."""
+    system, target = _resolve(spark, path)
+    return system.makeQualified(target).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, target = _resolve(spark, path)
     return system.exists(target)

@@ -7,6 +7,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratemill.sources.files import as_uri
 from ratemill.sources.scratch import materialize
 from ratemill.sources.transfer import open_location
 
@@ -16,7 +17,7 @@ _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) as file_name"
 
 def list_files(spark: SparkSession, folder: str, ending: str) -> DataFrame:
     """`file_name` and `modified_at` (UTC) of a folder's files, empty ones included, which scans pass over."""
-    system, path = open_location(folder)
+    system, path = open_location(as_uri(spark, folder))
     entries = system.get_file_info(fs.FileSelector(path))
     found = [e for e in entries if e.is_file and e.base_name.endswith(ending) and e.base_name[0] not in "._"]
     listing = {

@@ -62,6 +62,7 @@ class Table:
         self.location = warehouse.locations.get(spec.name, f"{warehouse.root}/{spec.name}")
         self._spark = warehouse.spark
         self._notify = warehouse.listener
+        self._opened = warehouse.opened
         self._columns = spec.stored_columns
         self._dated_by = spec.dated_by
 
@@ -76,27 +77,15 @@ class Table:
 
     def read(self, years_of: Period = ALL_DATES, version: int | None = None) -> DataFrame:
         """The committed rows. `years_of` lets the scan skip other years; it is not a row filter."""
-        state = self.version(version)
-        columns = self._columns or state.columns
-        if not columns:
-            raise FileNotFoundError(f"Nothing has been written to {self.location}")
-        changes = dict(enumerate(state.changes, start=1))
-        scans = []
-        if state.adopted:
-            scans.append(self._spark.read.schema(columns).parquet(state.adopted).withColumn("_age", F.lit(0)))
-        if changes:
-            scans.append(self._scan({age: change.folder for age, change in changes.items()}, columns, years_of))
-        rows = reduce(DataFrame.union, scans) if scans else _conform(self._spark.range(1).where("false"), columns)
-
-        retirements = defaultdict(dict)
-        for age, change in changes.items():
-            if change.retired_folder and (age > 1 or state.adopted):
-                retirements[tuple(change.retired_by)][age] = change.retired_folder
-        for key, folders in retirements.items():
-            retired = self._scan(folders, columns).select(F.struct(*key, "_age").alias("_retired"))
-            is_retired = " and ".join([*(f"{name} = _retired.{name}" for name in key), "_age < _retired._age"])
-            rows = rows.join(retired, F.expr(is_retired), "left").where("_retired is null").drop("_retired")
-        return rows.drop("_age")
+        number = self._latest_number() if version is None else version
+        # A version never changes, so its files are listed once however often it is read.
+        opened_as, rows = self._opened.get(self.location, (None, None))
+        if opened_as != (number, self._columns):
+            rows = self._open(self.version(number))
+            self._opened[self.location] = (number, self._columns), rows
+        if self._dated_by:
+            return rows.where(F.isnull("year") | years_of.has_year("year")).drop("year")
+        return rows
 
     def is_empty(self) -> bool:
         return self.read().isEmpty()
@@ -111,7 +100,7 @@ class Table:
             rows = rows.withColumn("year", F.year(self._dated_by)).sortWithinPartitions("year")
         rows.write.parquet(self.path_of(folder))
         self._notify("staged", self.name)
-        return Staged(self, folder, self._scan({0: folder}, self._columns).drop("_age"))
+        return Staged(self, folder, self._spark.read.schema(self._columns).parquet(self.path_of(folder)))
 
     def commit(self, change: Change, replaces_all: bool = False, label: str | None = None) -> None:
         latest = self.version()
@@ -156,13 +145,36 @@ class Table:
             bound *= 2
         return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_absent) - 1
 
-    def _scan(self, folders: Mapping[int, str], columns: str, years_of: Period = ALL_DATES) -> DataFrame:
-        """One scan over several folders, with each row's `_age`: the key of its folder."""
-        reader = self._spark.read.schema(f"{columns}, folder string" + (", year int" if self._dated_by else ""))
-        rows = reader.option("basePath", f"{self.location}/data").parquet(*map(self.path_of, folders.values()))
+    def _open(self, state: Version) -> DataFrame:
+        """The rows of a version's folders, less those that a later change retired."""
+        columns = self._columns or state.columns
+        if not columns:
+            raise FileNotFoundError(f"Nothing has been written to {self.location}")
         if self._dated_by:
-            rows = rows.where(years_of.has_year("year")).drop("year")
+            columns += ", year int"
+        changes = dict(enumerate(state.changes, start=1))
+        scans = []
+        if state.adopted:
+            scans.append(self._spark.read.schema(columns).parquet(state.adopted).withColumn("_age", F.lit(0)))
+        if changes:
+            scans.append(self._scan({age: change.folder for age, change in changes.items()}, columns))
+        rows = reduce(DataFrame.union, scans) if scans else _conform(self._spark.range(1).where("false"), columns)
+
+        retirements = defaultdict(dict)
+        for age, change in changes.items():
+            if change.retired_folder and (age > 1 or state.adopted):
+                retirements[tuple(change.retired_by)][age] = change.retired_folder
+        for key, folders in retirements.items():
+            retired = self._scan(folders, columns).select(F.struct(*key, "_age").alias("_retired"))
+            is_retired = " and ".join([*(f"{name} = _retired.{name}" for name in key), "_age < _retired._age"])
+            rows = rows.join(retired, F.expr(is_retired), "left").where("_retired is null").drop("_retired")
+        return rows.drop("_age")
+
+    def _scan(self, folders: Mapping[int, str], columns: str) -> DataFrame:
+        """One scan over several folders, with each row's `_age`: the key of its folder."""
+        reader = self._spark.read.schema(f"{columns}, folder string").option("basePath", f"{self.location}/data")
         ages = ", ".join(f"'{folder}', {age}" for age, folder in folders.items())
+        rows = reader.parquet(*map(self.path_of, folders.values()))
         return rows.withColumn("_age", F.expr(f"map({ages})[folder]")).drop("folder")
 
     def _version_path(self, number: int) -> str:
@@ -207,6 +219,7 @@ class Warehouse:
     root: str
     locations: Mapping[str, str] = field(default_factory=dict)
     listener: Listener = lambda event, table_name: None
+    opened: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def table(self, spec: TableSpec | str) -> Table:
         return Table(self, spec)

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratemill.context import Run
+from ratemill.operators.business_rates import CURRENT_RATES
 from ratemill.operators.landed_files import file_observations, newest_files, of_active_series
 from ratemill.operators.relational import literal_rows
 from ratemill.plans.daily import sync_business
 from ratemill.plans.journal import Journal, Outcome
+from ratemill.plans.publishing import PUBLISHED
 from ratemill.plans.reloads import vet_files
-from ratemill.schemas import LANDING_LINES, OBSERVATIONS, RATE_SERIES, TableSpec
+from ratemill.schemas import CURRENCIES, LANDING_LINES, OBSERVATIONS, RATE_HISTORY, RATE_SERIES, TableSpec
 from ratemill.sources.datasets import read_line_dataset
 from ratemill.sources.landing import Landing, with_file_date
 from ratemill.sources.warehouse import Warehouse
@@ -58,6 +60,30 @@ def stream_publish_rates(
     return start_stream(warehouse, "publish_rates", announcements, apply, every)
 
 
+def publishing_status(warehouse: Warehouse) -> DataFrame:
+    """Each currency's published rates and history, and how the stream's batches have fared at the audit gate."""
+    history = (
+        warehouse.read(RATE_HISTORY)
+        .groupBy("currency_id")
+        .agg(
+            F.count("*").alias("history_rows"),
+            F.count("run_id").alias("history_rows_written"),
+            F.max("valid_from").alias("last_valid_from"),
+        )
+    )
+    gate = warehouse.read(PUBLISH_LOG).selectExpr(
+        f"""struct(count(*) as batches, count_if(outcome = '{PUBLISHED}') as batches_published,
+                   max_by(watermark, batch_id) as watermark, max_by(anomaly_count, batch_id) as anomalies_left)"""
+    )
+    return (
+        warehouse.read(CURRENCIES)
+        .join(history, "currency_id", "left")
+        .fillna(0, ["history_rows", "history_rows_written"])
+        .withColumn("gate", gate.scalar())
+        .select("currency_id", "currency", *CURRENT_RATES, "updated_at", *history.columns[1:], "gate.*")
+    )
+
+
 def ingest_files(warehouse: Warehouse, landing_folder: str, announced: DataFrame) -> Outcome:
     """Let each sound file replace its active series, unless the stream has loaded a newer one of that series."""
     files = with_file_date(announced).distinct()

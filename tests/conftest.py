@@ -8,7 +8,8 @@ from ratemill import Run, Warehouse, build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[*]",
+        # Two attempts per task, so that a test can lose the first one.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             # A zone whose clocks used to skip midnight, so that any reliance on the zone shows.

@@ -3,8 +3,10 @@
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 
 from ratemill import Period, Warehouse
+from ratemill.operators.ids import assign_ids
 from ratemill.plans.writing import ConstraintViolation, append_checked, concurrently
 from ratemill.schemas import RATE_SERIES, SERIES_CATALOG, TableSpec
 from ratemill.sources import files
@@ -31,6 +33,17 @@ def test_staged_rows_are_invisible_until_committed(warehouse):
     assert values(opened_earlier, "text") == values(warehouse.table(NOTES).read(version=1), "text") == ["old"]
 
 
+def test_a_task_lost_in_mid_write_neither_drops_nor_doubles_rows(spark, warehouse, many_blocks):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() % 4 == 0:
+            raise OSError("Executor lost")
+
+    rows = assign_ids(spark.range(50_000), "new_id", ["id"], after=0)
+    warehouse.stage("numbers", rows.mapInArrow(lose_first_attempt, rows.schema)).overwrite()
+    assert values(warehouse.read("numbers")) == values(rows)
+
+
 def test_changes_retire_only_older_rows(warehouse):
     store(warehouse, NOTES, [(topic, DAY, "adopted") for topic in "abcd"])
     warehouse.stage(NOTES, notes(("a", "first"))).upsert("topic")
