@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.functions.validity import RateRule
-from ratemill.operators.blocks import Blocks
+from ratemill.operators.blocks import BLOCK, BLOCKS_PRESENT, Blocks, blocks_present, join_by_block
 from ratemill.operators.relational import union_all
 from ratemill.operators.source_rates import source_points
 from ratemill.sources.scratch import materialize
@@ -26,7 +26,7 @@ def log_returns(observations: DataFrame) -> DataFrame:
         Blocks.by_calendar(rates, ["currency"], "at")
         .with_max_before("previous", F.struct("at", "rate"))
         .where("previous is not null")
-        .selectExpr("currency", "ln(rate / previous.rate) as change")
+        .selectExpr("currency", BLOCK, "ln(rate / previous.rate) as change")
     )
 
 
@@ -42,7 +42,7 @@ def clipped_volatility(
     raw = materialize(_moments(returns, "currency").where(F.col("n_kept") >= min_returns))
     fits_task = F.col("n_kept") <= in_task_returns
     clipped = [
-        _clip_in_tasks(returns.join(raw.where(fits_task), "currency", "left_semi"), deviations),
+        _clip_in_tasks(join_by_block(returns, raw.where(fits_task), ["currency"], "left_semi"), deviations),
         *_clip_by_aggregates(returns, raw.where(~fits_task), deviations),
     ]
     return (
@@ -55,7 +55,10 @@ def clipped_volatility(
 
 def _moments(returns: DataFrame, *keys: str) -> DataFrame:
     return returns.groupBy(*keys).agg(
-        F.count("*").alias("n_kept"), F.avg("change").alias("mean"), F.stddev("change").alias("volatility")
+        F.count("*").alias("n_kept"),
+        F.avg("change").alias("mean"),
+        F.stddev("change").alias("volatility"),
+        blocks_present(),
     )
 
 
@@ -84,19 +87,20 @@ def _clip_by_aggregates(returns: DataFrame, moments: DataFrame, deviations: floa
     """
     if moments.isEmpty():
         return []
-    returns = materialize(returns.join(moments, "currency", "left_semi"))
+    returns = materialize(join_by_block(returns, moments, ["currency"], "left_semi"))
     reach = f"{deviations}D * nullif(volatility, 0)"
     unsettled = moments.withColumns({"lowest": F.lit(-np.inf), "highest": F.lit(np.inf)})
     settled = []
     while not unsettled.isEmpty():
         limits = unsettled.selectExpr(
             "currency",
+            BLOCKS_PRESENT,
             "n_kept as n_before",
             f"greatest(lowest, mean - {reach}) as lowest",
             f"least(highest, mean + {reach}) as highest",
         )
-        kept = returns.join(limits, "currency").where("change between lowest and highest")
-        moments = materialize(_moments(kept, *limits.columns))
+        kept = join_by_block(returns, limits, ["currency"]).where("change between lowest and highest")
+        moments = materialize(_moments(kept, "currency", "n_before", "lowest", "highest"))
         settled.append(moments.where("n_kept = n_before").withColumn("passes", F.lit(len(settled))))
         unsettled = moments.where("n_kept < n_before")
     return settled

@@ -138,20 +138,21 @@ def publish_blockers(observations: DataFrame, currencies: DataFrame, history: Da
     incoming = as_history_rows(known_rates(observations, currencies, period)).select(*HISTORY_KEY, "rate")
     untouched = history.join(never_broadcast(incoming), HISTORY_KEY, "left_anti")
     merged = union_all([untouched, incoming.withColumn("history_id", F.lit(0))])
-    cause = (
-        F.when(F.expr(f"not {fits_business_rate('source_value')}"), "OVERFLOW")
-        .when(~is_tracked(), "UNTRACKED_CURRENCY")
-        .when(F.expr("rate_date <> cast(date(rate_date) as timestamp_ntz)"), "NOT_MIDNIGHT")
-        .otherwise("NO_SOURCE_VALUE")
-    )
+    cause = f"""case when not {fits_business_rate("source_value")} then 'OVERFLOW'
+                     when rate_date <> cast(date(rate_date) as timestamp_ntz) then 'NOT_MIDNIGHT'
+                     else 'NO_SOURCE_VALUE' end as cause"""
+    # Counted first as if every currency were tracked, so that only the counts are joined to the currencies.
     return (
-        anomalies(audit_history(observations, currencies, merged, period))
-        .join(currencies.select("currency_id", "is_active", "is_reference"), "currency_id")
-        .groupBy("currency_id", cause.alias("cause"), "currency")
+        anomalies(_labelled_pairs(observations, currencies, merged, period))
+        .groupBy("currency_id", F.expr(cause))
+        .agg(F.count("*").alias("rows"), F.min("rate_date").alias("earliest"), F.max("rate_date").alias("latest"))
+        .join(currencies, "currency_id")
+        .withColumn("cause", F.when(is_tracked(), F.col("cause")).otherwise("UNTRACKED_CURRENCY"))
+        .groupBy("currency_id", "cause", "currency")
         .agg(
-            F.count("*").alias("row_count"),
-            F.expr("date(min(rate_date)) as first_date"),
-            F.expr("date(max(rate_date)) as last_date"),
+            F.sum("rows").alias("row_count"),
+            F.expr("date(min(earliest)) as first_date"),
+            F.expr("date(max(latest)) as last_date"),
         )
     )
 

@@ -17,6 +17,7 @@ from ratemill.operators.relational import top_per_group, union_all
 from ratemill.sources.scratch import materialize
 
 BLOCK = "_block"
+BLOCKS_PRESENT = "_blocks"
 BLOCK_DAYS = 4096
 
 
@@ -118,7 +119,7 @@ class Blocks:
             .withColumn("_seen", F.count("_value").over(_before(self._within_block)))
             .withColumn(name, F.reverse(F.collect_list("_value").over(by_values_seen)))
             .where("_lent is null")
-            .drop("_value", "_seen", "_lent", BLOCK)
+            .drop("_value", "_seen", "_lent")
         )
 
     def _with_block_facts(self, facts: DataFrame) -> DataFrame:
@@ -138,5 +139,15 @@ class Blocks:
         return Window.partitionBy(*self.keys).orderBy(BLOCK)
 
 
+def blocks_present() -> Column:
+    """An aggregate that lists a group's blocks, for `join_by_block`."""
+    return F.collect_set(BLOCK).alias(BLOCKS_PRESENT)
+
+
+def join_by_block(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join blocked rows to their group's row in `groups`, which is copied to each of its `blocks_present`."""
+    return rows.join(groups.withColumn(BLOCK, F.explode(BLOCKS_PRESENT)).drop(BLOCKS_PRESENT), [*keys, BLOCK], how)
+
+
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.functions.csv_text import csv_fields
+from ratemill.operators.blocks import BLOCK, BLOCKS_PRESENT, blocks_present, join_by_block
 from ratemill.operators.relational import computed_once
 from ratemill.schemas import EXPORT_LINES
 from ratemill.sources import text
@@ -20,33 +21,31 @@ MISSING_MARK = "NA"
 # What identifies a column: names may repeat within a file.
 COLUMN = ["file_name", "position"]
 
-# Lines meet the facts about their file chunk by chunk, so that a huge file never comes together in one task.
-CHUNK = ["file_name", "chunk"]
-CHUNK_LINES = 1 << 16
+# Lines meet the facts about their file block by block, so that a huge file never comes together in one task.
+BLOCK_LINES = 1 << 14
 
 
 @dataclass(frozen=True)
 class CsvFiles:
     """The files that end in `.csv` and start with a CSV header.
 
-    `headers` has each file's column `names` and its `chunks`. `lines` has every line, with its `cells` if it is
-    a *record*: a later line that is CSV and has as many fields as the header. A missing cell is null.
+    `headers` has each file's column `names`. `lines` has every line, with its `cells` if it is a *record*: a
+    later line that is CSV and has as many fields as the header. A missing cell is null.
     """
 
     headers: DataFrame
     lines: DataFrame
 
     @classmethod
-    def from_lines(cls, lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> CsvFiles:
+    def from_lines(cls, lines: DataFrame, block_lines: int = BLOCK_LINES) -> CsvFiles:
         lines = lines.where(F.col("file_name").endswith(CSV_ENDING))
-        lines = lines.withColumn("chunk", F.expr(f"line_no div {chunk_lines}"))
-        per_file = lines.groupBy("file_name").agg(
-            F.expr("max(if(line_no = 1, line, null)) as header"), F.collect_set("chunk").alias("chunks")
-        )
-        headers = materialize(computed_once(per_file, names=csv_fields("header")).where("names is not null"))
+        lines = lines.withColumn(BLOCK, F.expr(f"line_no div {block_lines}"))
+        per_file = lines.groupBy("file_name").agg(F.expr("max(if(line_no = 1, line, null)) as line"), blocks_present())
+        named = computed_once(per_file, names=csv_fields("line")).drop("line")
+        headers = materialize(named.where("names is not null"))
 
         cells = f"transform(fields, field -> if(trim(field) in ('', '{MISSING_MARK}'), null, trim(field)))"
-        split = lines.join(_per_chunk(headers.selectExpr("file_name", "chunks", "size(names) as n_cols")), CHUNK)
+        split = join_by_block(lines, headers.withColumn("n_cols", F.size("names")).drop("names"), ["file_name"])
         split = computed_once(
             split.withColumn("fields", csv_fields("line")),
             cells=F.expr(f"if(line_no > 1 and size(fields) = n_cols, {cells}, null)"),
@@ -70,9 +69,9 @@ class CsvFiles:
 
     @property
     def columns(self) -> DataFrame:
-        """`position` (from 1) and `column_name` of every file's columns, with the file's `chunks`."""
-        named = self.headers.select("file_name", "chunks", F.posexplode_outer("names"))
-        return named.selectExpr("file_name", "pos + 1 as position", "col as column_name", "chunks")
+        """`position` (from 1) and `column_name` of every file's columns."""
+        named = self.headers.select("*", F.posexplode_outer("names"))
+        return named.selectExpr("file_name", "pos + 1 as position", "col as column_name", BLOCKS_PRESENT)
 
     @property
     def cells(self) -> DataFrame:
@@ -82,9 +81,5 @@ class CsvFiles:
 
     def cells_of(self, columns: DataFrame) -> DataFrame:
         """Some of the `columns`, each repeated with `line_no` and `cell` of every record of its file."""
-        paired = self.records.select(*CHUNK, "line_no", "cells").join(_per_chunk(columns), CHUNK)
-        return paired.withColumn("cell", F.expr("cells[position - 1]")).drop("chunk", "cells")
-
-
-def _per_chunk(file_facts: DataFrame) -> DataFrame:
-    return file_facts.withColumn("chunk", F.explode("chunks")).drop("chunks")
+        paired = join_by_block(self.records.drop("line", "n_cols"), columns, ["file_name"])
+        return paired.withColumn("cell", F.expr("cells[position - 1]")).drop(BLOCK, "cells")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratemill.operators.blocks import BLOCK, Blocks
 from ratemill.operators.relational import top_per_group, union_all
-from ratemill.profiling.csv_files import CHUNK, CsvFiles
+from ratemill.profiling.csv_files import CsvFiles
 from ratemill.sources.scratch import materialize
 
 BYTES_PER_MIB = 1024 * 1024
@@ -15,17 +15,17 @@ def _repeats(files: CsvFiles) -> DataFrame:
     """The records whose cells equal an earlier record's of the same file, with that `first_line_no`."""
     same_record = Window.partitionBy("file_name", "cells")
     repeated = (
-        files.records.groupBy(*CHUNK, "cells")
-        .agg(F.min("line_no").alias("first_in_chunk"), F.max("line_no").alias("last_in_chunk"))
-        .withColumn("first_line_no", F.min("first_in_chunk").over(same_record))
-        .where("last_in_chunk > first_line_no")
+        files.records.groupBy("file_name", BLOCK, "cells")
+        .agg(F.min("line_no").alias("first_in_block"), F.max("line_no").alias("last_in_block"))
+        .withColumn("first_line_no", F.min("first_in_block").over(same_record))
+        .where("last_in_block > first_line_no")
     )
-    return files.records.join(materialize(repeated), [*CHUNK, "cells"]).where("line_no > first_line_no")
+    return files.records.join(materialize(repeated), ["file_name", BLOCK, "cells"]).where("line_no > first_line_no")
 
 
 def duplicate_records(files: CsvFiles) -> DataFrame:
     """Every repeat of a record, with its `occurrence`: 2 for the first repeat, and so on."""
-    repeats = materialize(_repeats(files).selectExpr("file_name", "line_no", "first_line_no", f"chunk as {BLOCK}"))
+    repeats = materialize(_repeats(files).select("file_name", "line_no", "first_line_no", BLOCK))
     return (
         Blocks(repeats, ["file_name", "first_line_no"], ["line_no"])
         .with_sum_before("earlier", F.lit(1))

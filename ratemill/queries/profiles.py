@@ -25,7 +25,8 @@ def profile_folder_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:
     """The type of every column of every CSV file."""
-    return column_types.infer_column_types(CsvFiles.read(spark, folder)).drop("chunks")
+    types = column_types.infer_column_types(CsvFiles.read(spark, folder))
+    return types.select("file_name", "position", "column_name", "n_values", "column_type")
 
 
 def parse_datetime_columns(spark: SparkSession, folder: str) -> DataFrame:

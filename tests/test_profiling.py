@@ -70,9 +70,9 @@ def test_a_time_named_column_is_converted_from_eight_dates_in_ten(spark):
     assert values(detect_datetimes(files), "position", "converted") == [(1, True), (2, False), (3, False), (4, None)]
 
 
-def test_copies_of_a_record_are_numbered_across_the_chunks_of_a_file(spark):
+def test_copies_of_a_record_are_numbered_across_the_blocks_of_a_file(spark):
     lines = ["n", *(str(line_no % 3 or line_no) for line_no in range(2, 40))]
-    files = one_file(lines, chunk_lines=4)
+    files = one_file(lines, block_lines=4)
     occurrences = [(n, lines.index(line) + 1, lines[:n].count(line)) for n, line in enumerate(lines, start=1)]
     assert values(duplicate_records(files).drop("file_name")) == [row for row in occurrences if row[2] > 1]
 
