@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.decimals import truncated_mean
 from ratemill.functions.validity import RateRule
-from ratemill.operators.relational import never_broadcast, union_all
+from ratemill.operators.relational import never_broadcast
 from ratemill.operators.selection import active_series
 from ratemill.operators.tariffs import (
     STANDARD_POLICY,
@@ -25,10 +25,12 @@ from ratemill.schemas import SOURCE_SCALE
 
 SERIES = ["currency", "series_key"]
 
+_AS_POINT = ["time_period as at", "zeroifnull(obs_value) as rate"]
+
 
 def source_points(observations: DataFrame, rule: RateRule = RateRule.PRESENT) -> DataFrame:
     """The observations that pass a validity rule, as points."""
-    return observations.where(rule.holds).selectExpr(*SERIES, "time_period as at", "zeroifnull(obs_value) as rate")
+    return observations.where(rule.holds).selectExpr(*SERIES, *_AS_POINT)
 
 
 def last_rate_dates(observations: DataFrame) -> DataFrame:
@@ -120,7 +122,9 @@ def tariff_rule_variants(
 ) -> DataFrame:
     """Each currency's tariff under several validity rules, and its `difference` from that under the first."""
     variant = ["currency", "variant_name"]
-    points = union_all(source_points(observations, r).withColumn("variant_name", F.lit(r.value)) for r in rules)
+    passed = F.array(*(F.when(rule.holds, rule.value) for rule in rules))
+    counted = observations.withColumn("variant_name", F.explode(passed)).where("variant_name is not null")
+    points = counted.selectExpr(*variant, *_AS_POINT)
     baseline = F.expr(f"max(if(variant_name = '{rules[0]}', tariff_rate, null))").over(Window.partitionBy("currency"))
     return latest_tariffs(points, variant, policy).select(
         *variant,

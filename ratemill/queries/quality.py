@@ -26,6 +26,11 @@ def audit_history(spark: SparkSession, folder: str, period: Period = LAST_FIVE_Y
     return audit.audit_history(*read_datasets(spark, folder, *_AUDITED), period).select(*audit.AUDIT_COLUMNS)
 
 
+def anomalies_per_currency(spark: SparkSession, folder: str, period: Period = LAST_FIVE_YEARS) -> DataFrame:
+    """The number of audit rows that aren't OK, which is what the jobs' gates go by."""
+    return audit.anomalies_per_currency(*read_datasets(spark, folder, *_AUDITED), period)
+
+
 def anomaly_summary(spark: SparkSession, folder: str, period: Period = LAST_FIVE_YEARS) -> DataFrame:
     """The audit's anomalies counted per status and currency."""
     return audit.anomaly_summary(audit_history(spark, folder, period))

@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratemill.context import Period
+from ratemill.context import ALL_DATES, Period
 from ratemill.operators import business_rates, selection, source_rates
+from ratemill.operators.history import known_rates
 from ratemill.operators.tariffs import STANDARD_POLICY, TariffPolicy
 from ratemill.plans.sql_views import register_views
 from ratemill.queries.defaults import LAST_MONTH_END, LAST_YEAR, TODAY, evening_run
@@ -78,6 +79,11 @@ def tracked_currencies(spark: SparkSession, folder: str) -> DataFrame:
     return selection.tracked_currencies(read_dataset(spark, folder, CURRENCIES))
 
 
+def tracked_source_rates(spark: SparkSession, folder: str, period: Period = ALL_DATES) -> DataFrame:
+    """The source rates of the tracked currencies under their business ids: what the history ought to hold."""
+    return known_rates(read_dataset(spark, folder, OBSERVATIONS), tracked_currencies(spark, folder), period)
+
+
 def currency_last_rate(spark: SparkSession, folder: str) -> DataFrame:
     """The last positive business rate of every tracked currency."""
     return business_rates.currency_last_rate(*read_datasets(spark, folder, CURRENCIES, RATE_HISTORY))

@@ -58,6 +58,10 @@ def test_one_scan_and_one_shuffle_suffice(plan_of, name):
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
 
 
+def test_all_rule_variants_share_one_scan(plan_of):
+    assert plan_of("tariff_rule_variants").count("FileScan") == 1
+
+
 def test_each_line_is_parsed_once(plan_of):
     assert plan_of("parse_feed_lines").count("from_csv(") == plan_of("check_landing_files").count("from_csv(") == 1
 
