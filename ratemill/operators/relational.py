@@ -1,7 +1,7 @@
 """General-purpose operators that stay balanced when one key holds much of the data."""
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -43,7 +43,9 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return _extreme_per_group(F.min, rows, keys, order)
 
 
-def _extreme_per_group(extreme, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _extreme_per_group(
+    extreme: Callable[[Column], Column], rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
     rest = [name for name in rows.columns if name not in (*keys, *order)]
     return rows.groupBy(*keys).agg(extreme(F.struct(*order, *rest)).alias("_row")).select(*keys, "_row.*")
 

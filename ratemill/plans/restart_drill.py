@@ -28,4 +28,6 @@ def run_with_stops[T](warehouse: Warehouse, job: Callable[[Warehouse], T], stops
             job(replace(warehouse, listener=stop_at(event, table_name)))
         except Stopped as stop:
             log.warning("Stopped with %s; starting again", stop)
+        else:
+            log.warning("The job ended before %s was %s, so that stop wasn't rehearsed", table_name, event)
     return job(warehouse)

@@ -5,10 +5,12 @@ import posixpath
 import uuid
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path that a path stands for."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
