@@ -10,6 +10,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 from ratemill.functions.dates import day_bucket
 
+LANES = 1024
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that one of them lacks is null there."""
@@ -59,6 +61,19 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to a lookup by key, dealing each key's rows into `LANES` lanes by the values of `spread_by`.
+
+    The lookup is copied only to lanes that have rows, so rare keys cost little and a hot key is split with or without
+    adaptive execution. `rows` is read twice and should be cheap to read. `how` is any join that keeps only its rows.
+    """
+    rows = rows.withColumn("_lane", F.pmod(F.xxhash64(*spread_by), F.lit(LANES)))
+    copies = rows.select(*keys, "_lane").distinct().join(lookup, list(keys))
+    return rows.join(copies, [*keys, "_lane"], how).drop("_lane")
+
+
 def never_broadcast(facts: DataFrame) -> DataFrame:
     """Mark the large side of a join. A few columns of well-compressed Parquet look far smaller than they are."""
     return facts.hint("merge")

@@ -2,6 +2,7 @@
 
 import json
 import posixpath
+import re
 import uuid
 from typing import Any
 
@@ -21,6 +22,11 @@ def as_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toUri().toASCIIString()
 
 
+def as_glob(path: str) -> str:
+    """A glob that matches only this path, whatever characters it has. Spark's readers take every path as a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, target = _resolve(spark, path)
     return system.exists(target)
