@@ -14,26 +14,22 @@ _QUOTED = '(?:"[^"]*")++'
 _FIELD = f'(?>{_QUOTED}|[^,"]*)'
 _IS_CSV = rf'\A(?>[^"]*)(?:(?<![^,]){_QUOTED}(?![^,])[^"]*)*+\z'
 
-# Spark's parser fails outright on more fields than this, and takes a blank line for a record of nulls.
-_PARSER_FIELD_LIMIT = 20480
-_MISFIT = "_misfit"
 # The parser always has a second escape character, NUL by default. No line holds a line feed.
-_PARSER_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": "\n", "columnNameOfCorruptRecord": _MISFIT}
+_PARSER_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": "\n"}
 
 
 def csv_record(line: str, names: Sequence[str]) -> Column:
     """A struct of a line's unquoted fields, null where empty. Test it with `is_malformed` first."""
-    text = F.col(line)
-    has_layout = text.rlike(rf"\A(?:{_FIELD},){{{len(names) - 1}}}{_FIELD}\z")
-    parser_can_count = F.octet_length(text).between(1, _PARSER_FIELD_LIMIT - 1)
-    can_parse = F.when(parser_can_count, text.rlike(_IS_CSV)).otherwise(has_layout)
-    schema = ", ".join(f"{name} string" for name in [*names, _MISFIT])
-    return F.when(can_parse, F.from_csv(text, schema, _PARSER_OPTIONS))
+    has_layout = F.col(line).rlike(rf'\A(?:[^,"]*,|{_QUOTED},){{{len(names) - 1}}}+{_FIELD}\z')
+    # The parser drops a byte order mark from the first line of a task, and skips blank lines. A field in front
+    # keeps it from seeing either.
+    schema = ", ".join(f"{name} string" for name in ["_guard", *names])
+    return F.when(has_layout, F.from_csv(F.concat(F.lit(","), line), schema, _PARSER_OPTIONS))
 
 
 def is_malformed(record: str) -> Column:
     """Whether a `csv_record` came from a line that isn't CSV or has too few or too many fields."""
-    return F.expr(f"{record} is null or {record}.{_MISFIT} is not null")
+    return F.isnull(record)
 
 
 def csv_fields(line: str) -> Column:

@@ -140,3 +140,10 @@ def test_every_catalog_line_is_loaded_or_rejected(warehouse, tmp_path):
         (6, "MALFORMED"),
     ]
     assert setup.load_series_catalog(warehouse, "nowhere")["outcome"] == "ALREADY_LOADED"
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_a_byte_order_mark_stays_in_its_field_wherever_a_task_starts(spark, partitions):
+    marked = build.landed_file(1, "AAA", FRIDAY, ["\ufeff" + feed_line("AAA", FRIDAY, 1)] * 14)
+    lines = build.landing(marked).lines.repartition(partitions)
+    assert values(good_lines(lines), "series_key") == ["\ufeff" + key_of("AAA")] * 14
