@@ -32,7 +32,7 @@ def copy_to_folder(url: str, folder: str, file_name: str, timeout: float) -> tup
     """Stream `url` into a file, byte for byte, and return its numbers of lines and bytes.
 
     `url` is a web address or a file in a mirror folder. The file takes its name only once it is complete, so
-    a failed or repeated attempt never leaves half a file to be loaded.
+    a failed, cut-off or repeated attempt never leaves half a file to be loaded.
     """
     if "/" in file_name:
         raise ValueError(f"{file_name!r} is not a plain file name")
@@ -42,6 +42,7 @@ def copy_to_folder(url: str, folder: str, file_name: str, timeout: float) -> tup
     line_count = byte_count = 0
     ends_mid_line = False
     with _open_source(url, timeout) as source:
+        announced = getattr(source, "length", None)
         target = system.open_output_stream(draft, compression=None)
         try:
             with target:
@@ -52,6 +53,9 @@ def copy_to_folder(url: str, folder: str, file_name: str, timeout: float) -> tup
                     line_count += chunk.count(b"\n")
                     byte_count += len(chunk)
                     ends_mid_line = not chunk.endswith(b"\n")
+            # A connection that closes early just looks like the end of the body.
+            if announced not in (None, byte_count):
+                raise ConnectionError(f"Got {byte_count} of the {announced} bytes that were announced")
             system.move(draft, f"{path}/{file_name}")
         except BaseException:
             system.delete_file(draft)

@@ -3,6 +3,8 @@
 import io
 from datetime import date
 from decimal import Decimal
+from http.client import HTTPResponse, IncompleteRead
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -94,6 +96,28 @@ def test_a_download_that_runs_out_of_time_leaves_no_file(tmp_path, monkeypatch):
     assert [path.name for path in tmp_path.iterdir()] == ["fast.csv"]
 
 
+@pytest.mark.parametrize(
+    ("reply", "error"),
+    [
+        (b"Content-Length: 8\r\n\r\na\nb\n", ConnectionError),
+        (b"Content-Length: 8\r\n\r\n", ConnectionError),
+        (b"Transfer-Encoding: chunked\r\n\r\n4\r\na\nb\n\r\n", IncompleteRead),
+    ],
+)
+def test_a_cut_off_download_fails_and_leaves_the_earlier_file(tmp_path, monkeypatch, reply, error):
+    def fetch(rest: bytes) -> tuple[int, int]:
+        # A reply made up for the test and read from memory.
+        response = HTTPResponse(SimpleNamespace(makefile=lambda mode: io.BytesIO(b"HTTP/1.1 200 OK\r\n" + rest)))
+        response.begin()
+        monkeypatch.setattr("urllib.request.urlopen", lambda url, timeout: response)
+        return transfer.copy_to_folder("https://rates.example/series", str(tmp_path), "rates.csv", timeout=60)
+
+    assert fetch(b"Content-Length: 6\r\n\r\nwhole\n") == (1, 6)
+    with pytest.raises(error):
+        fetch(reply)
+    assert [(path.name, path.read_text()) for path in tmp_path.iterdir()] == [("rates.csv", "whole\n")]
+
+
 def test_the_codelist_takes_each_codes_first_name_once(warehouse, tmp_path):
     # The cut-off document and the odd ids are made up for the test.
     documents = [
