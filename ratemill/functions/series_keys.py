@@ -1,6 +1,8 @@
 """Series keys: `EXR.<frequency>.<currency>.<base currency>.<rate type>.<suffix>`."""
 
 import re
+from itertools import product, takewhile
+from os.path import commonprefix
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,4 +20,9 @@ def matches_pattern(key: str, pattern: str) -> Column:
         raise ValueError(f"A key pattern has {DIMENSIONS} dot-separated parts: {pattern!r}")
     accepted = ("|".join(map(re.escape, part.split("+"))) if part else "[^.]*" for part in dimensions)
     whole_key = r"\A" + re.escape(DATAFLOW) + r"\.".join(f"(?:{part})" for part in accepted) + r"\z"
-    return F.col(key).rlike(whole_key)
+    # A scan can skip data by the plain conditions on the pattern's fixed start, but not by a regular expression.
+    fixed = [part.split("+") for part in takewhile(bool, dimensions)]
+    starts = [DATAFLOW + "".join(f"{part}." for part in parts) for parts in product(*fixed)]
+    if len(fixed) == DIMENSIONS:
+        return F.col(key).isin([start.removesuffix(".") for start in starts])
+    return F.col(key).startswith(commonprefix(starts)) & F.col(key).rlike(whole_key)
