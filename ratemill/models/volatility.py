@@ -10,97 +10,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.functions.validity import RateRule
-from ratemill.operators.blocks import BLOCK, BLOCKS_PRESENT, Blocks, blocks_present, join_by_block
-from ratemill.operators.relational import union_all
 from ratemill.operators.source_rates import source_points
-from ratemill.sources.scratch import materialize
 
-# The most returns of one currency that a task clips in memory: some forty years of working days.
-IN_TASK_RETURNS = 10_000
+_FIGURES = "n_returns bigint, n_dropped bigint, rounds int, raw_volatility double, volatility double"
 
 
-def log_returns(observations: DataFrame) -> DataFrame:
-    """The logarithm of each positive rate over the currency's one before, whatever the gap."""
-    rates = source_points(observations, RateRule.POSITIVE).selectExpr("currency", "at", "double(rate) as rate")
-    return (
-        Blocks.by_calendar(rates, ["currency"], "at")
-        .with_max_before("previous", F.struct("at", "rate"))
-        .where("previous is not null")
-        .selectExpr("currency", BLOCK, "ln(rate / previous.rate) as change")
-    )
-
-
-def clipped_volatility(
-    observations: DataFrame, deviations: float = 3.5, min_returns: int = 20, in_task_returns: int = IN_TASK_RETURNS
-) -> DataFrame:
+def clipped_volatility(observations: DataFrame, deviations: float = 3.5, min_returns: int = 20) -> DataFrame:
     """Each currency's standard deviation of returns before and after clipping.
 
-    A currency with at most `in_task_returns` returns is finished in one step inside a task. Larger ones are
-    never gathered: each of their passes is a distributed aggregate.
+    A return is the logarithm of a positive rate over the currency's one before, whatever the gap. A currency has at
+    most one rate per calendar day, so its rates fit one task however large the table is.
     """
-    returns = materialize(log_returns(observations))
-    raw = materialize(_moments(returns, "currency").where(F.col("n_kept") >= min_returns))
-    fits_task = F.col("n_kept") <= in_task_returns
-    clipped = [
-        _clip_in_tasks(join_by_block(returns, raw.where(fits_task), ["currency"], "left_semi"), deviations),
-        *_clip_by_aggregates(returns, raw.where(~fits_task), deviations),
-    ]
-    return (
-        raw.selectExpr("currency", "n_kept as n_returns", "volatility as raw_volatility")
-        .join(union_all(clipped), "currency")
-        .withColumn("n_dropped", F.expr("n_returns - n_kept"))
-        .selectExpr("currency", "n_returns", "n_dropped", "passes as rounds", "raw_volatility", "volatility")
-    )
-
-
-def _moments(returns: DataFrame, *keys: str) -> DataFrame:
-    return returns.groupBy(*keys).agg(
-        F.count("*").alias("n_kept"),
-        F.avg("change").alias("mean"),
-        F.stddev("change").alias("volatility"),
-        blocks_present(),
-    )
-
 
-def _clip_in_tasks(returns: DataFrame, deviations: float) -> DataFrame:
-    def clip(kept: np.ndarray) -> tuple[int, int, float]:
+    def clip(rates: np.ndarray) -> tuple[int, int, int, float, float]:
+        kept = returns = np.log(rates[1:] / rates[:-1])
         passes = 0
         while True:
             spread = kept.std(ddof=1)
             aberrant = np.abs(kept - kept.mean()) > deviations * spread
             if spread == 0 or not aberrant.any():
-                return len(kept), passes, spread
+                return len(returns), len(returns) - len(kept), passes, returns.std(ddof=1), spread
             kept, passes = kept[~aberrant], passes + 1
 
-    @F.pandas_udf("n_kept bigint, passes int, volatility double")
-    def clip_each(changes: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(clip, changes), columns=["n_kept", "passes", "volatility"])
+    @F.pandas_udf(_FIGURES)
+    def clip_each(series: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(clip, series))
 
-    gathered = returns.groupBy("currency").agg(F.sort_array(F.collect_list("change")).alias("changes"))
-    return gathered.withColumn("clipped", clip_each("changes")).select("currency", "clipped.*")
-
-
-def _clip_by_aggregates(returns: DataFrame, moments: DataFrame, deviations: float) -> list[DataFrame]:
-    """The results of the currencies in `moments`, one frame for those that settle in each pass.
-
-    What is kept is always the returns between two limits, so a pass writes only one row per currency.
-    """
-    if moments.isEmpty():
-        return []
-    returns = materialize(join_by_block(returns, moments, ["currency"], "left_semi"))
-    reach = f"{deviations}D * nullif(volatility, 0)"
-    unsettled = moments.withColumns({"lowest": F.lit(-np.inf), "highest": F.lit(np.inf)})
-    settled = []
-    while not unsettled.isEmpty():
-        limits = unsettled.selectExpr(
-            "currency",
-            BLOCKS_PRESENT,
-            "n_kept as n_before",
-            f"greatest(lowest, mean - {reach}) as lowest",
-            f"least(highest, mean + {reach}) as highest",
-        )
-        kept = join_by_block(returns, limits, ["currency"]).where("change between lowest and highest")
-        moments = materialize(_moments(kept, "currency", "n_before", "lowest", "highest"))
-        settled.append(moments.where("n_kept = n_before").withColumn("passes", F.lit(len(settled))))
-        unsettled = moments.where("n_kept < n_before")
-    return settled
+    in_order = F.sort_array(F.collect_list(F.struct("at", F.col("rate").cast("double").alias("rate"))))["rate"]
+    gathered = source_points(observations, RateRule.POSITIVE).groupBy("currency").agg(in_order.alias("rates"))
+    clipped = gathered.where(F.size("rates") > min_returns).withColumn("clipped", clip_each("rates"))
+    return clipped.select("currency", "clipped.*")

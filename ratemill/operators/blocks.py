@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratemill.functions.dates import day_bucket
-from ratemill.operators.relational import top_per_group, union_all
+from ratemill.operators.relational import LANES, top_per_group, union_all
 from ratemill.sources.scratch import materialize
 
 BLOCK = "_block"
@@ -140,13 +140,19 @@ class Blocks:
 
 
 def blocks_present() -> Column:
-    """An aggregate that lists a group's blocks, for `join_by_block`."""
-    return F.collect_set(BLOCK).alias(BLOCKS_PRESENT)
+    """An aggregate for `join_by_block`: the first and last of the lanes that a group's blocks are dealt into."""
+    return F.array(F.min(_lane()), F.max(_lane())).alias(BLOCKS_PRESENT)
 
 
 def join_by_block(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join blocked rows to their group's row in `groups`, which is copied to each of its `blocks_present`."""
-    return rows.join(groups.withColumn(BLOCK, F.explode(BLOCKS_PRESENT)).drop(BLOCKS_PRESENT), [*keys, BLOCK], how)
+    """Join blocked rows to their group's row in `groups`, which is copied to each lane of its `blocks_present`."""
+    lanes = F.sequence(F.col(BLOCKS_PRESENT)[0], F.col(BLOCKS_PRESENT)[1])
+    copies = groups.withColumn("_lane", F.explode(lanes)).drop(BLOCKS_PRESENT)
+    return rows.withColumn("_lane", _lane()).join(copies, [*keys, "_lane"], how).drop("_lane")
+
+
+def _lane() -> Column:
+    return F.pmod(BLOCK, F.lit(LANES))
 
 
 def _before(window: WindowSpec) -> WindowSpec:

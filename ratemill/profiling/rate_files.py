@@ -4,15 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.operators.quantiles import describe_values
-from ratemill.schemas import SOURCE_RATE
 from ratemill.sources.feed import good_lines
 from ratemill.sources.scratch import materialize
 
 TAIL_AND_QUARTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
-# Below this size a source rate has at most 15 digits, so a double identifies it.
-_EXACT_AS_DOUBLE = 10**9
-
 
 def profile_rate_files(lines: DataFrame) -> DataFrame:
     """Per file: the period covered, empty and repeated observations, and the size of its rates."""
@@ -34,25 +30,18 @@ def estimate_rate_quantiles(lines: DataFrame, accuracy: int = 1000) -> DataFrame
     """Per series: the exact count and range of its delivered rates, and estimated tails and quartiles.
 
     Each estimate is a delivered rate whose place is off by at most one in `accuracy` values. The sketch works
-    in doubles, so rates too long for one are looked up again in a second pass.
+    in doubles, which can't hold every rate, so each estimate is then looked up among its series' distinct rates.
     """
-    rates = good_lines(lines).where("obs_value is not null").select("series_key", "obs_value")
-    guesses = F.percentile_approx(F.col("obs_value").cast("double"), list(TAIL_AND_QUARTILES.values()), accuracy)
-    sketched = materialize(
-        rates.groupBy("series_key").agg(
-            F.count("*").alias("n_values"),
-            F.min("obs_value").alias("min_value"),
-            F.max("obs_value").alias("max_value"),
-            guesses.alias("guesses"),
-        )
-    )
-    exact = sketched.columns[:-1]
-    places = list(enumerate(TAIL_AND_QUARTILES))
-    is_long = F.expr(f"greatest(-min_value, max_value) >= {_EXACT_AS_DOUBLE}")
-    estimates = sketched.where(~is_long).selectExpr(
-        *exact, *(f"cast(guesses[{place}] as {SOURCE_RATE}) as {name}" for place, name in places)
+    rates = materialize(good_lines(lines).where("obs_value is not null").select("series_key", "obs_value"))
+    rates = rates.withColumn("guess", F.col("obs_value").cast("double"))
+    exact = {"n_values": F.count("*"), "min_value": F.min("obs_value"), "max_value": F.max("obs_value")}
+    guesses = F.percentile_approx("guess", list(TAIL_AND_QUARTILES.values()), accuracy).alias("guesses")
+    sketched = rates.groupBy("series_key").agg(*(figure.alias(name) for name, figure in exact.items()), guesses)
+    delivered = rates.groupBy("series_key", "guess").agg(F.min("obs_value").alias("rate"))
+    estimates = (f"min(if(place = {place}, rate, null)) as {name}" for place, name in enumerate(TAIL_AND_QUARTILES))
+    return (
+        sketched.select("series_key", *exact, F.posexplode("guesses").alias("place", "guess"))
+        .join(delivered, ["series_key", "guess"])
+        .groupBy("series_key", *exact)
+        .agg(*map(F.expr, estimates))
     )
-    if sketched.where(is_long).isEmpty():
-        return estimates
-    looked_up = (F.expr(f"min(if(double(obs_value) = guesses[{place}], obs_value, null))") for place, _ in places)
-    return estimates.union(rates.join(sketched.where(is_long), "series_key").groupBy(*exact).agg(*looked_up))

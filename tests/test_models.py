@@ -43,14 +43,13 @@ def clip_by_hand(rates: list[float]) -> tuple:
         kept, passes = remaining, passes + 1
 
 
-@pytest.mark.parametrize("in_task_returns", [1000, 25])
-def test_clipping_in_tasks_and_by_aggregates_equals_a_plain_loop(in_task_returns):
+def test_clipping_equals_a_plain_loop():
     draw = np.random.default_rng(5)
     rates = {"WILD": walk(0.004 * draw.standard_t(2, 300)), "PEG": [2.0] * 40, "JUST": walk(draw.normal(0, 0.01, 21))}
     rates["WILD"][50:53] = [None, 0, -3]
     rates["WILD"][100] *= 10
     rows = observed(rates | {"SHORT": [1.0, 2.0] * 10})
-    found = values(clipped_volatility(frame(OBSERVATIONS, rows), in_task_returns=in_task_returns))
+    found = values(clipped_volatility(frame(OBSERVATIONS, rows)))
     assert [row[0] for row in found] == sorted(rates)
     assert found[-1][3] > 2
     for code, *figures in found:
