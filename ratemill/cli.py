@@ -4,22 +4,27 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
 from ratemill.context import FIRST_RATE_DATE, Period, Run
-from ratemill.plans import daily, history, publishing, reloads, reports, setup, snapshots
+from ratemill.operators.source_rates import lookup_last_rate_dates
+from ratemill.plans import daily, diagnostics, history, onboarding, publishing, reloads, reports, setup, snapshots
 from ratemill.plans.downloads import download_or_fail
 from ratemill.plans.journal import log
 from ratemill.plans.sql_views import register_views
+from ratemill.profiling.csv_files import CsvFiles
+from ratemill.profiling.typed_files import typed_duplicates, typed_records
 from ratemill.queries.index import QUERIES
 from ratemill.schemas import CURRENCIES, OBSERVATIONS, RATE_HISTORY, RATE_SERIES, SETUP_REQUESTS, STORED_TABLES
 from ratemill.session import build_session
 from ratemill.sources.datasets import has_dataset
 from ratemill.sources.download import series_requests
+from ratemill.sources.feed import inspect_lines, rejected_lines
 from ratemill.sources.landing import Landing, pack_new_files, read_landing
-from ratemill.sources.warehouse import Warehouse
+from ratemill.sources.warehouse import DEFAULT_BUCKETS, Warehouse
 
 Arguments = argparse.Namespace
 Command = Callable[[Warehouse, Run, Arguments], object]
@@ -29,7 +34,8 @@ _ARGUMENTS = {
     "landing": {"help": "the landing folder"},
     "folder": {"help": "the folder to read"},
     "requests": {"help": "a Parquet dataset of setup requests"},
-    "file_name": {"help": "a rate file in the landing folder"},
+    "file_name": {"help": "the name of a file in that folder"},
+    "series_keys": {"nargs": "+", "metavar": "series_key", "help": "a whole key, such as EXR.D.USD.EUR.SP00.A"},
     "statement": {"help": "a SQL query over the stored tables and the rate views"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of the queries below"},
     "data_url": {"help": "the address that series keys are appended to"},
@@ -41,7 +47,9 @@ _ARGUMENTS = {
     "--end": {**_DATE, "help": "the last day of the period; open by default"},
     "--dry-run": {"action": "store_true", "help": "show the rows and write nothing"},
     "--per-currency": {"action": "store_true", "help": "hold back only the currencies that have anomalies"},
-    "--versions-kept": {"type": int, "default": 7, "help": "how many versions of each table stay readable"},
+    "--empty-as-zero": {"action": "store_true", "help": "load empty rates as 0 instead of null"},
+    "--duplicates": {"action": "store_true", "help": "give only the rows that repeat an earlier one"},
+    "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "how many partitions the observations get"},
     "--lookback-years": {"type": int, "default": reports.LOOKBACK_YEARS, "help": "how far back to audit"},
 }
 _COMMANDS: list[tuple[Command, Sequence[str]]] = []
@@ -58,16 +66,21 @@ def _command(*arguments: str) -> Callable[[Command], Command]:
 
 
 def _landing(warehouse: Warehouse, args: Arguments) -> Landing:
-    return read_landing(warehouse.spark, args.landing, warehouse.read(RATE_SERIES))
+    return read_landing(warehouse.spark, args.landing, warehouse.read(RATE_SERIES), args.empty_as_zero)
+
+
+def _requests(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    return warehouse.spark.read.schema(SETUP_REQUESTS.columns).parquet(args.requests)
 
 
 def _period(args: Arguments) -> Period:
     return Period(args.start, args.end)
 
 
-@_command("--adopt")
+@_command("--adopt", "--buckets")
 def init(warehouse: Warehouse, run: Run, args: Arguments) -> object:
     """Create the missing tables and add the starter currencies."""
+    warehouse = replace(warehouse, buckets=args.buckets)
     for spec in STORED_TABLES:
         if args.adopt and has_dataset(warehouse.spark, args.adopt, spec) and warehouse.table(spec).is_empty():
             warehouse.adopt(args.adopt, spec)
@@ -78,15 +91,21 @@ def init(warehouse: Warehouse, run: Run, args: Arguments) -> object:
 @_command("requests")
 def seed(warehouse: Warehouse, run: Run, args: Arguments) -> object:
     """Add requested series and currencies."""
-    requests = warehouse.spark.read.schema(SETUP_REQUESTS.columns).parquet(args.requests)
+    requests = _requests(warehouse, args)
     return [setup.seed_series(warehouse, run, requests), setup.seed_currencies(warehouse, run, requests)]
 
 
-@_command("landing", "--service", "--connections")
+@_command("requests", "landing")
+def onboard(warehouse: Warehouse, run: Run, args: Arguments) -> object:
+    """Add requested series and currencies, and take the new ones with their whole past to published rates."""
+    return onboarding.onboard(warehouse, run, _requests(warehouse, args), args.landing)
+
+
+@_command("landing", "--service", "--connections", "--empty-as-zero")
 def ingest(warehouse: Warehouse, run: Run, args: Arguments) -> object:
     """Run the daily source job."""
     service = daily.Service(*args.service, args.connections) if args.service else None
-    return daily.ingest_daily(warehouse, run, args.landing, service=service)
+    return daily.ingest_daily(warehouse, run, args.landing, service=service, empty_as_zero=args.empty_as_zero)
 
 
 @_command()
@@ -108,19 +127,25 @@ def pack(warehouse: Warehouse, run: Run, args: Arguments) -> object:
     return {"files_packed": pack_new_files(warehouse.spark, args.landing, warehouse.read(RATE_SERIES))}
 
 
-@_command("landing")
+@_command("landing", "--empty-as-zero")
 def append(warehouse: Warehouse, run: Run, args: Arguments) -> object:
     """Load only the days after each series' last published rate."""
     return reloads.append_new_observations(warehouse, _landing(warehouse, args))
 
 
-@_command("landing")
+@_command("landing", "--empty-as-zero")
 def replay(warehouse: Warehouse, run: Run, args: Arguments) -> object:
     """Load the files that were downloaded for one period, leaving the other dates alone."""
     return reloads.replay_periods(warehouse, _landing(warehouse, args))
 
 
-@_command("landing", "file_name")
+@_command("landing", "--empty-as-zero")
+def rebuild(warehouse: Warehouse, run: Run, args: Arguments) -> object:
+    """Write the observations anew from all full and partial downloads in the landing folder."""
+    return reloads.rebuild_from_archive(warehouse, _landing(warehouse, args))
+
+
+@_command("landing", "file_name", "--empty-as-zero")
 def roll_back(warehouse: Warehouse, run: Run, args: Arguments) -> object:
     """Replace one series by one of its landed files."""
     landing = _landing(warehouse, args)
@@ -174,10 +199,41 @@ def profile(warehouse: Warehouse, run: Run, args: Arguments) -> object:
     return reports.profile_folder(warehouse, args.folder)
 
 
-@_command("--versions-kept")
-def unused(warehouse: Warehouse, run: Run, args: Arguments) -> object:
-    """List the data folders that only old table versions need."""
-    return {name: warehouse.table(name).unused_folders(max(args.versions_kept, 1)) for name in warehouse.table_names()}
+@_command("folder", "file_name", "--duplicates")
+def typed(warehouse: Warehouse, run: Run, args: Arguments) -> object:
+    """Read one CSV file of a folder as a table with inferred types and converted dates."""
+    read = typed_duplicates if args.duplicates else typed_records
+    return read(CsvFiles.read(warehouse.spark, args.folder), args.file_name)
+
+
+@_command("series_keys")
+def last_rate_date(warehouse: Warehouse, run: Run, args: Arguments) -> object:
+    """Give the date of each named series' last published rate, or null."""
+    return lookup_last_rate_dates(warehouse.read(OBSERVATIONS), args.series_keys)
+
+
+@_command("--start")
+def blockers(warehouse: Warehouse, run: Run, args: Arguments) -> object:
+    """Explain a skipped publish: the anomalies up to the run date that no merge can clear."""
+    return diagnostics.publish_blockers(warehouse, Period(args.start, run.today))
+
+
+@_command()
+def behind_watermark(warehouse: Warehouse, run: Run, args: Arguments) -> object:
+    """List the revisions and holes that are too old for the daily sync."""
+    return diagnostics.changes_behind_watermark(warehouse)
+
+
+@_command()
+def missed_snapshots(warehouse: Warehouse, run: Run, args: Arguments) -> object:
+    """List the month ends before the run date that lack a snapshot."""
+    return diagnostics.missed_snapshots(warehouse, run.today)
+
+
+@_command("landing")
+def bad_lines(warehouse: Warehouse, run: Run, args: Arguments) -> object:
+    """List the landed lines that can't be loaded, with their reasons."""
+    return rejected_lines(inspect_lines(read_landing(warehouse.spark, args.landing).lines))
 
 
 @_command("statement")
@@ -220,13 +276,15 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
+    if args.command is query and (args.today or args.user):
+        parser.error("ready-made queries have a fixed date and user; the other commands take --today and --user")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     run = Run(**{name: value for name in ("today", "user", "run_id") if (value := getattr(args, name))})
     log.info("run id: %s", run.run_id)
 
     warehouse = Warehouse(build_session(), args.warehouse)
-    if args.command not in (init, profile, query) and not warehouse.table_names():
+    if args.command not in (init, profile, typed, query) and not warehouse.table_names():
         parser.error(f"{args.warehouse} has no tables; check the path or run init")
     result = args.command(warehouse, run, args)
     if not isinstance(result, DataFrame):

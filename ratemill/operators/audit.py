@@ -11,7 +11,7 @@ from ratemill.functions.dates import end_of_day, midnight
 from ratemill.functions.decimals import fits_business_rate, inverse_rate
 from ratemill.functions.validity import is_tracked
 from ratemill.operators.history import HISTORY_KEY, as_history_rows, known_rates
-from ratemill.operators.relational import last_per_group, never_broadcast, union_all
+from ratemill.operators.relational import last_per_group, union_all
 from ratemill.operators.selection import tracked_currencies
 from ratemill.schemas import SOURCE_SCALE
 
@@ -99,7 +99,7 @@ def strict_audit(observations: DataFrame, currencies: DataFrame, history: DataFr
     expected = expected.withColumn("valid_from", midnight("time_period"))
     true_inverse = inverse_rate("obs_value", SOURCE_SCALE, result_type="decimal(19,12)")
     return (
-        expected.join(never_broadcast(history), HISTORY_KEY)
+        expected.join(history, HISTORY_KEY)
         .select(
             "history_id",
             "currency",
@@ -136,7 +136,7 @@ def changes_behind_watermark(
 def publish_blockers(observations: DataFrame, currencies: DataFrame, history: DataFrame, period: Period) -> DataFrame:
     """Per currency and `cause`, the anomalies that would remain if the period were merged."""
     incoming = as_history_rows(known_rates(observations, currencies, period)).select(*HISTORY_KEY, "rate")
-    untouched = history.join(never_broadcast(incoming), HISTORY_KEY, "left_anti")
+    untouched = history.join(incoming, HISTORY_KEY, "left_anti")
     merged = union_all([untouched, incoming.withColumn("history_id", F.lit(0))])
     cause = f"""case when not {fits_business_rate("source_value")} then 'OVERFLOW'
                      when rate_date <> cast(date(rate_date) as timestamp_ntz) then 'NOT_MIDNIGHT'

@@ -12,8 +12,8 @@ from ratemill.operators.tariffs import (
     TARIFF_COLUMNS,
     TariffPolicy,
     latest_points,
+    latest_tariffs,
     stable_rates_only,
-    tariffs_at,
 )
 from ratemill.schemas import BUSINESS_SCALE
 
@@ -24,16 +24,11 @@ def _business_points(history: DataFrame) -> DataFrame:
     return history.where("rate > 0").selectExpr("currency_id", "valid_from as at", "rate")
 
 
-def _tracked_anchors(currencies: DataFrame, history: DataFrame) -> DataFrame:
-    anchors = latest_points(_business_points(history), ["currency_id"])
-    return tracked_currencies(currencies).join(anchors, "currency_id")
-
-
 def currency_last_rate(currencies: DataFrame, history: DataFrame) -> DataFrame:
     """The last positive rate of each tracked currency that has one."""
-    return _tracked_anchors(currencies, history).withColumnsRenamed(
-        {"asof_date": "last_rate_date", "last_known_rate": "last_rate_value"}
-    )
+    anchors = latest_points(_business_points(history), ["currency_id"])
+    last_rates = anchors.withColumnsRenamed({"asof_date": "last_rate_date", "last_known_rate": "last_rate_value"})
+    return tracked_currencies(currencies).join(last_rates, "currency_id")
 
 
 def sync_watermark(currencies: DataFrame, history: DataFrame) -> DataFrame:
@@ -47,8 +42,8 @@ def currency_tariff_rates(
     currencies: DataFrame, history: DataFrame, policy: TariffPolicy = STANDARD_POLICY
 ) -> DataFrame:
     """The tariff of each tracked currency at its last positive rate, with the stable rates behind it."""
-    priced = tariffs_at(_tracked_anchors(currencies, history), _business_points(history), ["currency_id"], policy)
-    return priced.select(
+    priced = latest_tariffs(_business_points(history), ["currency_id"], policy)
+    return priced.join(tracked_currencies(currencies), "currency_id").select(
         "currency_id", "currency", "asof_date", *TARIFF_COLUMNS, "last_known_rate", *policy.stable_columns
     )
 

@@ -1,26 +1,24 @@
-"""Judging landed rate files and turning the sound ones into observations.
+"""Judging landed rate files, and working out what the sound ones would change.
 
 A file is *sound* if loading it would break no constraint: every data line is good, belongs to the file's
 configured series, and has a date that is neither twice in the file nor stored under another series.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.operators.blocks import Blocks
-from ratemill.operators.ids import assign_ids
-from ratemill.operators.relational import last_per_group, never_broadcast
+from ratemill.functions.dates import day_bucket
+from ratemill.operators.blocks import BLOCK_DAYS, Blocks
+from ratemill.operators.relational import last_per_group, salted_join
 from ratemill.operators.selection import active_series
-from ratemill.sources.feed import good_lines, inspect_lines
-from ratemill.sources.landing import Landing
+from ratemill.sources.feed import good_lines
+from ratemill.sources.landing import Landing, with_files
 from ratemill.sources.scratch import materialize
 
 FILE_ORDER = ["file_date", "file_id"]
 FAULT_COUNTS = ["bad_lines", "foreign_lines", "repeated_lines", "clashing_lines"]
-
-_CHUNK_LINES = 1024
+FILE_PERIOD = ["start_period", "end_period"]
+IN_FILE_PERIOD = "(time_period between coalesce(start_period, time_period) and coalesce(end_period, time_period))"
 
 
 def of_active_series(files: DataFrame, series: DataFrame) -> DataFrame:
@@ -32,8 +30,14 @@ def newest_files(files: DataFrame) -> DataFrame:
     return last_per_group(files, ["series_key"], FILE_ORDER)
 
 
-def judge_files(landing: Landing, series: DataFrame, observations: DataFrame) -> DataFrame:
-    """Add to each file its number of `data_lines`, its four fault counts and `is_sound`.
+def with_series(observations: DataFrame, per_series: DataFrame, how: str = "inner") -> DataFrame:
+    """Join observations to facts about their `series_key`, spreading a large series over many tasks."""
+    spread_by = ["currency", day_bucket("time_period", BLOCK_DAYS)]
+    return salted_join(observations, per_series, ["series_key"], spread_by, how)
+
+
+def judge_files(files: DataFrame, inspected: DataFrame, series: DataFrame, observations: DataFrame) -> DataFrame:
+    """Add to each file its number of `data_lines`, its four fault counts and `is_sound`, given its inspected lines.
 
     One pass tallies a file's lines both by series and by day. Only the tallies are joined, so neither a huge
     file nor a line repeated without end weighs on a single task.
@@ -41,12 +45,11 @@ def judge_files(landing: Landing, series: DataFrame, observations: DataFrame) ->
     by_series, by_day = ["file_id", "currency", "line_key"], ["file_id", "currency", "time_period"]
     stored = observations.selectExpr("currency", "time_period", "series_key as stored_key")
     tallies = (
-        inspect_lines(landing.lines)
-        .withColumnRenamed("series_key", "line_key")
+        inspected.withColumnRenamed("series_key", "line_key")
         .groupingSets([by_series, by_day], *by_series, "time_period")
         .agg(F.count("*").alias("lines"), (F.grouping("line_key") == 0).alias("by_series"))
         .where("by_series or time_period is not null")
-        .join(never_broadcast(stored), ["currency", "time_period"], "left")
+        .join(stored, ["currency", "time_period"], "left")
         .groupBy(*by_series, "by_series", "stored_key")
         .agg(F.sum("lines").alias("lines"), F.count("*").alias("days"))
     )
@@ -59,39 +62,43 @@ def judge_files(landing: Landing, series: DataFrame, observations: DataFrame) ->
     }
     return (
         tallies.join(series.selectExpr("currency", "series_key as configured_key"), "currency", "left")
-        .join(landing.files, "file_id", "right")
-        .groupBy(*landing.files.columns)
+        .join(files, "file_id", "right")
+        .groupBy(*files.columns)
         .agg(*(F.expr(f"sum({lines}) as {name}") for name, lines in counted.items()))
         .withColumn("is_sound", F.expr(f"{' + '.join(FAULT_COUNTS)} = 0"))
     )
 
 
-def file_observations(landing: Landing, last_id: int, carry: Sequence[str] = ()) -> DataFrame:
-    """The data lines of sound files as observations, with ids above `last_id` and their `source_file_id`.
+def deciding_rows(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows that are left once each file, from oldest to newest, has replaced the period that it was asked for.
 
-    `carry` names further columns of the files to pass on. Ids are handed out to chunks of a file and not to
-    single lines, so the lines need no shuffle of their own, and a huge file is joined in many tasks.
+    The newest file whose period covers a day decides it. Periods are cut into years, where those of many files
+    coincide and collapse, before they are cut into days. No row is ever paired with all the files of its series.
     """
-    chunk = ["file_id", "chunk"]
-    lines = landing.lines.withColumn("chunk", F.expr(f"line_no div {_CHUNK_LINES}"))
-    chunks = lines.select(*chunk).distinct().join(landing.files.select("file_id", *carry), "file_id")
-    slots = materialize(assign_ids(chunks, "slot", chunk, after=0))
-    new_id = F.expr(f"{max(last_id, 0)} + slot * {_CHUNK_LINES} + line_no % {_CHUNK_LINES}")
-    return (
-        good_lines(lines.join(slots, chunk))
-        .withColumn("rate_daily_id", new_id)
-        .withColumnRenamed("file_id", "source_file_id")
-        .drop("chunk", "slot", "line_no")
+    years = rows.groupBy("series_key").agg(F.collect_set(F.year("time_period")).alias("years"))
+    newest = F.max("file").alias("file")
+    periods = files.withColumn("file", F.struct(*FILE_ORDER)).groupBy("series_key", *FILE_PERIOD).agg(newest)
+    in_year = salted_join(periods, years, ["series_key"], FILE_PERIOD).withColumn("year", F.explode("years"))
+    first = F.expr("greatest(start_period, make_date(year, 1, 1))").alias("first")
+    last = F.expr("least(end_period, make_date(year, 12, 31))").alias("last")
+    deciders = (
+        in_year.groupBy("series_key", first, last)
+        .agg(newest)
+        .where("first <= last")
+        .withColumn("time_period", F.explode(F.sequence("first", "last")))
+        .groupBy("series_key", "time_period")
+        .agg(newest)
     )
+    return rows.join(deciders.select("file.file_id", "time_period"), ["file_id", "time_period"], "left_semi")
 
 
-def reload_changes(landing: Landing, observations: DataFrame) -> DataFrame:
-    """The rows that loading sound files, one per series, would add, revise or remove."""
+def reload_changes(files: DataFrame, inspected: DataFrame, observations: DataFrame) -> DataFrame:
+    """The rows that loading sound files, one per series, from their inspected lines would add, revise or remove."""
     key = ["series_key", "currency", "time_period", "file_id"]
-    stored = observations.join(landing.files.select("series_key", "file_id"), "series_key").selectExpr(
+    stored = with_series(observations, files.select("series_key", "file_id")).selectExpr(
         *key, "obs_value as old_value", "obs_status as old_status", "true as is_stored"
     )
-    landed = good_lines(landing.lines).selectExpr(
+    landed = with_files(inspected, files.select("file_id")).selectExpr(
         *key, "obs_value as new_value", "obs_status as new_status", "true as is_landed"
     )
     change_type = """case when is_stored is null then 'ADDED'

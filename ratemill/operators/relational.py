@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, StructType
 from ratemill.functions.dates import day_bucket
 
 LANES = 1024
+_BITMAPS, _BITS_PER_BITMAP = 64, 32_768
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -74,9 +75,17 @@ def salted_join(
     return rows.join(copies, [*keys, "_lane"], how).drop("_lane")
 
 
-def never_broadcast(facts: DataFrame) -> DataFrame:
-    """Mark the large side of a join. A few columns of well-compressed Parquet look far smaller than they are."""
-    return facts.hint("merge")
+def may_be_among(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, right at the scan, most of the rows whose keys aren't among those of `few`, and none whose keys are.
+
+    The keys are hashed into a bitmap of fixed size, so this needs neither a shuffle nor a broadcast that could grow.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_BITMAPS * _BITS_PER_BITMAP)) + 1
+    number, bit = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    bitmaps = few.groupBy(number.alias("number")).agg(F.bitmap_construct_agg(bit).alias("bitmap"))
+    by_number = bitmaps.agg(F.map_from_entries(F.collect_list(F.struct("number", "bitmap")))).scalar()
+    byte = F.substring(F.try_element_at(by_number, number), (F.shiftright(bit, 3) + 1).cast("int"), 1)
+    return rows.where(F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1)
 
 
 def with_spans(

@@ -9,17 +9,16 @@ from pyspark.sql import functions as F
 from ratemill.context import FIRST_RATE_DATE
 from ratemill.functions.dates import month_ends
 from ratemill.operators.as_of import values_as_of
-from ratemill.operators.relational import last_per_group, never_broadcast
-from ratemill.operators.source_rates import source_points
-from ratemill.operators.tariffs import STANDARD_POLICY, TariffPolicy, latest_points, latest_tariffs, tariffs_at
+from ratemill.operators.relational import last_per_group
+from ratemill.operators.source_rates import current_series_tariffs, source_points
+from ratemill.operators.tariffs import STANDARD_POLICY, TariffPolicy, latest_points, tariffs_at
 
 SNAPSHOT_COLUMNS = ["asof_date", "currency", "series_key", "anchor_date", "tariff_rate", "tariff_rate_window_days"]
 
 
 def current_snapshot(observations: DataFrame, asof: date, policy: TariffPolicy = STANDARD_POLICY) -> DataFrame:
     """Each currency's present tariff under the label `asof`. Rates after that date count too."""
-    latest_key = F.max_by("series_key", "at").alias("series_key")
-    priced = latest_tariffs(source_points(observations), ["currency"], policy, also=[latest_key])
+    priced = current_series_tariffs(observations, policy)
     labelled = priced.withColumnRenamed("asof_date", "anchor_date").withColumn("asof_date", F.lit(asof))
     return labelled.select(*SNAPSHOT_COLUMNS)
 
@@ -109,7 +108,7 @@ def tariff_backtest(observations: DataFrame, policy: TariffPolicy = STANDARD_POL
     points = source_points(observations)
     prices = _monthly_closes(points, policy).selectExpr("currency", "next_month as month_start", *methods.values())
     per_currency = (
-        never_broadcast(points.where("rate > 0"))
+        points.where("rate > 0")
         .withColumn("month_start", F.trunc("at", "month"))
         .join(prices, ["currency", "month_start"])
         .groupBy("currency", "month_start")

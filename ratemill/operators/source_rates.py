@@ -6,19 +6,22 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratemill.functions.dates import day_bucket
 from ratemill.functions.decimals import truncated_mean
 from ratemill.functions.validity import RateRule
-from ratemill.operators.relational import never_broadcast
+from ratemill.operators.relational import literal_rows, may_be_among
 from ratemill.operators.selection import active_series
 from ratemill.operators.tariffs import (
+    ANCHOR,
     STANDARD_POLICY,
     TARIFF_COLUMNS,
     TariffPolicy,
     latest_points,
     latest_tariffs,
+    latest_window,
+    price_windows,
     rolling_tariffs,
     stable_rates_only,
-    tariffs_at,
     trailing_points,
 )
 from ratemill.schemas import SOURCE_SCALE
@@ -39,6 +42,15 @@ def last_rate_dates(observations: DataFrame) -> DataFrame:
     return published.groupBy("series_key").agg(F.max("time_period").alias("last_rate_date"))
 
 
+def lookup_last_rate_dates(observations: DataFrame, keys: str | Sequence[str] | DataFrame) -> DataFrame:
+    """The `last_rate_date` of one series, of several, or of those in a `series_key` column; null if there is none."""
+    if not isinstance(keys, DataFrame):
+        names = [keys] if isinstance(keys, str) else list(keys)
+        observations = observations.where(F.col("series_key").isin(names))
+        keys = literal_rows(observations.sparkSession, [{"series_key": name} for name in names], "series_key string")
+    return keys.select("series_key").dropna().distinct().join(last_rate_dates(observations), "series_key", "left")
+
+
 def series_last_rate(series: DataFrame, observations: DataFrame) -> DataFrame:
     """Each active series' last published rate, null if it has none."""
     latest = (
@@ -83,10 +95,30 @@ def series_tariff_rates(observations: DataFrame, policy: TariffPolicy = STANDARD
 
     Windows take the currency's rates under any key, so a series that was renamed keeps its past.
     """
-    points = source_points(observations)
-    return tariffs_at(latest_points(points, SERIES), points, ["currency"], policy).select(
-        *SERIES, "asof_date", *TARIFF_COLUMNS, "last_known_rate", *policy.stable_columns
-    )
+    priced = price_windows(_series_windows(observations, policy.longest), [*SERIES, *ANCHOR], policy)
+    return priced.select(*SERIES, "asof_date", *TARIFF_COLUMNS, "last_known_rate", *policy.stable_columns)
+
+
+def current_series_tariffs(observations: DataFrame, policy: TariffPolicy = STANDARD_POLICY) -> DataFrame:
+    """Of each currency's series tariffs only the latest, which takes a single scan."""
+    latest_key = F.max_by("series_key", "at").alias("series_key")
+    return latest_tariffs(source_points(observations), ["currency"], policy, also=[latest_key])
+
+
+def _series_windows(observations: DataFrame, days: int) -> DataFrame:
+    """Each series' anchor with every point of its currency in the `days` up to it. Older points are never shuffled.
+
+    A currency's current key takes its latest points. Only former keys need a join, and a bitmap of the stretches that
+    their windows touch keeps the other points out of it.
+    """
+    points = source_points(observations).dropna(subset=["currency", "at"])
+    latest = F.max("asof_date").over(Window.partitionBy("currency"))
+    former = latest_points(points, SERIES).withColumn("_latest", latest).where("asof_date < _latest").drop("_latest")
+    stretch = day_bucket("asof_date", days)
+    touched = former.select("currency", F.explode(F.array(stretch - 1, stretch)).alias("_stretch"))
+    near = may_be_among(points.withColumn("_stretch", day_bucket("at", days)), touched, touched.columns)
+    of_former = trailing_points(former, near.drop("_stretch"), ["currency"], days).where("asof_date is not null")
+    return latest_window(points, ["currency"], days, carry=["series_key"]).unionByName(of_former)
 
 
 def series_stable_rates(observations: DataFrame, policy: TariffPolicy = STANDARD_POLICY) -> DataFrame:
@@ -96,9 +128,7 @@ def series_stable_rates(observations: DataFrame, policy: TariffPolicy = STANDARD
 
 def series_window_points(observations: DataFrame, policy: TariffPolicy = STANDARD_POLICY) -> DataFrame:
     """The rates that each series' stable rates are made of, with their age at the anchor."""
-    points = source_points(observations)
-    paired = trailing_points(latest_points(points, SERIES), never_broadcast(points), ["currency"], policy.longest)
-    return paired.where("asof_date is not null").selectExpr(
+    return _series_windows(observations, policy.longest).selectExpr(
         *SERIES,
         "asof_date",
         "last_known_rate",

@@ -11,10 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratemill.functions.dates import day_number
+from ratemill.functions.dates import day_number, day_of
 from ratemill.functions.decimals import truncated_mean
 from ratemill.operators.blocks import BLOCK_DAYS
-from ratemill.operators.relational import top_per_group, with_spans
+from ratemill.operators.relational import with_spans
 
 
 @dataclass(frozen=True)
@@ -43,6 +43,7 @@ class TariffPolicy:
 # Each window needs a point on nearly all of its working days.
 STANDARD_POLICY = TariffPolicy({30: 20, 60: 39, 90: 60})
 
+ANCHOR = ["asof_date", "last_known_rate"]
 TARIFF_COLUMNS = ["tariff_rate", "tariff_rate_window_days", "tariff_rate_source", "is_tariff_rate_available"]
 
 
@@ -62,21 +63,31 @@ def tariffs_at(
     anchors: DataFrame, points: DataFrame, on: Sequence[str], policy: TariffPolicy = STANDARD_POLICY
 ) -> DataFrame:
     """Add stable rates and the tariff to each anchor, from the points that share its `on` columns."""
-    return _price_windows(trailing_points(anchors, points, on, policy.longest), anchors.columns, policy)
+    return price_windows(trailing_points(anchors, points, on, policy.longest), anchors.columns, policy)
+
+
+def latest_window(points: DataFrame, keys: Sequence[str], days: int, carry: Sequence[str] = ()) -> DataFrame:
+    """The points of the `days` up to each group's latest one, with that anchor and its columns in `carry`.
+
+    Such a window touches at most `days + 1` dates, however many points each has. Every task drops a group's older
+    points before the shuffle.
+    """
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc("_day"))
+    ranked = points.withColumn("_day", day_of("at")).withColumn("_place", F.dense_rank().over(newest_first))
+    sources = {"asof_date": "at", "last_known_rate": "rate"} | {name: name for name in carry}
+    anchor = {name: F.max_by(source, "at").over(Window.partitionBy(*keys)) for name, source in sources.items()}
+    recent = ranked.where(F.col("_place") <= days + 1).drop("_day", "_place")
+    return recent.withColumns(anchor).where(f"at > asof_date - interval {days} days")
 
 
 def latest_tariffs(
     points: DataFrame, keys: Sequence[str], policy: TariffPolicy = STANDARD_POLICY, also: Sequence[Column] = ()
 ) -> DataFrame:
-    """Stable rates and the tariff at each group's latest daily point, in one scan.
+    """Stable rates and the tariff at each group's latest point, in one scan and one small shuffle.
 
-    A window of n days holds at most n points, so each task drops all but a group's latest n before the shuffle.
     `also` names further aggregates over the points of the longest window.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, 0)
-    anchor = {"asof_date": F.first("at").over(newest_first), "last_known_rate": F.first("rate").over(newest_first)}
-    recent = top_per_group(points, keys, [F.desc("at")], policy.longest).withColumns(anchor)
-    return _price_windows(recent.where(F.datediff("asof_date", "at") < policy.longest), [*keys, *anchor], policy, also)
+    return price_windows(latest_window(points, keys, policy.longest), [*keys, *ANCHOR], policy, also)
 
 
 def rolling_tariffs(
@@ -111,7 +122,7 @@ def stable_rates_only(tariffs: DataFrame) -> DataFrame:
     return tariffs.drop(*TARIFF_COLUMNS, "last_known_rate")
 
 
-def _price_windows(
+def price_windows(
     anchored: DataFrame, anchor: Sequence[str], policy: TariffPolicy, also: Sequence[Column] = ()
 ) -> DataFrame:
     """Reduce points that bear the columns of their `anchor` to its stable rates, tariff and aggregates `also`.

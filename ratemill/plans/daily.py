@@ -36,6 +36,7 @@ def ingest_daily(
     landing_folder: str,
     series_requests: DataFrame | None = None,
     service: Service | None = None,
+    empty_as_zero: bool = False,
 ) -> dict[str, Any]:
     """The source job: fill empty lookups, reload every active series and take the snapshot if one is due.
 
@@ -50,27 +51,30 @@ def ingest_daily(
         request = download.catalog_request(spark, service.data_url)
         download_or_fail(warehouse, request, f"{landing_folder}/{CATALOG_FOLDER}")
 
-    is_first_load = journal.once("catalog_was_empty", warehouse.table(SERIES_CATALOG).is_empty)
-    concurrently(
-        spark,
-        lambda: journal.once("codelist", lambda: setup.load_currency_codelist(warehouse, landing_folder)),
-        lambda: journal.once("catalog", lambda: setup.load_series_catalog(warehouse, landing_folder)),
-    )
-    if is_first_load:
-        journal.once("seed_series", lambda: setup.seed_series(warehouse, run, series_requests))
+    def load_codelist() -> None:
+        journal.once("codelist", lambda: setup.load_currency_codelist(warehouse, landing_folder))
 
+    def load_series() -> None:
+        is_first_load = journal.once("catalog_was_empty", warehouse.table(SERIES_CATALOG).is_empty)
+        journal.once("catalog", lambda: setup.load_series_catalog(warehouse, landing_folder))
+        if is_first_load:
+            journal.once("seed_series", lambda: setup.seed_series(warehouse, run, series_requests))
+
+    concurrently(spark, load_codelist, load_series)
     if service:
         series = warehouse.read(RATE_SERIES)
         requests = download.series_requests(series, run.today, data_url=service.data_url)
         journal.once("download", lambda: download_or_fail(warehouse, requests, landing_folder, service.connections))
         journal.once("files_packed", lambda: pack_new_files(spark, landing_folder, series))
-    return load_rates(warehouse, run, landing_folder)
+    return load_rates(warehouse, run, landing_folder, empty_as_zero=empty_as_zero)
 
 
-def load_rates(warehouse: Warehouse, run: Run, landing_folder: str, force_snapshot: bool = False) -> dict[str, Any]:
+def load_rates(
+    warehouse: Warehouse, run: Run, landing_folder: str, force_snapshot: bool = False, empty_as_zero: bool = False
+) -> dict[str, Any]:
     """The source job of an installation that is set up: reload the active series, then snapshot if due."""
     journal = Journal(warehouse, run.run_id)
-    journal.once("reload", lambda: _reload(warehouse, landing_folder, warehouse.read(RATE_SERIES)))
+    journal.once("reload", lambda: _reload(warehouse, landing_folder, empty_as_zero=empty_as_zero))
     journal.once("snapshot", lambda: take_snapshot_if_due(warehouse, run.today, force_snapshot))
     return journal.results()
 
@@ -95,5 +99,6 @@ def cold_start(warehouse: Warehouse, run: Run, landing_folder: str) -> dict[str,
     return sync_business(warehouse, run)
 
 
-def _reload(warehouse: Warehouse, landing_folder: str, series: DataFrame) -> Outcome:
-    return reload_active_series(warehouse, read_landing(warehouse.spark, landing_folder, series), series)
+def _reload(warehouse: Warehouse, folder: str, series: DataFrame | None = None, empty_as_zero: bool = False) -> Outcome:
+    landing = read_landing(warehouse.spark, folder, warehouse.read(RATE_SERIES), empty_as_zero)
+    return reload_active_series(warehouse, landing, series)

@@ -1,10 +1,13 @@
 """Keeping the business history in line with the source."""
 
+import json
 from collections.abc import Callable, Iterable
+from dataclasses import asdict
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ratemill.context import ALL_DATES, Period, Run
 from ratemill.operators.audit import anomalies_per_currency
@@ -17,12 +20,14 @@ from ratemill.operators.history import (
     overflowing_rates,
     with_run_action,
 )
+from ratemill.operators.relational import may_be_among, union_all
 from ratemill.plans.journal import Journal, Outcome, report
 from ratemill.plans.writing import concurrently, quarantine
-from ratemill.schemas import CURRENCIES, OBSERVATIONS, RATE_HISTORY
-from ratemill.sources.warehouse import Warehouse
+from ratemill.schemas import BUSINESS_RATE, CURRENCIES, OBSERVATIONS, RATE_HISTORY, TableSpec
+from ratemill.sources.warehouse import Pointer, Warehouse
 
 OVERFLOWING_RATES = "overflowing_rates"
+YEAR_END_RATES = TableSpec("year_end_rates", f"currency_id bigint, valid_from timestamp_ntz, rate {BUSINESS_RATE}")
 
 
 def stored_history(warehouse: Warehouse, period: Period) -> DataFrame:
@@ -46,7 +51,24 @@ def count_anomalies(warehouse: Warehouse, period: Period) -> int:
 
 def stored_watermark(warehouse: Warehouse) -> date:
     """The day from which the history may lack rates."""
-    return sync_watermark(warehouse.read(CURRENCIES), warehouse.read(RATE_HISTORY)).first().watermark
+    return sync_watermark(warehouse.read(CURRENCIES), _year_end_rates(warehouse)).first().watermark
+
+
+def _year_end_rates(warehouse: Warehouse) -> DataFrame:
+    """Each currency's last positive rate of every year. Only years that changed since the last call are read again."""
+    history, table = warehouse.table(RATE_HISTORY), warehouse.table(YEAR_END_RATES)
+    now, label = history.pointer(), table.pointer().label
+    then = Pointer(**json.loads(label or "{}"))
+    if then.commit != now.commit:
+        changed = now.partitions_changed_since(then)
+        positive = history.read(partitions=changed).where("rate > 0")
+        rates = positive.groupBy("currency_id", F.year("valid_from")).agg(
+            F.max("valid_from").alias("valid_from"), F.max_by("rate", "valid_from").alias("rate")
+        )
+        if changed is not None:
+            rates = union_all([rates, table.read().where(~F.year("valid_from").isin(*changed))])
+        table.stage(rates).overwrite(json.dumps(asdict(now)))
+    return table.read()
 
 
 def period_to_sync(warehouse: Warehouse, journal: Journal, end: date) -> Period:
@@ -55,23 +77,42 @@ def period_to_sync(warehouse: Warehouse, journal: Journal, end: date) -> Period:
 
 
 def commit_history_changes(warehouse: Warehouse, changes: DataFrame) -> dict[str, int]:
-    """Write the inserted and updated rows, and no others, in one commit. Returns their numbers."""
+    """Commit inserted and updated rows, and return their numbers. Only years with an update are rewritten."""
     staged = warehouse.stage(RATE_HISTORY, changes)
     written = staged.rows
     counts = written.selectExpr(*ACTION_COUNTS).first()
     if counts.rows_updated:
-        staged.replace(written.where("action = 'UPDATED'").select("history_id"))
+        staged.replace(written.where("action = 'UPDATED'").select("history_id", "valid_from"))
     elif counts.rows_inserted:
         staged.append()
     return counts.asDict()
 
 
-def merge_history(warehouse: Warehouse, run: Run, period: Period = ALL_DATES) -> Outcome:
+def merge_history(
+    warehouse: Warehouse, run: Run, period: Period = ALL_DATES, currencies: DataFrame | None = None
+) -> Outcome:
     """Insert or correct the history row of every source rate in a period, by default the source's whole span.
 
-    Nothing is deleted. Rates that the business type can't hold are recorded and left out.
+    Nothing is deleted. Rates that the business type can't hold are recorded and left out. `currencies` narrows the
+    merge to some of the known ones.
     """
-    return _merge(warehouse, run, period, _last_history_id(warehouse))
+    observations, history = warehouse.read(OBSERVATIONS, period), stored_history(warehouse, period)
+    if currencies is None:
+        currencies = warehouse.read(CURRENCIES)
+    else:
+        observations = may_be_among(observations, currencies, ["currency"])
+        history = may_be_among(history, currencies, ["currency_id"])
+    rates = known_rates(observations, currencies, period)
+
+    def merge() -> dict[str, int]:
+        changes = history_changes(history, as_history_rows(rates), run, warehouse.table(RATE_HISTORY).last_id())
+        return commit_history_changes(warehouse, changes)
+
+    def reject() -> int:
+        return quarantine(warehouse, OVERFLOWING_RATES, overflowing_rates(rates), "currency", "time_period")
+
+    counts, rejected = concurrently(warehouse.spark, merge, reject)
+    return report("merge_history", "MERGED", **counts, rows_rejected=rejected)
 
 
 def sync_history(warehouse: Warehouse, run: Run, period: Period) -> Outcome:
@@ -87,31 +128,11 @@ def catch_up(warehouse: Warehouse, run: Run, run_dates: Iterable[date]) -> list[
     return [_sync_missed_date(warehouse, run.part(run_date), run_date) for run_date in sorted(run_dates)]
 
 
-def _last_history_id(warehouse: Warehouse) -> int | None:
-    """None if the history is empty."""
-    return warehouse.read(RATE_HISTORY).selectExpr("max(history_id)").first()[0]
-
-
-def _merge(warehouse: Warehouse, run: Run, period: Period, last_id: int | None) -> Outcome:
-    rates = known_rates(warehouse.read(OBSERVATIONS, period), warehouse.read(CURRENCIES), period)
-
-    def merge() -> dict[str, int]:
-        changes = history_changes(stored_history(warehouse, period), as_history_rows(rates), run, last_id or 0)
-        return commit_history_changes(warehouse, changes)
-
-    def reject() -> int:
-        return quarantine(warehouse, OVERFLOWING_RATES, overflowing_rates(rates), "currency", "time_period")
-
-    counts, rejected = concurrently(warehouse.spark, merge, reject)
-    return report("merge_history", "MERGED", **counts, rows_rejected=rejected)
-
-
 def _sync(warehouse: Warehouse, run: Run, period: Period, audit: Callable[[], int]) -> Outcome:
-    last_id = _last_history_id(warehouse)
-    if last_id is None:
-        return _merge(warehouse, run, ALL_DATES, last_id)
+    if warehouse.table(RATE_HISTORY).is_empty():
+        return merge_history(warehouse, run)
     if anomaly_count := audit():
-        return _merge(warehouse, run, period, last_id) | {"anomaly_count": anomaly_count}
+        return merge_history(warehouse, run, period) | {"anomaly_count": anomaly_count}
     return report("sync_history", "IN_SYNC", rows_inserted=0, rows_updated=0, anomaly_count=0)
 
 

@@ -18,16 +18,15 @@ from ratemill.sources.warehouse import Warehouse
 PUBLISHED = "PUBLISHED"
 
 
-def refresh_current_rates(warehouse: Warehouse, run: Run, held_back: DataFrame | None = None) -> Outcome:
-    """Set each tracked currency's current rates from its history, except for the ids `held_back`.
+def refresh_current_rates(warehouse: Warehouse, run: Run, eligible: DataFrame | None = None) -> Outcome:
+    """Set the current rates of each tracked currency, or of those among the `eligible` rows, from its history.
 
     `rows_updated` counts the rows that this run has changed, in this attempt or an earlier one.
     """
     currencies = warehouse.read(CURRENCIES)
-    eligible = currencies if held_back is None else currencies.join(held_back, "currency_id", "left_anti")
     # No currency's last rate is older than the watermark, so no window reaches further back than this.
     recent = Period.since_days_before(stored_watermark(warehouse), STANDARD_POLICY.longest)
-    tariffs = currency_tariff_rates(eligible, stored_history(warehouse, recent))
+    tariffs = currency_tariff_rates(currencies if eligible is None else eligible, stored_history(warehouse, recent))
     staged = warehouse.stage(CURRENCIES, refreshed_currencies(currencies, tariffs, run))
     rows_updated = staged.rows.where(F.col("run_id") == run.run_id).count()
     if rows_updated:
@@ -46,7 +45,7 @@ def publish_if_clean(warehouse: Warehouse, run: Run, period: Period) -> Outcome:
 def publish_clean_currencies(warehouse: Warehouse, run: Run, period: Period) -> DataFrame:
     """Refresh the currencies whose own audit is clean, and return the `outcome` of each tracked one."""
     blocked = materialize(stored_anomalies(warehouse, period))
-    refresh_current_rates(warehouse, run, held_back=blocked)
+    refresh_current_rates(warehouse, run, warehouse.read(CURRENCIES).join(blocked, "currency_id", "left_anti"))
     is_blocked, is_updated = F.col("anomaly_count") > 0, F.col("run_id") == run.run_id
     outcome = F.when(is_blocked, "BLOCKED").when(is_updated, "UPDATED").otherwise("UNCHANGED")
     return (

@@ -1,117 +1,157 @@
 """Loading landed rate files into the stored observations.
 
-Each job judges its files before it changes anything, records the unsound ones, and commits once.
+Each job parses its files once, judges them before it changes anything, records the unsound ones, and commits once.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.operators.ids import highest_id
-from ratemill.operators.landed_files import FAULT_COUNTS, file_observations, judge_files, newest_files, of_active_series
-from ratemill.operators.relational import never_broadcast, union_all
+from ratemill.context import Period
+from ratemill.operators.landed_files import (
+    FAULT_COUNTS,
+    FILE_PERIOD,
+    IN_FILE_PERIOD,
+    deciding_rows,
+    judge_files,
+    newest_files,
+    of_active_series,
+    with_series,
+)
+from ratemill.operators.relational import literal_rows, union_all
 from ratemill.operators.source_rates import last_rate_dates
 from ratemill.plans.journal import Outcome, report
 from ratemill.plans.writing import concurrently, quarantine
 from ratemill.schemas import OBSERVATIONS, RATE_SERIES
-from ratemill.sources.feed import inspect_lines, rejected_lines
-from ratemill.sources.landing import Landing
+from ratemill.sources.feed import FEED_COLUMNS, inspect_lines, rejected_lines
+from ratemill.sources.landing import Landing, with_files
 from ratemill.sources.scratch import materialize
 from ratemill.sources.warehouse import Warehouse
 
 REJECTED_FILES = "rejected_files"
 REJECTED_FEED_LINES = "rejected_feed_lines"
 
-_FILE_PERIOD = ["start_period", "end_period"]
-_IN_FILE_PERIOD = "time_period between coalesce(start_period, time_period) and coalesce(end_period, time_period)"
+# A generated id holds its task's number above this many bits, and the row's number in the task below them.
+_ROW_BITS = 33
 
 
 @dataclass(frozen=True)
 class Vetted:
-    """The `sound` ones of some files, and the highest observation id in use when they were judged."""
+    """The `sound` ones of some files, and the `parsed` data lines of all of them."""
 
     sound: DataFrame
-    last_id: int
+    parsed: DataFrame
     files_sound: int
     files_rejected: int
 
+    def observations(self, files: DataFrame, *carry: str) -> DataFrame:
+        """The lines of some sound files as observations with new ids, and with the files' columns in `carry`."""
+        return with_files(self.parsed, files.select("file_id", *carry)).withColumnRenamed("file_id", "source_file_id")
+
     def report(self, step: str, loaded: bool, **figures: int) -> Outcome:
         outcome = "LOADED" if loaded else "NOTHING_TO_LOAD"
         return report(step, outcome, files_sound=self.files_sound, files_rejected=self.files_rejected, **figures)
 
 
 def vet_files(warehouse: Warehouse, landing: Landing, taken_days: DataFrame | None = None) -> Vetted:
-    """Judge files and record the unsound ones. Their dates must not clash with the stored or the `taken_days`."""
-    stored = warehouse.read(OBSERVATIONS)
-    judged = judge_files(landing, warehouse.read(RATE_SERIES), stored if taken_days is None else taken_days)
-    verdicts, last_id = concurrently(
-        warehouse.spark, lambda: materialize(judged), lambda: highest_id(stored, "rate_daily_id")
+    """Parse and judge files and record the unsound ones. Their dates must not clash with stored or `taken_days`."""
+    table = warehouse.table(OBSERVATIONS)
+    lines = inspect_lines(landing.lines).select("file_id", "line_no", *FEED_COLUMNS)
+    parsed, last_id = concurrently(
+        warehouse.spark, lambda: materialize(lines.withColumn("serial", F.monotonically_increasing_id())), table.last_id
     )
+    task, row = F.shiftright("serial", _ROW_BITS), F.col("serial") % (1 << _ROW_BITS) + 1
+    spans = (F.array(F.min(name), F.max(name)) for name in ("currency", "time_period"))
+    currencies, days, longest_task = parsed.agg(*spans, F.zeroifnull(F.max(row))).first()
+    period = Period(*days)
+    stored = table.read(period) if taken_days is None else taken_days
+    stored = stored.where(F.col("currency").between(*currencies) & period.has_day("time_period"))
+    verdicts = materialize(judge_files(landing.files, parsed, warehouse.read(RATE_SERIES), stored))
+
     sound = verdicts.where("is_sound").select(*landing.files.columns)
     faults = ", ".join(f"if({count} > 0, '{count.upper()}', null)" for count in FAULT_COUNTS)
     unsound = verdicts.where("not is_sound").withColumn("reason", F.expr(f"concat_ws(' ', {faults})"))
     counts = concurrently(
         warehouse.spark, sound.count, lambda: quarantine(warehouse, REJECTED_FILES, unsound, "file_id")
     )
-    return Vetted(sound, last_id, *counts)
+    loadable = {"rate_daily_id": max(last_id, 0) + task * longest_task + row, "was_empty": F.isnull("obs_value")}
+    if landing.empty_as_zero:
+        loadable["obs_value"] = F.zeroifnull("obs_value")
+    return Vetted(sound, parsed.withColumns(loadable), *counts)
+
+
+def replace_series(warehouse: Warehouse, vetted: Vetted, files: DataFrame) -> None:
+    """Replace the series of some sound files, one per series. Only their partitions are rewritten."""
+    keys = files.select("series_key")
+    staged = warehouse.stage(OBSERVATIONS, vetted.observations(files))
+    staged.replace(keys, lambda stored: with_series(stored, keys, "left_anti"))
 
 
 def reload_active_series(warehouse: Warehouse, landing: Landing, series: DataFrame | None = None) -> Outcome:
     """Replace each active series by its newest file, if that is sound. No older file stands in for it.
 
-    `series` narrows the job to some of the configured series. As nearly every row is replaced, the table is
-    written anew.
+    `series` narrows the job to some of the configured series. Without it, the whole table is written anew.
     """
-    if series is None:
-        series = warehouse.read(RATE_SERIES)
-    files = vet_files(warehouse, landing.only(newest_files(of_active_series(landing.files, series))))
-    if files.files_sound:
-        kept = warehouse.read(OBSERVATIONS).join(files.sound, "series_key", "left_anti")
-        loaded = file_observations(Landing(files.sound, landing.lines), files.last_id)
-        warehouse.stage(OBSERVATIONS, union_all([kept, loaded])).overwrite()
+    chosen = warehouse.read(RATE_SERIES) if series is None else series
+    files = vet_files(warehouse, landing.only(newest_files(of_active_series(landing.files, chosen))))
+    if files.files_sound and series is not None:
+        replace_series(warehouse, files, files.sound)
+    elif files.files_sound:
+        kept = with_series(warehouse.read(OBSERVATIONS), files.sound.select("series_key"), "left_anti")
+        warehouse.stage(OBSERVATIONS, union_all([kept, files.observations(files.sound)])).overwrite()
     return files.report("reload", files.files_sound > 0)
 
 
-def reload_series(warehouse: Warehouse, landing: Landing, series_key: str, file_id: int) -> Outcome:
-    """Replace one series, active or not, by one of its files. Only that series' rows are written."""
-    lines = landing.lines.where(F.col("file_id") == file_id)
-    file = landing.files.where((F.col("file_id") == file_id) & (F.col("series_key") == series_key))
-    files = vet_files(warehouse, Landing(file, lines))
+def reload_series(warehouse: Warehouse, landing: Landing, series_key: str, file: int | Column) -> Outcome:
+    """Replace one series, active or not, by the file with that id or its newest sound one that meets a condition."""
+    is_chosen = file if isinstance(file, Column) else F.col("file_id") == file
+    files = vet_files(warehouse, landing.only(landing.files.where(is_chosen & (F.col("series_key") == series_key))))
     if files.files_sound:
-        loaded = file_observations(Landing(files.sound, lines), files.last_id)
-        warehouse.stage(OBSERVATIONS, loaded).replace(files.sound.select("series_key"))
+        replace_series(warehouse, files, newest_files(files.sound))
     return files.report("reload_series", files.files_sound > 0)
 
 
 def replay_periods(warehouse: Warehouse, landing: Landing) -> Outcome:
     """From each active series' newest file that was asked for a period, replace that period alone."""
-    narrowed = of_active_series(landing.files.dropna("all", subset=_FILE_PERIOD), warehouse.read(RATE_SERIES))
+    narrowed = of_active_series(landing.files.dropna("all", subset=FILE_PERIOD), warehouse.read(RATE_SERIES))
     files = vet_files(warehouse, landing.only(newest_files(narrowed)))
+    periods = files.sound.select("series_key", "file_id", *FILE_PERIOD)
+
+    def outside_the_periods(stored: DataFrame) -> DataFrame:
+        return with_series(stored, periods, "left").where(f"file_id is null or not {IN_FILE_PERIOD}")
+
     if files.files_sound:
-        loaded = file_observations(Landing(files.sound, landing.lines), files.last_id, carry=_FILE_PERIOD)
-        replaced = warehouse.read(OBSERVATIONS).join(files.sound, "series_key").where(_IN_FILE_PERIOD)
-        warehouse.stage(OBSERVATIONS, loaded.where(_IN_FILE_PERIOD)).replace(replaced.select("rate_daily_id"))
+        loaded = files.observations(files.sound, *FILE_PERIOD).where(IN_FILE_PERIOD)
+        warehouse.stage(OBSERVATIONS, loaded).replace(periods, outside_the_periods)
     return files.report("replay_periods", files.files_sound > 0)
 
 
 def append_new_observations(warehouse: Warehouse, landing: Landing) -> Outcome:
     """From each active series' newest file, add the days after its last published rate. Revisions are ignored."""
-    stored = warehouse.read(OBSERVATIONS)
     newest = newest_files(of_active_series(landing.files, warehouse.read(RATE_SERIES)))
     files = vet_files(warehouse, landing.only(newest))
-    dated = Landing(files.sound.join(last_rate_dates(stored), "series_key", "left"), landing.lines)
-    staged = warehouse.stage(
-        OBSERVATIONS,
-        file_observations(dated, files.last_id, carry=["last_rate_date"])
-        .where("last_rate_date is null or time_period > last_rate_date")
-        .join(never_broadcast(stored), ["currency", "time_period"], "left_anti"),
+    dated = files.sound.join(last_rate_dates(warehouse.read(OBSERVATIONS)), "series_key", "left")
+    later = materialize(
+        files.observations(dated, "last_rate_date").where("last_rate_date is null or time_period > last_rate_date")
     )
+    period = Period(later.agg(F.min("time_period")).first()[0])
+    taken = warehouse.read(OBSERVATIONS, period).where(period.has_day("time_period"))
+    staged = warehouse.stage(OBSERVATIONS, later.join(taken, ["currency", "time_period"], "left_anti"))
     if appended := staged.rows.count():
         staged.append()
     return files.report("append", appended > 0, rows_inserted=appended)
 
 
+def rebuild_from_archive(warehouse: Warehouse, landing: Landing) -> Outcome:
+    """Write the observations anew, as if every sound file of every configured series had been replayed in order."""
+    archive = landing.files.join(warehouse.read(RATE_SERIES), "series_key", "left_semi")
+    files = vet_files(warehouse, landing.only(archive), literal_rows(warehouse.spark, [], OBSERVATIONS.columns))
+    rows = deciding_rows(files.parsed, files.sound).withColumnRenamed("file_id", "source_file_id")
+    warehouse.stage(OBSERVATIONS, rows).overwrite()
+    return files.report("rebuild", loaded=True)
+
+
 def quarantine_feed_lines(warehouse: Warehouse, lines: DataFrame) -> Outcome:
     """Set aside every line that can't be loaded, with its reason and original text."""
     rejected = quarantine(warehouse, REJECTED_FEED_LINES, rejected_lines(inspect_lines(lines)), "file_id", "line_no")

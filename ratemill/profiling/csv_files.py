@@ -12,7 +12,7 @@ from ratemill.operators.blocks import BLOCK, BLOCKS_PRESENT, blocks_present, joi
 from ratemill.operators.relational import computed_once
 from ratemill.schemas import EXPORT_LINES
 from ratemill.sources import text
-from ratemill.sources.datasets import has_dataset, read_line_dataset
+from ratemill.sources.datasets import has_dataset, read_dataset
 from ratemill.sources.scratch import materialize
 
 CSV_ENDING = ".csv"
@@ -56,7 +56,7 @@ class CsvFiles:
     def read(cls, spark: SparkSession, folder: str) -> CsvFiles:
         """The folder's loose files, or its packed dataset of lines if it has one."""
         if has_dataset(spark, folder, EXPORT_LINES):
-            return cls.from_lines(read_line_dataset(spark, folder, EXPORT_LINES))
+            return cls.from_lines(read_dataset(spark, folder, EXPORT_LINES))
         return cls.from_lines(text.read_lines(spark, folder, CSV_ENDING))
 
     def materialized(self) -> CsvFiles:

@@ -11,23 +11,23 @@ from ratemill.sources.scratch import materialize
 BYTES_PER_MIB = 1024 * 1024
 
 
-def _repeats(files: CsvFiles) -> DataFrame:
+def repeats(records: DataFrame) -> DataFrame:
     """The records whose cells equal an earlier record's of the same file, with that `first_line_no`."""
     same_record = Window.partitionBy("file_name", "cells")
     repeated = (
-        files.records.groupBy("file_name", BLOCK, "cells")
+        records.groupBy("file_name", BLOCK, "cells")
         .agg(F.min("line_no").alias("first_in_block"), F.max("line_no").alias("last_in_block"))
         .withColumn("first_line_no", F.min("first_in_block").over(same_record))
         .where("last_in_block > first_line_no")
     )
-    return files.records.join(materialize(repeated), ["file_name", BLOCK, "cells"]).where("line_no > first_line_no")
+    return records.join(materialize(repeated), ["file_name", BLOCK, "cells"]).where("line_no > first_line_no")
 
 
 def duplicate_records(files: CsvFiles) -> DataFrame:
     """Every repeat of a record, with its `occurrence`: 2 for the first repeat, and so on."""
-    repeats = materialize(_repeats(files).select("file_name", "line_no", "first_line_no", BLOCK))
+    copies = materialize(repeats(files.records).select("file_name", "line_no", "first_line_no", BLOCK))
     return (
-        Blocks(repeats, ["file_name", "first_line_no"], ["line_no"])
+        Blocks(copies, ["file_name", "first_line_no"], ["line_no"])
         .with_sum_before("earlier", F.lit(1))
         .selectExpr("file_name", "line_no", "first_line_no", "earlier + 2 as occurrence")
     )
@@ -51,7 +51,7 @@ def file_overview(files: CsvFiles) -> DataFrame:
 
 def preview_records(files: CsvFiles, count: int = 10) -> DataFrame:
     """Each file's first records (section `head`) and first repeats (section `duplicates`)."""
-    sections = {"head": files.records, "duplicates": _repeats(files)}
+    sections = {"head": files.records, "duplicates": repeats(files.records)}
     return union_all(
         top_per_group(records, ["file_name"], ["line_no"], count).select(
             "file_name", F.lit(section).alias("section"), "place", "line_no", "line"

@@ -11,7 +11,7 @@ from ratemill.context import Period
 from ratemill.operators import history as history_rows
 from ratemill.operators.business_rates import CURRENT_RATES
 from ratemill.operators.relational import literal_rows, union_all
-from ratemill.plans import daily, history, publishing, setup
+from ratemill.plans import daily, history, onboarding, publishing, setup
 from ratemill.plans.restart_drill import run_with_stops
 from ratemill.plans.writing import concurrently
 from ratemill.queries.defaults import LAST_YEAR, THIS_MONTH, THIS_YEAR, TODAY, USER, evening_run, trial_warehouse
@@ -147,6 +147,12 @@ def cold_start_to_published_rates(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
+def onboard_requested_currencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each newly requested code after it was set up, loaded with its whole past, audited and published."""
+    warehouse = trial_warehouse(spark, folder, RATE_SERIES, *_BOTH_LAYERS)
+    return onboarding.onboard(warehouse, evening_run(), read_dataset(spark, folder, SETUP_REQUESTS), folder)
+
+
 def resume_stopped_run(spark: SparkSession, folder: str) -> DataFrame:
     """Each currency's control totals after both daily jobs were stopped twice in mid-run and started again."""
     warehouse, run = trial_warehouse(spark, folder, RATE_SERIES, TARIFF_SNAPSHOTS, *_BOTH_LAYERS), evening_run()

@@ -12,7 +12,7 @@ from ratemill.queries.defaults import LAST_YEAR, TODAY, trial_warehouse
 from ratemill.schemas import OBSERVATIONS, RATE_SERIES
 from ratemill.sources.datasets import read_dataset, read_datasets
 from ratemill.sources.download import series_requests
-from ratemill.sources.feed import good_lines
+from ratemill.sources.feed import good_lines, inspect_lines
 from ratemill.sources.landing import read_landing
 from ratemill.sources.scratch import materialize
 
@@ -47,8 +47,9 @@ def check_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed file's faults, and whether it is the one that its series would load."""
     landing = read_landing(spark, folder)
     newest = landed_files.newest_files(landing.files.select("series_key", *landed_files.FILE_ORDER))
+    series, observations = read_datasets(spark, folder, RATE_SERIES, OBSERVATIONS)
     return (
-        landed_files.judge_files(landing, *read_datasets(spark, folder, RATE_SERIES, OBSERVATIONS))
+        landed_files.judge_files(landing.files, inspect_lines(landing.lines), series, observations)
         .join(newest.selectExpr("file_id", "true as is_newest"), "file_id", "left")
         .fillna({"is_newest": False})
         .select("file_id", "series_key", "file_date", "is_newest", "data_lines", *landed_files.FAULT_COUNTS, "is_sound")
@@ -59,9 +60,11 @@ def reload_change_report(spark: SparkSession, folder: str) -> DataFrame:
     """The stored observations that a reload would add, revise or remove. Nothing is loaded."""
     landing = read_landing(spark, folder)
     series, observations = read_datasets(spark, folder, RATE_SERIES, OBSERVATIONS)
-    newest = landed_files.newest_files(landed_files.of_active_series(landing.files, series))
-    sound = materialize(landed_files.judge_files(landing.only(newest), series, observations).where("is_sound"))
-    return landed_files.reload_changes(landing.only(sound), observations)
+    newest = landing.only(landed_files.newest_files(landed_files.of_active_series(landing.files, series)))
+    compared = ["file_id", "series_key", "currency", "time_period", "obs_value", "obs_status"]
+    rows = materialize(inspect_lines(newest.lines).select("line_no", *compared))
+    sound = materialize(landed_files.judge_files(newest.files, rows, series, observations).where("is_sound"))
+    return landed_files.reload_changes(sound, rows, observations)
 
 
 def rate_revisions(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.operators.landed_files import judge_files, newest_files
 from ratemill.operators.snapshots import SNAPSHOT_COLUMNS
 from ratemill.operators.source_rates import last_rate_dates, series_totals
 from ratemill.plans import daily, reloads, setup, snapshots
@@ -58,11 +57,7 @@ def reload_single_series(
 ) -> DataFrame:
     """Every series' control totals after rolling one of them back to its last sound file before a date."""
     warehouse = trial_warehouse(spark, folder, RATE_SERIES, OBSERVATIONS)
-    landing = read_landing(spark, folder)
-    earlier = landing.files.where((F.col("series_key") == series_key) & (F.col("file_date") < before))
-    judged = judge_files(landing.only(earlier), warehouse.read(RATE_SERIES), warehouse.read(OBSERVATIONS))
-    if file := newest_files(judged.where("is_sound")).select("file_id").first():
-        reloads.reload_series(warehouse, landing, series_key, file.file_id)
+    reloads.reload_series(warehouse, read_landing(spark, folder), series_key, F.col("file_date") < before)
     return series_totals(warehouse.read(OBSERVATIONS))
 
 
@@ -82,6 +77,13 @@ def append_new_observations(spark: SparkSession, folder: str) -> DataFrame:
     return appended.join(published_up_to, "series_key", "left").select("rate_daily_id", *_RATE, "last_rate_date")
 
 
+def rebuild_source_from_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Lost observations, rebuilt from all full and partial downloads with empty rates loaded as zero."""
+    warehouse = trial_warehouse(spark, folder, RATE_SERIES)
+    reloads.rebuild_from_archive(warehouse, read_landing(spark, folder, empty_as_zero=True))
+    return warehouse.read(OBSERVATIONS).select("rate_daily_id", *_RATE, "source_file_id", "was_empty")
+
+
 def preview_snapshot(spark: SparkSession, folder: str, asof: date = TODAY) -> DataFrame:
     """The dry run of a snapshot: the rows that would be stored under a date."""
     return snapshots.take_snapshot(trial_warehouse(spark, folder, OBSERVATIONS), asof, dry_run=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratemill.operators.relational import union_all
 from ratemill.plans import reports
-from ratemill.profiling import column_types, columns, rate_files, records, tables
+from ratemill.profiling import column_types, columns, rate_files, records, tables, typed_files
 from ratemill.profiling.csv_files import CsvFiles
 from ratemill.queries.defaults import trial_warehouse
 from ratemill.schemas import OBSERVATIONS, RATE_HISTORY
@@ -35,6 +35,11 @@ def parse_datetime_columns(spark: SparkSession, folder: str) -> DataFrame:
     return column_types.parsed_datetimes(files, materialize(column_types.detect_datetimes(files)))
 
 
+def load_typed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cell of every CSV file as a typed value, with dates converted and repeated records marked."""
+    return typed_files.typed_cells(CsvFiles.read(spark, folder).materialized())
+
+
 def duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every record that repeats an earlier one of its file."""
     return records.duplicate_records(CsvFiles.read(spark, folder))

@@ -81,7 +81,7 @@ def compare_layers(spark: SparkSession, folder: str) -> DataFrame:
     series, observations, currencies, rates = read_datasets(spark, folder, RATE_SERIES, *_AUDITED)
     return audit.compare_layers(
         source_rates.series_last_rate(series, observations),
-        source_rates.series_tariff_rates(observations),
+        source_rates.current_series_tariffs(observations),
         business_rates.currency_tariff_rates(currencies, rates),
     )
 

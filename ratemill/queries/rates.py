@@ -10,7 +10,7 @@ from ratemill.operators.history import known_rates
 from ratemill.operators.tariffs import STANDARD_POLICY, TariffPolicy
 from ratemill.plans.sql_views import register_views
 from ratemill.queries.defaults import LAST_MONTH_END, LAST_YEAR, TODAY, evening_run
-from ratemill.schemas import CURRENCIES, OBSERVATIONS, RATE_HISTORY, RATE_SERIES
+from ratemill.schemas import CURRENCIES, OBSERVATIONS, RATE_HISTORY, RATE_SERIES, SETUP_REQUESTS
 from ratemill.sources.datasets import read_dataset, read_datasets
 
 _LAST_TWO_MONTHS = Period(date(2025, 12, 1), LAST_MONTH_END)
@@ -54,6 +54,11 @@ def last_rate_dates(spark: SparkSession, folder: str) -> DataFrame:
     return source_rates.last_rate_dates(read_dataset(spark, folder, OBSERVATIONS))
 
 
+def lookup_last_rate_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The date of the last published rate of each series that a setup request names, null if it has none."""
+    return source_rates.lookup_last_rate_dates(*read_datasets(spark, folder, OBSERVATIONS, SETUP_REQUESTS))
+
+
 def series_summary(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Volume, coverage and staleness of every configured series."""
     return source_rates.series_summary(*read_datasets(spark, folder, RATE_SERIES, OBSERVATIONS), today)

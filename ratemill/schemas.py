@@ -86,8 +86,11 @@ class TableSpec:
     """A table's columns (as DDL) and the constraints that Parquet itself doesn't enforce.
 
     `parents` pairs a column with the table whose column of the same name it must be found in. `lineage`
-    holds the extra columns that say which file or run wrote a stored row. A table with `dated_by` is
-    stored in order of that column's year, so that a read can skip years.
+    holds the extra columns that say which file or run wrote a stored row. `numbered_by` is the id column
+    of a table that is too large to search for its highest id.
+
+    A stored table is partitioned by a hash of `bucketed_by`, or else by the year of `dated_by`. Its files are in order
+    of that year and then of `sorted_by`, so that a read can skip most of them.
     """
 
     name: str
@@ -98,7 +101,10 @@ class TableSpec:
     own_widths: tuple[tuple[str, int], ...] = ()
     parents: tuple[tuple[str, "TableSpec"], ...] = ()
     lineage: str = ""
+    numbered_by: str | None = None
+    bucketed_by: str | None = None
     dated_by: str | None = None
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def names(self) -> list[str]:
@@ -163,8 +169,11 @@ OBSERVATIONS = TableSpec(
     keys=(("rate_daily_id",), ("currency", "time_period")),
     required=("rate_daily_id", "series_key", "currency", "time_period"),
     parents=(("currency", RATE_SERIES),),
-    lineage="source_file_id bigint",
+    lineage="source_file_id bigint, was_empty boolean",
+    numbered_by="rate_daily_id",
+    bucketed_by="series_key",
     dated_by="time_period",
+    sorted_by=("currency", "time_period"),
 )
 TARIFF_SNAPSHOTS = TableSpec(
     "tariff_snapshots",
@@ -174,6 +183,8 @@ TARIFF_SNAPSHOTS = TableSpec(
     required=("rate_tariff_monthly_id", "currency", "asof_date", "series_key"),
     parents=(("currency", RATE_SERIES),),
     lineage="anchor_date date",
+    dated_by="asof_date",
+    sorted_by=("asof_date", "currency"),
 )
 CURRENCIES = TableSpec(
     "currencies",
@@ -195,7 +206,9 @@ RATE_HISTORY = TableSpec(
     required=("history_id", "currency_id", "valid_from", "valid_to"),
     lineage="run_id string, action string, source_file_date date, source_file_id bigint, "
     "source_line_no bigint",
+    numbered_by="history_id",
     dated_by="valid_from",
+    sorted_by=("currency_id", "valid_from"),
 )
 
 STORED_TABLES = (

@@ -1,13 +1,10 @@
 """Read-only datasets: a folder with one `<table name>.parquet` per table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratemill.schemas import TableSpec
 from ratemill.sources import files
 
-_LINES_KEPT_TOGETHER = 1024
-
 
 def dataset_path(folder: str, spec: TableSpec) -> str:
     return f"{folder}/{spec.name}.parquet"
@@ -23,16 +20,3 @@ def read_dataset(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame
 
 def read_datasets(spark: SparkSession, folder: str, *specs: TableSpec) -> list[DataFrame]:
     return [read_dataset(spark, folder, spec) for spec in specs]
-
-
-def read_line_dataset(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """Read a table of numbered text lines, whose first column names their file.
-
-    Text compresses so well that a scan can have fewer splits than there are cores to parse it. Only then
-    are the lines spread out; a large table is never shuffled for this.
-    """
-    lines = read_dataset(spark, folder, spec)
-    cores = spark.sparkContext.defaultParallelism
-    if 2 * lines.rdd.getNumPartitions() > cores:
-        return lines
-    return lines.repartition(cores, lines.columns[0], F.floor(F.col("line_no") / _LINES_KEPT_TOGETHER))

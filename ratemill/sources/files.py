@@ -27,14 +27,25 @@ def as_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def as_stream_source(path: str) -> str:
+    """A glob for just this path. A file stream takes a plain path for a folder that exists, but a glob for anything."""
+    parent, slash, name = as_glob(path.rstrip("/")).rpartition("/")
+    return f"{parent}{slash}{{{name}}}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, target = _resolve(spark, path)
     return system.exists(target)
 
 
-def any_match(spark: SparkSession, glob: str) -> bool:
-    system, pattern = _resolve(spark, glob)
-    return bool(system.globStatus(pattern))
+def has_file(spark: SparkSession, folder: str, ending: str) -> bool:
+    """Whether any name in a folder has this ending. The listing stops at the first."""
+    system, target = _resolve(spark, folder)
+    entries = system.listStatusIterator(target)
+    while entries.hasNext():
+        if entries.next().getPath().getName().endswith(ending):
+            return True
+    return False
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
@@ -57,14 +68,34 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def create_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a file that appears whole or not at all. It is an error if it exists already."""
+    rename(spark, _draft(spark, _resolve(spark, path)[0], path, content), path)
+
+
+def replace_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Switch a file to new content, in one step wherever the file system renames in one step."""
+    system, target = _resolve(spark, path)
+    if system.getUri().getScheme() == "file":
+        # Only the raw local file system renames over a file, and it keeps no checksum file that could lag behind.
+        system = system.getRaw()
+        if not system.rename(_resolve(spark, _draft(spark, system, path, content))[1], target):
+            raise OSError(f"Could not replace {path}")
+        return
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(_resolve(spark, _draft(spark, system, path, content))[1], target, options)
+
+
+def _draft(spark: SparkSession, system: JavaObject, path: str, content: Any) -> str:
+    """Write content to a new hidden file beside `path`, and return that file's path."""
     draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}"
-    system, target = _resolve(spark, draft)
-    stream = system.create(target, False)
+    stream = system.create(_resolve(spark, draft)[1], False)
     try:
         stream.write(bytearray(json.dumps(content).encode()))
     finally:
         stream.close()
-    rename(spark, draft, path)
+    return draft
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:

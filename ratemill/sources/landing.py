@@ -7,7 +7,7 @@ one of lines, after which their text is never read again and they may be archive
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,28 +15,43 @@ from pyspark.sql import functions as F
 from ratemill.functions.dates import day_of, parse_iso_date
 from ratemill.functions.series_keys import DAILY_SPOT_KEY
 from ratemill.operators.ids import highest_id, number_rows
-from ratemill.operators.relational import last_per_group, literal_rows, union_all
+from ratemill.operators.relational import last_per_group, literal_rows, salted_join, union_all
 from ratemill.schemas import CATALOG_LINES, CODELIST_DOCS, LANDING_FILES, LANDING_LINES, LANDING_RECEIPTS
 from ratemill.sources import text
-from ratemill.sources.datasets import dataset_path, has_dataset, read_dataset, read_line_dataset
-from ratemill.sources.files import any_match
+from ratemill.sources.datasets import dataset_path, has_dataset, read_dataset
+from ratemill.sources.files import has_file
 from ratemill.sources.scratch import materialize
 
 RATE_FILE_ENDING = ".csv"
 CATALOG_FOLDER = "catalog"
 CODELIST_FOLDER = "codelist"
 
+_LINE_BLOCK = "line_no div 16384"
+
 
 @dataclass(frozen=True)
 class Landing:
-    """Landed rate files: one row per file, with its `file_date`, and one row per line."""
+    """Landed rate files: one row per file, with its `file_date`, and one row per line.
+
+    With `empty_as_zero`, jobs load an empty rate as 0 instead of null.
+    """
 
     files: DataFrame
     lines: DataFrame
+    empty_as_zero: bool = False
 
     def only(self, files: DataFrame) -> Landing:
         """Narrow down to some files, so that the lines of the others are never parsed."""
-        return Landing(files, self.lines.join(files, "file_id", "left_semi"))
+        files = materialize(files)
+        # Ids grow with arrival, so their range lets the scan skip most of an archive.
+        in_range = F.col("file_id").between(*files.agg(F.min("file_id"), F.max("file_id")).first())
+        lines = with_files(self.lines.where(in_range), files.select("file_id"), how="left_semi")
+        return replace(self, files=files, lines=lines)
+
+
+def with_files(lines: DataFrame, files: DataFrame, key: str = "file_id", how: str = "inner") -> DataFrame:
+    """Join numbered lines to their files block by block, so that a huge file is spread over many tasks."""
+    return salted_join(lines, files, [key], [F.expr(_LINE_BLOCK)], how)
 
 
 def with_file_date(files: DataFrame) -> DataFrame:
@@ -46,7 +61,9 @@ def with_file_date(files: DataFrame) -> DataFrame:
     return files.withColumn("file_date", F.coalesce(named, day_of("landed_at")))
 
 
-def read_landing(spark: SparkSession, folder: str, series: DataFrame | None = None) -> Landing:
+def read_landing(
+    spark: SparkSession, folder: str, series: DataFrame | None = None, empty_as_zero: bool = False
+) -> Landing:
     """The folder's rate files, packed or not.
 
     A loose file's series and period come from its download receipt. A file that was put there by hand is
@@ -54,11 +71,11 @@ def read_landing(spark: SparkSession, folder: str, series: DataFrame | None = No
     """
     parts = []
     if has_dataset(spark, folder, LANDING_FILES):
-        parts.append((read_dataset(spark, folder, LANDING_FILES), read_line_dataset(spark, folder, LANDING_LINES)))
-    if not parts or any_match(spark, f"{folder}/*{RATE_FILE_ENDING}"):
+        parts.append((read_dataset(spark, folder, LANDING_FILES), read_dataset(spark, folder, LANDING_LINES)))
+    if not parts or has_file(spark, folder, RATE_FILE_ENDING):
         parts.append(_unpacked(spark, folder, series))
     files, lines = map(union_all, zip(*parts))
-    return Landing(with_file_date(files), lines)
+    return Landing(with_file_date(files), lines, empty_as_zero)
 
 
 def pack_new_files(spark: SparkSession, folder: str, series: DataFrame | None = None) -> int:
@@ -92,7 +109,7 @@ def _unpacked(spark: SparkSession, folder: str, series: DataFrame | None) -> tup
     files = materialize(files.select(*LANDING_FILES.names))
 
     lines = text.read_lines(spark, folder, RATE_FILE_ENDING, modified_since=files.agg(F.min("landed_at")).first()[0])
-    return files, lines.join(files, "file_name").select(*LANDING_LINES.names)
+    return files, with_files(lines, files, "file_name").select(*LANDING_LINES.names)
 
 
 def _latest_receipts(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,8 +131,9 @@ def read_codelist_documents(spark: SparkSession, folder: str) -> DataFrame:
     if has_dataset(spark, folder, CODELIST_DOCS):
         return read_dataset(spark, folder, CODELIST_DOCS)
     documents = text.read_documents(spark, f"{folder}/{CODELIST_FOLDER}", ".xml")
-    return _numbered_by_name(documents, "codelist_id").select(*CODELIST_DOCS.names)
+    return _numbered_by_name(documents.withColumn("line_no", F.lit(1)), "codelist_id").select(*CODELIST_DOCS.names)
 
 
 def _numbered_by_name(rows: DataFrame, id_column: str) -> DataFrame:
-    return rows.join(number_rows(rows.select("file_name").distinct(), id_column, ["file_name"]), "file_name")
+    numbers = number_rows(rows.select("file_name").distinct(), id_column, ["file_name"])
+    return with_files(rows, numbers, "file_name")

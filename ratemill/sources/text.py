@@ -1,5 +1,6 @@
 """Loose text files as tables of numbered lines."""
 
+from collections.abc import Iterator
 from datetime import datetime
 
 import pyarrow as pa
@@ -16,15 +17,21 @@ _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) as file_name"
 
 
 def list_files(spark: SparkSession, folder: str, ending: str) -> DataFrame:
-    """`file_name` and `modified_at` (UTC) of a folder's files, empty ones included, which scans pass over."""
-    system, path = open_location(as_uri(spark, folder))
-    entries = system.get_file_info(fs.FileSelector(path))
-    found = [e for e in entries if e.is_file and e.base_name.endswith(ending) and e.base_name[0] not in "._"]
-    listing = {
-        "file_name": pa.array([entry.base_name for entry in found], pa.string()),
-        "modified_at": pa.array([entry.mtime_ns // 1000 for entry in found], pa.timestamp("us")),
-    }
-    return spark.createDataFrame(pa.table(listing), "file_name string, modified_at timestamp_ntz")
+    """`file_name` and `modified_at` (UTC) of a folder's files, empty ones included. No file is opened."""
+    location = as_uri(spark, folder)
+
+    def list_empty(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, path = open_location(location)
+        entries = (e for e in system.get_file_info(fs.FileSelector(path)) if e.is_file and e.size == 0)
+        if found := [e for e in entries if e.base_name.endswith(ending) and e.base_name[0] not in "._"]:
+            times = [entry.mtime_ns // 1_000_000 for entry in found]
+            yield pa.record_batch({"file_name": [entry.base_name for entry in found], "millis": times})
+
+    scanned = spark.read.format("binaryFile").load(folder, pathGlobFilter=f"*{ending}").where("length > 0")
+    # Scans pass over empty files, so a task looks for those.
+    empty = spark.range(1, numPartitions=1).mapInArrow(list_empty, "file_name string, millis bigint")
+    listed = scanned.selectExpr(_FILE_NAME, "unix_millis(modificationTime) as millis").union(empty)
+    return listed.selectExpr("file_name", "timestamp_ntz'1970-01-01' + millis * interval '0.001' second as modified_at")
 
 
 def read_documents(spark: SparkSession, folder: str, ending: str) -> DataFrame:

@@ -1,21 +1,18 @@
 """Parquet tables that change all at once or not at all.
 
-Parquet can't be updated in place, so a change writes its rows to a new folder and then creates one small
-version file that lists the table's folders. Until that file exists readers see the old table. A change may
-also name keys whose older rows it retires, so a job writes what changed and not the whole table. Nothing is
-ever overwritten or deleted. Each table has one writer at a time.
+A table is cut into coarse partitions, and one small pointer file names the folders that make up each. A change writes
+the partitions that it touches to new folders and then switches the pointer, so a read is a plain scan and sees the old
+table or the new one. Each table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
-from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,161 +21,167 @@ from ratemill.schemas import STORED_TABLES, TableSpec
 from ratemill.sources import files
 from ratemill.sources.datasets import dataset_path
 
-# A table is rewritten as one folder once it has more than this many.
-MAX_CHANGES = 24
+DEFAULT_BUCKETS = 8
+_ONE_PARTITION = "0"
 
 Listener = Callable[[str, str], None]
 
 
 @dataclass(frozen=True)
-class Change:
-    """A folder of rows. `retired_folder` holds the `retired_by` values of the older rows that they replace."""
+class Pointer:
+    """A table's committed state. `commit` is new with every change, and None before the first.
 
-    folder: str
-    retired_folder: str | None = None
-    retired_by: Sequence[str] = ()
-
-
-@dataclass(frozen=True)
-class Version:
-    """A committed state: an `adopted` dataset, if any, and the changes since, oldest first.
-
-    `label` lets a writer recognise a commit that it has already made.
+    `partition` is the SQL for a row's partition, and `folders` lists the writes that hold each. Any partition that
+    hasn't been `rewritten` also has its rows of the `adopted` dataset. `label` lets a writer recognise what the table
+    was last brought up to date with.
     """
 
-    number: int = 0
+    commit: str | None = None
     columns: str | None = None
+    partition: str = _ONE_PARTITION
+    folders: Mapping[str, Sequence[str]] = field(default_factory=dict)
     adopted: str | None = None
-    changes: Sequence[Change] = ()
+    rewritten: Sequence[int] = ()
+    last_id: int | None = None
     label: str | None = None
 
+    def partitions_changed_since(self, earlier: Pointer) -> set[int] | None:
+        """The partitions whose rows may differ between two states, or None if all may."""
+        if self.adopted != earlier.adopted:
+            return None
+        parts = {*self.folders, *earlier.folders}
+        moved = {int(part) for part in parts if self.folders.get(part) != earlier.folders.get(part)}
+        return moved | set(self.rewritten).symmetric_difference(earlier.rewritten)
+
 
 class Table:
     """A stored table. One that is given by name alone takes its columns from the rows written to it."""
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec | str):
-        spec = TableSpec(spec, columns="") if isinstance(spec, str) else spec
-        self.name = spec.name
+        if isinstance(spec, str):
+            spec = next((known for known in STORED_TABLES if known.name == spec), TableSpec(spec, columns=""))
+        self.spec = spec
         self.location = warehouse.locations.get(spec.name, f"{warehouse.root}/{spec.name}")
+        self._warehouse = warehouse
         self._spark = warehouse.spark
-        self._notify = warehouse.listener
-        self._opened = warehouse.opened
         self._columns = spec.stored_columns
-        self._dated_by = spec.dated_by
-
-    def version(self, number: int | None = None) -> Version:
-        """The latest version, or the one with that number. Version 0 is the table before any write."""
-        if number is None:
-            number = self._latest_number()
-        if number == 0:
-            return Version()
-        stored = files.read_json(self._spark, self._version_path(number))
-        return Version(**stored | {"changes": [Change(**change) for change in stored["changes"]]})
-
-    def read(self, years_of: Period = ALL_DATES, version: int | None = None) -> DataFrame:
-        """The committed rows. `years_of` lets the scan skip other years; it is not a row filter."""
-        number = self._latest_number() if version is None else version
-        # A version never changes, so its files are listed once however often it is read.
-        opened_as, rows = self._opened.get(self.location, (None, None))
-        if opened_as != (number, self._columns):
-            rows = self._open(self.version(number))
-            self._opened[self.location] = (number, self._columns), rows
-        if self._dated_by:
-            return rows.where(F.isnull("year") | years_of.has_year("year")).drop("year")
-        return rows
+        self._pointer_path = f"{self.location}/current.json"
+
+    def pointer(self) -> Pointer:
+        if not files.exists(self._spark, self._pointer_path):
+            return self._blank()
+        return Pointer(**files.read_json(self._spark, self._pointer_path))
+
+    def read(self, years_of: Period = ALL_DATES, partitions: Collection[int] | None = None) -> DataFrame:
+        """The committed rows, or those of some `partitions`. `years_of` lets the scan skip other years."""
+        rows = self._remembered("rows", self._open)
+        if self.spec.dated_by:
+            year = "year" if self.spec.bucketed_by else "part"
+            rows = rows.where(F.isnull(year) | years_of.has_year(year)).drop("year")
+        return (rows if partitions is None else rows.where(F.col("part").isin(*partitions))).drop("part")
 
     def is_empty(self) -> bool:
         return self.read().isEmpty()
 
+    def last_id(self) -> int:
+        """No row has a higher id. It is kept with each commit, so only a newly adopted dataset is searched for it."""
+
+        def find(pointer: Pointer) -> int:
+            if pointer.last_id is None and pointer.adopted:
+                return self.read().agg(F.max(self.spec.numbered_by)).first()[0] or 0
+            return pointer.last_id or 0
+
+        return self._remembered("last_id", find)
+
+    def partitions_of(self, keys: DataFrame) -> list[int]:
+        """The partitions that rows with these keys would lie in."""
+        partition = self.pointer().partition
+        return [0] if partition == _ONE_PARTITION else keys.agg(F.collect_set(F.expr(partition))).first()[0]
+
     def stage(self, rows: DataFrame) -> Staged:
         """Write rows where no reader looks, so that they can be checked or counted before a commit."""
         self._columns = self._columns or rows.schema.toNullable().toDDL()
-        folder = uuid.uuid4().hex
+        write, partition = uuid.uuid4().hex, self.pointer().partition
         rows = _conform(rows, self._columns)
-        if self._dated_by:
-            # Parquet statistics then skip whole years, without the many small files of a folder per year.
-            rows = rows.withColumn("year", F.year(self._dated_by)).sortWithinPartitions("year")
-        rows.write.parquet(self.path_of(folder))
-        self._notify("staged", self.name)
-        return Staged(self, folder, self._spark.read.schema(self._columns).parquet(self.path_of(folder)))
-
-    def commit(self, change: Change, replaces_all: bool = False, label: str | None = None) -> None:
-        latest = self.version()
-        kept = Version(latest.number) if replaces_all else latest
-        self._follow(replace(kept, changes=[*kept.changes, change], label=label))
-        if len(kept.changes) >= MAX_CHANGES:
-            self.stage(self.read()).overwrite(label)
+        if partition != _ONE_PARTITION:
+            order = ["part", *self.spec.sorted_by]
+            if self.spec.dated_by:
+                # Parquet statistics then skip the other years inside a partition.
+                rows, order = rows.withColumn("year", F.year(self.spec.dated_by)), ["part", "year", *order[1:]]
+            rows = rows.withColumn("part", F.expr(partition)).hint("rebalance", "part")
+            rows.sortWithinPartitions(*order).write.partitionBy("part").parquet(self._path_of(write))
+        else:
+            rows.write.parquet(f"{self._path_of(write)}/part=0")
+        self._warehouse.listener("staged", self.spec.name)
+        folders = {name.removeprefix("part="): [write] for name in files.names_in(self._spark, self._path_of(write))}
+        return Staged(self, folders, self._scan(folders, self._columns).drop("part"))
+
+    def commit(self, staged: Sequence[Staged], replaced: Collection[int] | None, label: str | None = None) -> None:
+        """Switch to the staged rows in place of the `replaced` partitions, or of the whole table if that is None.
+
+        Only the first of `staged` may hold new ids.
+        """
+        pointer = self.pointer()
+        if replaced is None:
+            pointer = replace(pointer, folders={}, adopted=None, rewritten=())
+        elif pointer.adopted:
+            pointer = replace(pointer, rewritten=sorted({*pointer.rewritten, *replaced}))
+        folders = {part: writes for part, writes in pointer.folders.items() if int(part) not in replaced}
+        for some in staged:
+            folders |= {part: [*folders.get(part, ()), *writes] for part, writes in some.folders.items()}
+        if self.spec.numbered_by:
+            highest = staged[0].rows.agg(F.max(self.spec.numbered_by)).first()[0] or 0
+            pointer = replace(pointer, last_id=max(highest, self.last_id()))
+        self._switch(replace(pointer, folders=folders, label=label))
 
     def adopt(self, path: str) -> None:
         """Make an existing Parquet dataset the table's content, without copying or ever changing it."""
-        self._follow(Version(self._latest_number(), adopted=path))
+        self._switch(replace(self._blank(), adopted=path))
 
     def create_if_missing(self) -> None:
-        if self._latest_number() == 0:
-            self._follow(Version())
-
-    def unused_folders(self, versions_kept: int = 1) -> list[str]:
-        """The folders that the latest versions don't need. They are safe to clear away while no job is running."""
-        latest = self._latest_number()
-        changes = [c for number in range(latest, 0, -1)[:versions_kept] for c in self.version(number).changes]
-        needed = {folder for change in changes for folder in (change.folder, change.retired_folder)}
-        present = (name.removeprefix("folder=") for name in files.names_in(self._spark, f"{self.location}/data"))
-        return [self.path_of(folder) for folder in present if folder not in needed]
-
-    def path_of(self, folder: str) -> str:
-        return f"{self.location}/data/folder={folder}"
-
-    def _follow(self, state: Version) -> None:
-        """Commit a state as the version after the one whose number it bears."""
-        version = replace(state, number=state.number + 1, columns=self._columns)
-        files.create_json(self._spark, self._version_path(version.number), asdict(version))
-        self._notify("committed", self.name)
-
-    def _latest_number(self) -> int:
-        """Versions have no gaps, so a binary search finds the last one without listing years of them."""
-
-        def is_absent(number: int) -> bool:
-            return not files.exists(self._spark, self._version_path(number))
-
-        bound = 1
-        while not is_absent(bound):
-            bound *= 2
-        return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_absent) - 1
-
-    def _open(self, state: Version) -> DataFrame:
-        """The rows of a version's folders, less those that a later change retired."""
-        columns = self._columns or state.columns
+        if not (pointer := self.pointer()).commit:
+            self._switch(pointer)
+
+    def _blank(self) -> Pointer:
+        if self.spec.bucketed_by:
+            return Pointer(partition=f"int(pmod(xxhash64({self.spec.bucketed_by}), {self._warehouse.buckets}))")
+        return Pointer(partition=f"zeroifnull(year({self.spec.dated_by}))") if self.spec.dated_by else Pointer()
+
+    def _switch(self, pointer: Pointer) -> None:
+        pointer = replace(pointer, commit=uuid.uuid4().hex, columns=self._columns)
+        files.replace_json(self._spark, self._pointer_path, asdict(pointer))
+        self._warehouse.listener("committed", self.spec.name)
+
+    def _remembered[T](self, what: str, find: Callable[[Pointer], T]) -> T:
+        """Work something out once per commit, however often it is asked for."""
+        pointer, key = self.pointer(), (self.location, self._columns, what)
+        known = self._warehouse.remembered.get(key)
+        if known is None or known[0] != pointer.commit:
+            known = self._warehouse.remembered[key] = pointer.commit, find(pointer)
+        return known[1]
+
+    def _open(self, pointer: Pointer) -> DataFrame:
+        columns = self._columns or pointer.columns
         if not columns:
             raise FileNotFoundError(f"Nothing has been written to {self.location}")
-        if self._dated_by:
+        if self.spec.dated_by:
             columns += ", year int"
-        changes = dict(enumerate(state.changes, start=1))
-        scans = []
-        if state.adopted:
-            scans.append(self._spark.read.schema(columns).parquet(state.adopted).withColumn("_age", F.lit(0)))
-        if changes:
-            scans.append(self._scan({age: change.folder for age, change in changes.items()}, columns))
-        rows = reduce(DataFrame.union, scans) if scans else _conform(self._spark.range(1).where("false"), columns)
-
-        retirements = defaultdict(dict)
-        for age, change in changes.items():
-            if change.retired_folder and (age > 1 or state.adopted):
-                retirements[tuple(change.retired_by)][age] = change.retired_folder
-        for key, folders in retirements.items():
-            retired = self._scan(folders, columns).select(F.struct(*key, "_age").alias("_retired"))
-            is_retired = " and ".join([*(f"{name} = _retired.{name}" for name in key), "_age < _retired._age"])
-            rows = rows.join(retired, F.expr(is_retired), "left").where("_retired is null").drop("_retired")
-        return rows.drop("_age")
-
-    def _scan(self, folders: Mapping[int, str], columns: str) -> DataFrame:
-        """One scan over several folders, with each row's `_age`: the key of its folder."""
-        reader = self._spark.read.schema(f"{columns}, folder string").option("basePath", f"{self.location}/data")
-        ages = ", ".join(f"'{folder}', {age}" for age, folder in folders.items())
-        rows = reader.parquet(*map(self.path_of, folders.values()))
-        return rows.withColumn("_age", F.expr(f"map({ages})[folder]")).drop("folder")
-
-    def _version_path(self, number: int) -> str:
-        return f"{self.location}/versions/{number:010d}.json"
+        scans = [self._scan(pointer.folders, columns)] if pointer.folders or not pointer.adopted else []
+        if pointer.adopted:
+            adopted = self._spark.read.schema(columns).parquet(pointer.adopted)
+            adopted = adopted.withColumn("part", F.expr(pointer.partition))
+            scans.append(adopted.where(~F.col("part").isin(*pointer.rewritten)))
+        return reduce(DataFrame.union, scans)
+
+    def _scan(self, folders: Mapping[str, Sequence[str]], columns: str) -> DataFrame:
+        paths = [f"{self._path_of(write)}/part={part}" for part, writes in folders.items() for write in writes]
+        if not paths:
+            return _conform(self._spark.range(1).where("false"), f"{columns}, part int")
+        reader = self._spark.read.schema(f"{columns}, write string, part int")
+        return reader.option("basePath", f"{self.location}/data").parquet(*paths).drop("write")
+
+    def _path_of(self, write: str) -> str:
+        return f"{self.location}/data/write={write}"
 
 
 @dataclass(frozen=True)
@@ -186,40 +189,52 @@ class Staged:
     """Rows that are written but not yet visible. Each method commits them in its own way."""
 
     table: Table
-    folder: str
+    folders: Mapping[str, Sequence[str]]
     rows: DataFrame
 
     def overwrite(self, label: str | None = None) -> None:
         """Replace the whole table."""
-        self.table.commit(Change(self.folder), replaces_all=True, label=label)
+        self.table.commit([self], None, label)
 
     def append(self) -> None:
-        """Add to the table."""
-        self.table.commit(Change(self.folder))
+        """Add to the table. No stored file is rewritten."""
+        self.table.commit([self], ())
 
     def upsert(self, *key: str, label: str | None = None) -> None:
-        """Add to the table, retiring the stored rows that have the key of a staged one."""
-        self.table.commit(Change(self.folder, self.folder, key), label=label)
-
-    def replace(self, keys: DataFrame) -> None:
-        """Add to the table, retiring the stored rows that match `keys` even if no staged row does."""
-        keys_folder = uuid.uuid4().hex
-        keys.write.parquet(self.table.path_of(keys_folder))
-        self.table.commit(Change(self.folder, keys_folder, keys.columns))
+        """Add to the table, in place of the stored rows that have the key of a staged one."""
+        self.replace(self.rows.select(*key), label=label)
+
+    def replace(
+        self, keys: DataFrame, staying: Callable[[DataFrame], DataFrame] | None = None, label: str | None = None
+    ) -> None:
+        """Add to the table, in place of the stored rows that match `keys` even if no staged row does.
+
+        Only the partitions of the keys are rewritten. `staying`, if given, picks their rows that aren't replaced.
+        """
+        pointer = self.table.pointer()
+        touched = self.table.partitions_of(keys) if pointer.folders or pointer.adopted else []
+        staged = [self]
+        if touched:
+            stored = self.table.read(partitions=touched)
+            kept = staying(stored) if staying else stored.join(keys, keys.columns, "left_anti")
+            staged.append(self.table.stage(kept))
+        self.table.commit(staged, touched, label)
 
 
 @dataclass(frozen=True)
 class Warehouse:
     """The tables of one installation, each in `<root>/<name>` unless `locations` says otherwise.
 
-    `listener` is called with `"staged"` or `"committed"` and the table's name after each such event.
+    `listener` is called with `"staged"` or `"committed"` and the table's name after each such event. A bucketed table
+    keeps the number of `buckets` that it was created with; choose it so that one holds a few gigabytes.
     """
 
     spark: SparkSession
     root: str
     locations: Mapping[str, str] = field(default_factory=dict)
     listener: Listener = lambda event, table_name: None
-    opened: dict = field(default_factory=dict, init=False, repr=False, compare=False)
+    buckets: int = DEFAULT_BUCKETS
+    remembered: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def table(self, spec: TableSpec | str) -> Table:
         return Table(self, spec)
@@ -239,7 +254,7 @@ class Warehouse:
     def table_names(self) -> list[str]:
         """The tables that have been committed at least once."""
         names = {*files.names_in(self.spark, self.root), *self.locations}
-        return sorted(name for name in names if self.table(name).version().number)
+        return sorted(name for name in names if self.table(name).pointer().commit)
 
     def create_missing_tables(self) -> None:
         for spec in STORED_TABLES:

@@ -9,15 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratemill.context import Run
 from ratemill.operators.business_rates import CURRENT_RATES
-from ratemill.operators.landed_files import file_observations, newest_files, of_active_series
-from ratemill.operators.relational import literal_rows
+from ratemill.operators.landed_files import newest_files, of_active_series
+from ratemill.operators.relational import literal_rows, may_be_among
+from ratemill.operators.source_rates import SERIES
 from ratemill.plans.daily import sync_business
 from ratemill.plans.journal import Journal, Outcome
 from ratemill.plans.publishing import PUBLISHED
-from ratemill.plans.reloads import vet_files
+from ratemill.plans.reloads import replace_series, vet_files
 from ratemill.schemas import CURRENCIES, LANDING_LINES, OBSERVATIONS, RATE_HISTORY, RATE_SERIES, TableSpec
-from ratemill.sources.datasets import read_line_dataset
+from ratemill.sources.datasets import read_dataset
 from ratemill.sources.landing import Landing, with_file_date
+from ratemill.sources.scratch import materialize
 from ratemill.sources.warehouse import Warehouse
 from ratemill.streaming.runner import Batch, start_stream
 
@@ -86,12 +88,8 @@ def publishing_status(warehouse: Warehouse) -> DataFrame:
 
 def ingest_files(warehouse: Warehouse, landing_folder: str, announced: DataFrame) -> Outcome:
     """Let each sound file replace its active series, unless the stream has loaded a newer one of that series."""
-    files = with_file_date(announced).distinct()
-    first_id, last_id = files.agg(F.min("file_id"), F.max("file_id")).first()
-    lines = read_line_dataset(warehouse.spark, landing_folder, LANDING_LINES)
-    # Ids grow with arrival, so this lets the scan skip the lines of earlier batches.
-    lines = lines.where(F.col("file_id").between(first_id, last_id))
-    vetted = vet_files(warehouse, Landing(files, lines).only(files), _days_of_former_series(warehouse))
+    landing = Landing(with_file_date(announced), read_dataset(warehouse.spark, landing_folder, LANDING_LINES))
+    vetted = vet_files(warehouse, landing.only(landing.files.distinct()), _days_of_former_series(warehouse))
 
     loaded = warehouse.read(LOADED_FILES).selectExpr("series_key", "struct(file_date, file_id) as loaded")
     winners = warehouse.stage(
@@ -101,9 +99,8 @@ def ingest_files(warehouse: Warehouse, landing_folder: str, announced: DataFrame
         .where("loaded is null or struct(file_date, file_id) > loaded"),
     )
     if series_replaced := winners.rows.count():
-        rows = file_observations(Landing(winners.rows, lines), vetted.last_id)
         # In this order, a batch that is replayed after a stop in between only loads the same files again.
-        warehouse.stage(OBSERVATIONS, rows).replace(winners.rows.select("series_key"))
+        replace_series(warehouse, vetted, winners.rows)
         winners.upsert("series_key")
     return vetted.report("stream_ingest", series_replaced > 0, series_replaced=series_replaced)
 
@@ -111,13 +108,15 @@ def ingest_files(warehouse: Warehouse, landing_folder: str, announced: DataFrame
 def _days_of_former_series(warehouse: Warehouse) -> DataFrame:
     """The only stored days that an otherwise sound file can clash with: those under a key that isn't configured.
 
-    The ones that the first batch found still count once they are gone, so that no verdict depends on the order
-    in which files arrive.
+    Loads add no such days, so the observations are searched again only when the configured series change. Days that
+    were found once still count when they are gone, so that no verdict depends on the order in which files arrive.
     """
-    stored = warehouse.read(OBSERVATIONS).select(*FORMER_SERIES_DAYS.names)
-    present = stored.join(warehouse.read(RATE_SERIES), ["series_key", "currency"], "left_anti")
-    at_first = warehouse.table(FORMER_SERIES_DAYS)
-    if at_first.version().number:
-        return at_first.read().union(present).distinct()
-    at_first.stage(present).overwrite()
-    return at_first.read()
+    table, configuration = warehouse.table(FORMER_SERIES_DAYS), warehouse.table(RATE_SERIES).pointer().commit
+    if table.pointer().label != configuration:
+        stored = warehouse.read(OBSERVATIONS).select(*FORMER_SERIES_DAYS.names)
+        configured = warehouse.read(RATE_SERIES).selectExpr("series_key", "currency", "true as is_configured")
+        keys = stored.select(*SERIES).distinct().join(configured, SERIES, "left")
+        former = materialize(keys.where("is_configured is null"))
+        present = may_be_among(stored, former, SERIES).join(former, SERIES, "left_semi")
+        table.stage(table.read().unionByName(present).distinct()).overwrite(configuration)
+    return table.read()

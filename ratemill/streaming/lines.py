@@ -1,6 +1,7 @@
-"""Streams of feed lines. The landing folder's list of files is read anew for every batch."""
+"""Streams of feed lines. A line that arrives before its file is listed in the landing folder waits until it is."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,20 +11,20 @@ from ratemill.context import Period, Run
 from ratemill.functions.decimals import fits_business_rate
 from ratemill.functions.validity import RateRule
 from ratemill.operators.history import as_history_rows, history_changes
-from ratemill.operators.ids import highest_id
-from ratemill.operators.relational import last_per_group, union_all
+from ratemill.operators.landed_files import FILE_ORDER
+from ratemill.operators.relational import last_per_group, literal_rows, union_all
 from ratemill.operators.selection import with_currency_ids
 from ratemill.plans.history import commit_history_changes, stored_history
 from ratemill.plans.journal import Outcome, report
 from ratemill.plans.reloads import REJECTED_FEED_LINES
 from ratemill.plans.writing import concurrently, quarantine
-from ratemill.schemas import CURRENCIES, LANDING_FILES, RATE_HISTORY, SOURCE_RATE, TableSpec
-from ratemill.sources.datasets import read_dataset
+from ratemill.schemas import CURRENCIES, LANDING_FILES, LANDING_LINES, RATE_HISTORY, SOURCE_RATE, TableSpec
+from ratemill.sources.datasets import dataset_path, has_dataset, read_dataset
 from ratemill.sources.feed import good_lines, inspect_lines, rejected_lines
-from ratemill.sources.landing import with_file_date
+from ratemill.sources.landing import with_file_date, with_files
 from ratemill.sources.scratch import materialize
-from ratemill.sources.warehouse import Warehouse
-from ratemill.streaming.runner import Batch, start_stream
+from ratemill.sources.warehouse import Table, Warehouse
+from ratemill.streaming.runner import Batch, read_arrivals, start_stream
 
 # Which of two lines is the newer delivery.
 DELIVERY_ORDER = ["source_file_date", "source_file_id", "source_line_no"]
@@ -40,12 +41,50 @@ FEED_HEALTH = TableSpec(
 )
 
 
-def _landed_files(warehouse: Warehouse, landing_folder: str) -> DataFrame:
-    return with_file_date(read_dataset(warehouse.spark, landing_folder, LANDING_FILES))
+def _start_line_stream(
+    warehouse: Warehouse,
+    name: str,
+    lines: DataFrame,
+    landing_folder: str,
+    apply: Callable[[DataFrame, Batch], object],
+    every: str | None,
+) -> StreamingQuery:
+    """Call `apply` with the landed files and each batch of lines whose files are among them."""
+    spark = warehouse.spark
+    waiting = TableSpec(f"{name}_waiting_lines", LANDING_LINES.columns, lineage="is_listed boolean")
 
+    def apply_listed(batch: Batch) -> None:
+        if has_dataset(spark, landing_folder, LANDING_FILES):
+            files = read_dataset(spark, landing_folder, LANDING_FILES)
+        else:
+            files = literal_rows(spark, [], LANDING_FILES.columns)
+        apply(with_file_date(files), replace(batch, rows=_listed_lines(warehouse.table(waiting), files, batch)))
 
-def _with_delivery_order(rows: DataFrame, files: DataFrame) -> DataFrame:
-    dated = rows.join(files.select("file_id", "file_date"), "file_id")
+    # A file's row adds no line, but starts the batch that takes up the lines that were waiting for it.
+    wake_ups = read_arrivals(spark, dataset_path(landing_folder, LANDING_FILES), LANDING_LINES).where("false")
+    return start_stream(warehouse, name, lines.unionByName(wake_ups), apply_listed, every)
+
+
+def _listed_lines(waiting: Table, files: DataFrame, batch: Batch) -> DataFrame:
+    """The lines of a batch, and of earlier ones, that can be used now. The others are set aside in `waiting`.
+
+    The split is committed first and under the batch's name, so a replay makes the same one even if more files are
+    listed by then.
+    """
+    if waiting.pointer().label != batch.name:
+        listed = files.select("file_id", F.lit(True).alias("is_listed"))
+        earlier = waiting.read().where("is_listed is null").drop("is_listed")
+        unlisted = batch.rows.select("file_id").distinct().join(listed, "file_id", "left").where("is_listed is null")
+        if earlier.select("file_id").union(unlisted.select("file_id")).isEmpty():
+            return batch.rows
+        aside = [with_files(earlier, listed, how="left"), with_files(batch.rows, unlisted)]
+        waiting.stage(union_all(aside)).overwrite(batch.name)
+    held = waiting.read().where("is_listed is null").select("file_id").distinct()
+    released = waiting.read().where("is_listed").drop("is_listed")
+    return with_files(batch.rows, held, how="left_anti").unionByName(released)
+
+
+def _with_delivery_order(dated: DataFrame) -> DataFrame:
     return dated.withColumnsRenamed({name.removeprefix("source_"): name for name in DELIVERY_ORDER})
 
 
@@ -55,10 +94,11 @@ def update_last_rates(warehouse: Warehouse, files: DataFrame, lines: DataFrame)
         "series_key", "file_id", "line_no", "time_period as last_rate_date", "obs_value as last_rate_value"
     )
     per_file = last_per_group(published, ["series_key", "file_id"], ["last_rate_date", "line_no"])
+    dated = per_file.join(files.select(*FILE_ORDER), "file_id")
     order = ["last_rate_date", *DELIVERY_ORDER]
     stored = warehouse.read(LAST_RATES).select("series_key", F.struct(*order).alias("stored"))
     advanced = (
-        last_per_group(_with_delivery_order(per_file, files), ["series_key"], order)
+        last_per_group(_with_delivery_order(dated), ["series_key"], order)
         .join(stored, "series_key", "left")
         .where(F.isnull("stored") | (F.struct(*order) > F.col("stored")))
     )
@@ -71,7 +111,7 @@ def update_feed_health(warehouse: Warehouse, files: DataFrame, batch: Batch) ->
     Adding can't be repeated safely, so the commit is labelled with the batch, and a replay is passed over.
     """
     table = warehouse.table(FEED_HEALTH)
-    if table.version().label == batch.name:
+    if table.pointer().label == batch.name:
         return
     per_file = (
         inspect_lines(batch.rows)
@@ -123,13 +163,14 @@ def upsert_history(warehouse: Warehouse, files: DataFrame, lines: DataFrame, run
 
     def merge() -> dict[str, int]:
         period = Period(*rates.agg(F.min("time_period"), F.max("time_period")).first())
-        winners = last_per_group(_with_delivery_order(rates, files), ["currency", "time_period"], DELIVERY_ORDER)
+        dated = with_files(rates, files.select(*FILE_ORDER))
+        winners = last_per_group(_with_delivery_order(dated), ["currency", "time_period"], DELIVERY_ORDER)
         new, stored = (", ".join(prefix + name for name in DELIVERY_ORDER) for prefix in ("", "stored_"))
         changes = history_changes(
             stored_history(warehouse, period),
             as_history_rows(with_currency_ids(winners, warehouse.read(CURRENCIES))),
             run,
-            highest_id(warehouse.read(RATE_HISTORY), "history_id"),
+            warehouse.table(RATE_HISTORY).last_id(),
             update_if=f"stored_source_file_id is null or ({new}) > ({stored})",
         )
         return commit_history_changes(warehouse, changes)
@@ -146,10 +187,10 @@ def stream_last_rate(
 ) -> StreamingQuery:
     """Keep the `last_rates` table current."""
 
-    def apply(batch: Batch) -> None:
-        update_last_rates(warehouse, _landed_files(warehouse, landing_folder), batch.rows)
+    def apply(files: DataFrame, batch: Batch) -> None:
+        update_last_rates(warehouse, files, batch.rows)
 
-    return start_stream(warehouse, LAST_RATES.name, lines, apply, every)
+    return _start_line_stream(warehouse, LAST_RATES.name, lines, landing_folder, apply, every)
 
 
 def stream_feed_health(
@@ -157,10 +198,10 @@ def stream_feed_health(
 ) -> StreamingQuery:
     """Keep the hourly `feed_health` table current."""
 
-    def apply(batch: Batch) -> None:
-        update_feed_health(warehouse, _landed_files(warehouse, landing_folder), batch)
+    def apply(files: DataFrame, batch: Batch) -> None:
+        update_feed_health(warehouse, files, batch)
 
-    return start_stream(warehouse, FEED_HEALTH.name, lines, apply, every)
+    return _start_line_stream(warehouse, FEED_HEALTH.name, lines, landing_folder, apply, every)
 
 
 def stream_history_upsert(
@@ -172,7 +213,7 @@ def stream_history_upsert(
 ) -> StreamingQuery:
     """Keep the business history current. `clock` gives each batch its time and user."""
 
-    def apply(batch: Batch) -> None:
-        upsert_history(warehouse, _landed_files(warehouse, landing_folder), batch.rows, clock())
+    def apply(files: DataFrame, batch: Batch) -> None:
+        upsert_history(warehouse, files, batch.rows, clock())
 
-    return start_stream(warehouse, "history_upsert", lines, apply, every)
+    return _start_line_stream(warehouse, "history_upsert", lines, landing_folder, apply, every)

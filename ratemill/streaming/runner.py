@@ -22,9 +22,13 @@ class Batch:
 
 
 def read_arrivals(spark: SparkSession, inbox: str, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that appear anywhere under a folder."""
+    """A stream of the Parquet files that appear at a path or anywhere under it. It need not exist yet."""
     reader = spark.readStream.schema(spec.columns).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
+    # The default of a week would skip a file that is moved in long after it was written.
+    reader = reader.option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(files.as_stream_source(inbox))
 
 
 def start_stream(

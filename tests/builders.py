@@ -58,7 +58,7 @@ def write_dataset(folder: Path, spec: TableSpec, rows: Iterable[dict | tuple]) -
 
 def store(warehouse: Warehouse, spec: TableSpec, rows: Iterable[dict]) -> None:
     """Start a stored table with these rows."""
-    folder = Path(warehouse.root).with_name(f"{spec.name}-{warehouse.table(spec).version().number}")
+    folder = Path(warehouse.root).with_name(f"{spec.name}-{warehouse.table(spec).pointer().commit}")
     folder.mkdir()
     write_dataset(folder, spec, rows)
     warehouse.adopt(str(folder), spec)

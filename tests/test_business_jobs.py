@@ -7,9 +7,19 @@ from decimal import Decimal
 import pytest
 
 from ratemill import Period
-from ratemill.plans import daily, history, publishing
+from ratemill.plans import daily, history, onboarding, publishing
 from ratemill.plans.restart_drill import Stopped, stop_at
-from ratemill.schemas import CURRENCIES, LANDING_FILES, LANDING_LINES, OBSERVATIONS, RATE_HISTORY, RATE_SERIES
+from ratemill.schemas import (
+    CURRENCIES,
+    LANDING_FILES,
+    LANDING_LINES,
+    OBSERVATIONS,
+    RATE_HISTORY,
+    RATE_SERIES,
+    SERIES_CATALOG,
+    SETUP_REQUESTS,
+    STORED_TABLES,
+)
 from tests import builders as build
 from tests.builders import ago, at_midnight, currency, history_row, observation, store, values
 
@@ -38,9 +48,9 @@ def test_a_merge_touches_only_new_and_changed_rows(warehouse, run):
         (at_midnight(ago(1)), Decimal("0.333333333333"), earlier, run.now),
         (at_midnight(ago(0)), None, run.now, run.now),
     ]
-    version = warehouse.table(RATE_HISTORY).version()
+    committed = warehouse.table(RATE_HISTORY).pointer()
     history.merge_history(warehouse, run.part("again"))
-    assert warehouse.table(RATE_HISTORY).version() == version
+    assert warehouse.table(RATE_HISTORY).pointer() == committed
     assert values(warehouse.read(history.OVERFLOWING_RATES), "time_period") == [ago(4)]
 
 
@@ -105,3 +115,39 @@ def test_catching_up_goes_on_from_the_first_unfinished_date(behind, run):
         [ago(3), 1, 1, 0, 2],
         [ago(2), 1, 1, 0, 3],
     ]
+
+
+def test_the_watermark_falls_back_into_a_year_that_is_not_read_again(warehouse, run):
+    store(warehouse, CURRENCIES, [currency(1, "AAA")])
+    store(warehouse, OBSERVATIONS, [observation("AAA", ago(0), 0)])
+    store(warehouse, RATE_HISTORY, [history_row(1, ago(0), 2), history_row(1, ago(300), 2)])
+    assert history.stored_watermark(warehouse) == ago(0)
+    before = warehouse.table(RATE_HISTORY).pointer()
+    history.merge_history(warehouse, run)
+    assert warehouse.table(RATE_HISTORY).pointer().partitions_changed_since(before) == {2026}
+    assert history.stored_watermark(warehouse) == ago(300)
+
+
+def test_onboarding_brings_in_the_whole_past_of_new_codes_and_nothing_else(behind, run, tmp_path):
+    rates = {"NEW": {900: 2, 0: 4}, "HUGE": {900: 10**6, 0: 4}, "AAA": {0: 7}}
+    files = [
+        build.landed_file(number, code, ago(0), [build.feed_line(code, ago(age), rate) for age, rate in own.items()])
+        for number, (code, own) in enumerate(rates.items())
+    ]
+    build.write_dataset(tmp_path, LANDING_FILES, files)
+    build.write_dataset(tmp_path, LANDING_LINES, build.lines_of(files))
+    store(behind, SERIES_CATALOG, [{"currency": code} for code in rates])
+    store(behind, RATE_SERIES, [build.series("AAA")])
+    asked = [{"currency": code, "series_key": build.key_of(code)} for code in [*rates, "BARE"]]
+
+    found = onboarding.onboard(behind, run, build.frame(SETUP_REQUESTS, asked), str(tmp_path))
+    assert values(found) == [
+        ("BARE", False, True, 0, 0, 0, None, None, None),
+        ("HUGE", True, True, 2, 1, 1, None, None, None),
+        ("NEW", True, True, 2, 2, 0, 4, 4, Decimal("0.25")),
+    ]
+    assert behind.read(RATE_HISTORY).where("currency_id = 1").count() == 1
+    assert values(behind.read(CURRENCIES).where("currency_id = 1"), "spot_rate") == [9]
+    committed = [behind.table(spec).pointer() for spec in STORED_TABLES]
+    assert onboarding.onboard(behind, run.part("again"), build.frame(SETUP_REQUESTS, asked), str(tmp_path)).isEmpty()
+    assert [behind.table(spec).pointer() for spec in STORED_TABLES] == committed

@@ -11,6 +11,7 @@ from ratemill.operators.as_of import values_as_of
 from ratemill.operators.blocks import BLOCK, Blocks
 from ratemill.operators.ids import assign_ids, number_rows
 from ratemill.operators.quantiles import describe_values
+from ratemill.operators.relational import may_be_among, salted_join
 from tests.builders import frame, values
 
 COLUMNS = "key string, day date, value int"
@@ -108,3 +109,16 @@ def test_values_as_of_never_look_ahead(spark, rows):
     assert values(found) == [
         (key, day, [None, *earlier_values(rows, key, day + timedelta(1))][-1]) for key, day in sorted(asked)
     ]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, rows, how):
+    facts = frame(COLUMNS, [*rows, (None, date.min, 1)])
+    lookup = frame("key string, note string", [("hot", "one"), ("hot", "two"), ("single", None), (None, "null")])
+    assert values(salted_join(facts, lookup, ["key"], ["day"], how)) == values(facts.join(lookup, "key", how))
+
+
+def test_the_key_screen_keeps_every_match_and_few_others(spark):
+    kept = values(may_be_among(spark.range(200_000), spark.range(0, 200_000, 100), ["id"]), "id")
+    assert set(range(0, 200_000, 100)) <= set(kept) and len(kept) < 2500
+    assert may_be_among(spark.range(9), spark.range(0), ["id"]).isEmpty()

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ratemill.queries.index import QUERIES
 from tests.comparing import data_folder
@@ -12,8 +13,8 @@ from tests.comparing import data_folder
 def plan_of(spark, settings, capsys):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"})
 
-    def explain(name: str) -> str:
-        QUERIES[name](spark, data_folder("sf0.001")).explain()
+    def explain(name: str, **options) -> str:
+        QUERIES[name](spark, data_folder("sf0.001"), **options).explain()
         return capsys.readouterr().out
 
     return explain
@@ -68,3 +69,39 @@ def test_each_line_is_parsed_once(plan_of):
 
 def test_previews_are_cut_before_the_shuffle(plan_of):
     assert len(re.findall(r"WindowGroupLimit .* 10, Partial", plan_of("preview_records"))) == 2
+
+
+def test_tariffs_cut_old_rates_before_any_shuffle(plan_of):
+    business, source = plan_of("currency_tariff_rates"), plan_of("series_tariff_rates")
+    assert all(re.search(r"WindowGroupLimit .* 91, Partial", plan) for plan in (business, source))
+    assert len(re.findall("FileScan.*rate_history", business)) == 1
+    # The only rates that enter a join, those for former keys, are screened right at their scan.
+    assert re.search(r"Filter .*getbit.*Subquery", source)
+    assert len(re.findall("FileScan.*(?:observations|rate_history)", plan_of("compare_layers"))) == 3
+
+
+@pytest.mark.parametrize(
+    ("pattern", "pushed"),
+    [
+        ("D.QEL.EUR.SP00.A", "EqualTo(series_key,EXR.D.QEL.EUR.SP00.A)"),
+        ("D+W.QEL.EUR.SP00.A", "In(series_key, [EXR.D.QEL.EUR.SP00.A,EXR.W.QEL.EUR.SP00.A])"),
+        ("D.QEL..SP00.A", "StringStartsWith(series_key,EXR.D.QEL.)"),
+    ],
+)
+def test_a_key_patterns_fixed_start_reaches_the_scan(plan_of, pattern, pushed):
+    assert pushed in plan_of("select_series_observations", pattern=pattern)
+
+
+def test_a_reload_parses_once_and_reads_only_what_its_series_concerns(plan_of, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer: DataFrameWriter, path: str) -> None:
+        writer._df.explain()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    *written, _ = plan_of("reload_single_series").split("== Physical Plan ==")
+    plans = "".join(written)
+    assert plans.count("from_csv(") == 1
+    assert re.search(r"FileScan.*landing_lines.*GreaterThanOrEqual\(file_id", plans)
+    assert re.search(r"FileScan.*observations.*GreaterThanOrEqual\(currency,.*GreaterThanOrEqual\(time_period", plans)

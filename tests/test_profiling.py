@@ -6,9 +6,10 @@ import pytest
 
 from ratemill.plans.reports import PROFILE_COLUMNS, profile_folder
 from ratemill.profiling import tables
-from ratemill.profiling.column_types import detect_datetimes, typed_records
+from ratemill.profiling.column_types import detect_datetimes
 from ratemill.profiling.csv_files import CsvFiles
 from ratemill.profiling.records import duplicate_records
+from ratemill.profiling.typed_files import typed_cells, typed_duplicates, typed_records
 from ratemill.schemas import EXPORT_LINES
 from tests.builders import frame, values
 
@@ -63,6 +64,12 @@ def test_a_file_can_be_read_with_its_inferred_types(spark, folder):
     ]
 
 
+def test_records_repeat_when_their_typed_values_do(spark):
+    files = one_file(["rate,date,note", "1.50,2026/1/2,", "1.5,1/2/2026 12:00 AM,NA", "1.5,2026/1/2,x", "-0,,", "0,,"])
+    assert values(typed_cells(files).where("is_duplicate and position = 1"), "line_no") == [3, 6]
+    assert values(typed_duplicates(files, "a.csv")) == [(0, None, None), (1.5, datetime(2026, 1, 2), None)]
+
+
 def test_a_time_named_column_is_converted_from_eight_dates_in_ten(spark):
     lines = ["eight_date,seven_date,TIME_FORMAT,note"]
     lines += [f"{'1/2/2026' if n < 8 else 'soon'},{'1/2/2026' if n < 7 else 'soon'},P1D,1/2/2026" for n in range(10)]

@@ -1,6 +1,6 @@
 """Worked examples of last rates, tariffs, snapshots and conversions."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -10,7 +10,7 @@ from ratemill.operators.conversion import convert_sales
 from ratemill.operators.snapshots import snapshots_due
 from ratemill.operators.tariffs import TariffPolicy, rolling_tariffs, tariffs_at
 from ratemill.schemas import CURRENCIES, OBSERVATIONS, RATE_HISTORY, RATE_SERIES, TARIFF_SNAPSHOTS
-from tests.builders import FRIDAY, ago, currency, frame, history_row, observation, series, values
+from tests.builders import FRIDAY, ago, at_midnight, currency, frame, history_row, key_of, observation, series, values
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -33,6 +33,33 @@ def test_the_tariff_takes_the_longest_window_with_enough_points():
     ]
 
 
+def test_windows_span_interleaved_keys_also_far_behind_the_current_one():
+    # The former key holds every second day from 200 to 298 days ago; each rate is its own age.
+    former = {"series_key": "former"}
+    rows = [observation("AAA", ago(age), age, **(former if age in range(200, 300, 2) else {})) for age in range(400)]
+    tariffs = source_rates.series_tariff_rates(frame(OBSERVATIONS, rows))
+    assert values(tariffs, "asof_date", "series_key", "nb_points_90d", "stable_rate_30d", "tariff_rate") == [
+        (ago(200), "former", 90, Decimal("214.5"), Decimal("244.5")),
+        (ago(0), key_of("AAA"), 90, Decimal("14.5"), Decimal("44.5")),
+    ]
+
+
+def test_several_business_rates_a_day_all_count():
+    moments = [at_midnight(ago(age)) + timedelta(hours=hour) for age in range(100) for hour in (6, 12, 18)]
+    # The anchor is Friday noon, so of the day 90 days earlier only the evening rate is inside the longest window.
+    history = frame(RATE_HISTORY, [history_row(1, moment, moment.hour) for moment in sorted(moments)[:-1]])
+    stable = business_rates.currency_stable_rates(frame(CURRENCIES, [currency(1, "AAA")]), history)
+    assert values(stable, "nb_points_30d", "nb_points_90d", "stable_rate_90d") == [(90, 270, 12)]
+
+
+def test_a_named_series_without_a_published_rate_has_no_last_date():
+    misspelt = observation("BBB", FRIDAY, 1, obs_status="a")
+    rows = frame(OBSERVATIONS, [observation("AAA", ago(2), 0), observation("AAA", ago(1), None), misspelt])
+    assert values(source_rates.lookup_last_rate_dates(rows, key_of("AAA")), "last_rate_date") == [ago(2)]
+    asked = [key_of("BBB"), "EXR.D..EUR.SP00.A", f"{key_of('AAA')} "]
+    assert values(source_rates.lookup_last_rate_dates(rows, asked)) == [(key, None) for key in sorted(asked)]
+
+
 def test_windows_and_thresholds_can_be_chosen():
     rows = frame(OBSERVATIONS, rising_into_the_past("AAA", 10))
     tariffs = source_rates.series_tariff_rates(rows, TariffPolicy({7: 5, 200: 11}))

@@ -1,5 +1,6 @@
 """The source layer's jobs: what they leave alone, what they report, and that they can be repeated."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -77,6 +78,28 @@ def test_an_incremental_load_ignores_revisions_and_appends_once(loaded):
     assert stored_rates(loaded)[:2] == [("AAA", ago(9), 1), ("AAA", ago(8), 2)]
 
 
+def test_a_rebuild_lets_the_newest_sound_file_decide_each_day(loaded):
+    def file(file_id: int, rates: dict[int, object], **period) -> dict:
+        lines = [feed_line("OFF", ago(age), rate) for age, rate in rates.items()]
+        return landed_file(file_id, "OFF", ago(file_id), lines, **period)
+
+    # From newest to oldest. The first file's bad number is made up for the test.
+    archive = build.landing(
+        file(1, {1: "bad"}),
+        file(2, {60: 0, 1: 2}, start_period=ago(70), end_period=ago(3)),
+        file(3, {}, end_period=ago(400)),
+        file(4, {400: 4, 399: None, 60: 4, 3: 4, 2: 4}),
+        file(5, {5: 5, 0: 5}),
+    )
+    result = reloads.rebuild_from_archive(loaded, replace(archive, empty_as_zero=True))
+    assert (result["files_sound"], result["files_rejected"]) == (4, 1)
+    assert values(loaded.read(OBSERVATIONS), "time_period", "obs_value", "source_file_id", "was_empty") == [
+        (ago(399), 0, 4, True),
+        (ago(60), 0, 2, False),
+        (ago(2), 4, 4, False),
+    ]
+
+
 def test_a_long_file_gets_unique_ids(loaded):
     lines = [feed_line("AAA", ago(age), 2) for age in range(2500)]
     reloads.reload_active_series(loaded, build.landing(landed_file(1, "AAA", FRIDAY, lines)))
@@ -85,7 +108,7 @@ def test_a_long_file_gets_unique_ids(loaded):
 
 def test_a_snapshot_replaces_its_date_even_by_nothing(loaded):
     assert snapshots.take_snapshot(loaded, FRIDAY, dry_run=True).count() == 4
-    assert loaded.table(TARIFF_SNAPSHOTS).version().number == 0
+    assert loaded.table(TARIFF_SNAPSHOTS).pointer().commit is None
     for day in (ago(1), FRIDAY, FRIDAY):
         snapshots.take_snapshot(loaded, day)
     assert values(loaded.read(TARIFF_SNAPSHOTS), "asof_date") == [ago(1)] * 4 + [FRIDAY] * 4

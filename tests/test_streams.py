@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from ratemill.operators.source_rates import series_tariff_rates
 from ratemill.plans.reloads import REJECTED_FEED_LINES, REJECTED_FILES
-from ratemill.plans.restart_drill import stop_at
+from ratemill.plans.restart_drill import Stopped, stop_at
 from ratemill.schemas import CURRENCIES, LANDING_FILES, LANDING_LINES, OBSERVATIONS, RATE_HISTORY, RATE_SERIES
 from ratemill.streaming import files, lines, tariffs
 from ratemill.streaming.runner import read_arrivals
@@ -119,3 +119,34 @@ def test_live_tariffs_equal_the_batch_result_and_remember_one_window(warehouse,
     live, columns = warehouse.read(tariffs.LIVE_TARIFFS), tariffs.LIVE_TARIFFS.names
     assert values(live, *columns) == values(series_tariff_rates(build.frame(OBSERVATIONS, final)), *columns)
     assert values(live.selectExpr("size(points) as remembered"), "remembered") == [1, 90]
+
+
+@pytest.mark.parametrize(
+    ("start", "table", "columns", "expected"),
+    [
+        (lines.stream_last_rate, lines.LAST_RATES, ["last_rate_value", "source_file_id"], [(2, 2)]),
+        (lines.stream_feed_health, lines.FEED_HEALTH, ["data_lines", "empty_values"], [(4, 1)]),
+        (lines.stream_history_upsert, RATE_HISTORY, ["rate", "source_file_id"], [(1, 9), (2, 2)]),
+    ],
+)
+def test_lines_that_come_before_their_files_row_wait_for_it(spark, warehouse, tmp_path, start, table, columns, expected):
+    def announce(file: dict) -> None:
+        pq.write_to_dataset(build.arrow_table(LANDING_FILES, [file]), tmp_path / "landing_files.parquet")
+
+    def stop_once_the_file_is_listed(event: str, name: str) -> None:
+        if (event, name) == ("committed", table.name):
+            announce(NEW)
+            raise Stopped(name)
+
+    def run_stream(own_warehouse) -> None:
+        arrivals = read_arrivals(spark, str(tmp_path / "inbox"), LANDING_LINES)
+        start(own_warehouse, arrivals, str(tmp_path)).awaitTermination()
+
+    store(warehouse, CURRENCIES, [build.currency(1, "AAA")])
+    announce(OLD)
+    pq.write_to_dataset(build.arrow_table(LANDING_LINES, lines_of([OLD, NEW])), tmp_path / "inbox")
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        run_stream(replace(warehouse, listener=stop_once_the_file_is_listed))
+    # The batch is replayed, and then the file's row alone starts the one that takes up its lines.
+    run_stream(warehouse)
+    assert values(warehouse.read(table), *columns) == expected

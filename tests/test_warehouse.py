@@ -10,11 +10,11 @@ from ratemill.operators.ids import assign_ids
 from ratemill.plans.writing import ConstraintViolation, append_checked, concurrently
 from ratemill.schemas import RATE_SERIES, SERIES_CATALOG, TableSpec
 from ratemill.sources import files
-from ratemill.sources import warehouse as warehouse_module
 from ratemill.sources.scratch import materialize, scratch_folder, scratch_scope, shared_root
 from tests.builders import frame, series, store, values
 
-NOTES = TableSpec("notes", "topic string, day date, text string", dated_by="day")
+NOTES = TableSpec("notes", "topic string, day date, text string", bucketed_by="topic", dated_by="day")
+ENTRIES = TableSpec("entries", "entry_id bigint, day date, text string", numbered_by="entry_id", dated_by="day")
 DAY = date(2026, 1, 1)
 
 
@@ -30,7 +30,7 @@ def test_staged_rows_are_invisible_until_committed(warehouse):
     assert values(warehouse.read(NOTES), "text") == ["old"]
     staged.overwrite()
     assert values(warehouse.read(NOTES), "text") == ["new"]
-    assert values(opened_earlier, "text") == values(warehouse.table(NOTES).read(version=1), "text") == ["old"]
+    assert values(opened_earlier, "text") == ["old"]
 
 
 def test_a_task_lost_in_mid_write_neither_drops_nor_doubles_rows(spark, warehouse, many_blocks):
@@ -44,7 +44,7 @@ def test_a_task_lost_in_mid_write_neither_drops_nor_doubles_rows(spark, warehous
     assert values(warehouse.read("numbers")) == values(rows)
 
 
-def test_changes_retire_only_older_rows(warehouse):
+def test_changes_replace_only_rows_of_their_keys(warehouse):
     store(warehouse, NOTES, [(topic, DAY, "adopted") for topic in "abcd"])
     warehouse.stage(NOTES, notes(("a", "first"))).upsert("topic")
     warehouse.stage(NOTES, notes(("a", "second"), ("e", "second"))).upsert("topic")
@@ -56,23 +56,33 @@ def test_changes_retire_only_older_rows(warehouse):
     assert values(warehouse.read("notes"), "topic", "text") == expected
 
 
-def test_many_changes_are_folded_into_one(warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_CHANGES", 2)
-    for number in range(5):
-        warehouse.stage(NOTES, notes((str(number % 3), str(number)))).upsert("topic", label=str(number))
-    version = warehouse.table(NOTES).version()
-    assert (len(version.changes), version.label) == (1, "4")
-    assert values(warehouse.read(NOTES), "text") == ["2", "3", "4"]
-
-
-def test_folders_that_no_recent_version_needs_are_listed(warehouse):
-    table = warehouse.table(NOTES)
-    replaced, abandoned, current = (table.stage(notes(("a", text))) for text in "xyz")
-    replaced.append()
-    current.overwrite()
-    table.stage(notes()).replace(frame("topic string", [("b",)]))
-    assert table.unused_folders(versions_kept=3) == [table.path_of(abandoned.folder)]
-    assert table.unused_folders(versions_kept=2) == sorted(table.path_of(s.folder) for s in (replaced, abandoned))
+def test_thirty_upserts_leave_a_plain_scan_and_the_files_of_other_partitions(warehouse, capsys):
+    table = warehouse.table(ENTRIES)
+    table.stage(frame(ENTRIES, [(7, date(2020, 1, 1), "old"), (0, DAY, "first")])).overwrite()
+    untouched = {path for path in table.read().inputFiles() if "part=2020" in path}
+    for number in range(30):
+        table.stage(frame(ENTRIES, [(number % 3, DAY, str(number))])).upsert("entry_id", "day", label=str(number))
+    assert values(table.read(), "text") == ["27", "28", "29", "old"]
+    assert (table.pointer().label, table.last_id()) == ("29", 7)
+    assert untouched and untouched < set(table.read().inputFiles()) and len(table.read().inputFiles()) == 3
+    table.read(Period(DAY)).explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and plan.count("FileScan") == 1
+
+
+def test_the_last_id_is_kept_with_each_commit(warehouse):
+    store(warehouse, ENTRIES, [(40, DAY, "adopted")])
+    warehouse.stage(ENTRIES, frame(ENTRIES, [(5, DAY, "lower")])).append()
+    assert warehouse.table(ENTRIES).pointer().last_id == 40
+    warehouse.stage(ENTRIES, frame(ENTRIES, [(41, DAY, "higher")])).append()
+    assert warehouse.table(ENTRIES).pointer().last_id == 41
+
+
+def test_a_pointer_is_also_switched_on_a_file_system_that_is_not_the_local_one(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tests.link./tables", tmp_path.as_uri())
+    for content in ("first", "second"):
+        files.replace_json(spark, "viewfs://tests/tables/current.json", content)
+        assert files.read_json(spark, "viewfs://tests/tables/current.json") == content
 
 
 def test_a_read_can_skip_years(warehouse):
