@@ -72,16 +72,14 @@ def assign_shards(
     total, largest = total or 0, largest or 0
     n_shards = n_shards or max(ceil(total / target_bytes), 1)
 
-    start = {"point": F.array(*map(_coordinate, values, ranges)), "node": F.lit(0)}
-    rows, points = rows.withColumns(start), points.withColumns(start)
-    depth = (n_shards - 1).bit_length()
-    for level in range(depth):
-        child = _split_level(points, len(values), level, n_shards, tolerance * total / n_shards, largest)
-        rows, points = rows.withColumn("node", child), points.withColumn("node", child)
+    point = F.array(*map(_coordinate, values, ranges))
+    rows, points = rows.withColumn("point", point), points.withColumn("point", point)
+    tree = _Tree(n_shards, len(values), tolerance * total / n_shards, largest)
+    for _ in range((n_shards - 1).bit_length()):
+        tree.split_leaves(points)
 
     blocks = max(ceil(total / n_shards / _BLOCK_BYTES), _FEWEST_BLOCKS)
-    shards = [_first_shard(leaf, depth, n_shards) for leaf in range(1 << depth)]
-    placed = {"shard": _by_node(shards).cast("int"), "block": F.pmod("row_hash", F.lit(blocks))}
+    placed = {"shard": tree.shard(), "block": F.pmod("row_hash", F.lit(blocks))}
     return unpacked(_with_slots(rows.withColumns(placed), points.withColumns(placed)), "size", "shard", "slot")
 
 
@@ -105,19 +103,13 @@ def _coordinate(value: str, extent: list[float | None]) -> Column:
     return F.coalesce(F.floor(share * (_TOP_COORDINATE - 1)) + 1, F.lit(0))
 
 
-def _first_shard(node: int, level: int, n_shards: int) -> int:
-    """A node holds the shards from its own first up to the next node's."""
-    return -(-node * n_shards >> level)
+def _constant(values: Sequence[int], of_type: str = "bigint") -> Column:
+    """An array that is one literal of the plan, however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{of_type}>")
 
 
-def _by_node(values: Sequence[int]) -> Column:
-    """Look up a row's node in a constant of the plan."""
-    return F.from_json(F.lit(json.dumps(values)), "array<bigint>")[F.col("node")]
-
-
-def _position(axes: Sequence[int]) -> Column:
-    coordinate = F.col("point")[_by_node(axes).cast("int")]
-    of_text = F.shiftleft(coordinate, _TEXT_BITS) + F.shiftrightunsigned("text_hash", 64 - _TEXT_BITS)
+def _position(axis: Column) -> Column:
+    of_text = F.shiftleft(F.col("point")[axis], _TEXT_BITS) + F.shiftrightunsigned("text_hash", 64 - _TEXT_BITS)
     return F.shiftleft(of_text, _ID_BITS) + F.shiftrightunsigned("row_hash", 64 - _ID_BITS)
 
 
@@ -147,37 +139,72 @@ class _Median:
             self.cut = self.high if 2 * self.missing >= weight else self.low - 1
 
 
-def _split_level(points: DataFrame, n_axes: int, level: int, n_shards: int, slack: float, largest: int) -> Column:
-    """Split every node of one level, and return the expression that sends a row to its child."""
-    axes = [0] * (1 << level)
-    medians = [_Median(cut=_LAST_POSITION) for _ in axes]
-    extents = (F.array(F.min(F.col("point")[axis]), F.max(F.col("point")[axis])) for axis in range(n_axes))
-    for node, weight, *ranges in points.groupBy("node").agg(F.sum("size"), *extents).collect():
-        first, middle, end = (_first_shard(2 * node + step, level + 1, n_shards) for step in range(3))
-        axes[node] = max(range(n_axes), key=lambda axis: ranges[axis][1] - ranges[axis][0])
-        low, high = ranges[axes[node]]
-        if middle == first:
-            medians[node].cut = -1
-        elif middle < end:
-            bits = _TEXT_BITS + _ID_BITS
-            medians[node] = _Median(weight * (middle - first) / (end - first), low << bits, (high + 1 << bits) - 1)
-
-    positions = points.select("node", "size", _position(axes).alias("position"))
-    while n_open := sum(median.cut is None for median in medians):
+class _Tree:
+    """A complete binary tree in heap order: node n has children 2n and 2n + 1, and node 0 is unused.
+
+    The nodes of a level share the shards evenly. One that holds a single shard sends all its rows to one child.
+    """
+
+    def __init__(self, n_shards: int, n_axes: int, slack: float, largest: int):
+        self.n_shards, self.n_axes, self.slack, self.largest = n_shards, n_axes, slack, largest
+        self.axes, self.cuts, self.depth = [0], [0], 0
+
+    def leaf(self) -> Column:
+        """Which leaf, from 0, a row belongs to. The descent is one loop, so the plan doesn't grow with the depth."""
+        axes, cuts = _constant(self.axes, "int"), _constant(self.cuts)
+
+        def descend(node: Column, _: Column) -> Column:
+            return 2 * node + (_position(axes[node]) > cuts[node]).cast("int")
+
+        return F.aggregate(F.array_repeat(F.lit(0), self.depth), F.lit(1), descend) - (1 << self.depth)
+
+    def shard(self) -> Column:
+        shards = [self._first_shard(leaf, self.depth) for leaf in range(1 << self.depth)]
+        return F.coalesce(_constant(shards, "int")[self.leaf()], F.lit(0))
+
+    def split_leaves(self, points: DataFrame) -> None:
+        """Add a level, cutting every leaf along its widest dimension."""
+        points = points.withColumn("leaf", self.leaf())
+        axes = [0] * (1 << self.depth)
+        medians = [_Median(cut=_LAST_POSITION) for _ in axes]
+        extents = (F.array(F.min(F.col("point")[axis]), F.max(F.col("point")[axis])) for axis in range(self.n_axes))
+        for leaf, weight, *ranges in points.groupBy("leaf").agg(F.sum("size"), *extents).collect():
+            first, middle, end = (self._first_shard(2 * leaf + step, self.depth + 1) for step in range(3))
+            widths = [high - low for low, high in ranges]
+            axes[leaf] = widths.index(max(widths))
+            (low, high), bits = ranges[axes[leaf]], _TEXT_BITS + _ID_BITS
+            if middle == first:
+                medians[leaf].cut = -1
+            elif middle < end:
+                medians[leaf] = _Median(weight * (middle - first) / (end - first), low << bits, (high + 1 << bits) - 1)
+        positions = points.withColumn("position", _position(_constant(axes, "int")[F.col("leaf")]))
+        while any(median.cut is None for median in medians):
+            self._narrow(positions, medians)
+        self.axes += axes
+        self.cuts += [median.cut for median in medians]
+        self.depth += 1
+
+    def _narrow(self, positions: DataFrame, medians: list[_Median]) -> None:
+        """One pass that sums the bytes of every open search into bins."""
+        n_open = sum(median.cut is None for median in medians)
         bin_bits = max(_BINS_PER_PASS_BITS - (n_open - 1).bit_length(), _FEWEST_BINS_BITS)
-        low = _by_node([median.low for median in medians])
-        high = _by_node([median.high if median.cut is None else -1 for median in medians])
-        shift = _by_node([median.bin_shift(bin_bits) for median in medians]).cast("int")
-        # Rows outside their node's range share one null bin. A filter would make Spark inline all the levels above.
-        own_bin = F.when(F.col("position").between(low, high), F.call_function("shiftright", F.col("position"), shift))
-        histogram = positions.groupBy("node", own_bin).agg(F.min("position"), F.max("position"), F.sum("size"))
+        leaf, position = F.col("leaf"), F.col("position")
+        low = _constant([median.low for median in medians])[leaf]
+        high = _constant([median.high if median.cut is None else -1 for median in medians])[leaf]
+        shift = _constant([median.bin_shift(bin_bits) for median in medians], "int")[leaf]
+        # Rows outside their leaf's range share one null bin. A filter would make Spark repeat the descent.
+        own_bin = F.when(position.between(low, high), F.call_function("shiftright", position, shift))
+        histogram = positions.groupBy(leaf, own_bin.alias("bin")).agg(F.min(position), F.max(position), F.sum("size"))
         bins = defaultdict(list)
-        for node, number, *summary in histogram.collect():
-            if number is not None:
-                bins[node].append(summary)
-        for node, own in bins.items():
-            medians[node].narrow(own, slack, largest)
-    return 2 * F.col("node") + (_position(axes) > _by_node([median.cut for median in medians])).cast("int")
+        for number, bin_number, *summary in histogram.collect():
+            if bin_number is not None:
+                bins[number].append(summary)
+        for number, own in bins.items():
+            medians[number].narrow(own, self.slack, self.largest)
+
+    def _first_shard(self, place: int, level: int) -> int:
+        """The node at a place of its level holds the shards from this one up to the next node's first."""
+        return -(-place * self.n_shards >> level)
 
 
 def _with_slots(rows: DataFrame, points: DataFrame) -> DataFrame:
