@@ -31,12 +31,16 @@ PUBLISH_LOG = TableSpec(
 
 
 def stream_ingest(
-    warehouse: Warehouse, announcements: DataFrame, landing_folder: str, every: str | None = None
+    warehouse: Warehouse,
+    announcements: DataFrame,
+    landing_folder: str,
+    every: str | None = None,
+    empty_as_zero: bool = False,
 ) -> StreamingQuery:
     """Load rate files as they land. Their lines are in the landing folder's packed dataset."""
 
     def apply(batch: Batch) -> None:
-        ingest_files(warehouse, landing_folder, batch.rows)
+        ingest_files(warehouse, landing_folder, batch.rows, empty_as_zero)
 
     return start_stream(warehouse, "ingest", announcements, apply, every)
 
@@ -86,9 +90,12 @@ def publishing_status(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def ingest_files(warehouse: Warehouse, landing_folder: str, announced: DataFrame) -> Outcome:
+def ingest_files(
+    warehouse: Warehouse, landing_folder: str, announced: DataFrame, empty_as_zero: bool = False
+) -> Outcome:
     """Let each sound file replace its active series, unless the stream has loaded a newer one of that series."""
-    landing = Landing(with_file_date(announced), read_dataset(warehouse.spark, landing_folder, LANDING_LINES))
+    lines = read_dataset(warehouse.spark, landing_folder, LANDING_LINES)
+    landing = Landing(with_file_date(announced), lines, empty_as_zero)
     vetted = vet_files(warehouse, landing.only(landing.files.distinct()), _days_of_former_series(warehouse))
 
     loaded = warehouse.read(LOADED_FILES).selectExpr("series_key", "struct(file_date, file_id) as loaded")

@@ -64,6 +64,15 @@ def store(warehouse: Warehouse, spec: TableSpec, rows: Iterable[dict]) -> None:
     warehouse.adopt(str(folder), spec)
 
 
+def spoil_other_partitions(warehouse: Warehouse, spec: TableSpec, needed: int) -> None:
+    """Deliberately corrupt all of a test table's files but one partition's, so that reading any of them fails."""
+    files = Path(warehouse.table(spec).location).glob("data/*/part=*/*.parquet")
+    others = [file for file in files if file.parent.name != f"part={needed}"]
+    assert others
+    for file in others:
+        file.write_text("not Parquet")
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted rows as tuples, or as plain values for a single column. Nulls come first."""
     table = rows.select(*columns or "*").toArrow()

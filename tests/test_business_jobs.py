@@ -120,11 +120,10 @@ def test_catching_up_goes_on_from_the_first_unfinished_date(behind, run):
 def test_the_watermark_falls_back_into_a_year_that_is_not_read_again(warehouse, run):
     store(warehouse, CURRENCIES, [currency(1, "AAA")])
     store(warehouse, OBSERVATIONS, [observation("AAA", ago(0), 0)])
-    store(warehouse, RATE_HISTORY, [history_row(1, ago(0), 2), history_row(1, ago(300), 2)])
+    warehouse.stage(RATE_HISTORY, build.frame(RATE_HISTORY, [history_row(1, ago(n), 2) for n in (0, 300)])).append()
     assert history.stored_watermark(warehouse) == ago(0)
-    before = warehouse.table(RATE_HISTORY).pointer()
-    history.merge_history(warehouse, run)
-    assert warehouse.table(RATE_HISTORY).pointer().partitions_changed_since(before) == {2026}
+    build.spoil_other_partitions(warehouse, RATE_HISTORY, needed=2026)
+    history.merge_history(warehouse, run, Period(ago(0)))
     assert history.stored_watermark(warehouse) == ago(300)
 
 

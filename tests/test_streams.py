@@ -67,6 +67,16 @@ def test_a_late_or_unsound_file_never_replaces_a_newer_one(warehouse, folder, de
     assert values(warehouse.read(REJECTED_FILES), "file_id", "reason") == [(3, "BAD_LINES")]
 
 
+def test_batches_after_the_first_read_only_the_partitions_of_their_series(warehouse, folder, deliver):
+    rows = build.frame(OBSERVATIONS, [observation(code, ago(9), 7) for code in ("AAA", "BBB", "CCC", "DDD")])
+    warehouse.stage(OBSERVATIONS, rows).overwrite()
+    (needed,) = warehouse.table(OBSERVATIONS).partitions_of(rows.where("currency = 'AAA'"))
+    deliver(files.stream_ingest, LANDING_FILES, [], folder)
+    build.spoil_other_partitions(warehouse, OBSERVATIONS, needed)
+    deliver(files.stream_ingest, LANDING_FILES, [NEW], folder)
+    assert warehouse.table(OBSERVATIONS).read(partitions=[needed]).where("source_file_id = 2").count() == 2
+
+
 def test_each_batch_is_published_only_if_it_audits_clean(warehouse, folder, deliver, run):
     deliver(files.stream_publish_rates, LANDING_FILES, [OLD], folder, lambda: run, stop_after="rate_history")
     deliver(files.stream_publish_rates, LANDING_FILES, [NEW], folder, lambda: run)
