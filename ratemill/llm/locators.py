@@ -16,9 +16,10 @@ LOCATOR_TYPE = "struct<file: string, row: bigint>"
 MASKS_PER_PASS = 1_000_000
 
 
-def locator() -> Column:
-    """Where the current row of a Parquet scan lies."""
-    return F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+def locator(scan: DataFrame | None = None) -> Column:
+    """Where the current row of a Parquet scan lies. Pass the `scan` if it may have a `_metadata` column of its own."""
+    place = F.col("_metadata") if scan is None else scan.metadataColumn("_metadata")
+    return F.struct(place["file_path"].alias("file"), place["row_index"].alias("row"))
 
 
 def stored(rows: DataFrame) -> str:

@@ -11,12 +11,12 @@ CONTEXT_TOKENS = 1024
 QUALITY_THRESHOLD = 0.7
 
 # The corpus has no domain column, so sources are assigned to domains here. Any other source is in the domain "other".
-SOURCES_OF_DOMAIN = {"web": range(10), "books": range(10, 16), "reference": range(16, 20)}
+SOURCES_OF_DOMAIN = {"web": range(10), "books": range(10, 16), "wiki": range(16, 20)}
 DOMAIN_OF_SOURCE = {f"src{number}": domain for domain, numbers in SOURCES_OF_DOMAIN.items() for number in numbers}
 
 TRAINING_MIX = Recipe(
     levels=(
-        Level("source", {"web": 0.5, "books": 0.3, "reference": 0.2}, default_weight=0.1, groups=DOMAIN_OF_SOURCE),
+        Level("source", {"web": 0.5, "books": 0.3, "wiki": 0.2}, default_weight=0.1, groups=DOMAIN_OF_SOURCE),
         Level("lang", {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}, default_weight=0.02),
         Level("source"),
     ),

@@ -8,14 +8,14 @@ The ledger stores positions only, never the secrets.
 import hashlib
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.llm.corpus import packed, per_text, unpacked, whole_text
-from ratemill.llm.locators import fetch, stored
+from ratemill.llm.locators import fetch, locator, stored
 from ratemill.operators.relational import salted_join
 from ratemill.sources import files
 from ratemill.sources.scratch import materialize, scratch_folder
@@ -110,13 +110,11 @@ class SecretLedger:
         length are scanned whole, null ones as empty. Repeated rows each come back. An empty history gives no rows.
         """
         rows = self.spark.read.parquet(stored(history) if isinstance(history, DataFrame) else history)
-        place = rows.metadataColumn("_metadata")
-        locator = F.struct(place["file_path"].alias("file"), place["row_index"].alias("row"))
-        versions = packed(rows, blob=blob_address(), locator=locator)
+        versions = packed(rows, blob=blob_address(), locator=locator(rows))
         versions = materialize(versions.withColumn("doc", F.col("doc").withField("text", F.lit(""))))
         current = {rule.version: rule for rule in rules}
         self._scan_unseen(versions, current)
-        found = salted_join(versions.drop("locator"), self._secrets(current), ["blob"], [F.expr("string(doc)")], "left")
+        found = salted_join(versions, self._secrets(current), ["blob"], ["locator"], "left")
         return unpacked(found.withColumn("secrets", F.coalesce("secrets", F.array())), "blob", "secrets").drop("text")
 
     def _scan_unseen(self, versions: DataFrame, current: dict[str, Rule]) -> None:
@@ -149,7 +147,7 @@ class SecretLedger:
         return findings.groupBy("blob").agg(secrets.alias("secrets"))
 
 
-def _strings(values: Sequence[str] | dict[str, Rule]) -> Column:
+def _strings(values: Iterable[str]) -> Column:
     return F.array(*map(F.lit, values)).cast("array<string>")
 
 

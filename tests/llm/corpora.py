@@ -27,7 +27,7 @@ ODD_ROWS = [
     (901, "", None, "src0"),
     (902, " \t\n\x0b\x0c\r", "en", None),
     (903, "One", "de", "src12"),
-    (904, "Two WORDS É😀", "fr", "elsewhere"),
+    (904, "Two\u00a0WORDS É😀", "fr", "elsewhere"),
     (905, prose(905, 60_000), "en", "src1"),
     (906, prose(906, 40), "en", "src1"),
     (906, prose(906, 40), "en", "src1"),

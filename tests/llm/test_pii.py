@@ -15,7 +15,8 @@ CARD = "4111 1111 1111 1111"
 
 def test_base_spans_equal_the_plain_patterns(spark):
     chance = random.Random(5)
-    bits = [*"@.-+ _()é😀\n", "a", "b.c", "1", "25", "256", ".7", "0000", "192.0.2.1", CARD, "+1 555 010 0199", "order "]
+    bits = [*"@.-+ _()é😀\n", "a", "b.c", "1", "25", "256", ".7", "0000"]
+    bits += ["192.0.2.1", CARD, "+1 555 010 0199", "order "]
     texts = ["".join(chance.choices(bits, k=40)) for _ in range(400)]
     texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "0000255.0.0.1 99999999999.1.1.1", f"{CARD} 1", "+1 555 0100"]
     rows = rows_of(texts) + ODD_ROWS

@@ -48,7 +48,8 @@ def test_components_that_span_many_tasks(spark):
 
 
 def test_groups_equal_brute_force(spark):
-    found = [row | {"fingerprint": row["fingerprint"] % 2**64} for row in records(find_near_duplicates(documents(ROWS)))]
+    groups = records(find_near_duplicates(documents(ROWS)))
+    found = [row | {"fingerprint": row["fingerprint"] % 2**64} for row in groups]
     assert tally(found, "doc_id", "fingerprint", "component_id") == plain.near_groups(ROWS)
     assert len(tally(found, "component_id")) + 4 < len(tally(found, "fingerprint"))
 

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from ratemill.llm.tokens import DEFAULT_VOCABULARY, Vocabulary, count_tokens
 from tests.llm.corpora import ODD_ROWS, assert_passed_through, documents, records
 
-TRICKY = [*"'  \n\t\x1c\x85 　aaSstremvld10²!.é中😀́", "'ll", "'re", "<|endoftext|>", "<|endof", "the"]
+TRICKY = [*"'  \n\t\x1c\x85\u00a0\u3000aaSstremvld10²!.é中😀\u0301", "'ll", "'re", "<|endoftext|>", "<|endof", "the"]
 
 
 @pytest.fixture(scope="module")
