@@ -65,16 +65,25 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a lookup by key, dealing each key's rows into `LANES` lanes by the values of `spread_by`.
+    """Join rows to a lookup by key without bringing a hot key's rows together, with or without adaptive execution.
 
-    The lookup is copied only to lanes that have rows, so rare keys cost little and a hot key is split with or without
-    adaptive execution. `rows` is read twice and should be cheap to read. `how` is any join that keeps only its rows.
+    A lookup within Spark's broadcast threshold goes to the rows. Otherwise each key's rows are dealt into `LANES` lanes
+    by the values of `spread_by`, and the lookup is copied to those lanes that have rows. For that, keys and `spread_by`
+    are read twice. `how` is an inner join or any kind of left join.
     """
+    if _fits_a_broadcast(lookup):
+        return rows.join(lookup, list(keys), how)
     rows = rows.withColumn("_lane", F.pmod(F.xxhash64(*spread_by), F.lit(LANES)))
     copies = rows.select(*keys, "_lane").distinct().join(lookup, list(keys))
     return rows.join(copies, [*keys, "_lane"], how).drop("_lane")
 
 
+def _fits_a_broadcast(rows: DataFrame) -> bool:
+    """The planner's own test of a side's estimated size."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def may_be_among(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop, right at the scan, most of the rows whose keys aren't among those of `few`, and none whose keys are.
 

@@ -12,11 +12,9 @@ from ratemill.functions.validity import RateRule
 from ratemill.operators.relational import literal_rows, may_be_among
 from ratemill.operators.selection import active_series
 from ratemill.operators.tariffs import (
-    ANCHOR,
     STANDARD_POLICY,
     TARIFF_COLUMNS,
     TariffPolicy,
-    latest_points,
     latest_tariffs,
     latest_window,
     price_windows,
@@ -95,7 +93,8 @@ def series_tariff_rates(observations: DataFrame, policy: TariffPolicy = STANDARD
 
     Windows take the currency's rates under any key, so a series that was renamed keeps its past.
     """
-    priced = price_windows(_series_windows(observations, policy.longest), [*SERIES, *ANCHOR], policy)
+    last_rate = F.max_by("rate", "at").alias("last_known_rate")
+    priced = price_windows(_series_windows(observations, policy.longest), [*SERIES, "asof_date"], policy, [last_rate])
     return priced.select(*SERIES, "asof_date", *TARIFF_COLUMNS, "last_known_rate", *policy.stable_columns)
 
 
@@ -113,12 +112,13 @@ def _series_windows(observations: DataFrame, days: int) -> DataFrame:
     """
     points = source_points(observations).dropna(subset=["currency", "at"])
     latest = F.max("asof_date").over(Window.partitionBy("currency"))
-    former = latest_points(points, SERIES).withColumn("_latest", latest).where("asof_date < _latest").drop("_latest")
+    anchors = points.groupBy(*SERIES).agg(F.max("at").alias("asof_date"))
+    former = anchors.withColumn("_latest", latest).where("asof_date < _latest").drop("_latest")
     stretch = day_bucket("asof_date", days)
     touched = former.select("currency", F.explode(F.array(stretch - 1, stretch)).alias("_stretch"))
     near = may_be_among(points.withColumn("_stretch", day_bucket("at", days)), touched, touched.columns)
     of_former = trailing_points(former, near.drop("_stretch"), ["currency"], days).where("asof_date is not null")
-    return latest_window(points, ["currency"], days, carry=["series_key"]).unionByName(of_former)
+    return latest_window(points, ["currency"], days, carry=["series_key"]).drop("last_known_rate").unionByName(of_former)
 
 
 def series_stable_rates(observations: DataFrame, policy: TariffPolicy = STANDARD_POLICY) -> DataFrame:
@@ -131,7 +131,7 @@ def series_window_points(observations: DataFrame, policy: TariffPolicy = STANDAR
     return _series_windows(observations, policy.longest).selectExpr(
         *SERIES,
         "asof_date",
-        "last_known_rate",
+        "max_by(rate, at) over (partition by currency, series_key) as last_known_rate",
         "at as time_period",
         "rate as obs_value",
         "datediff(asof_date, at) as age_days",

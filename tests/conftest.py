@@ -4,6 +4,8 @@ import pytest
 
 from ratemill import Run, Warehouse, build_session
 
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,7 +17,7 @@ def spark():
             # A zone whose clocks used to skip midnight, so that any reliance on the zone shows.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
         },
     )
     session.sparkContext.setLogLevel("OFF")

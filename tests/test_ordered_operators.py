@@ -112,7 +112,8 @@ def test_values_as_of_never_look_ahead(spark, rows):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(spark, rows, how):
+def test_a_salted_join_equals_a_plain_one(settings, rows, how):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     facts = frame(COLUMNS, [*rows, (None, date.min, 1)])
     lookup = frame("key string, note string", [("hot", "one"), ("hot", "two"), ("single", None), (None, "null")])
     assert values(salted_join(facts, lookup, ["key"], ["day"], how)) == values(facts.join(lookup, "key", how))

@@ -139,7 +139,7 @@ def test_live_tariffs_equal_the_batch_result_and_remember_one_window(warehouse,
         (lines.stream_history_upsert, RATE_HISTORY, ["rate", "source_file_id"], [(1, 9), (2, 2)]),
     ],
 )
-def test_lines_that_come_before_their_files_row_wait_for_it(spark, warehouse, tmp_path, start, table, columns, expected):
+def test_lines_wait_for_their_files_row(spark, warehouse, tmp_path, start, table, columns, expected):
     def announce(file: dict) -> None:
         pq.write_to_dataset(build.arrow_table(LANDING_FILES, [file]), tmp_path / "landing_files.parquet")
 
