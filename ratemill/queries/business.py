@@ -15,8 +15,16 @@ from ratemill.plans import daily, history, onboarding, publishing, setup
 from ratemill.plans.restart_drill import run_with_stops
 from ratemill.plans.writing import concurrently
 from ratemill.queries.defaults import LAST_YEAR, THIS_MONTH, THIS_YEAR, TODAY, USER, evening_run, trial_warehouse
-from ratemill.schemas import CURRENCIES, OBSERVATIONS, RATE_HISTORY, RATE_SERIES, SETUP_REQUESTS, TARIFF_SNAPSHOTS
-from ratemill.sources.datasets import read_dataset, read_datasets
+from ratemill.schemas import (
+    BRANCH_CURRENCIES,
+    CURRENCIES,
+    OBSERVATIONS,
+    RATE_HISTORY,
+    RATE_SERIES,
+    SETUP_REQUESTS,
+    TARIFF_SNAPSHOTS,
+)
+from ratemill.sources.datasets import dataset_path, read_dataset, read_datasets
 from ratemill.sources.warehouse import Warehouse
 
 _BOTH_LAYERS = (OBSERVATIONS, CURRENCIES, RATE_HISTORY)
@@ -108,7 +116,18 @@ def publish_clean_currencies(spark: SparkSession, folder: str, period: Period =
 
 def business_sync_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each currency after the whole business job, with its merged rows and the anomalies left."""
-    warehouse, run = trial_warehouse(spark, folder, *_BOTH_LAYERS), evening_run()
+    return _after_business_job(trial_warehouse(spark, folder, *_BOTH_LAYERS))
+
+
+def branch_sync_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The same for a second business, which has its own currencies and its own copy of the history."""
+    warehouse = trial_warehouse(spark, folder, OBSERVATIONS, RATE_HISTORY)
+    warehouse.table(CURRENCIES).adopt(dataset_path(folder, BRANCH_CURRENCIES))
+    return _after_business_job(warehouse)
+
+
+def _after_business_job(warehouse: Warehouse) -> DataFrame:
+    run = evening_run()
     results = daily.sync_business(warehouse, run)
     watermark = date.fromisoformat(results["watermark"])
     merged = (

@@ -197,6 +197,7 @@ CURRENCIES = TableSpec(
     own_widths=(("currency", CURRENCY_CODE_WIDTH),),
     lineage="run_id string",
 )
+BRANCH_CURRENCIES = TableSpec("branch_currencies", CURRENCIES.columns)
 RATE_HISTORY = TableSpec(
     "rate_history",
     "history_id bigint, currency_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, "

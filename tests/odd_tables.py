@@ -54,6 +54,7 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
     tables = {
         schemas.RATE_SERIES: series,
         schemas.CURRENCIES: currencies,
+        schemas.BRANCH_CURRENCIES: currencies[:2],
         schemas.OBSERVATIONS: observations,
         schemas.RATE_HISTORY: _history(pick, observations),
         schemas.TARIFF_SNAPSHOTS: snapshots,
