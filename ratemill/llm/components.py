@@ -32,7 +32,7 @@ def stars(one_end: np.ndarray, other_end: np.ndarray) -> pa.RecordBatch:
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Given links between `node` and `parent`, point each node at the smallest of its component, which has no row.
 
-    In each step, tasks contract about `links_per_task` links each into stars. A node that several tasks gave a parent
+    In each step, tasks shrink about `links_per_task` links each into stars. A node that several tasks gave a parent
     keeps the smallest and links the others to it, and every node moves up to its grandparent. Every step is written to
     shared storage, and the loop ends when one changes nothing.
     """
@@ -41,7 +41,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         shares = links.repartitionByRange(ceil(count / links_per_task), "parent", "node")
         # A node has one row per task here, however many links it had.
         smallest = F.min("parent").over(Window.partitionBy("node"))
-        choices = materialize(shares.mapInArrow(_contract, LINKS).withColumn("smallest", smallest).distinct())
+        choices = materialize(shares.mapInArrow(_shrink, LINKS).withColumn("smallest", smallest).distinct())
         chosen = choices.where("parent = smallest").select("node", "parent")
         rivals = choices.where("parent != smallest").selectExpr("parent as node", "smallest as parent", "true as moved")
         above = chosen.selectExpr("node as parent", "parent as above")
@@ -54,7 +54,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     return links.select("node", "parent")
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if share := list(batches):
         links = pa.Table.from_batches(share)
         yield stars(links["node"].to_numpy(), links["parent"].to_numpy())

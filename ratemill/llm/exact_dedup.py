@@ -68,6 +68,10 @@ class DuplicateStream:
         with changed_settings(self.spark, STATE_ON_DISK):
             return writer.foreachBatch(self._record).trigger(**trigger).start(checkpointLocation=f"{self.folder}/state")
 
+    def kept_documents(self) -> DataFrame:
+        """The deduplicated corpus: `doc_id` and original `text`, read back by locator and never shuffled."""
+        return fetch(self.verdicts().where("kept"), [F.col("doc_id"), F.col("text")]).drop("locator")
+
     def sightings(self) -> DataFrame:
         """Every document so far, with the id and locator that the state holds for its digest.
 

@@ -9,9 +9,11 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratemill.operators.relational import literal_rows
 from ratemill.sources.files import as_glob
 from ratemill.sources.scratch import materialize, scratch_folder
 
+DOCUMENT_COLUMNS = "doc_id bigint, text string"
 LOCATOR_TYPE = "struct<file: string, row: bigint>"
 MASKS_PER_PASS = 1_000_000
 
@@ -30,7 +32,7 @@ def stored(rows: DataFrame) -> str:
 
 
 def fetch(wanted: DataFrame, columns: Sequence[Column], masks_per_pass: int = MASKS_PER_PASS) -> DataFrame:
-    """Each distinct `locator` of `wanted`, with `columns` computed from the `text` that lies there.
+    """Each distinct `locator` of `wanted`, with `columns` computed from the `doc_id` and `text` that lie there.
 
     Only files that hold a wanted row are opened, and no text is shuffled: the wanted rows go to the scan as broadcast
     masks of 64 rows each. Files are read in passes, so a broadcast has at most `masks_per_pass` masks of 16 bytes, or
@@ -44,12 +46,12 @@ def fetch(wanted: DataFrame, columns: Sequence[Column], masks_per_pass: int = MA
 
     folder = scratch_folder(spark)
     for files in _passes(sorted(masks.groupBy("file").count().collect()), masks_per_pass):
-        texts = spark.read.schema("text string").parquet(*(as_glob(unquote(file)) for file in files))
+        texts = spark.read.schema(DOCUMENT_COLUMNS).parquet(*(as_glob(unquote(file)) for file in files))
         own_masks = F.broadcast(masks.where(F.col("file").between(files[0], files[-1])).drop("file"))
         is_wanted = (block == F.col("block")) & (F.col("mask").bitwiseAND(bit) != 0)
         found = texts.withColumn("locator", locator()).join(own_masks, is_wanted, "left_semi")
         found.select("locator", *columns).write.mode("append").parquet(folder)
-    layout = wanted.select("locator", F.lit("").alias("text")).select("locator", *columns).schema
+    layout = literal_rows(spark, [], f"{DOCUMENT_COLUMNS}, locator {LOCATOR_TYPE}").select("locator", *columns).schema
     return spark.read.schema(layout).parquet(folder)
 
 
