@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratemill.llm.corpus import whole_text
-from ratemill.llm.locators import LOCATOR_TYPE, fetch, locator, stored
+from ratemill.llm.locators import DOCUMENT_COLUMNS, LOCATOR_TYPE, fetch, locator, stored
 from ratemill.operators.relational import salted_join
+from ratemill.schemas import TableSpec
 from ratemill.session import changed_settings
 from ratemill.sources import files
 from ratemill.sources.scratch import materialize, scratch_folder, scratch_scope
+from ratemill.streaming.runner import read_arrivals
 
 IGNORED_CHARACTERS = " \t\n\x0b\x0c\r"
 STATE_ON_DISK = {
@@ -28,7 +30,8 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-SIGHTINGS = (
+_DOCUMENTS = TableSpec("documents", DOCUMENT_COLUMNS)
+_SIGHTINGS = (
     f"doc_id bigint, n_chars int, digest binary, locator {LOCATOR_TYPE}, "
     f"first_id bigint, first_locator {LOCATOR_TYPE}, other_content string"
 )
@@ -54,15 +57,15 @@ class DuplicateStream:
     """
 
     def __init__(self, spark: SparkSession, source: str, folder: str, digest: Callable[[Column], Column] = sha256):
-        self.spark, self.source, self.folder, self.digest = spark, source.rstrip("/"), folder, digest
+        self.spark, self.source, self.folder, self.digest = spark, source, folder, digest
 
     def start(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Go on from the saved state. Stop once caught up, unless `every` gives an interval such as "1 hour"."""
         # Both branches below reuse this shuffle of digests, so each text is read and hashed once.
-        arrivals = self._arrivals(files_per_batch).repartition("locator")
-        entries = arrivals.withColumn("entry", F.struct(F.current_timestamp(), "doc_id", "locator", "n_chars"))
+        arrivals = self._arrivals(files_per_batch).repartition("sighting")
+        entries = arrivals.withColumn("entry", F.struct(F.current_timestamp(), "sighting"))
         state = entries.groupBy("digest").agg(F.min("entry").alias("first"), F.count("*").alias("seen"))
-        hit = state.where("seen > 1").select("digest", "first.doc_id", "first.locator", "first.n_chars", "seen")
+        hit = state.where("seen > 1").select("digest", "first.sighting", "seen")
         writer = arrivals.unionByName(hit, allowMissingColumns=True).writeStream.outputMode("update")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with changed_settings(self.spark, STATE_ON_DISK):
@@ -79,7 +82,7 @@ class DuplicateStream:
         """
         batches = f"{self.folder}/sightings"
         paths = [files.as_glob(f"{batches}/{name}") for name in files.names_in(self.spark, batches)]
-        return self.spark.read.schema(SIGHTINGS).parquet(*paths)
+        return self.spark.read.schema(_SIGHTINGS).parquet(*paths)
 
     def verdicts(self) -> DataFrame:
         """One row per document so far: `doc_id`, `keep_id`, `group_size`, `kept`, `digest` and `locator`.
@@ -100,25 +103,15 @@ class DuplicateStream:
         )
 
     def _arrivals(self, files_per_batch: int | None) -> DataFrame:
-        reader = self.spark.readStream.schema("doc_id bigint, text string").option("recursiveFileLookup", True)
-        # The default of a week would skip a file that is moved in long after it was written.
-        reader = reader.option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A file stream takes a plain path for a folder, but a glob may also match a single file.
-        parent, slash, name = files.as_glob(self.source).rpartition("/")
-        return reader.parquet(f"{parent}{slash}{{{name}}}").select(
-            "doc_id",
-            F.length(whole_text()).alias("n_chars"),
-            self.digest(content()).alias("digest"),
-            locator().alias("locator"),
-        )
+        docs = read_arrivals(self.spark, self.source, _DOCUMENTS, files_per_batch)
+        sighting = F.struct("doc_id", locator().alias("locator"), F.length(whole_text()).alias("n_chars"))
+        return docs.select(self.digest(content()).alias("digest"), sighting.alias("sighting"))
 
     def _record(self, batch: DataFrame, number: int) -> None:
         """Store one batch's sightings, whole or not at all. A replayed batch only brings the state up to date."""
         target = f"{self.folder}/sightings/{number}"
         with scratch_scope():
-            batch = materialize(batch)
+            batch = materialize(batch.select("digest", "sighting.*", "seen"))
             if files.exists(self.spark, target):
                 return
             firsts = batch.where("seen is not null").selectExpr(
