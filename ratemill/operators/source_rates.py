@@ -118,7 +118,8 @@ def _series_windows(observations: DataFrame, days: int) -> DataFrame:
     touched = former.select("currency", F.explode(F.array(stretch - 1, stretch)).alias("_stretch"))
     near = may_be_among(points.withColumn("_stretch", day_bucket("at", days)), touched, touched.columns)
     of_former = trailing_points(former, near.drop("_stretch"), ["currency"], days).where("asof_date is not null")
-    return latest_window(points, ["currency"], days, carry=["series_key"]).drop("last_known_rate").unionByName(of_former)
+    of_current = latest_window(points, ["currency"], days, carry=["series_key"]).drop("last_known_rate")
+    return of_current.unionByName(of_former)
 
 
 def series_stable_rates(observations: DataFrame, policy: TariffPolicy = STANDARD_POLICY) -> DataFrame:

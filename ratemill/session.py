@@ -10,9 +10,10 @@ SETTINGS = {
     # One series or file can hold a third of a table, so splitting it is worth an extra shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Rates and their text compress about tenfold, so a file is more work and more memory than its size suggests.
+    # Rates and their text compress about tenfold, so data is more work and more memory than its size suggests.
     "spark.sql.sources.fileCompressionFactor": "10",
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Listing a table's partitions takes less time than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # A job runs the same plans again and again; the default cache is too small to keep their compiled code.

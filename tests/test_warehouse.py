@@ -8,10 +8,10 @@ from pyspark import TaskContext
 from ratemill import Period, Warehouse
 from ratemill.operators.ids import assign_ids
 from ratemill.plans.writing import ConstraintViolation, append_checked, concurrently
-from ratemill.schemas import RATE_SERIES, SERIES_CATALOG, TableSpec
+from ratemill.schemas import OBSERVATIONS, RATE_SERIES, SERIES_CATALOG, TableSpec
 from ratemill.sources import files
 from ratemill.sources.scratch import materialize, scratch_folder, scratch_scope, shared_root
-from tests.builders import frame, series, store, values
+from tests.builders import ago, frame, observation, series, store, values
 
 NOTES = TableSpec("notes", "topic string, day date, text string", bucketed_by="topic", dated_by="day")
 ENTRIES = TableSpec("entries", "entry_id bigint, day date, text string", numbered_by="entry_id", dated_by="day")
@@ -70,6 +70,13 @@ def test_thirty_upserts_leave_a_plain_scan_and_the_files_of_other_partitions(war
     assert "Join" not in plan and plan.count("FileScan") == 1
 
 
+def test_stored_files_are_in_order_of_year_currency_and_date(warehouse):
+    rows = [observation(code, ago(age), 1, series_key="k") for age in (0, 400, 1, 401) for code in ("BBB", "AAA")]
+    (file,) = warehouse.stage(OBSERVATIONS, frame(OBSERVATIONS, rows)).rows.inputFiles()
+    found = [tuple(row) for row in warehouse.spark.read.parquet(file)["year", "currency", "time_period"].collect()]
+    assert len(found) == len(rows) and found == sorted(found)
+
+
 def test_the_last_id_is_kept_with_each_commit(warehouse):
     store(warehouse, ENTRIES, [(40, DAY, "adopted")])
     warehouse.stage(ENTRIES, frame(ENTRIES, [(5, DAY, "lower")])).append()
