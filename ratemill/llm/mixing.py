@@ -18,7 +18,6 @@ from ratemill.sources.scratch import materialize
 
 OTHER = "other"
 LEAVES_TO_BROADCAST = 100_000
-_BLOCK_BITS = 12
 
 
 @dataclass(frozen=True)
@@ -85,10 +84,9 @@ def mix(
         identity=F.xxhash64(document_key()),
     )
     sizes = materialize(rows.drop("doc"))
-    budgets = plan_budgets(materialize(sizes.groupBy("leaf").agg(F.sum("n_tokens").alias("supply"))), recipe)
-    shares = materialize(
-        budgets.where("budget > 0").selectExpr("leaf", "budget div supply as full_epochs", "budget % supply as rest")
-    )
+    supplies = materialize(sizes.groupBy("leaf").agg(F.sum("n_tokens").alias("supply"), F.count("*").alias("n_docs")))
+    in_epochs = ["budget div supply as full_epochs", "budget % supply as rest"]
+    shares = materialize(plan_budgets(supplies, recipe).where("budget > 0").selectExpr("leaf", "n_docs", *in_epochs))
     is_small = shares.count() <= leaves_to_broadcast
 
     def with_turns(members: DataFrame, leaves: DataFrame) -> DataFrame:
@@ -145,9 +143,10 @@ def _share_out(children: DataFrame) -> DataFrame:
 def _last_turns(members: DataFrame) -> DataFrame:
     """For each leaf with a `rest`, the turn at which its tokens reach it.
 
-    Turns are uniform, so their leading bits cut a leaf into even blocks. Only the block with that turn is sorted.
+    Turns are uniform, so their leading bits cut a leaf of n documents into about root n even blocks. Only the blocks'
+    sums and the one block with that turn are ever put in order.
     """
-    members = members.where("rest > 0").withColumn("block", F.shiftright("turn", 64 - _BLOCK_BITS))
+    members = members.where("rest > 0").withColumn("block", F.expr("shiftright(turn, 63 - int(log2(n_docs) / 2))"))
     block = _reaching_rest(members, "block")
     turn = _reaching_rest(members.drop("rest").join(block, ["leaf", "block"]), "turn")
     return turn.select("leaf", F.col("turn").alias("last_turn"))
