@@ -57,10 +57,15 @@ def drop_near_duplicates(
 
     Odd texts and ids count as in `find_near_duplicates`. Of rows equal in id and text, the other columns pick one.
     """
-    leaders = _leaders(_members(_fingerprints(docs, shingle_words), max_distance))
-    rows = packed(docs, key=document_key()).join(leaders.select("key").hint("shuffle_hash"), "key", "left_semi")
-    place = F.row_number().over(Window.partitionBy("key").orderBy(F.col("doc").dropFields("text").cast("string")))
-    return unpacked(rows.withColumn("place", place).where("place = 1"))
+    prints = _fingerprints(docs, shingle_words)
+    leaders = _leaders(_members(prints, max_distance)).select("key", F.lit(True).alias("leads"))
+    keys = prints.groupBy("key").count().join(leaders, "key", "left")
+    affected = materialize(keys.where("leads is null or count > 1"))
+    rows = packed(docs, key=document_key())
+    # Normally no leader is repeated, and Spark then skips this second scan.
+    repeated = rows.join(materialize(affected.where("leads").select("key")), "key", "left_semi")
+    pick = F.min_by("doc", F.col("doc").dropFields("text").cast("string")).alias("doc")
+    return unpacked(rows.join(affected, "key", "left_anti").unionByName(repeated.groupBy("key").agg(pick)))
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
