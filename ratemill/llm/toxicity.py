@@ -147,19 +147,15 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch and n-gram, the documents that have it and how many of them are toxic."""
+    """Per chunk of texts and n-gram, the documents that have it and how many of them are toxic."""
     for batch in batches:
-        labels, parts = batch["label"].to_numpy(), []
-        for texts in in_chunks(batch["text"].cast(pa.binary()).to_pylist()):
+        labels = batch["label"].to_numpy()
+        for texts in in_chunks((text.as_py() for text in batch["text"].cast(pa.binary())), 2 * _CHUNK_BYTES):
             owners, grams, _ = character_grams(texts)
-            parts.append(_summed(pa.table({"gram": grams, "n": np.ones_like(grams), "toxic": labels[owners]})))
+            distinct, which, counts = np.unique(grams, return_inverse=True, return_counts=True)
+            toxic = np.bincount(which[labels[owners] == 1], minlength=len(distinct))
+            yield pa.record_batch({"gram": distinct, "n": counts, "toxic": toxic})
             labels = labels[len(texts) :]
-        yield from _summed(pa.concat_tables(parts)).to_batches()
-
-
-def _summed(counts: pa.Table) -> pa.Table:
-    sums = counts.group_by("gram", use_threads=False).aggregate([("n", "sum"), ("toxic", "sum")])
-    return sums.rename_columns({"n_sum": "n", "toxic_sum": "toxic"})
 
 
 def _telling_grams(examples: DataFrame, n_clean: int, n_toxic: int, limit: int) -> Features:
