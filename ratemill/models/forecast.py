@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.functions.validity import RateRule
-from ratemill.operators.blocks import Blocks
+from ratemill.operators.timelines import Timeline
 
 FEATURES = ("rebound", "momentum", "drift")
 RECENT_RATES = 20
@@ -35,7 +35,7 @@ def forecast_examples(observations: DataFrame) -> DataFrame:
     """Every positive rate that has enough earlier ones, with features made of those earlier rates alone."""
     positive = observations.where(RateRule.POSITIVE.holds)
     rates = positive.selectExpr("currency", "time_period", "obs_value as actual_rate")
-    history = Blocks.by_calendar(rates, ["currency"], "time_period").with_values_before(
+    history = Timeline(rates, ["currency"], "time_period").with_values_before(
         "recent", F.expr("struct(actual_rate as rate, ln(actual_rate) as level)"), RECENT_RATES
     )
     steps = [f"(recent[{age}].level - recent[{age + 1}].level)" for age in range(RECENT_RATES - 1)]

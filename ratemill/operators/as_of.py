@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.operators.blocks import Blocks
 from ratemill.operators.relational import union_all
+from ratemill.operators.timelines import Timeline
 
 
 def values_as_of(asked: DataFrame, quotes: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
@@ -21,4 +21,4 @@ def values_as_of(asked: DataFrame, quotes: DataFrame, keys: Sequence[str], day:
         .groupBy(*keys, day)
         .agg(*(F.max(name).alias(name) for name in ["_asked", *values]))
     )
-    return Blocks.by_calendar(timeline, keys, day).filled_forward(values).where("_asked").select(*keys, day, *values)
+    return Timeline(timeline, keys, day).filled_forward(values).where("_asked").select(*keys, day, *values)

@@ -10,8 +10,8 @@ from ratemill.context import ALL_DATES, Period
 from ratemill.functions.dates import end_of_day, midnight
 from ratemill.functions.decimals import fits_business_rate, inverse_rate
 from ratemill.functions.validity import is_tracked
-from ratemill.operators.history import HISTORY_KEY, as_history_rows, known_rates
-from ratemill.operators.relational import last_per_group, union_all
+from ratemill.operators.history import HISTORY_KEY, known_rates
+from ratemill.operators.relational import last_per_group
 from ratemill.operators.selection import tracked_currencies
 from ratemill.schemas import SOURCE_SCALE
 
@@ -31,7 +31,11 @@ LAYER_TOLERANCE = Decimal("0.000001")
 
 def audit_source(observations: DataFrame, currencies: DataFrame, period: Period = ALL_DATES) -> DataFrame:
     """What the history should hold: the rates of tracked currencies, at midnight."""
-    return known_rates(observations, tracked_currencies(currencies), period).select(
+    return _at_midnight(known_rates(observations, tracked_currencies(currencies), period))
+
+
+def _at_midnight(rates: DataFrame) -> DataFrame:
+    return rates.select(
         "currency_id", midnight("time_period").alias("rate_date"), F.col("obs_value").alias("source_value")
     )
 
@@ -135,19 +139,21 @@ def changes_behind_watermark(
 
 def publish_blockers(observations: DataFrame, currencies: DataFrame, history: DataFrame, period: Period) -> DataFrame:
     """Per currency and `cause`, the anomalies that would remain if the period were merged."""
-    incoming = as_history_rows(known_rates(observations, currencies, period)).select(*HISTORY_KEY, "rate")
-    untouched = history.join(incoming, HISTORY_KEY, "left_anti")
-    merged = union_all([untouched, incoming.withColumn("history_id", F.lit(0))])
-    cause = f"""case when not {fits_business_rate("source_value")} then 'OVERFLOW'
+    source = _at_midnight(known_rates(observations, currencies, period))
+    is_merged = fits_business_rate("source_value")
+    cause = f"""case when {is_merged} or {AUDIT_STATUS} = 'OK' then null
+                     when source_value is not null then 'OVERFLOW'
                      when rate_date <> cast(date(rate_date) as timestamp_ntz) then 'NOT_MIDNIGHT'
                      else 'NO_SOURCE_VALUE' end as cause"""
-    # Counted first as if every currency were tracked, so that only the counts are joined to the currencies.
+    otherwise = f"if({is_merged} or target_id is not null, 'UNTRACKED_CURRENCY', null) as untracked_cause"
+    # Counted both as tracked and as untracked, so that only the counts need the currencies' flags.
     return (
-        anomalies(_labelled_pairs(observations, currencies, merged, period))
-        .groupBy("currency_id", F.expr(cause))
+        source.join(audit_target(history, period), ["currency_id", "rate_date"], "full")
+        .groupBy("currency_id", F.expr(cause), F.expr(otherwise))
         .agg(F.count("*").alias("rows"), F.min("rate_date").alias("earliest"), F.max("rate_date").alias("latest"))
         .join(currencies, "currency_id")
-        .withColumn("cause", F.when(is_tracked(), F.col("cause")).otherwise("UNTRACKED_CURRENCY"))
+        .withColumn("cause", F.when(is_tracked(), F.col("cause")).otherwise(F.col("untracked_cause")))
+        .where("cause is not null")
         .groupBy("currency_id", "cause", "currency")
         .agg(
             F.sum("rows").alias("row_count"),

@@ -12,8 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ratemill.functions.dates import day_bucket
-from ratemill.operators.relational import LANES, top_per_group, union_all
+from ratemill.operators.relational import LANES
 from ratemill.sources.scratch import materialize
 
 BLOCK = "_block"
@@ -32,11 +31,6 @@ class Blocks:
     keys: Sequence[str]
     order: Sequence[str]
 
-    @classmethod
-    def by_calendar(cls, rows: DataFrame, keys: Sequence[str], day: str, days: int = BLOCK_DAYS) -> Blocks:
-        """Cut groups that have one row per day at fixed dates. This costs nothing."""
-        return cls(rows.withColumn(BLOCK, day_bucket(day, days)), keys, [day])
-
     @classmethod
     def by_size(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Blocks:
         """Cut any groups into blocks of about one shuffle partition.
@@ -76,60 +70,10 @@ class Blocks:
             .drop("_peak", "_carried")
         )
 
-    def with_next(self, name: str, value: str) -> DataFrame:
-        """Add the `value`, which must not be null, of the group's next row."""
-        firsts = self.rows.groupBy(*self.keys, BLOCK).agg(F.min_by(value, self._position).alias("_first"))
-        carried = firsts.withColumn("_first", F.lead("_first").over(self._across_blocks))
-        return (
-            self._with_block_facts(carried)
-            .withColumn(name, F.coalesce(F.lead(value).over(self._within_block), "_first"))
-            .drop("_first")
-        )
-
-    def filled_forward(self, names: Sequence[str]) -> DataFrame:
-        """Replace the nulls in the named columns by the group's latest earlier value."""
-        lasts = self.rows.groupBy(*self.keys, BLOCK).agg(
-            *(F.max_by(name, F.when(F.isnotnull(name), self._position)).alias(f"_{name}") for name in names)
-        )
-        carried = {f"_{name}": F.last(f"_{name}", True).over(_before(self._across_blocks)) for name in names}
-        filled = {
-            name: F.coalesce(name, F.last(name, True).over(_before(self._within_block)), f"_{name}") for name in names
-        }
-        return self._with_block_facts(lasts.withColumns(carried)).withColumns(filled).drop(*carried)
-
-    def with_values_before(self, name: str, value: Column, depth: int) -> DataFrame:
-        """Add the array of the group's last `depth` earlier non-null values, latest first, however far back.
-
-        Each block is lent that many values from the blocks before it, as rows that are dropped afterwards.
-        """
-        rows = self.rows.withColumn("_value", value)
-        latest_first = [F.isnull("_value"), *map(F.desc, self.order)]
-        tails = (
-            top_per_group(rows, [*self.keys, BLOCK], latest_first, depth)
-            .groupBy(*self.keys, BLOCK)
-            .agg(F.collect_list(F.when(F.isnotnull("_value"), F.struct(*self.order, "_value"))).alias("_tail"))
-        )
-        earlier = F.flatten(F.collect_list("_tail").over(_before(self._across_blocks)))
-        lent = tails.withColumn("_tail", F.slice(F.sort_array(earlier, asc=False), 1, depth)).select(
-            *self.keys, BLOCK, F.inline("_tail"), F.lit(True).alias("_lent")
-        )
-        by_values_seen = Window.partitionBy(*self.keys, BLOCK).orderBy("_seen").rangeBetween(-depth, -1)
-        return (
-            union_all([rows, lent])
-            .withColumn("_seen", F.count("_value").over(_before(self._within_block)))
-            .withColumn(name, F.reverse(F.collect_list("_value").over(by_values_seen)))
-            .where("_lent is null")
-            .drop("_value", "_seen", "_lent")
-        )
-
     def _with_block_facts(self, facts: DataFrame) -> DataFrame:
         # Every row finds its block. The outer join only keeps Spark from broadcasting the rows to the facts.
         return self.rows.join(facts, [*self.keys, BLOCK], "left")
 
-    @property
-    def _position(self) -> Column:
-        return F.col(*self.order) if len(self.order) == 1 else F.struct(*self.order)
-
     @property
     def _within_block(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, BLOCK).orderBy(*self.order)

@@ -9,9 +9,9 @@ from ratemill.context import FIRST_RATE_DATE, Period
 from ratemill.functions.dates import day_of
 from ratemill.functions.validity import RateRule
 from ratemill.operators.as_of import values_as_of
-from ratemill.operators.blocks import Blocks
 from ratemill.operators.relational import union_all
 from ratemill.operators.selection import tracked_currencies, with_currency_ids
+from ratemill.operators.timelines import Timeline
 
 
 def cross_rates(observations: DataFrame, base: str, max_age_days: int = 7) -> DataFrame:
@@ -50,7 +50,7 @@ def rates_in_force(currencies: DataFrame, history: DataFrame, last: date, first:
     """A rate for each tracked currency and calendar day, carrying the last known one over gaps."""
     closes = _daily_closes(history.where(Period(end=last).has_moment("valid_from")))
     return (
-        Blocks.by_calendar(closes.join(tracked_currencies(currencies), "currency_id"), ["currency_id"], "day")
+        Timeline(closes.join(tracked_currencies(currencies), "currency_id"), ["currency_id"], "day")
         .with_next("next_day", "day")
         .selectExpr("*", f"greatest(day, date'{first}') as since", f"coalesce(next_day - 1, date'{last}') as until")
         .where("since <= until")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.dates import weekdays_between
 from ratemill.functions.validity import HOLIDAY_STATUS, RateRule
-from ratemill.operators.blocks import Blocks
 from ratemill.operators.relational import computed_once, union_all, with_spans
+from ratemill.operators.timelines import Timeline
 from ratemill.sources.scratch import materialize
 
 _HOLIDAY_BUCKET_DAYS = 32
@@ -19,8 +19,8 @@ def series_gaps(observations: DataFrame) -> DataFrame:
     daily = observations.where(RateRule.PRESENT.holds & (F.col("freq") == "D"))
     gap = ["currency", "last_before", "first_after", "missing_weekdays"]
     gaps = materialize(
-        Blocks.by_calendar(daily.selectExpr("currency", "time_period as first_after"), ["currency"], "first_after")
-        .with_max_before("last_before", F.col("first_after"))
+        Timeline(daily.selectExpr("currency", "time_period as first_after"), ["currency"], "first_after")
+        .with_previous("last_before", "first_after")
         .withColumn("missing_weekdays", weekdays_between("last_before", "first_after"))
         .where("missing_weekdays > 0")
         .select(*gap)
@@ -46,7 +46,7 @@ def rate_outliers(observations: DataFrame, recent: int = 21, tolerance: Decimal
     if recent % 2 == 0:
         raise ValueError("The number of recent rates must be odd")
     rates = observations.where(RateRule.PRESENT.holds).select("currency", "time_period", "obs_value")
-    with_recent = Blocks.by_calendar(rates, ["currency"], "time_period").with_values_before(
+    with_recent = Timeline(rates, ["currency"], "time_period").with_values_before(
         "recent", F.when(RateRule.POSITIVE.holds, F.col("obs_value")), recent
     )
     median = F.expr(f"if(size(recent) = {recent}, sort_array(recent)[{recent // 2}], null)")

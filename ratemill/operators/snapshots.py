@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.context import FIRST_RATE_DATE
 from ratemill.functions.dates import month_ends
 from ratemill.operators.as_of import values_as_of
-from ratemill.operators.relational import last_per_group
 from ratemill.operators.source_rates import current_series_tariffs, source_points
-from ratemill.operators.tariffs import STANDARD_POLICY, TariffPolicy, latest_points, tariffs_at
+from ratemill.operators.tariffs import STANDARD_POLICY, TariffPolicy, monthly_tariffs, tariffs_as_of
+from ratemill.operators.timelines import Timeline
 
 SNAPSHOT_COLUMNS = ["asof_date", "currency", "series_key", "anchor_date", "tariff_rate", "tariff_rate_window_days"]
 
@@ -33,14 +33,6 @@ def snapshots_due(snapshots: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     return snapshots.selectExpr(f"array({verdicts}) as verdicts").selectExpr("inline(verdicts)")
 
 
-def _monthly_closes(points: DataFrame, policy: TariffPolicy) -> DataFrame:
-    """The tariff at each currency's last point of every `month`, and the `next_month` that has a point."""
-    per_series = latest_points(points.withColumn("month", F.trunc("at", "month")), ["currency", "series_key", "month"])
-    anchors = last_per_group(per_series, ["currency", "month"], ["asof_date"])
-    next_month = F.lead("month").over(Window.partitionBy("currency").orderBy("month"))
-    return tariffs_at(anchors, points, ["currency"], policy).withColumn("next_month", next_month)
-
-
 def month_end_snapshots(
     observations: DataFrame, last: date, first: date = FIRST_RATE_DATE, policy: TariffPolicy = STANDARD_POLICY
 ) -> DataFrame:
@@ -48,7 +40,9 @@ def month_end_snapshots(
 
     A currency without a new rate repeats its last tariff.
     """
-    closes = _monthly_closes(source_points(observations).where(F.col("at") <= last), policy)
+    points = source_points(observations).where(F.col("at") <= last)
+    closes = monthly_tariffs(points, ["currency"], policy, also=[F.max_by("series_key", "at").alias("series_key")])
+    closes = Timeline(closes, ["currency"], "month").with_next("next_month", "month")
     in_force = month_ends(F.greatest("month", F.lit(first)), F.least(F.date_sub("next_month", 1), F.lit(last)))
     dated = closes.withColumnRenamed("asof_date", "anchor_date").withColumn("asof_date", F.explode(in_force))
     return dated.select(*SNAPSHOT_COLUMNS)
@@ -78,23 +72,19 @@ def restated_snapshots(
     snapshots: DataFrame, observations: DataFrame, policy: TariffPolicy = STANDARD_POLICY
 ) -> DataFrame:
     """Each stored snapshot beside the tariff that the present observations give for its date."""
-    points = source_points(observations)
     stored = snapshots.selectExpr(
         "currency",
         "asof_date as snapshot_date",
         "tariff_rate as stored_rate",
         "tariff_rate_window_days as stored_window_days",
     )
-    quotes = points.selectExpr("currency", "at as snapshot_date", "at as asof_date", "rate as last_known_rate")
-    anchors = values_as_of(stored, quotes, ["currency"], "snapshot_date")
-    restated = tariffs_at(anchors, points, ["currency"], policy)
-    return stored.join(restated, ["currency", "snapshot_date"], "left").selectExpr(
+    return tariffs_as_of(stored, "snapshot_date", source_points(observations), ["currency"], policy).selectExpr(
         "currency",
         "snapshot_date as asof_date",
         "stored_rate",
         "stored_window_days",
         "tariff_rate as restated_rate",
-        "tariff_rate_window_days as restated_window_days",
+        "if(tariff_rate is null, null, tariff_rate_window_days) as restated_window_days",
         "cast(tariff_rate - stored_rate as decimal(38,6)) as difference",
     )
 
@@ -105,12 +95,12 @@ def tariff_backtest(observations: DataFrame, policy: TariffPolicy = STANDARD_POL
     methods |= {f"STABLE_{days}D": f"stable_rate_{days}d" for days in policy.windows}
     errors = {method: f"abs(double({price}) - double(rate)) / double(rate)" for method, price in methods.items()}
 
-    points = source_points(observations)
-    prices = _monthly_closes(points, policy).selectExpr("currency", "next_month as month_start", *methods.values())
+    tested = F.expr("struct(trunc(max(at), 'month') as start, collect_list(if(rate > 0, rate, null)) as rates)")
+    closes = monthly_tariffs(source_points(observations), ["currency"], policy, also=[tested.alias("tested")])
     per_currency = (
-        points.where("rate > 0")
-        .withColumn("month_start", F.trunc("at", "month"))
-        .join(prices, ["currency", "month_start"])
+        Timeline(closes, ["currency"], "month")
+        .with_next("tested", "tested")
+        .selectExpr("currency", *methods.values(), "tested.start as month_start", "explode(tested.rates) as rate")
         .groupBy("currency", "month_start")
         .agg(
             F.count("*").alias("n_points"),

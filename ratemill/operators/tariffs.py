@@ -8,13 +8,13 @@ stable rate of the longest window that has enough points, or else the anchor's r
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratemill.functions.dates import day_number, day_of
 from ratemill.functions.decimals import truncated_mean
 from ratemill.operators.blocks import BLOCK_DAYS
-from ratemill.operators.relational import with_spans
+from ratemill.operators.relational import union_all, with_spans
 
 
 @dataclass(frozen=True)
@@ -95,21 +95,13 @@ def rolling_tariffs(
 ) -> DataFrame:
     """Stable rates and the tariff with every daily point as the anchor.
 
-    A series is cut into calendar blocks, and a point near the end of one is copied into the next. A window's
-    total is the difference of two running totals, so the work doesn't grow with its length.
+    A series is cut into calendar blocks, and a point near the end of one is copied into the next.
     """
     reach = f"sequence(_day div {block_days}, (_day + {policy.longest - 1}) div {block_days})"
     blocked = points.withColumn("_day", day_number("at")).withColumn("_block", F.explode(F.expr(reach)))
     in_block = Window.partitionBy(*keys, "_block").orderBy("_day")
-
-    def in_last(aggregate: Column, days: int) -> Column:
-        so_far, too_old = (in_block.rangeBetween(Window.unboundedPreceding, end) for end in (0, -days))
-        return aggregate.over(so_far) - F.zeroifnull(aggregate.over(too_old))
-
-    totals = {f"total_{days}d": in_last(F.sum("rate"), days) for days in policy.windows}
-    counts = {f"nb_points_{days}d": in_last(F.count("rate"), days) for days in policy.windows}
     anchored = (
-        blocked.withColumns(totals | counts)
+        blocked.withColumns(_trailing_totals(in_block, policy))
         .where(f"_block = _day div {block_days}")
         .drop("_day", "_block")
         .withColumnsRenamed({"at": "asof_date", "rate": "last_known_rate"})
@@ -117,6 +109,55 @@ def rolling_tariffs(
     return _price(anchored, policy)
 
 
+def monthly_tariffs(
+    points: DataFrame, keys: Sequence[str], policy: TariffPolicy = STANDARD_POLICY, also: Sequence[Column] = ()
+) -> DataFrame:
+    """Stable rates and the tariff at each daily series' last point of every `month`, in one scan and one shuffle.
+
+    `also` names further aggregates over the month's points. The calendar bounds the series that a task holds.
+    """
+    anchored = points.withColumn("_day", day_number("at")).withColumn("_anchor", _own_anchor(_by_day(keys), policy))
+    months = anchored.groupBy(*keys, F.trunc("at", "month").alias("month"))
+    closes = months.agg(F.max_by("_anchor", "at").alias("_anchor"), *also)
+    return _price(closes.select("*", "_anchor.*").drop("_anchor"), policy)
+
+
+def tariffs_as_of(
+    asked: DataFrame, day: str, points: DataFrame, keys: Sequence[str], policy: TariffPolicy = STANDARD_POLICY
+) -> DataFrame:
+    """Add to each asked row the tariff at its daily series' latest point up to its `day`, in one scan and one shuffle.
+
+    `asked` has at most one row per series and day, so the calendar bounds what a task holds. Where there is no such
+    point, the anchor and the rates are null.
+    """
+    questions = asked.withColumns({"at": F.col(day), "_asked": F.lit(True)})
+    timeline = union_all([questions, points.select(*keys, "at", "rate")]).withColumn("_day", day_number("at"))
+    anchored = timeline.withColumn("_anchor", F.when(F.isnull("_asked"), _own_anchor(_by_day(keys), policy)))
+    answered = anchored.withColumn("_anchor", F.last("_anchor", True).over(_by_day(keys))).where("_asked")
+    return _price(answered.select(*asked.columns, "_anchor.*"), policy)
+
+
+def _by_day(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("_day")
+
+
+def _own_anchor(by_day: WindowSpec, policy: TariffPolicy) -> Column:
+    """A point as an anchor, with the totals of the windows that end at it."""
+    fields = {"asof_date": F.col("at"), "last_known_rate": F.col("rate"), **_trailing_totals(by_day, policy)}
+    return F.struct(*(column.alias(name) for name, column in fields.items()))
+
+
+def _trailing_totals(by_day: WindowSpec, policy: TariffPolicy) -> dict[str, Column]:
+    """Each window's total and count as the difference of two running ones, so its length costs nothing."""
+
+    def in_last(aggregate: Column, days: int) -> Column:
+        so_far, too_old = (by_day.rangeBetween(Window.unboundedPreceding, end) for end in (0, -days))
+        return aggregate.over(so_far) - F.zeroifnull(aggregate.over(too_old))
+
+    totals = {f"total_{days}d": in_last(F.sum("rate"), days) for days in policy.windows}
+    return totals | {f"nb_points_{days}d": in_last(F.count("rate"), days) for days in policy.windows}
+
+
 def stable_rates_only(tariffs: DataFrame) -> DataFrame:
     """Leave out the choice of tariff, keeping the means and their point counts."""
     return tariffs.drop(*TARIFF_COLUMNS, "last_known_rate")

@@ -51,7 +51,9 @@ def file_overview(files: CsvFiles) -> DataFrame:
 
 def preview_records(files: CsvFiles, count: int = 10) -> DataFrame:
     """Each file's first records (section `head`) and first repeats (section `duplicates`)."""
-    sections = {"head": files.records, "duplicates": repeats(files.records)}
+    # No later copy of a record can be among the file's first repeats, so tasks drop those before the shuffle.
+    first_copies = top_per_group(files.records, ["file_name", "cells"], ["line_no"], count + 1)
+    sections = {"head": files.records, "duplicates": first_copies.where("place > 1")}
     return union_all(
         top_per_group(records, ["file_name"], ["line_no"], count).select(
             "file_name", F.lit(section).alias("section"), "place", "line_no", "line"

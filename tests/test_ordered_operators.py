@@ -1,4 +1,4 @@
-"""The operators that split a hot group over many tasks, against one pass over the whole group."""
+"""The ordered operators, and those that split a hot group over many tasks, against one pass over the whole group."""
 
 import random
 from datetime import date, timedelta
@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ratemill.functions.dates import day_bucket
 from ratemill.operators.as_of import values_as_of
 from ratemill.operators.blocks import BLOCK, Blocks
 from ratemill.operators.ids import assign_ids, number_rows
 from ratemill.operators.quantiles import describe_values
 from ratemill.operators.relational import may_be_among, salted_join
+from ratemill.operators.timelines import Timeline
 from tests.builders import frame, values
 
 COLUMNS = "key string, day date, value int"
@@ -39,10 +41,15 @@ def earlier_values(rows, key, day):
 @pytest.fixture(params=["calendar", "size"])
 def blocks(request, spark, many_blocks, rows):
     if request.param == "calendar":
-        return Blocks.by_calendar(frame(COLUMNS, rows), ["key"], "day", days=7)
+        return Blocks(frame(COLUMNS, rows).withColumn(BLOCK, day_bucket("day", 7)), ["key"], ["day"])
     return Blocks.by_size(frame(COLUMNS, rows), ["key"], ["day"])
 
 
+@pytest.fixture
+def timeline(spark, many_blocks, rows):
+    return Timeline(frame(COLUMNS, rows).repartition(5), ["key"], "day")
+
+
 def test_a_hot_group_is_split(blocks):
     assert max(values(blocks.rows.groupBy("key", BLOCK).count(), "count")) < 100
 
@@ -60,20 +67,26 @@ def test_running_maxima_carry_across_blocks(blocks, rows):
     ]
 
 
-def test_gaps_are_filled_across_blocks(blocks, rows):
-    assert values(blocks.filled_forward(["value"]), "key", "day", "value") == [
+def test_gaps_of_any_length_are_filled(timeline, rows):
+    assert values(timeline.filled_forward(["value"]), "key", "day", "value") == [
         (key, day, [None, *earlier_values(rows, key, day + timedelta(1))][-1]) for key, day, _ in rows
     ]
 
 
-def test_the_next_row_is_found_in_a_later_block(blocks, rows):
-    assert values(blocks.with_next("next_day", "day"), "key", "day", "next_day") == [
+def test_the_previous_row_is_found_across_any_gap(timeline, rows):
+    assert values(timeline.with_previous("last_day", "day"), "key", "day", "last_day") == [
+        (key, day, max((d for k, d, _ in rows if k == key and d < day), default=None)) for key, day, _ in rows
+    ]
+
+
+def test_the_next_row_is_found_across_any_gap(timeline, rows):
+    assert values(timeline.with_next("next_day", "day"), "key", "day", "next_day") == [
         (key, day, min((d for k, d, _ in rows if k == key and d > day), default=None)) for key, day, _ in rows
     ]
 
 
-def test_recent_values_reach_back_over_many_blocks(blocks, rows):
-    assert values(blocks.with_values_before("recent", F.col("value"), 9), "key", "day", "recent") == [
+def test_recent_values_reach_back_over_many_nulls(timeline, rows):
+    assert values(timeline.with_values_before("recent", F.col("value"), 9), "key", "day", "recent") == [
         (key, day, earlier_values(rows, key, day)[::-1][:9]) for key, day, _ in rows
     ]
 

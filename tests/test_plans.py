@@ -1,11 +1,15 @@
 """The shapes of plan that the jobs rely on at scale, checked as if no table were small enough to broadcast."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from ratemill.operators.snapshots import month_end_snapshots
 from ratemill.queries.index import QUERIES
+from ratemill.schemas import OBSERVATIONS
+from ratemill.sources.datasets import read_dataset
 from tests.comparing import data_folder
 
 
@@ -53,12 +57,31 @@ def test_the_audits_period_reaches_both_scans(plan_of):
     assert "GreaterThanOrEqual(valid_from,2021-02-28" in plan
 
 
-@pytest.mark.parametrize("name", ["rolling_tariff_rates", "preview_snapshot"])
+@pytest.mark.parametrize("name", ["rolling_tariff_rates", "preview_snapshot", "rate_outliers"])
 def test_one_scan_and_one_shuffle_suffice(plan_of, name):
     plan = plan_of(name)
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
 
 
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        ("daily_rates_in_force", ["rate_history"]),
+        ("tariff_backtest", ["observations"]),
+        ("snapshot_restatement", ["observations", "tariff_snapshots"]),
+        ("publish_blockers", ["observations", "rate_history"]),
+    ],
+)
+def test_each_large_table_is_scanned_once(plan_of, name, tables):
+    assert sorted(re.findall("FileScan.*/(observations|rate_history|tariff_snapshots)", plan_of(name))) == tables
+
+
+def test_all_month_ends_share_one_scan_and_one_shuffle(spark, capsys):
+    month_end_snapshots(read_dataset(spark, data_folder("sf0.001"), OBSERVATIONS), date(2026, 1, 31)).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+
+
 def test_all_rule_variants_share_one_scan(plan_of):
     assert plan_of("tariff_rule_variants").count("FileScan") == 1
 
@@ -71,6 +94,12 @@ def test_previews_are_cut_before_the_shuffle(plan_of):
     assert len(re.findall(r"WindowGroupLimit .* 10, Partial", plan_of("preview_records"))) == 2
 
 
+def test_previews_shuffle_only_the_first_copies_of_a_record(plan_of):
+    plan = plan_of("preview_records")
+    assert re.search(r"WindowGroupLimit .*cells.* 11, Partial", plan)
+    assert len(re.findall(r"Exchange hashpartitioning\(.*cells", plan)) == 1
+
+
 def test_tariffs_cut_old_rates_before_any_shuffle(plan_of):
     business, source = plan_of("currency_tariff_rates"), plan_of("series_tariff_rates")
     assert all(re.search(r"WindowGroupLimit .* 91, Partial", plan) for plan in (business, source))
