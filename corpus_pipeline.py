@@ -4,17 +4,23 @@ Each stage takes what the one before kept. `sf_dir` holds the tables `documents`
 passes extra columns through, reads whole texts, treats a null text as empty and turns an empty table into an empty one.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.llm import recipes
-from ratemill.llm.corpus import read_table
+from ratemill.llm.corpus import read_table, written_whole
 from ratemill.llm.decontamination import drop_contaminated
 from ratemill.llm.mixing import mix
-from ratemill.llm.sharding import assign_shards
+from ratemill.llm.sharding import assign_shards, write_shards
 from ratemill.llm.simhash import drop_near_duplicates
+from ratemill.llm.stages import StagedRun
 from ratemill.llm.toxicity import drop_toxic, fit_toxicity
-from ratemill.sources.scratch import materialize
+from ratemill.session import build_session
+from ratemill.sources import files
+from ratemill.sources.scratch import scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +61,29 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written to shared storage as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return StagedRun(spark, STAGES, sf_dir, scratch_folder(spark)).finish()
+
+
+def build_shards(spark: SparkSession, corpus: str, folder: str) -> DataFrame:
+    """Keep every stage's result in `folder`, write `<folder>/shards`, and tell how much each stage left.
+
+    Called again with the same folder, it does only what is still missing.
+    """
+    staged, shards = StagedRun(spark, STAGES, corpus, folder), f"{folder}/shards"
+    assigned = staged.finish()
+    if not files.exists(spark, shards):
+        with written_whole(spark, shards) as draft:
+            write_shards(assigned, draft)
+    return staged.funnel().orderBy("step")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("corpus", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("folder", help="a shared folder for the results; give it again to go on after a stop")
+    options = parser.parse_args(arguments)
+    build_shards(build_session(), options.corpus, options.folder).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()

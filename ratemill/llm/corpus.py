@@ -1,6 +1,9 @@
 """What the corpus operators share: a document's text and identity, the caller's columns, and batched Python steps."""
 
+import posixpath
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from ratemill.sources import files
+
 WHITESPACE = r"\x20\x09-\x0D"
 CHUNK_BYTES = 1 << 20
 
@@ -21,6 +26,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+@contextmanager
+def written_whole(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden path to write to. It becomes the new folder `path` only if the block ends without an error."""
+    draft = posixpath.join(posixpath.dirname(path), f"_{uuid.uuid4().hex}")
+    yield draft
+    files.rename(spark, draft, path)
+
+
 def whole_text() -> Column:
     """A document's text, with null read as empty."""
     return F.coalesce("text", F.lit(""))

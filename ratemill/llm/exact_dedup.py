@@ -5,14 +5,13 @@ There is no watermark, so nothing expires. A document that hits the state is a c
 the locator points to; the digest alone never decides.
 """
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ratemill.llm.corpus import whole_text
+from ratemill.llm.corpus import whole_text, written_whole
 from ratemill.llm.locators import DOCUMENT_COLUMNS, LOCATOR_TYPE, fetch, locator, stored
 from ratemill.operators.relational import salted_join
 from ratemill.schemas import TableSpec
@@ -128,9 +127,8 @@ class DuplicateStream:
                     "first_locator": F.coalesce("first_locator", "locator"),
                 }
             )
-            draft = f"{self.folder}/sightings/_{uuid.uuid4().hex}"
-            checked.write.parquet(draft)
-            files.rename(self.spark, draft, target)
+            with written_whole(self.spark, target) as draft:
+                checked.write.parquet(draft)
 
     def _with_other_content(self, rows: DataFrame, firsts: DataFrame) -> DataFrame:
         """Compare the full bytes of every hit with those of its digest's first document."""
