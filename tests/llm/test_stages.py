@@ -7,6 +7,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+import corpus_pipeline
 from ratemill.llm.stages import StagedRun
 from ratemill.sources.scratch import scratch_folder
 from tests.builders import values
@@ -49,3 +50,17 @@ def test_the_funnel_counts_what_each_stage_left(spark, tmp_path):
     assert run.finish().isEmpty()
     assert values(run.funnel()) == [(0, "input", 4, 7), (1, "some", 3, 4), (2, "none", 0, 0), (3, "same", 0, 0)]
     assert values(run.funnel("source").where("step > 0")) == [(1, "some", "src0", 2, 2), (1, "some", "src1", 1, 2)]
+
+
+def test_the_command_writes_its_shards_only_once(spark, tmp_path, monkeypatch, capsys):
+    def shard_by_parity(spark, docs, corpus):
+        return docs.selectExpr("doc_id", "text", "int(doc_id % 2) as shard", "doc_id div 2 as slot")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("parity", shard_by_parity)])
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    documents(rows_of(["a", "bb", "ccc"])).write.parquet(str(tmp_path / "documents.parquet"))
+    for _ in range(2):
+        corpus_pipeline.main([str(tmp_path), str(tmp_path / "run")])
+        assert "|1|parity|3|6|" in capsys.readouterr().out.replace(" ", "")
+    shards = spark.read.parquet(str(tmp_path / "run" / "shards"))
+    assert values(shards, "shard", "slot", "text") == [(0, 0, "a"), (0, 1, "ccc"), (1, 0, "bb")]
