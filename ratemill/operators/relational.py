@@ -71,14 +71,14 @@ def salted_join(
     by the values of `spread_by`, and the lookup is copied to those lanes that have rows. For that, keys and `spread_by`
     are read twice. `how` is an inner join or any kind of left join.
     """
-    if _fits_a_broadcast(lookup):
+    if fits_a_broadcast(lookup):
         return rows.join(lookup, list(keys), how)
     rows = rows.withColumn("_lane", F.pmod(F.xxhash64(*spread_by), F.lit(LANES)))
     copies = rows.select(*keys, "_lane").distinct().join(lookup, list(keys))
     return rows.join(copies, [*keys, "_lane"], how).drop("_lane")
 
 
-def _fits_a_broadcast(rows: DataFrame) -> bool:
+def fits_a_broadcast(rows: DataFrame) -> bool:
     """The planner's own test of a side's estimated size."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
