@@ -10,12 +10,13 @@ from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.llm.corpus import document_key, packed, per_text, unpacked
-from ratemill.operators.relational import salted_join
+from ratemill.operators.relational import fits_a_broadcast, salted_join
 from ratemill.sources.scratch import materialize
 
 _FINGERPRINT = "struct<hash: bigint, width: int, at: int, before: array<binary>, onward: array<binary>>"
@@ -23,6 +24,8 @@ _WINNOWED = f"struct<n_words: bigint, fingerprints: array<{_FINGERPRINT}>>"
 # Words are runs of ASCII letters, digits and all non-ASCII characters, with A-Z lowered.
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+# The bitmap of quoting documents gives each at least this many bits, until it has 2 ** 28 of them (32 MB).
+_BITS_PER_KEY, _LARGEST_KEY_SCREEN = 64, 28
 
 
 @dataclass(frozen=True)
@@ -105,7 +108,25 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, method: Winnowing
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, method: Winnowing = Winnowing()) -> DataFrame:
     """The rows, with all their columns, in which `find_contamination` marks no word. Rows without words stay."""
     quoting = materialize(_match(docs, benchmark, method)[1].select("key").distinct())
-    return unpacked(packed(docs, key=document_key()).join(quoting, "key", "left_anti"))
+    return unpacked(_without(packed(docs, key=document_key()), quoting))
+
+
+def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """An anti-join on `key` that doesn't shuffle a whole corpus to drop a small share of it.
+
+    If the keys are too many to broadcast, a bitmap of them clears most rows at the scan, and only the rest are joined.
+    """
+    if fits_a_broadcast(keys):
+        return rows.join(keys, "key", "left_anti")
+    bits = min((keys.count() * _BITS_PER_KEY).bit_length(), _LARGEST_KEY_SCREEN)
+    screen = rows.sparkSession.sparkContext.broadcast(_screen(keys.select(F.xxhash64("key").alias("hash")), bits))
+
+    @F.arrow_udf("boolean")
+    def is_on_screen(hashes: pa.Array) -> pa.Array:
+        return pa.array(_is_on(screen.value, hashes.to_numpy().view(np.uint64)))
+
+    is_suspect = is_on_screen(F.xxhash64("key"))
+    return rows.where(~is_suspect).unionByName(rows.where(is_suspect).join(keys, "key", "left_anti"))
 
 
 def _match(docs: DataFrame, benchmark: DataFrame, method: Winnowing) -> tuple[DataFrame, DataFrame]:

@@ -60,3 +60,18 @@ def test_only_quoting_rows_are_dropped(spark):
 def test_empty_tables(spark):
     assert values(find_contamination(documents(ODD_ROWS), frame(BENCHMARK, [])), "n_hit") == [0] * len(ODD_ROWS)
     assert find_contamination(documents([]), frame(BENCHMARK, ITEMS)).isEmpty()
+
+
+@pytest.mark.parametrize("n_items", [0, 100])
+def test_without_a_broadcast_only_suspect_documents_are_shuffled(spark, settings, capsys, n_items):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [(1000 + seed, prose(1000 + seed, 20), "en", "src0") for seed in range(1500)] + ODD_ROWS
+    items = frame("item_id bigint, text string", [row[:2] for row in rows[:n_items]])
+    kept = drop_contaminated(documents(rows), items)
+    kept.explain()
+    cleared, suspects = capsys.readouterr().out.split("LeftAnti")
+    assert "Filter NOT pythonUDF" in cleared and "Exchange" not in cleared
+    assert suspects.index("Exchange") < suspects.index("Filter pythonUDF")
+    found = records(kept)
+    assert tally(found, "doc_id", "text") == Counter(row[:2] for row in rows[n_items:])
+    assert_passed_through(found)
