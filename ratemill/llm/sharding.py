@@ -196,7 +196,7 @@ class _Tree:
         own_bin = F.when(position.between(low, high), F.call_function("shiftright", position, shift))
         histogram = positions.groupBy(leaf, own_bin.alias("bin")).agg(F.min(position), F.max(position), F.sum("size"))
         bins = defaultdict(list)
-        for number, bin_number, *summary in histogram.collect():
+        for number, bin_number, *summary in zip(*(column.to_pylist() for column in histogram.toArrow().columns)):
             if bin_number is not None:
                 bins[number].append(summary)
         for number, own in bins.items():
@@ -208,8 +208,14 @@ class _Tree:
 
 
 def _with_slots(rows: DataFrame, points: DataFrame) -> DataFrame:
-    """Number each shard's rows block by block, so that no task has to hold a whole shard."""
+    """Number each shard's rows block by block, so that no task has to hold a whole shard.
+
+    The repeats of a row, such as its epochs in a mix, are scattered over their block instead of being read in a row.
+    """
     earlier_blocks = F.sum("count").over(Window.partitionBy("shard").orderBy("block")) - F.col("count")
     offsets = points.groupBy("shard", "block").count().select("shard", "block", earlier_blocks.alias("offset"))
-    in_block = F.row_number().over(Window.partitionBy("shard", "block").orderBy("row_hash")) - 1
-    return rows.join(offsets, ["shard", "block"]).withColumn("slot", F.col("offset") + in_block)
+    block = Window.partitionBy("shard", "block")
+    repeat = F.row_number().over(block.orderBy("row_hash")) - F.rank().over(block.orderBy("row_hash"))
+    in_block = F.row_number().over(block.orderBy(F.xxhash64("row_hash", "repeat"), "row_hash")) - 1
+    placed = rows.join(offsets, ["shard", "block"]).withColumn("repeat", repeat)
+    return placed.withColumn("slot", F.col("offset") + in_block)

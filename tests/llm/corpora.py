@@ -11,7 +11,7 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 # Names that the operators use for working columns and results.
 CLASHING = (
     "doc key row size shard slot node block leaf epoch turn score label n_tokens pii blob secrets locator digest "
-    "fingerprint statistics count _lane _metadata odd.name"
+    "fingerprint statistics count repeat _lane _metadata odd.name"
 ).split()
 SYLLABLES = "ka ne mi to ru sé la po ñu vi or em".split()
 

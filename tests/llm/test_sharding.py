@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -62,6 +62,14 @@ def test_odd_rows_survive_a_round_trip(spark, tmp_path):
         assert [slot.as_py() for slot in slots] == list(range(len(slots)))
 
 
+def test_repeats_of_a_row_are_scattered_within_their_shard(spark):
+    twice = spark.range(12_000).selectExpr("id div 2 as doc_id", "'' as text", "'en' as lang")
+    for own in by_shard(records(assign_shards(twice, ["lang"], 2))).values():
+        reading_order = [row["doc_id"] for row in sorted(own, key=lambda row: row["slot"])]
+        assert set(Counter(reading_order).values()) == {2}
+        assert sum(one == other for one, other in pairwise(reading_order)) < len(own) / 30
+
+
 def test_an_empty_corpus_has_no_shards(spark):
     assert assign_shards(documents([]), ["lang"], target_bytes=100).isEmpty()
 
