@@ -4,6 +4,7 @@ Everything is a built-in Spark expression over one row, so there is no shuffle a
 are possessive and don't restart inside a run that has failed, which keeps them linear on hostile text.
 """
 
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -118,14 +119,18 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def _running_totals(numbers: Column) -> Column:
-    """Prefix sums by doubling, in n log n steps. Appending one total at a time would copy the array n times."""
+def _running(combine: Callable[[Column, Column], Column], numbers: Column) -> Column:
+    """Running sums or maxima of numbers from zero up, in n log n steps by doubling.
+
+    Appending one result at a time would copy the array n times.
+    """
     distances = F.transform(F.sequence(F.lit(0), F.log2(F.size(numbers)).cast("int")), lambda step: F.pow(2, step))
 
-    def add_earlier(totals: Column, distance: Column) -> Column:
-        return F.transform(totals, lambda own, at: own + F.coalesce(F.get(totals, at - distance.cast("int")), F.lit(0)))
+    def reach_back(so_far: Column, distance: Column) -> Column:
+        back = distance.cast("int")
+        return F.transform(so_far, lambda own, at: combine(own, F.coalesce(F.get(so_far, at - back), F.lit(0))))
 
-    return F.aggregate(distances, numbers, add_earlier)
+    return F.aggregate(distances, numbers, reach_back)
 
 
 def _mentions(context: Column, words: Sequence[str]) -> Column:
@@ -153,7 +158,7 @@ def _recognize(text: Column, recognizer: Recognizer, order: int) -> Column:
             return F.when(recognizer.is_valid(matches[at]), found)
 
         steps = F.transform(matches, lambda match, at: F.length(gaps[at]) + F.length(match))
-        return F.array_compact(F.transform(_with(steps, _running_totals), span))
+        return F.array_compact(F.transform(_with(steps, lambda lengths: _running(operator.add, lengths)), span))
 
     def if_any(matches: Column) -> Column:
         return F.when(F.size(matches) > 0, _with(F.split(text, recognizer.pattern), lambda gaps: locate(matches, gaps)))
@@ -188,19 +193,20 @@ def find_personal_data(
 def redacted(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind, as in "[EMAIL]". A span inside another one leaves no mark."""
 
-    def redact(characters: Column) -> Column:
+    def redact(characters: Column, reached: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, F.greatest(end - start, F.lit(0))), "")
+            # A slice would copy the whole array each time.
+            places = F.array_repeat(start, end - start)
+            return F.array_join(F.transform(places, lambda first, step: F.get(characters, first + step)), "")
 
-        def replace(state: Column, span: Column) -> Column:
+        def up_to_mark(span: Column, at: Column) -> Column:
+            done = F.coalesce(F.get(reached, at - 1), F.lit(0))
             mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-            longer = F.concat(state["text"], between(state["end"], span["start"]), mark)
-            moved = F.struct(longer.alias("text"), span["end"].alias("end"))
-            return F.when(span["end"] > state["end"], moved).otherwise(state)
+            return F.when(span["end"] > done, F.concat(between(done, span["start"]), mark))
 
-        start = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-        return F.aggregate(
-            spans, start, replace, lambda state: F.concat(state["text"], between(state["end"], F.size(characters)))
-        )
+        rest = between(F.element_at(reached, -1), F.size(characters))
+        return F.concat(F.array_join(F.transform(spans, up_to_mark), ""), rest)
 
-    return F.when(F.size(spans) > 0, _with(F.split(text, ""), redact)).otherwise(text)
+    furthest_ends = _running(F.greatest, spans["end"])
+    replaced = _with(F.split(text, ""), lambda characters: _with(furthest_ends, lambda ends: redact(characters, ends)))
+    return F.when(text.isNotNull() & (F.size(spans) > 0), replaced).otherwise(text)

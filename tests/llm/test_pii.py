@@ -65,3 +65,10 @@ def test_the_search_is_one_native_pass(spark, capsys):
     find_personal_data(spark.range(9).selectExpr("string(id) as text")).where("size(pii) > 0").explain()
     assert not re.search("Python|Exchange", capsys.readouterr().out)
     assert find_personal_data(documents([])).isEmpty()
+
+
+def test_a_text_full_of_addresses_is_redacted_whole(spark):
+    # The addresses are made up for the test.
+    text = "".join(f"é😀 user{number}@mail.example " for number in range(20_000))
+    found = find_personal_data(documents(rows_of([text])))
+    assert found.select(redacted(F.col("text"), F.col("pii"))).first()[0] == "é😀 [EMAIL] " * 20_000
