@@ -11,10 +11,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.llm.corpus import in_chunks, known_labels, per_text, whole_text
+from ratemill.sources import files
 from ratemill.sources.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.5
@@ -91,6 +92,17 @@ class ToxicityModel:
         """The probability that a document is toxic, from its text alone."""
         return per_text(self.probabilities, "double", _CHUNK_BYTES)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new JSON file, so that later crawls are judged by the same model and need no labels."""
+        numbers = {**vars(self.features), "weights": self.weights, "intercept": self.intercept}
+        files.create_json(spark, path, {name: np.asarray(own).tolist() for name, own in numbers.items()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        saved = files.read_json(spark, path)
+        features = Features(np.array(saved["grams"], np.int64), np.array(saved["ratios"]))
+        return cls(features, np.array(saved["weights"]), saved["intercept"])
+
 
 @dataclass(frozen=True)
 class Training:

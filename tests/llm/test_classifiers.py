@@ -6,8 +6,16 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from ratemill.llm.quality import STATISTICS, fit_quality, score_quality
-from ratemill.llm.toxicity import GRAM_SIZES, Training, character_grams, drop_toxic, fit_toxicity, score_toxicity
+from ratemill.llm.quality import STATISTICS, QualityModel, fit_quality, score_quality, statistics
+from ratemill.llm.toxicity import (
+    GRAM_SIZES,
+    ToxicityModel,
+    Training,
+    character_grams,
+    drop_toxic,
+    fit_toxicity,
+    score_toxicity,
+)
 from tests.builders import frame, values
 from tests.llm.corpora import ODD_ROWS, assert_passed_through, documents, prose, records, rows_of, tally
 
@@ -99,3 +107,21 @@ def test_toxicity_with_nothing_to_learn_is_the_share_of_toxic_examples(spark, la
     model = fit_toxicity(documents(ODD_ROWS), frame("doc_id bigint, toxic int", labels))
     assert values(score_toxicity(documents(ODD_ROWS), model), "score") == [score] * len(ODD_ROWS)
     assert score_toxicity(documents([]), model).isEmpty()
+
+
+def test_a_saved_quality_model_scores_the_same(spark, tmp_path):
+    docs, path = documents(corpus(junk)), str(tmp_path / "quality.json")
+    examples = docs.where("doc_id between 0 and 239").selectExpr("text", "int(doc_id % 4 > 0) as label")
+    model = fit_quality(examples.withColumn("statistics", statistics()))
+    model.save(spark, path)
+    assert values(docs.select(QualityModel.load(spark, path).score())) == values(docs.select(model.score()))
+    with pytest.raises(FileExistsError):
+        model.save(spark, path)
+
+
+@pytest.mark.parametrize("labels", [[], [1, 1, 0, 0]])
+def test_a_saved_toxicity_model_scores_the_same(spark, tmp_path, labels):
+    docs, path = documents(rows_of(["a", "a", "b", "b", "a b", None])), str(tmp_path / "toxicity.json")
+    model = fit_toxicity(docs, frame("doc_id bigint, toxic int", enumerate(labels)))
+    model.save(spark, path)
+    assert values(docs.select(ToxicityModel.load(spark, path).score())) == values(docs.select(model.score()))
