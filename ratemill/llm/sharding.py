@@ -22,6 +22,7 @@ from ratemill.sources.scratch import materialize
 
 ROW_OVERHEAD_BYTES = 16
 TOLERANCE = 0.001
+REPEATS_KEPT_TOGETHER = 16
 
 # A row's position along a dimension is its coordinate, then a hash of its text, then a hash of its id.
 _COORDINATE_BITS, _TEXT_BITS, _ID_BITS = 15, 24, 24
@@ -52,8 +53,9 @@ def assign_shards(
     Slots follow a fixed pseudo-random order. The columns in `keep` are shuffled once; a manifest needs no text.
 
     A null text counts as empty, and null or non-finite metadata as a value below all others. Ties are broken by text
-    and id, so rows that repeat both share a shard. A document is never cut: if it outweighs the target, or rows are
-    few, some shards stay empty. The three results replace columns of their names. An empty corpus gives no rows.
+    and id. Up to `REPEATS_KEPT_TOGETHER` rows that repeat both share a shard; more are parted like any other copies.
+    A document is never cut: if it outweighs the target, or rows are few, some shards stay empty. The three results
+    replace columns of their names. An empty corpus gives no rows.
     """
     if (n_shards is None) == (target_bytes is None) or (n_shards or target_bytes or 0) < 1 or not dimensions:
         raise ValueError("Give at least one dimension, and a positive n_shards or target_bytes, but not both")
@@ -65,7 +67,7 @@ def assign_shards(
         row_hash=F.xxhash64(document_key()),
         **{f"value{axis}": _as_number(docs, dimension) for axis, dimension in enumerate(dimensions)},
     )
-    points = materialize(rows.drop("doc"))
+    rows, points = _with_crowds_parted(rows, materialize(rows.drop("doc")))
     values = [f"value{axis}" for axis in range(len(dimensions))]
     extents = (F.array(F.min(value), F.max(value)) for value in values)
     total, largest, *ranges = points.agg(F.sum("size"), F.max("size"), *extents).first()
@@ -89,6 +91,31 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
+def _with_crowds_parted(rows: DataFrame, points: DataFrame) -> tuple[DataFrame, ...]:
+    """Give each repeat of an often repeated row its own `row_hash`, so that no shard or task has to take them all.
+
+    A crowd is numbered task by task, without gaps, so its hashes are the same however the input is partitioned.
+    """
+    repeats = points.groupBy("row_hash").count()
+    crowds = materialize(repeats.where(F.col("count") > REPEATS_KEPT_TOGETHER).drop("count"))
+    if crowds.isEmpty():
+        return rows, points
+    # Only where a repeat was read tells it from the others. Writing that down keeps it fixed when tasks run again.
+    members = materialize(rows.withColumn("block", F.spark_partition_id()).join(crowds, "row_hash", "left_semi"))
+    number = F.col("offset") + F.row_number().over(Window.partitionBy("row_hash", "block").orderBy("size"))
+    numbered = members.join(_block_offsets(members, "row_hash"), ["row_hash", "block"])
+    parted = materialize(numbered.withColumn("row_hash", F.xxhash64("row_hash", number)))
+    return tuple(
+        side.join(crowds, "row_hash", "left_anti").unionByName(parted.select(side.columns)) for side in (rows, points)
+    )
+
+
+def _block_offsets(rows: DataFrame, group: str) -> DataFrame:
+    """For each `block` of a group, the `offset`: how many of the group's rows lie in earlier blocks."""
+    earlier_blocks = F.sum("count").over(Window.partitionBy(group).orderBy("block")) - F.col("count")
+    return rows.groupBy(group, "block").count().select(group, "block", earlier_blocks.alias("offset"))
+
+
 def _as_number(docs: DataFrame, dimension: Column | str) -> Column:
     value = F.col(dimension) if isinstance(dimension, str) else dimension
     if isinstance(docs.select(value).schema[0].dataType, NumericType):
@@ -212,10 +239,8 @@ def _with_slots(rows: DataFrame, points: DataFrame) -> DataFrame:
 
     The repeats of a row, such as its epochs in a mix, are scattered over their block instead of being read in a row.
     """
-    earlier_blocks = F.sum("count").over(Window.partitionBy("shard").orderBy("block")) - F.col("count")
-    offsets = points.groupBy("shard", "block").count().select("shard", "block", earlier_blocks.alias("offset"))
     block = Window.partitionBy("shard", "block")
     repeat = F.row_number().over(block.orderBy("row_hash")) - F.rank().over(block.orderBy("row_hash"))
     in_block = F.row_number().over(block.orderBy(F.xxhash64("row_hash", "repeat"), "row_hash")) - 1
-    placed = rows.join(offsets, ["shard", "block"]).withColumn("repeat", repeat)
+    placed = rows.join(_block_offsets(points, "shard"), ["shard", "block"]).withColumn("repeat", repeat)
     return placed.withColumn("slot", F.col("offset") + in_block)

@@ -70,6 +70,15 @@ def test_repeats_of_a_row_are_scattered_within_their_shard(spark):
         assert sum(one == other for one, other in pairwise(reading_order)) < len(own) / 30
 
 
+def test_a_row_that_fills_a_third_of_the_corpus_is_spread_over_even_shards(spark):
+    columns = "if(id % 3 = 0, null, id) as doc_id", "if(id % 3 = 0, 'same', string(1000 + id)) as text", "'en' as lang"
+    corpora = (spark.range(1800, numPartitions=n).selectExpr(*columns) for n in (1, 5))
+    found, again = (records(assign_shards(docs, ["lang"], 8)) for docs in corpora)
+    assert tally(found, "doc_id", "shard", "slot") == tally(again, "doc_id", "shard", "slot")
+    assert [len(own) for own in by_shard(found).values()] == [225] * 8
+    assert tally(found, "doc_id", "text")[None, "same"] == 600
+
+
 def test_an_empty_corpus_has_no_shards(spark):
     assert assign_shards(documents([]), ["lang"], target_bytes=100).isEmpty()
 
