@@ -2,11 +2,12 @@
 
 import posixpath
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -16,6 +17,8 @@ from ratemill.sources import files
 
 WHITESPACE = r"\x20\x09-\x0D"
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -65,28 +68,38 @@ def known_labels(labels: DataFrame, column: str) -> DataFrame:
     return agreed.dropna()
 
 
-def in_chunks(texts: Iterable[bytes], chunk_bytes: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, send about `BATCH_BYTES` to Python at a time, unless the session has a limit of its own.
+
+    A running task holds several copies of its batch outside the heap, and Spark's default allows 64 MB for each.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def in_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
     """Runs of whole texts of about `chunk_bytes`, so that working memory doesn't depend on Arrow's batch size."""
-    chunk, size = [], 0
-    for text in texts:
-        chunk.append(text)
-        size += len(text) + 1
-        if size >= chunk_bytes:
-            yield chunk
-            chunk, size = [], 0
-    if chunk:
-        yield chunk
+    offsets = np.cumulative_sum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64, include_initial=True)
+    start = 0
+    while start < len(texts):
+        end = int(np.searchsorted(offsets, offsets[start] + chunk_bytes))
+        yield texts[start:end].to_pylist()
+        start = end
 
 
 def per_text(
     compute: Callable[[list[bytes]], Sequence | np.ndarray], result_type: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
-    """A column with one result per document, computed in tasks from chunks of UTF-8 texts."""
+    """A column with one result per document, computed in tasks from chunks of UTF-8 texts.
+
+    The column is evaluated after this call returns, so `use_small_batches` stays in force for the session.
+    """
+    use_small_batches(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     @F.arrow_udf(result_type)
     def over_texts(texts: pa.Array) -> pa.Array:
-        parts = [pa.array(compute(chunk), arrow_type) for chunk in in_chunks(texts.to_pylist(), chunk_bytes)]
+        parts = [pa.array(compute(chunk), arrow_type) for chunk in in_chunks(texts, chunk_bytes)]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     return over_texts(whole_text().cast("binary"))

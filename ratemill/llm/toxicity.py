@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.llm.corpus import in_chunks, known_labels, per_text, whole_text
+from ratemill.llm.corpus import in_chunks, known_labels, per_text, use_small_batches, whole_text
 from ratemill.sources import files
 from ratemill.sources.scratch import materialize, scratch_scope
 
@@ -162,7 +162,7 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """Per chunk of texts and n-gram, the documents that have it and how many of them are toxic."""
     for batch in batches:
         labels = batch["label"].to_numpy()
-        for texts in in_chunks((text.as_py() for text in batch["text"].cast(pa.binary())), 2 * _CHUNK_BYTES):
+        for texts in in_chunks(batch["text"].cast(pa.binary()), 2 * _CHUNK_BYTES):
             owners, grams, _ = character_grams(texts)
             distinct, which, counts = np.unique(grams, return_inverse=True, return_counts=True)
             toxic = np.bincount(which[labels[owners] == 1], minlength=len(distinct))
@@ -173,6 +173,7 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _telling_grams(examples: DataFrame, n_clean: int, n_toxic: int, limit: int) -> Features:
     if not (n_clean and n_toxic):
         return Features(np.empty(0, np.int64), np.empty(0))
+    use_small_batches(examples.sparkSession)
     counts = examples.mapInArrow(_count_documents, "gram bigint, n bigint, toxic bigint")
     toxic, clean = F.sum("toxic") + 1, F.sum("n") - F.sum("toxic") + 1
     ratio = F.log(toxic / (n_toxic + 2)) - F.log(clean / (n_clean + 2))
