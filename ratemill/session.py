@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,9 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_settings_lock = Lock()
+_values_by_block: dict[tuple[str, str], dict[object, str | None]] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave `master` out under spark-submit, which sets it."""
@@ -36,15 +40,26 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings inside the block only. A stream started there keeps them."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply session settings inside the block only. A stream started there keeps them.
+
+    Blocks may overlap in several threads; a setting gets its first value back when the last of them ends.
+    """
+    block, session = object(), spark._jsparkSession.sessionUUID()
+    with _settings_lock:
+        for name, value in settings.items():
+            _values_by_block.setdefault((session, name), {None: spark.conf.get(name, None)})[block] = value
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _settings_lock:
+            for name in settings:
+                values = _values_by_block[session, name]
+                del values[block]
+                *others, value = values.values()
+                if not others:
+                    del _values_by_block[session, name]
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
