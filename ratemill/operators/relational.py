@@ -11,7 +11,8 @@ from pyspark.sql.types import ArrayType, StructType
 from ratemill.functions.dates import day_bucket
 
 LANES = 1024
-_BITMAPS, _BITS_PER_BITMAP = 64, 32_768
+FEW_KEYS = 100_000
+_KEYS_PER_WORD, _MOST_WORDS = 4, 1 << 21
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -84,17 +85,24 @@ def fits_a_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def may_be_among(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop, right at the scan, most of the rows whose keys aren't among those of `few`, and none whose keys are.
+def may_be_among(rows: DataFrame, few: DataFrame, keys: Sequence[str], expected: int = FEW_KEYS) -> DataFrame:
+    """A Bloom semi-join: drop at the scan most rows whose keys aren't among those of `few`, and none whose keys are."""
+    return rows.where(passes_bloom_filter(few, keys, expected))
 
-    The keys are hashed into a bitmap of fixed size, so this needs neither a shuffle nor a broadcast that could grow.
+
+def passes_bloom_filter(few: DataFrame, keys: Sequence[str], expected: int = FEW_KEYS) -> Column:
+    """True for the keys of `few`, and for about 1% of all others as long as `few` has no more than `expected`.
+
+    Each key sets three bits of one 64-bit word. The filter takes two bytes per expected key and never over 16 MB.
     """
-    slot = F.pmod(F.xxhash64(*keys), F.lit(_BITMAPS * _BITS_PER_BITMAP)) + 1
-    number, bit = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
-    bitmaps = few.groupBy(number.alias("number")).agg(F.bitmap_construct_agg(bit).alias("bitmap"))
-    by_number = bitmaps.agg(F.map_from_entries(F.collect_list(F.struct("number", "bitmap")))).scalar()
-    byte = F.substring(F.try_element_at(by_number, number), (F.shiftright(bit, 3) + 1).cast("int"), 1)
-    return rows.where(F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1)
+    n_words = min(expected // _KEYS_PER_WORD + 1, _MOST_WORDS)
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"int(shiftrightunsigned({hashed}, 18) % {n_words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12)))
+    blank = few.sparkSession.range(n_words, numPartitions=1).selectExpr("int(id) as word", "0L as bits")
+    words = blank.union(few.select(word, bits)).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    in_order = words.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
+    return F.bitwise_not(F.get(in_order, word)).bitwiseAND(bits) == 0
 
 
 def with_spans(

@@ -105,7 +105,7 @@ def test_tariffs_cut_old_rates_before_any_shuffle(plan_of):
     assert all(re.search(r"WindowGroupLimit .* 91, Partial", plan) for plan in (business, source))
     assert len(re.findall("FileScan.*rate_history", business)) == 1
     # The only rates that enter a join, those for former keys, are screened right at their scan.
-    assert re.search(r"Filter .*getbit.*Subquery", source)
+    assert re.search(r"Filter .*Subquery.*xxhash64", source)
     assert len(re.findall("FileScan.*(?:observations|rate_history)", plan_of("compare_layers"))) == 3
 
 
