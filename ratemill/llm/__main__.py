@@ -20,6 +20,9 @@ REPORTS = (
     queries.token_counts,
     queries.toxicity_scores,
     queries.personal_data_findings,
+    queries.token_round_trip,
+    queries.strongest_collocations,
+    queries.hard_negatives,
 )
 
 
@@ -28,7 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(required=True, metavar="report")
     for report in REPORTS:
         command = commands.add_parser(report.__name__, help=report.__doc__)
-        command.add_argument("corpus", help="the folder with documents.parquet and, where needed, labels and benchmark")
+        command.add_argument("corpus", help="the folder with the tables that it reads, such as documents.parquet")
         command.add_argument("output", help="a new folder, which appears only once the report is whole")
         command.set_defaults(report=report)
     options = parser.parse_args(arguments)

@@ -6,9 +6,11 @@ Where a match starts depends only on a few neighbouring characters, so array com
 """
 
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Regex, normalizers
 
 _OTHER, _LETTER, _NUMBER, _BLANK = range(4)
@@ -20,13 +22,26 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
-def character_classes() -> np.ndarray:
-    """The class of every code point, by the Unicode version of `tokenizers`, which need not be Python's."""
+def kept_by_tokenizers(members: str, characters: str) -> str:
+    return normalizers.Replace(Regex(f"[^{members}]+"), "").normalize_str(characters)
+
+
+def kept_by_tiktoken(members: str, characters: str) -> str:
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    encoding = tiktoken.Encoding("bytes", pat_str=f"[{members}]", mergeable_ranks=single_bytes, special_tokens={})
+    return bytes(encoding.encode_ordinary(characters)).decode()
+
+
+def character_classes(kept: Callable[[str, str], str] = kept_by_tokenizers) -> np.ndarray:
+    """The class of every code point. Each tokenizer library has its own Unicode version, which need not be Python's.
+
+    `kept` gives those of some characters that the library counts among the members of a regex character class.
+    """
     classes = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
     characters = np.delete(np.arange(len(classes), dtype="<u4"), _SURROGATES).tobytes().decode("utf-32-le")
     # Each pass keeps a part of what the one before kept.
     for kind, members in ((_LETTER, r"\p{L}\p{N}\s"), (_NUMBER, r"\p{N}\s"), (_BLANK, r"\s")):
-        characters = normalizers.Replace(Regex(f"[^{members}]+"), "").normalize_str(characters)
+        characters = kept(members, characters)
         classes[_code_points(characters)] = kind
     return classes
 

@@ -1,14 +1,16 @@
-"""Ready-made corpus reports. Each applies one operator to the whole `documents` table of a folder."""
+"""Ready-made corpus reports. Each applies one operator to a whole table of a folder, mostly `documents`."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.llm import recipes, toxicity
+from ratemill.llm import bpe, recipes, toxicity
+from ratemill.llm.collocations import mine_collocations, strongest_per_language
 from ratemill.llm.corpus import read_table, table_path, whole_text
 from ratemill.llm.decontamination import find_contamination
 from ratemill.llm.exact_dedup import find_exact_duplicates
+from ratemill.llm.hard_negatives import mine_hard_negatives
 from ratemill.llm.mixing import mix
 from ratemill.llm.pii import BASE_RECOGNIZERS, find_personal_data
 from ratemill.llm.quality import score_quality
@@ -101,6 +103,30 @@ def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
     return _span_report(found, "pii", [recognizer.kind for recognizer in BASE_RECOGNIZERS])
 
 
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of each document's token ids and of the bytes that they decode to."""
+    ranks = bpe.load_ranks()
+    encoded = bpe.encode(read_table(spark, folder, "documents"), ranks, keep=["doc_id"])
+    summary = [F.size("token_ids").cast("long").alias("n_tokens"), bpe.ids_sha256("token_ids").alias("ids_sha256")]
+    decoded = bpe.decode(encoded, ranks, keep=["doc_id", *summary])
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+
+def strongest_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases whose words belong together most firmly."""
+    phrases = mine_collocations(read_table(spark, folder, "documents"))
+    return strongest_per_language(phrases, recipes.PHRASES_PER_LANGUAGE).selectExpr(
+        "lang", "bigint(rank) as rank", "phrase", "count as a", "left_count as l", "right_count as r", "n", "score"
+    )
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Training triples for every hundredth embedding, with every seventh label moved to the next class as noise."""
+    noisy_label = F.when(F.col("vec_id") % 7 == 0, (F.col("label").cast("long") + 1) % 10).otherwise(F.col("label"))
+    embeddings = read_table(spark, folder, "embeddings").withColumn("label", noisy_label)
+    return mine_hard_negatives(embeddings, F.col("vec_id") % 100 == 0)
+
+
 def _is_in_fold(fold: int, of: int) -> Column:
     """Splits documents by id alone. One without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -9,6 +9,7 @@ from ratemill.llm.sharding import stored_size
 N_SHARDS = 40
 CONTEXT_TOKENS = 1024
 QUALITY_THRESHOLD = 0.7
+PHRASES_PER_LANGUAGE = 2000
 
 # The corpus has no domain column, so sources are assigned to domains here. Any other source is in the domain "other".
 SOURCES_OF_DOMAIN = {"web": range(10), "books": range(10, 16), "wiki": range(16, 20)}

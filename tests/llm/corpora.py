@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from tests.builders import frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
+EMBEDDINGS = "vec_id bigint, embedding array<float>, label int"
 # Names that the operators use for working columns and results.
 CLASHING = (
     "doc key row size shard slot node block leaf epoch turn score label n_tokens pii blob secrets locator digest "
-    "fingerprint statistics count repeat _lane _metadata odd.name"
+    "fingerprint statistics count repeat _lane _metadata odd.name token_ids decoded position piece phrase run"
 ).split()
 SYLLABLES = "ka ne mi to ru sé la po ñu vi or em".split()
 
@@ -39,6 +40,33 @@ ODD_ROWS = [
 ]
 
 
+def vectors(n_rows: int, size: int = 40) -> list[tuple]:
+    """Rows of (id, vector, label) whose few distinct components make many scores tie. A third share one vector."""
+    chance = random.Random(n_rows)
+    drawn = [[chance.choice([-0.5, 0.0, 0.25, 0.75]) for _ in range(size)] for _ in range(n_rows)]
+    return [(vec_id, drawn[vec_id if vec_id % 3 else 0], chance.randrange(4)) for vec_id in range(n_rows)]
+
+
+# Nulls everywhere, non-finite components, vectors of other sizes, repeated rows and ids, and a label with one row.
+ODD_VECTORS = [
+    (9000, None, 1),
+    (9001, [0.5] * 40, None),
+    (9002, [0.5, None] * 20, 1),
+    (9003, [float("nan")] * 40, 1),
+    (9004, [0.5, float("-inf")] * 20, 2),
+    (9100, [], 1),
+    (9101, [2.0, -0.001953125], 2),
+    (9200, [0.25] * 70, 0),
+    (9200, [0.25] * 70, 0),
+    (9200, [-0.5] * 40, 3),
+    (9300, [0.5] * 40, 77),
+    (None, [0.75] * 40, 0),
+    (-700, [40_000.0] * 40, -3),
+    (-701, [30_000.0] * 40, -3),
+    (-702, [20_000.0] * 40, 1),
+]
+
+
 def rows_of(texts: list[str | None]) -> list[tuple]:
     return [(doc_id, text, "en", "src0") for doc_id, text in enumerate(texts)]
 

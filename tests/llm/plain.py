@@ -1,6 +1,8 @@
 """Slow and plain versions of the operators, to compare with."""
 
 import hashlib
+import math
+import operator
 import re
 from collections import Counter, defaultdict
 
@@ -114,3 +116,44 @@ def personal_data(text: str | None) -> list[tuple[str, int, int]]:
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 10 <= len(digits(match)) <= 15),
     }
     return _spans(text, kinds)
+
+
+def collocations(rows: list[tuple], max_words: int, min_count: int, cover_percent: int) -> set[tuple]:
+    """(lang, phrase, count, left count, right count, score, words of the language) of every phrase that stays."""
+    counts = defaultdict(Counter)
+    for _, text, lang, *_ in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lowered(text)):
+            words = tuple(re.findall(r"[^\x20\x09]+", piece))
+            phrases = (words[at : at + n] for n in range(1, max_words + 1) for at in range(len(words) - n + 1))
+            counts["und" if lang is None else lang].update(phrases)
+    found = set()
+    for lang, f in counts.items():
+        n = sum(count for words, count in f.items() if len(words) == 1)
+        candidates = {" ".join(words): words for words, a in f.items() if len(words) > 1 and a >= min_count}
+        for phrase, words in candidates.items():
+            longer = (own for other, own in candidates.items() if own != words and f" {phrase} " in f" {other} ")
+            if not any(100 * f[own] >= cover_percent * f[words] for own in longer):
+                sides = [(f[words[:k]], f[words[k:]]) for k in range(1, len(words))]
+                cuts = [(left, right, 1_000_000 * f[words] ** 2 // (left * right)) for left, right in sides]
+                found.add((lang, phrase, f[words], *min(cuts, key=lambda cut: cut[2]), n))
+    return found
+
+
+def hard_negatives(rows: list[tuple], anchor_ids: set[int]) -> Counter:
+    """(anchor, positive, rank, negative, positive score, negative score) for rows of (id, vector, label)."""
+    usable = [
+        (vec_id, [math.floor(256 * x) for x in vector], label)
+        for vec_id, vector, label in rows
+        if None not in (label, vector) and all(x is not None and math.isfinite(x) for x in vector)
+    ]
+    found = Counter()
+    for place, (anchor_id, anchor, own_label) in enumerate(usable):
+        if anchor_id in anchor_ids:
+            others = usable[:place] + usable[place + 1 :]
+            scored = [(sum(map(operator.mul, anchor, vector)), vec_id, label) for vec_id, vector, label in others]
+            scored.sort(key=lambda row: (-row[0], nulls_last(row[1])))
+            for high, positive_id, _ in [row for row in scored if row[2] == own_label][:5]:
+                band = [row for row in scored if row[2] != own_label and 30 * high <= 100 * row[0] <= 90 * high]
+                for rank, (low, negative_id, _) in enumerate(band[:10], start=1):
+                    found[anchor_id, positive_id, rank, negative_id, high, low] += 1
+    return found
