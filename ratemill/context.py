@@ -22,6 +22,10 @@ class Period:
     start: date | None = None
     end: date | None = None
 
+    @classmethod
+    def parse(cls, start: str | None, end: str | None) -> Period:
+        return cls(*(day and date.fromisoformat(day) for day in (start, end)))
+
     @classmethod
     def years_up_to(cls, end: date, years: int) -> Period:
         year = end.year - years

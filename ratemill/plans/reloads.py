@@ -17,20 +17,20 @@ from ratemill.operators.landed_files import (
     judge_files,
     newest_files,
     of_active_series,
-    with_series,
 )
-from ratemill.operators.relational import literal_rows, union_all
-from ratemill.operators.source_rates import last_rate_dates
+from ratemill.operators.relational import literal_rows, may_be_among
+from ratemill.operators.source_rates import SERIES, last_rate_dates
 from ratemill.plans.journal import Outcome, report
 from ratemill.plans.writing import concurrently, quarantine
-from ratemill.schemas import OBSERVATIONS, RATE_SERIES
+from ratemill.schemas import OBSERVATIONS, RATE_SERIES, TableSpec
 from ratemill.sources.feed import FEED_COLUMNS, inspect_lines, rejected_lines
 from ratemill.sources.landing import Landing, with_files
-from ratemill.sources.scratch import materialize
+from ratemill.sources.scratch import materialize, materialize_with_totals
 from ratemill.sources.warehouse import Warehouse
 
 REJECTED_FILES = "rejected_files"
 REJECTED_FEED_LINES = "rejected_feed_lines"
+FORMER_SERIES_DAYS = TableSpec("former_series_days", "series_key string, currency string, time_period date")
 
 # A generated id holds its task's number above this many bits, and the row's number in the task below them.
 _ROW_BITS = 33
@@ -57,49 +57,78 @@ class Vetted:
 def vet_files(warehouse: Warehouse, landing: Landing, taken_days: DataFrame | None = None) -> Vetted:
     """Parse and judge files and record the unsound ones. Their dates must not clash with stored or `taken_days`."""
     table = warehouse.table(OBSERVATIONS)
-    lines = inspect_lines(landing.lines).select("file_id", "line_no", *FEED_COLUMNS)
-    parsed, last_id = concurrently(
-        warehouse.spark, lambda: materialize(lines.withColumn("serial", F.monotonically_increasing_id())), table.last_id
+    serial = F.monotonically_increasing_id().alias("serial")
+    lines = inspect_lines(landing.lines).select("file_id", "line_no", *FEED_COLUMNS, serial)
+    task, row = f"shiftright(serial, {_ROW_BITS})", f"(serial % {1 << _ROW_BITS} + 1)"
+    ends = [f"string({end}({name})) as {end}_{name}" for name in ("currency", "time_period") for end in ("min", "max")]
+    (parsed, found), last_id = concurrently(
+        warehouse.spark, lambda: materialize_with_totals(lines, *ends, f"max({row}) as longest_task"), table.last_id
     )
-    task, row = F.shiftright("serial", _ROW_BITS), F.col("serial") % (1 << _ROW_BITS) + 1
-    spans = (F.array(F.min(name), F.max(name)) for name in ("currency", "time_period"))
-    currencies, days, longest_task = parsed.agg(*spans, F.zeroifnull(F.max(row))).first()
-    period = Period(*days)
+    period = Period.parse(found["min_time_period"], found["max_time_period"])
+    is_near = F.col("currency").between(found["min_currency"], found["max_currency"]) & period.has_day("time_period")
     stored = table.read(period) if taken_days is None else taken_days
-    stored = stored.where(F.col("currency").between(*currencies) & period.has_day("time_period"))
-    verdicts = materialize(judge_files(landing.files, parsed, warehouse.read(RATE_SERIES), stored))
+    sound, *counts = sort_out_files(warehouse, landing.files, parsed, stored.where(is_near))
 
-    sound = verdicts.where("is_sound").select(*landing.files.columns)
+    new_id = F.expr(f"{max(last_id, 0)} + {task} * {found['longest_task'] or 0} + {row}")
+    loadable = {"rate_daily_id": new_id, **empty_rate_columns(landing.empty_as_zero)}
+    return Vetted(sound, parsed.withColumns(loadable), *counts)
+
+
+def sort_out_files(
+    warehouse: Warehouse, files: DataFrame, inspected: DataFrame, taken_days: DataFrame
+) -> tuple[DataFrame, int, int]:
+    """Record the unsound ones of some files. Return the sound ones, their number and that of the others."""
+    judged = judge_files(files, inspected, warehouse.read(RATE_SERIES), taken_days)
+    verdicts, totals = materialize_with_totals(judged, "count_if(is_sound) as sound")
     faults = ", ".join(f"if({count} > 0, '{count.upper()}', null)" for count in FAULT_COUNTS)
     unsound = verdicts.where("not is_sound").withColumn("reason", F.expr(f"concat_ws(' ', {faults})"))
-    counts = concurrently(
-        warehouse.spark, sound.count, lambda: quarantine(warehouse, REJECTED_FILES, unsound, "file_id")
-    )
-    loadable = {"rate_daily_id": max(last_id, 0) + task * longest_task + row, "was_empty": F.isnull("obs_value")}
-    if landing.empty_as_zero:
-        loadable["obs_value"] = F.zeroifnull("obs_value")
-    return Vetted(sound, parsed.withColumns(loadable), *counts)
+    rejected = quarantine(warehouse, REJECTED_FILES, unsound, "file_id")
+    return verdicts.where("is_sound").select(*files.columns), totals["sound"], rejected
+
+
+def empty_rate_columns(empty_as_zero: bool) -> dict[str, Column]:
+    """How a loaded row shows that its rate was empty."""
+    return {"was_empty": F.isnull("obs_value")} | ({"obs_value": F.zeroifnull("obs_value")} if empty_as_zero else {})
 
 
-def replace_series(warehouse: Warehouse, vetted: Vetted, files: DataFrame) -> None:
-    """Replace the series of some sound files, one per series. Only their partitions are rewritten."""
-    keys = files.select("series_key")
-    staged = warehouse.stage(OBSERVATIONS, vetted.observations(files))
-    staged.replace(keys, lambda stored: with_series(stored, keys, "left_anti"))
+def days_of_former_series(warehouse: Warehouse) -> DataFrame:
+    """The only stored days that an otherwise sound file can clash with: those under a key that isn't configured.
+
+    Loads add no such days, so the observations are searched again only when the configured series change. Days that
+    were found once still count when they are gone, so that no verdict depends on the order in which files arrive.
+    """
+    table, configuration = warehouse.table(FORMER_SERIES_DAYS), warehouse.table(RATE_SERIES).pointer().commit
+    if table.pointer().label != configuration:
+        stored = warehouse.read(OBSERVATIONS).select(*FORMER_SERIES_DAYS.names)
+        configured = warehouse.read(RATE_SERIES).selectExpr("series_key", "currency", "true as is_configured")
+        keys = stored.select(*SERIES).distinct().join(configured, SERIES, "left")
+        former, totals = materialize_with_totals(keys.where("is_configured is null"), "count(*) as keys")
+        present = may_be_among(stored, former, SERIES, totals["keys"]).join(former, SERIES, "left_semi")
+        table.stage(table.read().unionByName(present).distinct()).overwrite(configuration)
+    return table.read()
+
+
+def replace_series(
+    warehouse: Warehouse, files: DataFrame, rows: DataFrame, where: str = "true", label: str | None = None
+) -> None:
+    """Commit rows in place of the series of some files, or of those of their rows that meet `where`.
+
+    Only the buckets of those series are rewritten.
+    """
+    table = warehouse.table(OBSERVATIONS)
+    loaded, kept = concurrently(warehouse.spark, lambda: table.stage(rows), lambda: table.stage_without(files, where))
+    table.commit(loaded, kept, label)
 
 
 def reload_active_series(warehouse: Warehouse, landing: Landing, series: DataFrame | None = None) -> Outcome:
     """Replace each active series by its newest file, if that is sound. No older file stands in for it.
 
-    `series` narrows the job to some of the configured series. Without it, the whole table is written anew.
+    `series` narrows the job to some of the configured series.
     """
     chosen = warehouse.read(RATE_SERIES) if series is None else series
     files = vet_files(warehouse, landing.only(newest_files(of_active_series(landing.files, chosen))))
-    if files.files_sound and series is not None:
-        replace_series(warehouse, files, files.sound)
-    elif files.files_sound:
-        kept = with_series(warehouse.read(OBSERVATIONS), files.sound.select("series_key"), "left_anti")
-        warehouse.stage(OBSERVATIONS, union_all([kept, files.observations(files.sound)])).overwrite()
+    if files.files_sound:
+        replace_series(warehouse, files.sound, files.observations(files.sound))
     return files.report("reload", files.files_sound > 0)
 
 
@@ -108,7 +137,8 @@ def reload_series(warehouse: Warehouse, landing: Landing, series_key: str, file:
     is_chosen = file if isinstance(file, Column) else F.col("file_id") == file
     files = vet_files(warehouse, landing.only(landing.files.where(is_chosen & (F.col("series_key") == series_key))))
     if files.files_sound:
-        replace_series(warehouse, files, newest_files(files.sound))
+        newest = newest_files(files.sound)
+        replace_series(warehouse, newest, files.observations(newest))
     return files.report("reload_series", files.files_sound > 0)
 
 
@@ -116,14 +146,9 @@ def replay_periods(warehouse: Warehouse, landing: Landing) -> Outcome:
     """From each active series' newest file that was asked for a period, replace that period alone."""
     narrowed = of_active_series(landing.files.dropna("all", subset=FILE_PERIOD), warehouse.read(RATE_SERIES))
     files = vet_files(warehouse, landing.only(newest_files(narrowed)))
-    periods = files.sound.select("series_key", "file_id", *FILE_PERIOD)
-
-    def outside_the_periods(stored: DataFrame) -> DataFrame:
-        return with_series(stored, periods, "left").where(f"file_id is null or not {IN_FILE_PERIOD}")
-
     if files.files_sound:
         loaded = files.observations(files.sound, *FILE_PERIOD).where(IN_FILE_PERIOD)
-        warehouse.stage(OBSERVATIONS, loaded).replace(periods, outside_the_periods)
+        replace_series(warehouse, files.sound, loaded, where=IN_FILE_PERIOD)
     return files.report("replay_periods", files.files_sound > 0)
 
 
@@ -140,6 +165,8 @@ def append_new_observations(warehouse: Warehouse, landing: Landing) -> Outcome:
     staged = warehouse.stage(OBSERVATIONS, later.join(taken, ["currency", "time_period"], "left_anti"))
     if appended := staged.rows.count():
         staged.append()
+    else:
+        staged.discard()
     return files.report("append", appended > 0, rows_inserted=appended)
 
 

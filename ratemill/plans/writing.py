@@ -24,19 +24,22 @@ def append_checked(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> in
     appended, problems = concurrently(
         warehouse.spark, staged.rows.count, constraint_problems(spec, staged.rows, table.read(), parents).collect
     )
+    if appended and not problems:
+        staged.append()
+    else:
+        staged.discard()
     if problems:
         raise ConstraintViolation(f"Nothing was appended to {spec.name}: {dict(problems)}")
-    if appended:
-        staged.append()
     return appended
 
 
 def quarantine(warehouse: Warehouse, name: str, rejects: DataFrame, *key: str) -> int:
     """Record rejected input and return how much. Rejecting the same input again replaces its record."""
-    staged = warehouse.stage(name, rejects)
+    staged = warehouse.stage(TableSpec(name, columns="", bucketed_by=key[0]), rejects)
     if count := staged.rows.count():
         staged.upsert(*key)
     else:
+        staged.discard()
         staged.table.create_if_missing()
     return count
 

@@ -89,8 +89,9 @@ class TableSpec:
     holds the extra columns that say which file or run wrote a stored row. `numbered_by` is the id column
     of a table that is too large to search for its highest id.
 
-    A stored table is partitioned by a hash of `bucketed_by`, or else by the year of `dated_by`. Its files are in order
-    of that year and then of `sorted_by`, so that a read can skip most of them.
+    A stored table is cut into buckets by a hash of `bucketed_by`, or else by the year of `dated_by`, or with
+    `yearly_buckets` both ways. Its files are in order of that year and then of `sorted_by`, so that a read can skip
+    most of them.
     """
 
     name: str
@@ -103,6 +104,8 @@ class TableSpec:
     lineage: str = ""
     numbered_by: str | None = None
     bucketed_by: str | None = None
+    fewest_buckets: int = 1
+    yearly_buckets: bool = False
     dated_by: str | None = None
     sorted_by: tuple[str, ...] = ()
 
@@ -115,6 +118,10 @@ class TableSpec:
         limits = COLUMN_WIDTHS | dict(self.own_widths)
         return {name: limits[name] for name in self.names if name in limits}
 
+    @property
+    def is_cut_by_year(self) -> bool:
+        return self.yearly_buckets or bool(self.dated_by and not self.bucketed_by)
+
     @property
     def stored_columns(self) -> str:
         return f"{self.columns}, {self.lineage}" if self.lineage else self.columns
@@ -172,6 +179,7 @@ OBSERVATIONS = TableSpec(
     lineage="source_file_id bigint, was_empty boolean",
     numbered_by="rate_daily_id",
     bucketed_by="series_key",
+    fewest_buckets=8,
     dated_by="time_period",
     sorted_by=("currency", "time_period"),
 )
@@ -208,6 +216,8 @@ RATE_HISTORY = TableSpec(
     lineage="run_id string, action string, source_file_date date, source_file_id bigint, "
     "source_line_no bigint",
     numbered_by="history_id",
+    bucketed_by="currency_id",
+    yearly_buckets=True,
     dated_by="valid_from",
     sorted_by=("currency_id", "valid_from"),
 )

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "10",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # By default only a side that could be broadcast anyway is made into a runtime Bloom filter.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
     # Listing a table's partitions takes less time than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # A job runs the same plans again and again; the default cache is too small to keep their compiled code.
@@ -38,6 +40,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def separate_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings and its own temporary views."""
+    separate = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if separate.conf.isModifiable(name):
+            separate.conf.set(name, value)
+    return separate
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside the block only. A stream started there keeps them.

@@ -12,11 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ratemill.session import changed_settings
+from ratemill.sources.files import qualified
 
 # Spark's default limit.
 MOST_BUCKETS = 100_000
 # By default a join uses buckets only if it has no other key.
-_JOINS_ON_FURTHER_KEYS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+JOINS_ON_FURTHER_KEYS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 @dataclass(frozen=True)
@@ -34,8 +35,9 @@ class Buckets:
     def write(self, rows: DataFrame, path: str, sorted_by: Sequence[str], partitioned_by: Sequence[str] = ()) -> None:
         """Write a new folder. Each task writes a file for every bucket that it has rows of."""
         writer = rows.write.partitionBy(*partitioned_by) if partitioned_by else rows.write
+        writer = writer.bucketBy(self.count, self.column).sortBy(*sorted_by)
         with _table_name(rows.sparkSession) as name:
-            writer.bucketBy(self.count, self.column).sortBy(*sorted_by).saveAsTable(name, "parquet", path=path)
+            writer.saveAsTable(name, "parquet", path=qualified(rows.sparkSession, path))
 
     @contextmanager
     def opened(
@@ -44,10 +46,10 @@ class Buckets:
         """The rows of a folder, or of some `partitions` of it, for queries that run inside the block."""
         names = list(partitions[0]) if partitions else []
         partitioning = f"partitioned by ({', '.join(f'{name} string' for name in names)})" if names else ""
-        with _table_name(spark) as table, changed_settings(spark, _JOINS_ON_FURTHER_KEYS):
+        with _table_name(spark) as table, changed_settings(spark, JOINS_ON_FURTHER_KEYS):
             spark.sql(
                 f"create table {table} ({columns}) using parquet {partitioning} "
-                f"clustered by ({self.column}) into {self.count} buckets location {_quoted(path)}"
+                f"clustered by ({self.column}) into {self.count} buckets location {_quoted(qualified(spark, path))}"
             )
             if partitions:
                 spark.sql(f"alter table {table} add {' '.join(map(_partition_clause, partitions))}")

@@ -4,6 +4,8 @@ import json
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -22,6 +24,12 @@ def as_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toUri().toASCIIString()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system. Spark's catalog would look for a relative one in a folder of its own."""
+    system, target = _resolve(spark, path)
+    return system.makeQualified(target).toString()
+
+
 def as_glob(path: str) -> str:
     """A glob that matches only this path, whatever characters it has. Spark's readers take every path as a glob."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -38,6 +46,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, target = _resolve(spark, path)
+    return system.getContentSummary(target).getLength()
+
+
 def has_file(spark: SparkSession, folder: str, ending: str) -> bool:
     """Whether any name in a folder has this ending. The listing stops at the first."""
     system, target = _resolve(spark, folder)
@@ -105,15 +119,37 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise FileExistsError(new_path)
 
 
-class TemporaryFolder:
-    """A new, uniquely named folder in `parent`. It is removed when the application ends, if not before."""
+@contextmanager
+def written_whole(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden path to write to. It becomes the new folder `path` only if the block ends without an error."""
+    draft = posixpath.join(posixpath.dirname(path), f"_{uuid.uuid4().hex}")
+    yield draft
+    rename(spark, draft, path)
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent.rstrip('/')}/ratemill-{uuid.uuid4().hex}"
+
+class NewFolder:
+    """A new, uniquely named folder in `parent`. Folders are removed only through the object that made them."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.unique_name = uuid.uuid4().hex
+        self.path = f"{parent.rstrip('/')}/{prefix}{self.unique_name}"
         self._system, self._folder = _resolve(spark, self.path)
         self._system.mkdirs(self._folder)
+
+    def remove(self) -> None:
+        self._system.delete(self._folder, True)
+
+    def remove_child(self, name: str) -> None:
+        self._system.delete(self._folder.suffix(f"/{name}"), True)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent, "ratemill-")
         self._system.deleteOnExit(self._folder)
 
     def remove(self) -> None:
         self._system.cancelDeleteOnExit(self._folder)
-        self._system.delete(self._folder, True)
+        super().remove()

@@ -4,10 +4,12 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from ratemill.sources.files import TemporaryFolder
+from ratemill.sources.files import TemporaryFolder, exists
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -52,3 +54,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_with_totals(rows: DataFrame, *totals: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize rows, and take some named SQL aggregates of them in the same pass."""
+    observed = Observation()
+    return materialize(rows.observe(observed, *map(F.expr, totals))), observed.get
+
+
+def materialize_apart(rows: DataFrame, flag: str) -> list[DataFrame]:
+    """In one pass, materialize the rows that have a `flag` and those that don't. Plans then know each part's size."""
+    spark, path = rows.sparkSession, f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.partitionBy(flag).parquet(path)
+    none = rows.drop(flag).limit(0)
+    parts = (f"{path}/{flag}={value}" for value in ("true", "false"))
+    return [spark.read.schema(none.schema).parquet(part) if exists(spark, part) else none for part in parts]

@@ -1,14 +1,15 @@
 """Parquet tables that change all at once or not at all.
 
-A table is cut into coarse partitions, and one small pointer file names the folders that make up each. A change writes
-the partitions that it touches to new folders and then switches the pointer, so a read is a plain scan and sees the old
-table or the new one. Each table has one writer at a time.
+A table is cut into partitions of bounded size, and one pointer file names the folders that make up each. A change
+writes the partitions that it touches to new folders and then switches the pointer, so a read is a plain scan and sees
+the old table or the new one. Replaced folders last until the next switch. Each table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
@@ -18,44 +19,17 @@ from pyspark.sql.types import StructType
 
 from ratemill.context import ALL_DATES, Period
 from ratemill.schemas import STORED_TABLES, TableSpec
+from ratemill.session import changed_settings
 from ratemill.sources import files
+from ratemill.sources.buckets import JOINS_ON_FURTHER_KEYS, Buckets
 from ratemill.sources.datasets import dataset_path
-
-DEFAULT_BUCKETS = 8
-_ONE_PARTITION = "0"
+from ratemill.sources.layout import BUCKET_BYTES, ONE_PARTITION, YEARS_PER_BUCKET, Folders, Pointer
 
 Listener = Callable[[str, str], None]
 
 
-@dataclass(frozen=True)
-class Pointer:
-    """A table's committed state. `commit` is new with every change, and None before the first.
-
-    `partition` is the SQL for a row's partition, and `folders` lists the writes that hold each. Any partition that
-    hasn't been `rewritten` also has its rows of the `adopted` dataset. `label` lets a writer recognise what the table
-    was last brought up to date with.
-    """
-
-    commit: str | None = None
-    columns: str | None = None
-    partition: str = _ONE_PARTITION
-    folders: Mapping[str, Sequence[str]] = field(default_factory=dict)
-    adopted: str | None = None
-    rewritten: Sequence[int] = ()
-    last_id: int | None = None
-    label: str | None = None
-
-    def partitions_changed_since(self, earlier: Pointer) -> set[int] | None:
-        """The partitions whose rows may differ between two states, or None if all may."""
-        if self.adopted != earlier.adopted:
-            return None
-        parts = {*self.folders, *earlier.folders}
-        moved = {int(part) for part in parts if self.folders.get(part) != earlier.folders.get(part)}
-        return moved | set(self.rewritten).symmetric_difference(earlier.rewritten)
-
-
 class Table:
-    """A stored table. One that is given by name alone takes its columns from the rows written to it."""
+    """A stored table. One whose columns aren't declared takes them from the rows written to it."""
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec | str):
         if isinstance(spec, str):
@@ -65,20 +39,21 @@ class Table:
         self._warehouse = warehouse
         self._spark = warehouse.spark
         self._columns = spec.stored_columns
+        self._data = f"{self.location}/data"
         self._pointer_path = f"{self.location}/current.json"
 
     def pointer(self) -> Pointer:
         if not files.exists(self._spark, self._pointer_path):
-            return self._blank()
+            return Pointer(bucket_bytes=self._warehouse.bucket_bytes).laid_out(self.spec, 0)
         return Pointer(**files.read_json(self._spark, self._pointer_path))
 
     def read(self, years_of: Period = ALL_DATES, partitions: Collection[int] | None = None) -> DataFrame:
         """The committed rows, or those of some `partitions`. `years_of` lets the scan skip other years."""
         rows = self._remembered("rows", self._open)
         if self.spec.dated_by:
-            year = "year" if self.spec.bucketed_by else "part"
-            rows = rows.where(F.isnull(year) | years_of.has_year(year)).drop("year")
-        return (rows if partitions is None else rows.where(F.col("part").isin(*partitions))).drop("part")
+            year = f"part % {YEARS_PER_BUCKET}" if self.spec.is_cut_by_year else "year"
+            rows = rows.where(F.expr(year).isNull() | years_of.has_year(year)).drop("year")
+        return (rows if partitions is None else _of_partitions(rows, partitions)).drop("part")
 
     def is_empty(self) -> bool:
         return self.read().isEmpty()
@@ -96,62 +71,118 @@ class Table:
     def partitions_of(self, keys: DataFrame) -> list[int]:
         """The partitions that rows with these keys would lie in."""
         partition = self.pointer().partition
-        return [0] if partition == _ONE_PARTITION else keys.agg(F.collect_set(F.expr(partition))).first()[0]
+        return [0] if partition == ONE_PARTITION else keys.agg(F.collect_set(F.expr(partition))).first()[0]
+
+    def rows_on_disk(self) -> int:
+        """The rows in all files that are kept for the table, replaced ones and a still needed adopted dataset's too."""
+        paths = [path for path in (self._data, self.pointer().adopted) if path and files.exists(self._spark, path)]
+        reader = self._spark.read.schema(self.read().schema)
+        return reader.parquet(*map(files.as_glob, paths), recursiveFileLookup=True).count()
+
+    def unused_folders(self) -> list[str]:
+        """The folders that no committed row lies in. A run frees only its own, so earlier runs may have left some."""
+        pointer = self.pointer()
+        return [
+            f"{self._data}/{write}/{part}"
+            for write in files.names_in(self._spark, self._data)
+            for part in files.names_in(self._spark, f"{self._data}/{write}")
+            if not pointer.holds(part.removeprefix("part="), write.removeprefix("write="))
+        ]
 
     def stage(self, rows: DataFrame) -> Staged:
         """Write rows where no reader looks, so that they can be checked or counted before a commit."""
         self._columns = self._columns or rows.schema.toNullable().toDDL()
-        write, partition = uuid.uuid4().hex, self.pointer().partition
-        rows = _conform(rows, self._columns)
-        if partition != _ONE_PARTITION:
-            order = ["part", *self.spec.sorted_by]
-            if self.spec.dated_by:
-                # Parquet statistics then skip the other years inside a partition.
-                rows, order = rows.withColumn("year", F.year(self.spec.dated_by)), ["part", "year", *order[1:]]
-            rows = rows.withColumn("part", F.expr(partition)).hint("rebalance", "part")
-            rows.sortWithinPartitions(*order).write.partitionBy("part").parquet(self._path_of(write))
-        else:
-            rows.write.parquet(f"{self._path_of(write)}/part=0")
+        staged = self._shuffle_and_write(rows, self.pointer())
         self._warehouse.listener("staged", self.spec.name)
-        folders = {name.removeprefix("part="): [write] for name in files.names_in(self._spark, self._path_of(write))}
-        return Staged(self, folders, self._scan(folders, self._columns).drop("part"))
+        return staged
 
-    def commit(self, staged: Sequence[Staged], replaced: Collection[int] | None, label: str | None = None) -> None:
-        """Switch to the staged rows in place of the `replaced` partitions, or of the whole table if that is None.
+    def stage_without(self, keys: DataFrame, where: str = "true") -> Staged:
+        """Stage what is left of the partitions of some keys once the rows that match one, and meet `where`, are gone.
 
-        Only the first of `staged` may hold new ids.
+        Rows and keys match in the columns that they share, which must have the same types. Rows in buckets are joined
+        and written bucket by bucket, with no shuffle. Any others are shuffled once, into their partitions.
         """
-        pointer = self.pointer()
-        if replaced is None:
-            pointer = replace(pointer, folders={}, adopted=None, rewritten=())
-        elif pointer.adopted:
-            pointer = replace(pointer, rewritten=sorted({*pointer.rewritten, *replaced}))
-        folders = {part: writes for part, writes in pointer.folders.items() if int(part) not in replaced}
-        for some in staged:
-            folders |= {part: [*folders.get(part, ()), *writes] for part, writes in some.folders.items()}
+        pointer, name = self.pointer(), self.spec.bucketed_by
+        touched = self.partitions_of(keys) if pointer.folders or pointer.adopted else []
+        own = {part: pointer.folders[part] for part in map(str, touched) if part in pointer.folders}
+        adopted = pointer.adopted if set(touched).difference(pointer.rewritten) else None
+        loose = replace(pointer, folders={} if name else own, adopted=adopted)
+        with ExitStack() as reading:
+            kept = []
+            if name and own:
+                folders = [{"write": write, "part": part} for part, writes in own.items() for write in writes]
+                opened = Buckets(name, pointer.buckets).opened(self._spark, self._data, pointer.columns, folders)
+                staying = _unmatched(reading.enter_context(opened), keys.hint("merge"), where)
+                kept.append(self._placed(staying, pointer))
+            if loose.folders or loose.adopted:
+                rows = _of_partitions(self._open(loose), touched)
+                if pointer.partition != ONE_PARTITION:
+                    reading.enter_context(changed_settings(self._spark, JOINS_ON_FURTHER_KEYS))
+                    rows, keys = rows.repartition("part"), keys.withColumn("part", F.expr(pointer.partition))
+                kept.append(self._placed(_unmatched(rows, keys, where), pointer))
+            staged = self._write(reduce(DataFrame.union, kept), pointer) if kept else Staged(self)
+        return replace(staged, replaces=touched)
+
+    def commit(self, added: Staged, kept: Staged | None, label: str | None = None) -> None:
+        """Switch to the `added` rows together with those that were `kept`, or with no others if that is None."""
+        before, written = self.pointer(), [added, kept] if kept else [added]
+        after = (before.changed(kept.folders, kept.replaces) if kept else before.emptied()).changed(added.folders)
         if self.spec.numbered_by:
-            highest = staged[0].rows.agg(F.max(self.spec.numbered_by)).first()[0] or 0
-            pointer = replace(pointer, last_id=max(highest, self.last_id()))
-        self._switch(replace(pointer, folders=folders, label=label))
+            highest = added.rows.agg(F.max(self.spec.numbered_by)).first()[0] or 0
+            after = replace(after, last_id=max(highest, self.last_id()))
+        if len(after.rewritten) == after.buckets and not self.spec.is_cut_by_year:
+            after = after.emptied().changed(after.folders)
+        if self.spec.bucketed_by and after.is_outgrown:
+            grown = after.laid_out(self.spec, after.stored_bytes)
+            written.append(self._shuffle_and_write(self._open(after), grown))
+            after = grown.changed(written[-1].folders)
+            after = replace(after, sized_for=after.stored_bytes)
+        self._switch(replace(after, label=label), written)
 
     def adopt(self, path: str) -> None:
         """Make an existing Parquet dataset the table's content, without copying or ever changing it."""
-        self._switch(replace(self._blank(), adopted=path))
+        sized = Pointer(bucket_bytes=self._warehouse.bucket_bytes).laid_out(self.spec, files.size(self._spark, path))
+        self._switch(replace(sized, adopted=path))
 
     def create_if_missing(self) -> None:
         if not (pointer := self.pointer()).commit:
             self._switch(pointer)
 
-    def _blank(self) -> Pointer:
-        if self.spec.bucketed_by:
-            return Pointer(partition=f"int(pmod(xxhash64({self.spec.bucketed_by}), {self._warehouse.buckets}))")
-        return Pointer(partition=f"zeroifnull(year({self.spec.dated_by}))") if self.spec.dated_by else Pointer()
-
-    def _switch(self, pointer: Pointer) -> None:
-        pointer = replace(pointer, commit=uuid.uuid4().hex, columns=self._columns)
-        files.replace_json(self._spark, self._pointer_path, asdict(pointer))
+    def _switch(self, after: Pointer, written: Collection[Staged] = ()) -> None:
+        """Commit a state. Then free what this run has written and neither that state nor the one before needs."""
+        before, after = self.pointer(), replace(after, commit=uuid.uuid4().hex, columns=self._columns)
+        files.replace_json(self._spark, self._pointer_path, asdict(after))
+        own = [*self._warehouse.written.get(self.location, ()), *written]
+        needed = (staged.trimmed_to(before, after) for staged in own)
+        self._warehouse.written[self.location] = [staged for staged in needed if staged.folders]
+        for follow in self._warehouse.followers:
+            follow(self.spec.name)
         self._warehouse.listener("committed", self.spec.name)
 
+    def _placed(self, rows: DataFrame, pointer: Pointer) -> DataFrame:
+        """Rows as they are stored, with their `part`. Parquet statistics of the `year` let a read skip the others."""
+        year = {"year": F.year(self.spec.dated_by)} if self.spec.dated_by else {}
+        return _conform(rows, self._columns).withColumns({**year, "part": F.expr(pointer.partition)})
+
+    def _shuffle_and_write(self, rows: DataFrame, pointer: Pointer) -> Staged:
+        placed = self._placed(rows, pointer)
+        return self._write(placed if pointer.partition == ONE_PARTITION else placed.hint("rebalance", "part"), pointer)
+
+    def _write(self, placed: DataFrame, pointer: Pointer) -> Staged:
+        folder = files.NewFolder(self._spark, self._data, "write=")
+        order = ["year", *self.spec.sorted_by] if self.spec.dated_by else self.spec.sorted_by
+        if name := self.spec.bucketed_by:
+            Buckets(name, pointer.buckets).write(placed, folder.path, order or [name], ["part"])
+        elif pointer.partition == ONE_PARTITION:
+            placed.drop("part").write.parquet(f"{folder.path}/part=0")
+        else:
+            placed.sortWithinPartitions("part", *order).write.partitionBy("part").parquet(folder.path)
+        sizes = {
+            part.removeprefix("part="): {folder.unique_name: files.size(self._spark, f"{folder.path}/{part}")}
+            for part in files.names_in(self._spark, folder.path)
+        }
+        return Staged(self, sizes, folder)
+
     def _remembered[T](self, what: str, find: Callable[[Pointer], T]) -> T:
         """Work something out once per commit, however often it is asked for."""
         pointer, key = self.pointer(), (self.location, self._columns, what)
@@ -166,74 +197,79 @@ class Table:
             raise FileNotFoundError(f"Nothing has been written to {self.location}")
         if self.spec.dated_by:
             columns += ", year int"
-        scans = [self._scan(pointer.folders, columns)] if pointer.folders or not pointer.adopted else []
+        scans = []
+        if paths := [f"{self._data}/write={w}/part={part}" for part, writes in pointer.folders.items() for w in writes]:
+            reader = self._spark.read.schema(f"{columns}, write string, part int").option("basePath", self._data)
+            scans.append(reader.parquet(*paths).drop("write"))
         if pointer.adopted:
             adopted = self._spark.read.schema(columns).parquet(pointer.adopted)
             adopted = adopted.withColumn("part", F.expr(pointer.partition))
             scans.append(adopted.where(~F.col("part").isin(*pointer.rewritten)))
-        return reduce(DataFrame.union, scans)
-
-    def _scan(self, folders: Mapping[str, Sequence[str]], columns: str) -> DataFrame:
-        paths = [f"{self._path_of(write)}/part={part}" for part, writes in folders.items() for write in writes]
-        if not paths:
-            return _conform(self._spark.range(1).where("false"), f"{columns}, part int")
-        reader = self._spark.read.schema(f"{columns}, write string, part int")
-        return reader.option("basePath", f"{self.location}/data").parquet(*paths).drop("write")
-
-    def _path_of(self, write: str) -> str:
-        return f"{self.location}/data/write={write}"
+        return reduce(DataFrame.union, scans or [_conform(self._spark.range(1).where("false"), f"{columns}, part int")])
 
 
 @dataclass(frozen=True)
 class Staged:
-    """Rows that are written but not yet visible. Each method commits them in its own way."""
+    """Rows that are written but not yet visible, and the partitions that they stand in for."""
 
     table: Table
-    folders: Mapping[str, Sequence[str]]
-    rows: DataFrame
+    folders: Folders = field(default_factory=dict)
+    folder: files.NewFolder | None = None
+    replaces: Collection[int] = ()
+
+    @property
+    def rows(self) -> DataFrame:
+        """The staged rows. Read a bucketed table's before the commit, which may deal them into more buckets."""
+        rows = self.table._open(Pointer(folders=self.folders)).drop("part")
+        return rows.drop("year") if self.table.spec.dated_by else rows
 
     def overwrite(self, label: str | None = None) -> None:
         """Replace the whole table."""
-        self.table.commit([self], None, label)
+        self.table.commit(self, None, label)
 
-    def append(self) -> None:
-        """Add to the table. No stored file is rewritten."""
-        self.table.commit([self], ())
+    def append(self, label: str | None = None) -> None:
+        """Add to the table, beside its stored files."""
+        self.table.commit(self, Staged(self.table), label)
 
     def upsert(self, *key: str, label: str | None = None) -> None:
         """Add to the table, in place of the stored rows that have the key of a staged one."""
         self.replace(self.rows.select(*key), label=label)
 
-    def replace(
-        self, keys: DataFrame, staying: Callable[[DataFrame], DataFrame] | None = None, label: str | None = None
-    ) -> None:
-        """Add to the table, in place of the stored rows that match `keys` even if no staged row does.
+    def replace(self, keys: DataFrame, label: str | None = None) -> None:
+        """Add to the table, in place of the stored rows that match `keys` even if no staged row does."""
+        self.table.commit(self, self.table.stage_without(keys), label)
 
-        Only the partitions of the keys are rewritten. `staying`, if given, picks their rows that aren't replaced.
-        """
-        pointer = self.table.pointer()
-        touched = self.table.partitions_of(keys) if pointer.folders or pointer.adopted else []
-        staged = [self]
-        if touched:
-            stored = self.table.read(partitions=touched)
-            kept = staying(stored) if staying else stored.join(keys, keys.columns, "left_anti")
-            staged.append(self.table.stage(kept))
-        self.table.commit(staged, touched, label)
+    def discard(self) -> None:
+        """Free the space of rows that won't be committed."""
+        self.trimmed_to()
+
+    def trimmed_to(self, *states: Pointer) -> Staged:
+        """Remove the folders that none of the states needs, and return the rest."""
+        needed = {part for part in self.folders if any(state.holds(part, self.folder.unique_name) for state in states)}
+        if needed:
+            for part in self.folders.keys() - needed:
+                self.folder.remove_child(f"part={part}")
+        elif self.folder:
+            self.folder.remove()
+        return replace(self, folders={part: self.folders[part] for part in needed})
 
 
 @dataclass(frozen=True)
 class Warehouse:
     """The tables of one installation, each in `<root>/<name>` unless `locations` says otherwise.
 
-    `listener` is called with `"staged"` or `"committed"` and the table's name after each such event. A bucketed table
-    keeps the number of `buckets` that it was created with; choose it so that one holds a few gigabytes.
+    A bucketed table gets a bucket for every `bucket_bytes`, as given when it is created, and more as it grows.
+    `listener` is called with `"staged"` or `"committed"` and the table's name after each such event, and each of
+    `followers` with the name after a commit.
     """
 
     spark: SparkSession
     root: str
     locations: Mapping[str, str] = field(default_factory=dict)
     listener: Listener = lambda event, table_name: None
-    buckets: int = DEFAULT_BUCKETS
+    bucket_bytes: int = BUCKET_BYTES
+    followers: list[Callable[[str], None]] = field(default_factory=list, repr=False, compare=False)
+    written: dict[str, list[Staged]] = field(default_factory=dict, repr=False, compare=False)
     remembered: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def table(self, spec: TableSpec | str) -> Table:
@@ -261,6 +297,18 @@ class Warehouse:
             self.table(spec).create_if_missing()
 
 
+def _of_partitions(rows: DataFrame, partitions: Collection[int]) -> DataFrame:
+    return rows.where(f"part in ({', '.join(map(str, partitions))})" if partitions else "false")
+
+
+def _unmatched(rows: DataFrame, keys: DataFrame, where: str) -> DataFrame:
+    """An anti-join, written as an outer join so that Spark doesn't move it below the rows' one shuffle."""
+    shared = set(rows.columns).intersection(keys.columns)
+    matches = " and ".join([*(f"{name} = _{name}" for name in sorted(shared)), where])
+    marked = keys.withColumnsRenamed({name: f"_{name}" for name in shared}).withColumn("_matched", F.lit(True))
+    return rows.join(marked, F.expr(matches), "left").where("_matched is null")
+
+
 def _conform(rows: DataFrame, columns: str) -> DataFrame:
     """Give rows a table's columns, order and types. Absent columns become null."""
     present = set(rows.columns)

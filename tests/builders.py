@@ -73,6 +73,23 @@ def spoil_other_partitions(warehouse: Warehouse, spec: TableSpec, needed: int) -
         file.write_text("not Parquet")
 
 
+def stored_files(warehouse: Warehouse) -> dict[Path, int]:
+    """The bytes of every Parquet file in a warehouse."""
+    return {file: file.stat().st_size for file in Path(warehouse.root).rglob("*.parquet")}
+
+
+def many_rates(n_series: int, n_days: int) -> DataFrame:
+    """Observations of series C0, C1 and so on, with the columns of their series, currencies and history besides."""
+    return (
+        SparkSession.active()
+        .range(n_series * n_days)
+        .selectExpr("id", f"id div {n_days} as currency_id", f"date'{FRIDAY}' - int(id % {n_days}) as time_period")
+        .selectExpr("*", "'C' || currency_id as currency", "1 + pmod(xxhash64(id), 1000000) * 0.000001 as obs_value")
+        .selectExpr("*", "'EXR.D.' || currency || '.EUR.SP00.A' as series_key", "id as rate_daily_id")
+        .selectExpr("*", "true as is_active", "false as is_reference")
+    )
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted rows as tuples, or as plain values for a single column. Nulls come first."""
     table = rows.select(*columns or "*").toArrow()

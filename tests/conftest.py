@@ -1,6 +1,8 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from ratemill import Run, Warehouse, build_session
 
@@ -45,6 +47,26 @@ def many_blocks(settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def executed(settings, monkeypatch):
+    """The plans of all that a test writes or collects, made as if no table were small enough to broadcast."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"})
+    plans = []
+
+    def record(owner: type, name: str) -> None:
+        action = getattr(owner, name)
+
+        def recorded(target, *arguments, **options):
+            plans.append(vars(target).get("_df", target)._jdf.queryExecution().executedPlan().toString())
+            return action(target, *arguments, **options)
+
+        monkeypatch.setattr(owner, name, recorded)
+
+    for owner, name in ((DataFrameWriter, "parquet"), (DataFrameWriter, "saveAsTable"), (DataFrame, "collect")):
+        record(owner, name)
+    return plans
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
