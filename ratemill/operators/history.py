@@ -1,12 +1,14 @@
 """From source observations to rows of the business history."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.context import ALL_DATES, Period, Run
 from ratemill.functions.dates import end_of_day, midnight, moment
 from ratemill.functions.decimals import fits_business_rate, inverse_rate
-from ratemill.functions.validity import RateRule
+from ratemill.functions.validity import RateRule, is_tracked
 from ratemill.operators.blocks import Blocks
 from ratemill.operators.ids import assign_ids, highest_id, number_rows
 from ratemill.operators.selection import with_currency_ids
@@ -14,6 +16,8 @@ from ratemill.schemas import BUSINESS_RATE, SOURCE_SCALE
 
 HISTORY_KEY = ["currency_id", "valid_from"]
 RATE_FIELDS = ["valid_to", "rate", "inverse_rate"]
+SOURCE_FIELDS = ["currency", "time_period", "obs_value"]
+_STORED_FIELDS = ["stored_history_id", "stored_rate", "stored_created_at"]
 
 RATES_DIFFER = " or ".join(f"{name} is distinct from stored_{name}" for name in RATE_FIELDS)
 ACTION_COUNTS = ["count_if(action = 'INSERTED') as rows_inserted", "count_if(action = 'UPDATED') as rows_updated"]
@@ -27,14 +31,18 @@ def source_date_span(observations: DataFrame) -> DataFrame:
 def known_rates(observations: DataFrame, currencies: DataFrame, period: Period = ALL_DATES) -> DataFrame:
     """A period's source rates of the given currencies, with their `currency_id`."""
     rates = observations.where(period.has_day("time_period") & RateRule.PRESENT.holds)
-    return with_currency_ids(rates.select("currency", "time_period", "obs_value"), currencies)
+    return with_currency_ids(rates.select(*SOURCE_FIELDS), currencies)
 
 
 def as_history_rows(rates: DataFrame) -> DataFrame:
     """Add a one-day validity, the business `rate` and its inverse to the source rates that fit."""
-    return rates.where(fits_business_rate("obs_value")).withColumns(
+    fitting = rates.where(fits_business_rate("obs_value"))
+    return _with_rate_fields(fitting.withColumn("valid_from", midnight("time_period")))
+
+
+def _with_rate_fields(rates: DataFrame) -> DataFrame:
+    return rates.withColumns(
         {
-            "valid_from": midnight("time_period"),
             "valid_to": end_of_day("time_period"),
             "rate": F.col("obs_value").try_cast(BUSINESS_RATE),
             "inverse_rate": inverse_rate("obs_value", SOURCE_SCALE),
@@ -66,11 +74,46 @@ def history_changes(
     A match is updated if `update_if` holds, a condition in which its columns are prefixed with `stored_`. It
     keeps its id and creation time. New rows get ids above `last_id`.
     """
-    stored = history.withColumnsRenamed({c: f"stored_{c}" for c in history.columns if c not in HISTORY_KEY})
+    matched = incoming.join(_as_stored(history), HISTORY_KEY, "left")
+    return stamp_changes(matched.where(f"stored_history_id is null or {update_if}"), incoming.columns, run, last_id)
+
+
+def history_difference(observations: DataFrame, currencies: DataFrame, history: DataFrame, period: Period) -> DataFrame:
+    """Every moment of a known currency in a period that concerns the audit or the merge, from one join of both layers.
+
+    `is_anomaly` tells whether the audit objects to it. `action` is what a merge would do: INSERTED, UPDATED, REJECTED
+    for a rate that overflows, or KEPT where it has nothing to correct.
+    """
+    flagged = currencies.select("currency", "currency_id", is_tracked().alias("is_tracked"))
+    rates = observations.where(period.has_day("time_period") & RateRule.PRESENT.holds)
+    rates = rates.select(*SOURCE_FIELDS, midnight("time_period").alias("valid_from"))
+    stored = _as_stored(history.where(period.has_moment("valid_from")))
+    is_anomaly = """case when obs_value is null then true
+                         when stored_history_id is null then is_tracked
+                         else not is_tracked or (obs_value <> stored_rate) is true end"""
+    action = f"""case when obs_value is null then 'KEPT'
+                      when not {fits_business_rate("obs_value")} then 'REJECTED'
+                      when stored_history_id is null then 'INSERTED'
+                      when {RATES_DIFFER} then 'UPDATED'
+                      else 'KEPT' end"""
+    return (
+        _with_rate_fields(rates.join(flagged, "currency").drop("currency").join(stored, HISTORY_KEY, "full"))
+        .withColumns({"is_anomaly": F.expr(is_anomaly), "action": F.expr(action)})
+        .where("is_anomaly or action <> 'KEPT'")
+        .join(currencies.select("currency_id", "currency"), "currency_id")
+        .select(*HISTORY_KEY, *SOURCE_FIELDS, *RATE_FIELDS, *_STORED_FIELDS, "is_anomaly", "action")
+    )
+
+
+def _as_stored(history: DataFrame) -> DataFrame:
+    return history.withColumnsRenamed({name: f"stored_{name}" for name in history.columns if name not in HISTORY_KEY})
+
+
+def stamp_changes(changed: DataFrame, columns: Sequence[str], run: Run, last_id: int) -> DataFrame:
+    """Complete the `columns` of new rows, and of those with a `stored_history_id`, to history rows of a run."""
     is_new = F.col("stored_history_id").isNull()
-    changed = incoming.join(stored, HISTORY_KEY, "left").where(is_new | F.expr(update_if))
     return assign_ids(changed, "new_id", HISTORY_KEY, last_id).select(
-        *incoming.columns,
+        *columns,
         F.coalesce("stored_history_id", "new_id").alias("history_id"),
         F.lit(run.user).alias("modified_by"),
         F.when(is_new, moment(run.now)).otherwise(F.col("stored_created_at")).alias("created_at"),

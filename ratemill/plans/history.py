@@ -1,10 +1,9 @@
 """Keeping the business history in line with the source."""
 
 import json
-from collections.abc import Callable, Iterable
-from dataclasses import asdict
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,21 +13,29 @@ from ratemill.operators.audit import anomalies_per_currency
 from ratemill.operators.business_rates import sync_watermark
 from ratemill.operators.history import (
     ACTION_COUNTS,
+    HISTORY_KEY,
+    RATE_FIELDS,
+    SOURCE_FIELDS,
     as_history_rows,
     history_changes,
+    history_difference,
     known_rates,
     overflowing_rates,
-    with_run_action,
+    stamp_changes,
 )
 from ratemill.operators.relational import may_be_among, union_all
 from ratemill.plans.journal import Journal, Outcome, report
 from ratemill.plans.writing import concurrently, quarantine
 from ratemill.schemas import BUSINESS_RATE, CURRENCIES, OBSERVATIONS, RATE_HISTORY, TableSpec
-from ratemill.sources.warehouse import Pointer, Warehouse
+from ratemill.sources.layout import Pointer
+from ratemill.sources.scratch import materialize_with_totals, scratch_scope
+from ratemill.sources.warehouse import Staged, Warehouse
 
 OVERFLOWING_RATES = "overflowing_rates"
 YEAR_END_RATES = TableSpec("year_end_rates", f"currency_id bigint, valid_from timestamp_ntz, rate {BUSINESS_RATE}")
 
+_NO_CHANGES = {"rows_inserted": 0, "rows_updated": 0}
+
 
 def stored_history(warehouse: Warehouse, period: Period) -> DataFrame:
     """The committed history rows that start in a period."""
@@ -45,17 +52,13 @@ def stored_anomalies(warehouse: Warehouse, period: Period) -> DataFrame:
     return anomalies_per_currency(*audited_tables(warehouse, period), period)
 
 
-def count_anomalies(warehouse: Warehouse, period: Period) -> int:
-    return stored_anomalies(warehouse, period).selectExpr("sum(anomaly_count)").first()[0] or 0
-
-
 def stored_watermark(warehouse: Warehouse) -> date:
     """The day from which the history may lack rates."""
     return sync_watermark(warehouse.read(CURRENCIES), _year_end_rates(warehouse)).first().watermark
 
 
 def _year_end_rates(warehouse: Warehouse) -> DataFrame:
-    """Each currency's last positive rate of every year. Only years that changed since the last call are read again."""
+    """Each currency's last positive rate of every year. Only partitions that have changed are read again."""
     history, table = warehouse.table(RATE_HISTORY), warehouse.table(YEAR_END_RATES)
     now, label = history.pointer(), table.pointer().label
     then = Pointer(**json.loads(label or "{}"))
@@ -66,7 +69,7 @@ def _year_end_rates(warehouse: Warehouse) -> DataFrame:
             F.max("valid_from").alias("valid_from"), F.max_by("rate", "valid_from").alias("rate")
         )
         if changed is not None:
-            rates = union_all([rates, table.read().where(~F.year("valid_from").isin(*changed))])
+            rates = union_all([rates, table.read().where(~F.expr(now.partition).isin(*changed))])
         table.stage(rates).overwrite(json.dumps(asdict(now)))
     return table.read()
 
@@ -76,16 +79,21 @@ def period_to_sync(warehouse: Warehouse, journal: Journal, end: date) -> Period:
     return Period(date.fromisoformat(journal.once("watermark", lambda: str(stored_watermark(warehouse)))), end)
 
 
-def commit_history_changes(warehouse: Warehouse, changes: DataFrame) -> dict[str, int]:
-    """Commit inserted and updated rows, and return their numbers. Only years with an update are rewritten."""
+def commit_history_changes(warehouse: Warehouse, changes: DataFrame, run: Run) -> dict[str, int]:
+    """Commit inserted and updated rows, and return their numbers.
+
+    An update rewrites one year of its currency's bucket, and an insert nothing.
+    """
     staged = warehouse.stage(RATE_HISTORY, changes)
     written = staged.rows
-    counts = written.selectExpr(*ACTION_COUNTS).first()
-    if counts.rows_updated:
-        staged.replace(written.where("action = 'UPDATED'").select("history_id", "valid_from"))
-    elif counts.rows_inserted:
-        staged.append()
-    return counts.asDict()
+    counts = written.selectExpr(*ACTION_COUNTS).first().asDict()
+    if counts["rows_updated"]:
+        staged.replace(_updated_keys(written), _merge_label(run, counts))
+    elif counts["rows_inserted"]:
+        staged.append(_merge_label(run, counts))
+    else:
+        staged.discard()
+    return counts
 
 
 def merge_history(
@@ -106,18 +114,56 @@ def merge_history(
 
     def merge() -> dict[str, int]:
         changes = history_changes(history, as_history_rows(rates), run, warehouse.table(RATE_HISTORY).last_id())
-        return commit_history_changes(warehouse, changes)
-
-    def reject() -> int:
-        return quarantine(warehouse, OVERFLOWING_RATES, overflowing_rates(rates), "currency", "time_period")
+        return commit_history_changes(warehouse, changes, run)
 
-    counts, rejected = concurrently(warehouse.spark, merge, reject)
+    counts, rejected = concurrently(warehouse.spark, merge, lambda: _reject_overflows(warehouse, rates))
     return report("merge_history", "MERGED", **counts, rows_rejected=rejected)
 
 
-def sync_history(warehouse: Warehouse, run: Run, period: Period) -> Outcome:
-    """Load an empty history in full. Otherwise audit the period, and merge it only if anything is amiss."""
-    return _sync(warehouse, run, period, partial(count_anomalies, warehouse, period))
+@dataclass(frozen=True)
+class Difference:
+    """The stored `history_difference` of a period. It is both the audit's count and all that the merge needs."""
+
+    rows: DataFrame
+    anomaly_count: int
+    rows_inserted: int
+    rows_updated: int
+
+    @classmethod
+    def find(cls, warehouse: Warehouse, period: Period) -> "Difference":
+        differing = history_difference(*audited_tables(warehouse, period), period)
+        rows, totals = materialize_with_totals(differing, "count_if(is_anomaly) as anomaly_count", *ACTION_COUNTS)
+        return cls(rows, **totals)
+
+    def merge(self, warehouse: Warehouse, run: Run) -> Outcome:
+        """Write the changed rows, those that stay in their partitions and the rejected ones side by side; commit."""
+        table, changed = warehouse.table(RATE_HISTORY), self.rows.where("action in ('INSERTED', 'UPDATED')")
+        merged, kept, rejected = concurrently(
+            warehouse.spark,
+            lambda: table.stage(stamp_changes(changed, [*HISTORY_KEY, *RATE_FIELDS], run, table.last_id())),
+            lambda: table.stage_without(_updated_keys(changed)) if self.rows_updated else Staged(table),
+            lambda: _reject_overflows(warehouse, self.rows),
+        )
+        counts = {"rows_inserted": self.rows_inserted, "rows_updated": self.rows_updated}
+        if any(counts.values()):
+            table.commit(merged, kept, _merge_label(run, counts))
+        else:
+            merged.discard()
+        return report("merge_history", "MERGED", **counts, rows_rejected=rejected, anomaly_count=self.anomaly_count)
+
+
+def sync_history(warehouse: Warehouse, run: Run, period: Period, found: Difference | None = None) -> Outcome:
+    """Load an empty history in full. Otherwise audit the period, and merge it only if anything is amiss.
+
+    A caller that has `found` the period's difference already can pass it in.
+    """
+    if warehouse.table(RATE_HISTORY).is_empty():
+        return merge_history(warehouse, run)
+    with scratch_scope():
+        found = found or Difference.find(warehouse, period)
+        if found.anomaly_count:
+            return found.merge(warehouse, run)
+    return report("sync_history", "IN_SYNC", **_NO_CHANGES, anomaly_count=0)
 
 
 def catch_up(warehouse: Warehouse, run: Run, run_dates: Iterable[date]) -> list[Outcome]:
@@ -125,31 +171,39 @@ def catch_up(warehouse: Warehouse, run: Run, run_dates: Iterable[date]) -> list[
 
     Started again with the same run, it goes on from the first unfinished date.
     """
-    return [_sync_missed_date(warehouse, run.part(run_date), run_date) for run_date in sorted(run_dates)]
-
-
-def _sync(warehouse: Warehouse, run: Run, period: Period, audit: Callable[[], int]) -> Outcome:
-    if warehouse.table(RATE_HISTORY).is_empty():
-        return merge_history(warehouse, run)
-    if anomaly_count := audit():
-        return merge_history(warehouse, run, period) | {"anomaly_count": anomaly_count}
-    return report("sync_history", "IN_SYNC", rows_inserted=0, rows_updated=0, anomaly_count=0)
+    outcomes, history_rows = [], Journal(warehouse, run.run_id).once("history_rows", warehouse.read(RATE_HISTORY).count)
+    for run_date in sorted(run_dates):
+        figures = _sync_missed_date(warehouse, run.part(run_date), run_date)
+        history_rows += figures["rows_inserted"]
+        outcomes.append(report("catch_up", "SYNCED", run_date=run_date, **figures, history_rows=history_rows))
+    return outcomes
 
 
-def _sync_missed_date(warehouse: Warehouse, run: Run, run_date: date) -> Outcome:
+def _sync_missed_date(warehouse: Warehouse, run: Run, run_date: date) -> dict[str, object]:
     journal = Journal(warehouse, run.run_id)
     period = period_to_sync(warehouse, journal, run_date)
-    audit = partial(count_anomalies, warehouse, period)
-    anomalies_before = journal.once("audit", audit)
-
-    def count_rows() -> dict[str, int]:
-        # Counted in the table, so that rows merged just before a stop aren't missed.
-        history = with_run_action(warehouse.read(RATE_HISTORY), run)
-        return history.selectExpr(*ACTION_COUNTS, "count(*) as history_rows").first().asDict()
 
     def sync() -> dict[str, int]:
-        _sync(warehouse, run, period, lambda: anomalies_before)
-        anomalies_after, counts = concurrently(warehouse.spark, audit, count_rows)
-        return {"anomalies_before": anomalies_before, "anomalies_after": anomalies_after, **counts}
+        with scratch_scope():
+            found = Difference.find(warehouse, period)
+            before = journal.once("audit", lambda: found.anomaly_count)
+            sync_history(warehouse, run, period, found)
+        after = stored_anomalies(warehouse, period).selectExpr("sum(anomaly_count)").first()[0] or 0
+        # The counts come from the commit itself, so that rows merged just before a stop aren't missed.
+        counts = json.loads(warehouse.table(RATE_HISTORY).pointer().label or "{}").get(run.run_id, _NO_CHANGES)
+        return {"anomalies_before": before, "anomalies_after": after, **counts}
+
+    return {"watermark": period.start, **journal.once("sync", sync)}
+
+
+def _updated_keys(changes: DataFrame) -> DataFrame:
+    return changes.where("action = 'UPDATED'").select(*HISTORY_KEY)
+
+
+def _merge_label(run: Run, counts: dict[str, int]) -> str:
+    return json.dumps({run.run_id: counts})
+
 
-    return report("catch_up", "SYNCED", run_date=run_date, watermark=period.start, **journal.once("sync", sync))
+def _reject_overflows(warehouse: Warehouse, rates: DataFrame) -> int:
+    rejects = overflowing_rates(rates).select(*SOURCE_FIELDS, "currency_id")
+    return quarantine(warehouse, OVERFLOWING_RATES, rejects, "currency", "time_period")

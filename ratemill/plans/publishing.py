@@ -2,20 +2,20 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ratemill.context import Period, Run
 from ratemill.functions.validity import is_tracked
 from ratemill.operators.business_rates import CURRENT_RATES, currency_tariff_rates, refreshed_currencies
 from ratemill.operators.tariffs import STANDARD_POLICY
-from ratemill.plans.history import count_anomalies, stored_anomalies, stored_history, stored_watermark
+from ratemill.plans.history import stored_anomalies, stored_history, stored_watermark
 from ratemill.plans.journal import Outcome, report
 from ratemill.schemas import CURRENCIES
-from ratemill.sources.scratch import materialize
 from ratemill.sources.warehouse import Warehouse
 
 PUBLISHED = "PUBLISHED"
+GATE_ANOMALIES = "gate_anomalies"
 
 
 def refresh_current_rates(warehouse: Warehouse, run: Run, eligible: DataFrame | None = None) -> Outcome:
@@ -31,12 +31,21 @@ def refresh_current_rates(warehouse: Warehouse, run: Run, eligible: DataFrame |
     rows_updated = staged.rows.where(F.col("run_id") == run.run_id).count()
     if rows_updated:
         staged.overwrite()
+    else:
+        staged.discard()
     return report("publish", PUBLISHED, rows_updated=rows_updated, user=run.user, updated_at=str(run.now))
 
 
+def audit_at_gate(warehouse: Warehouse, period: Period) -> int:
+    """Count a period's anomalies in the committed tables. `GATE_ANOMALIES` keeps each currency's `anomaly_count`."""
+    totals, total = Observation(), F.sum("anomaly_count").alias("anomaly_count")
+    warehouse.stage(GATE_ANOMALIES, stored_anomalies(warehouse, period).observe(totals, total)).overwrite()
+    return totals.get["anomaly_count"] or 0
+
+
 def publish_if_clean(warehouse: Warehouse, run: Run, period: Period) -> Outcome:
     """Refresh the current rates only if the audit of a period finds nothing, in any currency."""
-    anomaly_count = count_anomalies(warehouse, period)
+    anomaly_count = audit_at_gate(warehouse, period)
     if anomaly_count:
         return report("publish", "SKIPPED", logging.WARNING, rows_updated=0, anomaly_count=anomaly_count)
     return refresh_current_rates(warehouse, run) | {"anomaly_count": 0}
@@ -44,7 +53,8 @@ def publish_if_clean(warehouse: Warehouse, run: Run, period: Period) -> Outcome:
 
 def publish_clean_currencies(warehouse: Warehouse, run: Run, period: Period) -> DataFrame:
     """Refresh the currencies whose own audit is clean, and return the `outcome` of each tracked one."""
-    blocked = materialize(stored_anomalies(warehouse, period))
+    audit_at_gate(warehouse, period)
+    blocked = warehouse.read(GATE_ANOMALIES)
     refresh_current_rates(warehouse, run, warehouse.read(CURRENCIES).join(blocked, "currency_id", "left_anti"))
     is_blocked, is_updated = F.col("anomaly_count") > 0, F.col("run_id") == run.run_id
     outcome = F.when(is_blocked, "BLOCKED").when(is_updated, "UPDATED").otherwise("UNCHANGED")

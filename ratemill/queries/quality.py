@@ -31,6 +31,12 @@ def anomalies_per_currency(spark: SparkSession, folder: str, period: Period = LA
     return audit.anomalies_per_currency(*read_datasets(spark, folder, *_AUDITED), period)
 
 
+def history_difference(spark: SparkSession, folder: str, period: Period = THIS_YEAR) -> DataFrame:
+    """The dry run of a sync: every rate of a period that the audit objects to, or that a merge would act on."""
+    found = history.history_difference(*read_datasets(spark, folder, *_AUDITED), period)
+    return found.select("currency_id", "currency", "valid_from", "obs_value", "stored_rate", "is_anomaly", "action")
+
+
 def anomaly_summary(spark: SparkSession, folder: str, period: Period = LAST_FIVE_YEARS) -> DataFrame:
     """The audit's anomalies counted per status and currency."""
     return audit.anomaly_summary(audit_history(spark, folder, period))
