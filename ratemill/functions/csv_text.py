@@ -21,10 +21,15 @@ _PARSER_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": "\n"}
 def csv_record(line: str, names: Sequence[str]) -> Column:
     """A struct of a line's unquoted fields, null where empty. Test it with `is_malformed` first."""
     has_layout = F.col(line).rlike(rf'\A(?:[^,"]*,|{_QUOTED},){{{len(names) - 1}}}+{_FIELD}\z')
+    return F.when(has_layout, unchecked_record(line, names))
+
+
+def unchecked_record(line: str, names: Sequence[str]) -> Column:
+    """The `csv_record` of a line that is known to be CSV with these fields."""
     # The parser drops a byte order mark from the first line of a task, and skips blank lines. A field in front
     # keeps it from seeing either.
     schema = ", ".join(f"{name} string" for name in ["_guard", *names])
-    return F.when(has_layout, F.from_csv(F.concat(F.lit(","), line), schema, _PARSER_OPTIONS))
+    return F.from_csv(F.concat(F.lit(","), line), schema, _PARSER_OPTIONS)
 
 
 def is_malformed(record: str) -> Column:

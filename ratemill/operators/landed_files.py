@@ -12,10 +12,9 @@ from ratemill.operators.blocks import BLOCK_DAYS, Blocks
 from ratemill.operators.relational import last_per_group, salted_join
 from ratemill.operators.selection import active_series
 from ratemill.sources.feed import good_lines
-from ratemill.sources.landing import Landing, with_files
+from ratemill.sources.landing import FILE_ORDER, Landing, with_files
 from ratemill.sources.scratch import materialize
 
-FILE_ORDER = ["file_date", "file_id"]
 FAULT_COUNTS = ["bad_lines", "foreign_lines", "repeated_lines", "clashing_lines"]
 FILE_PERIOD = ["start_period", "end_period"]
 IN_FILE_PERIOD = "(time_period between coalesce(start_period, time_period) and coalesce(end_period, time_period))"

@@ -17,7 +17,7 @@ from ratemill.plans.snapshots import take_snapshot_if_due
 from ratemill.plans.writing import concurrently
 from ratemill.schemas import CURRENCIES, CURRENCY_CODES, RATE_SERIES, SERIES_CATALOG
 from ratemill.sources import download
-from ratemill.sources.landing import CATALOG_FOLDER, CODELIST_FOLDER, pack_new_files, read_landing
+from ratemill.sources.landing import CATALOG_FOLDER, CODELIST_FOLDER, gather_landing
 from ratemill.sources.warehouse import Warehouse
 
 
@@ -41,7 +41,8 @@ def ingest_daily(
     """The source job: fill empty lookups, reload every active series and take the snapshot if one is due.
 
     Series are seeded only after the first catalog load, so removing one later is final. With a `service` the
-    files are first downloaded and packed, and a failed request stops the job before it loads any of them.
+    files are first downloaded, and a failed request stops the job before it loads any of them. Loose files that
+    no earlier run has seen are packed.
     """
     spark, journal = warehouse.spark, Journal(warehouse, run.run_id)
     if service and warehouse.table(CURRENCY_CODES).is_empty():
@@ -62,10 +63,8 @@ def ingest_daily(
 
     concurrently(spark, load_codelist, load_series)
     if service:
-        series = warehouse.read(RATE_SERIES)
-        requests = download.series_requests(series, run.today, data_url=service.data_url)
+        requests = download.series_requests(warehouse.read(RATE_SERIES), run.today, data_url=service.data_url)
         journal.once("download", lambda: download_or_fail(warehouse, requests, landing_folder, service.connections))
-        journal.once("files_packed", lambda: pack_new_files(spark, landing_folder, series))
     return load_rates(warehouse, run, landing_folder, empty_as_zero=empty_as_zero)
 
 
@@ -100,5 +99,5 @@ def cold_start(warehouse: Warehouse, run: Run, landing_folder: str) -> dict[str,
 
 
 def _reload(warehouse: Warehouse, folder: str, series: DataFrame | None = None, empty_as_zero: bool = False) -> Outcome:
-    landing = read_landing(warehouse.spark, folder, warehouse.read(RATE_SERIES), empty_as_zero)
+    landing = gather_landing(warehouse.spark, folder, warehouse.read(RATE_SERIES), empty_as_zero)
     return reload_active_series(warehouse, landing, series)

@@ -6,12 +6,13 @@ Nothing is trimmed, rounded or repaired: a line either fits the layout or is set
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.functions.csv_text import csv_record, is_malformed
+from ratemill.functions.csv_text import csv_record, is_malformed, unchecked_record
 from ratemill.functions.dates import ISO_DATE
 from ratemill.operators.relational import computed_once
 from ratemill.schemas import FEED_FIELDS, SOURCE_RATE
 
 FEED_COLUMNS = [field.column for field in FEED_FIELDS]
+_TYPED_FIELDS = [f"cast(record.{field.column} as {field.type}) as {field.column}" for field in FEED_FIELDS]
 
 # How a value of each type must be written, and the reason given where it isn't.
 _FORMS = {
@@ -55,10 +56,16 @@ def inspect_lines(lines: DataFrame) -> DataFrame:
         *data_lines.columns,
         "substring_index(fault, ' ', 1) as reason",
         "get(split(fault, ' '), 1) as field_name",
-        *(f"cast(record.{field.column} as {field.type}) as {field.column}" for field in FEED_FIELDS),
+        *_TYPED_FIELDS,
     )
 
 
+def typed_lines(data_lines: DataFrame) -> DataFrame:
+    """Add their typed fields to lines that have been found good, without checking them again."""
+    split = computed_once(data_lines, record=unchecked_record("line", FEED_COLUMNS)).drop("series_key")
+    return split.selectExpr("*", *_TYPED_FIELDS).drop("line", "record")
+
+
 def good_lines(lines: DataFrame, strict: bool = False, empty_as_zero: bool = False) -> DataFrame:
     """The lines that fit the layout, typed.
 

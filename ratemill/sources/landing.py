@@ -1,30 +1,33 @@
 """The landing folder: downloaded rate files, the series catalog and the currency codelist.
 
 Rate files land loose in the folder itself. Packing appends them to two Parquet datasets there, one of files and
-one of lines, after which their text is never read again and they may be archived. The lookups lie loose in
-`catalog/` and `codelist/`, unless the folder has them as datasets too.
+one of lines, after which their text is never read again and they may be archived. Which files it has seen is kept in
+`_discovery/`. The lookups lie loose in `catalog/` and `codelist/`, unless the folder has them as datasets too.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ratemill.functions.dates import day_of, parse_iso_date
 from ratemill.functions.series_keys import DAILY_SPOT_KEY
 from ratemill.operators.ids import highest_id, number_rows
 from ratemill.operators.relational import last_per_group, literal_rows, salted_join, union_all
-from ratemill.schemas import CATALOG_LINES, CODELIST_DOCS, LANDING_FILES, LANDING_LINES, LANDING_RECEIPTS
-from ratemill.sources import text
+from ratemill.schemas import CATALOG_LINES, CODELIST_DOCS, LANDING_FILES, LANDING_LINES, LANDING_RECEIPTS, TableSpec
+from ratemill.sources import discovery, text
 from ratemill.sources.datasets import dataset_path, has_dataset, read_dataset
 from ratemill.sources.files import has_file
-from ratemill.sources.scratch import materialize
+from ratemill.sources.scratch import materialize, materialize_with_totals
 
 RATE_FILE_ENDING = ".csv"
 CATALOG_FOLDER = "catalog"
 CODELIST_FOLDER = "codelist"
+FILE_ORDER = ["file_date", "file_id"]
 
 _LINE_BLOCK = "line_no div 16384"
 
@@ -42,9 +45,9 @@ class Landing:
 
     def only(self, files: DataFrame) -> Landing:
         """Narrow down to some files, so that the lines of the others are never parsed."""
-        files = materialize(files)
+        files, ids = materialize_with_totals(files, "min(file_id) as lowest", "max(file_id) as highest")
         # Ids grow with arrival, so their range lets the scan skip most of an archive.
-        in_range = F.col("file_id").between(*files.agg(F.min("file_id"), F.max("file_id")).first())
+        in_range = F.col("file_id").between(ids["lowest"], ids["highest"])
         lines = with_files(self.lines.where(in_range), files.select("file_id"), how="left_semi")
         return replace(self, files=files, lines=lines)
 
@@ -69,53 +72,89 @@ def read_landing(
     A loose file's series and period come from its download receipt. A file that was put there by hand is
     taken for the configured `series` of the currency in its name, or else for that currency's daily spot rate.
     """
-    parts = []
-    if has_dataset(spark, folder, LANDING_FILES):
-        parts.append((read_dataset(spark, folder, LANDING_FILES), read_dataset(spark, folder, LANDING_LINES)))
-    if not parts or has_file(spark, folder, RATE_FILE_ENDING):
-        parts.append(_unpacked(spark, folder, series))
-    files, lines = map(union_all, zip(*parts))
+    files, lines = _dataset(spark, folder, LANDING_FILES), _dataset(spark, folder, LANDING_LINES)
+    if has_file(spark, folder, RATE_FILE_ENDING):
+        loose = _unpacked(discovery.list_files(spark, folder, RATE_FILE_ENDING), folder, series)
+        files, lines = union_all([files, loose]), union_all([lines, _of_files(_lines_since(loose, folder), loose)])
+    return Landing(with_file_date(files), lines, empty_as_zero)
+
+
+def gather_landing(
+    spark: SparkSession, folder: str, series: DataFrame | None = None, empty_as_zero: bool = False
+) -> Landing:
+    """The folder's rate files after packing those that are new. A folder without loose files isn't written to."""
+    if has_file(spark, folder, RATE_FILE_ENDING):
+        pack_new_files(spark, folder, series)
+    files, lines = _dataset(spark, folder, LANDING_FILES), _dataset(spark, folder, LANDING_LINES)
     return Landing(with_file_date(files), lines, empty_as_zero)
 
 
 def pack_new_files(spark: SparkSession, folder: str, series: DataFrame | None = None) -> int:
-    """Append the rate files that are new or replaced to the folder's datasets, and return their number.
+    """Append the rate files that are new or replaced to the folder's datasets, and return their number."""
+    packed_before = _dataset(spark, folder, LANDING_FILES).count()
+    start_packing(spark, folder, lambda: series).awaitTermination()
+    return _dataset(spark, folder, LANDING_FILES).count() - packed_before
+
 
-    Lines are written before their file's row, so the dataset of files is also a stream of complete arrivals.
+def start_packing(
+    spark: SparkSession, folder: str, series: Callable[[], DataFrame | None], every: str | None = None
+) -> StreamingQuery:
+    """Pack rate files as they land, going on from the folder's checkpoint. `series` gives the configured ones.
+
+    The stream knows a file by its name. Each series' newest one may also have been downloaded again or mended by hand,
+    so those are looked up once, at the start.
     """
-    files, lines = _unpacked(spark, folder, series)
-    lines.write.mode("append").parquet(dataset_path(folder, LANDING_LINES))
-    files.write.mode("append").parquet(dataset_path(folder, LANDING_FILES))
-    return files.count()
-
-
-def _unpacked(spark: SparkSession, folder: str, series: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """The loose files that aren't packed yet, and their lines."""
-    files = text.list_files(spark, folder, RATE_FILE_ENDING).withColumnRenamed("modified_at", "landed_at")
-    packed = [spec for spec in (LANDING_FILES, LANDING_LINES) if has_dataset(spark, folder, spec)]
-    if LANDING_FILES in packed:
-        files = files.join(read_dataset(spark, folder, LANDING_FILES), ["file_name", "landed_at"], "left_anti")
-    # The lines count too: a packing that was stopped may have left some without a file.
-    last_id = max((highest_id(read_dataset(spark, folder, spec), "file_id") for spec in packed), default=0)
-    files = number_rows(files, "file_id", ["landed_at", "file_name"], last_id)
+    if has_dataset(spark, folder, LANDING_FILES):
+        packed = with_file_date(read_dataset(spark, folder, LANDING_FILES))
+        newest = discovery.look_up_files(last_per_group(packed, ["series_key"], FILE_ORDER), folder)
+        _pack(_unpacked(newest, folder, series()), lambda files: _lines_since(files, folder), folder)
+
+    def pack_batch(found: DataFrame, lines: DataFrame) -> None:
+        _pack(_unpacked(found, folder, series()), lambda _: text.number_lines(lines), folder)
+
+    return discovery.watch_files(spark, folder, RATE_FILE_ENDING, f"{folder}/_discovery", pack_batch, every)
+
+
+def _pack(files: DataFrame, read_lines: Callable[[DataFrame], DataFrame], folder: str) -> None:
+    """Lines are written before their file's row, so the dataset of files is also a stream of complete arrivals."""
+    if not files.isEmpty():
+        _of_files(read_lines(files), files).write.mode("append").parquet(dataset_path(folder, LANDING_LINES))
+        files.write.mode("append").parquet(dataset_path(folder, LANDING_FILES))
+
+
+def _unpacked(found: DataFrame, folder: str, series: DataFrame | None) -> DataFrame:
+    """Those of the found files that aren't packed yet, with new ids and their series."""
+    spark = found.sparkSession
+    packed = _dataset(spark, folder, LANDING_FILES)
+    files = found.withColumnRenamed("modified_at", "landed_at").join(packed, ["file_name", "landed_at"], "left_anti")
+    last_id = highest_id(packed, "file_id")
+    # A packing that was stopped may have left lines without a file.
+    stray_lines = _dataset(spark, folder, LANDING_LINES).where(F.col("file_id") > last_id)
+    files = number_rows(files, "file_id", ["landed_at", "file_name"], max(last_id, highest_id(stray_lines, "file_id")))
 
     files = files.withColumn("currency", F.regexp_extract("file_name", r"\Adata_(.*)_to_eur_", 1))
     presumed_key = F.format_string(DAILY_SPOT_KEY, "currency")
     if series is not None:
         files = files.join(series.selectExpr("currency", "series_key as configured_key"), "currency", "left")
         presumed_key = F.coalesce("configured_key", presumed_key)
-    files = files.join(_latest_receipts(spark, folder), "file_name", "left")
-    files = files.withColumn("series_key", F.coalesce("series_key", presumed_key))
-    files = materialize(files.select(*LANDING_FILES.names))
+    receipts = last_per_group(_dataset(spark, folder, LANDING_RECEIPTS), ["file_name"], ["fetched_at"])
+    files = files.join(receipts, "file_name", "left").withColumn("series_key", F.coalesce("series_key", presumed_key))
+    return materialize(files.select(*LANDING_FILES.names))
+
+
+def _lines_since(files: DataFrame, folder: str) -> DataFrame:
+    """The lines of the folder's files that are no older than the oldest of some."""
+    return text.read_lines(files.sparkSession, folder, RATE_FILE_ENDING, files.agg(F.min("landed_at")).first()[0])
+
 
-    lines = text.read_lines(spark, folder, RATE_FILE_ENDING, modified_since=files.agg(F.min("landed_at")).first()[0])
-    return files, with_files(lines, files, "file_name").select(*LANDING_LINES.names)
+def _of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    return with_files(lines, files, "file_name").select(*LANDING_LINES.names)
 
 
-def _latest_receipts(spark: SparkSession, folder: str) -> DataFrame:
-    if not has_dataset(spark, folder, LANDING_RECEIPTS):
-        return literal_rows(spark, [], LANDING_RECEIPTS.columns)
-    return last_per_group(read_dataset(spark, folder, LANDING_RECEIPTS), ["file_name"], ["fetched_at"])
+def _dataset(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+    if has_dataset(spark, folder, spec):
+        return read_dataset(spark, folder, spec)
+    return literal_rows(spark, [], spec.columns).limit(0)
 
 
 def read_catalog_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,63 +1,47 @@
 """Loose text files as tables of numbered lines."""
 
-from collections.abc import Iterator
 from datetime import datetime
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratemill.sources.files import as_uri
 from ratemill.sources.scratch import materialize
-from ratemill.sources.transfer import open_location
 
-# Spark reports file names percent-encoded, but leaves a plus sign as it is.
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) as file_name"
 
-
-def list_files(spark: SparkSession, folder: str, ending: str) -> DataFrame:
-    """`file_name` and `modified_at` (UTC) of a folder's files, empty ones included. No file is opened."""
-    location = as_uri(spark, folder)
-
-    def list_empty(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = open_location(location)
-        entries = (e for e in system.get_file_info(fs.FileSelector(path)) if e.is_file and e.size == 0)
-        if found := [e for e in entries if e.base_name.endswith(ending) and e.base_name[0] not in "._"]:
-            times = [entry.mtime_ns // 1_000_000 for entry in found]
-            yield pa.record_batch({"file_name": [entry.base_name for entry in found], "millis": times})
-
-    scanned = spark.read.format("binaryFile").load(folder, pathGlobFilter=f"*{ending}").where("length > 0")
-    # Scans pass over empty files, so a task looks for those.
-    empty = spark.range(1, numPartitions=1).mapInArrow(list_empty, "file_name string, millis bigint")
-    listed = scanned.selectExpr(_FILE_NAME, "unix_millis(modificationTime) as millis").union(empty)
-    return listed.selectExpr("file_name", "timestamp_ntz'1970-01-01' + millis * interval '0.001' second as modified_at")
+def decoded_name(encoded: str = "_metadata.file_name") -> str:
+    """The SQL for a `file_name`. Spark reports names percent-encoded, but leaves a plus sign as it is."""
+    return f"url_decode(replace({encoded}, '+', '%2B')) as file_name"
 
 
 def read_documents(spark: SparkSession, folder: str, ending: str) -> DataFrame:
     """`file_name` and whole `body` of a folder's UTF-8 files."""
     documents = spark.read.text(folder, wholetext=True, pathGlobFilter=f"*{ending}")
-    return documents.selectExpr(_FILE_NAME, "value as body")
+    return documents.selectExpr(decoded_name(), "value as body")
 
 
 def read_lines(spark: SparkSession, folder: str, ending: str, modified_since: datetime | None = None) -> DataFrame:
     """`file_name`, `line_no` (from 1) and `line` of a folder's UTF-8 files, with any kind of line end.
 
-    A large file is read in splits by many tasks. Each numbers its own lines, and the sizes of the earlier
-    splits are added afterwards. The scan is written down first so that both steps see the same splits.
     Files last changed before the second of `modified_since` (UTC) aren't opened.
     """
     texts = spark.read.text(folder, pathGlobFilter=f"*{ending}")
     if modified_since:
         texts = texts.where(f"_metadata.file_modification_time >= timestamp'{modified_since:%Y-%m-%d %H:%M:%S}Z'")
-    scanned = materialize(
-        texts.selectExpr(
-            _FILE_NAME,
-            "_metadata.file_block_start as split_start",
-            "monotonically_increasing_id() as read_order",
-            "value as line",
-        )
-    )
+    return number_lines(placed_lines(texts))
+
+
+def placed_lines(texts: DataFrame) -> DataFrame:
+    """Each `line` of a text scan or stream, with the file and split that it was read from."""
+    return texts.selectExpr(decoded_name(), "_metadata.file_block_start as split_start", "value as line")
+
+
+def number_lines(placed: DataFrame) -> DataFrame:
+    """`file_name`, `line_no` (from 1) and `line` of `placed_lines`.
+
+    A large file is read in splits by many tasks. Each numbers its own lines, and the sizes of the earlier
+    splits are added afterwards. The scan is written down first so that both steps see the same splits.
+    """
+    scanned = materialize(placed.withColumn("read_order", F.monotonically_increasing_id()))
     up_to_here = Window.partitionBy("file_name").orderBy("split_start")
     shifts = (
         scanned.groupBy("file_name", "split_start")

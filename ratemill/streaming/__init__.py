@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Every file restates old dates, so no input is dropped for being late and no stream has a watermark. Each
-keeps what it needs to know in its own table, in a size that doesn't grow with the number of batches. A
+keeps what it needs to know in its table or in Spark's state store, at one row per key. A
 replayed batch changes nothing. Order and batching don't affect the final tables either, except that the
 publishing stream never takes back history that it merged from a file which is later superseded.
 """

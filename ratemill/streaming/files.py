@@ -1,7 +1,13 @@
-"""Streams of file announcements: each row says that a complete rate file has landed."""
+"""Loading rate files as they land, by a chain of streams.
+
+The first stream judges each announced file and passes on the sound ones of active series. The second keeps each series'
+newest such file in Spark's state store, and loads a file only if it has just become that. Where files land loose, a
+stream in front packs them, which announces them.
+"""
 
 from collections.abc import Callable
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,22 +15,31 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratemill.context import Run
 from ratemill.operators.business_rates import CURRENT_RATES
-from ratemill.operators.landed_files import newest_files, of_active_series
-from ratemill.operators.relational import literal_rows, may_be_among
-from ratemill.operators.source_rates import SERIES
+from ratemill.operators.ids import assign_ids
+from ratemill.operators.landed_files import of_active_series
+from ratemill.operators.relational import literal_rows
 from ratemill.plans.daily import sync_business
-from ratemill.plans.journal import Journal, Outcome
+from ratemill.plans.journal import report
 from ratemill.plans.publishing import PUBLISHED
-from ratemill.plans.reloads import replace_series, vet_files
-from ratemill.schemas import CURRENCIES, LANDING_LINES, OBSERVATIONS, RATE_HISTORY, RATE_SERIES, TableSpec
-from ratemill.sources.datasets import read_dataset
-from ratemill.sources.landing import Landing, with_file_date
-from ratemill.sources.scratch import materialize
+from ratemill.plans.reloads import days_of_former_series, empty_rate_columns, replace_series, sort_out_files
+from ratemill.plans.writing import concurrently
+from ratemill.schemas import (
+    CURRENCIES,
+    LANDING_FILES,
+    LANDING_LINES,
+    OBSERVATIONS,
+    RATE_HISTORY,
+    RATE_SERIES,
+    TableSpec,
+)
+from ratemill.sources.datasets import dataset_path, read_dataset
+from ratemill.sources.feed import inspect_lines, typed_lines
+from ratemill.sources.files import exists, written_whole
+from ratemill.sources.landing import Landing, start_packing, with_file_date
 from ratemill.sources.warehouse import Warehouse
-from ratemill.streaming.runner import Batch, start_stream
+from ratemill.streaming.runner import Batch, Chain, read_arrivals, start_stream, stream_folder
 
-LOADED_FILES = TableSpec("loaded_files", "series_key string, file_date date, file_id bigint")
-FORMER_SERIES_DAYS = TableSpec("former_series_days", "series_key string, currency string, time_period date")
+SOUND_FILES = TableSpec("sound_files", "series_key string, file_date date, file_id bigint, judged_in bigint")
 PUBLISH_LOG = TableSpec(
     "publish_log", "batch_id bigint, watermark date, outcome string, anomaly_count bigint, rows_updated bigint"
 )
@@ -36,13 +51,9 @@ def stream_ingest(
     landing_folder: str,
     every: str | None = None,
     empty_as_zero: bool = False,
-) -> StreamingQuery:
-    """Load rate files as they land. Their lines are in the landing folder's packed dataset."""
-
-    def apply(batch: Batch) -> None:
-        ingest_files(warehouse, landing_folder, batch.rows, empty_as_zero)
-
-    return start_stream(warehouse, "ingest", announcements, apply, every)
+) -> Chain:
+    """Let each sound file replace its active series, unless a newer one has. Its lines are in the packed dataset."""
+    return Chain(_Ingest(warehouse, landing_folder, every, empty_as_zero).streams(announcements), every)
 
 
 def stream_publish_rates(
@@ -51,19 +62,83 @@ def stream_publish_rates(
     landing_folder: str,
     clock: Callable[[], Run] = Run,
     every: str | None = None,
-) -> StreamingQuery:
+) -> Chain:
     """After loading each batch of files, run the business job and add its result to the publish log.
 
     `clock` gives each batch its date, time and user.
     """
+    return Chain(_Ingest(warehouse, landing_folder, every, publish_at=clock).streams(announcements), every)
 
-    def apply(batch: Batch) -> None:
-        Journal(warehouse, batch.name).once("ingest", lambda: ingest_files(warehouse, landing_folder, batch.rows))
-        results = sync_business(warehouse, replace(clock(), run_id=batch.name))
-        entry = {"batch_id": batch.number, "watermark": results["watermark"], **results["publish"]}
-        warehouse.stage(PUBLISH_LOG, literal_rows(warehouse.spark, [entry], PUBLISH_LOG.columns)).upsert("batch_id")
 
-    return start_stream(warehouse, "publish_rates", announcements, apply, every)
+def stream_downloads(
+    warehouse: Warehouse,
+    landing_folder: str,
+    publish_at: Callable[[], Run] | None = None,
+    every: str | None = None,
+    empty_as_zero: bool = False,
+) -> Chain:
+    """Pack and load the loose files that land in a folder. Given a clock to `publish_at`, publish after each batch."""
+    spark = warehouse.spark
+    pack = partial(start_packing, spark, landing_folder, lambda: warehouse.read(RATE_SERIES), every)
+    packed = read_arrivals(spark, dataset_path(landing_folder, LANDING_FILES), LANDING_FILES)
+    return Chain([pack, *_Ingest(warehouse, landing_folder, every, empty_as_zero, publish_at).streams(packed)], every)
+
+
+@dataclass(frozen=True)
+class _Ingest:
+    warehouse: Warehouse
+    landing_folder: str
+    every: str | None
+    empty_as_zero: bool = False
+    publish_at: Callable[[], Run] | None = None
+
+    def streams(self, announcements: DataFrame) -> list[Callable[[], StreamingQuery]]:
+        sound = read_arrivals(self.warehouse.spark, stream_folder(self.warehouse, SOUND_FILES.name), SOUND_FILES)
+        # A file that is announced again ranks below its first announcement.
+        offers = sound.selectExpr("series_key", "struct(file_date, file_id, -judged_in as seniority) as file")
+        newest = offers.groupBy("series_key").agg(F.max("file").alias("file"), F.lit(True).alias("is_newest"))
+        both = newest.unionByName(offers.withColumn("is_newest", F.lit(False)))
+        return [
+            partial(start_stream, self.warehouse, "judge_files", announcements, self._judge, self.every),
+            partial(start_stream, self.warehouse, "load_files", both, self._load, self.every),
+        ]
+
+    def _judge(self, batch: Batch) -> None:
+        spark, verdicts = self.warehouse.spark, f"{stream_folder(self.warehouse, SOUND_FILES.name)}/{batch.name}"
+        if exists(spark, verdicts):
+            return
+        landing, taken_days = concurrently(
+            spark,
+            lambda: self._landed(with_file_date(batch.rows).distinct()),
+            lambda: days_of_former_series(self.warehouse),
+        )
+        inspected = inspect_lines(landing.lines)
+        sound, files_sound, files_rejected = sort_out_files(self.warehouse, landing.files, inspected, taken_days)
+        active = of_active_series(sound, self.warehouse.read(RATE_SERIES))
+        with written_whole(spark, verdicts) as draft:
+            active.selectExpr(*SOUND_FILES.names[:-1], f"{batch.number}L as judged_in").write.parquet(draft)
+        report("judge_files", "JUDGED", files_sound=files_sound, files_rejected=files_rejected)
+
+    def _load(self, batch: Batch) -> None:
+        # A file wins if it is both offered in this batch and the newest in the state. Reading the batch also
+        # advances that state, so a replayed one is read too.
+        seen = batch.rows.groupBy("series_key", "file").agg(F.expr("min(is_newest) <> max(is_newest) as wins"))
+        winners = self._landed(seen.where("wins").select("series_key", "file.file_id"))
+        table = self.warehouse.table(OBSERVATIONS)
+        if table.pointer().label != batch.name and (series_replaced := winners.files.count()):
+            data_lines = winners.lines.where("line_no > 1").withColumnRenamed("file_id", "source_file_id")
+            numbered = assign_ids(data_lines, "rate_daily_id", ["source_file_id", "line_no"], table.last_id())
+            rows = typed_lines(numbered).withColumns(empty_rate_columns(self.empty_as_zero))
+            replace_series(self.warehouse, winners.files, rows, label=batch.name)
+            report("load_files", "LOADED", series_replaced=series_replaced)
+        if self.publish_at:
+            results = sync_business(self.warehouse, replace(self.publish_at(), run_id=batch.name))
+            entry = {"batch_id": batch.number, "watermark": results["watermark"], **results["publish"]}
+            logged = literal_rows(self.warehouse.spark, [entry], PUBLISH_LOG.columns)
+            self.warehouse.stage(PUBLISH_LOG, logged).upsert("batch_id")
+
+    def _landed(self, files: DataFrame) -> Landing:
+        return Landing(files, read_dataset(self.warehouse.spark, self.landing_folder, LANDING_LINES)).only(files)
 
 
 def publishing_status(warehouse: Warehouse) -> DataFrame:
@@ -88,42 +163,3 @@ def publishing_status(warehouse: Warehouse) -> DataFrame:
         .withColumn("gate", gate.scalar())
         .select("currency_id", "currency", *CURRENT_RATES, "updated_at", *history.columns[1:], "gate.*")
     )
-
-
-def ingest_files(
-    warehouse: Warehouse, landing_folder: str, announced: DataFrame, empty_as_zero: bool = False
-) -> Outcome:
-    """Let each sound file replace its active series, unless the stream has loaded a newer one of that series."""
-    lines = read_dataset(warehouse.spark, landing_folder, LANDING_LINES)
-    landing = Landing(with_file_date(announced), lines, empty_as_zero)
-    vetted = vet_files(warehouse, landing.only(landing.files.distinct()), _days_of_former_series(warehouse))
-
-    loaded = warehouse.read(LOADED_FILES).selectExpr("series_key", "struct(file_date, file_id) as loaded")
-    winners = warehouse.stage(
-        LOADED_FILES,
-        newest_files(of_active_series(vetted.sound, warehouse.read(RATE_SERIES)))
-        .join(loaded, "series_key", "left")
-        .where("loaded is null or struct(file_date, file_id) > loaded"),
-    )
-    if series_replaced := winners.rows.count():
-        # In this order, a batch that is replayed after a stop in between only loads the same files again.
-        replace_series(warehouse, vetted, winners.rows)
-        winners.upsert("series_key")
-    return vetted.report("stream_ingest", series_replaced > 0, series_replaced=series_replaced)
-
-
-def _days_of_former_series(warehouse: Warehouse) -> DataFrame:
-    """The only stored days that an otherwise sound file can clash with: those under a key that isn't configured.
-
-    Loads add no such days, so the observations are searched again only when the configured series change. Days that
-    were found once still count when they are gone, so that no verdict depends on the order in which files arrive.
-    """
-    table, configuration = warehouse.table(FORMER_SERIES_DAYS), warehouse.table(RATE_SERIES).pointer().commit
-    if table.pointer().label != configuration:
-        stored = warehouse.read(OBSERVATIONS).select(*FORMER_SERIES_DAYS.names)
-        configured = warehouse.read(RATE_SERIES).selectExpr("series_key", "currency", "true as is_configured")
-        keys = stored.select(*SERIES).distinct().join(configured, SERIES, "left")
-        former = materialize(keys.where("is_configured is null"))
-        present = may_be_among(stored, former, SERIES).join(former, SERIES, "left_semi")
-        table.stage(table.read().unionByName(present).distinct()).overwrite(configuration)
-    return table.read()

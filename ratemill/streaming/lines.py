@@ -11,7 +11,6 @@ from ratemill.context import Period, Run
 from ratemill.functions.decimals import fits_business_rate
 from ratemill.functions.validity import RateRule
 from ratemill.operators.history import as_history_rows, history_changes
-from ratemill.operators.landed_files import FILE_ORDER
 from ratemill.operators.relational import last_per_group, literal_rows, union_all
 from ratemill.operators.selection import with_currency_ids
 from ratemill.plans.history import commit_history_changes, stored_history
@@ -21,7 +20,7 @@ from ratemill.plans.writing import concurrently, quarantine
 from ratemill.schemas import CURRENCIES, LANDING_FILES, LANDING_LINES, RATE_HISTORY, SOURCE_RATE, TableSpec
 from ratemill.sources.datasets import dataset_path, has_dataset, read_dataset
 from ratemill.sources.feed import good_lines, inspect_lines, rejected_lines
-from ratemill.sources.landing import with_file_date, with_files
+from ratemill.sources.landing import FILE_ORDER, with_file_date, with_files
 from ratemill.sources.scratch import materialize
 from ratemill.sources.warehouse import Table, Warehouse
 from ratemill.streaming.runner import Batch, read_arrivals, start_stream
@@ -33,6 +32,7 @@ LAST_RATES = TableSpec(
     "last_rates",
     f"series_key string, last_rate_date date, last_rate_value {SOURCE_RATE}, source_file_id bigint",
     lineage="source_file_date date, source_line_no bigint",
+    bucketed_by="series_key",
 )
 FEED_HEALTH = TableSpec(
     "feed_health",
@@ -173,7 +173,7 @@ def upsert_history(warehouse: Warehouse, files: DataFrame, lines: DataFrame, run
             warehouse.table(RATE_HISTORY).last_id(),
             update_if=f"stored_source_file_id is null or ({new}) > ({stored})",
         )
-        return commit_history_changes(warehouse, changes)
+        return commit_history_changes(warehouse, changes, run)
 
     def reject() -> int:
         return quarantine(warehouse, REJECTED_FEED_LINES, rejected_lines(inspected), "file_id", "line_no")

@@ -1,16 +1,29 @@
 """Starting a stream whose batches update a warehouse."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ratemill.schemas import TableSpec
+from ratemill.session import changed_settings
 from ratemill.sources import files
+from ratemill.sources.discovery import file_stream, trigger
 from ratemill.sources.scratch import scratch_scope
 from ratemill.sources.warehouse import Warehouse
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise every state partition reserves megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -23,14 +36,16 @@ class Batch:
 
 def read_arrivals(spark: SparkSession, inbox: str, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files that appear at a path or anywhere under it. It need not exist yet."""
-    reader = spark.readStream.schema(spec.columns).option("recursiveFileLookup", True)
-    # The default of a week would skip a file that is moved in long after it was written.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = file_stream(spark).schema(spec.columns).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(files.as_stream_source(inbox))
 
 
+def stream_folder(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.root}/_streams/{name}"
+
+
 def start_stream(
     warehouse: Warehouse, name: str, arrivals: DataFrame, apply: Callable[[Batch], object], every: str | None = None
 ) -> StreamingQuery:
@@ -38,12 +53,48 @@ def start_stream(
 
     The stream stops once it has caught up, unless `every` gives an interval such as "5 minutes".
     """
-    progress = f"{warehouse.root}/_streams/{name}"
+    progress = stream_folder(warehouse, name)
 
     def apply_batch(rows: DataFrame, number: int) -> None:
         stream_id = files.read_json(warehouse.spark, f"{progress}/metadata")["id"]
         with scratch_scope():
             apply(Batch(rows, number, f"{stream_id}-{number}"))
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return arrivals.writeStream.foreachBatch(apply_batch).trigger(**trigger).start(checkpointLocation=progress)
+    writer = arrivals.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(**trigger(every))
+    with changed_settings(warehouse.spark, STATE_ON_DISK):
+        return writer.start(checkpointLocation=progress)
+
+
+class Chain:
+    """Streams of which each reads what the one before writes. It is awaited and stopped like a single stream.
+
+    With an interval in `every` they run side by side. Without, each catches up before the next is started.
+    """
+
+    def __init__(self, starts: Sequence[Callable[[], StreamingQuery]], every: str | None):
+        self.queries: list[StreamingQuery] = []
+        try:
+            for start in starts:
+                if self.queries and not every:
+                    self.queries.pop().awaitTermination()
+                self.queries.append(start())
+        except BaseException:
+            self.stop()
+            raise
+
+    def processAllAvailable(self) -> None:
+        """Wait until all input so far has passed through every stream."""
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def awaitTermination(self) -> None:
+        """Wait until a stream ends or fails, and stop the others."""
+        try:
+            while not any(query.awaitTermination(1) for query in self.queries):
+                continue
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()

@@ -15,6 +15,7 @@ LIVE_TARIFFS = TableSpec(
     f"currency string, asof_date date, tariff_rate {SOURCE_RATE}, tariff_rate_window_days int, "
     f"nb_points_{STANDARD_POLICY.longest}d bigint",
     lineage=f"points array<struct<at: date, rate: {SOURCE_RATE}, rate_daily_id: bigint>>",
+    bucketed_by="currency",
 )
 
 

@@ -1,6 +1,7 @@
 """Real files: downloading them, and reading them with their quotes, line ends and faults."""
 
 import io
+import os
 from datetime import date
 from decimal import Decimal
 from http.client import HTTPResponse, IncompleteRead
@@ -13,10 +14,11 @@ from ratemill import Period
 from ratemill.plans import setup
 from ratemill.plans.downloads import DOWNLOAD_LOG, download
 from ratemill.schemas import CURRENCY_CODES, RATE_SERIES, SERIES_CATALOG
+from ratemill.session import changed_settings
 from ratemill.sources import text, transfer
 from ratemill.sources.download import series_requests
 from ratemill.sources.feed import good_lines
-from ratemill.sources.landing import pack_new_files, read_landing
+from ratemill.sources.landing import gather_landing, pack_new_files, read_landing
 from tests import builders as build
 from tests.builders import FEED_HEADER, FRIDAY, ago, codelist, feed_line, frame, key_of, series, values
 
@@ -56,6 +58,24 @@ def test_a_file_that_lands_again_after_packing_is_a_newer_file(spark, tmp_path):
     assert values(read_landing(spark, str(tmp_path)).lines, "file_id", "line") == [(1, "first"), (2, "second")]
 
 
+def test_packing_goes_on_from_its_checkpoint_and_sees_empty_old_and_mended_files(spark, tmp_path):
+    def land(name: str, content: str, day: int) -> None:
+        (tmp_path / name).write_text(content)
+        os.utime(tmp_path / name, (day * 86_400, day * 86_400))
+
+    with changed_settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
+        land("data_AAA_to_eur_daily_26022026.csv", "first", 20_000)
+        assert pack_new_files(spark, str(tmp_path)) == 1
+        land("data_A+B 50%_to_eur_daily_26022026.csv", "", 10_000)
+        assert pack_new_files(spark, str(tmp_path)) == 1
+        land("data_AAA_to_eur_daily_26022026.csv", "mended", 20_001)
+        land("data_CCC_to_eur_daily_27022026.csv", "new", 20_002)
+        assert [pack_new_files(spark, str(tmp_path)) for _ in range(2)] == [2, 0]
+    landing = gather_landing(spark, str(tmp_path))
+    assert values(landing.files.where("file_id = 2"), "series_key") == [key_of("A+B 50%")]
+    assert values(landing.lines, "file_id", "line") == [(1, "first"), (3, "mended"), (4, "new")]
+
+
 def test_strict_reading_fails_on_a_bad_line_even_when_only_counting(spark):
     good = build.landed_file(1, "AAA", FRIDAY, [feed_line("AAA", FRIDAY, None)])
     # A deliberately corrupted line, made up for the test.

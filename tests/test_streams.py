@@ -3,15 +3,18 @@
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ratemill import Warehouse
 from ratemill.operators.source_rates import series_tariff_rates
 from ratemill.plans.reloads import REJECTED_FEED_LINES, REJECTED_FILES
 from ratemill.plans.restart_drill import Stopped, stop_at
+from ratemill.plans.writing import concurrently
 from ratemill.schemas import CURRENCIES, LANDING_FILES, LANDING_LINES, OBSERVATIONS, RATE_HISTORY, RATE_SERIES
 from ratemill.streaming import files, lines, tariffs
 from ratemill.streaming.runner import read_arrivals
@@ -49,7 +52,9 @@ def deliver(spark, warehouse, tmp_path):
         if stop_after:
             with pytest.raises(StreamingQueryException, match="Stopped"):
                 start(replace(warehouse, listener=stop_at("committed", stop_after)), arrivals, *args).awaitTermination()
-        start(warehouse, arrivals, *args).awaitTermination()
+        stream = start(warehouse, arrivals, *args)
+        stream.awaitTermination()
+        return stream
 
     return run_stream
 
@@ -77,6 +82,57 @@ def test_batches_after_the_first_read_only_the_partitions_of_their_series(wareho
     assert warehouse.table(OBSERVATIONS).read(partitions=[needed]).where("source_file_id = 2").count() == 2
 
 
+def test_the_state_store_keeps_a_repeated_or_replayed_file_from_loading_again(warehouse, folder, deliver):
+    commits = []
+    warehouse.followers.append(commits.append)
+    deliver(files.stream_ingest, LANDING_FILES, [NEW], folder, stop_after="observations")
+    chain = deliver(files.stream_ingest, LANDING_FILES, [NEW], folder)
+    assert commits.count("observations") == 1
+    (state,) = chain.queries[-1].lastProgress.stateOperators
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+
+
+def test_a_one_file_batch_writes_about_as_much_into_a_table_ten_times_as_large(spark, tmp_path):
+    file = landed_file(1, "C7", ago(0), [feed_line("C7", ago(age), 2) for age in range(100)])
+    build.write_dataset(tmp_path, LANDING_FILES, [file])
+    build.write_dataset(tmp_path, LANDING_LINES, lines_of([file]))
+
+    def bytes_written(n_series: int) -> int:
+        warehouse, rates = Warehouse(spark, str(tmp_path / str(n_series)), bucket_bytes=80_000), tables[n_series]
+        warehouse.stage(RATE_SERIES, rates.dropDuplicates(["currency"])).overwrite()
+        warehouse.stage(OBSERVATIONS, rates).overwrite()
+        before = build.stored_files(warehouse)
+        arrivals = read_arrivals(spark, str(tmp_path / "landing_files.parquet"), LANDING_FILES)
+        files.stream_ingest(warehouse, arrivals, str(tmp_path)).awaitTermination()
+        assert warehouse.read(OBSERVATIONS).where("source_file_id = 1").count() == 100
+        return sum(size for path, size in build.stored_files(warehouse).items() if path not in before)
+
+    tables = {n_series: build.many_rates(n_series, 100) for n_series in (500, 5000)}
+    small, large = concurrently(spark, *(partial(bytes_written, n_series) for n_series in tables))
+    assert large < 1.5 * small
+
+
+def test_a_running_chain_takes_loose_files_to_published_rates(warehouse, tmp_path, run):
+    def land(file: dict) -> None:
+        (inbox / ".draft").write_text("\r\n".join(file["lines"]))
+        (inbox / ".draft").rename(inbox / file["file_name"])
+        chain.processAllAvailable()
+
+    inbox = tmp_path / "landing"
+    inbox.mkdir()
+    store(warehouse, RATE_SERIES, [build.series("AAA")])
+    store(warehouse, CURRENCIES, [build.currency(1, "AAA")])
+    chain = files.stream_downloads(warehouse, str(inbox), lambda: run, every="200 milliseconds")
+    try:
+        land(NEW)
+        assert values(warehouse.read(CURRENCIES), "spot_rate") == [2]
+        land(UNSOUND | {"lines": []})
+        assert warehouse.table(OBSERVATIONS).is_empty()
+    finally:
+        chain.stop()
+    assert not any(query.isActive for query in chain.queries)
+
+
 def test_each_batch_is_published_only_if_it_audits_clean(warehouse, folder, deliver, run):
     deliver(files.stream_publish_rates, LANDING_FILES, [OLD], folder, lambda: run, stop_after="rate_history")
     deliver(files.stream_publish_rates, LANDING_FILES, [NEW], folder, lambda: run)
