@@ -27,8 +27,13 @@ def _business_points(history: DataFrame) -> DataFrame:
 def currency_last_rate(currencies: DataFrame, history: DataFrame) -> DataFrame:
     """The last positive rate of each tracked currency that has one."""
     anchors = latest_points(_business_points(history), ["currency_id"])
-    last_rates = anchors.withColumnsRenamed({"asof_date": "last_rate_date", "last_known_rate": "last_rate_value"})
-    return tracked_currencies(currencies).join(last_rates, "currency_id")
+    return last_rates_only(tracked_currencies(currencies).join(anchors, "currency_id"))
+
+
+def last_rates_only(anchored: DataFrame) -> DataFrame:
+    """Of the currencies' tariffs or anchors, just the last rates."""
+    last_rate = ["asof_date as last_rate_date", "last_known_rate as last_rate_value"]
+    return anchored.selectExpr("currency_id", "currency", *last_rate)
 
 
 def sync_watermark(currencies: DataFrame, history: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ratemill.context import FIRST_RATE_DATE
 from ratemill.functions.dates import month_ends
 from ratemill.operators.as_of import values_as_of
+from ratemill.operators.relational import last_per_group
 from ratemill.operators.source_rates import current_series_tariffs, source_points
 from ratemill.operators.tariffs import STANDARD_POLICY, TariffPolicy, monthly_tariffs, tariffs_as_of
 from ratemill.operators.timelines import Timeline
@@ -23,6 +24,12 @@ def current_snapshot(observations: DataFrame, asof: date, policy: TariffPolicy =
     return labelled.select(*SNAPSHOT_COLUMNS)
 
 
+def latest_stored_tariffs(snapshots: DataFrame) -> DataFrame:
+    """The price list in force: each series' most recent snapshot as stored, however old it is and whatever its rate."""
+    latest = last_per_group(snapshots, ["series_key"], ["asof_date", "rate_tariff_monthly_id"])
+    return latest.select("series_key", "currency", "asof_date", "tariff_rate", "tariff_rate_window_days")
+
+
 def snapshots_due(snapshots: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     """Per `run_date`, `snapshot_due` is 1 if there is no snapshot at all or it is a month end without one."""
     verdicts = ", ".join(

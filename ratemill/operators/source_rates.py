@@ -3,26 +3,26 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from ratemill.context import Period
 from ratemill.functions.dates import day_bucket
 from ratemill.functions.decimals import truncated_mean
 from ratemill.functions.validity import RateRule
-from ratemill.operators.relational import literal_rows, may_be_among
+from ratemill.operators.relational import literal_rows, passes_bloom_filter
 from ratemill.operators.selection import active_series
 from ratemill.operators.tariffs import (
     STANDARD_POLICY,
     TARIFF_COLUMNS,
     TariffPolicy,
     latest_tariffs,
-    latest_window,
     price_windows,
     rolling_tariffs,
     stable_rates_only,
-    trailing_points,
 )
 from ratemill.schemas import SOURCE_SCALE
+from ratemill.sources.scratch import materialize_apart
 
 SERIES = ["currency", "series_key"]
 
@@ -49,24 +49,48 @@ def lookup_last_rate_dates(observations: DataFrame, keys: str | Sequence[str] |
     return keys.select("series_key").dropna().distinct().join(last_rate_dates(observations), "series_key", "left")
 
 
+def series_facts(observations: DataFrame, keys: Sequence[str] = tuple(SERIES)) -> DataFrame:
+    """Per series, in one pass: volume and coverage, the `latest` published rate, and the anchor `asof_date`.
+
+    Spark computes only those that are asked for.
+    """
+    published = F.when(RateRule.PUBLISHED.holds, F.struct("time_period", "rate_daily_id", "obs_value"))
+    return observations.groupBy(*keys).agg(
+        F.count("*").alias("daily_row_count"),
+        F.min("time_period").alias("start_time_period"),
+        F.max("time_period").alias("last_time_period"),
+        F.max(published).alias("latest"),
+        F.max(F.when(RateRule.PRESENT.holds, F.col("time_period"))).alias("asof_date"),
+    )
+
+
+def facts_per_key(facts: DataFrame) -> DataFrame:
+    """The `series_facts` of each `series_key`, whichever currencies its rows have."""
+    latest = (F.max(name).alias(name) for name in ("last_time_period", "latest", "asof_date"))
+    return facts.groupBy("series_key").agg(
+        F.sum("daily_row_count").alias("daily_row_count"),
+        F.min("start_time_period").alias("start_time_period"),
+        *latest,
+    )
+
+
 def series_last_rate(series: DataFrame, observations: DataFrame) -> DataFrame:
     """Each active series' last published rate, null if it has none."""
-    latest = (
-        observations.where(RateRule.PUBLISHED.holds)
-        .groupBy("series_key")
-        .agg(F.expr("max(struct(time_period, rate_daily_id, obs_value)) as latest"))
-        .selectExpr("series_key", "latest.time_period as last_rate_date", "latest.obs_value as last_rate_value")
-    )
-    return active_series(series).join(latest, "series_key", "left")
+    return last_rates_from_facts(series, series_facts(observations.where(RateRule.PUBLISHED.holds), ["series_key"]))
+
+
+def last_rates_from_facts(series: DataFrame, per_key: DataFrame) -> DataFrame:
+    latest = ["latest.time_period as last_rate_date", "latest.obs_value as last_rate_value"]
+    return active_series(series).join(per_key.selectExpr("series_key", *latest), "series_key", "left")
 
 
 def series_summary(series: DataFrame, observations: DataFrame, today: date) -> DataFrame:
     """Volume, coverage and staleness of every configured series. The figures are null without data."""
-    coverage = observations.groupBy("series_key").agg(
-        F.count("*").alias("daily_row_count"),
-        F.min("time_period").alias("start_time_period"),
-        F.max("time_period").alias("last_time_period"),
-    )
+    return summary_from_facts(series, series_facts(observations, ["series_key"]), today)
+
+
+def summary_from_facts(series: DataFrame, per_key: DataFrame, today: date) -> DataFrame:
+    coverage = per_key.select("series_key", "daily_row_count", "start_time_period", "last_time_period")
     return series.join(coverage, "series_key", "left").selectExpr(
         *series.columns,
         *coverage.columns[1:],
@@ -93,9 +117,24 @@ def series_tariff_rates(observations: DataFrame, policy: TariffPolicy = STANDARD
 
     Windows take the currency's rates under any key, so a series that was renamed keeps its past.
     """
-    last_rate = F.max_by("rate", "at").alias("last_known_rate")
-    priced = price_windows(_series_windows(observations, policy.longest), [*SERIES, "asof_date"], policy, [last_rate])
-    return priced.select(*SERIES, "asof_date", *TARIFF_COLUMNS, "last_known_rate", *policy.stable_columns)
+    return _price_series(_series_windows(observations, policy.longest), policy)
+
+
+def tariffs_from_facts(
+    observations: DataFrame, facts: DataFrame, today: date, policy: TariffPolicy = STANDARD_POLICY
+) -> DataFrame:
+    """The `series_tariff_rates` in one scan, given the anchors in stored `series_facts`.
+
+    The scan passes on the rates that are recent as of `today`, and older ones only if a Bloom filter puts them near
+    the anchor of a series that has ended.
+    """
+    days, anchors = policy.longest, facts.select(*SERIES, "asof_date").dropna(subset=["asof_date"])
+    live = Period.since_days_before(today, days)
+    stretches = anchors.withColumn("stretch", F.explode(_stretches("asof_date", days)))
+    ended = stretches.where(~live.has_day("asof_date"))
+    is_near = passes_bloom_filter(ended, ["currency", "stretch"], ended.count())
+    points = _dated_points(observations, days).where(Period.since_days_before(live.start, days).has_day("at") | is_near)
+    return _price_series(_in_windows(points, stretches, days), policy)
 
 
 def current_series_tariffs(observations: DataFrame, policy: TariffPolicy = STANDARD_POLICY) -> DataFrame:
@@ -107,19 +146,60 @@ def current_series_tariffs(observations: DataFrame, policy: TariffPolicy = STAND
 def _series_windows(observations: DataFrame, days: int) -> DataFrame:
     """Each series' anchor with every point of its currency in the `days` up to it. Older points are never shuffled.
 
-    A currency's current key takes its latest points. Only former keys need a join, and a bitmap of the stretches that
-    their windows touch keeps the other points out of it.
+    One full scan keeps each series' latest dates, which hold every anchor and the whole window of a currency's current
+    key. A second reads only the dates that the windows of former keys span. Their anchors are stored apart, so Spark
+    either broadcasts them to that scan or gives it a runtime Bloom filter of their currencies.
     """
-    points = source_points(observations).dropna(subset=["currency", "at"])
-    latest = F.max("asof_date").over(Window.partitionBy("currency"))
-    anchors = points.groupBy(*SERIES).agg(F.max("at").alias("asof_date"))
-    former = anchors.withColumn("_latest", latest).where("asof_date < _latest").drop("_latest")
-    stretch = day_bucket("asof_date", days)
-    touched = former.select("currency", F.explode(F.array(stretch - 1, stretch)).alias("_stretch"))
-    near = may_be_among(points.withColumn("_stretch", day_bucket("at", days)), touched, touched.columns)
-    of_former = trailing_points(former, near.drop("_stretch"), ["currency"], days).where("asof_date is not null")
-    of_current = latest_window(points, ["currency"], days, carry=["series_key"]).drop("last_known_rate")
-    return of_current.unionByName(of_former)
+    points = _dated_points(observations, days)
+    in_series = Window.partitionBy(*SERIES).orderBy(F.desc("at"))
+    in_currency = Window.partitionBy("currency").orderBy(F.desc("at"), F.desc("series_key"))
+    ranks = {"date_no": F.dense_rank().over(in_series), "row_no": F.row_number().over(in_series)}
+    newest = F.first(F.struct("series_key", "at")).over(in_currency.rowsBetween(Window.unboundedPreceding, 0))
+    recent = points.drop("stretch").withColumns(ranks).where(f"date_no <= {days}").withColumn("newest", newest)
+
+    # A point may lie in its currency's current window, and may be a former key's anchor in two stretches.
+    as_point = f"if(at > newest.at - {days}, array(null), array())"
+    as_anchor = F.when(F.expr("row_no = 1 and series_key is distinct from newest.series_key"), _stretches("at", days))
+    roles = recent.withColumn("stretch", F.explode(F.concat(F.expr(as_point), F.ifnull(as_anchor, F.array()))))
+    anchored = roles.selectExpr(
+        "currency",
+        "stretch is not null as is_former",
+        "if(stretch is null, newest.series_key, series_key) as series_key",
+        "if(stretch is null, newest.at, at) as asof_date",
+        "stretch",
+        "at",
+        "rate",
+    )
+    ends = Observation()
+    span = (F.expr(f"string({end}(if(is_former, at, null))) as {end}") for end in ("min", "max"))
+    former, current = materialize_apart(anchored.observe(ends, *span), "is_former")
+    windows, anchors = current.drop("stretch"), Period.parse(ends.get["min"], ends.get["max"])
+    if anchors.start:
+        spanned = Period(Period.since_days_before(anchors.start, days - 1).start, anchors.end)
+        windows = windows.unionByName(_in_windows(points.where(spanned.has_day("at")), former, days))
+    return windows
+
+
+def _dated_points(observations: DataFrame, days: int) -> DataFrame:
+    """The points with the `stretch` of `days` calendar days that each falls in."""
+    return source_points(observations).dropna(subset=["currency", "at"]).withColumn("stretch", day_bucket("at", days))
+
+
+def _stretches(anchor: str, days: int) -> Column:
+    """The two stretches that a window of `days` can touch."""
+    return F.array(day_bucket(anchor, days) - 1, day_bucket(anchor, days))
+
+
+def _in_windows(points: DataFrame, stretches: DataFrame, days: int) -> DataFrame:
+    """Each anchor with the points of its window. Matching on stretches keeps it from meeting its currency's others."""
+    near = points.drop("series_key").join(stretches.select(*SERIES, "asof_date", "stretch"), ["currency", "stretch"])
+    return near.where(f"stretch >= 0 and at between asof_date - {days - 1} and asof_date").drop("stretch")
+
+
+def _price_series(windows: DataFrame, policy: TariffPolicy) -> DataFrame:
+    last_rate = F.max_by("rate", "at").alias("last_known_rate")
+    priced = price_windows(windows, [*SERIES, "asof_date"], policy, [last_rate])
+    return priced.select(*SERIES, "asof_date", *TARIFF_COLUMNS, "last_known_rate", *policy.stable_columns)
 
 
 def series_stable_rates(observations: DataFrame, policy: TariffPolicy = STANDARD_POLICY) -> DataFrame:

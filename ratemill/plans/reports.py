@@ -3,7 +3,7 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ratemill.context import Period
@@ -13,12 +13,12 @@ from ratemill.operators.relational import union_all
 from ratemill.operators.tariffs import stable_rates_only
 from ratemill.plans.history import audited_tables
 from ratemill.plans.journal import Outcome, report
-from ratemill.plans.writing import write_reports
+from ratemill.plans.writing import concurrently, write_reports
 from ratemill.profiling import columns, records
 from ratemill.profiling.column_types import detect_datetimes
 from ratemill.profiling.csv_files import CsvFiles
 from ratemill.schemas import CURRENCIES, OBSERVATIONS, RATE_HISTORY, RATE_SERIES
-from ratemill.sources.scratch import materialize
+from ratemill.sources.scratch import materialize, scratch_scope
 from ratemill.sources.warehouse import Warehouse
 
 LOOKBACK_YEARS = 5
@@ -29,23 +29,42 @@ FORECASTS = "forecasts"
 
 
 def quality_report(warehouse: Warehouse, today: date, lookback_years: int = LOOKBACK_YEARS) -> Outcome:
-    """Write the post-load checks as `quality_*` tables. Anomalies give a warning and never an error."""
+    """Write the post-load checks as `quality_*` tables. Anomalies give a warning and never an error.
+
+    The observations are scanned three times: for the facts of each series, for the tariffs' windows and for the audit.
+    """
+    with scratch_scope():
+        total, _ = concurrently(
+            warehouse.spark,
+            lambda: _report_anomalies(warehouse, Period.years_up_to(today, lookback_years)),
+            lambda: _report_rates(warehouse, today),
+        )
+    verdict, level = ("WARNING", logging.WARNING) if total else ("OK", logging.INFO)
+    overall = {"total_anomalies": F.lit(total).cast("bigint"), "verdict": F.lit(verdict)}
+    warehouse.stage(QUALITY_SCORECARD, _findings_per_currency(warehouse).withColumns(overall)).overwrite()
+    return report("quality_report", verdict, level, total_anomalies=total)
+
+
+def _report_rates(warehouse: Warehouse, today: date) -> None:
     series, observations = warehouse.read(RATE_SERIES), warehouse.read(OBSERVATIONS)
-    currencies, history = warehouse.read(CURRENCIES), warehouse.read(RATE_HISTORY)
-    period = Period.years_up_to(today, lookback_years)
-    audited = audit.audit_history(*audited_tables(warehouse, period), period)
-    write_reports(
-        warehouse,
-        {
-            "quality_series_summary": lambda: source_rates.series_summary(series, observations, today),
-            "quality_source_last_rates": lambda: source_rates.series_last_rate(series, observations),
-            "quality_source_tariffs": lambda: source_rates.series_tariff_rates(observations),
-            "quality_business_last_rates": lambda: business_rates.currency_last_rate(currencies, history),
-            "quality_business_tariffs": lambda: business_rates.currency_tariff_rates(currencies, history),
-            "quality_anomalies": lambda: audit.anomalies(audited),
-        },
-    )
-    anomalies = warehouse.read("quality_anomalies")
+
+    def report_source() -> None:
+        facts = materialize(source_rates.series_facts(observations))
+        per_key = source_rates.facts_per_key(facts)
+        write_reports(
+            warehouse,
+            {
+                "quality_series_summary": lambda: source_rates.summary_from_facts(series, per_key, today),
+                "quality_source_last_rates": lambda: source_rates.last_rates_from_facts(series, per_key),
+                "quality_source_tariffs": lambda: source_rates.tariffs_from_facts(observations, facts, today),
+            },
+        )
+
+    def report_business() -> None:
+        tariffs = business_rates.currency_tariff_rates(warehouse.read(CURRENCIES), warehouse.read(RATE_HISTORY))
+        warehouse.stage("quality_business_tariffs", tariffs).overwrite()
+
+    concurrently(warehouse.spark, report_source, report_business)
     source_last = warehouse.read("quality_source_last_rates")
     source_tariffs = warehouse.read("quality_source_tariffs")
     business_tariffs = warehouse.read("quality_business_tariffs")
@@ -54,16 +73,25 @@ def quality_report(warehouse: Warehouse, today: date, lookback_years: int = LOOK
         {
             "quality_source_stable_rates": lambda: stable_rates_only(source_tariffs),
             "quality_business_stable_rates": lambda: stable_rates_only(business_tariffs),
+            "quality_business_last_rates": lambda: business_rates.last_rates_only(business_tariffs),
             "quality_layer_comparison": lambda: audit.compare_layers(source_last, source_tariffs, business_tariffs),
+        },
+    )
+
+
+def _report_anomalies(warehouse: Warehouse, period: Period) -> int:
+    """Write a period's anomalies and their summaries, and return their number."""
+    totals, found = Observation(), audit.anomalies(audit.audit_history(*audited_tables(warehouse, period), period))
+    warehouse.stage("quality_anomalies", found.observe(totals, F.count("*").alias("anomalies"))).overwrite()
+    anomalies = warehouse.read("quality_anomalies")
+    write_reports(
+        warehouse,
+        {
             "quality_anomaly_summary": lambda: audit.anomaly_summary(anomalies),
             "quality_recent_anomalies": lambda: audit.recent_anomalies(anomalies),
         },
     )
-    total = anomalies.count()
-    verdict, level = ("WARNING", logging.WARNING) if total else ("OK", logging.INFO)
-    overall = {"total_anomalies": F.lit(total).cast("bigint"), "verdict": F.lit(verdict)}
-    warehouse.stage(QUALITY_SCORECARD, _findings_per_currency(warehouse).withColumns(overall)).overwrite()
-    return report("quality_report", verdict, level, total_anomalies=total)
+    return totals.get["anomalies"]
 
 
 def _findings_per_currency(warehouse: Warehouse) -> DataFrame:

@@ -4,7 +4,6 @@ import re
 from datetime import date
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from ratemill.operators.snapshots import month_end_snapshots
 from ratemill.queries.index import QUERIES
@@ -17,8 +16,8 @@ from tests.comparing import data_folder
 def plan_of(spark, settings, capsys):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"})
 
-    def explain(name: str, **options) -> str:
-        QUERIES[name](spark, data_folder("sf0.001"), **options).explain()
+    def explain(name: str, scale: str = "sf0.001", **options) -> str:
+        QUERIES[name](spark, data_folder(scale), **options).explain()
         return capsys.readouterr().out
 
     return explain
@@ -46,11 +45,38 @@ def test_no_step_needs_one_task_a_broadcast_or_python(plan_of, name):
     assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
 
 
-def test_tariffs_read_four_columns_at_most(plan_of):
-    read = set(re.findall(r"(\w+):", " ".join(re.findall("ReadSchema: (.*)", plan_of("series_tariff_rates")))))
+def scans_of(table: str, plans: list[str]) -> list[str]:
+    return re.findall(rf"FileScan.*/(?:{table})\b.*", "\n".join(plans))
+
+
+def test_tariffs_read_four_columns_in_one_full_scan_and_one_of_some_dates(spark, plan_of, executed):
+    executed.append(plan_of("series_tariff_rates", "sf0.01"))
+    scans = scans_of("observations", executed)
+    assert ["GreaterThanOrEqual(time_period" in scan and "LessThanOrEqual(" in scan for scan in scans] == [False, True]
+    read = {name for scan in scans for name in re.findall(r"(\w+):", scan.partition("ReadSchema: ")[2])}
     assert read == {"series_key", "currency", "time_period", "obs_value"}
 
 
+def test_a_large_second_scan_gets_a_runtime_bloom_filter_of_the_former_keys(plan_of, settings):
+    settings({"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"})
+    plan = plan_of("series_tariff_rates", "sf0.01")
+    assert re.search(r"Filter .*obs_value.*might_contain\(.*xxhash64\(currency", plan)
+
+
+@pytest.mark.parametrize(
+    ("name", "of_observations", "of_history"), [("quality_report_job", 3, 2), ("register_sql_views", 6, 2)]
+)
+def test_reports_and_views_share_their_scans(plan_of, executed, name, of_observations, of_history):
+    executed.append(plan_of(name, "sf0.01"))
+    assert len(scans_of("observations", executed)) == of_observations
+    assert len(scans_of("rate_history", executed)) == of_history
+
+
+def test_the_business_job_joins_the_layers_once_to_sync_and_once_at_the_gate(plan_of, executed):
+    executed.append(plan_of("business_sync_job"))
+    assert len(scans_of("observations", executed)) == "".join(executed).count("FullOuter") == 2
+
+
 def test_the_audits_period_reaches_both_scans(plan_of):
     plan = plan_of("audit_history")
     assert "GreaterThanOrEqual(time_period,2021-02-28)" in plan
@@ -100,12 +126,13 @@ def test_previews_shuffle_only_the_first_copies_of_a_record(plan_of):
     assert len(re.findall(r"Exchange hashpartitioning\(.*cells", plan)) == 1
 
 
-def test_tariffs_cut_old_rates_before_any_shuffle(plan_of):
-    business, source = plan_of("currency_tariff_rates"), plan_of("series_tariff_rates")
-    assert all(re.search(r"WindowGroupLimit .* 91, Partial", plan) for plan in (business, source))
+def test_tariffs_cut_old_rates_before_any_shuffle(plan_of, executed):
+    business = plan_of("currency_tariff_rates")
+    assert re.search(r"WindowGroupLimit .* 91, Partial", business)
     assert len(re.findall("FileScan.*rate_history", business)) == 1
-    # The only rates that enter a join, those for former keys, are screened right at their scan.
-    assert re.search(r"Filter .*Subquery.*xxhash64", source)
+    plan_of("series_tariff_rates")
+    (stored,) = executed
+    assert re.search(r"WindowGroupLimit .*series_key.* 90, Partial", stored)
     assert len(re.findall("FileScan.*(?:observations|rate_history)", plan_of("compare_layers"))) == 3
 
 
@@ -121,16 +148,9 @@ def test_a_key_patterns_fixed_start_reaches_the_scan(plan_of, pattern, pushed):
     assert pushed in plan_of("select_series_observations", pattern=pattern)
 
 
-def test_a_reload_parses_once_and_reads_only_what_its_series_concerns(plan_of, monkeypatch):
-    write = DataFrameWriter.parquet
-
-    def explain_and_write(writer: DataFrameWriter, path: str) -> None:
-        writer._df.explain()
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
-    *written, _ = plan_of("reload_single_series").split("== Physical Plan ==")
-    plans = "".join(written)
+def test_a_reload_parses_once_and_reads_only_what_its_series_concerns(plan_of, executed):
+    plan_of("reload_single_series")
+    plans = "".join(executed)
     assert plans.count("from_csv(") == 1
     assert re.search(r"FileScan.*landing_lines.*GreaterThanOrEqual\(file_id", plans)
     assert re.search(r"FileScan.*observations.*GreaterThanOrEqual\(currency,.*GreaterThanOrEqual\(time_period", plans)
