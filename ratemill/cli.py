@@ -10,21 +10,25 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from ratemill.context import FIRST_RATE_DATE, Period, Run
+from ratemill.operators.snapshots import latest_stored_tariffs
 from ratemill.operators.source_rates import lookup_last_rate_dates
 from ratemill.plans import daily, diagnostics, history, onboarding, publishing, reloads, reports, setup, snapshots
+from ratemill.plans.cycle import RELOAD_STATES, reload_cycle
 from ratemill.plans.downloads import download_or_fail
 from ratemill.plans.journal import log
-from ratemill.plans.sql_views import register_views
+from ratemill.plans.sql_views import RELATIONS, RateViews
 from ratemill.profiling.csv_files import CsvFiles
 from ratemill.profiling.typed_files import typed_duplicates, typed_records
 from ratemill.queries.index import QUERIES
-from ratemill.schemas import CURRENCIES, OBSERVATIONS, RATE_HISTORY, RATE_SERIES, SETUP_REQUESTS, STORED_TABLES
+from ratemill.schemas import OBSERVATIONS, RATE_SERIES, SETUP_REQUESTS, STORED_TABLES, TARIFF_SNAPSHOTS
 from ratemill.session import build_session
 from ratemill.sources.datasets import has_dataset
 from ratemill.sources.download import series_requests
 from ratemill.sources.feed import inspect_lines, rejected_lines
 from ratemill.sources.landing import Landing, pack_new_files, read_landing
-from ratemill.sources.warehouse import DEFAULT_BUCKETS, Warehouse
+from ratemill.sources.layout import BUCKET_BYTES
+from ratemill.sources.warehouse import Warehouse
+from ratemill.streaming.files import stream_downloads
 
 Arguments = argparse.Namespace
 Command = Callable[[Warehouse, Run, Arguments], object]
@@ -39,7 +43,7 @@ _ARGUMENTS = {
     "statement": {"help": "a SQL query over the stored tables and the rate views"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of the queries below"},
     "data_url": {"help": "the address that series keys are appended to"},
-    "first_missed": {**_DATE, "help": "the first date whose sync was missed"},
+    "first_missed": {**_DATE, "help": "the first date whose run was missed"},
     "--service": {"nargs": 2, "metavar": ("DATA_URL", "CODELIST_URL"), "help": "download from here first"},
     "--connections": {"type": int, "help": "how many downloads run at once; one per core by default"},
     "--adopt": {"metavar": "FOLDER", "help": "start from the <table>.parquet datasets in this folder"},
@@ -49,7 +53,9 @@ _ARGUMENTS = {
     "--per-currency": {"action": "store_true", "help": "hold back only the currencies that have anomalies"},
     "--empty-as-zero": {"action": "store_true", "help": "load empty rates as 0 instead of null"},
     "--duplicates": {"action": "store_true", "help": "give only the rows that repeat an earlier one"},
-    "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "how many partitions the observations get"},
+    "--bucket-mb": {"type": int, "default": BUCKET_BYTES >> 20, "help": "how large a table's buckets should be"},
+    "--every": {"metavar": "INTERVAL", "help": "keep running and look this often, such as '5 minutes'"},
+    "--publish": {"action": "store_true", "help": "run the business job after each load"},
     "--lookback-years": {"type": int, "default": reports.LOOKBACK_YEARS, "help": "how far back to audit"},
 }
 _COMMANDS: list[tuple[Command, Sequence[str]]] = []
@@ -65,6 +71,10 @@ def _command(*arguments: str) -> Callable[[Command], Command]:
     return register
 
 
+def _new_run(args: Arguments) -> Run:
+    return Run(**{name: value for name in ("today", "user", "run_id") if (value := getattr(args, name))})
+
+
 def _landing(warehouse: Warehouse, args: Arguments) -> Landing:
     return read_landing(warehouse.spark, args.landing, warehouse.read(RATE_SERIES), args.empty_as_zero)
 
@@ -77,10 +87,14 @@ def _period(args: Arguments) -> Period:
     return Period(args.start, args.end)
 
 
-@_command("--adopt", "--buckets")
+def _missed_dates(run: Run, args: Arguments) -> list[date]:
+    return [args.first_missed + timedelta(day) for day in range((run.today - args.first_missed).days + 1)]
+
+
+@_command("--adopt", "--bucket-mb")
 def init(warehouse: Warehouse, run: Run, args: Arguments) -> object:
     """Create the missing tables and add the starter currencies."""
-    warehouse = replace(warehouse, buckets=args.buckets)
+    warehouse = replace(warehouse, bucket_bytes=args.bucket_mb << 20)
     for spec in STORED_TABLES:
         if args.adopt and has_dataset(warehouse.spark, args.adopt, spec) and warehouse.table(spec).is_empty():
             warehouse.adopt(args.adopt, spec)
@@ -114,6 +128,14 @@ def sync(warehouse: Warehouse, run: Run, args: Arguments) -> object:
     return daily.sync_business(warehouse, run)
 
 
+@_command("landing", "--every", "--publish", "--empty-as-zero")
+def watch(warehouse: Warehouse, run: Run, args: Arguments) -> object:
+    """Load rate files as they land, going on from where the last watch stopped."""
+    clock = (lambda: _new_run(args)) if args.publish else None
+    stream_downloads(warehouse, args.landing, clock, args.every, args.empty_as_zero).awaitTermination()
+    return {"outcome": "CAUGHT_UP"}
+
+
 @_command("landing", "data_url", "--start", "--end", "--connections")
 def download(warehouse: Warehouse, run: Run, args: Arguments) -> object:
     """Fetch a file for every active series, optionally for one period only."""
@@ -161,6 +183,12 @@ def snapshot(warehouse: Warehouse, run: Run, args: Arguments) -> object:
     return snapshots.take_snapshot(warehouse, run.today, args.dry_run)
 
 
+@_command()
+def price_list(warehouse: Warehouse, run: Run, args: Arguments) -> object:
+    """Give the most recent stored tariff of every series."""
+    return latest_stored_tariffs(warehouse.read(TARIFF_SNAPSHOTS))
+
+
 @_command("--start", "--end")
 def backfill(warehouse: Warehouse, run: Run, args: Arguments) -> object:
     """Rebuild the snapshots of past month ends."""
@@ -176,8 +204,14 @@ def merge(warehouse: Warehouse, run: Run, args: Arguments) -> object:
 @_command("first_missed")
 def catch_up(warehouse: Warehouse, run: Run, args: Arguments) -> object:
     """Make up for the history syncs missed up to the run date."""
-    days = range((run.today - args.first_missed).days + 1)
-    return history.catch_up(warehouse, run, (args.first_missed + timedelta(day) for day in days))
+    return history.catch_up(warehouse, run, _missed_dates(run, args))
+
+
+@_command("landing", "first_missed")
+def cycle(warehouse: Warehouse, run: Run, args: Arguments) -> object:
+    """Make up for the reloads missed up to the run date, and give each active series' state after each."""
+    reload_cycle(warehouse, run, args.landing, _missed_dates(run, args))
+    return warehouse.read(RELOAD_STATES)
 
 
 @_command("--start", "--end", "--per-currency")
@@ -236,13 +270,17 @@ def bad_lines(warehouse: Warehouse, run: Run, args: Arguments) -> object:
     return rejected_lines(inspect_lines(read_landing(warehouse.spark, args.landing).lines))
 
 
+@_command()
+def unused_folders(warehouse: Warehouse, run: Run, args: Arguments) -> object:
+    """List the folders of replaced rows that earlier runs have left. Nothing is removed."""
+    return [folder for name in warehouse.table_names() for folder in warehouse.table(name).unused_folders()]
+
+
 @_command("statement")
 def sql(warehouse: Warehouse, run: Run, args: Arguments) -> object:
     """Query the stored tables, reports and rate views by name."""
-    for name in warehouse.table_names():
-        warehouse.read(name).createOrReplaceTempView(name)
-    register_views(*map(warehouse.read, (RATE_SERIES, OBSERVATIONS, CURRENCIES, RATE_HISTORY)), run)
-    return warehouse.spark.sql(args.statement)
+    mentioned = [name for name in (*warehouse.table_names(), *RELATIONS) if name in args.statement.lower()]
+    return RateViews(warehouse, run, mentioned).sql(args.statement)
 
 
 @_command("name", "folder")
@@ -280,7 +318,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("ready-made queries have a fixed date and user; the other commands take --today and --user")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    run = Run(**{name: value for name in ("today", "user", "run_id") if (value := getattr(args, name))})
+    run = _new_run(args)
     log.info("run id: %s", run.run_id)
 
     warehouse = Warehouse(build_session(), args.warehouse)

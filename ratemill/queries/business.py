@@ -136,7 +136,7 @@ def _after_business_job(warehouse: Warehouse) -> DataFrame:
         .groupBy("currency_id")
         .agg(*map(F.expr, history_rows.ACTION_COUNTS))
     )
-    left = history.stored_anomalies(warehouse, Period(watermark, run.today))
+    left = warehouse.read(publishing.GATE_ANOMALIES)
     return (
         warehouse.read(CURRENCIES)
         .select("currency_id", "currency", *CURRENT_RATES)

@@ -1,13 +1,14 @@
 """Trial runs of the source layer's jobs."""
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.operators.snapshots import SNAPSHOT_COLUMNS
 from ratemill.operators.source_rates import last_rate_dates, series_totals
-from ratemill.plans import daily, reloads, setup, snapshots
+from ratemill.plans import cycle, daily, reloads, setup, snapshots
 from ratemill.queries.defaults import LAST_MONTH_END, TODAY, evening_run, trial_warehouse
 from ratemill.schemas import (
     CURRENCY_CODES,
@@ -17,10 +18,13 @@ from ratemill.schemas import (
     SETUP_REQUESTS,
     TARIFF_SNAPSHOTS,
 )
+from ratemill.session import separate_session
 from ratemill.sources.datasets import read_dataset
 from ratemill.sources.landing import read_landing
+from ratemill.sources.warehouse import Warehouse
 
 _RATE = ["series_key", "currency", "time_period", "obs_value", "obs_status"]
+_LAST_FIVE_DAYS = tuple(TODAY - timedelta(days) for days in range(5))
 
 
 def load_currency_codelist(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,6 +56,15 @@ def reload_active_series(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(OBSERVATIONS).select("rate_daily_id", *_RATE, "obs_com", "title_compl", "source_file_id")
 
 
+def daily_reload_cycle(spark: SparkSession, folder: str, run_dates: Sequence[date] = _LAST_FIVE_DAYS) -> DataFrame:
+    """What the SQL views show of each active series after each day's reload, and how many rows are then on disk."""
+    warehouse = trial_warehouse(separate_session(spark), folder, RATE_SERIES)
+    # The table gets files of its own, as an adopted dataset is never freed.
+    warehouse.stage(OBSERVATIONS, read_dataset(warehouse.spark, folder, OBSERVATIONS)).overwrite()
+    cycle.reload_cycle(warehouse, evening_run(), folder, run_dates)
+    return Warehouse(spark, warehouse.root).read(cycle.RELOAD_STATES)
+
+
 def reload_single_series(
     spark: SparkSession, folder: str, series_key: str = "EXR.D.QEL.EUR.SP00.A", before: date = TODAY
 ) -> DataFrame:

@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ratemill.context import ALL_DATES, Period
-from ratemill.operators import business_rates, selection, source_rates
+from ratemill.operators import business_rates, selection, snapshots, source_rates
 from ratemill.operators.history import known_rates
 from ratemill.operators.tariffs import STANDARD_POLICY, TariffPolicy
-from ratemill.plans.sql_views import register_views
-from ratemill.queries.defaults import LAST_MONTH_END, LAST_YEAR, TODAY, evening_run
-from ratemill.schemas import CURRENCIES, OBSERVATIONS, RATE_HISTORY, RATE_SERIES, SETUP_REQUESTS
+from ratemill.plans.sql_views import RateViews
+from ratemill.queries.defaults import LAST_MONTH_END, LAST_YEAR, TODAY, evening_run, trial_warehouse
+from ratemill.schemas import CURRENCIES, OBSERVATIONS, RATE_HISTORY, RATE_SERIES, SETUP_REQUESTS, TARIFF_SNAPSHOTS
 from ratemill.sources.datasets import read_dataset, read_datasets
 
 _LAST_TWO_MONTHS = Period(date(2025, 12, 1), LAST_MONTH_END)
@@ -64,6 +64,11 @@ def series_summary(spark: SparkSession, folder: str, today: date = TODAY) -> Dat
     return source_rates.series_summary(*read_datasets(spark, folder, RATE_SERIES, OBSERVATIONS), today)
 
 
+def latest_stored_tariffs(spark: SparkSession, folder: str) -> DataFrame:
+    """The price list in force: the most recent stored tariff of every series."""
+    return snapshots.latest_stored_tariffs(read_dataset(spark, folder, TARIFF_SNAPSHOTS))
+
+
 def rolling_tariff_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The stable rates and tariff that each currency would have had on every day with a rate."""
     return source_rates.rolling_tariff_rates(read_dataset(spark, folder, OBSERVATIONS))
@@ -106,7 +111,7 @@ def currency_tariff_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def register_sql_views(spark: SparkSession, folder: str, period: Period = _LAST_TWO_MONTHS) -> DataFrame:
     """Register the rate views for SQL, and ask each of them for its control totals."""
-    register_views(*read_datasets(spark, folder, RATE_SERIES, OBSERVATIONS, CURRENCIES, RATE_HISTORY), evening_run())
+    RateViews(trial_warehouse(spark, folder, RATE_SERIES, OBSERVATIONS, CURRENCIES, RATE_HISTORY), evening_run())
     totals = (
         f"""select '{relation.partition("(")[0]}' as relation_name, count(*) as row_count,
                    count(distinct {currency}) as currency_count, cast(sum({value}) as decimal(38,12)) as value_sum

@@ -6,8 +6,8 @@ import pytest
 
 from ratemill import Period
 from ratemill.operators import audit
-from ratemill.plans.sql_views import register_views
-from ratemill.schemas import CURRENCIES, OBSERVATIONS, RATE_HISTORY, RATE_SERIES
+from ratemill.plans.sql_views import RateViews
+from ratemill.schemas import CURRENCIES, OBSERVATIONS, RATE_HISTORY
 from tests.builders import ago, at_midnight, currency, frame, history_row, observation, values
 
 PERIOD = Period(ago(6), ago(0))
@@ -58,7 +58,9 @@ def test_blockers_are_what_a_merge_leaves(layers):
     ]
 
 
-def test_the_sql_function_gives_the_same_audit(spark, layers, run):
-    register_views(frame(RATE_SERIES, []), *layers, run)
+def test_the_sql_function_gives_the_same_audit(spark, warehouse, layers, run):
+    for spec, rows in zip((OBSERVATIONS, CURRENCIES, RATE_HISTORY), layers):
+        warehouse.stage(spec, rows).overwrite()
+    RateViews(warehouse, run, ["audit_history"])
     from_sql = spark.sql("select * from audit_history(?, ?)", args=[PERIOD.start, PERIOD.end])
     assert values(from_sql) == values(audit.audit_history(*layers, PERIOD), *audit.AUDIT_COLUMNS)
