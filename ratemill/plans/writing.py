@@ -44,9 +44,9 @@ def quarantine(warehouse: Warehouse, name: str, rejects: DataFrame, *key: str) -
     return count
 
 
-def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def concurrently[T](spark: SparkSession, *actions: Callable[[], T], at_once: int | None = None) -> list[T]:
     """Submit independent Spark jobs together, so that one's small stages don't leave the cluster idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(at_once or len(actions)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 

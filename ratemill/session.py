@@ -6,6 +6,7 @@ from threading import Lock
 
 from pyspark.sql import SparkSession
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # One series or file can hold a third of a table, so splitting it is worth an extra shuffle.
@@ -23,6 +24,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With a class loader per session, every stream would compile that code anew.
     "spark.sql.artifact.isolation.enabled": "false",
+    # A task holds several copies of its Python batch outside the heap, and the default allows 64 MB for each.
+    BATCH_SETTING: str(BATCH_BYTES),
     # Capturing Python call sites triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",

@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from pathlib import Path
 
 import duckdb
@@ -47,3 +48,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
             if found != wanted and not is_close:
                 rows = [table.slice(place, 1).to_pylist() for table in (actual, expected)]
                 raise AssertionError(f"{name} differs: got {rows[0]}, expected {rows[1]}")
+
+
+def shuffles_above(scan: str, plan: str) -> int:
+    """How many exchanges the rows of a scan pass on their way up a printed plan."""
+    steps = [(re.search(r"[A-Za-z]", line).start(), line) for line in plan[: re.search(scan, plan).end()].splitlines()]
+    depth, found = steps[-1][0], 0
+    for indent, line in reversed(steps):
+        if indent < depth:
+            depth, found = indent, found + ("Exchange" in line)
+    return found
