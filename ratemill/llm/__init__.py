@@ -1,6 +1,7 @@
 """Operators that turn a raw document corpus into training data for language models.
 
-A corpus is a DataFrame with a long `doc_id` and a string `text`. Nothing else in the library needs this package.
+A corpus is a DataFrame with a long `doc_id` and a string `text`. The ready-made mix and shards also go by its `lang`
+and `source`. Nothing else in the library needs this package.
 """
 
 import sys

@@ -4,7 +4,6 @@ import argparse
 from collections.abc import Sequence
 
 from ratemill.llm import queries
-from ratemill.llm.corpus import written_whole
 from ratemill.session import build_session
 from ratemill.sources import files
 from ratemill.sources.scratch import scratch_scope
@@ -38,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark, output = build_session(), options.output.rstrip("/")
     if files.exists(spark, output):
         parser.error(f"{output} exists already")
-    with scratch_scope(), written_whole(spark, output) as draft:
+    with scratch_scope(), files.written_whole(spark, output) as draft:
         options.report(spark, options.corpus).write.parquet(draft)
 
 

@@ -1,9 +1,6 @@
 """What the corpus operators share: a document's text and identity, the caller's columns, and batched Python steps."""
 
-import posixpath
-import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from ratemill.sources import files
+from ratemill.session import BATCH_BYTES, BATCH_SETTING
 
-WHITESPACE = r"\x20\x09-\x0D"
 CHUNK_BYTES = 1 << 20
-BATCH_BYTES = 4 << 20
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BLOCK_BYTES = 8 << 20
 
 
 def table_path(folder: str, name: str) -> str:
@@ -29,14 +24,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-@contextmanager
-def written_whole(spark: SparkSession, path: str) -> Iterator[str]:
-    """A hidden path to write to. It becomes the new folder `path` only if the block ends without an error."""
-    draft = posixpath.join(posixpath.dirname(path), f"_{uuid.uuid4().hex}")
-    yield draft
-    files.rename(spark, draft, path)
-
-
 def whole_text() -> Column:
     """A document's text, with null read as empty."""
     return F.coalesce("text", F.lit(""))
@@ -47,6 +34,11 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"))
 
 
+def row_key() -> Column:
+    """Tells all rows apart, even repeated ones. It holds only once the rows are stored with it."""
+    return F.struct("doc_id", F.monotonically_increasing_id().alias("row"))
+
+
 def packed(docs: DataFrame, keep: Sequence[Column | str] = ("*",), **working: Column) -> DataFrame:
     """Put the caller's columns into one struct, `doc`, so that none can clash with the working columns."""
     return docs.select(F.struct(*keep).alias("doc"), *(column.alias(name) for name, column in working.items()))
@@ -69,14 +61,23 @@ def known_labels(labels: DataFrame, column: str) -> DataFrame:
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """From now on, send about `BATCH_BYTES` to Python at a time, unless the session has a limit of its own.
-
-    A running task holds several copies of its batch outside the heap, and Spark's default allows 64 MB for each.
-    """
+    """Give a session that `build_session` didn't make its limit on Python batches, unless it has one of its own."""
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
+def in_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Runs of whole batches of about `block_bytes`, for steps that gain from seeing much at once."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(part.nbytes for part in held) >= block_bytes:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def in_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
     """Runs of whole texts of about `chunk_bytes`, so that working memory doesn't depend on Arrow's batch size."""
     offsets = np.cumulative_sum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64, include_initial=True)
@@ -90,11 +91,7 @@ def in_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[list[
 def per_text(
     compute: Callable[[list[bytes]], Sequence | np.ndarray], result_type: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
-    """A column with one result per document, computed in tasks from chunks of UTF-8 texts.
-
-    The column is evaluated after this call returns, so `use_small_batches` stays in force for the session.
-    """
-    use_small_batches(SparkSession.active())
+    """A column with one result per document, computed in tasks from chunks of UTF-8 texts."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     @F.arrow_udf(result_type)

@@ -11,26 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ratemill.llm.corpus import whole_text, written_whole
+from ratemill.llm.corpus import whole_text
 from ratemill.llm.locators import DOCUMENT_COLUMNS, LOCATOR_TYPE, fetch, locator, stored
 from ratemill.operators.relational import salted_join
 from ratemill.schemas import TableSpec
 from ratemill.session import changed_settings
 from ratemill.sources import files
 from ratemill.sources.scratch import materialize, scratch_folder, scratch_scope
-from ratemill.streaming.runner import read_arrivals
+from ratemill.streaming.runner import STATE_ON_DISK, read_arrivals
 
 IGNORED_CHARACTERS = " \t\n\x0b\x0c\r"
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Otherwise every state partition reserves megabytes of disk, however little it holds.
-    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
-}
 _DOCUMENTS = TableSpec("documents", DOCUMENT_COLUMNS)
 _SIGHTINGS = (
     f"doc_id bigint, n_chars int, digest binary, locator {LOCATOR_TYPE}, "
@@ -90,7 +80,7 @@ class DuplicateStream:
 
         Of equal texts the longest original stays, then the smallest id. A later arrival can therefore take over.
         """
-        rows = self.sightings().withColumn("group", F.struct("first_locator", "other_content"))
+        rows = self.sightings().withColumn("group", F.struct("digest", "other_content"))
         merit = F.struct(-F.col("n_chars"), F.isnull("doc_id"), "doc_id", "locator")
         groups = rows.groupBy("group").agg(F.min(merit).alias("best"), F.count("*").alias("size")).where("size > 1")
         is_alone = F.isnull("size")
@@ -127,7 +117,7 @@ class DuplicateStream:
                     "first_locator": F.coalesce("first_locator", "locator"),
                 }
             )
-            with written_whole(self.spark, target) as draft:
+            with files.written_whole(self.spark, target) as draft:
                 checked.write.parquet(draft)
 
     def _with_other_content(self, rows: DataFrame, firsts: DataFrame) -> DataFrame:

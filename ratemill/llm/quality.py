@@ -90,17 +90,18 @@ class QualityModel:
 
         return quality(statistics() if described is None else described)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write a new JSON file with the factors, so that later crawls are scored alike and need no labels."""
-        classes = [[np.asarray(part).tolist() for part in own] for own in astuple(self)]
-        files.create_json(spark, path, {"statistics": STATISTICS, "classes": classes})
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
-        saved = files.read_json(spark, path)
-        if tuple(saved["statistics"]) != STATISTICS:
-            raise ValueError(f"{path} was learned from other statistics")
-        return cls(*(Gaussian(np.array(mean), np.array(rows), offset) for mean, rows, offset in saved["classes"]))
+def save_model(spark: SparkSession, model: QualityModel, path: str) -> None:
+    """Write a new JSON file with the factors, so that later crawls are scored alike and need no labels."""
+    classes = [[np.asarray(part).tolist() for part in own] for own in astuple(model)]
+    files.create_json(spark, path, {"statistics": STATISTICS, "classes": classes})
+
+
+def load_model(spark: SparkSession, path: str) -> QualityModel:
+    saved = files.read_json(spark, path)
+    if tuple(saved["statistics"]) != STATISTICS:
+        raise ValueError(f"{path} was learned from other statistics")
+    return QualityModel(*(Gaussian(np.array(mean), np.array(rows), offset) for mean, rows, offset in saved["classes"]))
 
 
 def fit_quality(examples: DataFrame, pooling: float = 0.25, shrinkage: float = 0.1) -> QualityModel:

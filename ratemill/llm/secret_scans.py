@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.llm.corpus import packed, per_text, unpacked, whole_text, written_whole
+from ratemill.llm.corpus import packed, per_text, unpacked, whole_text
 from ratemill.llm.locators import fetch, locator, stored
 from ratemill.operators.relational import salted_join
 from ratemill.sources import files
@@ -129,7 +129,7 @@ class SecretLedger:
             findings = per_text(lambda texts, rules=rules: scan_texts(texts, rules), _FINDINGS)
             columns = [blob_address().alias("blob"), _strings(names).alias("rules"), findings.alias("findings")]
             scanned = fetch(due.where(F.col("rules") == _strings(names)), columns)
-            with written_whole(self.spark, f"{self.folder}/{uuid.uuid4().hex}") as draft:
+            with files.written_whole(self.spark, f"{self.folder}/{uuid.uuid4().hex}") as draft:
                 scanned.drop("locator").write.parquet(draft)
 
     def _secrets(self, current: dict[str, Rule]) -> DataFrame:

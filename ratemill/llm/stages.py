@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.llm.corpus import read_table, whole_text, written_whole
+from ratemill.llm.corpus import read_table, whole_text
 from ratemill.operators.relational import union_all
 from ratemill.sources import files
 from ratemill.sources.scratch import scratch_scope
@@ -30,7 +30,7 @@ class StagedRun:
         """Run the stages that have no result yet, and return the last one's. Each frees its scratch space when done."""
         for step, (_, stage) in enumerate(self.stages, start=1):
             if not files.exists(self.spark, self._path(step)):
-                with scratch_scope(), written_whole(self.spark, self._path(step)) as draft:
+                with scratch_scope(), files.written_whole(self.spark, self._path(step)) as draft:
                     stage(self.spark, self.after(step - 1), self.corpus).write.parquet(draft)
         return self.after(len(self.stages))
 

@@ -131,7 +131,8 @@ def token_count(spark: SparkSession, vocabulary_path: str | None = None) -> Colu
 def count_tokens(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
     """Add `n_tokens` to every row, in place of a column of that name, without a shuffle.
 
-    Texts of any length are counted whole, and null and empty ones have no tokens. Other columns, repeated rows and an
-    empty corpus pass through.
+    Texts of any length are counted whole, and null and empty ones have no tokens. A pre-token takes a step for each
+    rank that it merges, so a very long one is slow: 500 KB of letters without a space take over ten seconds. Other
+    columns, repeated rows and an empty corpus pass through.
     """
     return docs.withColumn("n_tokens", token_count(docs.sparkSession, vocabulary_path))

@@ -7,8 +7,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ratemill.llm.corpus import BATCH_BYTES, BATCH_SETTING, in_chunks, per_text, use_small_batches
-from ratemill.session import changed_settings
+from ratemill.llm.corpus import in_chunks, per_text, use_small_batches
+from ratemill.session import BATCH_BYTES, BATCH_SETTING, changed_settings
 
 
 @given(st.lists(st.binary(max_size=30), max_size=20), st.integers(1, 60))

@@ -1,8 +1,15 @@
 """The command that writes a corpus report."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from ratemill.llm.__main__ import main
+from tests.comparing import data_folder
+from tests.conftest import QUICK_JVM
 from tests.llm import plain
 from tests.llm.corpora import ODD_ROWS, documents, tally
 
@@ -15,3 +22,21 @@ def test_a_report_is_written_once(spark, tmp_path):
         main(command)
     found = spark.read.parquet(str(tmp_path / "copies"))
     assert tally(found, "doc_id", "keep_id", "group_size", "kept", "text_sha256") == plain.exact_verdicts(ODD_ROWS)
+
+
+def test_all_reports_and_the_pipeline_run_where_workers_cannot_import_the_package(tmp_path):
+    script = f"""
+import sys
+from concurrent.futures import ThreadPoolExecutor
+sys.path.insert(0, {str(Path(__file__).parents[2])!r})
+import corpus_pipeline
+from ratemill import build_session
+from ratemill.llm.__main__ import REPORTS
+
+spark = build_session("local[4]", {{"spark.sql.shuffle.partitions": 2, "spark.driver.extraJavaOptions": {QUICK_JVM!r}}})
+with ThreadPoolExecutor(4) as pool:
+    reports = pool.map(lambda query: query(spark, {data_folder("sf0.001")!r}), [corpus_pipeline.run, *REPORTS])
+    assert all(report.collect() for report in reports)
+"""
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=environment, check=True, timeout=900)
