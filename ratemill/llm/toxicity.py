@@ -2,6 +2,9 @@
 
 This is the NB-weighted linear model of Wang and Manning (ACL 2012). The ratios say how much more often toxic documents
 have an n-gram than others; as feature scales, they make the penalty on telling n-grams light and on the rest heavy.
+
+A text is read in overlapping stretches of words and is as toxic as its worst one, so clean prose can't hide a toxic
+passage, and chance hits don't add up. A feature counts a hashed n-gram in the distinct words of a stretch.
 """
 
 from collections.abc import Iterator
@@ -9,146 +12,151 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ratemill.llm.corpus import in_chunks, known_labels, per_text, use_small_batches, whole_text
+from ratemill.llm.corpus import in_chunks, known_labels, per_text, ragged_ranges, whole_text
 from ratemill.sources import files
-from ratemill.sources.scratch import materialize, scratch_scope
+from ratemill.sources.scratch import materialize, materialize_with_totals, scratch_folder, scratch_scope
 
 THRESHOLD = 0.5
 GRAM_SIZES = range(3, 7)
-# A count is damped by the number of such stretches in the text, so chance hits in a long text don't add up.
-STRETCH_BYTES = 1000
+HASH_BITS = 22
+# Each stretch begins in the middle of the one before.
+STRETCH_WORDS = 60
 
 _SPACE = ord(" ")
-_FOLDED = np.array([code if chr(code).isalnum() else _SPACE for code in range(128)], np.uint32)
+_WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else _SPACE for byte in range(256))
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-_GRAM_BITS, _SCREEN_BITS = 40, 18
-_CHUNK_BYTES = 1 << 17
-
 
-def character_grams(texts: list[bytes], screen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The arrays (text number, n-gram hash, count) of the n-grams inside lowered, space-padded words.
 
-    With a `screen`, only n-grams whose leading hash bits it marks are counted.
-    """
-    padded = [f" {text.decode(errors='replace').lower()} " for text in texts]
-    ends = np.cumsum([len(text) for text in padded])
-    codes = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
-    codes = np.where(codes < len(_FOLDED), _FOLDED.take(codes, mode="clip"), codes).astype(np.uint64)
-    hashes, is_letter, is_in_word = codes * _MIXER, codes != _SPACE, np.ones(len(codes), bool)
-    found = []
-    for size in range(2, GRAM_SIZES.stop):
-        hashes = (hashes[:-1] ^ codes[size - 1 :]) * _MIXER
-        is_in_word = is_in_word[:-1] & (is_letter[size - 2 : -1] if size > 2 else True)
-        if size in GRAM_SIZES:
-            is_marked = True if screen is None else screen[(hashes >> (64 - _SCREEN_BITS)).view(np.int64)]
-            places = np.flatnonzero(is_in_word & is_marked)
-            grams = (hashes[places] >> (64 - _GRAM_BITS)).view(np.int64)
-            found.append(np.searchsorted(ends, places, "right") << _GRAM_BITS | grams)
-    keys, counts = np.unique(np.concatenate(found), return_counts=True)
-    return keys >> _GRAM_BITS, keys & ((1 << _GRAM_BITS) - 1), counts
+class Words:
+    """The lowered words of some texts, as the arrays of their `owners`, `places` and `numbers` among the `distinct`."""
+
+    def __init__(self, texts: list[bytes]):
+        spaced = [text.translate(_WORD_BYTES).decode(errors="replace").lower().strip(" ") for text in texts]
+        lists = pc.ascii_split_whitespace(pa.array(spaced, pa.large_string()))
+        coded, bounds = lists.flatten().dictionary_encode(), lists.offsets.to_numpy()
+        self.distinct, self.numbers = coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy()
+        self.owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
+        self.places = np.arange(len(self.owners)) - bounds[self.owners]
+        self.n_stretches = np.maximum((np.diff(bounds) - 1) // (STRETCH_WORDS // 2), 1)
+        self.first_stretches = np.cumsum(self.n_stretches) - self.n_stretches
+
+    def grams(self) -> tuple[np.ndarray, np.ndarray]:
+        """The arrays (word, hash) of every n-gram of each distinct word with a space on either side."""
+        codes = np.frombuffer(f" {' '.join(self.distinct)} ".encode("utf-32-le"), "<u4").astype(np.uint64)
+        hashes, is_letter, is_in_word = codes * _MIXER, codes != _SPACE, np.ones(len(codes), bool)
+        word_at, found = np.cumsum(~is_letter) - 1, []
+        for size in range(2, GRAM_SIZES.stop):
+            hashes = (hashes[:-1] ^ codes[size - 1 :]) * _MIXER
+            is_in_word = is_in_word[:-1] & (is_letter[size - 2 : -1] if size > 2 else True)
+            if size in GRAM_SIZES:
+                starts = np.flatnonzero(is_in_word)
+                found.append((word_at[starts], (hashes[starts] >> (64 - HASH_BITS)).view(np.int64)))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def in_stretches(self, is_wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The arrays (stretch, word) of the wanted distinct words of every stretch."""
+        at = np.flatnonzero(is_wanted[self.numbers])
+        owners, halves = self.owners[at], self.places[at] // (STRETCH_WORDS // 2)
+        own_stretches = np.clip([halves - 1, halves], 0, self.n_stretches[owners] - 1)
+        return _distinct_pairs(self.first_stretches[owners] + own_stretches, self.numbers[at])[:2]
+
+    def stretch_sums(self, values: np.ndarray) -> np.ndarray:
+        """Given a value for each distinct word, the sum over the distinct words of every stretch."""
+        stretches, words = self.in_stretches(values != 0)
+        return np.bincount(stretches, values[words], self.n_stretches.sum())
 
 
 @dataclass(frozen=True)
-class Features:
-    """The sorted hashes of the chosen n-grams, and their log-count ratios."""
+class ToxicityModel:
+    """The hashes of the n-grams whose learned weight isn't zero, with their log-count ratios and weights."""
 
     grams: np.ndarray
     ratios: np.ndarray
-
-    def of(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The non-zero features as arrays (text number, feature number, value)."""
-        screen = np.zeros(1 << _SCREEN_BITS, bool)
-        screen[self.grams >> (_GRAM_BITS - _SCREEN_BITS)] = True
-        owners, grams, counts = character_grams(texts, screen)
-        is_chosen = np.isin(grams, self.grams)
-        owners, counts, columns = owners[is_chosen], counts[is_chosen], np.searchsorted(self.grams, grams[is_chosen])
-        damping = 1 + np.array([len(text) for text in texts]) / STRETCH_BYTES
-        return owners, columns, self.ratios[columns] * counts / (counts + damping[owners])
-
-    def vectors(self, texts: list[bytes]) -> list[np.ndarray]:
-        owners, columns, values = self.of(texts)
-        matrix = np.zeros((len(texts), len(self.grams)), np.float32)
-        matrix[owners, columns] = values
-        return list(matrix)
-
-
-@dataclass(frozen=True)
-class ToxicityModel:
-    features: Features
     weights: np.ndarray
     intercept: float
 
     def probabilities(self, texts: list[bytes]) -> np.ndarray:
-        owners, columns, values = self.features.of(texts)
-        margins = self.intercept + np.bincount(owners, self.weights[columns] * values, len(texts))
+        words = Words(texts)
+        owners, columns = _among(self.grams, *words.grams())
+        of_word = np.bincount(owners, (self.weights * self.ratios)[columns], len(words.distinct))
+        margins = self.intercept + np.maximum.reduceat(words.stretch_sums(of_word), words.first_stretches)
         return (1 + np.tanh(margins / 2)) / 2
 
     def score(self) -> Column:
         """The probability that a document is toxic, from its text alone."""
-        return per_text(self.probabilities, "double", _CHUNK_BYTES)
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write a new JSON file, so that later crawls are judged by the same model and need no labels."""
-        numbers = {**vars(self.features), "weights": self.weights, "intercept": self.intercept}
-        files.create_json(spark, path, {name: np.asarray(own).tolist() for name, own in numbers.items()})
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
-        saved = files.read_json(spark, path)
-        features = Features(np.array(saved["grams"], np.int64), np.array(saved["ratios"]))
-        return cls(features, np.array(saved["weights"]), saved["intercept"])
+        return per_text(self.probabilities, "double")
 
 
 @dataclass(frozen=True)
 class Training:
     """At most `max_examples` labelled documents, picked by a hash of their id, are learned from.
 
-    The model has the `max_features` n-grams with the most significant ratios, and an L2 `penalty` on their weights.
+    `l1` and `l2` penalise the weights, in units of one toxic example's loss. The optimiser takes up to `max_steps`.
     """
 
     max_examples: int = 20_000
-    max_features: int = 1024
-    penalty: float = 1.0
+    l1: float = 2.0
+    l2: float = 2.0
+    max_steps: int = 40
+
+
+def save_model(spark: SparkSession, model: ToxicityModel, path: str) -> None:
+    """Write a new JSON file, so that later crawls are judged by the same model and need no labels."""
+    files.create_json(spark, path, {name: np.asarray(numbers).tolist() for name, numbers in vars(model).items()})
+
+
+def load_model(spark: SparkSession, path: str) -> ToxicityModel:
+    saved = files.read_json(spark, path)
+    arrays = np.array(saved["grams"], np.int64), np.array(saved["ratios"]), np.array(saved["weights"])
+    return ToxicityModel(*arrays, saved["intercept"])
 
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, column: str = "toxic", training: Training = Training()
 ) -> ToxicityModel:
-    """Learn from the documents that `labels` marks 0 or 1 in `column`, giving both classes the same weight.
+    """Learn from the documents that `labels` marks 0 or 1 in `column`, each by its stretch that looks most toxic.
 
-    Null and contradictory labels, and those of absent documents, are not learned from. Where there is nothing to tell
-    the classes apart, every score is the share of toxic examples, or 0 if there are no examples.
+    Null and contradictory labels, and those of absent documents, are not learned from. An id is one example however
+    many rows have it, with the last of their texts in byte order. Where there is nothing to tell the classes apart,
+    every score is the share of toxic examples, or 0 if there are no examples.
     """
     with scratch_scope():
-        present = known_labels(labels, column).join(docs.select("doc_id"), "doc_id", "left_semi")
+        present = known_labels(labels, column).join(docs.select("doc_id").distinct(), "doc_id")
         sample = materialize(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_examples))
-        texts = docs.select("doc_id", whole_text().alias("text"))
-        examples = materialize(texts.join(F.broadcast(sample), "doc_id").drop("doc_id"))
-        n_clean, n_toxic = examples.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
-        features = _telling_grams(examples, n_clean, n_toxic, training.max_features)
-        if not len(features.grams):
-            log_odds = np.log(n_toxic / n_clean) if n_toxic and n_clean else np.inf if n_toxic else -np.inf
-            return ToxicityModel(features, np.empty(0), log_odds)
-
-        vectors = array_to_vector(per_text(features.vectors, "array<float>", _CHUNK_BYTES))
-        weight = F.when(F.col("label") == 1, n_clean / n_toxic).otherwise(1.0)
+        labelled = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
+        one_per_id = labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text")).drop("doc_id")
+        examples, n = materialize_with_totals(one_per_id, "sum(1 - label) as clean", "sum(label) as toxic")
+        if not (n["clean"] and n["toxic"]):
+            return _constant_model(np.inf if n["toxic"] else -np.inf)
+        # This goes halfway, in log odds, to giving both classes the same weight.
+        clean_weight = (n["toxic"] / n["clean"]) ** 0.5
+        grams, ratios = _log_count_ratios(examples, clean_weight, training.l1)
+        if not len(grams):
+            return _constant_model(np.log(n["toxic"] / n["clean"]))
+
         # Standardising the features would undo their scaling.
-        learner = LogisticRegression(standardization=False, weightCol="weight", tol=1e-4)
-        learner.setRegParam(training.penalty / (2 * n_clean))
-        fitted = learner.fit(materialize(examples.select("label", weight.alias("weight"), vectors.alias("features"))))
-        return ToxicityModel(features, fitted.coefficients.toArray(), fitted.intercept)
+        learner = LogisticRegression(standardization=False, weightCol="weight", maxIter=training.max_steps, tol=1e-4)
+        learner.setRegParam((training.l1 + training.l2) / (n["toxic"] + clean_weight * n["clean"]))
+        learner.setElasticNetParam(training.l1 / (training.l1 + training.l2))
+        weight = F.when(F.col("label") == 0, clean_weight).otherwise(1.0)
+        fitted = learner.fit(_with_features(examples, grams, ratios).withColumn("weight", weight))
+        weights = fitted.coefficients.toArray()
+        used = np.flatnonzero(weights)
+        return ToxicityModel(grams[used], ratios[used], weights[used], fitted.intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score` to every row, in place of a column of that name, without a shuffle.
 
-    Texts of any length are read whole, and equal texts score the same. Null and empty ones score as a text with no
-    known n-gram. Other columns, repeated rows and an empty corpus pass through.
+    Texts are read whole, and a toxic passage is found in a text of any length. Null and empty texts score as one with
+    no known n-gram. Other columns, repeated rows and an empty corpus pass through.
     """
     return docs.withColumn("score", model.score())
 
@@ -158,27 +166,69 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score() < threshold)
 
 
-def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per chunk of texts and n-gram, the documents that have it and how many of them are toxic."""
+def _constant_model(log_odds: float) -> ToxicityModel:
+    return ToxicityModel(np.empty(0, np.int64), np.empty(0), np.empty(0), log_odds)
+
+
+def _distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted arrays (first, second, count) of some pairs of numbers."""
+    pairs, counts = np.unique(firsts << 32 | seconds, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
+
+
+def _among(grams: np.ndarray, owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The owners of those hashes that are among `grams`, and their places there."""
+    place_of_hash = np.full(1 << HASH_BITS, -1, np.int32)
+    place_of_hash[grams] = np.arange(len(grams))
+    places = place_of_hash[hashes]
+    return owners[places >= 0], places[places >= 0]
+
+
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each n-gram occurs in the distinct words of a task's clean texts and in those of its toxic ones."""
+    counts = np.zeros((2, 1 << HASH_BITS), np.int64)
     for batch in batches:
-        labels = batch["label"].to_numpy()
-        for texts in in_chunks(batch["text"].cast(pa.binary()), 2 * _CHUNK_BYTES):
-            owners, grams, _ = character_grams(texts)
-            distinct, which, counts = np.unique(grams, return_inverse=True, return_counts=True)
-            toxic = np.bincount(which[labels[owners] == 1], minlength=len(distinct))
-            yield pa.record_batch({"gram": distinct, "n": counts, "toxic": toxic})
-            labels = labels[len(texts) :]
-
-
-def _telling_grams(examples: DataFrame, n_clean: int, n_toxic: int, limit: int) -> Features:
-    if not (n_clean and n_toxic):
-        return Features(np.empty(0, np.int64), np.empty(0))
-    use_small_batches(examples.sparkSession)
-    counts = examples.mapInArrow(_count_documents, "gram bigint, n bigint, toxic bigint")
-    toxic, clean = F.sum("toxic") + 1, F.sum("n") - F.sum("toxic") + 1
-    ratio = F.log(toxic / (n_toxic + 2)) - F.log(clean / (n_clean + 2))
-    # The ratio in standard errors. An n-gram of a single document says nothing about others.
-    significance = F.when(F.sum("n") > 1, F.abs(ratio) / F.sqrt(1 / toxic + 1 / clean))
-    ranked = counts.groupBy("gram").agg(ratio.alias("ratio"), significance.alias("significance")).dropna()
-    chosen = ranked.orderBy(F.desc("significance"), "gram").limit(limit).toArrow().sort_by("gram")
-    return Features(chosen["gram"].to_numpy(), chosen["ratio"].to_numpy())
+        for label, own in enumerate(counts):
+            for texts in in_chunks(batch["text"].filter(pc.equal(batch["label"], label)).cast(pa.binary())):
+                words = Words(texts)
+                owners, hashes = words.grams()
+                np.add.at(own, hashes, np.bincount(_distinct_pairs(words.owners, words.numbers)[1])[owners])
+    seen = np.flatnonzero(counts.any(axis=0))
+    yield pa.record_batch({"gram": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
+
+
+def _log_count_ratios(examples: DataFrame, clean_weight: float, l1: float) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the examples' n-grams, of which there are at most 2 ** `HASH_BITS`, and their ratios.
+
+    An n-gram is passed over only if its weight is certain to be zero, because the loss can't be as steep in it as `l1`.
+    """
+    partial = examples.mapInArrow(_count_grams, "gram bigint, clean bigint, toxic bigint")
+    summed = partial.groupBy("gram").sum("clean", "toxic").toArrow().sort_by("gram")
+    grams, clean, toxic = (column.to_numpy() for column in summed.columns)
+    ratios = np.log((toxic + 1) / (clean * (toxic.sum() + 1) / (clean.sum() + 1) + 1))
+    may_matter = np.abs(ratios) * np.maximum(toxic, clean_weight * clean) > l1
+    return grams[may_matter], ratios[may_matter]
+
+
+def _with_features(examples: DataFrame, grams: np.ndarray, ratios: np.ndarray) -> DataFrame:
+    """Each example's `label` and the sparse `features` of its stretch whose n-grams have the highest ratios."""
+
+    def vectors(texts: list[bytes]) -> list[tuple]:
+        words = Words(texts)
+        owners, columns, counts = _distinct_pairs(*_among(grams, *words.grams()))
+        evidence = np.bincount(owners, counts * np.maximum(ratios[columns], 0) ** 3, len(words.distinct))
+        sums = np.split(words.stretch_sums(evidence), words.first_stretches[1:])
+        stretches, members = words.in_stretches(np.ones(len(words.distinct), bool))
+        found = []
+        for chosen in words.first_stretches + list(map(np.argmax, sums)):
+            own_words = members[slice(*np.searchsorted(stretches, [chosen, chosen + 1]))]
+            at = ragged_ranges(np.searchsorted(owners, own_words), np.searchsorted(owners, own_words, "right"))[1]
+            own, which = np.unique(columns[at], return_inverse=True)
+            found.append((0, len(grams), own.astype(np.int32), ratios[own] * np.bincount(which, counts[at])))
+        return found
+
+    # The rows are stored in the layout of Spark's vectors, and read as such.
+    spark, path = examples.sparkSession, f"{scratch_folder(examples.sparkSession)}/examples"
+    features = per_text(vectors, VectorUDT.sqlType().simpleString())
+    examples.select("label", features.alias("features")).write.parquet(path)
+    return spark.read.schema(StructType.fromDDL("label int").add("features", VectorUDT())).parquet(path)

@@ -1,23 +1,23 @@
 """The quality and toxicity models on held-out documents. The junk and the insults are made up for the tests."""
 
+import math
 import random
+import re
+import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from ratemill.llm.quality import STATISTICS, QualityModel, fit_quality, score_quality, statistics
-from ratemill.llm.toxicity import (
-    GRAM_SIZES,
-    ToxicityModel,
-    Training,
-    character_grams,
-    drop_toxic,
-    fit_toxicity,
-    score_toxicity,
-)
-from tests.builders import frame, values
-from tests.llm.corpora import ODD_ROWS, assert_passed_through, documents, prose, records, rows_of, tally
+from ratemill.llm import quality, queries, toxicity
+from ratemill.llm.quality import STATISTICS, fit_quality, score_quality, statistics, text_statistics
+from ratemill.llm.toxicity import GRAM_SIZES, HASH_BITS, Training, Words, drop_toxic, fit_toxicity, score_toxicity
+from ratemill.plans.writing import concurrently
+from tests.builders import arrow_table, frame, values
+from tests.comparing import data_folder
+from tests.llm.corpora import DOCUMENTS, ODD_ROWS, assert_passed_through, documents, prose, records, rows_of, tally
 
 # A null id, a null label, a contradiction, a repeat and an absent document.
 ODD_LABELS = [(None, 1), (900, None), (903, 0), (903, 1), (1, 0), (12345, 1)]
@@ -72,17 +72,81 @@ def test_quality_without_both_classes_is_their_smoothed_share(spark):
     assert score_quality(documents([]), labels).isEmpty()
 
 
+def grams_of(word: str) -> list[int]:
+    """The hashes of a word's n-grams, one character at a time."""
+    padded, found = f" {word} ", []
+    for gram in (padded[at : at + n] for n in GRAM_SIZES for at in range(len(padded) - n + 1)):
+        value = 0
+        for character in gram:
+            value = (value ^ ord(character)) * 0x9E3779B97F4A7C15 % 2**64
+        found.append(value >> (64 - HASH_BITS))
+    return found
+
+
+def test_text_statistics_equal_counting_by_hand():
+    text = "No no no, 42!\nNo no no, 42!\nend end"
+    entropy = -sum(count / 35 * math.log2(count / 35) for count in Counter(text).values())
+    assert len(set(pairwise(text.split()))) == 6
+    shares = [2 / 35, 4 / 35, 2 / 35, 2 / 35, 5 / 10, 1 / 10, 1 / 10, 3 / 10, 1 / 3]
+    expected = [*map(math.log1p, (10, 3.5, 10 / 3, entropy)), *(math.asin(share**0.5) for share in shares)]
+    assert text_statistics(text.encode()) == pytest.approx(expected)
+
+
 def test_character_grams_are_those_of_padded_words():
-    texts = {"Ab, ab-ABÉ😀 abcdefgh": ["ab", "ab", "abé😀", "abcdefgh"], "": [], "a": ["a"]}
-    owners, _, counts = character_grams([text.encode() for text in texts])
-    for number, words in enumerate(texts.values()):
-        padded = [f" {word} " for word in words]
-        grams = Counter(word[at : at + n] for word in padded for n in GRAM_SIZES for at in range(len(word) - n + 1))
-        assert sorted(counts[owners == number]) == sorted(grams.values())
+    words = Words([text.encode() for text in ("Ab, ab-ABÉ😀 abcdefgh", "", "a")])
+    owners, hashes = words.grams()
+    assert list(words.distinct) == ["ab", "abé😀", "abcdefgh", "", "a"]
+    for number, word in enumerate(words.distinct):
+        assert sorted(hashes[owners == number]) == sorted(grams_of(word))
+
+
+def test_a_toxicity_score_is_that_of_the_worst_stretch():
+    texts, chance = [*map(insulting, range(20, 140, 7)), "", "?!", "Grubwit " * 99], np.random.default_rng(3)
+    grams = np.unique([gram for word in texts[-4].lower().split() for gram in grams_of(word)])
+    model = toxicity.ToxicityModel(grams, *chance.normal(0, 0.3, (2, len(grams))), -1.0)
+    worth, expected = dict(zip(grams, model.ratios * model.weights)), []
+    for text in texts:
+        words = re.findall(r"\w+", text.lower())
+        stretches = [set(words[at : at + 60]) for at in range(0, max(len(words) - 30, 1), 30)]
+        margin = max(sum(worth.get(gram, 0) for word in own for gram in grams_of(word)) for own in stretches)
+        expected.append(1 / (1 + math.exp(1 - margin)))
+    assert model.probabilities([text.encode() for text in texts]) == pytest.approx(expected)
+
+
+def test_clean_prose_neither_hides_toxic_text_nor_adds_up_to_it(spark):
+    docs, labels = (spark.read.parquet(f"{data_folder('sf0.1')}/{name}.parquet") for name in ("documents", "labels"))
+    held_out = "crc32(string(doc_id)) % 5 = 0"
+    model = fit_toxicity(docs, labels.where(f"not {held_out}"))
+    unseen = values(docs.join(labels.where(held_out), "doc_id"), "toxic", "text")
+    clean, toxic = ([text.encode() for label, text in unseen if label == wanted] for wanted in (0, 1))
+    clean_words, chance = b" ".join(random.Random(0).sample(clean, len(clean))).split(), random.Random(1)
+
+    def share_flagged(texts: list[bytes], n_words: int) -> float:
+        starts = chance.choices(range(len(clean_words) - n_words), k=len(texts))
+        padded = [b" ".join([text, *clean_words[at : at + n_words]]) for text, at in zip(texts, starts)]
+        return np.mean(model.probabilities(padded) >= 0.5)
+
+    for n_words in (0, 1000, 5000, 19_000):
+        assert share_flagged(toxic, n_words) >= 0.9
+        assert share_flagged(clean[::3], n_words) <= 0.01
+
+
+@pytest.mark.parametrize(("query", "folds", "fold"), [(queries.quality_scores, 4, 2), (queries.toxicity_scores, 5, 0)])
+def test_flipping_the_held_out_labels_changes_no_score(spark, tmp_path, query, folds, fold):
+    def scores(flip: bool) -> list[float]:
+        (folder := tmp_path / str(flip)).mkdir()
+        flipped = (flip and zlib.crc32(str(seed).encode()) % folds == fold for seed in range(240))
+        labels = [(seed, *[int((seed % 4 == 0) != own)] * 2) for seed, own in enumerate(flipped)]
+        pq.write_table(arrow_table(DOCUMENTS, corpus(insulting)[:400]), folder / "documents.parquet")
+        pq.write_table(arrow_table("doc_id bigint, quality int, toxic int", labels), folder / "labels.parquet")
+        return [score for _, score in values(query(spark, str(folder)), "doc_id", "score")]
+
+    given, flipped = concurrently(spark, lambda: scores(False), lambda: scores(True))
+    assert flipped == pytest.approx(given) and max(given) - min(given) > 0.5
 
 
 def test_toxicity_holds_on_unseen_documents(spark):
-    toxic_ending = (950, prose(1, 5000) + " " + " ".join(INSULTS * 40), "en", "src0")
+    toxic_ending = (950, prose(1, 5000) + " " + " ".join(INSULTS), "en", "src0")
     docs = documents([*corpus(insulting), toxic_ending])
     labels = frame("doc_id bigint, toxic int", [(seed, int(seed % 4 == 0)) for seed in range(240)] + ODD_LABELS)
     model = fit_toxicity(docs, labels, training=Training(max_examples=200))
@@ -96,10 +160,11 @@ def test_toxicity_holds_on_unseen_documents(spark):
     assert_passed_through(kept)
 
 
-def test_features_are_scaled_by_their_log_count_ratios(spark):
-    docs = documents(rows_of(["a", "a", "a b", "b", "b", "b"]))
-    model = fit_toxicity(docs, frame("doc_id bigint, toxic int", enumerate([1, 1, 0, 0, 0, 0])))
-    assert sorted(model.features.ratios) == pytest.approx(np.log([(1 / 4) / (5 / 6), (3 / 4) / (2 / 6)]))
+def test_features_are_scaled_by_their_log_count_ratios_and_a_repeated_id_counts_once(spark):
+    rows = rows_of(["a", "a a", "a b", "b", "b", "b"] * 10)
+    labels = frame("doc_id bigint, toxic int", enumerate([1, 1, 0, 0, 0, 0] * 10))
+    model = fit_toxicity(documents(rows + rows[:1] * 500), labels, training=Training(l1=0))
+    assert sorted(model.ratios) == pytest.approx(np.log([1 / (40 * 21 / 51 + 1), 21 / (10 * 21 / 51 + 1)]))
 
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0), ([(903, 0)], 0), ([(903, 1)], 1), ([(900, 0), (901, 1)], 0.5)])
@@ -113,15 +178,15 @@ def test_a_saved_quality_model_scores_the_same(spark, tmp_path):
     docs, path = documents(corpus(junk)), str(tmp_path / "quality.json")
     examples = docs.where("doc_id between 0 and 239").selectExpr("text", "int(doc_id % 4 > 0) as label")
     model = fit_quality(examples.withColumn("statistics", statistics()))
-    model.save(spark, path)
-    assert values(docs.select(QualityModel.load(spark, path).score())) == values(docs.select(model.score()))
+    quality.save_model(spark, model, path)
+    assert values(docs.select(quality.load_model(spark, path).score())) == values(docs.select(model.score()))
     with pytest.raises(FileExistsError):
-        model.save(spark, path)
+        quality.save_model(spark, model, path)
 
 
 @pytest.mark.parametrize("labels", [[], [1, 1, 0, 0]])
 def test_a_saved_toxicity_model_scores_the_same(spark, tmp_path, labels):
     docs, path = documents(rows_of(["a", "a", "b", "b", "a b", None])), str(tmp_path / "toxicity.json")
     model = fit_toxicity(docs, frame("doc_id bigint, toxic int", enumerate(labels)))
-    model.save(spark, path)
-    assert values(docs.select(ToxicityModel.load(spark, path).score())) == values(docs.select(model.score()))
+    toxicity.save_model(spark, model, path)
+    assert values(docs.select(toxicity.load_model(spark, path).score())) == values(docs.select(model.score()))
