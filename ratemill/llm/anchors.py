@@ -7,6 +7,7 @@ home to more than 64 fingerprints, whatever the data.
 
 For d = 2 a fingerprint visits about 680 anchors. Anchors with the same leading bits form a *cell*; a fingerprint is
 shuffled once per cell that it visits (38 times for 8 leading bits) and is copied to the cell's anchors in the task.
+Only the fingerprints whose home lies in a crowded cell are dealt again, among themselves, into finer cells.
 """
 
 from collections.abc import Iterator
@@ -14,15 +15,18 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.llm.components import LINKS, stars
 from ratemill.llm.corpus import ragged_ranges
+from ratemill.operators.relational import salted_join, union_all
+from ratemill.sources.scratch import materialize, materialize_with_totals
 
 COVERING_RADIUS = 1
 MAX_DISTANCE = 3
 CELL_WIDTHS = range(8, 59, 2)
+_FINER_BY = 6
 HOMES_PER_CELL = 16_384
 _VISITS_AT_ONCE = 500_000
 _SYNDROME_BITS = 6
@@ -42,6 +46,13 @@ def home_anchors(words: np.ndarray) -> np.ndarray:
     return words ^ ((wrong_bit > 0).astype(np.uint64) << wrong_bit)
 
 
+def home_cell(width: int) -> Column:
+    """The leading bits of the home anchor of each `fingerprint`."""
+    parities = (f"(bit_count(fingerprint & {np.uint64(mask).view(np.int64)}L) & 1)" for mask in _PARITY_CHECKS)
+    wrong_bit = " + ".join(f"shiftleft({parity}, {check})" for check, parity in enumerate(parities))
+    return F.expr(f"shiftrightunsigned(fingerprint ^ shiftleft(1L, {wrong_bit}), {64 - width})")
+
+
 class AnchorCells:
     """The anchors within reach of a fingerprint, arranged by cell."""
 
@@ -60,33 +71,36 @@ class AnchorCells:
         return syndromes(words) << (64 - _SYNDROME_BITS) | cell_changes
 
     def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each batch of fingerprints, a row per cell with those that visit one of its anchors."""
+        """For each batch of fingerprints, a row per cell and `share` with those that visit one of its anchors."""
         routes = np.unique(self.routes)
         route_syndromes, cell_changes = np.divmod(routes, np.uint64(1 << (64 - _SYNDROME_BITS)))
         for batch in batches:
             words = batch["fingerprint"].to_numpy().view(np.uint64)
             visitor, route = _matches(route_syndromes, syndromes(words))
             cells = (words[visitor] >> self.shift ^ cell_changes[route]).view(np.int64)
-            order = np.argsort(cells)
-            names, starts = np.unique(cells[order], return_index=True)
+            shares = batch["share"].to_numpy()[visitor]
+            order = np.lexsort((shares, cells))
+            cells, shares = cells[order], shares[order]
+            starts = np.flatnonzero(np.diff(cells, prepend=-1) | np.diff(shares, prepend=-1))
             visitors = pa.ListArray.from_arrays(np.append(starts, len(order)), words[visitor[order]].view(np.int64))
-            yield pa.record_batch({"cell": names, "visitors": visitors})
-
-    def compare(self, rows: pa.Table) -> pa.Table:
-        """At each anchor of one cell, compare its visitors with the fingerprints whose home it is."""
-        cell = np.uint64(rows["cell"][0].as_py())
-        words = rows["visitors"].combine_chunks().flatten().to_numpy().view(np.uint64)
-        residents = words[home_anchors(words) >> self.shift == cell]
+            yield pa.record_batch({"cell": cells[starts], "share": shares[starts], "visitors": visitors})
+
+    def compare(self, visits: pa.Table, hosts: pa.Table) -> pa.Table:
+        """At each anchor of one cell, compare some of its visitors with the fingerprints whose home it is."""
+        if not (len(visits) and len(hosts)):
+            return pa.table(stars(*np.empty((2, 0), np.int64)))
+        cell = np.uint64(hosts["cell"][0].as_py())
+        words = visits["visitors"].combine_chunks().flatten().to_numpy().view(np.uint64)
+        residents = hosts["fingerprint"].to_numpy().view(np.uint64)
         residents = residents[np.argsort(home_anchors(residents))]
         homes = home_anchors(residents)
-        links = [np.empty((2, 0), np.uint64)]
-        step = _VISITS_AT_ONCE * 64 // len(self.flips)
-        for start in range(0, len(words) if len(homes) else 0, step):
+        links, step = [], _VISITS_AT_ONCE * 64 // len(self.flips)
+        for start in range(0, len(words), step):
             guests = words[start : start + step]
             guest, flip = _matches(self.routes, self._routes(guests >> self.shift ^ cell, guests))
             visit, resident = _matches(homes, guests[guest] ^ self.flips[flip])
             pairs = np.stack([guests[guest[visit]], residents[resident]])
-            links.append(pairs[:, (pairs[0] < pairs[1]) & (np.bitwise_count(pairs[0] ^ pairs[1]) <= self.max_distance)])
+            links.append(pairs[:, np.isin(np.bitwise_count(pairs[0] ^ pairs[1]), range(1, self.max_distance + 1))])
         return pa.table(stars(*np.concatenate(links, axis=1).astype(np.int64)))
 
 
@@ -101,22 +115,37 @@ def _matches(ordered: np.ndarray, sought: np.ndarray) -> tuple[np.ndarray, np.nd
 def close_fingerprints(distinct: DataFrame, max_distance: int, homes_per_cell: int = HOMES_PER_CELL) -> DataFrame:
     """Links (`node`, `parent`) that connect just those values of `fingerprint` that chains of close pairs connect.
 
-    Cells are made finer until no more than `homes_per_cell` fingerprints share their leading bits. That bounds a
-    task's memory and has no effect on the connections.
+    A cell that is home to more than `homes_per_cell` fingerprints is crowded. Its fingerprints meet all others at the
+    others' homes, and each other in finer cells. That bounds a task's work and has no effect on the connections.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {MAX_DISTANCE}")
-    cells = AnchorCells(max_distance, _cell_width(distinct, homes_per_cell))
-    visits = distinct.select("fingerprint").mapInArrow(cells.deal, "cell bigint, visitors array<bigint>")
+    rows, n_rows, links = distinct, distinct.count(), []
+    width = next((own for own in CELL_WIDTHS if 2 * n_rows <= homes_per_cell << own), CELL_WIDTHS[-1])
+    while n_rows or not links:
+        placed = rows.select("fingerprint", home_cell(width).alias("cell"), F.lit(0).cast("long").alias("share"))
+        is_crowded = (F.col("count") > homes_per_cell) & F.lit(width < CELL_WIDTHS[-1])
+        crowds, totals = materialize_with_totals(placed.groupBy("cell").count().where(is_crowded), "sum(count) as n")
+        if totals["n"]:
+            share = F.zeroifnull(F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("count") / homes_per_cell)) + 1)
+            marked = salted_join(placed, crowds, ["cell"], ["fingerprint"], "left")
+            placed = materialize(marked.withColumn("share", share).drop("count"))
+        if totals["n"] != n_rows:
+            links.append(_meet(placed, AnchorCells(max_distance, width)))
+        rows, n_rows, width = placed.where("share > 0"), totals["n"], min(width + _FINER_BY, CELL_WIDTHS[-1])
+    return union_all(links)
+
+
+def _meet(placed: DataFrame, cells: AnchorCells) -> DataFrame:
+    """The links of the fingerprints whose `share` is 0. The others, from crowded cells, visit them share by share."""
+
+    def visits(rows: DataFrame) -> DataFrame:
+        return rows.drop("cell").mapInArrow(cells.deal, "cell bigint, share bigint, visitors array<bigint>")
+
+    residents = placed.where("share = 0")
+    further_shares = visits(placed.where("share > 0")).select("cell", "share").distinct()
+    hosts = residents.unionByName(residents.drop("share").join(further_shares, "cell"))
     # A cell is much work for its few bytes, so keep adaptive execution from merging the tasks.
-    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return visits.repartition(tasks, "cell").groupBy("cell").applyInArrow(lambda rows: cells.compare(rows), LINKS)
-
-
-def _cell_width(distinct: DataFrame, homes_per_cell: int) -> int:
-    total = distinct.count()
-    for width in CELL_WIDTHS:
-        crowds = distinct.groupBy(F.shiftrightunsigned("fingerprint", 64 - width)).count()
-        if total <= homes_per_cell << width and crowds.where(F.col("count") > homes_per_cell).isEmpty():
-            break
-    return width
+    tasks, group = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["cell", "share"]
+    guests, hosts = (side.repartition(tasks, *group).groupBy(*group) for side in (visits(placed), hosts))
+    return guests.cogroup(hosts).applyInArrow(lambda left, right: cells.compare(left, right), LINKS)

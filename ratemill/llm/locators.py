@@ -3,19 +3,23 @@
 Operators shuffle locators instead of texts, and come back for the few texts that they need.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ratemill.operators.relational import literal_rows
+from ratemill.llm.corpus import packed, unpacked
+from ratemill.plans.writing import concurrently
 from ratemill.sources.files import as_glob
 from ratemill.sources.scratch import materialize, scratch_folder
 
 DOCUMENT_COLUMNS = "doc_id bigint, text string"
 LOCATOR_TYPE = "struct<file: string, row: bigint>"
 MASKS_PER_PASS = 1_000_000
+PASSES_AT_ONCE = 8
 
 
 def locator(scan: DataFrame | None = None) -> Column:
@@ -31,28 +35,55 @@ def stored(rows: DataFrame) -> str:
     return path
 
 
+def located(docs: DataFrame) -> DataFrame:
+    """The rows as a plain scan of Parquet files, whose rows have locators. Any other DataFrame is stored first."""
+    plan = docs._jdf.queryExecution().analyzed()
+    relation = plan.relation() if plan.nodeName() == "LogicalRelation" else None
+    is_plain = str(relation).lower() == "parquet" and relation.partitionSchema().isEmpty()
+    return docs if is_plain else materialize(docs)
+
+
+def rows_at(scan: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of a `located` scan that lie at a `locator` of `wanted`, with all their columns and no shuffle."""
+    return unpacked(_fetch(wanted, scan.schema, lambda found: found.select("doc"), MASKS_PER_PASS))
+
+
 def fetch(wanted: DataFrame, columns: Sequence[Column], masks_per_pass: int = MASKS_PER_PASS) -> DataFrame:
-    """Each distinct `locator` of `wanted`, with `columns` computed from the `doc_id` and `text` that lie there.
+    """Each distinct `locator` of `wanted`, with `columns` computed from the `doc_id` and `text` that lie there."""
+
+    def project(found: DataFrame) -> DataFrame:
+        return found.select("locator", "doc.*").select("locator", *columns)
+
+    return _fetch(wanted, StructType.fromDDL(DOCUMENT_COLUMNS), project, masks_per_pass)
+
+
+def _fetch(
+    wanted: DataFrame, schema: StructType, project: Callable[[DataFrame], DataFrame], masks_per_pass: int
+) -> DataFrame:
+    """Store what `project` makes of the `locator` and `doc` of each wanted row.
 
     Only files that hold a wanted row are opened, and no text is shuffled: the wanted rows go to the scan as broadcast
-    masks of 64 rows each. Files are read in passes, so a broadcast has at most `masks_per_pass` masks of 16 bytes, or
-    those of a single file.
+    masks of 64 rows each. Files are read in passes, several at once, so a broadcast has at most `masks_per_pass` masks
+    of 16 bytes, or those of a single file.
     """
-    spark = wanted.sparkSession
+    spark, folder = wanted.sparkSession, scratch_folder(wanted.sparkSession)
     row = F.col("locator.row")
     block = F.xxhash64("locator.file", F.shiftright(row, 6))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (row % 64).cast("int"))
     masks = materialize(wanted.groupBy("locator.file", block.alias("block")).agg(F.bit_or(bit).alias("mask")))
 
-    folder = scratch_folder(spark)
-    for files in _passes(sorted(masks.groupBy("file").count().collect()), masks_per_pass):
-        texts = spark.read.schema(DOCUMENT_COLUMNS).parquet(*(as_glob(unquote(file)) for file in files))
+    def read(*files: str) -> DataFrame:
+        scan = spark.read.schema(schema).parquet(*(as_glob(unquote(file)) for file in files))
+        return packed(scan, locator=locator(scan))
+
+    def run_pass(number: int, files: list[str]) -> None:
         own_masks = F.broadcast(masks.where(F.col("file").between(files[0], files[-1])).drop("file"))
         is_wanted = (block == F.col("block")) & (F.col("mask").bitwiseAND(bit) != 0)
-        found = texts.withColumn("locator", locator()).join(own_masks, is_wanted, "left_semi")
-        found.select("locator", *columns).write.mode("append").parquet(folder)
-    layout = literal_rows(spark, [], f"{DOCUMENT_COLUMNS}, locator {LOCATOR_TYPE}").select("locator", *columns).schema
-    return spark.read.schema(layout).parquet(folder)
+        project(read(*files).join(own_masks, is_wanted, "left_semi")).write.parquet(f"{folder}/{number}")
+
+    passes = enumerate(_passes(sorted(masks.groupBy("file").count().collect()), masks_per_pass))
+    concurrently(spark, *(partial(run_pass, *one) for one in passes), at_once=PASSES_AT_ONCE)
+    return spark.read.schema(project(read()).schema).parquet(folder, recursiveFileLookup=True)
 
 
 def _passes(masks_per_file: list[tuple[str, int]], limit: int) -> Iterator[list[str]]:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ratemill.llm.anchors import close_fingerprints
 from ratemill.llm.components import connected_components
-from ratemill.llm.corpus import document_key, packed, per_text, unpacked
+from ratemill.llm.corpus import document_key, per_text, row_key
+from ratemill.llm.locators import located, locator, rows_at
 from ratemill.operators.relational import salted_join
 from ratemill.sources.scratch import materialize
 
@@ -43,7 +44,7 @@ def find_near_duplicates(
     rows each get their row. A null id never names a component, unless it has no other. Other columns are ignored, and
     an empty corpus gives no rows.
     """
-    prints = _fingerprints(docs, shingle_words)
+    prints = _fingerprints(docs, row_key(), shingle_words)
     members = materialize(_members(prints, max_distance))
     names = salted_join(members.drop("first"), _leaders(members), ["root"], ["fingerprint"])
     names = names.select("fingerprint", F.col("key.doc_id").alias("component_id"))
@@ -55,21 +56,17 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each component, the one with the smallest id, with all its columns.
 
-    Odd texts and ids count as in `find_near_duplicates`. Of rows equal in id and text, the other columns pick one.
+    Odd texts and ids count as in `find_near_duplicates`. Of rows equal in id and text, the first in the files stays.
+    No text is shuffled.
     """
-    prints = _fingerprints(docs, shingle_words)
-    leaders = _leaders(_members(prints, max_distance)).select("key", F.lit(True).alias("leads"))
-    keys = prints.groupBy("key").count().join(leaders, "key", "left")
-    affected = materialize(keys.where("leads is null or count > 1"))
-    rows = packed(docs, key=document_key())
-    # Normally no leader is repeated, and Spark then skips this second scan.
-    repeated = rows.join(materialize(affected.where("leads").select("key")), "key", "left_semi")
-    pick = F.min_by("doc", F.col("doc").dropFields("text").cast("string")).alias("doc")
-    return unpacked(rows.join(affected, "key", "left_anti").unionByName(repeated.groupBy("key").agg(pick)))
-
-
-def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    return materialize(docs.select(document_key().alias("key"), fingerprint(shingle_words).alias("fingerprint")))
+    scan = located(docs)
+    prints = _fingerprints(scan, document_key().withField("locator", locator(scan)), shingle_words)
+    return rows_at(scan, _leaders(_members(prints, max_distance)).select("key.locator"))
+
+
+def _fingerprints(docs: DataFrame, key: Column, shingle_words: int) -> DataFrame:
+    """Each row's `fingerprint` under a unique `key`, which begins with its `doc_id`."""
+    return materialize(docs.select(key.alias("key"), fingerprint(shingle_words).alias("fingerprint")))
 
 
 def _members(prints: DataFrame, max_distance: int) -> DataFrame:

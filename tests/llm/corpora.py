@@ -1,11 +1,13 @@
 """Small corpora for tests. Every text here is made up."""
 
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import DataFrame
 
 from tests.builders import frame
+from tests.comparing import shuffles_above
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 EMBEDDINGS = "vec_id bigint, embedding array<float>, label int"
@@ -14,6 +16,7 @@ CLASHING = (
     "doc key row size shard slot node block leaf epoch turn score label n_tokens pii blob secrets locator digest "
     "fingerprint statistics count repeat _lane _metadata odd.name token_ids decoded position piece phrase run"
 ).split()
+_SCAN_OF_TEXTS = r"FileScan parquet \S*\btext#"
 SYLLABLES = "ka ne mi to ru sé la po ñu vi or em".split()
 
 
@@ -90,3 +93,10 @@ def tally(rows: DataFrame | list[dict], *columns: str) -> Counter:
 def assert_passed_through(found: list[dict], *results: str) -> None:
     """The extra columns are untouched, but for those that results replace."""
     assert found and all(row[name] == name for row in found for name in CLASHING if name not in results)
+
+
+def shuffles_texts(plans: list[str]) -> bool:
+    """Whether the rows of any scan of texts pass an exchange."""
+    of_texts = [plan for plan in plans if re.search(_SCAN_OF_TEXTS, plan)]
+    assert of_texts
+    return any(shuffles_above(_SCAN_OF_TEXTS, plan) for plan in of_texts)

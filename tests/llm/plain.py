@@ -5,6 +5,9 @@ import math
 import operator
 import re
 from collections import Counter, defaultdict
+from collections.abc import Callable
+from itertools import accumulate
+from types import SimpleNamespace
 
 import xxhash
 
@@ -157,3 +160,61 @@ def hard_negatives(rows: list[tuple], anchor_ids: set[int]) -> Counter:
                 for rank, (low, negative_id, _) in enumerate(band[:10], start=1):
                     found[anchor_id, positive_id, rank, negative_id, high, low] += 1
     return found
+
+
+def spark_hash(*values: int | str | None) -> int:
+    """Spark's `xxhash64` of longs and strings, unsigned."""
+    seed = 42
+    for value in values:
+        if value is not None:
+            data = value.encode() if isinstance(value, str) else (value % 2**64).to_bytes(8, "little")
+            seed = xxhash.xxh64_intdigest(data, seed)
+    return seed
+
+
+def signed(word: int) -> int:
+    return word - (word >> 63 << 64)
+
+
+def budgets(supplies: dict[tuple, int], weight_of: Callable[[tuple], float], total: float, node: tuple = ()) -> dict:
+    """Each leaf's tokens: children get equal tokens per weight, again and again, until none lacks any."""
+    if node in supplies:
+        return {node: total}
+    capacity, given = Counter(), {}
+    for leaf, supply in supplies.items():
+        if leaf[: len(node)] == node:
+            capacity[leaf[: len(node) + 1]] += supply
+    while waiting := capacity.keys() - given.keys():
+        rate = (total - sum(given.values())) / sum(map(weight_of, waiting))
+        short = {child: capacity[child] for child in waiting if capacity[child] < rate * weight_of(child)}
+        given |= short or {child: rate * weight_of(child) for child in waiting}
+    return dict(item for child, own in given.items() for item in budgets(supplies, weight_of, own, child).items())
+
+
+def kd_shards(rows: list[tuple], n_shards: int) -> Counter:
+    """(doc_id, shard) for rows of (doc_id, text, numbers), by sorting every node's rows along its widest dimension."""
+    lowest = {text: list(map(min, zip(*(row[2] for row in rows if row[1] == text)))) for _, text, _ in rows}
+    extents = [(min(axis), max(axis)) for axis in zip(*lowest.values())]
+    points, seen = [], Counter()
+    for doc_id, text, _ in rows:
+        grid = [math.floor((x - low) / (high - low) * 32766) for x, (low, high) in zip(lowest[text], extents)]
+        order = spark_hash(text) >> 40, (spark_hash(doc_id, spark_hash(text)) >> 40) + seen[doc_id, text]
+        points.append(SimpleNamespace(doc_id=doc_id, text=text, size=len(text.encode()) + 16, grid=grid, order=order))
+        seen[doc_id, text] += 1
+    largest = max(point.size for point in points)
+
+    def split(own: list, low: float, high: float) -> Counter:
+        first, middle, end = map(math.ceil, (low, (low + high) / 2, high))
+        if end - first <= 1:
+            return Counter((point.doc_id, first) for point in own)
+        widths = [max(axis) - min(axis) for axis in zip(*(point.grid for point in own))]
+        own = sorted(own, key=lambda point: (point.grid[widths.index(max(widths))], point.order))
+        before = [0, *accumulate(point.size for point in own)]
+        goal = before[-1] * (middle - first) / (end - first)
+        median = next(at for at in range(len(own)) if before[at + 1] >= goal)
+        group = [at for at, point in enumerate(own) if point.text == own[median].text]
+        whole = group if len(group) * own[median].size <= largest else [median]
+        cut = min((whole[-1] + 1, whole[0]), key=lambda at: abs(before[at] - goal))
+        return split(own[:cut], low, (low + high) / 2) + split(own[cut:], (low + high) / 2, high)
+
+    return split(points, 0, n_shards)

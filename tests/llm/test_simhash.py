@@ -6,21 +6,19 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from ratemill.llm import anchors
 from ratemill.llm.anchors import close_fingerprints, home_anchors, syndromes
 from ratemill.llm.components import connected_components
 from ratemill.llm.simhash import drop_near_duplicates, find_near_duplicates
 from tests.builders import frame, values
 from tests.llm import plain
-from tests.llm.corpora import ODD_ROWS, assert_passed_through, documents, prose, records, rows_of, tally
+from tests.llm.corpora import ODD_ROWS, assert_passed_through, documents, prose, records, rows_of, shuffles_texts, tally
+from tests.llm.plain import signed
 
 NEAR_COPIES = [f"{prose(seed, 1500)} {prose(edit, edit)}" for seed in range(4) for edit in range(6)]
 ROWS = rows_of([*NEAR_COPIES, "ONE", "a b", "a  B\n", "a b c a b c", "É", "é"]) + ODD_ROWS
 
 
-def signed(word: int) -> int:
-    return word - (word >> 63 << 64)
-
-
 def test_every_word_is_at_most_one_flip_from_an_anchor():
     words = np.random.default_rng(1).integers(0, 2**64, 10_000, np.uint64)
     assert not syndromes(home_anchors(words)).any()
@@ -40,6 +38,21 @@ def test_anchors_connect_what_comparing_all_pairs_connects(spark, distance, home
     assert values(connected_components(close_fingerprints(distinct, distance, homes_per_cell))) == expected
 
 
+def test_a_dense_cluster_is_dealt_again_without_the_other_fingerprints(spark, monkeypatch):
+    chance, meet, dealt = random.Random(7), anchors._meet, {}
+
+    def count_and_meet(placed, cells: anchors.AnchorCells):
+        dealt[64 - cells.shift] = placed.count()
+        return meet(placed, cells)
+
+    cluster = {1 << one | 1 << other for one in range(58) for other in range(58)}
+    words = [(signed(word),) for word in cluster | {chance.getrandbits(64) | 1 << 63 for _ in range(5000)}]
+    monkeypatch.setattr(anchors, "_meet", count_and_meet)
+    links = close_fingerprints(frame("fingerprint bigint", words), 2, homes_per_cell=1000)
+    assert values(connected_components(links)) == [(word, 1) for word in sorted(cluster - {1})]
+    assert dealt.pop(8) == len(words) and 0 < max(dealt.values()) <= len(cluster)
+
+
 def test_components_that_span_many_tasks(spark):
     chain = random.Random(2).sample(range(24), 24)
     links = [*pairwise(chain), *((200, leaf) for leaf in range(100, 120)), (300, 300)]
@@ -54,13 +67,15 @@ def test_groups_equal_brute_force(spark):
     assert len(tally(found, "component_id")) + 4 < len(tally(found, "fingerprint"))
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays(spark, executed):
     kept = records(drop_near_duplicates(documents(ROWS)))
     assert sorted((row["doc_id"] for row in kept), key=plain.nulls_last) == sorted(
         (doc_id for doc_id, _, leader in plain.near_groups(ROWS) if doc_id == leader), key=plain.nulls_last
     )
     assert_passed_through(kept)
+    assert not shuffles_texts(executed)
 
 
 def test_an_empty_corpus_has_no_groups(spark):
     assert find_near_duplicates(documents([])).isEmpty()
+    assert drop_near_duplicates(documents([])).isEmpty()
