@@ -1,8 +1,9 @@
 """Finding benchmark passages in training documents by winnowing (Schleimer, Wilkerson and Aiken, SIGMOD 2003).
 
 Both sides keep only the smallest k-gram hash of every window of words. A window that they share has the same smallest
-k-gram at the same place, so joining these fingerprints misses none. Each hit is then extended word by word in both
-directions, which finds the shared span and rules out hash collisions.
+k-gram at the same place, so joining these fingerprints misses none. Each hit is then extended into the few windows
+around it, and those are looked up by their words, which rules out hash collisions. Both joins are with distinct values,
+so a phrase that many items share costs no more than any other.
 """
 
 from collections.abc import Sequence
@@ -10,22 +11,20 @@ from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
-import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.llm.corpus import document_key, packed, per_text, unpacked
-from ratemill.operators.relational import fits_a_broadcast, salted_join
+from ratemill.llm.corpus import per_text, row_key
+from ratemill.llm.locators import located, locator, rows_at
+from ratemill.operators.relational import salted_join
 from ratemill.sources.scratch import materialize
 
-_FINGERPRINT = "struct<hash: bigint, width: int, at: int, before: array<binary>, onward: array<binary>>"
+_FINGERPRINT = "struct<hash: bigint, width: int, start: int, around: array<binary>>"
 _WINNOWED = f"struct<n_words: bigint, fingerprints: array<{_FINGERPRINT}>>"
 # Words are runs of ASCII letters, digits and all non-ASCII characters, with A-Z lowered.
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-# The bitmap of quoting documents gives each at least this many bits, until it has 2 ** 28 of them (32 MB).
-_BITS_PER_KEY, _LARGEST_KEY_SCREEN = 64, 28
 
 
 @dataclass(frozen=True)
@@ -61,8 +60,8 @@ class Winnowing:
             for place, value in zip(places[keep].tolist(), chosen[keep].astype(np.int64).tolist()):
                 owner = owners[place]
                 at = place - int(offsets[owner])
-                before = words[owner][max(at - width + gram, 0) : at][::-1]
-                results[owner]["fingerprints"].append((value, width, at, before, words[owner][at : at + width]))
+                start = max(at - width + gram, 0)
+                results[owner]["fingerprints"].append((value, width, start, words[owner][start : at + width]))
         return results
 
 
@@ -93,7 +92,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, method: Winnowing
     ids each get their own result. Other columns are ignored. An empty benchmark marks nothing, and an empty corpus
     gives no rows.
     """
-    winnowed, matches = _match(docs, benchmark, method)
+    items = _winnowed_items(benchmark, method)
+    winnowed, quotes = _find_quotes(docs, row_key(), items, method)
+    matches = salted_join(quotes, _extended(items).select("window", "item_id").distinct(), ["window"], ["key"])
     runs = F.collect_set(F.struct("start", "end"))
     covered = F.flatten(F.transform(runs, lambda run: F.sequence(run["start"], run["end"] - 1)))
     quoted = matches.groupBy("key").agg(
@@ -106,48 +107,38 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, method: Winnowing
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, method: Winnowing = Winnowing()) -> DataFrame:
-    """The rows, with all their columns, in which `find_contamination` marks no word. Rows without words stay."""
-    quoting = materialize(_match(docs, benchmark, method)[1].select("key").distinct())
-    return unpacked(_without(packed(docs, key=document_key()), quoting))
+    """The rows, with all their columns, in which `find_contamination` marks no word. No text is shuffled."""
+    scan = located(docs)
+    winnowed, quotes = _find_quotes(scan, locator(scan), _winnowed_items(benchmark, method), method)
+    clean = winnowed.join(quotes.select("key").distinct(), "key", "left_anti")
+    return rows_at(scan, clean.select(F.col("key").alias("locator")))
 
 
-def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """An anti-join on `key` that doesn't shuffle a whole corpus to drop a small share of it.
+def _winnowed_items(benchmark: DataFrame, method: Winnowing) -> DataFrame:
+    return materialize(benchmark.select("item_id", F.inline(per_text(method.fingerprints, _WINNOWED)["fingerprints"])))
 
-    If the keys are too many to broadcast, a bitmap of them clears most rows at the scan, and only the rest are joined.
-    """
-    if fits_a_broadcast(keys):
-        return rows.join(keys, "key", "left_anti")
-    bits = min((keys.count() * _BITS_PER_KEY).bit_length(), _LARGEST_KEY_SCREEN)
-    screen = rows.sparkSession.sparkContext.broadcast(_screen(keys.select(F.xxhash64("key").alias("hash")), bits))
-
-    @F.arrow_udf("boolean")
-    def is_on_screen(hashes: pa.Array) -> pa.Array:
-        return pa.array(_is_on(screen.value, hashes.to_numpy().view(np.uint64)))
-
-    is_suspect = is_on_screen(F.xxhash64("key"))
-    return rows.where(~is_suspect).unionByName(rows.where(is_suspect).join(keys, "key", "left_anti"))
 
-
-def _match(docs: DataFrame, benchmark: DataFrame, method: Winnowing) -> tuple[DataFrame, DataFrame]:
-    """The winnowed documents, and the runs of words (`key`, `item_id`, `start`, `end`) that they share with items."""
-    of_item = per_text(method.fingerprints, _WINNOWED)["fingerprints"]
-    items = materialize(benchmark.select("item_id", F.inline(of_item)).drop("at").distinct())
+def _find_quotes(docs: DataFrame, key: Column, items: DataFrame, method: Winnowing) -> tuple[DataFrame, DataFrame]:
+    """The winnowed documents under a unique `key`, and each `window` of theirs that some item has too."""
     widths = items.agg(F.collect_set("width")).first()[0]
     screen = docs.sparkSession.sparkContext.broadcast(_screen(items, method.screen_bits))
-
     of_document = per_text(lambda texts: method.fingerprints(texts, widths, screen.value), _WINNOWED)
-    winnowed = materialize(docs.select(document_key().alias("key"), of_document.alias("own")).select("key", "own.*"))
+    winnowed = materialize(docs.select(key.alias("key"), of_document.alias("own")).select("key", "own.*"))
+
+    fingerprint = ["hash", "width"]
     candidates = winnowed.select("key", F.inline("fingerprints"))
-    items = items.withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
-    runs = salted_join(candidates, items, ["hash", "width"], ["key"]).select(
-        "key",
-        "item_id",
-        "width",
-        (F.col("at") - _words_in_common("before", "item_before")).alias("start"),
-        (F.col("at") + _words_in_common("onward", "item_onward")).alias("end"),
-    )
-    return winnowed, runs.where(F.col("end") - F.col("start") >= F.col("width")).drop("width")
+    hits = salted_join(candidates, items.select(*fingerprint).distinct(), fingerprint, ["key"])
+    quotes = salted_join(_extended(hits), _extended(items).select("window").distinct(), ["window"], ["key"])
+    return winnowed, materialize(quotes.select("key", "window", "start", "end"))
+
+
+def _extended(fingerprints: DataFrame) -> DataFrame:
+    """A row for each `window` that holds a fingerprint's k-gram, with its `start` and `end` in words."""
+    shifts = F.explode(F.sequence(F.lit(0), F.size("around") - F.col("width")))
+    words = F.slice(F.col("around").cast("array<string>"), F.col("shift") + 1, F.col("width"))
+    start = F.col("start") + F.col("shift")
+    window = {"window": F.array_join(words, " "), "start": start, "end": start + F.col("width")}
+    return fingerprints.withColumn("shift", shifts).withColumns(window).drop("around", "shift")
 
 
 def _screen(items: DataFrame, bits: int) -> np.ndarray:
@@ -158,12 +149,6 @@ def _screen(items: DataFrame, bits: int) -> np.ndarray:
     return screen.view(np.uint64)
 
 
-def _words_in_common(ours: str, theirs: str) -> Column:
-    """How many leading words two arrays share."""
-    agree = F.zip_with(ours, theirs, lambda our, their: our.eqNullSafe(their))
-    return (F.array_position(F.array_append(agree, False), False) - 1).cast("int")
-
-
 def _as_spans(places: Column) -> Column:
     """Sorted, distinct word numbers as runs."""
     starts = F.filter(places, lambda place, index: ~F.get(places, index - 1).eqNullSafe(place - 1))

@@ -5,10 +5,11 @@ from collections import Counter
 
 import pytest
 
+from ratemill.llm import decontamination
 from ratemill.llm.decontamination import Winnowing, drop_contaminated, find_contamination
 from tests.builders import frame, values
 from tests.llm import plain
-from tests.llm.corpora import ODD_ROWS, assert_passed_through, documents, prose, records, rows_of, tally
+from tests.llm.corpora import ODD_ROWS, assert_passed_through, documents, prose, records, rows_of, shuffles_texts, tally
 
 BENCHMARK = "item_id bigint, text string"
 QUESTION = prose(1, 30).split()
@@ -63,15 +64,26 @@ def test_empty_tables(spark):
 
 
 @pytest.mark.parametrize("n_items", [0, 100])
-def test_without_a_broadcast_only_suspect_documents_are_shuffled(spark, settings, capsys, n_items):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+def test_without_a_broadcast_no_text_is_shuffled(spark, executed, n_items):
     rows = [(1000 + seed, prose(1000 + seed, 20), "en", "src0") for seed in range(1500)] + ODD_ROWS
     items = frame("item_id bigint, text string", [row[:2] for row in rows[:n_items]])
-    kept = drop_contaminated(documents(rows), items)
-    kept.explain()
-    cleared, suspects = capsys.readouterr().out.split("LeftAnti")
-    assert "Filter NOT pythonUDF" in cleared and "Exchange" not in cleared
-    assert suspects.index("Exchange") < suspects.index("Filter pythonUDF")
-    found = records(kept)
+    found = records(drop_contaminated(documents(rows), items))
+    assert not shuffles_texts(executed)
     assert tally(found, "doc_id", "text") == Counter(row[:2] for row in rows[n_items:])
     assert_passed_through(found)
+
+
+def test_a_preamble_that_all_items_share_does_not_pair_them_with_every_document(spark, monkeypatch):
+    join, joined = decontamination.salted_join, []
+
+    def join_and_count(*arguments):
+        joined.append(join(*arguments).count())
+        return join(*arguments)
+
+    items = [(number, f"{' '.join(QUESTION[:12])} {prose(number, 3)}") for number in range(300)]
+    texts = [f"{prose(seed, 5)} start {' '.join(QUESTION[1:10])} stop {prose(seed, 4)}" for seed in range(200)]
+    rows = rows_of([*texts, " ".join(QUESTION[:10])])
+    monkeypatch.setattr(decontamination, "salted_join", join_and_count)
+    found = find_contamination(documents(rows), frame(BENCHMARK, items)).selectExpr("doc_id", "n_hit", "size(item_ids)")
+    assert values(found) == [(doc_id, len(hit), len(ids)) for doc_id, _, hit, ids in plain.contamination(rows, items)]
+    assert len(rows) / 2 < joined[0] and max(joined) <= 2 * (len(rows) + len(items))
