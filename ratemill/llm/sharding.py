@@ -18,18 +18,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from ratemill.llm.corpus import document_key, packed, unpacked, whole_text
+from ratemill.llm.locators import located, locator
+from ratemill.operators.relational import salted_join
 from ratemill.sources.scratch import materialize
 
 ROW_OVERHEAD_BYTES = 16
 TOLERANCE = 0.001
-REPEATS_KEPT_TOGETHER = 16
 
-# A row's position along a dimension is its coordinate, then a hash of its text, then a hash of its id.
+# A row's position along a dimension is its coordinate, then a hash of its text, then a hash of its id. The repeats
+# of a row take the next positions.
 _COORDINATE_BITS, _TEXT_BITS, _ID_BITS = 15, 24, 24
 _TOP_COORDINATE = (1 << _COORDINATE_BITS) - 1
 _LAST_POSITION = (1 << 63) - 1
 _BINS_PER_PASS_BITS, _FEWEST_BINS_BITS = 14, 4
-_BLOCK_BYTES, _FEWEST_BLOCKS = 16 << 20, 64
+_BLOCK_BYTES, _FEWEST_BLOCKS, _BLOCK_ROW_BITS = 16 << 20, 64, 16
 
 
 def stored_size() -> Column:
@@ -49,40 +51,40 @@ def assign_shards(
 
     Give `target_bytes` per shard, or `n_shards`, which makes the target that share of the corpus. Numeric dimensions
     keep their order; others are categories, placed by hash. A cut may miss its median by half the largest document or
-    half of `tolerance` times the target. Equal texts with equal metadata stay together unless that would cost more.
-    Slots follow a fixed pseudo-random order. The columns in `keep` are shuffled once; a manifest needs no text.
+    half of `tolerance` times the target. Equal texts all take their lowest value in each dimension, and share a shard
+    unless together they outweigh the largest document. Slots follow a fixed pseudo-random order. The columns in `keep`
+    are shuffled once; a manifest needs no text.
 
-    A null text counts as empty, and null or non-finite metadata as a value below all others. Ties are broken by text
-    and id. Up to `REPEATS_KEPT_TOGETHER` rows that repeat both share a shard; more are parted like any other copies.
+    A null text counts as empty, and null or non-finite metadata as a value below all others unless an equal text has
+    one. Ties are broken by text and id, and rows that repeat both are treated like any other equal texts.
     A document is never cut: if it outweighs the target, or rows are few, some shards stay empty. The three results
     replace columns of their names. An empty corpus gives no rows.
     """
     if (n_shards is None) == (target_bytes is None) or (n_shards or target_bytes or 0) < 1 or not dimensions:
         raise ValueError("Give at least one dimension, and a positive n_shards or target_bytes, but not both")
-    rows = packed(
-        docs,
-        keep,
-        size=stored_size(),
-        text_hash=document_key()["text_hash"],
-        row_hash=F.xxhash64(document_key()),
-        **{f"value{axis}": _as_number(docs, dimension) for axis, dimension in enumerate(dimensions)},
+    scan, values = located(docs), [f"value{axis}" for axis in range(len(dimensions))]
+    points = scan.select(
+        locator(scan).alias("locator"),
+        stored_size().alias("size"),
+        document_key()["text_hash"].alias("text_hash"),
+        F.xxhash64(document_key()).alias("row_hash"),
+        *(_as_number(scan, dimension).alias(value) for dimension, value in zip(dimensions, values)),
     )
-    rows, points = _with_crowds_parted(rows, materialize(rows.drop("doc")))
-    values = [f"value{axis}" for axis in range(len(dimensions))]
+    points = materialize(_grouped_by_text(materialize(points), values))
     extents = (F.array(F.min(value), F.max(value)) for value in values)
     total, largest, *ranges = points.agg(F.sum("size"), F.max("size"), *extents).first()
     total, largest = total or 0, largest or 0
     n_shards = n_shards or max(ceil(total / target_bytes), 1)
 
-    point = F.array(*map(_coordinate, values, ranges))
-    rows, points = rows.withColumn("point", point), points.withColumn("point", point)
+    points = points.withColumn("point", F.array(*map(_coordinate, values, ranges)))
     tree = _Tree(n_shards, len(values), tolerance * total / n_shards, largest)
     for _ in range((n_shards - 1).bit_length()):
         tree.split_leaves(points)
 
     blocks = max(ceil(total / n_shards / _BLOCK_BYTES), _FEWEST_BLOCKS)
-    placed = {"shard": tree.shard(), "block": F.pmod("row_hash", F.lit(blocks))}
-    return unpacked(_with_slots(rows.withColumns(placed), points.withColumns(placed)), "size", "shard", "slot")
+    placed = _with_slots(points.withColumns({"shard": tree.shard(), "block": F.pmod("row_hash", F.lit(blocks))}))
+    rows = packed(scan, keep, locator=locator(scan)).join(placed.select("locator", "size", "shard", "slot"), "locator")
+    return unpacked(rows, "size", "shard", "slot")
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
@@ -91,22 +93,23 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def _with_crowds_parted(rows: DataFrame, points: DataFrame) -> tuple[DataFrame, ...]:
-    """Give each repeat of an often repeated row its own `row_hash`, so that no shard or task has to take them all.
+def _grouped_by_text(points: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Give equal texts the same `values`, and each row its `repeat` number, from 0, among those of its id and text.
 
-    A crowd is numbered task by task, without gaps, so its hashes are the same however the input is partitioned.
+    Repeats are numbered block by block of the files, so no task has to take them all.
     """
-    repeats = points.groupBy("row_hash").count()
-    crowds = materialize(repeats.where(F.col("count") > REPEATS_KEPT_TOGETHER).drop("count"))
-    if crowds.isEmpty():
-        return rows, points
-    # Only where a repeat was read tells it from the others. Writing that down keeps it fixed when tasks run again.
-    members = materialize(rows.withColumn("block", F.spark_partition_id()).join(crowds, "row_hash", "left_semi"))
-    number = F.col("offset") + F.row_number().over(Window.partitionBy("row_hash", "block").orderBy("size"))
-    numbered = members.join(_block_offsets(members, "row_hash"), ["row_hash", "block"])
-    parted = materialize(numbered.withColumn("row_hash", F.xxhash64("row_hash", number)))
-    return tuple(
-        side.join(crowds, "row_hash", "left_anti").unionByName(parted.select(side.columns)) for side in (rows, points)
+    points = points.withColumn("block", F.xxhash64("locator.file", F.shiftright("locator.row", _BLOCK_ROW_BITS)))
+    varies = F.expr(" or ".join(f"min({v}) < max({v}) or count({v}) between 1 and count(*) - 1" for v in values))
+    lowest = F.when(varies, F.struct(*(F.min(value).alias(value) for value in values)))
+    shared = materialize(points.groupBy("text_hash").agg(lowest.alias("lowest")).dropna())
+    offsets = _block_offsets(points, "row_hash").where("offset > 0")
+    in_block = F.row_number().over(Window.partitionBy("row_hash", "block").orderBy("locator.row")) - 1
+    return (
+        salted_join(points, shared, ["text_hash"], ["locator"], "left")
+        .withColumns({value: F.coalesce(f"lowest.{value}", value) for value in values})
+        .join(offsets, ["row_hash", "block"], "left")
+        .withColumn("repeat", F.zeroifnull("offset") + in_block)
+        .drop("lowest", "block", "offset")
     )
 
 
@@ -137,7 +140,8 @@ def _constant(values: Sequence[int], of_type: str = "bigint") -> Column:
 
 def _position(axis: Column) -> Column:
     of_text = F.shiftleft(F.col("point")[axis], _TEXT_BITS) + F.shiftrightunsigned("text_hash", 64 - _TEXT_BITS)
-    return F.shiftleft(of_text, _ID_BITS) + F.shiftrightunsigned("row_hash", 64 - _ID_BITS)
+    of_row = (F.shiftrightunsigned("row_hash", 64 - _ID_BITS) + F.col("repeat")) % (1 << _ID_BITS)
+    return F.shiftleft(of_text, _ID_BITS) + of_row
 
 
 @dataclass
@@ -234,13 +238,11 @@ class _Tree:
         return -(-place * self.n_shards >> level)
 
 
-def _with_slots(rows: DataFrame, points: DataFrame) -> DataFrame:
+def _with_slots(points: DataFrame) -> DataFrame:
     """Number each shard's rows block by block, so that no task has to hold a whole shard.
 
     The repeats of a row, such as its epochs in a mix, are scattered over their block instead of being read in a row.
     """
-    block = Window.partitionBy("shard", "block")
-    repeat = F.row_number().over(block.orderBy("row_hash")) - F.rank().over(block.orderBy("row_hash"))
-    in_block = F.row_number().over(block.orderBy(F.xxhash64("row_hash", "repeat"), "row_hash")) - 1
-    placed = rows.join(_block_offsets(points, "shard"), ["shard", "block"]).withColumn("repeat", repeat)
-    return placed.withColumn("slot", F.col("offset") + in_block)
+    block = Window.partitionBy("shard", "block").orderBy(F.xxhash64("row_hash", "repeat"), "row_hash")
+    placed = points.join(_block_offsets(points, "shard"), ["shard", "block"])
+    return placed.withColumn("slot", F.col("offset") + F.row_number().over(block) - 1)

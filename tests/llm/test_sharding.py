@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratemill.llm.sharding import assign_shards, stored_size, write_shards
-from tests.builders import values
+from tests.builders import frame, values
+from tests.llm import plain
 from tests.llm.corpora import ODD_ROWS, assert_passed_through, documents, prose, records, tally
 
 _chance = random.Random(4)
@@ -42,9 +43,19 @@ def test_shards_are_even_boxes_whatever_the_partitioning(spark):
     assert [text for text, count in shards_of_text.items() if count > 1] == [_TEXTS[0]]
 
 
+def test_shards_equal_a_k_d_tree_in_memory_and_keep_equal_texts_of_any_metadata_together(spark):
+    rows = [(doc_id, text, [_chance.randrange(90), _chance.randrange(9)]) for doc_id, text, *_ in SKEWED]
+    rows += rows[:1] * 40 + rows[700:720]
+    docs = frame("doc_id bigint, text string, at array<int>", rows)
+    found = records(assign_shards(docs, [F.col("at")[0], F.col("at")[1]], 11, tolerance=0))
+    assert tally(found, "doc_id", "shard") == plain.kd_shards(rows, 11)
+    shards_of_text = Counter(text for text, _ in tally(found, "text", "shard"))
+    assert [text for text, count in shards_of_text.items() if count > 1] == [_TEXTS[0]]
+
+
 def test_each_split_takes_the_widest_dimension_until_the_target_is_reached(spark):
-    grid = spark.range(64).selectExpr("id as doc_id", "'' as text", "id % 8 as x", "id div 8 as y")
-    quadrants = assign_shards(grid, ["x", "y"], target_bytes=16 * 16).selectExpr("x div 4", "y div 4", "shard")
+    grid = spark.range(64).selectExpr("id as doc_id", "string(10 + id) as text", "id % 8 as x", "id div 8 as y")
+    quadrants = assign_shards(grid, ["x", "y"], target_bytes=16 * 18).selectExpr("x div 4", "y div 4", "shard")
     assert values(quadrants.distinct()) == [(0, 0, 0), (0, 1, 1), (1, 0, 2), (1, 1, 3)]
 
 
