@@ -12,12 +12,13 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratemill.llm.corpus import WHITESPACE, document_key, packed, unpacked, whole_text
+from ratemill.llm.corpus import document_key, packed, unpacked
+from ratemill.llm.tokens import token_count
 from ratemill.operators.relational import salted_join
 from ratemill.sources.scratch import materialize
 
 OTHER = "other"
-LEAVES_TO_BROADCAST = 100_000
+_RESULTS = ("leaf", "n_tokens", "epoch", "position")
 
 
 @dataclass(frozen=True)
@@ -60,47 +61,43 @@ def _looked_up(table: Mapping[str, object], key: Column) -> Column:
     return F.try_element_at(F.create_map(*map(F.lit, chain(*table.items()))), key) if table else F.lit(None)
 
 
-def word_count() -> Column:
-    """A cheap stand-in for a tokenizer's count."""
-    return F.regexp_count(whole_text(), F.lit(f"[^{WHITESPACE}]+"))
-
-
 def mix(
-    docs: DataFrame, recipe: Recipe, tokens: Column | None = None, leaves_to_broadcast: int = LEAVES_TO_BROADCAST
+    docs: DataFrame, recipe: Recipe, tokens: Column | None = None, keep: Sequence[Column | str] = ("*",)
 ) -> DataFrame:
-    """The mixture: each chosen row once per `epoch` (from 0) in which it is read, with its `leaf` and `n_tokens`.
+    """The mixture: each chosen row's columns in `keep`, once per `epoch` (from 0) in which it is read.
 
-    `tokens` counts a row's tokens and defaults to its words. Documents are taken whole, however long, so a leaf
-    overshoots its budget by less than its last one. Rows equal in id and text are taken or left together. Null and
-    empty texts, and null or negative counts, are worth no tokens: they come along when their turn does, unless their
-    leaf has no tokens at all. The three results replace columns of their names. An empty corpus gives no rows.
+    Each also gets its `leaf`, its `n_tokens` and its `position` in the epoch's seeded order, from 0 to 1. `tokens`
+    counts a row's tokens, by default with `token_count`. It is computed once.
 
-    No text is shuffled while the tree has at most `leaves_to_broadcast` leaves.
+    Documents are taken whole, however long, so a leaf overshoots its budget by less than its last one. Rows equal in id
+    and text are taken or left together. Null and empty texts, and null or negative counts, are worth no tokens: they
+    come along when their turn does, unless their leaf has no tokens at all. The four results replace columns of their
+    names. An empty corpus gives no rows.
     """
-    rows = packed(
+    counted = packed(
         docs,
+        keep,
         leaf=F.array(*(level.branch() for level in recipe.levels)),
-        n_tokens=F.greatest((word_count() if tokens is None else tokens).cast("long"), F.lit(0)),
+        n_tokens=F.greatest((token_count(docs.sparkSession) if tokens is None else tokens).cast("long"), F.lit(0)),
         identity=F.xxhash64(document_key()),
     )
-    sizes = materialize(rows.drop("doc"))
-    supplies = materialize(sizes.groupBy("leaf").agg(F.sum("n_tokens").alias("supply"), F.count("*").alias("n_docs")))
+    rows = materialize(counted)
+    supplies = materialize(rows.groupBy("leaf").agg(F.sum("n_tokens").alias("supply"), F.count("*").alias("n_docs")))
     in_epochs = ["budget div supply as full_epochs", "budget % supply as rest"]
     shares = materialize(plan_budgets(supplies, recipe).where("budget > 0").selectExpr("leaf", "n_docs", *in_epochs))
-    is_small = shares.count() <= leaves_to_broadcast
+
+    def turn(epoch: str) -> Column:
+        return F.xxhash64(F.lit(recipe.seed), F.col(epoch).cast("long"), "identity")
 
     def with_turns(members: DataFrame, leaves: DataFrame) -> DataFrame:
         """Add the leaf's columns, and the row's `turn` in the epoch that its leaf doesn't finish."""
-        if is_small:
-            members = members.join(F.broadcast(leaves), "leaf")
-        else:
-            members = salted_join(members, leaves, ["leaf"], ["identity"])
-        return members.withColumn("turn", F.xxhash64(F.lit(recipe.seed), "full_epochs", "identity"))
+        return salted_join(members, leaves, ["leaf"], ["identity"]).withColumn("turn", turn("full_epochs"))
 
-    plan = materialize(shares.join(_last_turns(with_turns(sizes, shares)), "leaf", "left"))
+    plan = materialize(shares.join(_last_turns(with_turns(rows.drop("doc"), shares)), "leaf", "left"))
     reads = F.col("full_epochs") + F.when(F.col("turn") <= F.col("last_turn"), 1).otherwise(0)
     epochs = F.when(reads > 0, F.sequence(F.lit(0), (reads - 1).cast("int")))
-    return unpacked(with_turns(rows, plan).withColumn("epoch", F.explode(epochs)), "leaf", "n_tokens", "epoch")
+    chosen = with_turns(rows, plan).withColumn("epoch", F.explode(epochs))
+    return unpacked(chosen.withColumn("position", turn("epoch") / 2.0**64 + 0.5), *_RESULTS)
 
 
 def plan_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:

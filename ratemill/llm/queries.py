@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratemill.llm import bpe, recipes, toxicity
 from ratemill.llm.collocations import mine_collocations, strongest_per_language
-from ratemill.llm.corpus import read_table, table_path, whole_text
+from ratemill.llm.corpus import read_table, table_path, use_small_batches, whole_text
 from ratemill.llm.decontamination import find_contamination
 from ratemill.llm.exact_dedup import find_exact_duplicates
 from ratemill.llm.hard_negatives import mine_hard_negatives
@@ -28,13 +28,13 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near copies."""
-    groups = find_near_duplicates(read_table(spark, folder, "documents"))
+    groups = find_near_duplicates(_documents(spark, folder))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's words quote the benchmark, and from which items."""
-    found = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    found = find_contamination(_documents(spark, folder), read_table(spark, folder, "benchmark"))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return found.select(
         "doc_id",
@@ -48,7 +48,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard and slot, with a checksum to verify the written shards by."""
-    docs = read_table(spark, folder, "documents")
+    docs = _documents(spark, folder)
     manifest = ["doc_id", F.crc32(whole_text()).alias("text_crc32")]
     return assign_shards(docs, recipes.shard_dimensions(), recipes.N_SHARDS, keep=manifest).select(
         "doc_id",
@@ -63,12 +63,14 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The reading list of the training mix: one row for each time a document is read."""
-    chosen = mix(read_table(spark, folder, "documents"), recipes.TRAINING_MIX)
-    return chosen.select("doc_id", "epoch", F.col("leaf")[0].alias("domain"), "lang", "source", "n_tokens")
+    recipe = recipes.training_mix(recipes.read_domains(spark, folder))
+    chosen = mix(_documents(spark, folder), recipe, keep=["doc_id", "lang", "source"])
+    return chosen.select("doc_id", "epoch", "position", F.col("leaf")[0].alias("domain"), "lang", "source", "n_tokens")
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds credentials."""
+    use_small_batches(spark)
     found = find_secrets(spark, table_path(folder, "documents"))
     return _span_report(found, "secrets", [rule.kind for rule in BASE_RULES])
 
@@ -76,13 +78,13 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is good. A quarter is held out, to measure the model on."""
     held_out = _is_in_fold(2, of=4)
-    scored = score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels").where(~held_out))
+    scored = score_quality(_documents(spark, folder), read_table(spark, folder, "labels").where(~held_out))
     return _score_report(scored, held_out, recipes.QUALITY_THRESHOLD)
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows the model's context."""
-    return count_tokens(read_table(spark, folder, "documents")).select(
+    return count_tokens(_documents(spark, folder)).select(
         "doc_id",
         F.octet_length(whole_text()).cast("long").alias("n_bytes"),
         "n_tokens",
@@ -92,29 +94,32 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic. A fifth is held out, to measure the model on."""
-    docs, held_out = read_table(spark, folder, "documents"), _is_in_fold(0, of=5)
+    docs, held_out = _documents(spark, folder), _is_in_fold(0, of=5)
     model = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
     return _score_report(toxicity.score_toxicity(docs, model), held_out, toxicity.THRESHOLD)
 
 
 def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds personal data."""
-    found = find_personal_data(read_table(spark, folder, "documents"))
+    found = find_personal_data(_documents(spark, folder))
     return _span_report(found, "pii", [recognizer.kind for recognizer in BASE_RECOGNIZERS])
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Checksums of each document's token ids and of the bytes that they decode to."""
     ranks = bpe.load_ranks()
-    encoded = bpe.encode(read_table(spark, folder, "documents"), ranks, keep=["doc_id"])
-    summary = [F.size("token_ids").cast("long").alias("n_tokens"), bpe.ids_sha256("token_ids").alias("ids_sha256")]
-    decoded = bpe.decode(encoded, ranks, keep=["doc_id", *summary])
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    encoded = bpe.encode(_documents(spark, folder), ranks, keep=["doc_id"])
+    return bpe.decode(encoded, ranks).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        bpe.ids_sha256("token_ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def strongest_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """Each language's phrases whose words belong together most firmly."""
-    phrases = mine_collocations(read_table(spark, folder, "documents"))
+    phrases = mine_collocations(_documents(spark, folder))
     return strongest_per_language(phrases, recipes.PHRASES_PER_LANGUAGE).selectExpr(
         "lang", "bigint(rank) as rank", "phrase", "count as a", "left_count as l", "right_count as r", "n", "score"
     )
@@ -127,6 +132,11 @@ def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
     return mine_hard_negatives(embeddings, F.col("vec_id") % 100 == 0)
 
 
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    use_small_batches(spark)
+    return read_table(spark, folder, "documents")
+
+
 def _is_in_fold(fold: int, of: int) -> Column:
     """Splits documents by id alone. One without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -1,32 +1,41 @@
 """The production settings that the ready-made queries and the corpus pipeline share."""
 
-from pyspark.sql import Column
+from collections.abc import Mapping
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.llm.mixing import Level, Recipe
 from ratemill.llm.sharding import stored_size
+from ratemill.sources import files
 
 N_SHARDS = 40
 CONTEXT_TOKENS = 1024
 QUALITY_THRESHOLD = 0.7
 PHRASES_PER_LANGUAGE = 2000
+DOMAINS_FILE = "domains.json"
+
+# The domains of the numbered sources of a corpus that has no file of its own for them.
+_NUMBERED_SOURCES = {"web": range(10), "books": range(10, 16), "wiki": range(16, 20)}
+
+
+def read_domains(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The domain of each source, from the JSON object in the corpus folder's `DOMAINS_FILE` if there is one."""
+    if files.exists(spark, path := f"{folder}/{DOMAINS_FILE}"):
+        return files.read_json(spark, path)
+    return {f"src{number}": domain for domain, numbers in _NUMBERED_SOURCES.items() for number in numbers}
 
-# The corpus has no domain column, so sources are assigned to domains here. Any other source is in the domain "other".
-SOURCES_OF_DOMAIN = {"web": range(10), "books": range(10, 16), "wiki": range(16, 20)}
-DOMAIN_OF_SOURCE = {f"src{number}": domain for domain, numbers in SOURCES_OF_DOMAIN.items() for number in numbers}
 
-TRAINING_MIX = Recipe(
-    levels=(
-        Level("source", {"web": 0.5, "books": 0.3, "wiki": 0.2}, default_weight=0.1, groups=DOMAIN_OF_SOURCE),
+def training_mix(domain_of_source: Mapping[str, str]) -> Recipe:
+    """Four fifths of a corpus by domain, language and source. A source without a domain is in "other"."""
+    levels = (
+        Level("source", {"web": 0.5, "books": 0.3, "wiki": 0.2}, default_weight=0.1, groups=domain_of_source),
         Level("lang", {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}, default_weight=0.02),
         Level("source"),
-    ),
-    share=0.8,
-    max_epochs=2,
-    seed=42,
-)
+    )
+    return Recipe(levels, share=0.8, max_epochs=2, seed=42)
 
 
 def shard_dimensions() -> list[Column | str]:
-    """Shards hold one language and similar lengths. Sources stay mixed, and copies agree in both dimensions."""
+    """Shards hold one language and similar lengths. Sources stay mixed."""
     return ["lang", F.log(stored_size())]

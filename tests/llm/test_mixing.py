@@ -1,14 +1,20 @@
 """Budgets worked out by hand, and each leaf's selection against a walk through its epochs."""
 
-from collections import Counter
+import os
+from collections import Counter, defaultdict
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from ratemill.llm.corpus import document_key
+from ratemill.llm import queries, recipes
+from ratemill.llm.corpus import document_key, read_table
 from ratemill.llm.mixing import Level, Recipe, mix, plan_budgets
-from tests.builders import frame
+from ratemill.llm.tokens import DEFAULT_VOCABULARY
+from tests.builders import frame, values
+from tests.comparing import data_folder
+from tests.llm import plain
 from tests.llm.corpora import ODD_ROWS, assert_passed_through, documents, prose, records, tally
 
 TREE = Recipe((Level("lang", {"en": 3, "de": 1, "xx": 0}), Level("source", {"b": 2})))
@@ -33,8 +39,9 @@ def test_shortages_go_to_siblings_before_cousins(spark, settings, budgets):
     assert {tuple(row["leaf"]): row["budget"] for row in planned} == dict(zip(SUPPLY, budgets))
 
 
-@pytest.mark.parametrize(("seed", "partitions", "leaves_to_broadcast"), [(1, 1, 10), (2, 4, 0)])
-def test_each_leaf_reads_whole_epochs_and_then_a_seeded_prefix(spark, seed, partitions, leaves_to_broadcast):
+@pytest.mark.parametrize(("seed", "partitions", "broadcast"), [(1, 1, "10m"), (2, 4, "-1")])
+def test_each_leaf_reads_whole_epochs_and_then_a_seeded_prefix(spark, settings, seed, partitions, broadcast):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast})
     rows = [(at, prose(at, 1 + at % 9), "en", "b" if at < 20 else "a") for at in range(400)]
     docs, expected = documents(rows, partitions), Counter()
     for source, budget in {"a": 130, "b": 260}.items():
@@ -43,16 +50,50 @@ def test_each_leaf_reads_whole_epochs_and_then_a_seeded_prefix(spark, seed, part
         for row in docs.where(F.col("source") == source).orderBy(turn).collect():
             expected.update((row.doc_id, epoch) for epoch in range(full_epochs + (rest > 0)))
             rest -= len(row.text.split())
-    mixed = mix(docs, replace(TREE, total_tokens=390, max_epochs=3, seed=seed), leaves_to_broadcast=leaves_to_broadcast)
+    mixed = mix(docs, replace(TREE, total_tokens=390, max_epochs=3, seed=seed), tokens=F.size(F.split("text", " ")))
     assert tally(mixed, "doc_id", "epoch") == expected
     assert {epoch for _, epoch in expected} == {0, 1, 2}
 
 
+def test_the_training_mix_equals_a_plain_walk_by_real_tokens(spark):
+    folder = data_folder("sf0.1")
+    recipe, docs = recipes.training_mix(recipes.read_domains(spark, folder)), read_table(spark, folder, "documents")
+    identity = F.xxhash64(document_key())
+    turns = F.array(*(F.xxhash64(F.lit(recipe.seed), F.lit(epoch).cast("long"), identity) for epoch in (0, 1)))
+    rows, leaves = records(docs.withColumn("turns", turns)), defaultdict(list)
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
+    for row, tokens in zip(rows, library.encode_batch_fast([row["text"] for row in rows])):
+        leaf = recipe.levels[0].groups[row["source"]], row["lang"], row["source"]
+        leaves[leaf] += [(epoch, turn, row["doc_id"], len(tokens)) for epoch, turn in enumerate(row["turns"])]
+
+    def weight_of(node: tuple) -> float:
+        level = recipe.levels[len(node) - 1]
+        return level.weights.get(node[-1], level.default_weight)
+
+    supplies, expected = {leaf: sum(read[-1] for read in reads) for leaf, reads in leaves.items()}, []
+    for leaf, budget in sorted(plain.budgets(supplies, weight_of, 0.8 * sum(supplies.values()) / 2).items()):
+        for epoch, _, doc_id, n_tokens in sorted(leaves[leaf]):
+            if budget >= 0.5:
+                expected.append((*leaf, epoch, doc_id, n_tokens))
+                budget -= n_tokens
+    columns = ("domain", "lang", "source", "epoch", "position", "doc_id", "n_tokens")
+    found = values(queries.source_mixture(spark, folder), *columns)
+    assert [(*row[:4], *row[5:]) for row in found] == expected
+    for depth, level in enumerate(recipe.levels[:2]):
+        tokens = {branch: sum(row[-1] for row in found if row[depth] == branch) for branch in level.weights}
+        assert {b: n / sum(tokens.values()) for b, n in tokens.items()} == pytest.approx(level.weights, abs=0.01)
+
+
+def test_a_corpus_can_name_the_domains_of_its_sources(spark, tmp_path):
+    (tmp_path / recipes.DOMAINS_FILE).write_text('{"crawl": "web"}')
+    assert recipes.read_domains(spark, str(tmp_path)) == {"crawl": "web"}
+
+
 def test_a_full_budget_takes_every_odd_row_whose_leaf_has_tokens(spark):
     found = records(mix(documents(ODD_ROWS), Recipe([Level("source")])))
     assert tally(found, "doc_id", "text", "lang", "source") == Counter(row for row in ODD_ROWS if row[3] != "src0")
     assert {row["leaf"][0] for row in found if row["source"] is None} == {"other"}
-    assert_passed_through(found, "leaf", "n_tokens", "epoch")
+    assert_passed_through(found, "leaf", "n_tokens", "epoch", "position")
 
 
 def test_an_empty_corpus_gives_an_empty_mix(spark):
