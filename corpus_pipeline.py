@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.llm import recipes
-from ratemill.llm.corpus import read_table, written_whole
+from ratemill.llm.corpus import read_table, use_small_batches
 from ratemill.llm.decontamination import drop_contaminated
 from ratemill.llm.mixing import mix
 from ratemill.llm.sharding import assign_shards, write_shards
@@ -25,24 +25,31 @@ from ratemill.sources.scratch import scratch_folder
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the labelled documents and drop all that the model rejects. Repeated rows share their fate."""
+    use_small_batches(spark)
     return drop_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies: the smallest id, nulls last. Texts without words are one group."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every document that quotes the benchmark. Rows that share an id are judged each by its own text."""
+    use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample the training mix; a document read in two epochs comes twice. Null sources and languages are "other"."""
+    """Sample the training mix by its tokens. Null sources and languages are "other".
+
+    A scarce source is read for up to two epochs, so from here on a document may come twice, on purpose.
+    """
+    use_small_batches(spark)
     # The whole row travels in one column, so that the mixer's own results can't replace any of its columns.
     rows = docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("row"))
-    return mix(rows, recipes.TRAINING_MIX).select("row.*")
+    return mix(rows, recipes.training_mix(recipes.read_domains(spark, sf_dir)), keep=["row"]).select("row.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,7 +79,7 @@ def build_shards(spark: SparkSession, corpus: str, folder: str) -> DataFrame:
     staged, shards = StagedRun(spark, STAGES, corpus, folder), f"{folder}/shards"
     assigned = staged.finish()
     if not files.exists(spark, shards):
-        with written_whole(spark, shards) as draft:
+        with files.written_whole(spark, shards) as draft:
             write_shards(assigned, draft)
     return staged.funnel().orderBy("step")
 
