@@ -20,17 +20,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from ratemill.llm.corpus import in_chunks, packed, unpacked, use_small_batches, whole_text
+from ratemill.llm.corpus import BLOCK_BYTES, in_blocks, in_chunks, packed, unpacked, whole_text
 from ratemill.llm.pre_tokens import character_classes, kept_by_tiktoken, pre_tokenize
 from ratemill.sources.buckets import MOST_BUCKETS, Buckets
 from ratemill.sources.scratch import scratch_folder
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
-BLOCK_BYTES = 8 << 20
 UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode()
 
 # No UTF-8 text has this byte.
@@ -57,14 +56,13 @@ def encode(
     partition, and a task holds the distinct words of one lane.
     """
     spark = docs.sparkSession
-    use_small_batches(spark)
     n_lanes = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MOST_BUCKETS)
     classes, shared_ranks = map(spark.sparkContext.broadcast, (character_classes(kept_by_tiktoken), ranks))
 
     texts = packed(docs, keep, text=whole_text().cast("binary"))
     doc = texts.schema["doc"].dataType
     blocks = texts.mapInArrow(
-        lambda batches: (_explode(block, classes.value, n_lanes) for block in _in_blocks(batches, block_bytes)),
+        lambda batches: (_explode(block, classes.value, n_lanes) for block in in_blocks(batches, block_bytes)),
         StructType.fromDDL("lanes array<binary>, positions binary, bounds binary").add("docs", ArrayType(doc)),
     ).withColumn("block", F.monotonically_increasing_id())
     buckets, path = Buckets("block", n_lanes), f"{scratch_folder(spark)}/blocks"
@@ -80,24 +78,24 @@ def encode(
     return unpacked(joined.mapInArrow(_reassemble, result), "token_ids")
 
 
-def decode(rows: DataFrame, ranks: Mapping[bytes, int], keep: Sequence[Column | str] = ("*",)) -> DataFrame:
-    """Every row's columns in `keep` and the `decoded` bytes of its `token_ids`, which replace a column of that name.
+def decode(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """Add the `decoded` bytes of each row's `token_ids`, in place of a column of that name.
 
-    Only the vocabulary is broadcast, and nothing is shuffled. A null or empty list gives no bytes, and a null or
-    unknown id gives `UNKNOWN_TOKEN`. Repeated rows each get their row, and an empty table gives none.
+    The table of the tokens' bytes is broadcast and joined to whole batches of ids, so nothing is shuffled. A null or
+    empty list gives no bytes, and a null or unknown id gives `UNKNOWN_TOKEN`. Other columns, repeated rows and an empty
+    table pass through.
     """
-    lists = packed(rows, keep, token_ids=F.col("token_ids"))
-    tokens = lists.select("doc", F.posexplode_outer("token_ids").alias("position", "token_id"))
-    spelt = tokens.join(F.broadcast(token_table(rows.sparkSession, ranks)), "token_id", "left").select(
-        F.when(F.zeroifnull("position") == 0, F.col("doc")).alias("doc"),
-        F.when(F.isnull("position"), b"").otherwise(F.coalesce("token", F.lit(UNKNOWN_TOKEN))).alias("decoded"),
-    )
-    return unpacked(spelt.mapInArrow(_concatenate, spelt.schema), "decoded")
+    table = pa.table({"id": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(ranks, pa.binary())})
+    tokens = rows.sparkSession.sparkContext.broadcast(table)
 
+    @F.arrow_udf("binary")
+    def decoded(lists: pa.Array) -> pa.Array:
+        matches = pc.index_in(lists.flatten(), tokens.value["id"])
+        joined = tokens.value["bytes"].take(matches).fill_null(UNKNOWN_TOKEN).combine_chunks()
+        bounds = np.cumulative_sum(lists.value_lengths().fill_null(0), include_initial=True)
+        return pc.binary_join(pa.ListArray.from_arrays(bounds, joined), b"")
 
-def token_table(spark: SparkSession, ranks: Mapping[bytes, int]) -> DataFrame:
-    """The vocabulary as rows of `token_id` and `token` bytes."""
-    return spark.createDataFrame(pa.table({"token_id": pa.array(ranks.values(), pa.int32()), "token": list(ranks)}))
+    return rows.withColumn("decoded", decoded(F.col("token_ids").cast("array<int>")))
 
 
 def ids_sha256(token_ids: Column | str) -> Column:
@@ -130,17 +128,6 @@ def encode_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in end_of.items()]
 
 
-def _in_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(part.nbytes for part in held) >= block_bytes:
-            yield pa.concat_batches(held)
-            held = []
-    if held:
-        yield pa.concat_batches(held)
-
-
 def _explode(block: pa.RecordBatch, classes: np.ndarray, n_lanes: int) -> pa.RecordBatch:
     """One row with a block's distinct words by lane, the word at each position, and where its documents begin.
 
@@ -190,23 +177,6 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"doc": block["docs"].values, "token_ids": token_ids})
 
 
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join up each document's tokens. They arrive in order, the first with the `doc`, and may span batches."""
-    open_doc, open_parts = [], []
-    for batch in batches:
-        firsts = np.flatnonzero(batch["doc"].is_valid())
-        runs = pa.ListArray.from_arrays([0, *firsts, len(batch)], batch["decoded"])
-        continued, *begun = pc.binary_join(runs, pa.scalar(b"", batch["decoded"].type)).to_pylist()
-        open_parts.append(continued)
-        if begun:
-            docs = pa.concat_arrays([*open_doc, batch["doc"].take(firsts)])
-            finished = [b"".join(open_parts)] * len(open_doc) + begun[:-1]
-            yield pa.record_batch([docs[:-1], finished], batch.schema)
-            open_doc, open_parts = [docs[-1:]], begun[-1:]
-    if open_doc:
-        yield pa.record_batch([*open_doc, [b"".join(open_parts)]], batch.schema)
-
-
 def _pack(numbers: np.ndarray) -> bytes:
     """Compress integers with all their lowest bytes first, then all second ones and so on."""
     return zstandard.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), level=1)
