@@ -2,32 +2,40 @@
 
 The occurrences of the phrases of one length are a stored relation, sorted by piece and position. It is grouped and
 counted, semi-joined with its frequent groups, and merge-joined with itself one position on, which gives the relation
-of the next length. Runs of consecutive pieces share a bucket, so occurrences are never shuffled; only counts are.
+of the next length. Relations lie in bucketed blocks and are never shuffled. A block sends each of its groups once to
+the *lane* that the group hashes to, so no phrase can crowd a task, however frequent.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase
+from itertools import chain
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.llm.corpus import whole_text
-from ratemill.operators.relational import may_be_among, salted_join, top_per_group, union_all
+from ratemill.llm.corpus import BLOCK_BYTES, in_blocks, whole_text
+from ratemill.llm.occurrences import extended, from_bytes, of_groups, of_words, to_bytes
+from ratemill.operators.relational import salted_join, top_per_group, union_all
 from ratemill.session import changed_settings
+from ratemill.sources import files
 from ratemill.sources.buckets import MOST_BUCKETS, Buckets
-from ratemill.sources.files import TemporaryFolder
 from ratemill.sources.scratch import materialize, shared_root
 
 UNKNOWN_LANGUAGE = "und"
-PIECE_END = r"[.,;:!?\x0A-\x0D]"
-WORD = r"[^\x20\x09]+"
 SCORE_SCALE = 1_000_000
 
-_PHRASE = ["lang", "phrase"]
-_PLACE = ["piece", "position"]
-_OCCURRENCES = "run bigint, piece bigint, position int, lang string, phrase string"
-_PIECES_PER_RUN = 1 << 16
-_TEXT_BYTES_PER_BUCKET = 6 << 20
+_PHRASE = ["phrase", "lang"]
+_RELATION = "block bigint, occurrences binary"
+_SENT = "block bigint, lane int, groups binary, numbers array<int>, counts array<int>"
+_COUNTED = "group binary, count bigint, block bigint, numbers array<int>"
+# A task holds one lane at a time, which is the groups of about this much of a stored relation.
+_LANE_BYTES = 8 << 20
+# No group has this byte.
+_GROUP_END = b"."
 # Each step ends in stored rows, so its shuffle files can go as soon as it is done.
 _NO_OLD_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -43,48 +51,42 @@ class PhraseCounts:
 def mine_collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, cover_percent: int = 50) -> DataFrame:
     """Each `lang`'s phrases of 2 to `max_words` words that occur `min_count` times, with their `score`.
 
-    Texts of any length are read whole, with A-Z lowered. Phrases may overlap but never cross `PIECE_END`. Null and
+    Texts of any length are read whole, with A-Z lowered. Phrases may overlap but never cross `PIECE_ENDS`. Null and
     empty texts have no words, and a null language is `UNKNOWN_LANGUAGE`. Repeated rows count each time, other columns
     are ignored, and an empty corpus gives no rows. See `score_phrases` for the columns.
     """
     return score_phrases(count_phrases(docs, max_words, min_count), cover_percent)
 
 
-def count_phrases(docs: DataFrame, max_words: int, min_count: int) -> PhraseCounts:
-    """Exact counts of all words and phrases that occur at least `min_count` times in a language.
-
-    The semi-join is a Bloom join, so its broadcast is bounded. The few rare occurrences that pass it cost time but
-    can't change a result, as no phrase is more frequent than its parts.
-    """
+def count_phrases(docs: DataFrame, max_words: int, min_count: int, block_bytes: int = BLOCK_BYTES) -> PhraseCounts:
+    """Exact counts of all words and phrases that occur at least `min_count` times in a language."""
     if max_words < 1:
         raise ValueError("max_words must be positive")
     spark = docs.sparkSession
-    text_bytes = docs.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0
-    buckets = Buckets("run", min(text_bytes // _TEXT_BYTES_PER_BUCKET + 1, MOST_BUCKETS))
-    stored, levels = _store(_words(docs), buckets), []
+    buckets = Buckets("block", min(int(spark.conf.get("spark.sql.shuffle.partitions")), MOST_BUCKETS))
+    stored, levels = _store(_words(docs, block_bytes), buckets), []
     for n_words in range(1, max_words + 1):
-        current = stored
-        with changed_settings(spark, _NO_OLD_SHUFFLES), buckets.opened(spark, current.path, _OCCURRENCES) as found:
-            counts = found.groupBy(*_PHRASE).count()
-            if n_words == 1:
-                counts = materialize(counts)
-                totals = counts.groupBy("lang").agg(F.sum("count").alias("n"))
-            frequent = materialize(counts.where(F.col("count") >= min_count))
+        current, n_lanes = stored, max(files.size(spark, stored.path) // _LANE_BYTES, buckets.count)
+        with changed_settings(spark, _NO_OLD_SHUFFLES), buckets.opened(spark, current.path, _RELATION) as relation:
+            lanes = _sent_to_lanes(relation, n_lanes).repartitionById(buckets.count, "lane")
+            # Rare words are listed too, as they count toward their language's total.
+            counted = materialize(_counted(lanes, min_count, listed_from=min_count if n_words > 1 else 1))
             if n_words < max_words:
-                stored = _store(_extended(may_be_among(found, frequent, _PHRASE, frequent.count())), buckets)
+                stored = _store(_next_relation(relation, counted.where("block is not null")), buckets)
         current.remove()
-        levels.append(frequent.withColumn("n_words", F.lit(n_words)))
-    return PhraseCounts(union_all(levels), materialize(totals))
+        levels.append(_spelt_out(counted.where("count is not null")).withColumn("n_words", F.lit(n_words)))
+    totals = materialize(levels[0].groupBy("lang").agg(F.sum("count").alias("n")))
+    return PhraseCounts(materialize(union_all(levels).where(F.col("count") >= min_count)), totals)
 
 
-def score_phrases(counts: PhraseCounts, cover_percent: int) -> DataFrame:
+def score_phrases(counted: PhraseCounts, cover_percent: int) -> DataFrame:
     """Each phrase's `lang`, `phrase`, `count`, `left_count`, `right_count`, `score` and its language's words, `n`.
 
     Cutting a phrase in two scores `SCORE_SCALE * count² // (left_count * right_count)`, in exact arithmetic. The
     weakest cut counts, and of equally weak ones the first. A phrase is left out if a longer frequent one contains it
     and has at least `cover_percent` of its count.
     """
-    frequent = counts.frequent
+    frequent = counted.frequent
     # Each cut has two parts: its first words and, by a negative number, its last ones.
     parts = (
         frequent.where("n_words > 1")
@@ -95,7 +97,8 @@ def score_phrases(counts: PhraseCounts, cover_percent: int) -> DataFrame:
     of_part = frequent.selectExpr("lang", "phrase as part", "count as part_count")
     wide = "decimal(19, 0)"
     cuts = (
-        salted_join(parts, of_part, ["lang", "part"], ["phrase"])
+        salted_join(parts, of_part, ["part", "lang"], ["phrase"])
+        .repartition(*_PHRASE)
         .groupBy(*_PHRASE, "count", "cut")
         .agg(
             F.expr("max(part_count) filter (where side > 0) as left_count"),
@@ -111,7 +114,7 @@ def score_phrases(counts: PhraseCounts, cover_percent: int) -> DataFrame:
         .where(f"longer_count is null or 100 * longer_count < {cover_percent} * count")
         .select(*_PHRASE, "count", "cut.left_count", "cut.right_count", "cut.score")
     )
-    return salted_join(materialize(uncovered), counts.totals, ["lang"], ["phrase"])
+    return salted_join(materialize(uncovered), counted.totals, ["lang"], ["phrase"])
 
 
 def strongest_per_language(phrases: DataFrame, count: int) -> DataFrame:
@@ -122,27 +125,71 @@ def strongest_per_language(phrases: DataFrame, count: int) -> DataFrame:
         return materialize(top_per_group(phrases, ["lang"], order, count).withColumnRenamed("place", "rank"))
 
 
-def _words(docs: DataFrame) -> DataFrame:
-    lowered = F.translate(whole_text(), ascii_uppercase, ascii_lowercase)
-    language = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE))
-    return (
-        docs.select(language.alias("lang"), F.explode(F.split(lowered, PIECE_END)).alias("text"))
-        .withColumn("piece", F.monotonically_increasing_id())
-        .withColumn("run", F.expr(f"piece div {_PIECES_PER_RUN}"))
-        .select("run", "piece", "lang", F.posexplode(F.regexp_extract_all("text", F.lit(WORD), 0)))
-        .withColumnsRenamed({"pos": "position", "col": "phrase"})
-    )
+def _words(docs: DataFrame, block_bytes: int) -> DataFrame:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches, block_bytes):
+            yield pa.record_batch({"occurrences": [to_bytes(of_words(block))]})
+
+    tag = F.hex(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)))
+    texts = docs.select(tag.cast("binary").alias("tag"), whole_text().cast("binary").alias("text"))
+    return texts.mapInArrow(split, "occurrences binary").withColumn("block", F.monotonically_increasing_id())
+
+
+def _spelt_out(groups: DataFrame) -> DataFrame:
+    parts = F.split(F.col("group").cast("string"), " ", 2)
+    return groups.select(F.unhex(parts[0]).cast("string").alias("lang"), parts[1].alias("phrase"), "count")
+
+
+def _sent_to_lanes(relation: DataFrame, n_lanes: int) -> DataFrame:
+    """A row per block and lane, with some of the block's `groups`, their `numbers` in it and their `counts` there."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, block in _blocks(batches):
+            groups, counts = block["group"].dictionary, np.bincount(block["group"].indices).astype(np.int32)
+            lanes = np.fromiter(map(xxhash.xxh32_intdigest, groups.to_numpy(zero_copy_only=False)), int) % n_lanes
+            order = np.argsort(lanes, kind="stable").astype(np.int32)
+            used, starts = np.unique(lanes[order].astype(np.int32), return_index=True)
+            columns = groups.take(order), order, counts[order]
+            spelt, *figures = (pa.ListArray.from_arrays([*starts, len(order)], column) for column in columns)
+            sent = [pa.repeat(row["block"], len(used)), used, pc.binary_join(spelt, _GROUP_END), *figures]
+            yield pa.record_batch(sent, ["block", "lane", "groups", "numbers", "counts"])
+
+    return relation.mapInArrow(send, _SENT)
+
+
+def _counted(lanes: DataFrame, min_count: int, listed_from: int) -> DataFrame:
+    """Rows of two kinds: a `group` with its total `count`, and a `block` with the `numbers` of its frequent groups."""
+
+    def count(lane: pa.Table) -> pa.Table:
+        sent = lane.combine_chunks().to_batches()[0]
+        coded = pc.split_pattern(sent["groups"], _GROUP_END).flatten().dictionary_encode()
+        totals = np.bincount(coded.indices, sent["counts"].flatten()).astype(np.int64)
+        listed = pa.table({"group": coded.dictionary, "count": totals}).filter(totals >= listed_from)
+        is_frequent = totals[coded.indices] >= min_count
+        bounds = np.cumulative_sum(is_frequent, include_initial=True)[sent["numbers"].offsets]
+        numbers = pa.ListArray.from_arrays(bounds, sent["numbers"].flatten().filter(is_frequent))
+        answers = pa.table({"block": sent["block"], "numbers": numbers})
+        return pa.concat_tables([listed, answers], promote_options="default")
+
+    return lanes.groupBy("lane").applyInArrow(count, _COUNTED)
+
+
+def _next_relation(relation: DataFrame, frequent: DataFrame) -> DataFrame:
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, block in _blocks(batches):
+            longer = extended(of_groups(block, row["numbers"].values.to_numpy()))
+            yield pa.record_batch({"block": [row["block"]], "occurrences": [to_bytes(longer)]})
+
+    per_block = frequent.groupBy("block").agg(F.flatten(F.collect_list("numbers")).alias("numbers"))
+    return relation.join(per_block.hint("merge"), "block").mapInArrow(extend, _RELATION)
 
 
-def _extended(occurrences: DataFrame) -> DataFrame:
-    """Lengthen each occurrence by the last word of the one that starts a position later."""
-    last_word = F.substring_index("phrase", " ", -1).alias("last")
-    later = occurrences.select("run", "piece", (F.col("position") - 1).alias("position"), last_word)
-    joined = occurrences.join(later.hint("merge"), [*_PLACE, "run"])
-    return joined.selectExpr("run", *_PLACE, "lang", "concat(phrase, ' ', last) as phrase")
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.StructScalar, pa.RecordBatch]]:
+    for row in chain.from_iterable(batch.to_struct_array() for batch in batches):
+        yield row, from_bytes(row["occurrences"].as_buffer())
 
 
-def _store(occurrences: DataFrame, buckets: Buckets) -> TemporaryFolder:
-    folder = TemporaryFolder(occurrences.sparkSession, shared_root(occurrences.sparkSession))
-    buckets.write(occurrences, folder.path, _PLACE)
+def _store(relation: DataFrame, buckets: Buckets) -> files.TemporaryFolder:
+    folder = files.TemporaryFolder(relation.sparkSession, shared_root(relation.sparkSession))
+    buckets.write(relation, folder.path, ["block"])
     return folder

@@ -1,13 +1,18 @@
 """Mined phrases against counting every phrase in memory."""
 
 import random
-import re
 
 import pytest
 
-from ratemill.llm.collocations import PhraseCounts, mine_collocations, score_phrases, strongest_per_language
-from ratemill.sources.buckets import Buckets
+from ratemill.llm.collocations import (
+    PhraseCounts,
+    count_phrases,
+    mine_collocations,
+    score_phrases,
+    strongest_per_language,
+)
 from tests.builders import frame, values
+from tests.comparing import shuffles_above
 from tests.llm import plain
 from tests.llm.corpora import ODD_ROWS, documents, rows_of
 
@@ -52,17 +57,12 @@ def test_ranks_break_ties_by_count_and_then_by_bytes(spark):
     ]
 
 
-def test_occurrences_are_merge_joined_without_a_shuffle(spark, monkeypatch):
-    write, plans = Buckets.write, []
-
-    def record_and_write(buckets: Buckets, rows, *arguments) -> None:
-        plans.append(rows._jdf.queryExecution().executedPlan().toString())
-        write(buckets, rows, *arguments)
-
-    monkeypatch.setattr(Buckets, "write", record_and_write)
-    assert values(mine_collocations(documents(rows_of(["a b"] * 10))), "phrase") == ["a b"]
-    assert [plan.count("SortMergeJoin") for plan in plans] == [0, 1, 1]
-    assert not re.search(r"Exchange hashpartitioning\((piece|run)", "".join(plans))
+def test_many_blocks_give_the_same_counts_and_stay_in_their_buckets(spark, settings, executed):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    counted = count_phrases(documents(rows_of(["a b c", None, "A b. c", "."] * 10)), 3, 11, block_bytes=1)
+    assert values(counted.frequent, "phrase", "count") == [("a", 20), ("a b", 20), ("b", 20), ("c", 20)]
+    extending = [plan for plan in executed if "SortMergeJoin" in plan]
+    assert [shuffles_above("FileScan.*Bucketed: true", plan) for plan in extending] == [0, 0]
 
 
 def test_an_empty_corpus_has_no_phrases(spark):
