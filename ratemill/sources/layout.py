@@ -45,7 +45,7 @@ class Pointer:
 
     @property
     def is_outgrown(self) -> bool:
-        """Whether the buckets hold twice what they should. Waiting for that makes growing cost one write in all."""
+        """Whether the buckets hold twice what they should. Growing only that seldom costs a fixed share of writes."""
         limit = 2 * max(self.sized_for, self.buckets * self.bucket_bytes)
         return self.stored_bytes > limit and self.buckets < MOST_BUCKETS
 

@@ -176,7 +176,7 @@ class Table:
         elif pointer.partition == ONE_PARTITION:
             placed.drop("part").write.parquet(f"{folder.path}/part=0")
         else:
-            placed.sortWithinPartitions("part", *order).write.partitionBy("part").parquet(folder.path)
+            placed.sortWithinPartitions("part", *order).write.parquet(folder.path, "append", partitionBy="part")
         sizes = {
             part.removeprefix("part="): {folder.unique_name: files.size(self._spark, f"{folder.path}/{part}")}
             for part in files.names_in(self._spark, folder.path)

@@ -41,7 +41,9 @@ from ratemill.streaming.runner import Batch, Chain, read_arrivals, start_stream,
 
 SOUND_FILES = TableSpec("sound_files", "series_key string, file_date date, file_id bigint, judged_in bigint")
 PUBLISH_LOG = TableSpec(
-    "publish_log", "batch_id bigint, watermark date, outcome string, anomaly_count bigint, rows_updated bigint"
+    "publish_log",
+    "batch_id bigint, watermark date, outcome string, anomaly_count bigint, rows_updated bigint",
+    bucketed_by="batch_id",
 )
 
 
@@ -80,7 +82,7 @@ def stream_downloads(
     """Pack and load the loose files that land in a folder. Given a clock to `publish_at`, publish after each batch."""
     spark = warehouse.spark
     pack = partial(start_packing, spark, landing_folder, lambda: warehouse.read(RATE_SERIES), every)
-    packed = read_arrivals(spark, dataset_path(landing_folder, LANDING_FILES), LANDING_FILES)
+    packed = read_arrivals(spark, dataset_path(landing_folder, LANDING_FILES), LANDING_FILES, in_order=True)
     return Chain([pack, *_Ingest(warehouse, landing_folder, every, empty_as_zero, publish_at).streams(packed)], every)
 
 
@@ -93,7 +95,8 @@ class _Ingest:
     publish_at: Callable[[], Run] | None = None
 
     def streams(self, announcements: DataFrame) -> list[Callable[[], StreamingQuery]]:
-        sound = read_arrivals(self.warehouse.spark, stream_folder(self.warehouse, SOUND_FILES.name), SOUND_FILES)
+        verdicts = stream_folder(self.warehouse, SOUND_FILES.name)
+        sound = read_arrivals(self.warehouse.spark, verdicts, SOUND_FILES, in_order=True)
         # A file that is announced again ranks below its first announcement.
         offers = sound.selectExpr("series_key", "struct(file_date, file_id, -judged_in as seniority) as file")
         newest = offers.groupBy("series_key").agg(F.max("file").alias("file"), F.lit(True).alias("is_newest"))

@@ -34,9 +34,15 @@ class Batch:
     name: str
 
 
-def read_arrivals(spark: SparkSession, inbox: str, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that appear at a path or anywhere under it. It need not exist yet."""
-    reader = file_stream(spark).schema(spec.columns).option("recursiveFileLookup", True)
+def read_arrivals(
+    spark: SparkSession, inbox: str, spec: TableSpec, files_per_batch: int | None = None, in_order: bool = False
+) -> DataFrame:
+    """A stream of the Parquet files that appear at a path or anywhere under it. It need not exist yet.
+
+    If they appear `in_order` of their writing, the stream needs to keep only a week of their names in memory.
+    """
+    reader = spark.readStream if in_order else file_stream(spark)
+    reader = reader.schema(spec.columns).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(files.as_stream_source(inbox))

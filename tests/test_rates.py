@@ -1,8 +1,10 @@
 """Worked examples of last rates, tariffs, snapshots and conversions."""
 
+import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+import duckdb
 import pytest
 
 from ratemill.operators import business_rates, source_rates
@@ -11,6 +13,7 @@ from ratemill.operators.snapshots import snapshots_due
 from ratemill.operators.tariffs import TariffPolicy, rolling_tariffs, tariffs_at
 from ratemill.schemas import CURRENCIES, OBSERVATIONS, RATE_HISTORY, RATE_SERIES, TARIFF_SNAPSHOTS
 from tests.builders import FRIDAY, ago, at_midnight, currency, frame, history_row, key_of, observation, series, values
+from tests.comparing import ask, assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -44,6 +47,27 @@ def test_windows_span_interleaved_keys_also_far_behind_the_current_one():
     ]
 
 
+def test_tariffs_from_known_anchors_equal_those_found_by_cutting_and_the_statement(spark):
+    chance = random.Random(8)
+    # Currencies that ended at different times, each with three keys that take turns at random.
+    rows = [
+        observation(f"C{number}", ago(age), chance.choice([None, 1, 2.5, -3]), series_key=f"k{chance.randint(0, 2)}")
+        for number in range(12)
+        for age in chance.sample(range(30 * number, 30 * number + 500), 4 + number**2 * 3)
+    ]
+    rows += [observation("C11", ago(900), 7, series_key="long ago")]
+    observations, db = frame(OBSERVATIONS, rows), duckdb.connect()
+    db.register("observations", observations.toArrow())
+    from_facts = source_rates.tariffs_from_facts(observations, source_rates.series_facts(observations), FRIDAY)
+    for tariffs in (from_facts, source_rates.series_tariff_rates(observations)):
+        assert_same_rows(tariffs, ask(db, "{{series_tariff_rates}}"))
+
+
+@pytest.mark.parametrize("rows", [[], [observation("AAA", FRIDAY, None)]])
+def test_without_rates_there_are_no_tariffs(rows):
+    assert source_rates.series_tariff_rates(frame(OBSERVATIONS, rows)).isEmpty()
+
+
 def test_several_business_rates_a_day_all_count():
     moments = [at_midnight(ago(age)) + timedelta(hours=hour) for age in range(100) for hour in (6, 12, 18)]
     # The anchor is Friday noon, so of the day 90 days earlier only the evening rate is inside the longest window.
