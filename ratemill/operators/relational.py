@@ -86,14 +86,10 @@ def fits_a_broadcast(rows: DataFrame) -> bool:
 
 
 def may_be_among(rows: DataFrame, few: DataFrame, keys: Sequence[str], expected: int = FEW_KEYS) -> DataFrame:
-    """A Bloom semi-join: drop at the scan most rows whose keys aren't among those of `few`, and none whose keys are."""
-    return rows.where(passes_bloom_filter(few, keys, expected))
+    """A Bloom semi-join: drop at the scan most rows whose keys aren't among those of `few`, and none whose keys are.
 
-
-def passes_bloom_filter(few: DataFrame, keys: Sequence[str], expected: int = FEW_KEYS) -> Column:
-    """True for the keys of `few`, and for about 1% of all others as long as `few` has no more than `expected`.
-
-    Each key sets three bits of one 64-bit word. The filter takes two bytes per expected key and never over 16 MB.
+    About 1% of other keys pass, as long as `few` has no more than `expected`. Each key sets three bits of one 64-bit
+    word. The filter takes two bytes per expected key and never over 16 MB.
     """
     n_words = min(expected // _KEYS_PER_WORD + 1, _MOST_WORDS)
     hashed = f"xxhash64({', '.join(keys)})"
@@ -102,7 +98,7 @@ def passes_bloom_filter(few: DataFrame, keys: Sequence[str], expected: int = FEW
     blank = few.sparkSession.range(n_words, numPartitions=1).selectExpr("int(id) as word", "0L as bits")
     words = blank.union(few.select(word, bits)).groupBy("word").agg(F.bit_or("bits").alias("bits"))
     in_order = words.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
-    return F.bitwise_not(F.get(in_order, word)).bitwiseAND(bits) == 0
+    return rows.where(F.bitwise_not(F.get(in_order, word)).bitwiseAND(bits) == 0)
 
 
 def with_spans(

@@ -3,26 +3,27 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratemill.context import Period
 from ratemill.functions.dates import day_bucket
 from ratemill.functions.decimals import truncated_mean
 from ratemill.functions.validity import RateRule
-from ratemill.operators.relational import literal_rows, passes_bloom_filter
+from ratemill.operators.relational import literal_rows
 from ratemill.operators.selection import active_series
 from ratemill.operators.tariffs import (
     STANDARD_POLICY,
     TARIFF_COLUMNS,
     TariffPolicy,
+    latest_points,
     latest_tariffs,
     price_windows,
     rolling_tariffs,
     stable_rates_only,
 )
 from ratemill.schemas import SOURCE_SCALE
-from ratemill.sources.scratch import materialize_apart
+from ratemill.sources.scratch import materialize_with_totals
 
 SERIES = ["currency", "series_key"]
 
@@ -112,29 +113,17 @@ def series_totals(observations: DataFrame) -> DataFrame:
     )
 
 
-def series_tariff_rates(observations: DataFrame, policy: TariffPolicy = STANDARD_POLICY) -> DataFrame:
-    """The tariff of each series at its own last rate, with the stable rates behind it.
-
-    Windows take the currency's rates under any key, so a series that was renamed keeps its past.
-    """
-    return _price_series(_series_windows(observations, policy.longest), policy)
-
-
-def tariffs_from_facts(
-    observations: DataFrame, facts: DataFrame, today: date, policy: TariffPolicy = STANDARD_POLICY
+def series_tariff_rates(
+    observations: DataFrame, policy: TariffPolicy = STANDARD_POLICY, facts: DataFrame | None = None
 ) -> DataFrame:
-    """The `series_tariff_rates` in one scan, given the anchors in stored `series_facts`.
+    """The tariff of each series at its own last rate, with the stable rates behind it.
 
-    The scan passes on the rates that are recent as of `today`, and older ones only if a Bloom filter puts them near
-    the anchor of a series that has ended.
+    Windows take the currency's rates under any key, so a series that was renamed keeps its past. A caller that has
+    stored the `series_facts` can pass them, and so save the full scan.
     """
-    days, anchors = policy.longest, facts.select(*SERIES, "asof_date").dropna(subset=["asof_date"])
-    live = Period.since_days_before(today, days)
-    stretches = anchors.withColumn("stretch", F.explode(_stretches("asof_date", days)))
-    ended = stretches.where(~live.has_day("asof_date"))
-    is_near = passes_bloom_filter(ended, ["currency", "stretch"], ended.count())
-    points = _dated_points(observations, days).where(Period.since_days_before(live.start, days).has_day("at") | is_near)
-    return _price_series(_in_windows(points, stretches, days), policy)
+    windows, last_rate = _series_windows(observations, policy.longest, facts), F.max_by("rate", "at")
+    priced = price_windows(windows, [*SERIES, "asof_date"], policy, [last_rate.alias("last_known_rate")])
+    return priced.select(*SERIES, "asof_date", *TARIFF_COLUMNS, "last_known_rate", *policy.stable_columns)
 
 
 def current_series_tariffs(observations: DataFrame, policy: TariffPolicy = STANDARD_POLICY) -> DataFrame:
@@ -143,63 +132,31 @@ def current_series_tariffs(observations: DataFrame, policy: TariffPolicy = STAND
     return latest_tariffs(source_points(observations), ["currency"], policy, also=[latest_key])
 
 
-def _series_windows(observations: DataFrame, days: int) -> DataFrame:
-    """Each series' anchor with every point of its currency in the `days` up to it. Older points are never shuffled.
+def _series_windows(observations: DataFrame, days: int, facts: DataFrame | None = None) -> DataFrame:
+    """Each series' anchor with every point of its currency in the `days` up to it.
 
-    One full scan keeps each series' latest dates, which hold every anchor and the whole window of a currency's current
-    key. A second reads only the dates that the windows of former keys span. Their anchors are stored apart, so Spark
-    either broadcasts them to that scan or gives it a runtime Bloom filter of their currencies.
+    One full scan finds the anchors. They are stored with the two calendar stretches that each window touches. A second
+    scan reads only the dates that the windows span, and Spark gives it the anchors as a broadcast or else as a runtime
+    Bloom filter of their `slot`, so old rates reach no shuffle. All recent stretches share one slot: only series that
+    have ended take room in the filter, however many are live.
     """
-    points = _dated_points(observations, days)
-    in_series = Window.partitionBy(*SERIES).orderBy(F.desc("at"))
-    in_currency = Window.partitionBy("currency").orderBy(F.desc("at"), F.desc("series_key"))
-    ranks = {"date_no": F.dense_rank().over(in_series), "row_no": F.row_number().over(in_series)}
-    newest = F.first(F.struct("series_key", "at")).over(in_currency.rowsBetween(Window.unboundedPreceding, 0))
-    recent = points.drop("stretch").withColumns(ranks).where(f"date_no <= {days}").withColumn("newest", newest)
-
-    # A point may lie in its currency's current window, and may be a former key's anchor in two stretches.
-    as_point = f"if(at > newest.at - {days}, array(null), array())"
-    as_anchor = F.when(F.expr("row_no = 1 and series_key is distinct from newest.series_key"), _stretches("at", days))
-    roles = recent.withColumn("stretch", F.explode(F.concat(F.expr(as_point), F.ifnull(as_anchor, F.array()))))
-    anchored = roles.selectExpr(
-        "currency",
-        "stretch is not null as is_former",
-        "if(stretch is null, newest.series_key, series_key) as series_key",
-        "if(stretch is null, newest.at, at) as asof_date",
-        "stretch",
-        "at",
-        "rate",
+    facts = latest_points(source_points(observations), SERIES) if facts is None else facts
+    stretch = day_bucket("asof_date", days)
+    anchors, span = materialize_with_totals(
+        facts.select(*SERIES, "asof_date", F.explode(F.array(stretch - 1, stretch)).alias("stretch")),
+        "string(min(asof_date)) as first",
+        "string(max(asof_date)) as last",
+        "zeroifnull(approx_percentile(stretch, 0.5, 100)) - 1 as recent",
     )
-    ends = Observation()
-    span = (F.expr(f"string({end}(if(is_former, at, null))) as {end}") for end in ("min", "max"))
-    former, current = materialize_apart(anchored.observe(ends, *span), "is_former")
-    windows, anchors = current.drop("stretch"), Period.parse(ends.get["min"], ends.get["max"])
-    if anchors.start:
-        spanned = Period(Period.since_days_before(anchors.start, days - 1).start, anchors.end)
-        windows = windows.unionByName(_in_windows(points.where(spanned.has_day("at")), former, days))
-    return windows
-
-
-def _dated_points(observations: DataFrame, days: int) -> DataFrame:
-    """The points with the `stretch` of `days` calendar days that each falls in."""
-    return source_points(observations).dropna(subset=["currency", "at"]).withColumn("stretch", day_bucket("at", days))
-
-
-def _stretches(anchor: str, days: int) -> Column:
-    """The two stretches that a window of `days` can touch."""
-    return F.array(day_bucket(anchor, days) - 1, day_bucket(anchor, days))
-
-
-def _in_windows(points: DataFrame, stretches: DataFrame, days: int) -> DataFrame:
-    """Each anchor with the points of its window. Matching on stretches keeps it from meeting its currency's others."""
-    near = points.drop("series_key").join(stretches.select(*SERIES, "asof_date", "stretch"), ["currency", "stretch"])
-    return near.where(f"stretch >= 0 and at between asof_date - {days - 1} and asof_date").drop("stretch")
-
-
-def _price_series(windows: DataFrame, policy: TariffPolicy) -> DataFrame:
-    last_rate = F.max_by("rate", "at").alias("last_known_rate")
-    priced = price_windows(windows, [*SERIES, "asof_date"], policy, [last_rate])
-    return priced.select(*SERIES, "asof_date", *TARIFF_COLUMNS, "last_known_rate", *policy.stable_columns)
+    ends = Period.parse(span["first"], span["last"])
+    spanned = Period(ends.start and Period.since_days_before(ends.start, days - 1).start, ends.end)
+    points = source_points(observations).where(spanned.has_day("at"))
+    points = points.select("currency", "at", "rate", day_bucket("at", days).alias("stretch"))
+    slot = F.expr(f"if(stretch >= {span['recent']}, 0, xxhash64(currency, stretch))")
+    # Spark builds a runtime filter only from a side that has a filter of its own.
+    anchors = anchors.where(spanned.has_day("asof_date")).withColumn("slot", slot)
+    near = points.withColumn("slot", slot).join(anchors, ["slot", "currency", "stretch"])
+    return near.where(f"at between asof_date - {days - 1} and asof_date")
 
 
 def series_stable_rates(observations: DataFrame, policy: TariffPolicy = STANDARD_POLICY) -> DataFrame:

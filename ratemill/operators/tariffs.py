@@ -66,15 +66,15 @@ def tariffs_at(
     return price_windows(trailing_points(anchors, points, on, policy.longest), anchors.columns, policy)
 
 
-def latest_window(points: DataFrame, keys: Sequence[str], days: int, carry: Sequence[str] = ()) -> DataFrame:
-    """The points of the `days` up to each group's latest one, with that anchor and its columns in `carry`.
+def latest_window(points: DataFrame, keys: Sequence[str], days: int) -> DataFrame:
+    """The points of the `days` up to each group's latest one, with that anchor.
 
     Such a window touches at most `days + 1` dates, however many points each has. Every task drops a group's older
     points before the shuffle.
     """
     newest_first = Window.partitionBy(*keys).orderBy(F.desc("_day"))
     ranked = points.withColumn("_day", day_of("at")).withColumn("_place", F.dense_rank().over(newest_first))
-    sources = {"asof_date": "at", "last_known_rate": "rate"} | {name: name for name in carry}
+    sources = {"asof_date": "at", "last_known_rate": "rate"}
     anchor = {name: F.max_by(source, "at").over(Window.partitionBy(*keys)) for name, source in sources.items()}
     recent = ranked.where(F.col("_place") <= days + 1).drop("_day", "_place")
     return recent.withColumns(anchor).where(f"at > asof_date - interval {days} days")

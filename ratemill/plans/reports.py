@@ -56,7 +56,7 @@ def _report_rates(warehouse: Warehouse, today: date) -> None:
             {
                 "quality_series_summary": lambda: source_rates.summary_from_facts(series, per_key, today),
                 "quality_source_last_rates": lambda: source_rates.last_rates_from_facts(series, per_key),
-                "quality_source_tariffs": lambda: source_rates.tariffs_from_facts(observations, facts, today),
+                "quality_source_tariffs": lambda: source_rates.series_tariff_rates(observations, facts=facts),
             },
         )
 

@@ -16,8 +16,10 @@ SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "10",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # By default only a side that could be broadcast anyway is made into a runtime Bloom filter.
-    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
+    # By default only a side that could be broadcast anyway is made into a runtime Bloom filter, and a small one.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "256g",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(1 << 26),
     # Listing a table's partitions takes less time than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # A job runs the same plans again and again; the default cache is too small to keep their compiled code.

@@ -58,7 +58,7 @@ class Buckets:
 
 @contextmanager
 def _table_name(spark: SparkSession) -> Iterator[str]:
-    name = f"ratemill_{uuid.uuid4().hex}"
+    name = f"spark_catalog.default.ratemill_{uuid.uuid4().hex}"
     try:
         yield name
     finally:

@@ -4,11 +4,15 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratemill.operators.snapshots import month_end_snapshots
+from ratemill.operators.source_rates import series_tariff_rates
 from ratemill.queries.index import QUERIES
 from ratemill.schemas import OBSERVATIONS
 from ratemill.sources.datasets import read_dataset
+from ratemill.sources.scratch import materialize
+from tests.builders import many_rates
 from tests.comparing import data_folder
 
 
@@ -57,10 +61,20 @@ def test_tariffs_read_four_columns_in_one_full_scan_and_one_of_some_dates(spark,
     assert read == {"series_key", "currency", "time_period", "obs_value"}
 
 
-def test_a_large_second_scan_gets_a_runtime_bloom_filter_of_the_former_keys(plan_of, settings):
-    settings({"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"})
-    plan = plan_of("series_tariff_rates", "sf0.01")
-    assert re.search(r"Filter .*obs_value.*might_contain\(.*xxhash64\(currency", plan)
+def test_a_runtime_bloom_filter_keeps_old_rates_of_a_large_scan_out_of_the_shuffle(spark, settings):
+    large = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}
+    settings(large | {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    # Of 100 series with 3,000 days each, ten had another key until 1,000 days ago.
+    renamed = F.expr("if(currency_id < 10 and id % 3000 >= 1000, 'former', series_key)")
+    tariffs = series_tariff_rates(materialize(many_rates(100, 3000).withColumn("series_key", renamed)))
+    assert [row.nb_points_90d for row in tariffs.collect()] == [90] * 110
+
+    step, shuffled = tariffs._jdf.queryExecution().executedPlan(), None
+    while step.children().nonEmpty():
+        if step.nodeName() == "Exchange":
+            shuffled = step.metrics().apply("shuffleRecordsWritten").value()
+        step = step.children().head()
+    assert 110 * 90 <= shuffled <= 110 * 270
 
 
 @pytest.mark.parametrize(
@@ -126,13 +140,10 @@ def test_previews_shuffle_only_the_first_copies_of_a_record(plan_of):
     assert len(re.findall(r"Exchange hashpartitioning\(.*cells", plan)) == 1
 
 
-def test_tariffs_cut_old_rates_before_any_shuffle(plan_of, executed):
+def test_business_tariffs_cut_old_rates_before_any_shuffle(plan_of):
     business = plan_of("currency_tariff_rates")
     assert re.search(r"WindowGroupLimit .* 91, Partial", business)
     assert len(re.findall("FileScan.*rate_history", business)) == 1
-    plan_of("series_tariff_rates")
-    (stored,) = executed
-    assert re.search(r"WindowGroupLimit .*series_key.* 90, Partial", stored)
     assert len(re.findall("FileScan.*(?:observations|rate_history)", plan_of("compare_layers"))) == 3
 
 

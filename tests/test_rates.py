@@ -47,7 +47,7 @@ def test_windows_span_interleaved_keys_also_far_behind_the_current_one():
     ]
 
 
-def test_tariffs_from_known_anchors_equal_those_found_by_cutting_and_the_statement(spark):
+def test_tariffs_of_interleaved_and_ended_series_equal_the_statement(spark):
     chance = random.Random(8)
     # Currencies that ended at different times, each with three keys that take turns at random.
     rows = [
@@ -58,8 +58,8 @@ def test_tariffs_from_known_anchors_equal_those_found_by_cutting_and_the_stateme
     rows += [observation("C11", ago(900), 7, series_key="long ago")]
     observations, db = frame(OBSERVATIONS, rows), duckdb.connect()
     db.register("observations", observations.toArrow())
-    from_facts = source_rates.tariffs_from_facts(observations, source_rates.series_facts(observations), FRIDAY)
-    for tariffs in (from_facts, source_rates.series_tariff_rates(observations)):
+    for facts in (None, source_rates.series_facts(observations)):
+        tariffs = source_rates.series_tariff_rates(observations, facts=facts)
         assert_same_rows(tariffs, ask(db, "{{series_tariff_rates}}"))
 
 
