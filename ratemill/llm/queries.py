@@ -126,10 +126,8 @@ def strongest_collocations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
-    """Training triples for every hundredth embedding, with every seventh label moved to the next class as noise."""
-    noisy_label = F.when(F.col("vec_id") % 7 == 0, (F.col("label").cast("long") + 1) % 10).otherwise(F.col("label"))
-    embeddings = read_table(spark, folder, "embeddings").withColumn("label", noisy_label)
-    return mine_hard_negatives(embeddings, F.col("vec_id") % 100 == 0)
+    """Training triples of anchor, positive and hard negative for every hundredth row of `embeddings`."""
+    return mine_hard_negatives(read_table(spark, folder, "embeddings"), recipes.is_anchor())
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:

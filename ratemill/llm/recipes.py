@@ -39,3 +39,8 @@ def training_mix(domain_of_source: Mapping[str, str]) -> Recipe:
 def shard_dimensions() -> list[Column | str]:
     """Shards hold one language and similar lengths. Sources stay mixed."""
     return ["lang", F.log(stored_size())]
+
+
+def is_anchor() -> Column:
+    """The embeddings that hard negatives are mined for."""
+    return F.col("vec_id") % 100 == 0

@@ -98,8 +98,7 @@ qualify rank <= 2000
 
 HARD_NEGATIVES = """
 with vectors as materialized (
-    select row_number() over () as number, vec_id,
-           case when vec_id % 7 = 0 then (label::bigint + 1) % 10 else label end as label,
+    select row_number() over () as number, vec_id, label,
            list_transform(embedding, lambda x: floor(256 * x::double)::bigint) as vector
     from embeddings
     where label is not null and len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
