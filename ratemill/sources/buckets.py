@@ -32,12 +32,14 @@ class Buckets:
         """The SQL for a row's bucket."""
         return f"pmod(hash({self.column}), {self.count})"
 
-    def write(self, rows: DataFrame, path: str, sorted_by: Sequence[str], partitioned_by: Sequence[str] = ()) -> None:
+    def write(
+        self, rows: DataFrame, path: str, sorted_by: Sequence[str], partitioned_by: Sequence[str] = (), **options: str
+    ) -> None:
         """Write a new folder. Each task writes a file for every bucket that it has rows of."""
         writer = rows.write.partitionBy(*partitioned_by) if partitioned_by else rows.write
         writer = writer.bucketBy(self.count, self.column).sortBy(*sorted_by)
         with _table_name(rows.sparkSession) as name:
-            writer.saveAsTable(name, "parquet", path=qualified(rows.sparkSession, path))
+            writer.saveAsTable(name, "parquet", path=qualified(rows.sparkSession, path), **options)
 
     @contextmanager
     def opened(
