@@ -7,8 +7,9 @@ A text is read in overlapping stretches of words and is as toxic as its worst on
 passage, and chance hits don't add up. A feature counts a hashed n-gram in the distinct words of a stretch.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratemill.llm.corpus import in_chunks, known_labels, per_text, ragged_ranges, whole_text
+from ratemill.llm.corpus import in_chunks, known_labels, per_text, whole_text
 from ratemill.sources import files
 from ratemill.sources.scratch import materialize, materialize_with_totals, scratch_folder, scratch_scope
 
@@ -32,6 +33,23 @@ STRETCH_WORDS = 60
 _SPACE = ord(" ")
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else _SPACE for byte in range(256))
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_CHUNK_BYTES = 1 << 18
+# The optimiser gets a gradient from every task in every step, so it is given few.
+_EXAMPLES_PER_TASK = 5000
+
+
+def character_grams(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The arrays (word, hash) of every n-gram of each word with a space on either side."""
+    codes = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), "<u4").astype(np.uint64)
+    hashes, is_letter, is_in_word = codes * _MIXER, codes != _SPACE, np.ones(len(codes), bool)
+    word_at, found = np.cumsum(~is_letter) - 1, []
+    for size in range(2, GRAM_SIZES.stop):
+        hashes = (hashes[:-1] ^ codes[size - 1 :]) * _MIXER
+        is_in_word = is_in_word[:-1] & (is_letter[size - 2 : -1] if size > 2 else True)
+        if size in GRAM_SIZES:
+            starts = np.flatnonzero(is_in_word)
+            found.append((word_at[starts], (hashes[starts] >> (64 - HASH_BITS)).view(np.int64)))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 class Words:
@@ -47,19 +65,6 @@ class Words:
         self.n_stretches = np.maximum((np.diff(bounds) - 1) // (STRETCH_WORDS // 2), 1)
         self.first_stretches = np.cumsum(self.n_stretches) - self.n_stretches
 
-    def grams(self) -> tuple[np.ndarray, np.ndarray]:
-        """The arrays (word, hash) of every n-gram of each distinct word with a space on either side."""
-        codes = np.frombuffer(f" {' '.join(self.distinct)} ".encode("utf-32-le"), "<u4").astype(np.uint64)
-        hashes, is_letter, is_in_word = codes * _MIXER, codes != _SPACE, np.ones(len(codes), bool)
-        word_at, found = np.cumsum(~is_letter) - 1, []
-        for size in range(2, GRAM_SIZES.stop):
-            hashes = (hashes[:-1] ^ codes[size - 1 :]) * _MIXER
-            is_in_word = is_in_word[:-1] & (is_letter[size - 2 : -1] if size > 2 else True)
-            if size in GRAM_SIZES:
-                starts = np.flatnonzero(is_in_word)
-                found.append((word_at[starts], (hashes[starts] >> (64 - HASH_BITS)).view(np.int64)))
-        return tuple(map(np.concatenate, zip(*found)))
-
     def in_stretches(self, is_wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The arrays (stretch, word) of the wanted distinct words of every stretch."""
         at = np.flatnonzero(is_wanted[self.numbers])
@@ -84,14 +89,14 @@ class ToxicityModel:
 
     def probabilities(self, texts: list[bytes]) -> np.ndarray:
         words = Words(texts)
-        owners, columns = _among(self.grams, *words.grams())
+        owners, columns = _among(self.grams, *character_grams(words.distinct))
         of_word = np.bincount(owners, (self.weights * self.ratios)[columns], len(words.distinct))
         margins = self.intercept + np.maximum.reduceat(words.stretch_sums(of_word), words.first_stretches)
         return (1 + np.tanh(margins / 2)) / 2
 
     def score(self) -> Column:
         """The probability that a document is toxic, from its text alone."""
-        return per_text(self.probabilities, "double")
+        return per_text(self.probabilities, "double", 2 * _CHUNK_BYTES)
 
 
 @dataclass(frozen=True)
@@ -137,7 +142,15 @@ def fit_toxicity(
             return _constant_model(np.inf if n["toxic"] else -np.inf)
         # This goes halfway, in log odds, to giving both classes the same weight.
         clean_weight = (n["toxic"] / n["clean"]) ** 0.5
-        grams, ratios = _log_count_ratios(examples, clean_weight, training.l1)
+        grams, clean, toxic = _gram_counts(examples)
+        ratios = np.log((toxic + 1) / (clean * (toxic.sum() + 1) / (clean.sum() + 1) + 1))
+        stretches = materialize(examples.withColumn("text", _worst_stretch(grams, ratios)))
+
+        # An n-gram is passed over only if its weight is certain to be zero: the loss can't be as steep in it as `l1`.
+        seen, clean, toxic = _gram_counts(stretches)
+        ratios = ratios[np.searchsorted(grams, seen)]
+        may_matter = np.abs(ratios) * np.maximum(toxic, clean_weight * clean) > training.l1
+        grams, ratios = seen[may_matter], ratios[may_matter]
         if not len(grams):
             return _constant_model(np.log(n["toxic"] / n["clean"]))
 
@@ -146,7 +159,8 @@ def fit_toxicity(
         learner.setRegParam((training.l1 + training.l2) / (n["toxic"] + clean_weight * n["clean"]))
         learner.setElasticNetParam(training.l1 / (training.l1 + training.l2))
         weight = F.when(F.col("label") == 0, clean_weight).otherwise(1.0)
-        fitted = learner.fit(_with_features(examples, grams, ratios).withColumn("weight", weight))
+        vectors = _with_features(stretches, grams, ratios).coalesce(ceil(sum(n.values()) / _EXAMPLES_PER_TASK))
+        fitted = learner.fit(vectors.withColumn("weight", weight))
         weights = fitted.coefficients.toArray()
         used = np.flatnonzero(weights)
         return ToxicityModel(grams[used], ratios[used], weights[used], fitted.intercept)
@@ -184,51 +198,54 @@ def _among(grams: np.ndarray, owners: np.ndarray, hashes: np.ndarray) -> tuple[n
     return owners[places >= 0], places[places >= 0]
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each n-gram occurs in the distinct words of a task's clean texts and in those of its toxic ones."""
-    counts = np.zeros((2, 1 << HASH_BITS), np.int64)
-    for batch in batches:
-        for label, own in enumerate(counts):
-            for texts in in_chunks(batch["text"].filter(pc.equal(batch["label"], label)).cast(pa.binary())):
-                words = Words(texts)
-                owners, hashes = words.grams()
-                np.add.at(own, hashes, np.bincount(_distinct_pairs(words.owners, words.numbers)[1])[owners])
-    seen = np.flatnonzero(counts.any(axis=0))
-    yield pa.record_batch({"gram": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
+def _gram_counts(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted hashes of all n-grams, and their counts in the distinct words of clean texts and of toxic ones."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, 1 << HASH_BITS), np.uint32)
+        for batch in batches:
+            for label, own in enumerate(counts):
+                of_label = batch["text"].filter(pc.equal(batch["label"], label)).cast(pa.binary())
+                for words in map(Words, in_chunks(of_label, _CHUNK_BYTES)):
+                    owners, hashes = character_grams(words.distinct)
+                    n_texts = np.bincount(_distinct_pairs(words.owners, words.numbers)[1]).astype(np.uint32)
+                    np.add.at(own, hashes, n_texts[owners])
+        seen = np.flatnonzero(counts.any(axis=0))
+        yield pa.record_batch([seen.astype(np.int32), *counts[:, seen].astype(np.int64)], ["gram", "clean", "toxic"])
 
-def _log_count_ratios(examples: DataFrame, clean_weight: float, l1: float) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the examples' n-grams, of which there are at most 2 ** `HASH_BITS`, and their ratios.
+    summed = examples.mapInArrow(count, "gram int, clean bigint, toxic bigint").groupBy("gram").sum("clean", "toxic")
+    # There are at most 2 ** HASH_BITS rows.
+    return tuple(column.to_numpy() for column in summed.toArrow().sort_by("gram").columns)
 
-    An n-gram is passed over only if its weight is certain to be zero, because the loss can't be as steep in it as `l1`.
-    """
-    partial = examples.mapInArrow(_count_grams, "gram bigint, clean bigint, toxic bigint")
-    summed = partial.groupBy("gram").sum("clean", "toxic").toArrow().sort_by("gram")
-    grams, clean, toxic = (column.to_numpy() for column in summed.columns)
-    ratios = np.log((toxic + 1) / (clean * (toxic.sum() + 1) / (clean.sum() + 1) + 1))
-    may_matter = np.abs(ratios) * np.maximum(toxic, clean_weight * clean) > l1
-    return grams[may_matter], ratios[may_matter]
+
+def _worst_stretch(grams: np.ndarray, ratios: np.ndarray) -> Column:
+    """The distinct words of a text's stretch whose n-grams have the highest sum of cubed positive ratios."""
+    grams, evidence = grams[ratios > 0], ratios[ratios > 0] ** 3
+
+    def choose(texts: list[bytes]) -> list[str]:
+        words = Words(texts)
+        owners, columns = _among(grams, *character_grams(words.distinct))
+        sums = words.stretch_sums(np.bincount(owners, evidence[columns], len(words.distinct)))
+        chosen = words.first_stretches + list(map(np.argmax, np.split(sums, words.first_stretches[1:])))
+        stretches, members = words.in_stretches(np.ones(len(words.distinct), bool))
+        bounds = zip(np.searchsorted(stretches, chosen), np.searchsorted(stretches, chosen, "right"))
+        return [" ".join(words.distinct[members[start:end]]) for start, end in bounds]
+
+    return per_text(choose, "string", _CHUNK_BYTES)
 
 
 def _with_features(examples: DataFrame, grams: np.ndarray, ratios: np.ndarray) -> DataFrame:
-    """Each example's `label` and the sparse `features` of its stretch whose n-grams have the highest ratios."""
+    """Each example's `label` and its sparse `features`: the counts of some n-grams, times their ratios."""
 
     def vectors(texts: list[bytes]) -> list[tuple]:
         words = Words(texts)
-        owners, columns, counts = _distinct_pairs(*_among(grams, *words.grams()))
-        evidence = np.bincount(owners, counts * np.maximum(ratios[columns], 0) ** 3, len(words.distinct))
-        sums = np.split(words.stretch_sums(evidence), words.first_stretches[1:])
-        stretches, members = words.in_stretches(np.ones(len(words.distinct), bool))
-        found = []
-        for chosen in words.first_stretches + list(map(np.argmax, sums)):
-            own_words = members[slice(*np.searchsorted(stretches, [chosen, chosen + 1]))]
-            at = ragged_ranges(np.searchsorted(owners, own_words), np.searchsorted(owners, own_words, "right"))[1]
-            own, which = np.unique(columns[at], return_inverse=True)
-            found.append((0, len(grams), own.astype(np.int32), ratios[own] * np.bincount(which, counts[at])))
-        return found
+        places, columns = _among(grams, *character_grams(words.distinct[words.numbers]))
+        owners, columns, counts = _distinct_pairs(words.owners[places], columns)
+        rows = np.split(np.arange(len(owners)), np.searchsorted(owners, np.arange(1, len(texts))))
+        return [(0, len(grams), columns[at].astype(np.int32), ratios[columns[at]] * counts[at]) for at in rows]
 
     # The rows are stored in the layout of Spark's vectors, and read as such.
     spark, path = examples.sparkSession, f"{scratch_folder(examples.sparkSession)}/examples"
-    features = per_text(vectors, VectorUDT.sqlType().simpleString())
+    features = per_text(vectors, VectorUDT.sqlType().simpleString(), _CHUNK_BYTES)
     examples.select("label", features.alias("features")).write.parquet(path)
     return spark.read.schema(StructType.fromDDL("label int").add("features", VectorUDT())).parquet(path)

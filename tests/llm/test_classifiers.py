@@ -94,7 +94,7 @@ def test_text_statistics_equal_counting_by_hand():
 
 def test_character_grams_are_those_of_padded_words():
     words = Words([text.encode() for text in ("Ab, ab-ABÉ😀 abcdefgh", "", "a")])
-    owners, hashes = words.grams()
+    owners, hashes = toxicity.character_grams(words.distinct)
     assert list(words.distinct) == ["ab", "abé😀", "abcdefgh", "", "a"]
     for number, word in enumerate(words.distinct):
         assert sorted(hashes[owners == number]) == sorted(grams_of(word))
