@@ -4,7 +4,8 @@ This is the NB-weighted linear model of Wang and Manning (ACL 2012). The ratios
 have an n-gram than others; as feature scales, they make the penalty on telling n-grams light and on the rest heavy.
 
 A text is read in overlapping stretches of words and is as toxic as its worst one, so clean prose can't hide a toxic
-passage, and chance hits don't add up. A feature counts a hashed n-gram in the distinct words of a stretch.
+passage, and chance hits don't add up. A feature counts a hashed n-gram in the distinct words of a stretch. Negative
+ratios count as zero, or text that resembles no example would be toxic for want of clean n-grams.
 """
 
 from collections.abc import Iterator, Sequence
@@ -103,12 +104,14 @@ class ToxicityModel:
 class Training:
     """At most `max_examples` labelled documents, picked by a hash of their id, are learned from.
 
-    `l1` and `l2` penalise the weights, in units of one toxic example's loss. The optimiser takes up to `max_steps`.
+    The weights have an L1 and an L2 penalty, each of `penalty` times the root of the number of toxic examples, as
+    that is how the evidence of a chance n-gram grows. A `balance` of 0 gives all examples the same weight, and one of 1
+    both classes. The optimiser takes up to `max_steps`.
     """
 
     max_examples: int = 20_000
-    l1: float = 2.0
-    l2: float = 2.0
+    penalty: float = 0.1
+    balance: float = 0.6
     max_steps: int = 40
 
 
@@ -140,24 +143,22 @@ def fit_toxicity(
         examples, n = materialize_with_totals(one_per_id, "sum(1 - label) as clean", "sum(label) as toxic")
         if not (n["clean"] and n["toxic"]):
             return _constant_model(np.inf if n["toxic"] else -np.inf)
-        # This goes halfway, in log odds, to giving both classes the same weight.
-        clean_weight = (n["toxic"] / n["clean"]) ** 0.5
+        clean_weight, penalty = (n["toxic"] / n["clean"]) ** training.balance, training.penalty * n["toxic"] ** 0.5
         grams, clean, toxic = _gram_counts(examples)
-        ratios = np.log((toxic + 1) / (clean * (toxic.sum() + 1) / (clean.sum() + 1) + 1))
+        ratios = np.log((toxic + 1) / (clean * (toxic.sum() + 1) / (clean.sum() + 1) + 1)).clip(0)
         stretches = materialize(examples.withColumn("text", _worst_stretch(grams, ratios)))
 
-        # An n-gram is passed over only if its weight is certain to be zero: the loss can't be as steep in it as `l1`.
+        # An n-gram is passed over only if its weight is certain to be zero: the loss can't outweigh its penalty.
         seen, clean, toxic = _gram_counts(stretches)
         ratios = ratios[np.searchsorted(grams, seen)]
-        may_matter = np.abs(ratios) * np.maximum(toxic, clean_weight * clean) > training.l1
+        may_matter = np.abs(ratios) * np.maximum(toxic, clean_weight * clean) > penalty
         grams, ratios = seen[may_matter], ratios[may_matter]
         if not len(grams):
             return _constant_model(np.log(n["toxic"] / n["clean"]))
 
         # Standardising the features would undo their scaling.
         learner = LogisticRegression(standardization=False, weightCol="weight", maxIter=training.max_steps, tol=1e-4)
-        learner.setRegParam((training.l1 + training.l2) / (n["toxic"] + clean_weight * n["clean"]))
-        learner.setElasticNetParam(training.l1 / (training.l1 + training.l2))
+        learner.setElasticNetParam(0.5).setRegParam(2 * penalty / (n["toxic"] + clean_weight * n["clean"]))
         weight = F.when(F.col("label") == 0, clean_weight).otherwise(1.0)
         vectors = _with_features(stretches, grams, ratios).coalesce(ceil(sum(n.values()) / _EXAMPLES_PER_TASK))
         fitted = learner.fit(vectors.withColumn("weight", weight))
@@ -219,7 +220,7 @@ def _gram_counts(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def _worst_stretch(grams: np.ndarray, ratios: np.ndarray) -> Column:
-    """The distinct words of a text's stretch whose n-grams have the highest sum of cubed positive ratios."""
+    """The distinct words of a text's stretch whose n-grams have the highest sum of cubed ratios."""
     grams, evidence = grams[ratios > 0], ratios[ratios > 0] ** 3
 
     def choose(texts: list[bytes]) -> list[str]:

@@ -163,7 +163,7 @@ def test_toxicity_holds_on_unseen_documents(spark):
 def test_features_are_scaled_by_their_log_count_ratios_and_a_repeated_id_counts_once(spark):
     rows = rows_of(["a", "a a", "a b", "b", "b", "b"] * 10)
     labels = frame("doc_id bigint, toxic int", enumerate([1, 1, 0, 0, 0, 0] * 10))
-    model = fit_toxicity(documents(rows + rows[:1] * 500), labels, training=Training(l1=0))
+    model = fit_toxicity(documents(rows + rows[:1] * 500), labels)
     assert sorted(model.ratios) == pytest.approx(np.log([1 / (40 * 21 / 51 + 1), 21 / (10 * 21 / 51 + 1)]))
 
 
