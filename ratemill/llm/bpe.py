@@ -24,12 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from ratemill.llm.corpus import BLOCK_BYTES, in_blocks, in_chunks, packed, unpacked, whole_text
+from ratemill.llm.corpus import in_blocks, in_chunks, packed, unpacked, whole_text
 from ratemill.llm.pre_tokens import character_classes, kept_by_tiktoken, pre_tokenize
 from ratemill.sources.buckets import MOST_BUCKETS, Buckets
 from ratemill.sources.scratch import scratch_folder
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
+BLOCK_BYTES = 8 << 20
 UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode()
 
 # No UTF-8 text has this byte.

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.llm.corpus import BLOCK_BYTES, in_blocks, whole_text
+from ratemill.llm.corpus import in_blocks, release_memory, whole_text
 from ratemill.llm.occurrences import extended, from_bytes, of_groups, of_words, to_bytes
 from ratemill.operators.relational import salted_join, top_per_group, union_all
 from ratemill.session import changed_settings
@@ -27,6 +27,8 @@ from ratemill.sources.scratch import materialize, shared_root
 
 UNKNOWN_LANGUAGE = "und"
 SCORE_SCALE = 1_000_000
+# A task needs some forty times the text of a block to work on it.
+BLOCK_BYTES = 3 << 20
 
 _PHRASE = ["phrase", "lang"]
 _RELATION = "block bigint, occurrences binary"
@@ -129,6 +131,7 @@ def _words(docs: DataFrame, block_bytes: int) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches, block_bytes):
             yield pa.record_batch({"occurrences": [to_bytes(of_words(block))]})
+            release_memory()
 
     tag = F.hex(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)))
     texts = docs.select(tag.cast("binary").alias("tag"), whole_text().cast("binary").alias("text"))
@@ -161,6 +164,7 @@ def _counted(lanes: DataFrame, min_count: int, listed_from: int) -> DataFrame:
     """Rows of two kinds: a `group` with its total `count`, and a `block` with the `numbers` of its frequent groups."""
 
     def count(lane: pa.Table) -> pa.Table:
+        release_memory()
         sent = lane.combine_chunks().to_batches()[0]
         coded = pc.split_pattern(sent["groups"], _GROUP_END).flatten().dictionary_encode()
         totals = np.bincount(coded.indices, sent["counts"].flatten()).astype(np.int64)
@@ -187,9 +191,10 @@ def _next_relation(relation: DataFrame, frequent: DataFrame) -> DataFrame:
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.StructScalar, pa.RecordBatch]]:
     for row in chain.from_iterable(batch.to_struct_array() for batch in batches):
         yield row, from_bytes(row["occurrences"].as_buffer())
+        release_memory()
 
 
 def _store(relation: DataFrame, buckets: Buckets) -> files.TemporaryFolder:
     folder = files.TemporaryFolder(relation.sparkSession, shared_root(relation.sparkSession))
-    buckets.write(relation, folder.path, ["block"])
+    buckets.write(relation, folder.path, ["block"], compression="none")
     return folder

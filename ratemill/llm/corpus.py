@@ -13,7 +13,6 @@ from pyspark.sql.types import DataType
 from ratemill.session import BATCH_BYTES, BATCH_SETTING
 
 CHUNK_BYTES = 1 << 20
-BLOCK_BYTES = 8 << 20
 
 
 def table_path(folder: str, name: str) -> str:
@@ -66,6 +65,12 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Hand freed memory back. A worker outlives its tasks, and Arrow and NumPy would each keep their own peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def in_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Runs of whole batches of about `block_bytes`, for steps that gain from seeing much at once."""
     held = []
@@ -97,6 +102,7 @@ def per_text(
     @F.arrow_udf(result_type)
     def over_texts(texts: pa.Array) -> pa.Array:
         parts = [pa.array(compute(chunk), arrow_type) for chunk in in_chunks(texts, chunk_bytes)]
+        release_memory()
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     return over_texts(whole_text().cast("binary"))
