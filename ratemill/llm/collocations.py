@@ -36,6 +36,7 @@ _SENT = "block bigint, lane int, groups binary, numbers array<int>, counts array
 _COUNTED = "group binary, count bigint, block bigint, numbers array<int>"
 # A task holds one lane at a time, which is the groups of about this much of a stored relation.
 _LANE_BYTES = 8 << 20
+_TASK_GROUPS = 256
 # No group has this byte.
 _GROUP_END = b"."
 # Each step ends in stored rows, so its shuffle files can go as soon as it is done.
@@ -122,9 +123,11 @@ def score_phrases(counted: PhraseCounts, cover_percent: int) -> DataFrame:
 def strongest_per_language(phrases: DataFrame, count: int) -> DataFrame:
     """Each language's first `count` phrases with their `rank`, from 1. Ties go to the commoner, then by their bytes."""
     order = [F.desc("score"), F.desc("count"), "phrase"]
-    # This lets every task cut its share of a language before the shuffle.
+    # Every task cuts its rows of a language before the shuffle, and groups of tasks cut theirs before they all meet.
     with changed_settings(phrases.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": max(count, 1000)}):
-        return materialize(top_per_group(phrases, ["lang"], order, count).withColumnRenamed("place", "rank"))
+        grouped = phrases.withColumn("_tasks", F.spark_partition_id() % _TASK_GROUPS)
+        contenders = top_per_group(grouped, ["lang", "_tasks"], order, count).drop("_tasks")
+        return materialize(top_per_group(contenders, ["lang"], order, count).withColumnRenamed("place", "rank"))
 
 
 def _words(docs: DataFrame, block_bytes: int) -> DataFrame:

@@ -151,7 +151,7 @@ def fit_toxicity(
         # An n-gram is passed over only if its weight is certain to be zero: the loss can't outweigh its penalty.
         seen, clean, toxic = _gram_counts(stretches)
         ratios = ratios[np.searchsorted(grams, seen)]
-        may_matter = np.abs(ratios) * np.maximum(toxic, clean_weight * clean) > penalty
+        may_matter = ratios * np.maximum(toxic, clean_weight * clean) > penalty
         grams, ratios = seen[may_matter], ratios[may_matter]
         if not len(grams):
             return _constant_model(np.log(n["toxic"] / n["clean"]))
