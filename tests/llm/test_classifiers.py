@@ -164,7 +164,8 @@ def test_features_are_scaled_by_their_log_count_ratios_and_a_repeated_id_counts_
     rows = rows_of(["a", "a a", "a b", "b", "b", "b"] * 10)
     labels = frame("doc_id bigint, toxic int", enumerate([1, 1, 0, 0, 0, 0] * 10))
     model = fit_toxicity(documents(rows + rows[:1] * 500), labels)
-    assert sorted(model.ratios) == pytest.approx(np.log([1 / (40 * 21 / 51 + 1), 21 / (10 * 21 / 51 + 1)]))
+    # Toxic texts have 20 n-grams, all " a ". Clean ones have 50, of which 10 are " a " and the rest " b ".
+    assert list(model.ratios) == pytest.approx([math.log((20 + 1) / (10 * 21 / 51 + 1))])
 
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0), ([(903, 0)], 0), ([(903, 1)], 1), ([(900, 0), (901, 1)], 0.5)])
