@@ -3,7 +3,7 @@
 Operators shuffle locators instead of texts, and come back for the few texts that they need.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from urllib.parse import unquote
 
@@ -43,47 +43,47 @@ def located(docs: DataFrame) -> DataFrame:
     return docs if is_plain else materialize(docs)
 
 
-def rows_at(scan: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of a `located` scan that lie at a `locator` of `wanted`, with all their columns and no shuffle."""
-    return unpacked(_fetch(wanted, scan.schema, lambda found: found.select("doc"), MASKS_PER_PASS))
+def rows_at(scan: DataFrame, wanted: DataFrame, masks_per_pass: int = MASKS_PER_PASS) -> DataFrame:
+    """The rows of a `located` scan that lie at a `locator` of `wanted`, with all their columns and no shuffle.
 
+    The last pass runs as part of the caller's query. The others are stored, so that their broadcasts can go.
+    """
+    *earlier, last = _masked_scans(wanted, scan.schema, masks_per_pass)
+    return unpacked(_stored_together(earlier, last).union(last))
 
-def fetch(wanted: DataFrame, columns: Sequence[Column], masks_per_pass: int = MASKS_PER_PASS) -> DataFrame:
-    """Each distinct `locator` of `wanted`, with `columns` computed from the `doc_id` and `text` that lie there."""
-
-    def project(found: DataFrame) -> DataFrame:
-        return found.select("locator", "doc.*").select("locator", *columns)
 
-    return _fetch(wanted, StructType.fromDDL(DOCUMENT_COLUMNS), project, masks_per_pass)
+def fetch(wanted: DataFrame, columns: Sequence[Column], masks_per_pass: int = MASKS_PER_PASS) -> DataFrame:
+    """Store each distinct `locator` of `wanted` with `columns` computed from the `doc_id` and `text` there."""
+    scans = _masked_scans(wanted, StructType.fromDDL(DOCUMENT_COLUMNS), masks_per_pass)
+    found = [scan.select("locator", "doc.*").select("locator", *columns) for scan in scans]
+    return _stored_together(found, found[0])
 
 
-def _fetch(
-    wanted: DataFrame, schema: StructType, project: Callable[[DataFrame], DataFrame], masks_per_pass: int
-) -> DataFrame:
-    """Store what `project` makes of the `locator` and `doc` of each wanted row.
+def _masked_scans(wanted: DataFrame, schema: StructType, masks_per_pass: int) -> list[DataFrame]:
+    """The `locator` and `doc` of the wanted rows, in one or more passes.
 
     Only files that hold a wanted row are opened, and no text is shuffled: the wanted rows go to the scan as broadcast
-    masks of 64 rows each. Files are read in passes, several at once, so a broadcast has at most `masks_per_pass` masks
-    of 16 bytes, or those of a single file.
+    masks of 64 rows each. A pass has at most `masks_per_pass` masks of 16 bytes, or those of a single file.
     """
-    spark, folder = wanted.sparkSession, scratch_folder(wanted.sparkSession)
     row = F.col("locator.row")
     block = F.xxhash64("locator.file", F.shiftright(row, 6))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (row % 64).cast("int"))
     masks = materialize(wanted.groupBy("locator.file", block.alias("block")).agg(F.bit_or(bit).alias("mask")))
 
-    def read(*files: str) -> DataFrame:
-        scan = spark.read.schema(schema).parquet(*(as_glob(unquote(file)) for file in files))
-        return packed(scan, locator=locator(scan))
-
-    def run_pass(number: int, files: list[str]) -> None:
-        own_masks = F.broadcast(masks.where(F.col("file").between(files[0], files[-1])).drop("file"))
+    def read(files: list[str]) -> DataFrame:
+        scan = wanted.sparkSession.read.schema(schema).parquet(*(as_glob(unquote(file)) for file in files))
+        own_masks = masks.where(F.col("file").between(min(files, default=""), max(files, default=""))).drop("file")
         is_wanted = (block == F.col("block")) & (F.col("mask").bitwiseAND(bit) != 0)
-        project(read(*files).join(own_masks, is_wanted, "left_semi")).write.parquet(f"{folder}/{number}")
+        return packed(scan, locator=locator(scan)).join(F.broadcast(own_masks), is_wanted, "left_semi")
+
+    return list(map(read, _passes(sorted(masks.groupBy("file").count().collect()), masks_per_pass)))
+
 
-    passes = enumerate(_passes(sorted(masks.groupBy("file").count().collect()), masks_per_pass))
-    concurrently(spark, *(partial(run_pass, *one) for one in passes), at_once=PASSES_AT_ONCE)
-    return spark.read.schema(project(read()).schema).parquet(folder, recursiveFileLookup=True)
+def _stored_together(passes: Sequence[DataFrame], like: DataFrame) -> DataFrame:
+    spark, folder = like.sparkSession, scratch_folder(like.sparkSession)
+    writes = (partial(rows.write.parquet, f"{folder}/{number}") for number, rows in enumerate(passes))
+    concurrently(spark, *writes, at_once=PASSES_AT_ONCE)
+    return spark.read.schema(like.schema).parquet(folder, recursiveFileLookup=True)
 
 
 def _passes(masks_per_file: list[tuple[str, int]], limit: int) -> Iterator[list[str]]:
@@ -94,5 +94,4 @@ def _passes(masks_per_file: list[tuple[str, int]], limit: int) -> Iterator[list[
             files, total = [], 0
         files.append(file)
         total += count
-    if files:
-        yield files
+    yield files
