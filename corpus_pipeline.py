@@ -6,6 +6,8 @@ passes extra columns through, reads whole texts, treats a null text as empty and
 
 import argparse
 from collections.abc import Sequence
+from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from ratemill.llm import recipes
 from ratemill.llm.corpus import read_table, use_small_batches
 from ratemill.llm.decontamination import drop_contaminated
+from ratemill.llm.locators import located, locator, rows_at
 from ratemill.llm.mixing import mix
 from ratemill.llm.sharding import assign_shards, write_shards
 from ratemill.llm.simhash import drop_near_duplicates
@@ -47,9 +50,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A scarce source is read for up to two epochs, so from here on a document may come twice, on purpose.
     """
     use_small_batches(spark)
-    # The whole row travels in one column, so that the mixer's own results can't replace any of its columns.
-    rows = docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("row"))
-    return mix(rows, recipes.training_mix(recipes.read_domains(spark, sf_dir)), keep=["row"]).select("row.*")
+    scan, recipe = located(docs), recipes.training_mix(recipes.read_domains(spark, sf_dir))
+    reading_list = mix(scan, recipe, keep=[locator(scan).alias("locator")])
+    epochs = (reading_list.where(F.col("epoch") == epoch) for epoch in range(ceil(recipe.max_epochs)))
+    return reduce(DataFrame.union, (rows_at(scan, epoch) for epoch in epochs))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
