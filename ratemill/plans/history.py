@@ -27,12 +27,14 @@ from ratemill.operators.relational import may_be_among, union_all
 from ratemill.plans.journal import Journal, Outcome, report
 from ratemill.plans.writing import concurrently, quarantine
 from ratemill.schemas import BUSINESS_RATE, CURRENCIES, OBSERVATIONS, RATE_HISTORY, TableSpec
-from ratemill.sources.layout import Pointer
+from ratemill.sources.layout import YEARS_PER_BUCKET, Pointer
 from ratemill.sources.scratch import materialize_with_totals, scratch_scope
 from ratemill.sources.warehouse import Staged, Warehouse
 
 OVERFLOWING_RATES = "overflowing_rates"
-YEAR_END_RATES = TableSpec("year_end_rates", f"currency_id bigint, valid_from timestamp_ntz, rate {BUSINESS_RATE}")
+YEAR_END_RATES = TableSpec(
+    "year_end_rates", f"currency_id bigint, valid_from timestamp_ntz, rate {BUSINESS_RATE}", dated_by="valid_from"
+)
 
 _NO_CHANGES = {"rows_inserted": 0, "rows_updated": 0}
 
@@ -58,7 +60,10 @@ def stored_watermark(warehouse: Warehouse) -> date:
 
 
 def _year_end_rates(warehouse: Warehouse) -> DataFrame:
-    """Each currency's last positive rate of every year. Only partitions that have changed are read again."""
+    """Each currency's last positive rate of every year.
+
+    Only the history's changed partitions are read again, and only their years are written.
+    """
     history, table = warehouse.table(RATE_HISTORY), warehouse.table(YEAR_END_RATES)
     now, label = history.pointer(), table.pointer().label
     then = Pointer(**json.loads(label or "{}"))
@@ -68,9 +73,12 @@ def _year_end_rates(warehouse: Warehouse) -> DataFrame:
         rates = positive.groupBy("currency_id", F.year("valid_from")).agg(
             F.max("valid_from").alias("valid_from"), F.max_by("rate", "valid_from").alias("rate")
         )
-        if changed is not None:
-            rates = union_all([rates, table.read().where(~F.expr(now.partition).isin(*changed))])
-        table.stage(rates).overwrite(json.dumps(asdict(now)))
+        if changed is None:
+            table.stage(rates).overwrite(json.dumps(asdict(now)))
+        else:
+            years = {part % YEARS_PER_BUCKET for part in changed}
+            other_buckets = table.read(partitions=years).where(~F.expr(now.partition).isin(*changed))
+            table.stage(union_all([rates, other_buckets])).overwrite_partitions(years, json.dumps(asdict(now)))
     return table.read()
 
 

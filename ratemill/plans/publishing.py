@@ -21,16 +21,17 @@ GATE_ANOMALIES = "gate_anomalies"
 def refresh_current_rates(warehouse: Warehouse, run: Run, eligible: DataFrame | None = None) -> Outcome:
     """Set the current rates of each tracked currency, or of those among the `eligible` rows, from its history.
 
-    `rows_updated` counts the rows that this run has changed, in this attempt or an earlier one.
+    `rows_updated` counts the rows that this run has changed, in this attempt or an earlier one. Only their buckets are
+    written again.
     """
     currencies = warehouse.read(CURRENCIES)
     # No currency's last rate is older than the watermark, so no window reaches further back than this.
     recent = Period.since_days_before(stored_watermark(warehouse), STANDARD_POLICY.longest)
     tariffs = currency_tariff_rates(currencies if eligible is None else eligible, stored_history(warehouse, recent))
-    staged = warehouse.stage(CURRENCIES, refreshed_currencies(currencies, tariffs, run))
-    rows_updated = staged.rows.where(F.col("run_id") == run.run_id).count()
-    if rows_updated:
-        staged.overwrite()
+    changed = refreshed_currencies(currencies, tariffs, run).where(F.col("run_id") == run.run_id)
+    staged = warehouse.stage(CURRENCIES, changed)
+    if rows_updated := staged.rows.count():
+        staged.upsert("currency_id")
     else:
         staged.discard()
     return report("publish", PUBLISHED, rows_updated=rows_updated, user=run.user, updated_at=str(run.now))

@@ -10,6 +10,7 @@ from ratemill.schemas import TableSpec
 from ratemill.sources.buckets import MOST_BUCKETS, Buckets
 
 BUCKET_BYTES = 256 << 20
+MOST_FOLDERS = 16
 ONE_PARTITION = "0"
 # Where a table is cut both ways, partition 32026 is the year 2026 of bucket 3.
 YEARS_PER_BUCKET = 10_000
@@ -68,6 +69,18 @@ class Pointer:
         folders |= {part: {**folders.get(part, {}), **writes} for part, writes in added.items()}
         return replace(self, folders=folders, rewritten=sorted({*self.rewritten, *replaced}) if self.adopted else ())
 
+    def folders_to_fold(self, parts: Collection[str]) -> Folders:
+        """Of those partitions that have no room for one more folder, the small folders to write again as one."""
+        return {part: _small(self.folders[part]) for part in parts if len(self.folders.get(part, ())) >= MOST_FOLDERS}
+
+    def without(self, gone: Folders) -> Pointer:
+        """The state without some folders. The other rows of their partitions stay, adopted ones too."""
+        folders = {
+            part: {write: size for write, size in writes.items() if write not in gone.get(part, ())}
+            for part, writes in self.folders.items()
+        }
+        return replace(self, folders=folders)
+
     def holds(self, part: str, write: str) -> bool:
         return write in self.folders.get(part, ())
 
@@ -78,3 +91,14 @@ class Pointer:
         parts = {*self.folders, *earlier.folders}
         moved = {int(part) for part in parts if self.folders.get(part) != earlier.folders.get(part)}
         return moved | set(self.rewritten).symmetric_difference(earlier.rewritten)
+
+
+def _small(sizes: Mapping[str, int]) -> dict[str, int]:
+    """Two or more folders, but none that outweighs all smaller ones together.
+
+    A row is thus written again only when its folder doubles, however many appends follow it.
+    """
+    writes = sorted(sizes, key=sizes.get)
+    while len(writes) > 2 and sizes[writes[-1]] > sum(map(sizes.get, writes[:-1])):
+        writes.pop()
+    return {write: sizes[write] for write in writes}

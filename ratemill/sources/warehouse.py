@@ -124,9 +124,16 @@ class Table:
         return replace(staged, replaces=touched)
 
     def commit(self, added: Staged, kept: Staged | None, label: str | None = None) -> None:
-        """Switch to the `added` rows together with those that were `kept`, or with no others if that is None."""
+        """Switch to the `added` rows together with those that were `kept`, or with no others if that is None.
+
+        The same switch folds the small folders of any partition that would get too many.
+        """
         before, written = self.pointer(), [added, kept] if kept else [added]
-        after = (before.changed(kept.folders, kept.replaces) if kept else before.emptied()).changed(added.folders)
+        after = before.changed(kept.folders, kept.replaces) if kept else before.emptied()
+        if small := after.folders_to_fold(added.folders):
+            written.append(self._shuffle_and_write(self._open(Pointer(folders=small)), after))
+            after = after.without(small).changed(written[-1].folders)
+        after = after.changed(added.folders)
         if self.spec.numbered_by:
             highest = added.rows.agg(F.max(self.spec.numbered_by)).first()[0] or 0
             after = replace(after, last_id=max(highest, self.last_id()))
@@ -227,6 +234,10 @@ class Staged:
         """Replace the whole table."""
         self.table.commit(self, None, label)
 
+    def overwrite_partitions(self, partitions: Collection[int], label: str | None = None) -> None:
+        """Add to the table, in place of all rows of some partitions."""
+        self.table.commit(self, Staged(self.table, replaces=partitions), label)
+
     def append(self, label: str | None = None) -> None:
         """Add to the table, beside its stored files."""
         self.table.commit(self, Staged(self.table), label)
