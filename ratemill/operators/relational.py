@@ -86,7 +86,12 @@ def fits_a_broadcast(rows: DataFrame) -> bool:
 
 
 def may_be_among(rows: DataFrame, few: DataFrame, keys: Sequence[str], expected: int = FEW_KEYS) -> DataFrame:
-    """A Bloom semi-join: drop at the scan most rows whose keys aren't among those of `few`, and none whose keys are.
+    """A Bloom semi-join: drop at the scan most rows whose keys aren't among those of `few`, and none whose keys are."""
+    return rows.where(bloom_test(few, keys, expected))
+
+
+def bloom_test(few: DataFrame, keys: Sequence[str], expected: int = FEW_KEYS) -> Column:
+    """Whether a row's keys may be among those of `few`. It is never null, and never false for keys that are.
 
     About 1% of other keys pass, as long as `few` has no more than `expected`. Each key sets three bits of one 64-bit
     word. The filter takes two bytes per expected key and never over 16 MB.
@@ -98,7 +103,7 @@ def may_be_among(rows: DataFrame, few: DataFrame, keys: Sequence[str], expected:
     blank = few.sparkSession.range(n_words, numPartitions=1).selectExpr("int(id) as word", "0L as bits")
     words = blank.union(few.select(word, bits)).groupBy("word").agg(F.bit_or("bits").alias("bits"))
     in_order = words.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
-    return rows.where(F.bitwise_not(F.get(in_order, word)).bitwiseAND(bits) == 0)
+    return F.bitwise_not(F.get(in_order, word)).bitwiseAND(bits) == 0
 
 
 def with_spans(

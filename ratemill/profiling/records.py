@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratemill.operators.blocks import BLOCK, Blocks
-from ratemill.operators.relational import top_per_group, union_all
+from ratemill.operators.relational import bloom_test, top_per_group, union_all
 from ratemill.profiling.csv_files import CsvFiles
-from ratemill.sources.scratch import materialize
+from ratemill.sources.scratch import materialize, materialize_with_totals
 
 BYTES_PER_MIB = 1024 * 1024
 
@@ -23,6 +23,21 @@ def repeats(records: DataFrame) -> DataFrame:
     return records.join(materialize(repeated), ["file_name", BLOCK, "cells"]).where("line_no > first_line_no")
 
 
+def mark_repeats(records: DataFrame) -> DataFrame:
+    """Every record, with `is_duplicate` true for its `repeats`.
+
+    Only digests are grouped at first. A record whose digest doesn't recur is then known to be single at the scan, and
+    only the others are shuffled and compared cell by cell.
+    """
+    digested = materialize(records.withColumn("_digest", F.xxhash64("file_name", "cells")))
+    recurring, totals = materialize_with_totals(digested.groupBy("_digest").count().where("count > 1"), "count(*) as n")
+    may_recur = bloom_test(recurring, ["_digest"], totals["n"])
+    suspects = digested.where(may_recur)
+    repeated = repeats(suspects).selectExpr("file_name", "line_no", "true as is_duplicate")
+    marked = union_all([digested.where(~may_recur), suspects.join(repeated, ["file_name", "line_no"], "left")])
+    return marked.drop("_digest").fillna({"is_duplicate": False})
+
+
 def duplicate_records(files: CsvFiles) -> DataFrame:
     """Every repeat of a record, with its `occurrence`: 2 for the first repeat, and so on."""
     copies = materialize(repeats(files.records).select("file_name", "line_no", "first_line_no", BLOCK))

@@ -9,8 +9,7 @@ from ratemill.functions.dates import parse_any_style
 from ratemill.operators.blocks import BLOCK, BLOCKS_PRESENT, join_by_block
 from ratemill.profiling.column_types import detect_datetimes
 from ratemill.profiling.csv_files import CsvFiles
-from ratemill.profiling.records import repeats
-from ratemill.sources.scratch import materialize
+from ratemill.profiling.records import mark_repeats
 
 _LAYOUT = ["position", "column_name", "column_type"]
 _SPARK_TYPES = {"boolean": "boolean", "number": "double", "date": "date", "timestamp": None, "text": "string"}
@@ -32,9 +31,7 @@ def typed_cells(files: CsvFiles) -> DataFrame:
 
     records = join_by_block(files.records, layouts, ["file_name"])
     cells = F.zip_with("layout", "cells", described).alias("cells")
-    records = materialize(records.select("file_name", "line_no", BLOCK, cells))
-    repeated = repeats(records).selectExpr("file_name", "line_no", "true as is_duplicate")
-    marked = records.join(repeated, ["file_name", "line_no"], "left").fillna({"is_duplicate": False})
+    marked = mark_repeats(records.select("file_name", "line_no", BLOCK, cells))
     return marked.select("file_name", "line_no", F.inline("cells"), "is_duplicate")
 
 

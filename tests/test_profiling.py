@@ -3,9 +3,10 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratemill.plans.reports import PROFILE_COLUMNS, profile_folder
-from ratemill.profiling import tables
+from ratemill.profiling import records, tables
 from ratemill.profiling.column_types import detect_datetimes
 from ratemill.profiling.csv_files import CsvFiles
 from ratemill.profiling.records import duplicate_records
@@ -102,3 +103,25 @@ def test_repeating_values_does_not_change_a_distinct_estimate(spark):
     twice = once.union(once).repartition(5)
     estimates = [values(tables.estimate_distinct(rows), "approx_distinct") for rows in (once, twice)]
     assert estimates[0] == estimates[1] == [pytest.approx(60_000, rel=0.03)]
+
+
+def test_only_records_whose_digest_recurs_are_compared(spark, monkeypatch):
+    compared, repeats = [], records.repeats
+
+    def counted(suspects):
+        compared.append(suspects.count())
+        return repeats(suspects)
+
+    monkeypatch.setattr(records, "repeats", counted)
+    files = one_file(["a,b", *(f"{number},x" for number in range(2000)), "7,x", "7.0,x"], block_lines=500)
+    found = typed_cells(files).where("position = 1")
+    assert values(found, "line_no", "is_duplicate") == [(line, line > 2001) for line in range(2, 2004)]
+    assert 3 <= compared[0] < 40
+
+
+def test_equal_digests_alone_make_no_duplicate(spark):
+    # A hash skips missing cells, so these records all have one digest.
+    rows = one_file(["a,b", "1,", ",1", "1,NA"]).records
+    assert len(set(values(rows.select(F.xxhash64("cells").alias("digest")), "digest"))) == 1
+    assert values(records.mark_repeats(rows), "line_no", "is_duplicate") == [(2, False), (3, False), (4, True)]
+    assert records.mark_repeats(one_file(["a,b"]).records).isEmpty()
