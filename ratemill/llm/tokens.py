@@ -1,7 +1,8 @@
 """Token counts for byte-level BPE by rank-synchronous array merging.
 
-A chunk's distinct pre-tokens lie end to end in one ragged array of symbols. In each step every pre-token merges all
-occurrences of its own lowest-ranked pair, at the same time as the others. The symbols that survive are its tokens.
+A chunk's distinct pre-tokens lie end to end in one ragged array of symbols. They are cut into sequences between any two
+bytes that no rule ever joins. In each step every sequence merges all occurrences of its own lowest-ranked pair, at the
+same time as the others. The symbols that survive are the tokens.
 """
 
 import json
@@ -27,12 +28,16 @@ _CHUNK_BYTES = 4 << 20
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The merge rule of each rank joins the two symbols packed in `pairs[rank]` into `merged[rank]`."""
+    """The merge rule of each rank joins the two symbols packed in `pairs[rank]` into `merged[rank]`.
+
+    `joinable[a, b]` says whether any rule joins a symbol that ends in byte a to one that starts with byte b.
+    """
 
     classes: np.ndarray
     byte_symbols: np.ndarray
     pairs: np.ndarray
     merged: np.ndarray
+    joinable: np.ndarray
     specials: tuple[bytes, ...]
 
     @classmethod
@@ -50,6 +55,7 @@ class Vocabulary:
             byte_symbols=np.array([ids[character] for character in _byte_alphabet()], np.int32),
             pairs=np.array([ids[left] << 32 | ids[right] for left, right in merges], np.int64),
             merged=np.array([ids[left + right] for left, right in merges], np.int32),
+            joinable=_joinable_bytes(merges),
             specials=tuple(sorted(specials, key=len, reverse=True)),
         )
 
@@ -67,9 +73,18 @@ class Vocabulary:
     def surviving_symbols(self, pieces: pa.LargeBinaryArray) -> np.ndarray:
         """How many symbols each pre-token has once no rule applies to it."""
         pieces = pieces.to_numpy(zero_copy_only=False)
-        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        symbols = self.byte_symbols[np.frombuffer(b"".join(pieces), np.uint8)]
-        owners = np.repeat(np.arange(len(pieces), dtype=np.int32), lengths)
+        edges = np.cumulative_sum(np.fromiter(map(len, pieces), np.int64, len(pieces)), include_initial=True)
+        data = np.frombuffer(b"".join(pieces), np.uint8)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[edges] = True
+        is_cut[1:-1] |= ~self.joinable[data[:-1], data[1:]]
+        cuts = np.flatnonzero(is_cut)
+        survivors = self._merge(self.byte_symbols[data], np.diff(cuts))
+        return np.diff(np.cumulative_sum(survivors, include_initial=True)[np.searchsorted(cuts, edges)])
+
+    def _merge(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Merge sequences that lie end to end until no rule applies, and count their `lengths` down."""
+        owners = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
         ranks = self._ranks_at(np.arange(len(symbols)), symbols, owners)
         while len(symbols):
             starts = np.flatnonzero(np.append(True, owners[1:] != owners[:-1]))
@@ -78,7 +93,7 @@ class Vocabulary:
             at = _without_overlaps(np.flatnonzero(stays & (ranks == lowest)))
             symbols[at] = self.merged[ranks[at]]
             np.subtract.at(lengths, owners[at], 1)
-            # Finished pre-tokens leave the arrays, and only the pairs beside a new symbol are looked up again.
+            # Finished sequences leave the arrays, and only the pairs beside a new symbol are looked up again.
             stays[at + 1], ranks[at] = False, -1
             left = np.flatnonzero(stays)
             symbols, owners, ranks = symbols[left], owners[left], ranks[left]
@@ -110,6 +125,14 @@ def _byte_alphabet() -> list[str]:
     return [chr(byte if chr(byte).isprintable() and byte != ord(" ") else next(stand_ins)) for byte in range(256)]
 
 
+def _joinable_bytes(merges: list[list[str]]) -> np.ndarray:
+    byte_of = {character: byte for byte, character in enumerate(_byte_alphabet())}
+    joinable = np.zeros((256, 256), bool)
+    for left, right in merges:
+        joinable[byte_of[left[-1]], byte_of[right[0]]] = True
+    return joinable
+
+
 def _is_plain_byte_level(settings: dict) -> bool:
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     extras = [
@@ -131,8 +154,8 @@ def token_count(spark: SparkSession, vocabulary_path: str | None = None) -> Colu
 def count_tokens(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
     """Add `n_tokens` to every row, in place of a column of that name, without a shuffle.
 
-    Texts of any length are counted whole, and null and empty ones have no tokens. A pre-token takes a step for each
-    rank that it merges, so a very long one is slow: 500 KB of letters without a space take over ten seconds. Other
+    Texts of any length are counted whole, and null and empty ones have no tokens. A sequence takes a step for each
+    rank that it merges, so a very long one that can't be cut is slow: 500 KB of digits take a few seconds. Other
     columns, repeated rows and an empty corpus pass through.
     """
     return docs.withColumn("n_tokens", token_count(docs.sparkSession, vocabulary_path))

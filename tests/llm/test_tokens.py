@@ -1,6 +1,8 @@
 """Token counts against the `tokenizers` library."""
 
 import os
+import random
+import string
 import sys
 
 import pytest
@@ -36,6 +38,25 @@ def test_characters_all_over_unicode_are_classed_alike(vocabulary, expected):
     assert vocabulary.count([text.encode() for text in texts]).tolist() == expected(texts)
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_letters, string.digits, string.punctuation, "acgt", "a", "中文é字"])
+def test_very_long_pre_tokens_are_counted_whole(vocabulary, expected, alphabet):
+    text = "".join(random.Random(1).choices(alphabet, k=50_000))
+    assert vocabulary.count([b"a", text.encode(), b""]).tolist() == expected(["a", text, ""])
+
+
+def test_a_long_run_of_letters_is_merged_in_few_steps(vocabulary, expected, monkeypatch):
+    steps, ranks_at = [], Vocabulary._ranks_at
+
+    def counted(*arguments):
+        steps.append(None)
+        return ranks_at(*arguments)
+
+    monkeypatch.setattr(Vocabulary, "_ranks_at", counted)
+    text = "".join(random.Random(2).choices(string.ascii_lowercase, k=500_000))
+    assert vocabulary.count([text.encode()]).tolist() == expected([text])
+    assert len(steps) < 100
+
+
 def test_odd_rows_are_counted_whole(spark, expected):
     found = records(count_tokens(documents(ODD_ROWS)))
     assert [row["n_tokens"] for row in found] == expected(text for _, text, *_ in ODD_ROWS)
