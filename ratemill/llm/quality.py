@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.llm.corpus import known_labels, per_text
+from ratemill.operators.relational import salted_join
 from ratemill.sources import files
 from ratemill.sources.scratch import materialize
 
@@ -133,11 +134,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, column: str = "quality") -
     """Learn from the documents that `labels` marks in `column`, and give every row's `doc_id` and `score`.
 
     Texts are read once and whole, null ones as empty, and equal texts score the same. Every row is scored, repeated
-    ones and those without an id too. Null and contradictory labels are not learned from; with no labels at all, every
-    score is 0.5. Other columns are ignored, and an empty corpus gives no rows.
+    ones and those without an id too. Each row of a repeated id is an example, and they never meet in one task. Null
+    and contradictory labels are not learned from; with no labels at all, every score is 0.5. Other columns are ignored,
+    and an empty corpus gives no rows.
     """
-    described = materialize(docs.select("doc_id", statistics().alias("statistics")))
-    model = fit_quality(described.join(known_labels(labels, column), "doc_id"))
+    row = F.monotonically_increasing_id().alias("row")
+    described = materialize(docs.select("doc_id", row, statistics().alias("statistics")))
+    model = fit_quality(salted_join(described, known_labels(labels, column), ["doc_id"], ["row"]))
     return described.select("doc_id", model.score(F.col("statistics")).alias("score"))
 
 

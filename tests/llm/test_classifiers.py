@@ -50,6 +50,22 @@ def test_quality_holds_on_unseen_documents(spark):
     assert scores[900] == scores[901]
 
 
+def test_quality_spreads_an_often_repeated_id_and_scores_alike(spark, settings, many_blocks, monkeypatch):
+    rows = corpus(junk)[:40]
+    docs = documents(rows + [rows[1]] * 400)
+    labels = frame("doc_id bigint, quality int", [(seed, int(seed % 4 > 0)) for seed in range(40)])
+    broadcast, per_task = values(score_quality(docs, labels), "score"), []
+
+    def watched(examples):
+        per_task.extend(values(examples.selectExpr("spark_partition_id() as task").groupBy("task").count(), "count"))
+        return fit_quality(examples)
+
+    monkeypatch.setattr(quality, "fit_quality", watched)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert values(score_quality(docs, labels), "score") == pytest.approx(broadcast)
+    assert sum(per_task) == 440 and max(per_task) < 110
+
+
 def test_quality_scores_equal_the_textbook_formula(spark):
     chance = np.random.default_rng(6)
     classes = [chance.normal(0, 1.2, (60, len(STATISTICS))), chance.normal(0.3, 1, (140, len(STATISTICS)))]
