@@ -42,7 +42,8 @@ def judge_files(files: DataFrame, inspected: DataFrame, series: DataFrame, obser
     file nor a line repeated without end weighs on a single task.
     """
     by_series, by_day = ["file_id", "currency", "line_key"], ["file_id", "currency", "time_period"]
-    stored = observations.selectExpr("currency", "time_period", "series_key as stored_key")
+    # These columns compress so well that Spark would take millions of them for small enough to broadcast.
+    stored = observations.selectExpr("currency", "time_period", "series_key as stored_key").hint("merge")
     tallies = (
         inspected.withColumnRenamed("series_key", "line_key")
         .groupingSets([by_series, by_day], *by_series, "time_period")

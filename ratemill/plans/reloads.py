@@ -156,13 +156,15 @@ def append_new_observations(warehouse: Warehouse, landing: Landing) -> Outcome:
     """From each active series' newest file, add the days after its last published rate. Revisions are ignored."""
     newest = newest_files(of_active_series(landing.files, warehouse.read(RATE_SERIES)))
     files = vet_files(warehouse, landing.only(newest))
-    dated = files.sound.join(last_rate_dates(warehouse.read(OBSERVATIONS)), "series_key", "left")
+    last_dates = last_rate_dates(warehouse.read(OBSERVATIONS))
+    dated = materialize(files.sound.join(last_dates, "series_key", "left").select("file_id", "last_rate_date"))
     later = materialize(
         files.observations(dated, "last_rate_date").where("last_rate_date is null or time_period > last_rate_date")
     )
     period = Period(later.agg(F.min("time_period")).first()[0])
     taken = warehouse.read(OBSERVATIONS, period).where(period.has_day("time_period"))
-    staged = warehouse.stage(OBSERVATIONS, later.join(taken, ["currency", "time_period"], "left_anti"))
+    # Two columns of a wide table look small enough to broadcast, even with tens of millions of rows.
+    staged = warehouse.stage(OBSERVATIONS, later.join(taken.hint("merge"), ["currency", "time_period"], "left_anti"))
     if appended := staged.rows.count():
         staged.append()
     else:
