@@ -4,7 +4,7 @@ A file is *sound* if loading it would break no constraint: every data line is go
 configured series, and has a date that is neither twice in the file nor stored under another series.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratemill.functions.dates import day_bucket
@@ -72,24 +72,30 @@ def judge_files(files: DataFrame, inspected: DataFrame, series: DataFrame, obser
 def deciding_rows(rows: DataFrame, files: DataFrame) -> DataFrame:
     """The rows that are left once each file, from oldest to newest, has replaced the period that it was asked for.
 
-    The newest file whose period covers a day decides it. Periods are cut into years, where those of many files
-    coincide and collapse, before they are cut into days. No row is ever paired with all the files of its series.
+    The newest file whose period covers a day decides it. Periods are cut into the months that have rows, where those of
+    many files coincide and collapse. A month's days are the bits of one number, so no period is ever listed day by day,
+    and no row is paired with all the files of its series.
     """
-    years = rows.groupBy("series_key").agg(F.collect_set(F.year("time_period")).alias("years"))
-    newest = F.max("file").alias("file")
+    month, newest = F.trunc("time_period", "month"), F.max("file").alias("file")
+    present = rows.select("series_key", month.alias("month")).distinct()
+    months = present.groupBy("series_key").agg(F.collect_list("month").alias("months"))
     periods = files.withColumn("file", F.struct(*FILE_ORDER)).groupBy("series_key", *FILE_PERIOD).agg(newest)
-    in_year = salted_join(periods, years, ["series_key"], FILE_PERIOD).withColumn("year", F.explode("years"))
-    first = F.expr("greatest(start_period, make_date(year, 1, 1))").alias("first")
-    last = F.expr("least(end_period, make_date(year, 12, 31))").alias("last")
+    ends = {"first": F.greatest("start_period", "month"), "last": F.least("end_period", F.last_day("month"))}
+    covered = F.expr("shiftleft(2L, day(last)) - shiftleft(1L, day(first))").alias("covered")
+    newer = Window.partitionBy("series_key", "month").orderBy(F.desc("file")).rowsBetween(Window.unboundedPreceding, -1)
     deciders = (
-        in_year.groupBy("series_key", first, last)
-        .agg(newest)
+        salted_join(periods, months, ["series_key"], FILE_PERIOD)
+        .withColumn("month", F.explode("months"))
+        .withColumns(ends)
         .where("first <= last")
-        .withColumn("time_period", F.explode(F.sequence("first", "last")))
-        .groupBy("series_key", "time_period")
+        .groupBy("series_key", "month", covered)
         .agg(newest)
+        .withColumn("taken", F.zeroifnull(F.bit_or("covered").over(newer)))
+        .selectExpr("file.file_id as _file_id", "month as _month", "covered & ~taken as _days")
+        .where("_days <> 0")
     )
-    return rows.join(deciders.select("file.file_id", "time_period"), ["file_id", "time_period"], "left_semi")
+    decides = (month == F.col("_month")) & F.expr("file_id = _file_id and getbit(_days, day(time_period)) = 1")
+    return rows.join(deciders.hint("shuffle_hash"), decides, "left_semi")
 
 
 def reload_changes(files: DataFrame, inspected: DataFrame, observations: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """No rates go through a broadcast, and no task gets a fixed share of a table. All rates and files are made up."""
 
 import re
+from datetime import date
 
 from ratemill.plans import reloads
 from ratemill.schemas import OBSERVATIONS, RATE_SERIES
 from tests import builders as build
-from tests.builders import ago, feed_line, landed_file, observation, store
+from tests.builders import ago, feed_line, landed_file, observation, store, values
 
 
 def test_an_append_broadcasts_no_stored_days(warehouse, executed, settings):
@@ -15,3 +16,26 @@ def test_an_append_broadcasts_no_stored_days(warehouse, executed, settings):
     landing = build.landing(landed_file(1, "AAA", ago(0), [feed_line("AAA", ago(age), 2) for age in range(4)]))
     assert reloads.append_new_observations(warehouse, landing)["rows_inserted"] == 1
     assert re.findall(r"(\w+Join) \[currency#\d+, time_period#", "".join(executed)) == ["SortMergeJoin"] * 2
+
+
+def test_a_rebuild_finds_the_file_of_each_day_without_listing_the_calendar(warehouse, executed):
+    store(warehouse, RATE_SERIES, [build.series("AAA")])
+    days = [ago(age) for age in range(690, 830)]
+    periods = [
+        (None, None),
+        (None, date(2024, 1, 31)),
+        (date(2024, 2, 29), None),
+        (date(2023, 12, 31), date(2024, 1, 1)),
+        (date(2024, 3, 10), date(2024, 3, 10)),
+        (date(2024, 1, 20), date(2024, 1, 10)),
+    ]
+    archive, expected = [], {}
+    for number, (start, end) in enumerate(periods):
+        given = [day for day in days if day.toordinal() % 7 != number]
+        text = [feed_line("AAA", day, 1) for day in given]
+        archive.append(landed_file(9 - number, "AAA", ago(9 - number), text, start_period=start, end_period=end))
+        expected |= {day: day in given and 9 - number for day in days if (start or day) <= day <= (end or day)}
+    reloads.rebuild_from_archive(warehouse, build.landing(*archive))
+    found = values(warehouse.read(OBSERVATIONS), "time_period", "source_file_id")
+    assert found == sorted((day, file_id) for day, file_id in expected.items() if file_id)
+    assert "explode(sequence(" not in "".join(executed)
