@@ -18,15 +18,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratemill.context import ALL_DATES, Period
+from ratemill.operators.relational import broadcast_limit
 from ratemill.schemas import STORED_TABLES, TableSpec
 from ratemill.session import changed_settings
 from ratemill.sources import files
 from ratemill.sources.buckets import JOINS_ON_FURTHER_KEYS, Buckets
 from ratemill.sources.datasets import dataset_path
 from ratemill.sources.layout import BUCKET_BYTES, ONE_PARTITION, YEARS_PER_BUCKET, Folders, Pointer
+from ratemill.sources.tasks import size_in_memory, small_tasks, tasks_for
 
 Listener = Callable[[str, str], None]
 
+# Files that would fit one task even at this many times their size aren't weighed.
+_MOST_EXPANSION = 256
+
 
 class Table:
     """A stored table. One whose columns aren't declared takes them from the rows written to it."""
@@ -99,28 +104,19 @@ class Table:
     def stage_without(self, keys: DataFrame, where: str = "true") -> Staged:
         """Stage what is left of the partitions of some keys once the rows that match one, and meet `where`, are gone.
 
-        Rows and keys match in the columns that they share, which must have the same types. Rows in buckets are joined
-        and written bucket by bucket, with no shuffle. Any others are shuffled once, into their partitions.
+        Rows and keys match in the columns that they share, which must have the same types. Buckets that fit one task
+        are joined and written one by one, with no shuffle. The rows of larger ones are shared among many tasks.
         """
-        pointer, name = self.pointer(), self.spec.bucketed_by
+        pointer = self.pointer()
         touched = self.partitions_of(keys) if pointer.folders or pointer.adopted else []
         own = {part: pointer.folders[part] for part in map(str, touched) if part in pointer.folders}
         adopted = pointer.adopted if set(touched).difference(pointer.rewritten) else None
-        loose = replace(pointer, folders={} if name else own, adopted=adopted)
-        with ExitStack() as reading:
-            kept = []
-            if name and own:
-                folders = [{"write": write, "part": part} for part, writes in own.items() for write in writes]
-                opened = Buckets(name, pointer.buckets).opened(self._spark, self._data, pointer.columns, folders)
-                staying = _unmatched(reading.enter_context(opened), keys.hint("merge"), where)
-                kept.append(self._placed(staying, pointer))
-            if loose.folders or loose.adopted:
-                rows = _of_partitions(self._open(loose), touched)
-                if pointer.partition != ONE_PARTITION:
-                    reading.enter_context(changed_settings(self._spark, JOINS_ON_FURTHER_KEYS))
-                    rows, keys = rows.repartition("part"), keys.withColumn("part", F.expr(pointer.partition))
-                kept.append(self._placed(_unmatched(rows, keys, where), pointer))
-            staged = self._write(reduce(DataFrame.union, kept), pointer) if kept else Staged(self)
+        affected = replace(pointer, folders=own, adopted=adopted)
+        heaviest, size = self._weigh(affected, touched)
+        if tasks_for(heaviest) > 1:
+            staged = self._keep_in_pieces(affected, touched, keys, where, size)
+        else:
+            staged = self._keep_whole(affected, touched, keys, where)
         return replace(staged, replaces=touched)
 
     def commit(self, added: Staged, kept: Staged | None, label: str | None = None) -> None:
@@ -166,6 +162,46 @@ class Table:
             follow(self.spec.name)
         self._warehouse.listener("committed", self.spec.name)
 
+    def _weigh(self, pointer: Pointer, partitions: Collection[int]) -> tuple[int, int]:
+        """The bytes in memory of the heaviest bucket's or year's rows in some partitions, and of all; 0 if tiny."""
+        on_disk = pointer.stored_bytes + (pointer.sized_for if pointer.adopted else 0)
+        if tasks_for(on_disk * _MOST_EXPANSION) <= 1:
+            return 0, 0
+        rows = _of_partitions(self._open(pointer), partitions)
+        bucket = F.expr(f"part div {YEARS_PER_BUCKET}" if self.spec.yearly_buckets else "part")
+        sizes = rows.groupBy(bucket).agg(size_in_memory(rows).alias("size"))
+        return tuple(sizes.selectExpr("zeroifnull(max(size))", "zeroifnull(sum(size))").first())
+
+    def _keep_in_pieces(
+        self, pointer: Pointer, partitions: Collection[int], keys: DataFrame, where: str, size: int
+    ) -> Staged:
+        """Write the unmatched rows, sorting none but those. Few keys drop the others before any shuffle."""
+        rows = _of_partitions(self._open(pointer), partitions)
+        matched = keys.select(*(name for name in keys.columns if name in rows.columns))
+        keys_size = matched.agg(size_in_memory(matched)).first()[0]
+        keys = keys.hint("broadcast" if keys_size <= broadcast_limit(rows) else "shuffle_hash")
+        with small_tasks(self._spark, size + keys_size):
+            return self._shuffle_and_write(_unmatched(rows, keys, where), pointer)
+
+    def _keep_whole(self, pointer: Pointer, partitions: Collection[int], keys: DataFrame, where: str) -> Staged:
+        """Write the unmatched rows with a task to each bucket. Rows that aren't in buckets are shuffled once."""
+        name, own = self.spec.bucketed_by, pointer.folders
+        loose = replace(pointer, folders={} if name else own)
+        with ExitStack() as reading:
+            kept = []
+            if name and own:
+                folders = [{"write": write, "part": part} for part, writes in own.items() for write in writes]
+                opened = Buckets(name, pointer.buckets).opened(self._spark, self._data, pointer.columns, folders)
+                staying = _unmatched(reading.enter_context(opened), keys.hint("merge"), where)
+                kept.append(self._placed(staying, pointer))
+            if loose.folders or loose.adopted:
+                rows = _of_partitions(self._open(loose), partitions)
+                if pointer.partition != ONE_PARTITION:
+                    reading.enter_context(changed_settings(self._spark, JOINS_ON_FURTHER_KEYS))
+                    rows, keys = rows.repartition("part"), keys.withColumn("part", F.expr(pointer.partition))
+                kept.append(self._placed(_unmatched(rows, keys, where), pointer))
+            return self._write(reduce(DataFrame.union, kept), pointer) if kept else Staged(self)
+
     def _placed(self, rows: DataFrame, pointer: Pointer) -> DataFrame:
         """Rows as they are stored, with their `part`. Parquet statistics of the `year` let a read skip the others."""
         year = {"year": F.year(self.spec.dated_by)} if self.spec.dated_by else {}
@@ -178,12 +214,13 @@ class Table:
     def _write(self, placed: DataFrame, pointer: Pointer) -> Staged:
         folder = files.NewFolder(self._spark, self._data, "write=")
         order = ["year", *self.spec.sorted_by] if self.spec.dated_by else self.spec.sorted_by
-        if name := self.spec.bucketed_by:
-            Buckets(name, pointer.buckets).write(placed, folder.path, order or [name], ["part"])
-        elif pointer.partition == ONE_PARTITION:
-            placed.drop("part").write.parquet(f"{folder.path}/part=0")
-        else:
-            placed.sortWithinPartitions("part", *order).write.parquet(folder.path, "append", partitionBy="part")
+        with small_tasks(placed.sparkSession):
+            if name := self.spec.bucketed_by:
+                Buckets(name, pointer.buckets).write(placed, folder.path, order or [name], ["part"])
+            elif pointer.partition == ONE_PARTITION:
+                placed.drop("part").write.parquet(f"{folder.path}/part=0")
+            else:
+                placed.sortWithinPartitions("part", *order).write.parquet(folder.path, "append", partitionBy="part")
         sizes = {
             part.removeprefix("part="): {folder.unique_name: files.size(self._spark, f"{folder.path}/{part}")}
             for part in files.names_in(self._spark, folder.path)

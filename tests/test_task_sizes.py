@@ -1,10 +1,18 @@
 """No rates go through a broadcast, and no task gets a fixed share of a table. All rates and files are made up."""
 
 import re
+from collections import Counter
 from datetime import date
+from urllib.parse import unquote, urlparse
 
-from ratemill.plans import reloads
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrame
+
+from ratemill import Warehouse, schemas
+from ratemill.plans import cycle, reloads
 from ratemill.schemas import OBSERVATIONS, RATE_SERIES
+from ratemill.sources import tasks
 from tests import builders as build
 from tests.builders import ago, feed_line, landed_file, observation, store, values
 
@@ -39,3 +47,59 @@ def test_a_rebuild_finds_the_file_of_each_day_without_listing_the_calendar(wareh
     found = values(warehouse.read(OBSERVATIONS), "time_period", "source_file_id")
     assert found == sorted((day, file_id) for day, file_id in expected.items() if file_id)
     assert "explode(sequence(" not in "".join(executed)
+
+
+@pytest.fixture
+def crowded(warehouse, tmp_path, monkeypatch, settings):
+    """A warehouse of 8,000 rates, 1,000 to a bucket, with limits so low that a task holds only a few hundred.
+
+    Its folder has a file for C7 that revises the last rate and withdraws all but the last ten.
+    """
+    monkeypatch.setattr(tasks, "TASK_BYTES", 100_000)
+    monkeypatch.setattr(tasks, "LIMITS", dict(zip(tasks.LIMITS, (4000, 40_000, 250))))
+    settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"})
+    rates = [(number, ago(age)) for number in range(200) for age in range(40)]
+    file = landed_file(1, "C7", ago(0), [feed_line("C7", ago(age), 1 if age else 2) for age in range(10)])
+    datasets = {
+        RATE_SERIES: [build.series(f"C{number}") for number in range(200)],
+        OBSERVATIONS: [observation(f"C{number}", day, 1) for number, day in rates],
+        schemas.CURRENCIES: [build.currency(number, f"C{number}") for number in range(200)],
+        schemas.RATE_HISTORY: [build.history_row(number, day, 1) for number, day in rates],
+    }
+    for spec, rows in datasets.items():
+        path = tmp_path / f"{spec.name}.parquet"
+        pq.write_to_dataset(build.arrow_table(spec, rows), path, max_rows_per_file=400, row_group_size=400)
+    build.write_dataset(tmp_path, schemas.LANDING_FILES, [file])
+    build.write_dataset(tmp_path, schemas.LANDING_LINES, build.lines_of([file]))
+    return warehouse.adopt(str(tmp_path), *datasets)
+
+
+def rows_per_task(rows: DataFrame) -> list[int]:
+    """How many of some stored rows each task wrote. A file's name holds its task's number and its job's id."""
+    written = Counter()
+    for file in rows.inputFiles():
+        task = re.search(r"part-\d+-[0-9a-f-]{36}", file)[0]
+        written[task] += pq.read_metadata(unquote(urlparse(file).path)).num_rows
+    return list(written.values())
+
+
+def assert_written_in_pieces(warehouse: Warehouse, spec: schemas.TableSpec, n_rows: int) -> None:
+    table = warehouse.table(spec)
+    assert table.read().count() == n_rows
+    written = warehouse.spark.read.parquet(f"{table.location}/data", recursiveFileLookup=True)
+    assert max(rows_per_task(written)) <= 500
+
+
+def test_a_reload_cycle_shares_each_large_bucket_among_tasks(crowded, run, tmp_path):
+    crowded.stage(OBSERVATIONS, crowded.read(OBSERVATIONS)).overwrite()
+    cycle.reload_cycle(crowded, run, str(tmp_path), [ago(0)])
+    assert_written_in_pieces(crowded, OBSERVATIONS, 7970)
+
+
+def test_small_tasks_keep_lower_limits_and_leave_the_session_as_it_was(spark, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "2MB"})
+    before = spark.conf.getAll
+    with tasks.small_tasks(spark, 500 * tasks.TASK_BYTES), tasks.small_tasks(spark):
+        assert [int(spark.conf.get(name)) for name in tasks.LIMITS] == [8 << 20, 2 << 20, 500_000]
+        assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "500"
+    assert spark.conf.getAll == before
