@@ -13,6 +13,7 @@ from ratemill import Warehouse, schemas
 from ratemill.plans import cycle, reloads
 from ratemill.schemas import OBSERVATIONS, RATE_SERIES
 from ratemill.sources import tasks
+from ratemill.streaming import lines, runner
 from tests import builders as build
 from tests.builders import ago, feed_line, landed_file, observation, store, values
 
@@ -103,3 +104,17 @@ def test_small_tasks_keep_lower_limits_and_leave_the_session_as_it_was(spark, se
         assert [int(spark.conf.get(name)) for name in tasks.LIMITS] == [8 << 20, 2 << 20, 500_000]
         assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "500"
     assert spark.conf.getAll == before
+
+
+def arrivals(warehouse: Warehouse, folder, spec: schemas.TableSpec) -> DataFrame:
+    return runner.read_arrivals(warehouse.spark, str(folder / f"{spec.name}.parquet"), spec)
+
+
+def test_a_streamed_revision_shares_its_year_among_tasks_without_a_broadcast(crowded, run, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    arriving = arrivals(crowded, tmp_path, schemas.LANDING_LINES)
+    lines.stream_history_upsert(crowded, arriving, str(tmp_path), lambda: run).awaitTermination()
+    stored = crowded.read(schemas.RATE_HISTORY)
+    assert values(stored, "history_id") == list(range(1, 8001))
+    assert values(stored.where("rate = 2"), "currency_id") == [7]
+    assert max(rows_per_task(stored.sparkSession.read.parquet(f"{crowded.root}/rate_history/data"))) <= 1000
