@@ -13,7 +13,7 @@ from ratemill import Warehouse, schemas
 from ratemill.plans import cycle, reloads
 from ratemill.schemas import OBSERVATIONS, RATE_SERIES
 from ratemill.sources import tasks
-from ratemill.streaming import lines, runner
+from ratemill.streaming import files, lines, runner
 from tests import builders as build
 from tests.builders import ago, feed_line, landed_file, observation, store, values
 
@@ -118,3 +118,11 @@ def test_a_streamed_revision_shares_its_year_among_tasks_without_a_broadcast(cro
     assert values(stored, "history_id") == list(range(1, 8001))
     assert values(stored.where("rate = 2"), "currency_id") == [7]
     assert max(rows_per_task(stored.sparkSession.read.parquet(f"{crowded.root}/rate_history/data"))) <= 1000
+
+
+def test_a_publishing_stream_shares_both_layers_among_tasks(crowded, run, tmp_path):
+    announced = arrivals(crowded, tmp_path, schemas.LANDING_FILES)
+    files.stream_publish_rates(crowded, announced, str(tmp_path), lambda: run).awaitTermination()
+    assert_written_in_pieces(crowded, OBSERVATIONS, 7970)
+    assert_written_in_pieces(crowded, schemas.RATE_HISTORY, 8000)
+    assert values(crowded.read(schemas.CURRENCIES), "spot_rate") == [1] * 199 + [2]
