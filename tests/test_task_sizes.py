@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from ratemill import Warehouse, schemas
-from ratemill.plans import cycle, reloads
+from ratemill.plans import cycle, daily, reloads
 from ratemill.schemas import OBSERVATIONS, RATE_SERIES
 from ratemill.sources import tasks
 from ratemill.streaming import files, lines, runner
@@ -126,3 +126,10 @@ def test_a_publishing_stream_shares_both_layers_among_tasks(crowded, run, tmp_pa
     assert_written_in_pieces(crowded, OBSERVATIONS, 7970)
     assert_written_in_pieces(crowded, schemas.RATE_HISTORY, 8000)
     assert values(crowded.read(schemas.CURRENCIES), "spot_rate") == [1] * 199 + [2]
+
+
+def test_a_sync_of_few_currencies_shares_the_history_of_the_unknown_ones_among_tasks(crowded, run):
+    store(crowded, schemas.CURRENCIES, [build.currency(7, "C7")])
+    store(crowded, OBSERVATIONS, [observation("C7", ago(0), 2)])
+    assert daily.sync_business(crowded, run)["sync_history"]["rows_updated"] == 1
+    assert_written_in_pieces(crowded, schemas.RATE_HISTORY, 8000)
