@@ -133,3 +133,10 @@ def test_a_sync_of_few_currencies_shares_the_history_of_the_unknown_ones_among_t
     store(crowded, OBSERVATIONS, [observation("C7", ago(0), 2)])
     assert daily.sync_business(crowded, run)["sync_history"]["rows_updated"] == 1
     assert_written_in_pieces(crowded, schemas.RATE_HISTORY, 8000)
+
+
+def test_reloading_one_series_shares_its_adopted_bucket_among_tasks(crowded):
+    landing = build.landing(landed_file(1, "C7", ago(0), [feed_line("C7", ago(0), 2)]))
+    reloads.reload_series(crowded, landing, build.key_of("C7"), 1)
+    assert_written_in_pieces(crowded, OBSERVATIONS, 7961)
+    assert len(crowded.table(OBSERVATIONS).pointer().folders) == 1
