@@ -140,3 +140,17 @@ def test_reloading_one_series_shares_its_adopted_bucket_among_tasks(crowded):
     reloads.reload_series(crowded, landing, build.key_of("C7"), 1)
     assert_written_in_pieces(crowded, OBSERVATIONS, 7961)
     assert len(crowded.table(OBSERVATIONS).pointer().folders) == 1
+
+
+def partitions_by(key: str, plans: list[str]) -> set[int]:
+    """The numbers of partitions of the shuffles by some columns."""
+    plain = re.sub(r"#\d+L?", "", "".join(plans))
+    return set(map(int, re.findall(rf"hashpartitioning\({key}[\w, ]*, (\d+)\)", plain)))
+
+
+def test_a_file_stream_judges_more_lines_in_more_tasks(crowded, tmp_path, executed):
+    file = landed_file(1, "C7", ago(0), [feed_line("C7", ago(0), 2)] * 10_000)
+    build.write_dataset(tmp_path, schemas.LANDING_LINES, build.lines_of([file]))
+    files.stream_ingest(crowded, arrivals(crowded, tmp_path, schemas.LANDING_FILES), str(tmp_path)).awaitTermination()
+    assert values(crowded.read(reloads.REJECTED_FILES), "repeated_lines") == [9999]
+    assert partitions_by("file_id, currency, line_key, time_period", executed) == {13}
