@@ -154,3 +154,11 @@ def test_a_file_stream_judges_more_lines_in_more_tasks(crowded, tmp_path, execut
     files.stream_ingest(crowded, arrivals(crowded, tmp_path, schemas.LANDING_FILES), str(tmp_path)).awaitTermination()
     assert values(crowded.read(reloads.REJECTED_FILES), "repeated_lines") == [9999]
     assert partitions_by("file_id, currency, line_key, time_period", executed) == {13}
+
+
+def test_replaying_a_period_shares_its_bucket_among_tasks_and_keeps_the_other_days(crowded):
+    file = landed_file(1, "C7", ago(0), [feed_line("C7", ago(3), 2)], start_period=ago(5), end_period=ago(2))
+    reloads.replay_periods(crowded, build.landing(file))
+    assert_written_in_pieces(crowded, OBSERVATIONS, 7997)
+    found = values(crowded.read(OBSERVATIONS).where("currency = 'C7'"), "time_period", "obs_value")
+    assert found[-4:] == [(ago(6), 1), (ago(3), 2), (ago(1), 1), (ago(0), 1)]
