@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from ratemill import Warehouse, schemas
-from ratemill.plans import cycle, daily, reloads
+from ratemill.plans import cycle, daily, onboarding, reloads
 from ratemill.schemas import OBSERVATIONS, RATE_SERIES
 from ratemill.sources import tasks
 from ratemill.streaming import files, lines, runner
@@ -162,3 +162,13 @@ def test_replaying_a_period_shares_its_bucket_among_tasks_and_keeps_the_other_da
     assert_written_in_pieces(crowded, OBSERVATIONS, 7997)
     found = values(crowded.read(OBSERVATIONS).where("currency = 'C7'"), "time_period", "obs_value")
     assert found[-4:] == [(ago(6), 1), (ago(3), 2), (ago(1), 1), (ago(0), 1)]
+
+
+def test_onboarding_shares_the_bucket_of_a_new_series_among_tasks(crowded, run, tmp_path):
+    file = landed_file(1, "NEW", ago(0), [feed_line("NEW", ago(0), 4)])
+    build.write_dataset(tmp_path, schemas.LANDING_FILES, [file])
+    build.write_dataset(tmp_path, schemas.LANDING_LINES, build.lines_of([file]))
+    store(crowded, schemas.SERIES_CATALOG, [{"currency": "NEW"}])
+    asked = build.frame(schemas.SETUP_REQUESTS, [{"currency": "NEW", "series_key": build.key_of("NEW")}])
+    assert values(onboarding.onboard(crowded, run, asked, str(tmp_path)), "currency", "spot_rate") == [("NEW", 4)]
+    assert_written_in_pieces(crowded, OBSERVATIONS, 8001)
