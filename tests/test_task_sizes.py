@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from ratemill import Warehouse, schemas
 from ratemill.plans import cycle, daily, onboarding, reloads
 from ratemill.schemas import OBSERVATIONS, RATE_SERIES
-from ratemill.sources import tasks
+from ratemill.sources import scratch, tasks
 from ratemill.streaming import files, lines, runner
 from tests import builders as build
 from tests.builders import ago, feed_line, landed_file, observation, store, values
@@ -172,3 +172,16 @@ def test_onboarding_shares_the_bucket_of_a_new_series_among_tasks(crowded, run,
     asked = build.frame(schemas.SETUP_REQUESTS, [{"currency": "NEW", "series_key": build.key_of("NEW")}])
     assert values(onboarding.onboard(crowded, run, asked, str(tmp_path)), "currency", "spot_rate") == [("NEW", 4)]
     assert_written_in_pieces(crowded, OBSERVATIONS, 8001)
+
+
+def test_what_a_stream_stores_of_a_large_batch_is_read_in_small_pieces(crowded, tmp_path):
+    file = landed_file(1, "C7", ago(0), [feed_line("C7", ago(age), age) for age in range(4000)])
+    build.write_dataset(tmp_path, schemas.LANDING_LINES, build.lines_of([file]))
+    arriving, sizes = arrivals(crowded, tmp_path, schemas.LANDING_LINES), []
+
+    def weigh(batch: runner.Batch) -> None:
+        read_by = scratch.materialize(batch.rows).selectExpr("spark_partition_id() as task")
+        sizes.extend(values(read_by.groupBy("task").count(), "count"))
+
+    runner.start_stream(crowded, "weighed", arriving, weigh).awaitTermination()
+    assert sum(sizes) == 4001 and max(sizes) <= 500
