@@ -73,7 +73,7 @@ def load_rates(
 ) -> dict[str, Any]:
     """The source job of an installation that is set up: reload the active series, then snapshot if due."""
     journal = Journal(warehouse, run.run_id)
-    journal.once("reload", lambda: _reload(warehouse, landing_folder, empty_as_zero=empty_as_zero))
+    journal.once("reload", lambda: _reload(warehouse, run, landing_folder, empty_as_zero=empty_as_zero))
     journal.once("snapshot", lambda: take_snapshot_if_due(warehouse, run.today, force_snapshot))
     return journal.results()
 
@@ -94,10 +94,12 @@ def cold_start(warehouse: Warehouse, run: Run, landing_folder: str) -> dict[str,
     """
     warehouse.create_missing_tables()
     series = of_tracked_currencies(warehouse.read(RATE_SERIES), warehouse.read(CURRENCIES))
-    Journal(warehouse, run.run_id).once("reload", lambda: _reload(warehouse, landing_folder, series))
+    Journal(warehouse, run.run_id).once("reload", lambda: _reload(warehouse, run, landing_folder, series))
     return sync_business(warehouse, run)
 
 
-def _reload(warehouse: Warehouse, folder: str, series: DataFrame | None = None, empty_as_zero: bool = False) -> Outcome:
+def _reload(
+    warehouse: Warehouse, run: Run, folder: str, series: DataFrame | None = None, empty_as_zero: bool = False
+) -> Outcome:
     landing = gather_landing(warehouse.spark, folder, warehouse.read(RATE_SERIES), empty_as_zero)
-    return reload_active_series(warehouse, landing, series)
+    return reload_active_series(warehouse, landing, series, Journal(warehouse, f"{run.run_id}-parsed"))

@@ -4,7 +4,10 @@ import logging
 from collections.abc import Callable
 from typing import Any
 
+from pyspark.sql import DataFrame
+
 from ratemill.sources import files
+from ratemill.sources.scratch import materialize_with_totals, scratch_folder
 from ratemill.sources.warehouse import Warehouse
 
 Outcome = dict[str, Any]
@@ -38,6 +41,19 @@ class Journal:
         files.create_json(self._spark, path, result)
         return result
 
+    def materialize_once(self, step: str, rows: DataFrame, *totals: str) -> tuple[DataFrame, dict[str, Any]]:
+        """Materialize rows with some totals, or take an earlier attempt's copy if it is still there and whole."""
+
+        def store() -> dict[str, Any]:
+            path = f"{scratch_folder(self._spark)}/rows"
+            _, found = materialize_with_totals(rows, *totals, path=path)
+            return {"path": path, "bytes": files.size(self._spark, path), "totals": found}
+
+        copy = self.once(step, store)
+        if not files.exists(self._spark, copy["path"]) or files.size(self._spark, copy["path"]) != copy["bytes"]:
+            copy = store()
+        return self._spark.read.schema(rows.schema).parquet(copy["path"]), copy["totals"]
+
     def results(self) -> dict[str, Any]:
         """The result of every finished step, by name."""
         names = files.names_in(self._spark, self._folder)

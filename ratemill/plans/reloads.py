@@ -4,6 +4,7 @@ Each job parses its files once, judges them before it changes anything, records
 """
 
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from ratemill.operators.landed_files import (
 )
 from ratemill.operators.relational import literal_rows, may_be_among
 from ratemill.operators.source_rates import SERIES, last_rate_dates
-from ratemill.plans.journal import Outcome, report
+from ratemill.plans.journal import Journal, Outcome, report
 from ratemill.plans.writing import concurrently, quarantine
 from ratemill.schemas import OBSERVATIONS, RATE_SERIES, TableSpec
 from ratemill.sources.feed import FEED_COLUMNS, inspect_lines, rejected_lines
@@ -55,15 +56,21 @@ class Vetted:
         return report(step, outcome, files_sound=self.files_sound, files_rejected=self.files_rejected, **figures)
 
 
-def vet_files(warehouse: Warehouse, landing: Landing, taken_days: DataFrame | None = None) -> Vetted:
-    """Parse and judge files and record the unsound ones. Their dates must not clash with stored or `taken_days`."""
+def vet_files(
+    warehouse: Warehouse, landing: Landing, taken_days: DataFrame | None = None, journal: Journal | None = None
+) -> Vetted:
+    """Parse and judge files and record the unsound ones. Their dates must not clash with stored or `taken_days`.
+
+    With a `journal`, files that a stopped attempt has parsed are only judged again.
+    """
     table = warehouse.table(OBSERVATIONS)
     serial = F.monotonically_increasing_id().alias("serial")
     lines = inspect_lines(landing.lines).select("file_id", "line_no", *FEED_COLUMNS, serial)
     task, row = f"shiftright(serial, {_ROW_BITS})", f"(serial % {1 << _ROW_BITS} + 1)"
     ends = [f"string({end}({name})) as {end}_{name}" for name in ("currency", "time_period") for end in ("min", "max")]
+    totals = [*ends, f"max({row}) as longest_task"]
     (parsed, found), last_id = concurrently(
-        warehouse.spark, lambda: materialize_with_totals(lines, *ends, f"max({row}) as longest_task"), table.last_id
+        warehouse.spark, lambda: _parse_once(landing.files, lines, totals, journal), table.last_id
     )
     period = Period.parse(found["min_time_period"], found["max_time_period"])
     is_near = F.col("currency").between(found["min_currency"], found["max_currency"]) & period.has_day("time_period")
@@ -75,6 +82,16 @@ def vet_files(warehouse: Warehouse, landing: Landing, taken_days: DataFrame | No
     return Vetted(sound, parsed.withColumns(loadable), *counts)
 
 
+def _parse_once(
+    files: DataFrame, lines: DataFrame, totals: list[str], journal: Journal | None
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Store the files' parsed lines. An earlier attempt's copy serves only if it was made from the very same files."""
+    if journal is None:
+        return materialize_with_totals(lines, *totals)
+    digest = files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(20,0)"))).first()[0]
+    return journal.materialize_once(f"lines_{digest or 0}", lines, *totals)
+
+
 def sort_out_files(
     warehouse: Warehouse, files: DataFrame, inspected: DataFrame, taken_days: DataFrame, n_lines: int = 0
 ) -> tuple[DataFrame, int, int]:
@@ -125,13 +142,15 @@ def replace_series(
     table.commit(loaded, kept, label)
 
 
-def reload_active_series(warehouse: Warehouse, landing: Landing, series: DataFrame | None = None) -> Outcome:
+def reload_active_series(
+    warehouse: Warehouse, landing: Landing, series: DataFrame | None = None, journal: Journal | None = None
+) -> Outcome:
     """Replace each active series by its newest file, if that is sound. No older file stands in for it.
 
-    `series` narrows the job to some of the configured series.
+    `series` narrows the job to some of the configured series. A `journal` lets a restart skip the parsing.
     """
     chosen = warehouse.read(RATE_SERIES) if series is None else series
-    files = vet_files(warehouse, landing.only(newest_files(of_active_series(landing.files, chosen))))
+    files = vet_files(warehouse, landing.only(newest_files(of_active_series(landing.files, chosen))), journal=journal)
     if files.files_sound:
         replace_series(warehouse, files.sound, files.observations(files.sound))
     return files.report("reload", files.files_sound > 0)

@@ -2,6 +2,8 @@
 
 import re
 from collections import Counter
+from contextlib import nullcontext
+from dataclasses import replace
 from datetime import date
 from urllib.parse import unquote, urlparse
 
@@ -10,11 +12,12 @@ import pytest
 from pyspark.sql import DataFrame
 
 from ratemill import Warehouse, schemas
-from ratemill.plans import cycle, daily, onboarding, reloads
+from ratemill.plans import cycle, daily, onboarding, reloads, restart_drill
 from ratemill.schemas import OBSERVATIONS, RATE_SERIES
 from ratemill.sources import scratch, tasks
 from ratemill.streaming import files, lines, runner
 from tests import builders as build
+from tests import comparing
 from tests.builders import ago, feed_line, landed_file, observation, store, values
 
 
@@ -185,3 +188,32 @@ def test_what_a_stream_stores_of_a_large_batch_is_read_in_small_pieces(crowded,
 
     runner.start_stream(crowded, "weighed", arriving, weigh).awaitTermination()
     assert sum(sizes) == 4001 and max(sizes) <= 500
+
+
+def test_replaced_rates_of_a_large_table_are_dropped_before_any_shuffle(crowded, executed, settings):
+    keys = build.frame("series_key string", [(build.key_of(f"C{number}"),) for number in range(1, 200)])
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    kept = crowded.table(OBSERVATIONS).stage_without(keys)
+    (plan,) = (plan for plan in executed if "_matched" in plan)
+    assert comparing.shuffles_above("FileScan.*observations", plan[plan.index("BroadcastHashJoin") :]) == 0
+    assert values(kept.rows, "currency") == ["C0"] * 40
+
+
+@pytest.mark.parametrize(("since", "parses", "rate"), [("nothing", 0, 2), ("copy freed", 1, 2), ("new file", 1, 3)])
+def test_a_restart_parses_again_only_if_it_must(warehouse, run, tmp_path, executed, since, parses, rate):
+    def land(*rates: int) -> None:
+        landed = [landed_file(value, "AAA", ago(0), [feed_line("AAA", ago(0), value)]) for value in rates]
+        build.write_dataset(tmp_path, schemas.LANDING_FILES, landed)
+        build.write_dataset(tmp_path, schemas.LANDING_LINES, build.lines_of(landed))
+
+    store(warehouse, RATE_SERIES, [build.series("AAA")])
+    land(2)
+    stopping = replace(warehouse, listener=restart_drill.stop_at("staged", OBSERVATIONS.name))
+    with pytest.raises(restart_drill.Stopped), scratch.scratch_scope() if since == "copy freed" else nullcontext():
+        daily.load_rates(stopping, run, str(tmp_path))
+    if since == "new file":
+        land(2, 3)
+    executed.clear()
+    assert daily.load_rates(warehouse, run, str(tmp_path)).keys() == {"reload", "snapshot"}
+    assert "".join(executed).count("from_csv(") == parses
+    assert values(warehouse.read(OBSERVATIONS), "obs_value") == [rate]
