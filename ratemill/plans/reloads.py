@@ -68,14 +68,15 @@ def vet_files(
     lines = inspect_lines(landing.lines).select("file_id", "line_no", *FEED_COLUMNS, serial)
     task, row = f"shiftright(serial, {_ROW_BITS})", f"(serial % {1 << _ROW_BITS} + 1)"
     ends = [f"string({end}({name})) as {end}_{name}" for name in ("currency", "time_period") for end in ("min", "max")]
-    totals = [*ends, f"max({row}) as longest_task"]
-    (parsed, found), last_id = concurrently(
-        warehouse.spark, lambda: _parse_once(landing.files, lines, totals, journal), table.last_id
-    )
+    totals = [*ends, f"max({row}) as longest_task", "count(*) as lines"]
+    with small_tasks(warehouse.spark):
+        (parsed, found), last_id = concurrently(
+            warehouse.spark, lambda: _parse_once(landing.files, lines, totals, journal), table.last_id
+        )
     period = Period.parse(found["min_time_period"], found["max_time_period"])
     is_near = F.col("currency").between(found["min_currency"], found["max_currency"]) & period.has_day("time_period")
     stored = table.read(period) if taken_days is None else taken_days
-    sound, *counts = sort_out_files(warehouse, landing.files, parsed, stored.where(is_near))
+    sound, *counts = sort_out_files(warehouse, landing.files, parsed, stored.where(is_near), found["lines"])
 
     new_id = F.expr(f"{max(last_id, 0)} + {task} * {found['longest_task'] or 0} + {row}")
     loadable = {"rate_daily_id": new_id, **empty_rate_columns(landing.empty_as_zero)}

@@ -217,3 +217,18 @@ def test_a_restart_parses_again_only_if_it_must(warehouse, run, tmp_path, execut
     assert daily.load_rates(warehouse, run, str(tmp_path)).keys() == {"reload", "snapshot"}
     assert "".join(executed).count("from_csv(") == parses
     assert values(warehouse.read(OBSERVATIONS), "obs_value") == [rate]
+
+
+def test_a_cold_start_shares_the_first_load_of_both_layers_among_tasks(spark, crowded, run, tmp_path, settings):
+    settings({"spark.sql.shuffle.partitions": "32"})
+    codes = [f"C{number}" for number in range(200)]
+    landed = [
+        landed_file(number, code, ago(0), [feed_line(code, ago(age), 2) for age in range(40)])
+        for number, code in enumerate(codes)
+    ]
+    build.write_dataset(tmp_path, schemas.LANDING_FILES, landed)
+    build.write_dataset(tmp_path, schemas.LANDING_LINES, build.lines_of(landed))
+    new = Warehouse(spark, str(tmp_path / "new")).adopt(str(tmp_path), RATE_SERIES, schemas.CURRENCIES)
+    assert daily.cold_start(new, run, str(tmp_path))["publish"]["rows_updated"] == 200
+    assert_written_in_pieces(new, OBSERVATIONS, 8000)
+    assert_written_in_pieces(new, schemas.RATE_HISTORY, 8000)
