@@ -15,7 +15,7 @@ from ratemill import Warehouse, schemas
 from ratemill.plans import cycle, daily, onboarding, reloads, restart_drill
 from ratemill.schemas import OBSERVATIONS, RATE_SERIES
 from ratemill.sources import scratch, tasks
-from ratemill.streaming import files, lines, runner
+from ratemill.streaming import files, lines, runner, tariffs
 from tests import builders as build
 from tests import comparing
 from tests.builders import ago, feed_line, landed_file, observation, store, values
@@ -232,3 +232,14 @@ def test_a_cold_start_shares_the_first_load_of_both_layers_among_tasks(spark, cr
     assert daily.cold_start(new, run, str(tmp_path))["publish"]["rows_updated"] == 200
     assert_written_in_pieces(new, OBSERVATIONS, 8000)
     assert_written_in_pieces(new, schemas.RATE_HISTORY, 8000)
+
+
+def test_live_tariffs_are_weighed_with_the_points_that_they_remember(crowded, executed):
+    tariffs.update_live_tariffs(crowded, crowded.read(OBSERVATIONS))
+    executed.clear()
+    tariffs.update_live_tariffs(crowded, build.frame(OBSERVATIONS, [observation("C7", ago(-1), 1)]))
+    (kept,) = (plan for plan in executed if "_matched" in plan)
+    assert "SortMergeJoin" not in kept
+    stored = crowded.read(tariffs.LIVE_TARIFFS)
+    assert values(stored, "nb_points_90d") == [40] * 199 + [41]
+    assert max(rows_per_task(stored)) <= 100
