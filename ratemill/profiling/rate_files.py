@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from ratemill.operators.quantiles import describe_values
 from ratemill.sources.feed import good_lines
-from ratemill.sources.scratch import materialize
+from ratemill.sources.scratch import materialize, materialize_with_totals
+from ratemill.sources.tasks import NARROW_ROW_BYTES, small_tasks
 
 TAIL_AND_QUARTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 
 def profile_rate_files(lines: DataFrame) -> DataFrame:
     """Per file: the period covered, empty and repeated observations, and the size of its rates."""
-    rows = materialize(good_lines(lines).select("file_id", "series_key", "time_period", "obs_value"))
+    rates = good_lines(lines).select("file_id", "series_key", "time_period", "obs_value")
+    with small_tasks(lines.sparkSession):
+        rows, totals = materialize_with_totals(rates, "count(*) as lines")
     coverage = rows.groupBy("file_id").agg(
         F.count("*").alias("n_rows"),
         F.min("time_period").alias("first_time_period"),
@@ -22,8 +25,10 @@ def profile_rate_files(lines: DataFrame) -> DataFrame:
         F.min("obs_value").alias("min_value"),
         F.max("obs_value").alias("max_value"),
     )
-    centres = describe_values(rows, ["file_id"], "obs_value", {"median_value": 0.5})
-    return coverage.join(centres.select("file_id", "mean_value", "median_value"), "file_id")
+    # Nearly every date and rate of a file differs from its others, so the aggregates hold about a row per line.
+    with small_tasks(lines.sparkSession, totals["lines"] * NARROW_ROW_BYTES):
+        centres = describe_values(rows, ["file_id"], "obs_value", {"median_value": 0.5})
+        return materialize(coverage.join(centres.select("file_id", "mean_value", "median_value"), "file_id"))
 
 
 def estimate_rate_quantiles(lines: DataFrame, accuracy: int = 1000) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from ratemill import Warehouse, schemas
 from ratemill.plans import cycle, daily, onboarding, reloads, restart_drill
+from ratemill.profiling import rate_files
 from ratemill.schemas import OBSERVATIONS, RATE_SERIES
 from ratemill.sources import scratch, tasks
 from ratemill.streaming import files, lines, runner, tariffs
@@ -219,6 +220,13 @@ def test_a_restart_parses_again_only_if_it_must(warehouse, run, tmp_path, execut
     assert values(warehouse.read(OBSERVATIONS), "obs_value") == [rate]
 
 
+def test_a_profile_of_more_lines_takes_more_tasks(crowded, executed):
+    file = landed_file(1, "C7", ago(0), [feed_line("C7", ago(age % 9000), age) for age in range(10_000)])
+    profile = rate_files.profile_rate_files(build.landing(file).lines)
+    assert values(profile, "n_rows", "n_repeated", "median_value") == [(10_000, 1000, 4999.5)]
+    assert partitions_by("file_id, series_key, time_period", executed) == {13}
+
+
 def test_a_cold_start_shares_the_first_load_of_both_layers_among_tasks(spark, crowded, run, tmp_path, settings):
     settings({"spark.sql.shuffle.partitions": "32"})
     codes = [f"C{number}" for number in range(200)]
