@@ -25,7 +25,7 @@ from ratemill.sources import files
 from ratemill.sources.buckets import JOINS_ON_FURTHER_KEYS, Buckets
 from ratemill.sources.datasets import dataset_path
 from ratemill.sources.layout import BUCKET_BYTES, ONE_PARTITION, YEARS_PER_BUCKET, Folders, Pointer
-from ratemill.sources.tasks import size_in_memory, small_tasks, tasks_for
+from ratemill.sources.tasks import NARROW_ROW_BYTES, size_in_memory, small_tasks, tasks_for
 
 Listener = Callable[[str, str], None]
 
@@ -73,6 +73,15 @@ class Table:
 
         return self._remembered("last_id", find)
 
+    def narrow_size(self, years_of: Period = ALL_DATES) -> int:
+        """The bytes in memory of a few keys and figures from each row that `read` gives; 0 if the table is tiny."""
+
+        def find(pointer: Pointer) -> int:
+            return 0 if _is_tiny(pointer) else self.read(years_of).count() * NARROW_ROW_BYTES
+
+        years = [day and day.year for day in (years_of.start, years_of.end)]
+        return self._remembered(f"narrow_size {years}", find)
+
     def partitions_of(self, keys: DataFrame) -> list[int]:
         """The partitions that rows with these keys would lie in."""
         partition = self.pointer().partition
@@ -164,8 +173,7 @@ class Table:
 
     def _weigh(self, pointer: Pointer, partitions: Collection[int]) -> tuple[int, int]:
         """The bytes in memory of the heaviest bucket's or year's rows in some partitions, and of all; 0 if tiny."""
-        on_disk = pointer.stored_bytes + (pointer.sized_for if pointer.adopted else 0)
-        if tasks_for(on_disk * _MOST_EXPANSION) <= 1:
+        if _is_tiny(pointer):
             return 0, 0
         rows = _of_partitions(self._open(pointer), partitions)
         bucket = F.expr(f"part div {YEARS_PER_BUCKET}" if self.spec.yearly_buckets else "part")
@@ -345,6 +353,11 @@ class Warehouse:
             self.table(spec).create_if_missing()
 
 
+def _is_tiny(pointer: Pointer) -> bool:
+    on_disk = pointer.stored_bytes + (pointer.sized_for if pointer.adopted else 0)
+    return tasks_for(on_disk * _MOST_EXPANSION) <= 1
+
+
 def _of_partitions(rows: DataFrame, partitions: Collection[int]) -> DataFrame:
     return rows.where(f"part in ({', '.join(map(str, partitions))})" if partitions else "false")
 

@@ -22,6 +22,7 @@ from ratemill.sources.datasets import dataset_path, has_dataset, read_dataset
 from ratemill.sources.feed import good_lines, inspect_lines, rejected_lines
 from ratemill.sources.landing import FILE_ORDER, with_file_date, with_files
 from ratemill.sources.scratch import materialize
+from ratemill.sources.tasks import NARROW_ROW_BYTES, small_tasks
 from ratemill.sources.warehouse import Table, Warehouse
 from ratemill.streaming.runner import Batch, read_arrivals, start_stream
 
@@ -162,7 +163,8 @@ def upsert_history(warehouse: Warehouse, files: DataFrame, lines: DataFrame, run
     rates = inspected.where("reason is null and obs_value is not null").select(*rate)
 
     def merge() -> dict[str, int]:
-        period = Period(*rates.agg(F.min("time_period"), F.max("time_period")).first())
+        n_rates, *span = rates.agg(F.count("*"), F.min("time_period"), F.max("time_period")).first()
+        period, history = Period(*span), warehouse.table(RATE_HISTORY)
         dated = with_files(rates, files.select(*FILE_ORDER))
         winners = last_per_group(_with_delivery_order(dated), ["currency", "time_period"], DELIVERY_ORDER)
         new, stored = (", ".join(prefix + name for name in DELIVERY_ORDER) for prefix in ("", "stored_"))
@@ -170,10 +172,12 @@ def upsert_history(warehouse: Warehouse, files: DataFrame, lines: DataFrame, run
             stored_history(warehouse, period),
             as_history_rows(with_currency_ids(winners, warehouse.read(CURRENCIES))),
             run,
-            warehouse.table(RATE_HISTORY).last_id(),
+            history.last_id(),
             update_if=f"stored_source_file_id is null or ({new}) > ({stored})",
         )
-        return commit_history_changes(warehouse, changes, run)
+        # A batch's queries run in the stream's own session, not in the warehouse's.
+        with small_tasks(changes.sparkSession, n_rates * NARROW_ROW_BYTES + history.narrow_size(period)):
+            return commit_history_changes(warehouse, changes, run)
 
     def reject() -> int:
         return quarantine(warehouse, REJECTED_FEED_LINES, rejected_lines(inspected), "file_id", "line_no")

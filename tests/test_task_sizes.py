@@ -251,3 +251,14 @@ def test_live_tariffs_are_weighed_with_the_points_that_they_remember(crowded, ex
     stored = crowded.read(tariffs.LIVE_TARIFFS)
     assert values(stored, "nb_points_90d") == [40] * 199 + [41]
     assert max(rows_per_task(stored)) <= 100
+
+
+@pytest.mark.parametrize(("n_lines", "n_tasks"), [(200, 11), (10_000, 24)])
+def test_a_streamed_upsert_takes_tasks_for_lines_and_history(crowded, run, tmp_path, executed, n_lines, n_tasks):
+    file = landed_file(1, "C7", ago(0), [feed_line("C7", ago(0), rate + 1) for rate in range(n_lines)])
+    build.write_dataset(tmp_path, schemas.LANDING_LINES, build.lines_of([file]))
+    arriving = arrivals(crowded, tmp_path, schemas.LANDING_LINES)
+    lines.stream_history_upsert(crowded, arriving, str(tmp_path), lambda: run).awaitTermination()
+    merges = [plan for plan in executed if "stored_history_id" in plan]
+    assert partitions_by("(?:currency|currency_id|_lane)", merges) == {n_tasks}
+    assert values(crowded.read(schemas.RATE_HISTORY), "rate") == [1] * 7999 + [n_lines]
