@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass
 from datetime import date
 
@@ -29,6 +30,7 @@ from ratemill.plans.writing import concurrently, quarantine
 from ratemill.schemas import BUSINESS_RATE, CURRENCIES, OBSERVATIONS, RATE_HISTORY, TableSpec
 from ratemill.sources.layout import YEARS_PER_BUCKET, Pointer
 from ratemill.sources.scratch import materialize_with_totals, scratch_scope
+from ratemill.sources.tasks import NARROW_ROW_BYTES, small_tasks
 from ratemill.sources.warehouse import Staged, Warehouse
 
 OVERFLOWING_RATES = "overflowing_rates"
@@ -49,6 +51,12 @@ def audited_tables(warehouse: Warehouse, period: Period) -> list[DataFrame]:
     return [warehouse.read(spec, period) for spec in (OBSERVATIONS, CURRENCIES, RATE_HISTORY)]
 
 
+def tasks_for_both_layers(warehouse: Warehouse, period: Period) -> AbstractContextManager[None]:
+    """Give the queries inside the block enough tasks to join a period's observations to its history."""
+    sizes = (warehouse.table(spec).narrow_size(period) for spec in (OBSERVATIONS, RATE_HISTORY))
+    return small_tasks(warehouse.spark, sum(sizes))
+
+
 def stored_anomalies(warehouse: Warehouse, period: Period) -> DataFrame:
     """The `anomaly_count` per `currency_id` in the committed tables."""
     return anomalies_per_currency(*audited_tables(warehouse, period), period)
@@ -140,19 +148,21 @@ class Difference:
     @classmethod
     def find(cls, warehouse: Warehouse, period: Period) -> "Difference":
         differing = history_difference(*audited_tables(warehouse, period), period)
-        rows, totals = materialize_with_totals(differing, "count_if(is_anomaly) as anomaly_count", *ACTION_COUNTS)
+        with tasks_for_both_layers(warehouse, period):
+            rows, totals = materialize_with_totals(differing, "count_if(is_anomaly) as anomaly_count", *ACTION_COUNTS)
         return cls(rows, **totals)
 
     def merge(self, warehouse: Warehouse, run: Run) -> Outcome:
         """Write the changed rows, those that stay in their partitions and the rejected ones side by side; commit."""
         table, changed = warehouse.table(RATE_HISTORY), self.rows.where("action in ('INSERTED', 'UPDATED')")
-        merged, kept, rejected = concurrently(
-            warehouse.spark,
-            lambda: table.stage(stamp_changes(changed, [*HISTORY_KEY, *RATE_FIELDS], run, table.last_id())),
-            lambda: table.stage_without(_updated_keys(changed)) if self.rows_updated else Staged(table),
-            lambda: _reject_overflows(warehouse, self.rows),
-        )
         counts = {"rows_inserted": self.rows_inserted, "rows_updated": self.rows_updated}
+        with small_tasks(warehouse.spark, sum(counts.values()) * NARROW_ROW_BYTES):
+            merged, kept, rejected = concurrently(
+                warehouse.spark,
+                lambda: table.stage(stamp_changes(changed, [*HISTORY_KEY, *RATE_FIELDS], run, table.last_id())),
+                lambda: table.stage_without(_updated_keys(changed)) if self.rows_updated else Staged(table),
+                lambda: _reject_overflows(warehouse, self.rows),
+            )
         if any(counts.values()):
             table.commit(merged, kept, _merge_label(run, counts))
         else:

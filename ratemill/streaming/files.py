@@ -36,6 +36,7 @@ from ratemill.sources.datasets import dataset_path, read_dataset
 from ratemill.sources.feed import inspect_lines, typed_lines
 from ratemill.sources.files import exists, written_whole
 from ratemill.sources.landing import Landing, start_packing, with_file_date
+from ratemill.sources.tasks import size_in_memory, small_tasks
 from ratemill.sources.warehouse import Warehouse
 from ratemill.streaming.runner import Batch, Chain, read_arrivals, start_stream, stream_folder
 
@@ -133,7 +134,8 @@ class _Ingest:
             data_lines = winners.lines.where("line_no > 1").withColumnRenamed("file_id", "source_file_id")
             numbered = assign_ids(data_lines, "rate_daily_id", ["source_file_id", "line_no"], table.last_id())
             rows = typed_lines(numbered).withColumns(empty_rate_columns(self.empty_as_zero))
-            replace_series(self.warehouse, winners.files, rows, label=batch.name)
+            with small_tasks(rows.sparkSession, data_lines.agg(size_in_memory(data_lines)).first()[0]):
+                replace_series(self.warehouse, winners.files, rows, label=batch.name)
             report("load_files", "LOADED", series_replaced=series_replaced)
         if self.publish_at:
             results = sync_business(self.warehouse, replace(self.publish_at(), run_id=batch.name))

@@ -262,3 +262,20 @@ def test_a_streamed_upsert_takes_tasks_for_lines_and_history(crowded, run, tmp_p
     merges = [plan for plan in executed if "stored_history_id" in plan]
     assert partitions_by("(?:currency|currency_id|_lane)", merges) == {n_tasks}
     assert values(crowded.read(schemas.RATE_HISTORY), "rate") == [1] * 7999 + [n_lines]
+
+
+def test_a_publishing_stream_loads_and_merges_more_rates_in_more_tasks(crowded, run, tmp_path, executed):
+    landed = [
+        landed_file(number, f"C{number}", ago(0), [feed_line(f"C{number}", ago(-age), 2) for age in range(50)])
+        for number in range(200)
+    ]
+    build.write_dataset(tmp_path, schemas.LANDING_FILES, landed)
+    build.write_dataset(tmp_path, schemas.LANDING_LINES, build.lines_of(landed))
+    announced, later = arrivals(crowded, tmp_path, schemas.LANDING_FILES), replace(run, today=ago(-49))
+    files.stream_publish_rates(crowded, announced, str(tmp_path), lambda: later).awaitTermination()
+    load, merge = (plan for plan in executed if "row_number()" in plan)
+    assert min(partitions_by("_lane", [load])) > 13
+    assert partitions_by("currency_id, valid_from", [plan for plan in executed if "AS is_anomaly" in plan]) == {24}
+    assert min(partitions_by("_lane", [merge])) >= 13
+    assert values(crowded.read(schemas.RATE_HISTORY), "rate") == [1] * 7800 + [2] * 10_000
+    assert values(crowded.read(schemas.CURRENCIES), "spot_rate") == [2] * 200
