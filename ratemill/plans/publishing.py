@@ -9,9 +9,10 @@ from ratemill.context import Period, Run
 from ratemill.functions.validity import is_tracked
 from ratemill.operators.business_rates import CURRENT_RATES, currency_tariff_rates, refreshed_currencies
 from ratemill.operators.tariffs import STANDARD_POLICY
-from ratemill.plans.history import stored_anomalies, stored_history, stored_watermark
+from ratemill.plans.history import stored_anomalies, stored_history, stored_watermark, tasks_for_both_layers
 from ratemill.plans.journal import Outcome, report
-from ratemill.schemas import CURRENCIES
+from ratemill.schemas import CURRENCIES, RATE_HISTORY
+from ratemill.sources.tasks import small_tasks
 from ratemill.sources.warehouse import Warehouse
 
 PUBLISHED = "PUBLISHED"
@@ -29,7 +30,8 @@ def refresh_current_rates(warehouse: Warehouse, run: Run, eligible: DataFrame |
     recent = Period.since_days_before(stored_watermark(warehouse), STANDARD_POLICY.longest)
     tariffs = currency_tariff_rates(currencies if eligible is None else eligible, stored_history(warehouse, recent))
     changed = refreshed_currencies(currencies, tariffs, run).where(F.col("run_id") == run.run_id)
-    staged = warehouse.stage(CURRENCIES, changed)
+    with small_tasks(warehouse.spark, warehouse.table(RATE_HISTORY).narrow_size(recent)):
+        staged = warehouse.stage(CURRENCIES, changed)
     if rows_updated := staged.rows.count():
         staged.upsert("currency_id")
     else:
@@ -40,7 +42,8 @@ def refresh_current_rates(warehouse: Warehouse, run: Run, eligible: DataFrame |
 def audit_at_gate(warehouse: Warehouse, period: Period) -> int:
     """Count a period's anomalies in the committed tables. `GATE_ANOMALIES` keeps each currency's `anomaly_count`."""
     totals, total = Observation(), F.sum("anomaly_count").alias("anomaly_count")
-    warehouse.stage(GATE_ANOMALIES, stored_anomalies(warehouse, period).observe(totals, total)).overwrite()
+    with tasks_for_both_layers(warehouse, period):
+        warehouse.stage(GATE_ANOMALIES, stored_anomalies(warehouse, period).observe(totals, total)).overwrite()
     return totals.get["anomaly_count"] or 0
 
 

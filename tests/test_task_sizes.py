@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from ratemill import Warehouse, schemas
-from ratemill.plans import cycle, daily, onboarding, reloads, restart_drill
+from ratemill.context import ALL_DATES
+from ratemill.plans import cycle, daily, onboarding, publishing, reloads, restart_drill
 from ratemill.profiling import rate_files
 from ratemill.schemas import OBSERVATIONS, RATE_SERIES
 from ratemill.sources import scratch, tasks
@@ -279,3 +280,11 @@ def test_a_publishing_stream_loads_and_merges_more_rates_in_more_tasks(crowded,
     assert min(partitions_by("_lane", [merge])) >= 13
     assert values(crowded.read(schemas.RATE_HISTORY), "rate") == [1] * 7800 + [2] * 10_000
     assert values(crowded.read(schemas.CURRENCIES), "spot_rate") == [2] * 200
+
+
+def test_publishing_one_currency_takes_tasks_for_the_history_of_all(crowded, run, executed):
+    store(crowded, schemas.CURRENCIES, [build.currency(7, "C7")])
+    assert publishing.publish_if_clean(crowded, run, ALL_DATES)["rows_updated"] == 1
+    assert partitions_by("currency_id, rate_date", executed) == {21}
+    assert partitions_by("currency_id", [plan for plan in executed if "dense_rank" in plan]) == {11}
+    assert values(crowded.read(schemas.CURRENCIES), "spot_rate", "tariff_rate") == [(1, 1)]
