@@ -76,7 +76,9 @@ def vet_files(
     period = Period.parse(found["min_time_period"], found["max_time_period"])
     is_near = F.col("currency").between(found["min_currency"], found["max_currency"]) & period.has_day("time_period")
     stored = table.read(period) if taken_days is None else taken_days
-    sound, *counts = sort_out_files(warehouse, landing.files, parsed, stored.where(is_near), found["lines"])
+    # Even a few lines can span most currencies and dates, so the stored days may far outweigh them.
+    with small_tasks(warehouse.spark, table.narrow_size(period) if taken_days is None else 0):
+        sound, *counts = sort_out_files(warehouse, landing.files, parsed, stored.where(is_near), found["lines"])
 
     new_id = F.expr(f"{max(last_id, 0)} + {task} * {found['longest_task'] or 0} + {row}")
     loadable = {"rate_daily_id": new_id, **empty_rate_columns(landing.empty_as_zero)}

@@ -288,3 +288,13 @@ def test_publishing_one_currency_takes_tasks_for_the_history_of_all(crowded, run
     assert partitions_by("currency_id, rate_date", executed) == {21}
     assert partitions_by("currency_id", [plan for plan in executed if "dense_rank" in plan]) == {11}
     assert values(crowded.read(schemas.CURRENCIES), "spot_rate", "tariff_rate") == [(1, 1)]
+
+
+def test_a_replay_of_few_lines_takes_tasks_for_the_stored_days(crowded, executed):
+    landed = [
+        landed_file(number, code, ago(0), [feed_line(code, day, 2)], start_period=day, end_period=day)
+        for number, (code, day) in enumerate([("C0", ago(39)), ("C99", ago(0))])
+    ]
+    assert reloads.replay_periods(crowded, build.landing(*landed))["files_sound"] == 2
+    assert partitions_by("currency, time_period", executed) == {11}
+    assert values(crowded.read(OBSERVATIONS), "obs_value") == [1] * 7998 + [2] * 2
