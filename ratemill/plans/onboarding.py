@@ -13,7 +13,7 @@ from ratemill.operators.business_rates import CURRENT_RATES
 from ratemill.operators.ids import highest_id
 from ratemill.operators.relational import may_be_among
 from ratemill.plans import setup
-from ratemill.plans.history import merge_history
+from ratemill.plans.history import merge_history, tasks_for_both_layers
 from ratemill.plans.journal import Journal
 from ratemill.plans.publishing import refresh_current_rates
 from ratemill.plans.reloads import reload_active_series
@@ -54,7 +54,8 @@ def onboard(warehouse: Warehouse, run: Run, requests: DataFrame, landing_folder:
     journal.once("merge", lambda: merge_history(warehouse, run, currencies=tracked))
     observations = may_be_among(warehouse.read(OBSERVATIONS), new, ["currency"])
     history = may_be_among(warehouse.read(RATE_HISTORY), tracked, ["currency_id"])
-    anomalies = materialize(anomalies_per_currency(observations, tracked, history, ALL_DATES))
+    with tasks_for_both_layers(warehouse, ALL_DATES):
+        anomalies = materialize(anomalies_per_currency(observations, tracked, history, ALL_DATES))
     clean = tracked.join(anomalies, "currency_id", "left_anti")
     journal.once("publish", lambda: refresh_current_rates(warehouse, run, clean))
 

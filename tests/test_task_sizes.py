@@ -298,3 +298,15 @@ def test_a_replay_of_few_lines_takes_tasks_for_the_stored_days(crowded, executed
     assert reloads.replay_periods(crowded, build.landing(*landed))["files_sound"] == 2
     assert partitions_by("currency, time_period", executed) == {11}
     assert values(crowded.read(OBSERVATIONS), "obs_value") == [1] * 7998 + [2] * 2
+
+
+def test_onboarding_merges_and_audits_a_longer_past_in_more_tasks(crowded, run, tmp_path, executed):
+    file = landed_file(1, "NEW", ago(0), [feed_line("NEW", ago(age), 4) for age in range(2000)])
+    build.write_dataset(tmp_path, schemas.LANDING_FILES, [file])
+    build.write_dataset(tmp_path, schemas.LANDING_LINES, build.lines_of([file]))
+    store(crowded, schemas.SERIES_CATALOG, [{"currency": "NEW"}])
+    asked = build.frame(schemas.SETUP_REQUESTS, [{"currency": "NEW", "series_key": build.key_of("NEW")}])
+    onboarded = onboarding.onboard(crowded, run, asked, str(tmp_path))
+    assert partitions_by("currency_id, valid_from", executed) == {24}
+    assert partitions_by("currency_id, rate_date", executed) == {26}
+    assert values(onboarded, "history_rows", "anomalies_left", "spot_rate") == [(2000, 0, 4)]
