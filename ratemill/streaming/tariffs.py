@@ -7,18 +7,21 @@ from pyspark.sql.streaming import StreamingQuery
 from ratemill.functions.validity import RateRule
 from ratemill.operators.tariffs import STANDARD_POLICY, latest_tariffs
 from ratemill.schemas import SOURCE_RATE, TableSpec
+from ratemill.sources.scratch import materialize, scratch_scope
+from ratemill.sources.tasks import NARROW_ROW_BYTES, small_tasks
 from ratemill.sources.warehouse import Warehouse
 from ratemill.streaming.runner import start_stream
 
+_POINT_COUNT = f"nb_points_{STANDARD_POLICY.longest}d"
 LIVE_TARIFFS = TableSpec(
     "live_tariffs",
-    f"currency string, asof_date date, tariff_rate {SOURCE_RATE}, tariff_rate_window_days int, "
-    f"nb_points_{STANDARD_POLICY.longest}d bigint",
+    f"currency string, asof_date date, tariff_rate {SOURCE_RATE}, tariff_rate_window_days int, {_POINT_COUNT} bigint",
     lineage=f"points array<struct<at: date, rate: {SOURCE_RATE}, rate_daily_id: bigint>>",
     bucketed_by="currency",
 )
 
 
+@scratch_scope()
 def update_live_tariffs(warehouse: Warehouse, observations: DataFrame) -> None:
     """Price the currencies of a batch again.
 
@@ -28,14 +31,20 @@ def update_live_tariffs(warehouse: Warehouse, observations: DataFrame) -> None:
     arrived = observations.where(RateRule.PRESENT.holds).selectExpr(
         "currency", "time_period as at", "obs_value as rate", "rate_daily_id"
     )
-    remembered = warehouse.read(LIVE_TARIFFS).join(arrived.select("currency").distinct(), "currency")
+    # A batch comes already cut into tasks, however large. Its copy can be read in small ones.
+    with small_tasks(arrived.sparkSession):
+        arrived = materialize(arrived)
+    stored = warehouse.read(LIVE_TARIFFS)
+    n_points = arrived.count() + (stored.agg(F.sum(_POINT_COUNT)).first()[0] or 0)
+    remembered = stored.join(arrived.select("currency").distinct(), "currency", "left_semi")
     points = (
         arrived.unionByName(remembered.select("currency", F.inline("points")))
         .groupBy("currency", "at")
         .agg(F.max_by("rate", "rate_daily_id").alias("rate"), F.max("rate_daily_id").alias("rate_daily_id"))
     )
     remember = F.collect_list(F.struct("at", "rate", "rate_daily_id")).alias("points")
-    warehouse.stage(LIVE_TARIFFS, latest_tariffs(points, ["currency"], also=[remember])).upsert("currency")
+    with small_tasks(points.sparkSession, n_points * NARROW_ROW_BYTES):
+        warehouse.stage(LIVE_TARIFFS, latest_tariffs(points, ["currency"], also=[remember])).upsert("currency")
 
 
 def stream_tariff_rates(warehouse: Warehouse, observations: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -310,3 +310,14 @@ def test_onboarding_merges_and_audits_a_longer_past_in_more_tasks(crowded, run,
     assert partitions_by("currency_id, valid_from", executed) == {24}
     assert partitions_by("currency_id, rate_date", executed) == {26}
     assert values(onboarded, "history_rows", "anomalies_left", "spot_rate") == [(2000, 0, 4)]
+
+
+def test_live_tariffs_take_tasks_for_the_arrived_and_the_remembered_points(crowded, executed):
+    batch = crowded.read(OBSERVATIONS).coalesce(1)
+    for n_tasks in (11, 21):
+        executed.clear()
+        tariffs.update_live_tariffs(crowded, batch)
+        (priced,) = (plan for plan in executed if "dense_rank" in plan)
+        assert partitions_by("currency", [priced]) == {n_tasks}
+        assert "Coalesce 1" not in priced
+        assert values(crowded.read(tariffs.LIVE_TARIFFS), "tariff_rate", "nb_points_90d") == [(1, 40)] * 200
